@@ -1,0 +1,132 @@
+"""Spatial joins, expressed as joins on grid cells."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from firmatlas.functions.geo import chord_of, earth_position, in_box, surface_distance
+from firmatlas.operators.clustering import cells_within
+from firmatlas.operators.columns import union_all
+from firmatlas.operators.joins import join_to_one, keep_matching
+from firmatlas.operators.ranking import first_per_key
+from firmatlas.scratch import materialize, materialize_and_test
+
+# Boxes up to SMALL_BOX degrees wide are filed on the fine grid, others on the coarse one. Either way a box
+# takes at most 81 cells.
+FINE_CELL, COARSE_CELL, SMALL_BOX = 1, 32, 8
+
+# A cell is not searched if it could bring a neighbour closer by no more than this many metres.
+NEGLIGIBLE_M = 1e-7
+
+
+def with_containing_boxes(points: DataFrame, boxes: DataFrame, into: str) -> DataFrame:
+    """Add the ascending ``label``s of the boxes that hold each point.
+
+    A point is tested only against the boxes that overlap its grid cell, and is never duplicated.
+    """
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    on_earth = boxes.selectExpr(
+        "label",
+        "greatest(box.west, -180) AS west",
+        "greatest(box.south, -90) AS south",
+        "least(box.east, 180) AS east",
+        "least(box.north, 90) AS north",
+        "box IS NOT NULL AS known",
+    ).where("known AND west <= east AND south <= north")
+    small = F.expr("greatest(east - west, north - south)") <= SMALL_BOX
+    located = points
+    for name, side, filed in (("_small", FINE_CELL, on_earth.where(small)), ("_large", COARSE_CELL, on_earth.where(~small))):
+        per_cell = (
+            filed.withColumn("_x", F.expr(f"explode(sequence(floor(west / {side}), floor(east / {side})))"))
+            .withColumn("_y", F.expr(f"explode(sequence(floor(south / {side}), floor(north / {side})))"))
+            .groupBy("_x", "_y")
+            .agg(F.collect_list(F.struct("label", "west", "south", "east", "north")).alias(name))
+        )
+        in_cell = located.withColumns({"_x": F.floor(longitude / side), "_y": F.floor(latitude / side)})
+        located = join_to_one(in_cell, per_cell, ["_x", "_y"]).withColumn(name, F.ifnull(name, F.array()))
+    holding = F.filter(F.concat("_small", "_large"), lambda box: in_box(latitude, longitude, box))
+    return located.select(*points.columns, F.sort_array(holding["label"]).alias(into))
+
+
+def nearest_of_another_group(
+    points: DataFrame, name: str, group: str, within_m: float, listed_per_cell: int = 32
+) -> DataFrame:
+    """Per point, the ``neighbour`` of another group that is nearest on the sphere, and its ``distance_m``.
+
+    Both are null if there is none within reach. The search is an exact branch and bound over cubes that are
+    halved in each step. A cube lists a few of its points, of at least two groups if it has them. If it holds
+    more, a point looks into its halves only while their bounds are nearer than the best neighbour so far. So
+    crowded places cost a few more steps instead of all pairs, and piles at one spot cost none.
+    """
+    reach = chord_of(within_m)
+    side = 2 * reach
+    position = [value.alias(axis) for axis, value in earth_position("latitude", "longitude").items()]
+    targets = materialize(points.select(F.col(name).alias("name"), F.col(group).alias("group"), *position))
+    point = targets.columns
+
+    searches = targets
+    for axis in "xyz":
+        searches = searches.withColumn(f"cube_{axis}", cells_within(F.col(axis), reach, side))
+    nothing = F.lit(None).cast(f"struct<distance:double,name:{targets.schema['name'].dataType.simpleString()}>")
+    searches = searches.select(*point, F.array("cube_x", "cube_y", "cube_z").alias("cube"), nothing.alias("best"))
+
+    finished, searching, part_side = [], True, side
+    while searching:
+        contents = _cube_contents(targets, side, part_side, listed_per_cell)
+        step = _search_step(join_to_one(searches, contents, ["cube"]), point, reach)
+        step, searching = materialize_and_test(step, F.size("open") > 0)
+        finished.append(step.where("size(open) = 0").select("name", "best"))
+        searches = step.select(*point, F.explode("open").alias("cube"), "best")
+        side, part_side = part_side, part_side / 2
+        if searching:
+            targets = materialize(keep_matching(targets.withColumn("cube", _cube(side)), searches, ["cube"]).select(point))
+    return union_all(finished).select(
+        F.col("name").alias(name),
+        F.col("best.name").alias("neighbour"),
+        surface_distance(F.col("best.distance")).alias("distance_m"),
+    )
+
+
+def _cube(side: float) -> Column:
+    return F.array(*[F.floor(F.col(axis) / side) for axis in "xyz"])
+
+
+def _cube_contents(targets: DataFrame, side: float, part_side: float, listed: int) -> DataFrame:
+    """Per ``cube``: the points ``listed`` for its parts, and the bounds of the ``crowded`` parts."""
+    placed = targets.withColumns({"cube": _cube(side), "part": _cube(part_side)})
+    entry = F.struct("group", "name", "x", "y", "z")
+    samples = (
+        first_per_key(placed, ["cube", "part"], [F.xxhash64("name"), "name"], listed)
+        .groupBy("cube", "part")
+        .agg(F.collect_list(entry).alias("sample"))
+    )
+    summaries = placed.groupBy("cube", "part").agg(
+        F.count("*").alias("n"),
+        F.min(entry).alias("first"),
+        F.max(entry).alias("last"),
+        F.struct(*[F.min(axis).alias(axis) for axis in "xyz"]).alias("low"),
+        F.struct(*[F.max(axis).alias(axis) for axis in "xyz"]).alias("high"),
+    )
+    bounds = "struct(part, low, high, if(first.group = last.group, first.group, NULL) AS only_group)"
+    return summaries.join(samples, ["cube", "part"]).groupBy("cube").agg(
+        F.expr("flatten(collect_list(array_union(sample, array(first, last)))) AS listed"),
+        F.expr(f"collect_list({bounds}) FILTER (WHERE n > {listed}) AS crowded"),
+    )
+
+
+def _search_step(searches: DataFrame, point: list[str], reach: float) -> DataFrame:
+    """Per point: the ``best`` neighbour so far, and the parts that stay ``open`` as they may hold a nearer one."""
+    to_point = " + ".join(f"pow(other.{axis} - {axis}, 2)" for axis in "xyz")
+    to_bounds = " + ".join(f"pow(greatest(part.low.{axis} - {axis}, {axis} - part.high.{axis}, 0), 2)" for axis in "xyz")
+    rivals = "filter(listed, other -> other.group != group)"
+    mixed = "filter(crowded, part -> NOT part.only_group <=> group)"
+    measured = searches.selectExpr(
+        *point,
+        f"least(best, array_min(transform({rivals}, other -> struct(sqrt({to_point}) AS distance, other.name AS name)))) AS best",
+        f"transform({mixed}, part -> struct(sqrt({to_bounds}) AS distance, part.part AS part)) AS parts",
+    )
+    merged = measured.groupBy(point).agg(
+        F.min(F.when(F.col("best.distance") <= reach, F.col("best"))).alias("best"),
+        F.flatten(F.collect_list("parts")).alias("parts"),
+    )
+    worthwhile = F.ifnull(F.col("best.distance") - NEGLIGIBLE_M, F.lit(reach))
+    return merged.select(*point, "best", F.filter("parts", lambda part: part["distance"] <= worthwhile)["part"].alias("open"))

@@ -1,0 +1,64 @@
+"""The registry's file layouts and the schemas of the tables that the jobs read."""
+
+# The kinds of dump file, each with the stem of the archives in which it is published.
+ARCHIVE_STEMS = {
+    "ESTABELE": "Estabelecimentos",
+    "EMPRECSV": "Empresas",
+    "SOCIOCSV": "Socios",
+    "MUNICCSV": "Municipios",
+    "CNAECSV": "Cnaes",
+    "QUALSCSV": "Qualificacoes",
+    "PAISCSV": "Paises",
+}
+CATEGORIES = tuple(ARCHIVE_STEMS)
+ESTABLISHMENTS, COMPANIES, PARTNERS, CITIES, ACTIVITIES, ROLES, COUNTRIES = CATEGORIES
+LOOKUP_CATEGORIES = (CITIES, ACTIVITIES, ROLES, COUNTRIES)
+
+# The fields of the dump files, in file order. Older establishment files lack ddd_fax.
+ESTABLISHMENT_FIELDS = """
+    cnpj_basico cnpj_ordem cnpj_dv identificador_matriz_filial nome_fantasia situacao_cadastral
+    data_situacao_cadastral motivo_situacao_cadastral nome_cidade_exterior pais data_inicio_atividade
+    cnae_fiscal_principal cnaes_secundarios tipo_logradouro logradouro numero complemento bairro cep uf
+    codigo_municipio municipio ddd_1 telefone_1 ddd_2 telefone_2 ddd_fax fax email situacao_especial
+    data_situacao_especial
+""".split()
+COMPANY_FIELDS = """
+    cnpj_basico razao_social natureza_juridica qualificacao_responsavel capital_social porte_empresa
+    ente_federativo_responsavel
+""".split()
+PARTNER_FIELDS = """
+    cnpj_basico identificador_socio nome_socio_razao_social cnpj_cpf_socio cod_qualificacao_socio
+    data_entrada_sociedade cod_pais cpf_representante_legal nome_representante_legal
+    cod_qualificacao_representante faixa_etaria
+""".split()
+NUMBER_FIELDS = ESTABLISHMENT_FIELDS[:3]
+
+# The columns that the stages hand on if their input has them.
+SITE_COLUMNS = "nome nome_fantasia endereco cnae_fiscal_principal cnaes_secundarios municipio uf".split()
+CONTACT_COLUMNS = """
+    email ddd_1 telefone_1 ddd_2 telefone_2 fax telefone_1_full telefone_2_full telefones_norm
+""".split()
+
+GEOCACHE_FIELDS = ["query", "latitude", "longitude"]
+ANSWER_FIELDS = "provider city uf street postalcode free_text lat lon place_class place_type display".split()
+
+
+def _with_texts(leading: str, fields: list[str]) -> str:
+    return ", ".join([leading, *(f"{field} string" for field in fields)])
+
+
+_ORIGIN = "row_id bigint, source_file string"
+
+SCHEMAS = {
+    "estabelecimentos": _with_texts(_ORIGIN, ESTABLISHMENT_FIELDS),
+    "empresas": _with_texts(_ORIGIN, COMPANY_FIELDS),
+    "socios": _with_texts(_ORIGIN, PARTNER_FIELDS),
+    "municipios": _with_texts(_ORIGIN, ["cod_munic_rf", "nome_municipio", "uf"]),
+    "code_lists": _with_texts(_ORIGIN, ["codigo", "descricao"]),
+    "dump_lines": f"{_ORIGIN}, raw_line binary",
+    "geocache": _with_texts("row_id bigint", GEOCACHE_FIELDS),
+    "geocoder_answers": _with_texts("answer_id bigint, asked_at timestamp", ANSWER_FIELDS),
+    "city_boxes": "box_id bigint, city string, uf string, boundingbox array<string>",
+    "map_documents": "map_id bigint, file_name string, body string",
+    "mirror_links": "folder string, href string",
+}
