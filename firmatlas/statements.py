@@ -1,12 +1,12 @@
 """The ``.sql`` files beside the jobs, which state their results in DuckDB's SQL.
 
-They are a second, plain account of what each job computes, and the tests compare the two. A file may build
-on others, which it names in a ``-- uses:`` line, and may use the shorthands below.
+They are a second, plain account of what each job computes, and the tests compare the two. A file may read
+the results of others, which it names in a ``-- uses:`` line, embed another as a subquery by ``$name``, and use
+the shorthands below.
 """
 
 import re
 from pathlib import Path
-from string import Template
 
 _SPACE = r"\t-\r\x{85}\pZ"
 _TRIMMED = rf"concat('').regexp_replace('^[{_SPACE}]+|[{_SPACE}]+$', '', 'g')"
@@ -26,6 +26,7 @@ SHORTHANDS = {
     "amount": "regexp_extract('^[0-9]{1,15},[0-9]{2}$').replace(',', '.').nullif('')::DECIMAL(17, 2)",
     "pieces": f"concat('').string_split_regex('[;,/]').list_transform(lambda p: (p).{_TRIMMED}).list_filter(lambda p: p <> '')",
     "in_order_once": "list_transform(lambda v: [v]).list_reduce(lambda a, b: if(list_has_all(a, b), a, a || b), []::VARCHAR[])",
+    "json_text": """concat('').regexp_extract('^".*').nullif('').json_extract_string('$')""",
     "month": (
         r"coalesce(nullif(regexp_extract(source_file, 'K(\d{6})\.', 1), ''), regexp_extract(source_file, '\.D(\d{6})\.', 1))"
     ),
@@ -34,14 +35,15 @@ SHORTHANDS = {
 
 def statement(name: str, *folders: Path) -> str:
     """One self-contained query for a job. ``folders`` are searched for files as well as the package."""
-    paths = {path.stem: path for folder in (Path(__file__).parent, *folders) for path in folder.rglob("*.sql")}
-    parts: dict[str, str] = {}
+    paths = [path for folder in (Path(__file__).parent, *folders) for path in folder.rglob("*.sql")]
+    texts = {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
-    def include(part: str) -> None:
-        text = paths[part].read_text(encoding="utf-8")
-        for used in " ".join(re.findall("^-- uses: (.*)", text, re.MULTILINE)).split():
-            include(used)
-        parts.setdefault(part, Template(text).safe_substitute(SHORTHANDS))
+    def needed(part: str) -> list[str]:
+        used = " ".join(re.findall("^-- uses: (.*)", texts[part], re.MULTILINE)).split()
+        return [earlier for other in used for earlier in needed(other)] + [part]
 
-    include(name)
-    return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items()) + f"\nSELECT * FROM {name}"
+    def expanded(text: str) -> str:
+        return re.sub(r"\$([a-z_]+)", lambda found: SHORTHANDS.get(found[1]) or f"({expanded(texts[found[1]])})", text)
+
+    parts = [f"{part} AS (\n{expanded(texts[part])})" for part in dict.fromkeys(needed(name))]
+    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
