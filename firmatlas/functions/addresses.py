@@ -52,19 +52,25 @@ def geocoder_street(address: ColumnOrName, keep_whole_words: bool = False) -> Co
     A street type is cut off the front of any longer word, so AVENIDA becomes AV ENIDA. Recorded geocoder
     replies are filed under that spelling. ``keep_whole_words`` spares words that are street types themselves.
     """
-    rewrites = [(_glued(street_type, keep_whole_words), f"{street_type} ") for street_type in STREET_TYPES]
-    rewrites += [
-        (rf"(?U){_at_word_start('KM')}\s*(?=[0-9])", "KM "),
-        (AREA_AND_STATE, " "),
-        (rf"{POSTAL_CODE}(?s)(.*)", "$2"),
-        (" - ", ", "),
-        (r"(?U)\s*,\s*", ", "),
-        (r"(?U)\s{2,}", " "),
-    ]
-    text = upper(trimmed(address))
-    for pattern, replacement in rewrites:
+    capitals = upper(trimmed(address))
+    spaced = _rewritten(capitals, {_glued(word, keep_whole_words): f"{word} " for word in STREET_TYPES})
+    # One search spares most addresses the pass per street type.
+    text = F.when(capitals.rlike(f"(?:{'|'.join(STREET_TYPES)})[A-Z0-9]"), spaced).otherwise(capitals)
+    tidying = {
+        rf"(?U){_at_word_start('KM')}\s*(?=[0-9])": "KM ",
+        AREA_AND_STATE: " ",
+        rf"{POSTAL_CODE}(?s)(.*)": "$2",
+        " - ": ", ",
+        r"(?U)\s*,\s*": ", ",
+        r"(?U)\s{2,}": " ",
+    }
+    return F.btrim(_rewritten(text, tidying), F.lit(" ,;-"))
+
+
+def _rewritten(text: Column, replacements: dict[str, str]) -> Column:
+    for pattern, replacement in replacements.items():
         text = F.regexp_replace(text, pattern, replacement)
-    return F.btrim(text, F.lit(" ,;-"))
+    return text
 
 
 def _at_word_start(word: str) -> str:

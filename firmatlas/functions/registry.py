@@ -45,15 +45,15 @@ def formatted_cnpj(cnpj: ColumnOrName) -> Column:
 
 def check_digits_hold(cnpj: ColumnOrName) -> Column:
     """Verify both modulo-11 check digits of a number that is known to be 14 digits."""
-    text = or_empty(cnpj)
-    values = [F.ascii(F.substring(text, place, 1)) - ord("0") for place in range(1, 15)]
+    number = or_empty(cnpj).try_cast("bigint")
+    from_right = [F.pmod(F.call_function("div", number, F.lit(10**place)), 10) for place in range(14)]
 
-    def holds(length: int) -> Column:
-        terms = (value * (2 + offset % 8) for offset, value in enumerate(reversed(values[:length])))
+    def holds(place: int) -> Column:
+        terms = (digit * (2 + offset % 8) for offset, digit in enumerate(from_right[place + 1 :]))
         remainder = functools.reduce(operator.add, terms) % 11
-        return (11 - remainder) % 11 % 10 == values[length]
+        return (11 - remainder) % 11 % 10 == from_right[place]
 
-    return holds(12) & holds(13)
+    return holds(1) & holds(0)
 
 
 def is_active(status: str = "situacao_cadastral") -> Column:

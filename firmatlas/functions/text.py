@@ -79,19 +79,18 @@ def folded(value: ColumnOrName) -> Column:
     """The form in which names are compared: NFKD, ASCII only, single spaces, trimmed, upper case.
 
     Spark has no Unicode normalisation, but once the non-ASCII parts are dropped, decomposing is a plain
-    replacement per character. The few characters that become several ('½', '™') take a slower path, which
-    only the texts holding one enter.
+    replacement per character. Nearly all texts are done after one pass with the Latin-1 letters. Only the
+    rest meet the full table, in which some characters become several ('½', '™').
     """
-    single, several = _folded_characters()
+    latin, single, several = _folded_characters()
     text = or_empty(value)
-    spelled_out = F.transform(
-        F.regexp_extract_all(text, F.lit("(?s)."), 0),
-        lambda character: F.ifnull(F.try_element_at(_text_map(several), character), character),
-    )
-    needs_spelling = F.regexp_like(text, F.lit(rf"[^\x00-\x7F](?<={_character_class(several)})"))
-    text = F.when(needs_spelling, F.array_join(spelled_out, "")).otherwise(text)
-    text = F.translate(text, "".join(single), "".join(single.values()))
-    return F.trim(F.regexp_replace(F.regexp_replace(text, r"[^\x00-\x7F]+", ""), r"\s+", " "))
+    quick = _translated(text, latin)
+    done = (F.octet_length(quick) == F.length(quick)) & (F.instr(quick, "  ") == 0)
+
+    characters = F.regexp_extract_all(_translated(text, single), F.lit("(?s)."), 0)
+    spelled_out = F.transform(characters, lambda one: F.ifnull(F.try_element_at(_text_map(several), one), one))
+    thorough = F.regexp_replace(F.regexp_replace(F.array_join(spelled_out, ""), r"[^\x00-\x7F]+", ""), " +", " ")
+    return F.trim(F.when(done, quick).otherwise(thorough))
 
 
 def fold_text(text: str) -> str:
@@ -103,25 +102,21 @@ def _ascii_capitals(text: str) -> str:
     return unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode().upper()
 
 
+def _translated(text: Column, replacements: Mapping[str, str]) -> Column:
+    return F.translate(text, "".join(replacements), "".join(replacements.values()))
+
+
 def _text_map(entries: Mapping[str, str]) -> Column:
     return F.from_json(F.lit(json.dumps(dict(entries), ensure_ascii=False)), "map<string,string>")
 
 
 @functools.cache
-def _folded_characters() -> tuple[dict[str, str], dict[str, str]]:
-    """The characters that fold to one other character, and those that fold to several."""
-    single, several = {}, {}
+def _folded_characters() -> tuple[dict[str, str], ...]:
+    """What characters fold to: the Latin-1 ones that become one other, all such, and those that become several."""
+    single, several = dict.fromkeys("\t\n\x0b\x0c\r", " "), {}
     # Beyond the first two planes no character decomposes into ASCII.
     for character in map(chr, range(0x20000)):
         form = _ascii_capitals(character)
         if form and form != character:
             (single if len(form) == 1 else several)[character] = form
-    return single, several
-
-
-def _character_class(characters: Mapping[str, str]) -> str:
-    """A regular-expression class of the characters, written as ranges."""
-    points = set(map(ord, characters))
-    starts = sorted(point for point in points if point - 1 not in points)
-    ends = sorted(point for point in points if point + 1 not in points)
-    return "[" + "".join(f"{chr(start)}-{chr(end)}" for start, end in zip(starts, ends)) + "]"
+    return {character: form for character, form in single.items() if character <= "\xff"}, single, several

@@ -20,9 +20,14 @@ def with_numeric_coordinates(entries: DataFrame) -> DataFrame:
     return entries.withColumns({name: coordinate(name) for name in ("latitude", "longitude")})
 
 
+def numeric_entries(cache: DataFrame) -> DataFrame:
+    """``cache_entries`` with coordinates that are doubles or null."""
+    return cache_entries(with_numeric_coordinates(cache))
+
+
 def cached_points(cache: DataFrame) -> DataFrame:
-    """The cache entries that a map can show, with numeric coordinates."""
-    return with_numeric_coordinates(cache_entries(cache)).where(on_the_map())
+    """The ``numeric_entries`` that a map can show."""
+    return numeric_entries(cache).where(on_the_map())
 
 
 def known_queries(cache: DataFrame) -> DataFrame:

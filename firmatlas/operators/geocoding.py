@@ -21,7 +21,8 @@ VERDICTS = ("valid", "outside", "boundary", "no_coordinates")
 # The types of boundary with which the primary service answers when it knows only the town.
 TOWN_BOUNDARIES = ("administrative", "city", "town", "municipality")
 
-_REQUEST = ["provider", "city", "uf", "street", "postalcode", "free_text"]
+_FIELDS = ["street", "postalcode", "free_text"]
+_REQUEST = [*_FIELDS, "city", "uf", "provider"]
 
 
 def with_street_and_cep(addresses: DataFrame, keep_whole_words: bool = False) -> DataFrame:
@@ -35,7 +36,7 @@ def with_candidates(addresses: DataFrame) -> DataFrame:
     town = F.concat_ws(", ", "city", "uf", F.lit(COUNTRY))
 
     def request(priority: int, possible: Column, spelled_out: list[Column], **used: Column) -> Column:
-        fields = [used.get(name, blank).alias(name) for name in ("street", "postalcode", "free_text")]
+        fields = [used.get(name, blank).alias(name) for name in _FIELDS]
         fallback_text = F.concat_ws(", ", *spelled_out, town).alias("fallback_text")
         return F.when(possible, F.struct(F.lit(priority).alias("priority"), *fields, fallback_text))
 
@@ -63,18 +64,19 @@ def geocoder_requests(addresses: DataFrame) -> DataFrame:
         with_candidates(addresses)
         .select("query", "city", "uf", F.inline_outer("candidates"))
         .where(F.isnotnull("priority"))
-        .select("query", "priority", *_REQUEST[1:], "fallback_text", request_key.alias("request_key"))
+        .select("query", "priority", "city", "uf", *_FIELDS, "fallback_text", request_key.alias("request_key"))
     )
 
 
 def city_bounds(city_boxes: DataFrame) -> DataFrame:
     """Per folded ``city`` and ``uf``, the ``box`` of the first reply; null unless that is four numbers."""
-    places = city_boxes.withColumns({"city": folded("city"), "uf": folded("uf")})
-    # The service lists a box's edges in this order.
-    edges = {name: coordinate(F.get("boundingbox", at)) for at, name in enumerate(["south", "north", "west", "east"])}
-    usable = F.expr("size(boundingbox) = 4 AND south + north + west + east IS NOT NULL")
-    box = F.when(usable, F.struct("west", "south", "east", "north"))
-    return keep_first(places, ["city", "uf"], ["box_id"]).withColumns(edges).select("city", "uf", box.alias("box"))
+    places = city_boxes.withColumns(
+        {"city": folded("city"), "uf": folded("uf"), "edge": F.transform("boundingbox", coordinate)}
+    )
+    # The service lists the edges as south, north, west and east.
+    box = "struct(edge[2] AS west, edge[0] AS south, edge[3] AS east, edge[1] AS north)"
+    boxed = places.withColumn("box", F.expr(f"if(size(edge) = 4 AND size(array_compact(edge)) = 4, {box}, NULL)"))
+    return keep_first(boxed, ["city", "uf"], ["box_id"]).select("city", "uf", "box")
 
 
 def judged_answers(answers: DataFrame, city_boxes: DataFrame) -> DataFrame:

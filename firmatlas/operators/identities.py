@@ -20,6 +20,9 @@ from firmatlas.scratch import materialize
 # In shorter names one letter is too much of a difference.
 MIN_LENGTH_FOR_SLIPS = 10
 
+# Rows that agree in these columns are resolved together. Only a row without a name or a document has a context.
+_VARIANT = ["name", "doc", "context"]
+
 
 def resolve_identities(partners: DataFrame) -> DataFrame:
     """Every partner row of a person or foreigner that has a name or a document, with its identity.
@@ -27,16 +30,15 @@ def resolve_identities(partners: DataFrame) -> DataFrame:
     Names are never compared in pairs. Each distinct spelling is reduced to keys that its variants share,
     so even a document number that thousands of rows carry costs only in proportion to them.
     """
-    mentions = materialize(_completed(materialize(_mentions(partners))))
-    spellings = materialize(mentions.groupBy("spelling", "scope", "core", "known_name").count())
-    people = materialize(_with_person(spellings))
-    fullest = F.struct(_is_abbreviated(), -F.col("count"), "known_name")
-    identities = people.groupBy("person").agg(
-        F.md5(F.min("spelling")).alias("person_id"), F.min(fullest)["known_name"].alias("person_name")
-    )
-    by_spelling = join_to_one(people.select("spelling", "person").distinct(), identities, ["person"], "inner")
-    return join_to_one(mentions, by_spelling, ["spelling"], "inner").select(
-        "row_id", "company", "month", "name", "doc", "person_id", "person_name"
+    mentions = materialize(_mentions(partners))
+    variants = materialize(_variants(mentions))
+    people = join_to_one(variants, _merged_spellings(variants), ["spelling"])
+    people = people.withColumn("person", F.ifnull("person", "spelling"))
+    usual = F.min(F.struct(_is_abbreviated(), -F.col("count"), "known_name"))["known_name"]
+    identities = people.groupBy("person").agg(F.min("spelling").alias("first_spelling"), usual.alias("person_name"))
+    resolved = join_to_one(people.select(*_VARIANT, "person"), identities, ["person"], "inner")
+    return join_to_one(mentions, resolved, _VARIANT, "inner").select(
+        "row_id", "company", "month", "name", "doc", F.md5("first_spelling").alias("person_id"), "person_name"
     )
 
 
@@ -44,43 +46,56 @@ def _mentions(partners: DataFrame) -> DataFrame:
     kind = trimmed("identificador_socio")
     masked = has_form(trimmed("cnpj_cpf_socio"), r"\*+[0-9]+\*+")
     people = partners.where(kind.isin(PARTNER_KIND_CODES["PF"], PARTNER_KIND_CODES["EXT"]) | masked)
-    return with_month(people).select(
+    rows = with_month(people).select(
         "row_id",
         F.when(F.col("cnpj_basico") != "", company_number()).alias("company"),
         "month",
         folded(NAME).alias("name"),
         F.regexp_replace(digits("cnpj_cpf_socio"), "^0+$", "").alias("doc"),
     )
+    return rows.withColumn("context", F.expr("if(name = '' OR doc = '', ifnull(company, 'row ' || row_id), '')"))
 
 
-def _completed(mentions: DataFrame) -> DataFrame:
-    """Add each row's ``spelling``. A missing name or document is taken from the company's other rows if they agree."""
-    whole = "name != '' AND doc != ''"
-    partial = mentions.where("(name = '') != (doc = '')").withColumn("clue", F.concat("name", "doc"))
-    clues = mentions.where(whole).selectExpr("company", "stack(2, name, doc, doc, name) AS (clue, answer)")
+def _variants(mentions: DataFrame) -> DataFrame:
+    """Each variant's ``spelling``. A missing name or document is taken from the company's other rows if they agree."""
+    counted = mentions.where("name != '' OR doc != ''").groupBy(_VARIANT).count()
+    partial = counted.where("context != ''").withColumn("clue", F.concat("name", "doc"))
+    whole_rows = mentions.where("context = ''").selectExpr("company AS context", "name", "doc")
     answers = (
-        keep_matching(clues, partial, ["company", "clue"])
-        .groupBy("company", "clue")
+        keep_matching(whole_rows, partial, ["context"])
+        .selectExpr("context", "stack(2, name, doc, doc, name) AS (clue, answer)")
+        .groupBy("context", "clue")
         .agg(F.expr("if(min(answer) = max(answer), min(answer), NULL) AS answer"))
     )
-    rows = mentions.where(whole).unionByName(join_to_one(partial, answers, ["company", "clue"]), allowMissingColumns=True)
-    scope = "coalesce(nullif(doc, ''), answer, 'company ' || company, 'row ' || row_id)"
+    completed = join_to_one(partial, answers, ["context", "clue"])
     words = F.regexp_replace("known_name", r"[^A-Z0-9 ]|\bD[AEO]S?\b| I{2,3}$", " ")
     return (
-        rows.withColumns({"scope": F.expr(scope), "known_name": F.expr("coalesce(nullif(name, ''), answer, '')")})
-        .withColumn("core", F.trim(F.regexp_replace(words, " +", " ")))
-        .withColumn("spelling", F.expr("concat_ws('|', scope, coalesce(nullif(core, ''), company, 'row ' || row_id))"))
+        counted.where("context = ''")
+        .unionByName(completed, allowMissingColumns=True)
+        .withColumn("scope", F.expr("coalesce(nullif(doc, ''), answer, 'in ' || context)"))
+        .withColumn("known_name", F.expr("coalesce(nullif(name, ''), answer, '')"))
+        .withColumn("core", F.trim(F.regexp_replace(words, "  +", " ")))
+        .withColumn("spelling", F.expr("scope || '|' || if(core = '', context, core)"))
         .drop("clue", "answer")
     )
 
 
-def _with_person(spellings: DataFrame) -> DataFrame:
-    """Label the spellings of one person alike: first across slips, then across abbreviations."""
-    contested = spellings.groupBy("scope").agg(F.expr("min(core) != max(core) AS varies")).where("varies")
-    rivals = materialize(join_to_one(spellings.where("core != ''"), contested, ["scope"], "left_semi"))
+def _merged_spellings(variants: DataFrame) -> DataFrame:
+    """Give the spellings of one ``person`` one label: first across slips, then across abbreviations."""
+    # Neither a slip nor an abbreviation changes both ends of a name, which rules out nearly all spellings.
+    ends = variants.where("core != ''").selectExpr(
+        "spelling",
+        "scope",
+        "core",
+        "explode(array(xxhash64(scope, left(core, 4)), xxhash64(right(core, 4), scope))) AS end",
+    )
+    shared = ends.groupBy("end").agg(F.expr("min(xxhash64(spelling)) != max(xxhash64(spelling)) AS varies"))
+    rivals = materialize(join_to_one(ends, shared.where("varies"), ["end"], "left_semi").drop("end").distinct())
+
     by_slip = connected_components(_slips(rivals)).toDF("spelling", "person")
+    initials = F.regexp_replace("core", r"(?<= )(\S)\S*(?= )", "$1")
     grouped = rivals.join(by_slip, "spelling", "left").withColumns(
-        {"person": F.ifnull("person", "spelling"), "initials": F.regexp_replace("core", r"(?<= )(\S)\S*(?= )", "$1")}
+        {"person": F.ifnull("person", "spelling"), "initials": initials}
     )
     # An abbreviation that fits two people joins neither.
     meanings = (
@@ -88,10 +103,9 @@ def _with_person(spellings: DataFrame) -> DataFrame:
         .groupBy("scope", "initials")
         .agg(F.expr("if(min(person) = max(person), min(person), NULL) AS meant"))
     )
-    labels = join_to_one(grouped, meanings, ["scope", "initials"]).select(
-        "spelling", F.when(_is_abbreviated(), F.col("meant")).otherwise(F.col("person")).alias("person")
-    )
-    return spellings.join(labels.distinct(), "spelling", "left").withColumn("person", F.ifnull("person", "spelling"))
+    person = F.when(_is_abbreviated(), F.col("meant")).otherwise(F.col("person"))
+    labels = join_to_one(grouped, meanings, ["scope", "initials"]).select("spelling", person.alias("person"))
+    return materialize(labels.where("spelling != person"))
 
 
 def _slips(spellings: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def code_list(code_lists: DataFrame, category: str, first_file_only: bool = Fals
     entries = (first_file(rows) if first_file_only else rows).select(
         "row_id", trimmed("codigo").alias("code"), (trimmed if trim else or_empty)("descricao").alias("text")
     )
-    return keep_last(entries, ["code"]).drop("row_id")
+    return entries.groupBy("code").agg(F.max_by("text", "row_id").alias("text"))
 
 
 def decode(rows: DataFrame, code: str, lookup: DataFrame | None, into: str) -> DataFrame:

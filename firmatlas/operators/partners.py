@@ -11,8 +11,8 @@ from firmatlas.operators.establishments import with_valid_cnpj
 from firmatlas.operators.grouping import first_nonblank, gather_cell_values, ordered_list
 from firmatlas.operators.joins import checked_unique, join_to_one
 from firmatlas.operators.lookups import code_list, decode
-from firmatlas.operators.ranking import first_per_key, keep_first, keep_last
-from firmatlas.operators.snapshots import with_company
+from firmatlas.operators.ranking import first_per_key, keep_first
+from firmatlas.operators.snapshots import month_number, with_company
 from firmatlas.sources.layouts import CONTACT_COLUMNS, COUNTRIES, ROLES, SITE_COLUMNS
 
 NAME = "nome_socio_razao_social"
@@ -71,6 +71,12 @@ def add_partners(listed: DataFrame, partners: DataFrame, code_lists: DataFrame,
     )
 
 
+def for_enrichment(linked: DataFrame) -> DataFrame:
+    """Only the columns that ``enrichment_records`` reads; Spark then skips the lookups behind the others."""
+    contacts = columns_named(linked.columns, EMAIL_WORDS + PHONE_WORDS)
+    return linked.select(*present(linked, ["row_id", "cnpj", NAME, *_FACTS.values()]), *contacts)
+
+
 def enrichment_records(linked: DataFrame) -> DataFrame:
     """One nested record per ``cnpj`` from partner rows, which are taken in ``row_id`` order.
 
@@ -102,27 +108,36 @@ def enrichment_records(linked: DataFrame) -> DataFrame:
 
 
 def partner_counts(partners: DataFrame) -> DataFrame:
-    """Each ``company``'s latest ``month`` with partner rows, and ``n_socios``, its named partners then."""
-    monthly = with_company(partners).groupBy("company", "month").agg(F.count_if(trimmed(NAME) != "").alias("n_socios"))
-    return keep_last(monthly, ["company"], "month")
+    """Per ``company``, ``n_socios``: its named partners in the latest ``edition`` in which it has any rows."""
+    return (
+        _named_by_edition(partners)
+        .groupBy("company", "edition")
+        .agg(F.expr("count_if(name != '') AS n"))
+        .groupBy("company")
+        .agg(F.max("edition").alias("edition"), F.max_by("n", "edition").alias("n_socios"))
+    )
 
 
 def partner_name_lists(partners: DataFrame, shown: int = NAMES_SHOWN) -> DataFrame:
-    """Each company's count of current partners, the first ``names`` and the number of further ones."""
-    named = with_company(partners).withColumn("name", trimmed(NAME)).where("name != ''")
+    """Each company's count of current partners, the first ``names`` and the number of further ones.
+
+    Names beyond those shown are dropped before the shuffle, so a cooperative's list costs no more than another.
+    """
     first_names = (
-        first_per_key(named, ["company", "month"], ["row_id"], shown)
-        .groupBy("company", "month")
+        first_per_key(_named_by_edition(partners).where("name != ''"), ["company", "edition"], ["row_id"], shown)
+        .groupBy("company", "edition")
         .agg(ordered_list(F.col("name")).alias("names"))
     )
-    return partner_counts(partners).join(first_names, ["company", "month"], "left").select(
-        "company",
-        "n_socios",
-        F.ifnull("names", F.array()).alias("names"),
-        F.greatest(F.col("n_socios") - shown, F.lit(0)).alias("n_more"),
+    lists = partner_counts(partners).join(first_names, ["company", "edition"], "left")
+    return lists.selectExpr(
+        "company", "n_socios", "ifnull(names, array()) AS names", f"greatest(n_socios - {shown}, 0) AS n_more"
     )
 
 
+def _named_by_edition(partners: DataFrame) -> DataFrame:
+    return with_company(partners).withColumns({"edition": month_number(), "name": trimmed(NAME)})
+
+
 def _null_if_empty(values: Column) -> Column:
     return F.when(F.size(values) > 0, values)
 

@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.functions import ColumnOrName
-from firmatlas.operators.grouping import ordered_list
 from firmatlas.operators.joins import join_many_to_many
-from firmatlas.scratch import materialize
 
 # Keeps rounding from ever making a filter stricter than the threshold.
 _SLACK = 1e-9
@@ -27,41 +25,48 @@ def similar_names(left: DataFrame, right: DataFrame, within: Sequence[str], thre
     alone, so words that many names have never bring them together. Cheap bounds on the possible overlap, by
     position (Xiao et al., 2008) and by a 64-bit fingerprint, dismiss most meetings before the sets are compared.
     """
-    names = materialize(_ranked_trigrams(left, right, within))
-
-    def rarest(side: str) -> DataFrame:
-        needed = F.ceil(F.size("trigrams") * threshold - _SLACK)
-        meeting_points = F.slice("trigrams", 1, (F.size("trigrams") - needed + 1).cast("int"))
-        rows = names.where(f"on_{side}").select("*", F.posexplode(meeting_points).alias("place", "trigram"))
-        renamed = [F.col(name).alias(f"{side}_{name}") for name in ("name", "trigrams", "fingerprint", "place")]
-        return rows.select(*within, "trigram", *renamed)
-
-    both = F.size("left_trigrams") + F.size("right_trigrams")
+    left, right = (side.select(*within, "name").distinct() for side in (left, right))
+    # A trigram's number is its count among the left names followed by its three bytes, so rare ones sort first.
+    vocabulary = (
+        left.select(F.explode(trigrams("name")).alias("trigram"))
+        .groupBy("trigram")
+        .agg(F.expr("shiftleft(count(*), 24) + bigint(conv(hex(trigram), 16, 10)) AS number"))
+    )
+    left_keys, right_keys = (
+        _rarest_trigrams(names, side, within, vocabulary, threshold) for side, names in (("left", left), ("right", right))
+    )
+    both = F.expr("left_size + right_size")
     needed = both * (threshold / (1 + threshold)) - _SLACK
-    by_position = F.expr("least(size(left_trigrams) - left_place, size(right_trigrams) - right_place)")
-    by_fingerprint = (both - F.expr("bit_count(left_fingerprint ^ right_fingerprint)")) / 2
-    shared = F.size(F.array_intersect("left_trigrams", "right_trigrams"))
+    by_position = F.expr("least(size(left_numbers) - left_place, size(right_numbers) - right_place)")
+    by_fingerprint = F.expr("(size(left_numbers) + size(right_numbers) - bit_count(left_bits ^ right_bits)) / 2")
+    shared = F.size(F.array_intersect("left_numbers", "right_numbers"))
     return (
-        join_many_to_many(rarest("left"), rarest("right"), [*within, "trigram"])
+        join_many_to_many(left_keys, right_keys, [*within, "number"])
         .where(F.when((by_fingerprint >= needed) & (by_position >= needed), shared >= needed))
         .select(*within, "left_name", "right_name", (shared / (both - shared)).alias("similarity"))
         .distinct()
     )
 
 
-def _ranked_trigrams(left: DataFrame, right: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Each distinct name with the sides it occurs on and its trigrams, as numbers, from rare to common."""
-    names = (
-        left.select(*within, "name", F.lit(True).alias("is_left"))
-        .unionByName(right.select(*within, "name", F.lit(False).alias("is_left")))
-        .groupBy(*within, "name")
-        .agg(F.bool_or("is_left").alias("on_left"), F.expr("bool_or(NOT is_left) AS on_right"))
+def _rarest_trigrams(
+    names: DataFrame, side: str, within: Sequence[str], vocabulary: DataFrame, threshold: float
+) -> DataFrame:
+    """One row per name and trigram on which it must meet any similar name.
+
+    Trigrams outside the vocabulary can't be shared. They count towards a name's ``size`` and are dropped.
+    """
+    occurrences = names.withColumn("trigrams", trigrams("name")).select(
+        *within, "name", F.size("trigrams").alias("size"), F.explode_outer("trigrams").alias("trigram")
     )
-    occurrences = names.withColumn("trigram", F.explode(trigrams("name")))
-    occurrences = occurrences.withColumn("trigram", F.conv(F.hex("trigram"), 16, 10).cast("int"))
-    # Folded names use 97 characters at most, so there are fewer than a million trigrams whatever the input.
-    frequencies = F.broadcast(occurrences.groupBy("trigram").count())
-    return occurrences.join(frequencies, "trigram").groupBy(names.columns).agg(
-        ordered_list(F.col("trigram"), "count").alias("trigrams"),
-        F.expr("bit_or(shiftleft(1L, pmod(hash(trigram), 64))) AS fingerprint"),
+    # Folded names use 97 characters at most, so the vocabulary has fewer than a million rows whatever the input.
+    described = (
+        occurrences.join(F.broadcast(vocabulary), "trigram")
+        .groupBy("name", *within, "size")
+        .agg(
+            F.sort_array(F.collect_list("number")).alias("numbers"),
+            F.expr("bit_or(shiftleft(1L, pmod(hash(number), 64))) AS bits"),
+        )
     )
+    spare = F.size("numbers") - F.ceil(F.col("size") * threshold - _SLACK).cast("int")
+    keys = described.select("*", F.posexplode(F.slice("numbers", 1, F.greatest(spare + 1, F.lit(0)))).alias("place", "number"))
+    return keys.selectExpr(*within, "number", *[f"{name} AS {side}_{name}" for name in ("name", "size", "numbers", "bits", "place")])

@@ -1,5 +1,9 @@
 """Choosing rows from tables that hold several monthly dumps."""
 
+import functools
+import operator
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +47,14 @@ def dump_months(rows: DataFrame) -> list[str]:
     return sorted(with_month(origins).agg(F.collect_set("month")).first()[0])
 
 
+def rows_of_months(rows: DataFrame, months: Sequence[str]) -> DataFrame:
+    """The rows of these dumps, with their ``month``. Parquet tests the file names itself and skips the rest."""
+    in_name = functools.reduce(operator.or_, map(F.col("source_file").contains, months), F.lit(False))
+    return with_month(rows.where(in_name)).where(F.col("month").isin(list(months)))
+
+
 def newest_dump(rows: DataFrame) -> DataFrame:
-    return with_month(rows).where(F.col("month").isin(dump_months(rows)[-1:]))
+    return rows_of_months(rows, dump_months(rows)[-1:])
 
 
 def current_establishments(establishments: DataFrame) -> DataFrame:

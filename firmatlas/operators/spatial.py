@@ -14,8 +14,10 @@ from firmatlas.scratch import materialize, materialize_and_test
 # takes at most 81 cells.
 FINE_CELL, COARSE_CELL, SMALL_BOX = 1, 32, 8
 
-# A cell is not searched if it could bring a neighbour closer by no more than this many metres.
+# A cube is not searched if it could bring a neighbour closer by no more than this many metres.
 NEGLIGIBLE_M = 1e-7
+PARTS_PER_AXIS = 4
+_POINT = ["name", "group", "x", "y", "z"]
 
 
 def with_containing_boxes(points: DataFrame, boxes: DataFrame, into: str) -> DataFrame:
@@ -48,37 +50,35 @@ def with_containing_boxes(points: DataFrame, boxes: DataFrame, into: str) -> Dat
 
 
 def nearest_of_another_group(
-    points: DataFrame, name: str, group: str, within_m: float, listed_per_cell: int = 32
+    points: DataFrame, name: str, group: str, within_m: float, sample_size: int = 24
 ) -> DataFrame:
     """Per point, the ``neighbour`` of another group that is nearest on the sphere, and its ``distance_m``.
 
-    Both are null if there is none within reach. The search is an exact branch and bound over cubes that are
-    halved in each step. A cube lists a few of its points, of at least two groups if it has them. If it holds
-    more, a point looks into its halves only while their bounds are nearer than the best neighbour so far. So
-    crowded places cost a few more steps instead of all pairs, and piles at one spot cost none.
+    Both are null if there is none within reach. The search is an exact branch and bound over ever smaller
+    cubes. Each part of a cube lists a sample of its points, which is usually all of them. If a part holds more,
+    a point searches it as a cube of its own, but only while its bounds are nearer than the best neighbour so
+    far. So crowded places cost a few more steps instead of all pairs, and piles at one spot cost none.
     """
     reach = chord_of(within_m)
     side = 2 * reach
     position = [value.alias(axis) for axis, value in earth_position("latitude", "longitude").items()]
     targets = materialize(points.select(F.col(name).alias("name"), F.col(group).alias("group"), *position))
-    point = targets.columns
 
     searches = targets
     for axis in "xyz":
         searches = searches.withColumn(f"cube_{axis}", cells_within(F.col(axis), reach, side))
     nothing = F.lit(None).cast(f"struct<distance:double,name:{targets.schema['name'].dataType.simpleString()}>")
-    searches = searches.select(*point, F.array("cube_x", "cube_y", "cube_z").alias("cube"), nothing.alias("best"))
+    searches = searches.select(*_POINT, F.array("cube_x", "cube_y", "cube_z").alias("cube"), nothing.alias("best"))
+    searched = targets.withColumn("cube", _cube(side))
 
-    finished, searching, part_side = [], True, side
+    finished, searching = [], True
     while searching:
-        contents = _cube_contents(targets, side, part_side, listed_per_cell)
-        step = _search_step(join_to_one(searches, contents, ["cube"]), point, reach)
+        side /= PARTS_PER_AXIS
+        step = _search_step(join_to_one(searches, _cube_parts(searched, side, sample_size), ["cube"]), reach)
         step, searching = materialize_and_test(step, F.size("open") > 0)
-        finished.append(step.where("size(open) = 0").select("name", "best"))
-        searches = step.select(*point, F.explode("open").alias("cube"), "best")
-        side, part_side = part_side, part_side / 2
-        if searching:
-            targets = materialize(keep_matching(targets.withColumn("cube", _cube(side)), searches, ["cube"]).select(point))
+        finished.append(step.where("size(open) = 0"))
+        searches = step.select(*_POINT, F.explode("open").alias("cube"), "best")
+        searched = keep_matching(targets.withColumn("cube", _cube(side)), searches, ["cube"])
     return union_all(finished).select(
         F.col("name").alias(name),
         F.col("best.name").alias("neighbour"),
@@ -90,43 +90,48 @@ def _cube(side: float) -> Column:
     return F.array(*[F.floor(F.col(axis) / side) for axis in "xyz"])
 
 
-def _cube_contents(targets: DataFrame, side: float, part_side: float, listed: int) -> DataFrame:
-    """Per ``cube``: the points ``listed`` for its parts, and the bounds of the ``crowded`` parts."""
-    placed = targets.withColumns({"cube": _cube(side), "part": _cube(part_side)})
+def _cube_parts(targets: DataFrame, part_side: float, sample_size: int) -> DataFrame:
+    """Per ``cube``, its ``parts``. A part's two ``ends`` are of different groups unless it has only one."""
+    placed = targets.withColumn("part", _cube(part_side))
     entry = F.struct("group", "name", "x", "y", "z")
     samples = (
-        first_per_key(placed, ["cube", "part"], [F.xxhash64("name"), "name"], listed)
-        .groupBy("cube", "part")
+        first_per_key(placed, ["part", "cube"], [F.xxhash64("name"), "name"], sample_size)
+        .groupBy("part", "cube")
         .agg(F.collect_list(entry).alias("sample"))
     )
-    summaries = placed.groupBy("cube", "part").agg(
-        F.count("*").alias("n"),
-        F.min(entry).alias("first"),
-        F.max(entry).alias("last"),
-        F.struct(*[F.min(axis).alias(axis) for axis in "xyz"]).alias("low"),
-        F.struct(*[F.max(axis).alias(axis) for axis in "xyz"]).alias("high"),
-    )
-    bounds = "struct(part, low, high, if(first.group = last.group, first.group, NULL) AS only_group)"
-    return summaries.join(samples, ["cube", "part"]).groupBy("cube").agg(
-        F.expr("flatten(collect_list(array_union(sample, array(first, last)))) AS listed"),
-        F.expr(f"collect_list({bounds}) FILTER (WHERE n > {listed}) AS crowded"),
+    summaries = placed.groupBy("part", "cube").agg(
+        (F.count("*") > sample_size).alias("crowded"),
+        F.array(F.min(entry), F.max(entry)).alias("ends"),
+        F.expr("struct(min(x) AS x, min(y) AS y, min(z) AS z) AS low"),
+        F.expr("struct(max(x) AS x, max(y) AS y, max(z) AS z) AS high"),
     )
+    parts = F.expr("collect_list(struct(part, low, high, ends, sample, crowded)) AS parts")
+    return summaries.join(samples, ["part", "cube"]).groupBy("cube").agg(parts)
 
 
-def _search_step(searches: DataFrame, point: list[str], reach: float) -> DataFrame:
+def _search_step(searches: DataFrame, reach: float) -> DataFrame:
     """Per point: the ``best`` neighbour so far, and the parts that stay ``open`` as they may hold a nearer one."""
     to_point = " + ".join(f"pow(other.{axis} - {axis}, 2)" for axis in "xyz")
-    to_bounds = " + ".join(f"pow(greatest(part.low.{axis} - {axis}, {axis} - part.high.{axis}, 0), 2)" for axis in "xyz")
-    rivals = "filter(listed, other -> other.group != group)"
-    mixed = "filter(crowded, part -> NOT part.only_group <=> group)"
-    measured = searches.selectExpr(
-        *point,
-        f"least(best, array_min(transform({rivals}, other -> struct(sqrt({to_point}) AS distance, other.name AS name)))) AS best",
-        f"transform({mixed}, part -> struct(sqrt({to_bounds}) AS distance, part.part AS part)) AS parts",
-    )
-    merged = measured.groupBy(point).agg(
-        F.min(F.when(F.col("best.distance") <= reach, F.col("best"))).alias("best"),
-        F.flatten(F.collect_list("parts")).alias("parts"),
+    to_part = " + ".join(f"pow(greatest(p.low.{axis} - {axis}, {axis} - p.high.{axis}, 0), 2)" for axis in "xyz")
+
+    def best_of(others: str) -> Column:
+        rivals = f"filter(flatten({others}), other -> other.group != group)"
+        measured = f"transform({rivals}, other -> struct(sqrt({to_point}) AS distance, other.name AS name))"
+        return F.expr(f"least(best, array_min({measured}))")
+
+    has_rival = "p.ends[0].group != group OR p.ends[1].group != group"
+    promising = F.expr(f"filter(parts, p -> ({has_rival}) AND sqrt({to_part}) <= least(best.distance, {reach}D))")
+    crowded = f"transform(filter(parts, p -> p.crowded), p -> struct(sqrt({to_part}) AS distance, p.part AS part))"
+    merged = (
+        searches.withColumn("best", best_of("parts.ends"))
+        .withColumn("parts", promising)
+        .select(*_POINT, best_of("parts.sample").alias("best"), F.expr(crowded).alias("parts"))
+        .groupBy(_POINT)
+        .agg(
+            F.min(F.when(F.col("best.distance") <= reach, F.col("best"))).alias("best"),
+            F.flatten(F.collect_list("parts")).alias("parts"),
+        )
     )
     worthwhile = F.ifnull(F.col("best.distance") - NEGLIGIBLE_M, F.lit(reach))
-    return merged.select(*point, "best", F.filter("parts", lambda part: part["distance"] <= worthwhile)["part"].alias("open"))
+    still_open = F.filter("parts", lambda part: part["distance"] <= worthwhile)["part"]
+    return merged.select(*_POINT, "best", still_open.alias("open"))

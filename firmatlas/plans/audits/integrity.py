@@ -25,23 +25,31 @@ REFERENCES = {
 def duplicate_key_audit(spark: SparkSession, tables: str) -> DataFrame:
     """The keys that repeat within one dump and would break many-to-one joins; one variant means plain copies.
 
-    Contents are compared by their SHA-256 digests, so that the wide rows are never shuffled.
+    Contents are compared by 128 bits of hash, so that the wide rows are never shuffled.
     """
     source = Tables(spark, tables)
     key = ["table_name", "month", "key_value"]
 
     def fingerprints(table: str, rows: DataFrame, key_column: str, fields: list[str]) -> DataFrame:
-        content = F.to_json(F.array(*[name for name in fields if name not in layouts.NUMBER_FIELDS]))
-        origin = [F.lit(table).alias("table_name"), "month", F.col(key_column).alias("key_value"), "row_id", "source_file"]
-        return rows.fillna("").select(*origin, F.unhex(F.sha2(content, 256)).alias("content"))
+        compared = ", ".join(name for name in fields if name not in layouts.NUMBER_FIELDS)
+        return rows.fillna("").selectExpr(
+            f"'{table}' AS table_name",
+            "month",
+            f"{key_column} AS key_value",
+            "row_id",
+            "source_file",
+            f"xxhash64(1, {compared}) AS high",
+            f"xxhash64(2, {compared}) AS low",
+        )
 
-    rows = fingerprints(
-        "estabelecimentos", with_cnpj(source["estabelecimentos"]), "cnpj", layouts.ESTABLISHMENT_FIELDS
-    ).unionByName(fingerprints("empresas", with_company(source["empresas"]), "company", layouts.COMPANY_FIELDS))
+    establishments, companies = with_cnpj(source["estabelecimentos"]), with_company(source["empresas"])
+    rows = fingerprints("estabelecimentos", establishments, "cnpj", layouts.ESTABLISHMENT_FIELDS).unionByName(
+        fingerprints("empresas", companies, "company", layouts.COMPANY_FIELDS)
+    )
     repeated = rows.groupBy(key).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
     return join_to_one(rows, repeated, key, "inner").groupBy(*key, "n_rows").agg(
         F.count_distinct("source_file").alias("n_files"),
-        F.count_distinct("content").alias("n_variants"),
+        F.count_distinct("high", "low").alias("n_variants"),
         F.min("row_id").alias("kept_row_id"),
     )
 

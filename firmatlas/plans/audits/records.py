@@ -1,6 +1,6 @@
 """Checks and measurements of single establishment records."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.activities import CODE
@@ -24,16 +24,14 @@ def establishment_validation(spark: SparkSession, tables: str, out: str | None =
     The job divides the records between the tables ``establishment_validation/clean`` and
     ``establishment_validation/quarantine``, where they carry their ``rules``. Both are replaced together.
     """
-    establishments = Tables(spark, tables)["estabelecimentos"]
-    helpers = {"cnpj": full_cnpj(), "opened": as_date("data_inicio_atividade")}
-    judged = establishments.withColumns(helpers)
-    if not out:
-        return judged.select("row_id", F.explode(_broken_rules()).alias("rule"))
-    judged = materialize(judged.withColumn("rules", _broken_rules()).drop(*helpers))
-    with replacing(spark, f"{out}/establishment_validation") as target:
-        write_table(judged.where("size(rules) > 0"), f"{target}/quarantine")
-        write_table(judged.where("size(rules) = 0").drop("rules"), f"{target}/clean")
-    return judged.select("row_id", F.explode("rules").alias("rule"))
+    judged = _with_broken_rules(Tables(spark, tables)["estabelecimentos"])
+    if out:
+        judged = materialize(judged)
+        with replacing(spark, f"{out}/establishment_validation") as target:
+            write_table(judged.where("size(rules) > 0"), f"{target}/quarantine")
+            write_table(judged.where("size(rules) = 0").drop("rules"), f"{target}/clean")
+    # For a plain explode, Spark would test every rule once more just to skip the rows without any.
+    return judged.select("row_id", F.explode_outer("rules").alias("rule")).where(F.isnotnull("rule"))
 
 
 def row_width_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -74,16 +72,20 @@ def batch_size_advice(
     )
 
 
-def _broken_rules() -> Column:
-    """The names of the rules that a row with ``cnpj`` and the date it ``opened`` breaks."""
-    well_formed = (F.least(*map(or_empty, NUMBER_FIELDS)) != "") & has_form("cnpj", "[0-9]{14}")
+def _with_broken_rules(establishments: DataFrame) -> DataFrame:
+    facts = {
+        "cnpj": full_cnpj(),
+        "well_formed": (F.least(*map(or_empty, NUMBER_FIELDS)) != "") & has_form(full_cnpj(), "[0-9]{14}"),
+        "opened": as_date("data_inicio_atividade"),
+    }
     broken = {
-        "id_form": ~well_formed,
-        "check_digits": well_formed & ~check_digits_hold("cnpj"),
+        "id_form": ~F.col("well_formed"),
+        "check_digits": ~check_digits_hold("cnpj") & F.col("well_formed"),
         "status": ~has_form("situacao_cadastral", "0?[12348]"),
         "opening_date": F.isnull("opened"),
         "date_order": as_date("data_situacao_cadastral") < F.col("opened"),
         "activity": ~has_form("cnae_fiscal_principal", CODE),
         "cep": (or_empty("uf") != "EX") & (F.length(digits("cep")) != 8),
     }
-    return F.array_remove(F.array(*[F.when(test, rule).otherwise("") for rule, test in broken.items()]), "")
+    rules = F.array_remove(F.array(*[F.when(test, rule).otherwise("") for rule, test in broken.items()]), "")
+    return establishments.withColumns(facts).withColumn("rules", rules).drop(*facts)

@@ -92,7 +92,7 @@ def _expected_files(links: DataFrame, loaded: DataFrame) -> DataFrame:
 
 
 def _completeness(source: Tables) -> DataFrame:
-    links, loaded = source.or_empty("mirror_links"), _loaded_files(source)
+    links, loaded = source.or_empty("mirror_links"), materialize(_loaded_files(source))
     local = (
         loaded.withColumn("local_month", F.expr("max(month) OVER (PARTITION BY category)"))
         .where("month = local_month")

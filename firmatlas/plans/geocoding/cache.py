@@ -13,6 +13,7 @@ from firmatlas.operators.address_matching import match_spellings
 from firmatlas.operators.geocache import (
     cache_entries,
     distinct_addresses,
+    numeric_entries,
     pending_addresses,
     with_numeric_coordinates,
 )
@@ -132,7 +133,7 @@ def geocache_retry_failures(
 
 def geocode_fill_from_postal_code(spark: SparkSession, tables: str, *, cache: str | None = None) -> DataFrame:
     """Give each unlocated cache entry a rough position: the median of the located ones with its postal code."""
-    entries = with_numeric_coordinates(cache_entries(Geocache(Tables(spark, tables), path=cache).rows))
+    entries = numeric_entries(Geocache(Tables(spark, tables), path=cache).rows)
     entries = materialize(entries.withColumn("cep", digits(typed_postal_code("query"))))
     axes = entries.where(on_the_map() & (F.col("cep") != "")).unpivot("cep", ["latitude", "longitude"], "axis", "degrees")
     centres = (

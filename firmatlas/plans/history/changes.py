@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from firmatlas.functions.registry import full_cnpj
 from firmatlas.functions.text import digits, folded
 from firmatlas.operators.joins import join_to_one
 from firmatlas.operators.partners import NAME
 from firmatlas.operators.ranking import keep_first
-from firmatlas.operators.snapshots import dump_months, with_cnpj, with_company
+from firmatlas.operators.snapshots import dump_months, rows_of_months, with_cnpj, with_company
 from firmatlas.sinks.tables import write_table
 from firmatlas.sources.layouts import ESTABLISHMENT_FIELDS, NUMBER_FIELDS
 from firmatlas.sources.tables import Tables
@@ -23,9 +24,9 @@ def snapshot_changes(spark: SparkSession, tables: str) -> DataFrame:
     dumps = Tables(spark, tables)["estabelecimentos"]
     months = dump_months(dumps)[-2:]
     compared = sorted(set(ESTABLISHMENT_FIELDS) - set(NUMBER_FIELDS))
-    rows = with_cnpj(dumps).where(F.col("month").isin(months) & F.lit(len(months) == 2)).fillna("")
-    is_newer = F.col("month").isin(months[1:])
-    versions = rows.select("cnpj", "row_id", is_newer.alias("is_newer"), F.array(*compared).alias("content")).groupBy("cnpj").agg(
+    rows = rows_of_months(dumps, months if len(months) == 2 else []).fillna("")
+    contents = rows.withColumns({"is_newer": F.col("month").isin(months[1:]), "content": F.array(*compared)})
+    versions = contents.groupBy(full_cnpj().alias("cnpj")).agg(
         F.expr("min_by(content, row_id) FILTER (WHERE NOT is_newer) AS older"),
         F.expr("min_by(content, row_id) FILTER (WHERE is_newer) AS newer"),
     )

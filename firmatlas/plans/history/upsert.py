@@ -3,10 +3,12 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmatlas.operators.snapshots import dump_months, month_number, with_cnpj
+from firmatlas.functions.registry import full_cnpj
+from firmatlas.operators.ranking import keep_first
+from firmatlas.operators.snapshots import dump_months, rows_of_months
 from firmatlas.scratch import scratch_folder
 from firmatlas.sinks.stored_table import StoredTable
 from firmatlas.sources.tables import Tables
@@ -29,30 +31,28 @@ def registry_upsert(
     even again, as is needed after a late file. Neither order nor repeats change the result. Without ``out``
     the table is built in scratch space.
     """
-    establishments = Tables(spark, tables)["estabelecimentos"]
-    dumps = with_cnpj(establishments)
+    dumps = Tables(spark, tables)["estabelecimentos"]
     registry = StoredTable(spark, f"{out or scratch_folder(spark)}/registry")
     merged = set(registry.properties().get("merged_months", []))
-    if months is None:
-        months = [month for month in dump_months(establishments) if month not in merged]
-    for month in months:
-        versions = _versions(dumps.where(F.col("month") == month))
+    due = [month for month in dump_months(dumps) if (month not in merged if months is None else month in months)]
+    for month in due:
+        versions = _versions(rows_of_months(dumps, [month]))
         merged.add(month)
-        stored = registry.read().unionByName(versions) if registry.exists() else versions
-        registry.replace(_newest_versions(stored), merged_months=sorted(merged))
+        rows = _merged(registry.read(), versions) if registry.exists() else versions
+        registry.replace(rows, merged_months=sorted(merged))
         log.info("Merged month %s", month)
-    rows = registry.read() if registry.exists() else _versions(dumps).limit(0)
-    return rows.withColumn("in_latest", F.col("last_month") == rows.agg(F.max("last_month")).scalar())
+    rows = registry.read() if registry.exists() else _versions(rows_of_months(dumps, []))
+    return rows.withColumn("in_latest", F.col("last_month") == max(merged, default=""))
 
 
 def _versions(dump: DataFrame) -> DataFrame:
-    return dump.selectExpr("cnpj", *VERSION_COLUMNS, "month AS first_month", "month AS last_month").fillna("")
+    """Each establishment's first row in one month's dump."""
+    firsts = keep_first(dump.withColumn("cnpj", full_cnpj()), ["cnpj"])
+    return firsts.selectExpr("cnpj", *VERSION_COLUMNS, "month AS first_month", "month AS last_month").fillna("")
 
 
-def _newest_versions(versions: DataFrame) -> DataFrame:
-    """Insert and update in one aggregate, which also drops a month's repeated records."""
-    newest = F.min_by(F.struct(*VERSION_COLUMNS), F.struct(-month_number("last_month"), "row_id"))
-    merged = versions.groupBy("cnpj").agg(
-        newest.alias("newest"), F.min("first_month").alias("first_month"), F.max("last_month").alias("last_month")
-    )
-    return merged.select("cnpj", "newest.*", "first_month", "last_month")
+def _merged(stored: DataFrame, versions: DataFrame) -> DataFrame:
+    """Insert and update in one step. An establishment's window has two rows at most, one from each side."""
+    first_month = F.min("first_month").over(Window.partitionBy("cnpj"))
+    both = stored.unionByName(versions).withColumn("first_month", first_month)
+    return keep_first(both, ["cnpj"], [F.desc("last_month"), "row_id"])

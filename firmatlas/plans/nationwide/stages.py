@@ -9,7 +9,7 @@ from firmatlas.functions.registry import partner_kind, size_class
 from firmatlas.functions.text import digits, trimmed
 from firmatlas.operators.establishments import active_in_newest_dump, cut_segment
 from firmatlas.operators.features import LOCATED
-from firmatlas.operators.geocache import cache_entries, cached_points, with_numeric_coordinates
+from firmatlas.operators.geocache import cached_points, numeric_entries
 from firmatlas.operators.joins import join_many_to_many, join_to_one
 from firmatlas.operators.lookups import code_list, decode
 from firmatlas.operators.partners import NAME, partner_counts
@@ -95,7 +95,7 @@ def link_partners_all_branches(spark: SparkSession, tables: str, out: str | None
 def geocode_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Per city, how many active establishments the geocache can place and how many lookups remain."""
     source = Tables(spark, tables)
-    entries = with_numeric_coordinates(cache_entries(source["geocache"]))
+    entries = numeric_entries(source["geocache"])
     outcomes = entries.select(F.col("query").alias("endereco"), on_the_map().alias("located"))
     addresses = _active_sites(source).groupBy("uf", "codigo_municipio", "endereco").agg(F.count("*").alias("n"))
     return join_to_one(addresses, outcomes, ["endereco"]).groupBy("uf", "codigo_municipio").agg(

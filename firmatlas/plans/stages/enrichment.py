@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmatlas import files
 from firmatlas.operators.companies import add_company_data, by_legal_name
 from firmatlas.operators.establishments import with_valid_cnpj
-from firmatlas.operators.partners import add_partners, enrichment_records, of_kind
+from firmatlas.operators.partners import add_partners, enrichment_records, for_enrichment, of_kind
 from firmatlas.operators.ranking import first_rows
 from firmatlas.plans.stages.selection import segment_by_activity
 from firmatlas.scratch import materialize
@@ -59,7 +59,7 @@ def enrichment_index(spark: SparkSession, tables: str, *, stage: str | None = No
     Without it, the earlier stages run with their defaults.
     """
     if stage is None:
-        return enrichment_records(materialize(link_partners(spark, tables)))
+        return enrichment_records(materialize(for_enrichment(link_partners(spark, tables))))
     linked = read_list(spark, stage) if files.exists(spark, stage) else empty_table(spark, "row_id bigint")
     return enrichment_records(linked)
 

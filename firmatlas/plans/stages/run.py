@@ -15,7 +15,7 @@ from firmatlas.operators.columns import union_all
 from firmatlas.operators.establishments import segment_stage
 from firmatlas.operators.features import list_features
 from firmatlas.operators.geocache import addressed_rows
-from firmatlas.operators.partners import enrichment_records
+from firmatlas.operators.partners import enrichment_records, for_enrichment
 from firmatlas.plans.dumps.inventory import report_completeness
 from firmatlas.plans.geocoding.cache import Geocache
 from firmatlas.plans.stages.enrichment import enrich, link, require_roles
@@ -129,8 +129,8 @@ class Run:
         """Run the stages that are still to do, and return the map's features."""
         if not self.out:
             segment = materialize(segment_stage(self._sites(), self.codes))
-            linked = materialize(link(self.source, materialize(enrich(self.source, segment))))
-            return self._build_map(segment, linked)
+            enriched = materialize(for_enrichment(enrich(self.source, segment)))
+            return self._build_map(segment, materialize(for_enrichment(link(self.source, enriched))))
         require_roles(self.source)
         sites = self._stored(STAGES[0], self._sites, REQUIRED_CONTACTS)
         segment = self._stored(STAGES[1], lambda: segment_stage(sites, self.codes), REQUIRED_CONTACTS)
