@@ -87,9 +87,15 @@ def folded(value: ColumnOrName) -> Column:
     quick = _translated(text, latin)
     done = (F.octet_length(quick) == F.length(quick)) & (F.instr(quick, "  ") == 0)
 
-    characters = F.regexp_extract_all(_translated(text, single), F.lit("(?s)."), 0)
-    spelled_out = F.transform(characters, lambda one: F.ifnull(F.try_element_at(_text_map(several), one), one))
-    thorough = F.regexp_replace(F.regexp_replace(F.array_join(spelled_out, ""), r"[^\x00-\x7F]+", ""), " +", " ")
+    glossary = F.lit("".join(f"|{character}{form}" for character, form in several.items()))
+
+    def spelled_out(piece: Column) -> Column:
+        """A run of ASCII as it is; any other character as the glossary has it, or else not at all."""
+        entry = F.substring_index(F.call_function("substring_index", glossary, piece, F.lit(-1)), "|", 1)
+        return F.when(F.ascii(piece) < 128, piece).otherwise(entry)
+
+    pieces = F.regexp_extract_all(_translated(text, single), F.lit(r"(?s)[\x00-\x7F]+|."), 0)
+    thorough = F.regexp_replace(F.array_join(F.transform(pieces, spelled_out), ""), "  +", " ")
     return F.trim(F.when(done, quick).otherwise(thorough))
 
 

@@ -109,13 +109,12 @@ def _merged_spellings(variants: DataFrame) -> DataFrame:
 
 
 def _slips(spellings: DataFrame) -> DataFrame:
-    """Edges between full names of one document that become equal when each drops at most one letter."""
-    shortened = "transform(sequence(1, length(core) + 1), at -> overlay(core, '', at, 1))"
+    """Edges that connect the full names of one document which become equal when each drops at most one letter."""
+    shortened = "transform(sequence(1, length(core) + 1), at -> xxhash64(scope, overlay(core, '', at, 1)))"
     forgiving = has_form("scope", "[0-9]+") & (F.length("core") >= MIN_LENGTH_FOR_SLIPS) & ~_is_abbreviated()
-    keys = spellings.where(forgiving).selectExpr("spelling", "scope", f"explode(array_distinct({shortened})) AS key")
-    anchors = keys.groupBy("scope", "key").agg(F.min("spelling").alias("anchor"), F.max("spelling").alias("last"))
-    edges = join_to_one(keys, anchors.where("anchor != last"), ["scope", "key"], "inner")
-    return materialize(edges.select("spelling", "anchor").where("spelling != anchor"))
+    keys = spellings.where(forgiving).selectExpr("spelling", f"explode(array_distinct({shortened})) AS key")
+    shared = join_to_one(keys, keys.groupBy("key").count().where("count > 1"), ["key"], "left_semi")
+    return materialize(shared.selectExpr("spelling", "string(key) AS key"))
 
 
 def _is_abbreviated() -> Column:

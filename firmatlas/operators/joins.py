@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmatlas.operators.columns import union_all
+
 # At most this many keys are salted, which bounds the broadcast list of them. The rest join unsalted.
 MAX_SALTED_KEYS = 100_000
+PAIRS_PER_CELL = 50_000
 
 
 def join_to_one(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -27,29 +30,48 @@ def keep_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Da
     return join_to_one(rows, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
-def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = 256) -> DataFrame:
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], sized_like: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """An inner join whose output for one key may be far larger than its input.
 
-    Spark judges skew by input bytes and would leave such a key to one task. Here its left rows are dealt out
-    in portions of about ``rows_per_salt``, and its right rows are copied once per portion.
+    Spark judges skew by input bytes and would leave such a key to one task. Here the key's pairs are cut into
+    a grid: each side's rows are dealt out in portions, and copied once per portion of the other side. Finding
+    such keys takes an extra pass over both sides, or over the cheaper tables that they are ``sized_like``.
     """
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = zip(sized_like or (left, right), (True, False))
+    sizes = union_all(rows.select(*keys, F.lit(is_left).alias("is_left")) for rows, is_left in sides)
     crowded = (
-        left.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), *keys)
+        sizes.groupBy(*keys)
+        .agg(
+            F.expr("greatest(count_if(is_left), 1D) AS n_left"),
+            F.expr("greatest(count_if(NOT is_left), 1D) AS n_right"),
+        )
+        .withColumn("n_pairs", F.expr("n_left * n_right"))
+        .where(F.col("n_pairs") > PAIRS_PER_CELL)
+        .orderBy(F.desc("n_pairs"), *keys)
         .limit(MAX_SALTED_KEYS)
+        # Square cells need the fewest copies, and a few per task are enough to even the tasks out.
+        .withColumn("n_cells", F.least(F.col("n_pairs") / PAIRS_PER_CELL, F.lit(8 * n_tasks)))
+        .selectExpr(
+            *keys,
+            "ceil(least(n_cells, sqrt(n_cells * n_left / n_right))) AS _left_portions",
+            "ceil(least(n_cells, sqrt(n_cells * n_right / n_left))) AS _right_portions",
+        )
     )
-    # A few portions per task are enough to even the tasks out.
-    most_salts = 8 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.least(F.ifnull("_salts", F.lit(1)), F.lit(most_salts))
-
-    def salted(side: DataFrame, salt) -> DataFrame:
-        return side.join(F.broadcast(crowded), list(keys), "left").withColumn("_salt", salt).drop("_salts")
 
-    dealt = salted(left, F.pmod(F.xxhash64(*left.columns), salts))
-    copied = salted(right, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"]).drop("_salt")
+    def on_grid(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(F.broadcast(crowded), list(keys), "left")
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.expr(f"ifnull({own}_portions, 1)")))
+            .withColumn(other, F.expr(f"explode(sequence(0, ifnull({other}_portions, 1) - 1))"))
+            .drop("_left_portions", "_right_portions")
+            .repartition(n_tasks, *keys, "_left", "_right")
+        )
+
+    pairs = on_grid(left, "_left", "_right").join(on_grid(right, "_right", "_left"), [*keys, "_left", "_right"])
+    return pairs.drop("_left", "_right")
 
 
 def checked_unique(rows: DataFrame, keys: Sequence[str], what: str) -> DataFrame:

@@ -59,7 +59,7 @@ def _rarest_trigrams(
         *within, "name", F.size("trigrams").alias("size"), F.explode_outer("trigrams").alias("trigram")
     )
     # Folded names use 97 characters at most, so the vocabulary has fewer than a million rows whatever the input.
-    described = (
+    described = materialize(
         occurrences.join(F.broadcast(vocabulary), "trigram")
         .groupBy("name", *within, "size")
         .agg(

@@ -13,7 +13,7 @@ from firmatlas.operators.geocache import cached_points, numeric_entries
 from firmatlas.operators.joins import join_many_to_many, join_to_one
 from firmatlas.operators.lookups import code_list, decode
 from firmatlas.operators.partners import NAME, partner_counts
-from firmatlas.operators.snapshots import active_establishments, current_companies, current_partners
+from firmatlas.operators.snapshots import active_establishments, current_companies, current_partners, with_company
 from firmatlas.operators.spatial import nearest_of_another_group
 from firmatlas.scratch import materialize
 from firmatlas.sinks.map_documents import write_map_document
@@ -88,7 +88,8 @@ def link_partners_all_branches(spark: SparkSession, tables: str, out: str | None
         partner_kind().alias("kind"),
         "role",
     )
-    pairs = join_many_to_many(branches, partners, ["company"]).drop("company")
+    all_months = (with_company(source["estabelecimentos"]), with_company(source["socios"]))
+    pairs = join_many_to_many(branches, partners, ["company"], sized_like=all_months).drop("company")
     return write_table(pairs, f"{out}/link_partners_all_branches") if out else pairs
 
 

@@ -1,5 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
+import io
+import json
 import math
 import os
 from datetime import datetime, timezone
@@ -53,6 +56,22 @@ def run_sql(sql: str, folder: str) -> pa.Table:
     return pa.table(connection.sql(sql))
 
 
+def csv_rows(folder: str | Path) -> list[dict]:
+    """A CSV table as another program would read it, part after part."""
+    parts = sorted(Path(folder).glob("*.csv"))
+    assert parts, f"There is no CSV table in {folder}."
+    return [row for part in parts for row in csv.DictReader(io.StringIO(part.read_bytes().decode(), newline=""))]
+
+
+def json_rows(folder: str | Path) -> list[dict]:
+    return [json.loads(line) for part in Path(folder).glob("*.json") for line in part.read_bytes().splitlines()]
+
+
+def file_states(folder: str | Path) -> dict[Path, int]:
+    """Every file below a folder with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples of plain values, in a fixed order."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
