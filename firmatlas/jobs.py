@@ -10,6 +10,7 @@ from firmatlas.plans.dumps.loading import (
     load_establishment_files,
     load_lookup_files,
     load_partner_files,
+    rejoin_cut_records,
 )
 from firmatlas.plans.geocoding.cache import (
     address_variant_matching,
@@ -25,6 +26,7 @@ from firmatlas.plans.geocoding.lookups import (
     geocode_next_batch,
     geocode_outcome_counts,
     geocode_pending,
+    geocode_request_costs,
     geocode_resolve,
 )
 from firmatlas.plans.history.changes import establishment_history, partner_changes, snapshot_changes
@@ -33,7 +35,7 @@ from firmatlas.plans.learning.models import learn_closure_risk, learn_segment_fr
 from firmatlas.plans.lists.cleaning import list_contacts, match_list_by_name, merge_list_duplicates, resolve_city_names
 from firmatlas.plans.lists.enrichment import enrich_list, link_list_corporate_partners, link_partners_trial, list_to_map
 from firmatlas.plans.maps.clusters import map_dense_areas, map_grid_clusters, map_marker_clusters, points_in_city_boxes
-from firmatlas.plans.maps.documents import cache_to_map, map_extent, map_popups, read_map_documents
+from firmatlas.plans.maps.documents import cache_to_map, map_extent, map_popups, read_map_documents, viewer_documents
 from firmatlas.plans.market.activities import activity_pairs, top_activities
 from firmatlas.plans.market.estimates import approx_capital_quantiles, approx_companies_by_activity
 from firmatlas.plans.market.segments import (
@@ -96,6 +98,7 @@ __all__ = [
     "geocode_next_batch",
     "geocode_outcome_counts",
     "geocode_pending",
+    "geocode_request_costs",
     "geocode_resolve",
     "learn_closure_risk",
     "learn_segment_from_name",
@@ -129,6 +132,7 @@ __all__ = [
     "read_map_documents",
     "registry_to_map",
     "registry_upsert",
+    "rejoin_cut_records",
     "resolve_city_names",
     "resume_run",
     "row_width_profile",
@@ -148,4 +152,5 @@ __all__ = [
     "top_activities",
     "typed_registry_table",
     "unpack_archives",
+    "viewer_documents",
 ]

@@ -9,7 +9,7 @@ from firmatlas.functions.delimited import decoded_line, is_well_formed, line_fie
 from firmatlas.functions.dump_names import file_category
 from firmatlas.functions.text import folded, trimmed
 from firmatlas.operators.joins import join_to_one
-from firmatlas.operators.ranking import keep_last
+from firmatlas.operators.ranking import keep_last, with_next
 from firmatlas.sources import layouts
 from firmatlas.sources.layouts import ESTABLISHMENT_FIELDS
 
@@ -29,6 +29,14 @@ def broken_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line") != "") & ~is_well_formed(F.col("line")))
 
 
+def rejoined_lines(lines: DataFrame) -> DataFrame:
+    """The records that a line break inside a quoted field cut in two, each under its first half's ``row_id``."""
+    # Only a line with an odd number of quotes can be a half, so the text of all others stays behind.
+    halves = lines.withColumn("line", F.when(F.regexp_count("line", F.lit('"')) % 2 == 1, F.col("line")))
+    joined = with_next(halves, "source_file", "line", "rest").withColumn("line", F.concat("line", F.lit("\n"), "rest"))
+    return joined.where(is_well_formed(F.col("line"))).drop("rest")
+
+
 def file_widths(lines: DataFrame) -> DataFrame:
     """Each file's ``width``: the field count of its first well-formed line, 0 if it has none."""
     measured = lines.withColumn("width", line_width(F.col("line")))

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmatlas.operators.columns import union_all
-
 # At most this many keys are salted, which bounds the broadcast list of them. The rest join unsalted.
 MAX_SALTED_KEYS = 100_000
 PAIRS_PER_CELL = 50_000
@@ -39,31 +37,16 @@ def join_many_to_many(
     a grid: each side's rows are dealt out in portions, and copied once per portion of the other side. Finding
     such keys takes an extra pass over both sides, or over the cheaper tables that they are ``sized_like``.
     """
-    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sides = zip(sized_like or (left, right), (True, False))
-    sizes = union_all(rows.select(*keys, F.lit(is_left).alias("is_left")) for rows, is_left in sides)
-    crowded = (
-        sizes.groupBy(*keys)
-        .agg(
-            F.expr("greatest(count_if(is_left), 1D) AS n_left"),
-            F.expr("greatest(count_if(NOT is_left), 1D) AS n_right"),
-        )
-        .withColumn("n_pairs", F.expr("n_left * n_right"))
-        .where(F.col("n_pairs") > PAIRS_PER_CELL)
-        .orderBy(F.desc("n_pairs"), *keys)
-        .limit(MAX_SALTED_KEYS)
-        # Square cells need the fewest copies, and a few per task are enough to even the tasks out.
-        .withColumn("n_cells", F.least(F.col("n_pairs") / PAIRS_PER_CELL, F.lit(8 * n_tasks)))
-        .selectExpr(
-            *keys,
-            "ceil(least(n_cells, sqrt(n_cells * n_left / n_right))) AS _left_portions",
-            "ceil(least(n_cells, sqrt(n_cells * n_right / n_left))) AS _right_portions",
-        )
-    )
+    spark = left.sparkSession
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    grids = _grids(*(sized_like or (left, right)), keys, n_tasks).toArrow()
+    if grids.num_rows == 0:
+        return left.join(right, list(keys))
+    crowded = F.broadcast(spark.createDataFrame(grids))
 
     def on_grid(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            rows.join(F.broadcast(crowded), list(keys), "left")
+            rows.join(crowded, list(keys), "left")
             .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.expr(f"ifnull({own}_portions, 1)")))
             .withColumn(other, F.expr(f"explode(sequence(0, ifnull({other}_portions, 1) - 1))"))
             .drop("_left_portions", "_right_portions")
@@ -82,3 +65,19 @@ def checked_unique(rows: DataFrame, keys: Sequence[str], what: str) -> DataFrame
     message = F.concat_ws(" ", F.lit(f"More than one {what} for"), *keys)
     counted = rows.withColumn("_copies", F.count("*").over(Window.partitionBy(*keys)))
     return counted.where(F.isnull(F.assert_true(F.col("_copies") == 1, message))).drop("_copies")
+
+
+def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:
+    """The keys with the most pairs, and into how many portions each side of them is cut."""
+    sides = left.selectExpr(*keys, "true AS is_left").unionByName(right.selectExpr(*keys, "false AS is_left"))
+    sizes = sides.groupBy(*keys).agg(
+        F.expr("greatest(count_if(is_left), 1D) AS n_left"), F.expr("greatest(count_if(NOT is_left), 1D) AS n_right")
+    )
+    n_pairs = F.expr("n_left * n_right")
+    crowded = sizes.where(n_pairs > PAIRS_PER_CELL).orderBy(n_pairs.desc()).limit(MAX_SALTED_KEYS)
+    # Square cells need the fewest copies, and a few per task are enough to even the tasks out.
+    return crowded.withColumn("n_cells", F.least(n_pairs / PAIRS_PER_CELL, F.lit(8 * n_tasks))).selectExpr(
+        *keys,
+        "ceil(least(n_cells, sqrt(n_cells * n_left / n_right))) AS _left_portions",
+        "ceil(least(n_cells, sqrt(n_cells * n_right / n_left))) AS _right_portions",
+    )

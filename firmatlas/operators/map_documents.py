@@ -14,6 +14,8 @@ from firmatlas.functions.json_values import (
 )
 from firmatlas.functions.text import first_filled, html_escaped
 from firmatlas.operators.features import LOCATED
+from firmatlas.operators.grouping import ordered_list
+from firmatlas.operators.joins import join_to_one
 from firmatlas.operators.partners import NAMES_SHOWN
 
 NO_VALUE = "—"
@@ -109,3 +111,17 @@ def popups(features: DataFrame, link: str = MAP_LINK) -> DataFrame:
         (F.greatest(n_partners, F.lit(NAMES_SHOWN)) - NAMES_SHOWN).alias("n_more"),
         F.format_string(link, "latitude", "longitude").alias("link"),
     )
+
+
+def as_documents(features: DataFrame, area: str, features_per_document: int) -> DataFrame:
+    """Bundle each area's features into documents, each with its ``meta`` and ``features`` in order of number.
+
+    A browser loads a document whole, so an area with many features is dealt out over as many pages as it needs.
+    """
+    pages = features.groupBy(area).agg(F.ceil(F.count("*") / features_per_document).alias("n_pages"))
+    documents = (
+        join_to_one(features, pages, [area], "inner")
+        .groupBy(area, "n_pages", (F.pmod(F.xxhash64("cnpj", "endereco"), "n_pages") + 1).alias("page"))
+        .agg(ordered_list(F.struct(*features.columns), "cnpj").alias("features"))
+    )
+    return documents.selectExpr(f"struct({area}, page, n_pages, size(features) AS count_output) AS meta", "features")

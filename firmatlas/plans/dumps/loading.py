@@ -3,7 +3,7 @@
 ``folder`` holds either the raw files or a ``dump_lines`` table of their lines. ``pattern`` chooses raw files
 by name; by default they are the ``.csv`` files whose name contains the category. A job fails if no file
 matches. It writes its table by month, replacing only the months that it read, and sets lines with broken
-quoting aside under ``broken_lines``.
+quoting aside under ``broken_lines``. With ``rejoin``, records that a line break cut in two are loaded too.
 """
 
 import logging
@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmatlas.functions.delimited import line_fields
 from firmatlas.operators import dump_parsing
 from firmatlas.operators.snapshots import with_month
 from firmatlas.plans.dumps.inventory import dump_file_inventory
@@ -26,31 +27,38 @@ log = logging.getLogger(__name__)
 
 def dump_layout_check(spark: SparkSession, folder: str, *, pattern: str | None = None) -> DataFrame:
     """Check each raw file's layout before loading, and count its empty, broken, short and wide lines."""
-    return dump_parsing.layout_report(dump_parsing.text_lines(dump_lines(spark, folder, layouts.CATEGORIES, pattern)))
+    lines = dump_parsing.text_lines(dump_lines(spark, folder, layouts.CATEGORIES, pattern))
+    return dump_parsing.layout_report(lines)
+
+
+def rejoin_cut_records(spark: SparkSession, folder: str, *, pattern: str | None = None) -> DataFrame:
+    """Recover the records that a line break inside a quoted field cut into two broken lines."""
+    lines = dump_parsing.text_lines(dump_lines(spark, folder, layouts.CATEGORIES, pattern))
+    return dump_parsing.rejoined_lines(lines).withColumn("fields", line_fields(F.col("line"))).drop("line")
 
 
 def load_establishment_files(
-    spark: SparkSession, folder: str, out: str | None = None, *, pattern: str | None = None
+    spark: SparkSession, folder: str, out: str | None = None, *, pattern: str | None = None, rejoin: bool = False
 ) -> DataFrame:
     """Load establishment files of 30 or 31 fields into ``estabelecimentos``; other files are reported."""
-    lines = _lines(spark, folder, [layouts.ESTABLISHMENTS], pattern)
+    lines = _lines(spark, folder, [layouts.ESTABLISHMENTS], pattern, rejoin)
     widths = _detect_layouts(lines, ~F.col("width").isin(*dump_parsing.ESTABLISHMENT_WIDTHS))
     return _store(dump_parsing.establishment_records(lines, widths), lines, out, "estabelecimentos")
 
 
 def load_company_files(
-    spark: SparkSession, folder: str, out: str | None = None, *, pattern: str | None = None
+    spark: SparkSession, folder: str, out: str | None = None, *, pattern: str | None = None, rejoin: bool = False
 ) -> DataFrame:
     """Load company files into ``empresas``, a table of seven text columns."""
-    lines = _lines(spark, folder, [layouts.COMPANIES], pattern)
+    lines = _lines(spark, folder, [layouts.COMPANIES], pattern, rejoin)
     return _store(dump_parsing.fixed_layout_records(lines, layouts.COMPANY_FIELDS), lines, out, "empresas")
 
 
 def load_partner_files(
-    spark: SparkSession, folder: str, out: str | None = None, *, pattern: str | None = None
+    spark: SparkSession, folder: str, out: str | None = None, *, pattern: str | None = None, rejoin: bool = False
 ) -> DataFrame:
     """Load partner files into ``socios``, a table of eleven text columns."""
-    lines = _lines(spark, folder, [layouts.PARTNERS], pattern)
+    lines = _lines(spark, folder, [layouts.PARTNERS], pattern, rejoin)
     return _store(dump_parsing.fixed_layout_records(lines, layouts.PARTNER_FIELDS), lines, out, "socios")
 
 
@@ -72,15 +80,19 @@ def load_lookup_files(
     return _store(dump_parsing.lookup_entries(records), lines, out, "lookups")
 
 
-def load_dumps(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def load_dumps(spark: SparkSession, folder: str, out: str, *, rejoin: bool = False) -> DataFrame:
     """Load all kinds of dump file, so that ``out`` can serve as the tables of the other jobs."""
-    for load in (load_establishment_files, load_company_files, load_partner_files, load_lookup_files):
-        load(spark, folder, out)
+    for load in (load_establishment_files, load_company_files, load_partner_files):
+        load(spark, folder, out, rejoin=rejoin)
+    load_lookup_files(spark, folder, out)
     return dump_file_inventory(spark, out)
 
 
-def _lines(spark: SparkSession, folder: str, categories: Sequence[str], pattern: str | None) -> DataFrame:
-    return dump_parsing.text_lines(dump_lines(spark, folder, categories, pattern), () if pattern else categories)
+def _lines(
+    spark: SparkSession, folder: str, categories: Sequence[str], pattern: str | None, rejoin: bool = False
+) -> DataFrame:
+    lines = dump_parsing.text_lines(dump_lines(spark, folder, categories, pattern), () if pattern else categories)
+    return lines.unionByName(materialize(dump_parsing.rejoined_lines(lines))) if rejoin else lines
 
 
 def _detect_layouts(lines: DataFrame, rejected: Column) -> DataFrame:

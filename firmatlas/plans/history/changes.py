@@ -63,7 +63,7 @@ def partner_changes(spark: SparkSession, tables: str) -> DataFrame:
 
     Only companies with rows in both dumps are compared, so that a missing file causes no departures.
     """
-    partners = Tables(spark, tables)["socios"]
+    partners = Tables(spark, tables)["socios"].where("cnpj_basico != ''")
     months = dump_months(partners)
     rows = with_company(partners)
     presence = (

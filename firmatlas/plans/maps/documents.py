@@ -6,12 +6,15 @@ The reading jobs take the ``map_documents`` table or, with ``documents``, a fold
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmatlas.operators import map_documents
+from firmatlas.operators.columns import with_missing_as_empty
 from firmatlas.operators.features import answered_entries, cache_features
+from firmatlas.plans.nationwide.stages import national_segment_map
 from firmatlas.plans.stages.selection import DEFAULT_CITIES, DEFAULT_UF
 from firmatlas.scratch import materialize
-from firmatlas.sinks.map_documents import write_map_document
+from firmatlas.sinks.map_documents import read_map_features, write_map_document, write_viewer_files
 from firmatlas.sinks.tables import write_csv, write_table
 from firmatlas.sources.tables import Tables
 from firmatlas.sources.user_tables import read_geocache, read_json_files
@@ -42,6 +45,34 @@ def cache_to_map(
     return cache_features(entries)
 
 
+def viewer_documents(
+    spark: SparkSession,
+    tables: str,
+    out: str | None = None,
+    *,
+    document: str | None = None,
+    features_per_document: int = 5000,
+) -> DataFrame:
+    """Bundle a map's features into self-contained JSON documents that a browser can load.
+
+    ``document`` is a stored map document; by default the national segment map is bundled, state by state. The
+    result has the columns of the ``map_documents`` table. The job writes one file per document.
+    """
+    if document:
+        features = read_map_features(spark, document)
+    else:
+        features = materialize(national_segment_map(spark, tables))
+    features = with_missing_as_empty(features, ["uf"]).fillna("", ["uf"])
+    documents = map_documents.as_documents(features, "uf", features_per_document)
+    if out:
+        write_viewer_files(documents, f"{out}/viewer_documents")
+    return documents.select(
+        F.xxhash64("meta.uf", "meta.page").alias("map_id"),
+        F.format_string("map_%s_%d.json", "meta.uf", "meta.page").alias("file_name"),
+        F.to_json(F.struct("meta", "features"), {"ignoreNullFields": "true"}).alias("body"),
+    )
+
+
 def read_map_documents(
     spark: SparkSession, tables: str, out: str | None = None, *, documents: str | None = None
 ) -> DataFrame:

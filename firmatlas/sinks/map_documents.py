@@ -31,6 +31,12 @@ def write_map_document(features: DataFrame, path: str, meta: dict, partition_by:
     log.info("Wrote %d features to %s", n_features, path)
 
 
+def write_viewer_files(documents: DataFrame, path: str) -> None:
+    """Write each row as a JSON file of its own."""
+    with replacing(documents.sparkSession, path) as target:
+        documents.write.option("maxRecordsPerFile", 1).json(target, ignoreNullFields=True)
+
+
 def read_map_meta(spark: SparkSession, path: str) -> dict | None:
     """A document's meta. It is written last, so ``None`` means that the document is absent or unfinished."""
     location = f"{path}/meta.json"

@@ -106,6 +106,15 @@ def test_loading_a_month_leaves_the_others(spark, tmp_path, out):
         jobs.load_partner_files(spark, str(tmp_path / "raw"), out)
 
 
+def test_records_with_a_line_break_are_rejoined_across_splits(spark, tmp_path, set_conf):
+    set_conf({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"})
+    cut = [b'%d;"UPPER\nLOWER ""%d""";x\n' % (number, number) for number in range(100)]
+    raw = folder_of(tmp_path / "raw", {"K202509.EMPRECSV0.csv": b'0;"lone\n100;WHOLE\n' + b"".join(cut)})
+    assert rows_of(jobs.load_company_files(spark, raw), "razao_social") == [("WHOLE",)]
+    loaded = jobs.load_company_files(spark, raw, rejoin=True).orderBy("row_id").collect()
+    assert [row.razao_social for row in loaded] == ["WHOLE", *(f'UPPER\nLOWER "{number}"' for number in range(100))]
+
+
 def test_completeness_names_the_files_to_fetch(spark, sample_tables, out, caplog):
     caplog.set_level(logging.INFO, "firmatlas")
     status = jobs.dump_completeness(spark, sample_tables, out).collect()

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from firmatlas import jobs
+from firmatlas.operators.map_documents import document_features
 from firmatlas.scratch import materialize
 from firmatlas.sinks.stored_table import StoredTable
 from firmatlas.sinks.tables import write_csv, write_table
@@ -117,3 +118,16 @@ def test_unreadable_map_files_are_reported(spark, empty_tables, tmp_path, out, c
     assert rows_of(features, "nome", "partner_names") == [("Á", ["B"])]
     assert [row["file_name"] for row in csv_rows(f"{out}/unreadable_documents")] == ["cut.json"]
     assert "1 unreadable" in caplog.text
+
+
+def test_viewer_documents_read_back_as_the_same_features(spark, sample_tables, out):
+    features = jobs.national_segment_map(spark, sample_tables, out).toArrow()
+    compared = ["cnpj", "nome", "endereco", "razao_social", "n_socios", "latitude", "longitude"]
+    documents = jobs.viewer_documents(spark, sample_tables, features_per_document=20)
+    assert rows_of(document_features(documents), *compared) == rows_of(features, *compared)
+
+    jobs.viewer_documents(spark, sample_tables, out, document=f"{out}/national_segment_map", features_per_document=20)
+    written = [json.loads(path.read_bytes()) for path in Path(out, "viewer_documents").glob("*.json")]
+    assert all(len(page["features"]) == page["meta"]["count_output"] <= 40 for page in written)
+    read_back = jobs.read_map_documents(spark, sample_tables, documents=f"{out}/viewer_documents")
+    assert rows_of(read_back, *compared) == rows_of(features, *compared)
