@@ -26,6 +26,11 @@ def columns_named(columns: Sequence[str], words: Sequence[str]) -> list[str]:
     return [name for name in columns if any(word in name.lower() for word in words)]
 
 
+def contact_columns(columns: Sequence[str]) -> dict[str, list[str]]:
+    """The columns that hold ``emails`` and ``phones``, going by their names."""
+    return {"emails": columns_named(columns, EMAIL_WORDS), "phones": columns_named(columns, PHONE_WORDS)}
+
+
 def international_phone(area_code: ColumnOrName, number: ColumnOrName) -> Column:
     """'+55', area code and number. A code that the number already starts with is not added again."""
     area, local = digits(area_code), digits(number)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions import ColumnOrName
 from firmatlas.functions.text import has_form, or_empty
-from firmatlas.sources.layouts import ARCHIVE_STEMS, CATEGORIES, LOOKUP_CATEGORIES
+from firmatlas.layouts import ARCHIVE_STEMS, CATEGORIES, LOOKUP_CATEGORIES
 
 _MONTH = r"(?s)\A(?:.*?K|.*?\.D)([0-9]{6})\."
 

@@ -55,6 +55,7 @@ SCHEMAS = {
     "socios": _with_texts(_ORIGIN, PARTNER_FIELDS),
     "municipios": _with_texts(_ORIGIN, ["cod_munic_rf", "nome_municipio", "uf"]),
     "code_lists": _with_texts(_ORIGIN, ["codigo", "descricao"]),
+    "lookups": _with_texts("source_file string", ["codigo", "descricao", "uf", "descricao_norm"]),
     "dump_lines": f"{_ORIGIN}, raw_line binary",
     "geocache": _with_texts("row_id bigint", GEOCACHE_FIELDS),
     "geocoder_answers": _with_texts("answer_id bigint, asked_at timestamp", ANSWER_FIELDS),

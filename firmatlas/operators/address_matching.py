@@ -50,7 +50,7 @@ def match_spellings(addresses: DataFrame, entries: DataFrame) -> DataFrame:
         )
     )
     asked = _keyed(addresses.withColumn("listed_town", folded(F.concat(or_null("city"), "uf"))))
-    matches = join_to_one(asked.select("query", "cep", "rank", "matched_by", "key"), places, ["matched_by", "key"], "inner")
+    matches = join_to_one(asked, places, ["matched_by", "key"], "inner")
     trusted = matches.where((F.col("spread") <= AGREEMENT) & F.expr("array_contains(ceps, cep) IS NOT FALSE"))
     return keep_first(trusted, ["query"], ["rank"]).select("query", "entry.*", "matched_by")
 
@@ -68,8 +68,10 @@ def _keyed(addresses: DataFrame) -> DataFrame:
     kind = F.regexp_extract("line", _STREET_LINE, 1)
     number = F.regexp_replace(F.regexp_extract("line", _STREET_LINE, 3), "^0+(?=.)", "")
     house = letters(F.concat(or_null(number), F.regexp_extract("line", r"\bKM ?[0-9]+", 0)))
+    # Punctuation goes, but not where it keeps two numbers apart.
+    numbers_apart = F.regexp_replace("text", "(?<=[0-9])[^A-Z0-9]+(?=[0-9])", "_")
     parts = {
-        "letters": or_null(F.regexp_replace(F.regexp_replace("text", "(?<=[0-9])[^A-Z0-9]+(?=[0-9])", "_"), r"\W+", "")),
+        "letters": or_null(F.regexp_replace(numbers_apart, r"\W+", "")),
         "cep": or_null(digits(F.regexp_extract("text", POSTAL_CODE, 1))),
         "town": letters(first_filled(F.regexp_extract("line", _TOWN, 0), "listed_town")),
         "kind": first_filled(label_of(kind, SHORT_TYPES), kind),

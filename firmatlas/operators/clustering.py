@@ -95,7 +95,8 @@ def cells_within(position: Column, reach: float, side: float) -> Column:
 def _elect_leaders(points: DataFrame, name: str, radius: float, nominees_per_cell: int) -> DataFrame:
     cells = {f"cell_{axis}": F.floor(F.col(axis) / (radius * CELL_IN_RADII)) for axis in "xy"}
     standing = points.select(F.col(name).alias("leader"), "x", "y")
-    nominees = first_per_key(standing.withColumns(cells), list(cells), [F.xxhash64("leader"), "leader"], nominees_per_cell)
+    by_lot = [F.xxhash64("leader"), "leader"]
+    nominees = first_per_key(standing.withColumns(cells), list(cells), by_lot, nominees_per_cell)
     for axis in "xy":
         nominees = nominees.withColumn(f"tile_{axis}", cells_within(F.col(f"cell_{axis}"), MARGIN_CELLS, TILE_CELLS))
 

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.functions.registry import size_class
+from firmatlas.layouts import CONTACT_COLUMNS, ROLES, SITE_COLUMNS
 from firmatlas.operators.columns import present, require_columns
 from firmatlas.operators.establishments import with_valid_cnpj
 from firmatlas.operators.joins import checked_unique, join_to_one, keep_matching
 from firmatlas.operators.lookups import code_list, decode
 from firmatlas.operators.ranking import keep_first
-from firmatlas.sources.layouts import CONTACT_COLUMNS, ROLES, SITE_COLUMNS
 
 _DETAILS = [
     "porte_empresa",

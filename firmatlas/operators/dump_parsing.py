@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmatlas import layouts
 from firmatlas.functions.delimited import decoded_line, is_well_formed, line_fields, line_width
 from firmatlas.functions.dump_names import file_category
 from firmatlas.functions.text import folded, trimmed
-from firmatlas.operators.joins import join_to_one
+from firmatlas.layouts import ESTABLISHMENT_FIELDS
 from firmatlas.operators.ranking import keep_last, with_next
-from firmatlas.sources import layouts
-from firmatlas.sources.layouts import ESTABLISHMENT_FIELDS
 
 ESTABLISHMENT_WIDTHS = (len(ESTABLISHMENT_FIELDS) - 1, len(ESTABLISHMENT_FIELDS))
 _ORIGIN = ["row_id", "source_file"]
+_HEAD_LINES = 100
 
 
 def text_lines(raw_lines: DataFrame, categories: Sequence[str] = ()) -> DataFrame:
@@ -38,10 +38,31 @@ def rejoined_lines(lines: DataFrame) -> DataFrame:
 
 
 def file_widths(lines: DataFrame) -> DataFrame:
-    """Each file's ``width``: the field count of its first well-formed line, 0 if it has none."""
-    measured = lines.withColumn("width", line_width(F.col("line")))
-    first = F.expr("ifnull(min_by(width, if(width IS NULL, NULL, row_id)), 0) AS width")
-    return measured.groupBy("source_file").agg(first)
+    """Each file's ``width``: the field count of its first well-formed line, 0 if it has none.
+
+    Only the heads of the files are parsed, and the rest of those whose head has no such line. The result is
+    computed at once and held like a folder listing, one row per file, so joining it shuffles no lines.
+    """
+
+    def listing(rows: DataFrame) -> DataFrame:
+        return rows.sparkSession.createDataFrame(rows.toArrow())
+
+    def first_widths(rows: DataFrame) -> DataFrame:
+        first = F.expr("ifnull(min_by(width, if(width IS NULL, NULL, row_id)), 0) AS width")
+        return listing(rows.withColumn("width", line_width(F.col("line"))).groupBy("source_file").agg(first))
+
+    starts = listing(lines.groupBy("source_file").agg(F.min("row_id").alias("start")))
+    widths = first_widths(lines.join(starts, "source_file").where(F.expr("try_subtract(row_id, start)") < _HEAD_LINES))
+    undecided = widths.where("width = 0")
+    if undecided.isEmpty():
+        return widths
+    return widths.where("width > 0").unionByName(first_widths(lines.join(undecided, "source_file", "left_semi")))
+
+
+def with_evenness(lines: DataFrame) -> DataFrame:
+    """Add ``uneven``, which marks the well-formed lines with fewer or more fields than their file's first."""
+    differs = F.ifnull(line_width(F.col("line")) != F.col("width"), F.lit(False))
+    return lines.join(file_widths(lines), "source_file").select(*lines.columns, differs.alias("uneven"))
 
 
 def layout_report(lines: DataFrame) -> DataFrame:
@@ -85,12 +106,12 @@ def establishment_records(lines: DataFrame, widths: DataFrame) -> DataFrame:
     later = ESTABLISHMENT_FIELDS[optional + 1 :]
     places |= {name: f"width - {len(later) - offset}" for offset, name in enumerate(later)}
     known = widths.where(F.col("width").isin(*ESTABLISHMENT_WIDTHS))
-    return _named(_split(join_to_one(lines, known, ["source_file"], "inner")), places)
+    return _named(_split(lines.join(known, "source_file")), places)
 
 
 def lookup_records(lines: DataFrame, widths: DataFrame) -> DataFrame:
     """``codigo``, ``descricao`` and, in city files that have it, ``uf``, from files of two or more fields."""
-    rows = _split(join_to_one(lines, widths.where("width >= 2"), ["source_file"], "inner"))
+    rows = _split(lines.join(widths.where("width >= 2"), "source_file"))
     state = f"if(width >= 3 AND contains(source_file, '{layouts.CITIES}'), 2, -1)"
     return _named(rows, {"codigo": "0", "descricao": "1", "uf": state})
 

@@ -10,11 +10,11 @@ from firmatlas.functions.addresses import postal_address
 from firmatlas.functions.contacts import international_phone
 from firmatlas.functions.registry import company_number, full_cnpj, is_active
 from firmatlas.functions.text import digits, first_filled, label_of, or_empty, trimmed
+from firmatlas.layouts import CONTACT_COLUMNS
 from firmatlas.operators.columns import present, require_columns
 from firmatlas.operators.lookups import city_names
 from firmatlas.operators.ranking import keep_first
 from firmatlas.operators.snapshots import newest_dump
-from firmatlas.sources.layouts import CONTACT_COLUMNS
 
 _IDENTITY = ["nome", "cnpj", "endereco", "cnae_fiscal_principal", "cnaes_secundarios"]
 _PLACE = ["municipio", "uf"]

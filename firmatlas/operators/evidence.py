@@ -21,12 +21,17 @@ def fit_weights(examples: DataFrame, smoothing: float) -> DataFrame:
     Each token counts as if it had also been seen in ``smoothing`` average rows, so rare ones weigh little.
     """
     overall = examples.agg(F.expr("(count_if(label = 1) + 1) / (count(*) + 2)")).scalar()
-    counts = _occurrences(examples, ["label"]).groupBy("token").agg(F.count("*").alias("n"), F.sum("label").alias("positives"))
+    counts = (
+        _occurrences(examples, ["label"])
+        .groupBy("token")
+        .agg(F.count("*").alias("n"), F.sum("label").alias("positives"))
+        .withColumn("overall", overall)
+    )
     rate = (F.col("positives") + F.col("overall") * smoothing) / (F.col("n") + smoothing)
     base = _log_odds(F.col("overall"))
     weight = F.when(F.col("token") == BASE_RATE, base).otherwise(_log_odds(rate) - base)
     # Decimals add up to the same sum in any order.
-    return counts.withColumn("overall", overall).select("token", "n", "positives", weight.cast("decimal(12,8)").alias("weight"))
+    return counts.select("token", "n", "positives", weight.cast("decimal(12,8)").alias("weight"))
 
 
 def score_rows(rows: DataFrame, weights: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.geo import coordinate, on_the_map
 from firmatlas.functions.text import trimmed
+from firmatlas.layouts import GEOCACHE_FIELDS
 from firmatlas.operators.columns import require_columns
 from firmatlas.operators.establishments import with_valid_cnpj
 from firmatlas.operators.ranking import keep_first
-from firmatlas.sources.layouts import GEOCACHE_FIELDS
 
 
 def cache_entries(cache: DataFrame) -> DataFrame:

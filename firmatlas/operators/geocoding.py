@@ -27,7 +27,8 @@ _REQUEST = [*_FIELDS, "city", "uf", "provider"]
 
 def with_street_and_cep(addresses: DataFrame, keep_whole_words: bool = False) -> DataFrame:
     """Add the two parts of ``query`` that geocoders are asked for."""
-    return addresses.withColumns({"street": geocoder_street("query", keep_whole_words), "cep": typed_postal_code("query")})
+    street = geocoder_street("query", keep_whole_words)
+    return addresses.withColumns({"street": street, "cep": typed_postal_code("query")})
 
 
 def with_candidates(addresses: DataFrame) -> DataFrame:
@@ -94,7 +95,12 @@ def judged_answers(answers: DataFrame, city_boxes: DataFrame) -> DataFrame:
         .when(~has_box & only_the_town, "boundary")
         .otherwise("valid")
     )
-    helpers = {"_city": folded("city"), "_uf": folded("uf"), "_latitude": coordinate("lat"), "_longitude": coordinate("lon")}
+    helpers = {
+        "_city": folded("city"),
+        "_uf": folded("uf"),
+        "_latitude": coordinate("lat"),
+        "_longitude": coordinate("lon"),
+    }
     return (
         answers.fillna("")
         .withColumns(helpers)

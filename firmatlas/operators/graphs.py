@@ -43,7 +43,8 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
         if not unfinished:
             break
         merged = _relabeled(_relabeled(edges, "node", steps[-1]), "other", steps[-1]).where("node != other")
-        edges = materialize(merged.selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct())
+        one_way = merged.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
+        edges = materialize(one_way.distinct())
     return functools.reduce(lambda later, earlier: _relabeled(earlier, "component", later), reversed(steps))
 
 

@@ -79,7 +79,8 @@ def document_extents(documents: DataFrame) -> DataFrame:
     heads = _parsed(documents).select(
         "map_id", F.isnotnull("document").alias("readable"), source.alias("source"), _features().alias("features")
     )
-    points = heads.withColumn("feature", F.explode_outer("features")).select("*", _field("latitude"), _field("longitude"))
+    elements = heads.withColumn("feature", F.explode_outer("features"))
+    points = elements.select("*", _field("latitude"), _field("longitude"))
     plotted = F.expr(LOCATED)
     latitude, longitude = F.when(plotted, F.col("latitude")), F.when(plotted, F.col("longitude"))
     return points.groupBy("map_id", "readable", "source").agg(

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.functions.contacts import EMAIL_WORDS, PARTNER_WORDS, PHONE_WORDS, cell_values, columns_named
+from firmatlas.functions.contacts import PARTNER_WORDS, cell_values, columns_named, contact_columns
 from firmatlas.functions.registry import PARTNER_KIND_CODES, partner_kind
 from firmatlas.functions.text import digits, or_empty, trimmed
+from firmatlas.layouts import CONTACT_COLUMNS, COUNTRIES, ROLES, SITE_COLUMNS
 from firmatlas.operators.columns import present, with_missing_as_empty
 from firmatlas.operators.establishments import with_valid_cnpj
 from firmatlas.operators.grouping import first_nonblank, gather_cell_values, ordered_list
@@ -13,7 +14,6 @@ from firmatlas.operators.joins import checked_unique, join_to_one
 from firmatlas.operators.lookups import code_list, decode
 from firmatlas.operators.ranking import first_per_key, keep_first
 from firmatlas.operators.snapshots import month_number, with_company
-from firmatlas.sources.layouts import CONTACT_COLUMNS, COUNTRIES, ROLES, SITE_COLUMNS
 
 NAME = "nome_socio_razao_social"
 NAMES_SHOWN = 20
@@ -73,8 +73,8 @@ def add_partners(listed: DataFrame, partners: DataFrame, code_lists: DataFrame,
 
 def for_enrichment(linked: DataFrame) -> DataFrame:
     """Only the columns that ``enrichment_records`` reads; Spark then skips the lookups behind the others."""
-    contacts = columns_named(linked.columns, EMAIL_WORDS + PHONE_WORDS)
-    return linked.select(*present(linked, ["row_id", "cnpj", NAME, *_FACTS.values()]), *contacts)
+    emails, phones = contact_columns(linked.columns).values()
+    return linked.select(*present(linked, ["row_id", "cnpj", NAME, *_FACTS.values()]), *emails, *phones)
 
 
 def enrichment_records(linked: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def enrichment_records(linked: DataFrame) -> DataFrame:
     Contact columns are recognised by name. A partner's entry takes the contacts whose column names mention
     partners, or the company's if there are no such columns. An input without ``cnpj`` gives no records.
     """
-    contacts = {"emails": columns_named(linked.columns, EMAIL_WORDS), "phones": columns_named(linked.columns, PHONE_WORDS)}
+    contacts = contact_columns(linked.columns)
     rows = with_valid_cnpj(with_missing_as_empty(linked, ["cnpj", NAME, *_FACTS.values()]))
     named = trimmed(NAME) != ""
 

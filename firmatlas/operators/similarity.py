@@ -33,9 +33,8 @@ def similar_names(left: DataFrame, right: DataFrame, within: Sequence[str], thre
         .groupBy("trigram")
         .agg(F.expr("shiftleft(count(*), 24) + bigint(conv(hex(trigram), 16, 10)) AS number"))
     )
-    left_keys, right_keys = (
-        _rarest_trigrams(names, side, within, vocabulary, threshold) for side, names in (("left", left), ("right", right))
-    )
+    left_keys = _rarest_trigrams(left, "left", within, vocabulary, threshold)
+    right_keys = _rarest_trigrams(right, "right", within, vocabulary, threshold)
     both = F.expr("left_size + right_size")
     needed = both * (threshold / (1 + threshold)) - _SLACK
     by_position = F.expr("least(size(left_numbers) - left_place, size(right_numbers) - right_place)")
@@ -69,5 +68,6 @@ def _rarest_trigrams(
         )
     )
     spare = F.size("numbers") - F.ceil(F.col("size") * threshold - _SLACK).cast("int")
-    keys = described.select("*", F.posexplode(F.slice("numbers", 1, F.greatest(spare + 1, F.lit(0)))).alias("place", "number"))
-    return keys.selectExpr(*within, "number", *[f"{name} AS {side}_{name}" for name in ("name", "size", "numbers", "bits", "place")])
+    rarest = F.slice("numbers", 1, F.greatest(spare + 1, F.lit(0)))
+    labelled = [F.col(name).alias(f"{side}_{name}") for name in ("name", "size", "numbers", "bits")]
+    return described.select(*within, *labelled, F.posexplode(rarest).alias(f"{side}_place", "number"))

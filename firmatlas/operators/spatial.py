@@ -36,7 +36,8 @@ def with_containing_boxes(points: DataFrame, boxes: DataFrame, into: str) -> Dat
     ).where("known AND west <= east AND south <= north")
     small = F.expr("greatest(east - west, north - south)") <= SMALL_BOX
     located = points
-    for name, side, filed in (("_small", FINE_CELL, on_earth.where(small)), ("_large", COARSE_CELL, on_earth.where(~small))):
+    for name, side, belongs in (("_small", FINE_CELL, small), ("_large", COARSE_CELL, ~small)):
+        filed = on_earth.where(belongs)
         per_cell = (
             filed.withColumn("_x", F.expr(f"explode(sequence(floor(west / {side}), floor(east / {side})))"))
             .withColumn("_y", F.expr(f"explode(sequence(floor(south / {side}), floor(north / {side})))"))

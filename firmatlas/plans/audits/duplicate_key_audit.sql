@@ -4,7 +4,8 @@ SELECT table_name, month, key_value, count(*) AS n_rows, count(DISTINCT source_f
 FROM (
     SELECT 'estabelecimentos' AS table_name, month, cnpj AS key_value, row_id, source_file, content
     FROM establishment_rows JOIN (
-        SELECT row_id, list_value(*COLUMNS(* EXCLUDE (row_id, source_file, cnpj_basico, cnpj_ordem, cnpj_dv))) AS content
+        SELECT row_id,
+            list_value(*COLUMNS(* EXCLUDE (row_id, source_file, cnpj_basico, cnpj_ordem, cnpj_dv))) AS content
         FROM estabelecimentos
     ) USING (row_id)
     UNION ALL

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmatlas import layouts
 from firmatlas.functions.text import trimmed
 from firmatlas.operators.columns import union_all
 from firmatlas.operators.joins import join_to_one
 from firmatlas.operators.snapshots import with_cnpj, with_company
-from firmatlas.sources import layouts
 from firmatlas.sources.tables import Tables
 
 # Per table, its referring columns and the list that each points to.
@@ -18,7 +18,11 @@ REFERENCES = {
         "cnae_fiscal_principal": layouts.ACTIVITIES,
     },
     "empresas": {"qualificacao_responsavel": layouts.ROLES},
-    "socios": {"cnpj_basico": layouts.COMPANIES, "cod_qualificacao_socio": layouts.ROLES, "cod_pais": layouts.COUNTRIES},
+    "socios": {
+        "cnpj_basico": layouts.COMPANIES,
+        "cod_qualificacao_socio": layouts.ROLES,
+        "cod_pais": layouts.COUNTRIES,
+    },
 }
 
 
@@ -64,7 +68,11 @@ def orphan_code_audit(spark: SparkSession, tables: str) -> DataFrame:
 
     def referring_values(table: str) -> DataFrame:
         entries = [
-            F.struct(F.lit(f"{table}.{column}").alias("reference"), F.lit(target).alias("target"), trimmed(column).alias("value"))
+            F.struct(
+                F.lit(f"{table}.{column}").alias("reference"),
+                F.lit(target).alias("target"),
+                trimmed(column).alias("value"),
+            )
             for column, target in REFERENCES[table].items()
         ]
         return source[table].select(F.inline(F.array(*entries)))
@@ -72,7 +80,10 @@ def orphan_code_audit(spark: SparkSession, tables: str) -> DataFrame:
     def listed(target: str, rows: DataFrame, column: str) -> DataFrame:
         return rows.select(F.lit(target).alias("target"), trimmed(column).alias("value"))
 
-    targets = [listed(layouts.COMPANIES, source["empresas"], "cnpj_basico"), listed(layouts.CITIES, source["municipios"], "cod_munic_rf")]
+    targets = [
+        listed(layouts.COMPANIES, source["empresas"], "cnpj_basico"),
+        listed(layouts.CITIES, source["municipios"], "cod_munic_rf"),
+    ]
     code_lists = source["code_lists"]
     for category in (layouts.ACTIVITIES, layouts.ROLES, layouts.COUNTRIES):
         targets.append(listed(category, code_lists.where(F.col("source_file").contains(category)), "codigo"))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from firmatlas.functions.activities import CODE
 from firmatlas.functions.registry import as_date, check_digits_hold, full_cnpj
 from firmatlas.functions.text import digits, has_form, or_empty
+from firmatlas.layouts import NUMBER_FIELDS
 from firmatlas.scratch import materialize
 from firmatlas.sinks.tables import replacing, write_table
-from firmatlas.sources.layouts import NUMBER_FIELDS
 from firmatlas.sources.tables import Tables
 
 # The columns that the stages need of every establishment.

@@ -5,8 +5,9 @@ WITH newest AS (
 ), expected AS (
     SELECT 'K' || month || '.' || category || link.$digits || '.csv' AS file_name, category, month
     FROM newest
-    JOIN (VALUES ('estabelecimentos', 'ESTABELE'), ('empresas', 'EMPRECSV'), ('socios', 'SOCIOCSV')) kinds(stem, category)
-        ON regexp_full_match(link, stem || '[0-9]+\.zip')
+    JOIN (
+        VALUES ('estabelecimentos', 'ESTABELE'), ('empresas', 'EMPRECSV'), ('socios', 'SOCIOCSV')
+    ) kinds(stem, category) ON regexp_full_match(link, stem || '[0-9]+\.zip')
     UNION
     SELECT 'F.K03200$Z.D' || month || '.' || category || '.csv', category, month
     FROM newest

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions import dump_names
 from firmatlas.functions.text import or_empty
+from firmatlas.layouts import CATEGORIES
 from firmatlas.operators.columns import union_all
 from firmatlas.scratch import materialize
 from firmatlas.sinks.tables import write_csv
-from firmatlas.sources.layouts import CATEGORIES
 from firmatlas.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,8 @@ def dump_completeness(spark: SparkSession, tables: str, out: str | None = None)
         return _completeness(source).drop("to_fetch")
     status = report_completeness(source)
     write_csv(status.drop("to_fetch"), f"{out}/dump_completeness", ["category"])
-    write_csv(status.select("category", F.explode("to_fetch").alias("file_name")), f"{out}/files_to_fetch", ["file_name"])
+    to_fetch = status.select("category", F.explode("to_fetch").alias("file_name"))
+    write_csv(to_fetch, f"{out}/files_to_fetch", ["file_name"])
     return status.drop("to_fetch")
 
 

@@ -2,23 +2,28 @@
 
 ``folder`` holds either the raw files or a ``dump_lines`` table of their lines. ``pattern`` chooses raw files
 by name; by default they are the ``.csv`` files whose name contains the category. A job fails if no file
-matches. It writes its table by month, replacing only the months that it read, and sets lines with broken
-quoting aside under ``broken_lines``. With ``rejoin``, records that a line break cut in two are loaded too.
+matches. It writes its table by month and replaces only the months that it read.
+
+Lines with stray quotes are set aside under ``broken_lines``, with their file and place in read order. Short
+lines are padded and wide ones cut, unless ``strict`` sets them aside too. ``rejoin`` also loads the records
+that a line break cut in two.
 """
 
+import functools
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmatlas import layouts
 from firmatlas.functions.delimited import line_fields
+from firmatlas.functions.dump_names import month_in_name
 from firmatlas.operators import dump_parsing
-from firmatlas.operators.snapshots import with_month
+from firmatlas.operators.snapshots import rows_of_months, with_month
 from firmatlas.plans.dumps.inventory import dump_file_inventory
 from firmatlas.scratch import materialize
-from firmatlas.sinks.tables import write_partitions
-from firmatlas.sources import layouts
+from firmatlas.sinks.tables import write_months
 from firmatlas.sources.dump_files import dump_lines
 from firmatlas.sources.tables import Tables
 
@@ -38,28 +43,49 @@ def rejoin_cut_records(spark: SparkSession, folder: str, *, pattern: str | None
 
 
 def load_establishment_files(
-    spark: SparkSession, folder: str, out: str | None = None, *, pattern: str | None = None, rejoin: bool = False
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    *,
+    pattern: str | None = None,
+    strict: bool = False,
+    rejoin: bool = False,
 ) -> DataFrame:
     """Load establishment files of 30 or 31 fields into ``estabelecimentos``; other files are reported."""
-    lines = _lines(spark, folder, [layouts.ESTABLISHMENTS], pattern, rejoin)
-    widths = _detect_layouts(lines, ~F.col("width").isin(*dump_parsing.ESTABLISHMENT_WIDTHS))
-    return _store(dump_parsing.establishment_records(lines, widths), lines, out, "estabelecimentos")
+    load = _Load(spark, folder, [layouts.ESTABLISHMENTS], pattern, strict, rejoin)
+    widths = load.detect_layouts(accepted=F.col("width").isin(*dump_parsing.ESTABLISHMENT_WIDTHS))
+    records = dump_parsing.establishment_records(load.lines, widths)
+    return load.store(records, out, "estabelecimentos") if out else records
 
 
 def load_company_files(
-    spark: SparkSession, folder: str, out: str | None = None, *, pattern: str | None = None, rejoin: bool = False
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    *,
+    pattern: str | None = None,
+    strict: bool = False,
+    rejoin: bool = False,
 ) -> DataFrame:
     """Load company files into ``empresas``, a table of seven text columns."""
-    lines = _lines(spark, folder, [layouts.COMPANIES], pattern, rejoin)
-    return _store(dump_parsing.fixed_layout_records(lines, layouts.COMPANY_FIELDS), lines, out, "empresas")
+    load = _Load(spark, folder, [layouts.COMPANIES], pattern, strict, rejoin)
+    records = dump_parsing.fixed_layout_records(load.lines, layouts.COMPANY_FIELDS)
+    return load.store(records, out, "empresas") if out else records
 
 
 def load_partner_files(
-    spark: SparkSession, folder: str, out: str | None = None, *, pattern: str | None = None, rejoin: bool = False
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    *,
+    pattern: str | None = None,
+    strict: bool = False,
+    rejoin: bool = False,
 ) -> DataFrame:
     """Load partner files into ``socios``, a table of eleven text columns."""
-    lines = _lines(spark, folder, [layouts.PARTNERS], pattern, rejoin)
-    return _store(dump_parsing.fixed_layout_records(lines, layouts.PARTNER_FIELDS), lines, out, "socios")
+    load = _Load(spark, folder, [layouts.PARTNERS], pattern, strict, rejoin)
+    records = dump_parsing.fixed_layout_records(load.lines, layouts.PARTNER_FIELDS)
+    return load.store(records, out, "socios") if out else records
 
 
 def load_lookup_files(
@@ -67,48 +93,76 @@ def load_lookup_files(
 ) -> DataFrame:
     """Load city, activity, role and country files into ``lookups``, with one trimmed text per code.
 
-    Files of a single field are reported. The job also writes the lines unchanged as ``municipios`` and
+    Files of a single field are reported. The job also writes the records unchanged as ``municipios`` and
     ``code_lists``, which the other jobs read.
     """
-    lines = _lines(spark, folder, layouts.LOOKUP_CATEGORIES, pattern)
-    records = dump_parsing.lookup_records(lines, _detect_layouts(lines, F.col("width") < 2))
+    load = _Load(spark, folder, layouts.LOOKUP_CATEGORIES, pattern)
+    records = dump_parsing.lookup_records(load.lines, load.detect_layouts(accepted=F.col("width") >= 2))
+    entries = dump_parsing.lookup_entries(records)
     if out:
+        entries = load.store(entries, out, "lookups")
         is_city = F.col("source_file").contains(layouts.CITIES)
         cities = records.where(is_city).withColumnsRenamed({"codigo": "cod_munic_rf", "descricao": "nome_municipio"})
-        _write_by_month(cities, Tables(spark, out).path("municipios"))
-        _write_by_month(records.where(~is_city).drop("uf"), Tables(spark, out).path("code_lists"))
-    return _store(dump_parsing.lookup_entries(records), lines, out, "lookups")
+        load.write(cities, Tables(spark, out).path("municipios"))
+        load.write(records.where(~is_city).drop("uf"), Tables(spark, out).path("code_lists"))
+    return entries
 
 
-def load_dumps(spark: SparkSession, folder: str, out: str, *, rejoin: bool = False) -> DataFrame:
+def load_dumps(spark: SparkSession, folder: str, out: str, *, strict: bool = False, rejoin: bool = False) -> DataFrame:
     """Load all kinds of dump file, so that ``out`` can serve as the tables of the other jobs."""
     for load in (load_establishment_files, load_company_files, load_partner_files):
-        load(spark, folder, out, rejoin=rejoin)
+        load(spark, folder, out, strict=strict, rejoin=rejoin)
     load_lookup_files(spark, folder, out)
     return dump_file_inventory(spark, out)
 
 
-def _lines(
-    spark: SparkSession, folder: str, categories: Sequence[str], pattern: str | None, rejoin: bool = False
-) -> DataFrame:
-    lines = dump_parsing.text_lines(dump_lines(spark, folder, categories, pattern), () if pattern else categories)
-    return lines.unionByName(materialize(dump_parsing.rejoined_lines(lines))) if rejoin else lines
-
-
-def _detect_layouts(lines: DataFrame, rejected: Column) -> DataFrame:
-    """Store one width per file, so that Spark sees how small that table is and need not shuffle the lines."""
-    widths = materialize(dump_parsing.file_widths(lines))
-    for name, width in widths.where(rejected).collect():
-        log.warning("Rejected %s: its first line has %d fields", name, width)
-    return widths
-
-
-def _store(records: DataFrame, lines: DataFrame, out: str | None, table: str) -> DataFrame:
-    if not out:
-        return records
-    _write_by_month(dump_parsing.broken_lines(lines), f"{out}/broken_lines/{table}")
-    return _write_by_month(records, Tables(records.sparkSession, out).path(table))
-
-
-def _write_by_month(rows: DataFrame, path: str) -> DataFrame:
-    return write_partitions(with_month(rows), path, ["month"]).drop("month")
+class _Load:
+    """The ``lines`` that a job loads, and those that it sets ``aside``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        categories: Sequence[str],
+        pattern: str | None,
+        strict: bool = False,
+        rejoin: bool = False,
+    ):
+        lines = dump_parsing.text_lines(dump_lines(spark, folder, categories, pattern), () if pattern else categories)
+        self.aside = dump_parsing.broken_lines(lines)
+        if rejoin:
+            lines = lines.unionByName(materialize(dump_parsing.rejoined_lines(lines)))
+        if strict:
+            marked = dump_parsing.with_evenness(lines)
+            lines = marked.where("NOT uneven").drop("uneven")
+            self.aside = self.aside.unionByName(marked.where("uneven").drop("uneven"))
+        self.lines = lines
+
+    @functools.cached_property
+    def file_names(self) -> set[str]:
+        return _file_names(self.lines)
+
+    @property
+    def months(self) -> list[str]:
+        return sorted(set(map(month_in_name, self.file_names)))
+
+    def detect_layouts(self, accepted: Column) -> DataFrame:
+        widths = dump_parsing.file_widths(self.lines)
+        for name, width in widths.where(~accepted).collect():
+            log.warning("Rejected %s: its first line has %d fields", name, width)
+        return widths
+
+    def store(self, records: DataFrame, out: str, table: str) -> DataFrame:
+        """Write the table and its broken lines, unless that would drop files of a month that is stored already."""
+        target = Tables(records.sparkSession, out)
+        if lacking := _file_names(rows_of_months(target.or_empty(table), self.months)) - self.file_names:
+            raise ValueError(f"A month is replaced as a whole, but this load lacks {', '.join(sorted(lacking))}.")
+        self.write(self.aside, f"{out}/broken_lines/{table}")
+        return self.write(records, target.path(table))
+
+    def write(self, rows: DataFrame, path: str) -> DataFrame:
+        return write_months(with_month(rows), path, self.months).drop("month")
+
+
+def _file_names(rows: DataFrame) -> set[str]:
+    return {name for (name,) in rows.select("source_file").distinct().collect()}

@@ -9,6 +9,7 @@ from firmatlas import files
 from firmatlas.functions.addresses import typed_postal_code
 from firmatlas.functions.geo import coordinate, on_the_map
 from firmatlas.functions.text import digits
+from firmatlas.layouts import GEOCACHE_FIELDS, SCHEMAS
 from firmatlas.operators.address_matching import match_spellings
 from firmatlas.operators.geocache import (
     cache_entries,
@@ -24,7 +25,6 @@ from firmatlas.plans.lists.inputs import list_addresses
 from firmatlas.scratch import materialize, materialize_and_test
 from firmatlas.sinks.stored_table import StoredTable
 from firmatlas.sinks.tables import write_csv
-from firmatlas.sources.layouts import GEOCACHE_FIELDS, SCHEMAS
 from firmatlas.sources.tables import Tables, empty_table
 from firmatlas.sources.user_tables import read_geocache
 
@@ -71,7 +71,8 @@ class Geocache:
         known = keep_matching(self.rows, rows, ["query"]) if only_these else self.rows
         learned = self.resolve(pending_addresses(rows, known, limit=max_lookups)).select(GEOCACHE_FIELDS)
         self.add(learned)
-        return cache_entries(known).withColumn("is_new", F.lit(False)).unionByName(learned.withColumn("is_new", F.lit(True)))
+        earlier = cache_entries(known).withColumn("is_new", F.lit(False))
+        return earlier.unionByName(learned.withColumn("is_new", F.lit(True)))
 
     def add(self, entries: DataFrame) -> None:
         """Save entries for new queries. Only the first save copies the old ones."""
@@ -135,7 +136,8 @@ def geocode_fill_from_postal_code(spark: SparkSession, tables: str, *, cache: st
     """Give each unlocated cache entry a rough position: the median of the located ones with its postal code."""
     entries = numeric_entries(Geocache(Tables(spark, tables), path=cache).rows)
     entries = materialize(entries.withColumn("cep", digits(typed_postal_code("query"))))
-    axes = entries.where(on_the_map() & (F.col("cep") != "")).unpivot("cep", ["latitude", "longitude"], "axis", "degrees")
+    located = entries.where(on_the_map() & (F.col("cep") != ""))
+    axes = located.unpivot("cep", ["latitude", "longitude"], "axis", "degrees")
     centres = (
         exact_median(axes, ["cep", "axis"], "degrees", bin_width=0.001)
         .groupBy("cep")
@@ -159,7 +161,8 @@ def address_variant_matching(
     """
     source = Tables(spark, tables)
     geocache = Geocache(source, out, cache)
-    matches = match_spellings(pending_addresses(list_addresses(source, listed), geocache.rows), cache_entries(geocache.rows))
+    pending = pending_addresses(list_addresses(source, listed), geocache.rows)
+    matches = match_spellings(pending, cache_entries(geocache.rows))
     if out:
         matches = materialize(matches)
         geocache.add(matches.select(GEOCACHE_FIELDS))

@@ -5,5 +5,7 @@ SELECT answer_id, provider, south IS NOT NULL AS has_box,
          WHEN south IS NULL AND provider = 'primary' AND place_class = 'boundary'
              AND place_type IN ('administrative', 'city', 'town', 'municipality') THEN 'boundary'
          ELSE 'valid' END AS verdict
-FROM (SELECT * REPLACE (city.$folded AS city, uf.$folded AS uf), lat.$number AS y, lon.$number AS x FROM geocoder_answers)
+FROM (
+    SELECT * REPLACE (city.$folded AS city, uf.$folded AS uf), lat.$number AS y, lon.$number AS x FROM geocoder_answers
+)
 LEFT JOIN city_bounds USING (city, uf)

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.registry import full_cnpj
 from firmatlas.functions.text import digits, folded
+from firmatlas.layouts import ESTABLISHMENT_FIELDS, NUMBER_FIELDS
 from firmatlas.operators.joins import join_to_one
 from firmatlas.operators.partners import NAME
 from firmatlas.operators.ranking import keep_first
 from firmatlas.operators.snapshots import dump_months, rows_of_months, with_cnpj, with_company
 from firmatlas.sinks.tables import write_table
-from firmatlas.sources.layouts import ESTABLISHMENT_FIELDS, NUMBER_FIELDS
 from firmatlas.sources.tables import Tables
 
 TRACKED = ["situacao_cadastral", "cnae_fiscal_principal", "codigo_municipio"]

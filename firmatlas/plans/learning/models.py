@@ -39,14 +39,18 @@ def learn_segment_from_name(
     return _learn_and_score(examples, out and f"{out}/learn_segment_from_name", model, smoothing=5)
 
 
-def learn_closure_risk(spark: SparkSession, tables: str, out: str | None = None, *, model: str | None = None) -> DataFrame:
+def learn_closure_risk(
+    spark: SparkSession, tables: str, out: str | None = None, *, model: str | None = None
+) -> DataFrame:
     """Learn what closed establishments look like, without their status, its date or its reason.
 
     A high score with label 0 marks an active establishment that is likely to be stale.
     """
     source = Tables(spark, tables)
     sites = current_establishments(source["estabelecimentos"]).where(is_active() | is_closed())
-    companies = current_companies(source["empresas"]).select("company", "porte_empresa", "natureza_juridica", "capital_social")
+    companies = current_companies(source["empresas"]).select(
+        "company", "porte_empresa", "natureza_juridica", "capital_social"
+    )
     traits = {
         "opened": F.year(as_date("data_inicio_atividade")),
         "division": F.substring(PRIMARY, 1, 2),
@@ -81,7 +85,9 @@ def _learn_and_score(examples: DataFrame, folder: str | None, model: str | None,
 
 def _quality(held_out: DataFrame) -> dict:
     counts = held_out.selectExpr(
-        "count_if(label = 1) AS n_positive", "count_if(label = 0) AS n_negative", "avg(pow(score - label, 2)) AS brier_score"
+        "count_if(label = 1) AS n_positive",
+        "count_if(label = 0) AS n_negative",
+        "avg(pow(score - label, 2)) AS brier_score",
     ).first()
     comparable = counts.n_positive > 0 and counts.n_negative > 0
     area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(held_out) if comparable else None

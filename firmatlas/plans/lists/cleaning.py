@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmatlas.functions.contacts import EMAIL_WORDS, PHONE_WORDS, columns_named, row_emails, row_phones
+from firmatlas.functions.contacts import contact_columns, row_emails, row_phones
 from firmatlas.functions.text import digits, folded
 from firmatlas.operators.columns import present
 from firmatlas.operators.establishments import with_valid_cnpj
@@ -27,9 +27,8 @@ def merge_list_duplicates(spark: SparkSession, tables: str, *, listed: str | Non
     """Merge repeated entries into one record per establishment: the first filled values and all contacts."""
     rows = with_valid_cnpj(user_list(Tables(spark, tables), listed))
     firsts = [first_nonblank(name).alias(name) for name in present(rows, ["nome", "endereco", "municipio", "uf"])]
-    contacts = {"emails": columns_named(rows.columns, EMAIL_WORDS), "phones": columns_named(rows.columns, PHONE_WORDS)}
     records = rows.groupBy("cnpj").agg(F.count("*").alias("n_rows"), *firsts)
-    return records.join(gather_cell_values(rows, "cnpj", contacts), "cnpj")
+    return records.join(gather_cell_values(rows, "cnpj", contact_columns(rows.columns)), "cnpj")
 
 
 def resolve_city_names(spark: SparkSession, tables: str, *, listed: str | None = None) -> DataFrame:

@@ -13,7 +13,9 @@ def user_list(source: Tables, listed: str | None = None) -> DataFrame:
     return read_list(source.spark, listed or source.path("prospects"))
 
 
-def list_addresses(source: Tables, listed: str | None = None, city: str | None = None, uf: str | None = None) -> DataFrame:
+def list_addresses(
+    source: Tables, listed: str | None = None, city: str | None = None, uf: str | None = None
+) -> DataFrame:
     """The list's rows that can go on a map. They are looked up in their own city unless one is given."""
     rows = with_missing_as_empty(user_list(source, listed), ["municipio", "uf"])
     given = {name: F.lit(value) for name, value in (("municipio", city), ("uf", uf)) if value is not None}

@@ -44,7 +44,7 @@ def map_dense_areas(
 
 def points_in_city_boxes(spark: SparkSession, tables: str, *, cache: str | None = None) -> DataFrame:
     """The cities whose boxes hold each cached point; none at all points to swapped or stray coordinates."""
-    boxes = city_bounds(Tables(spark, tables)["city_boxes"]).select(F.concat_ws("/", "city", "uf").alias("label"), "box")
+    boxes = city_bounds(Tables(spark, tables)["city_boxes"]).withColumn("label", F.concat_ws("/", "city", "uf"))
     placed = with_containing_boxes(_points(spark, tables, cache), boxes, "cities")
     return placed.select("query", F.size("cities").alias("n_boxes"), "cities")
 

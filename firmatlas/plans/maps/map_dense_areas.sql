@@ -3,7 +3,7 @@ WITH RECURSIVE cells AS (
     SELECT [floor(lon * 128)::BIGINT, floor(lat * 128)::BIGINT] AS cell, count(*) AS n_points
     FROM cache_entries WHERE located GROUP BY ALL HAVING n_points >= 2
 ), touching AS (
-    SELECT * FROM (SELECT cell, unnest([[cell[1] + i // 3 - 1, cell[2] + i % 3 - 1] FOR i IN range(9)]) AS other FROM cells)
+    FROM (SELECT cell, unnest([[cell[1] + i // 3 - 1, cell[2] + i % 3 - 1] FOR i IN range(9)]) AS other FROM cells)
     WHERE other IN (SELECT cell FROM cells)
 ), labels(cell, area) USING KEY (cell) AS (
     SELECT cell, cell FROM cells

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.activities import PRIMARY, declared_codes
 from firmatlas.functions.text import trimmed
+from firmatlas.layouts import ACTIVITIES
 from firmatlas.operators.lookups import code_list, decode
 from firmatlas.operators.ranking import first_per_key
 from firmatlas.operators.snapshots import active_establishments
 from firmatlas.scratch import materialize
-from firmatlas.sources.layouts import ACTIVITIES
 from firmatlas.sources.tables import Tables
 
 # The pairs of a longer list of codes are shared out over the tasks.
@@ -27,7 +27,8 @@ def top_activities(spark: SparkSession, tables: str, *, top: int = 5) -> DataFra
         .agg(F.count("*").alias("n_establishments"))
     )
     # After counting, even the largest city has only one row per activity code.
-    shares = counts.withColumn("share", F.col("n_establishments") / F.sum("n_establishments").over(Window.partitionBy(city)))
+    in_city = F.sum("n_establishments").over(Window.partitionBy(city))
+    shares = counts.withColumn("share", F.col("n_establishments") / in_city)
     leading = first_per_key(shares, [city], [F.desc("n_establishments"), PRIMARY], top)
     named = decode(leading, PRIMARY, code_list(source["code_lists"], ACTIVITIES), "descricao")
     return named.select(city, "rank", PRIMARY, "descricao", "n_establishments", "share")
@@ -39,7 +40,8 @@ def activity_pairs(spark: SparkSession, tables: str) -> DataFrame:
     Equal sets of codes are counted before their pairs are spelled out, so a chain's branches cost one set.
     """
     sites = active_establishments(Tables(spark, tables)["estabelecimentos"])
-    sets = materialize(sites.groupBy(declared_codes().alias("codes")).agg(F.count("*").alias("n"))).where("size(codes) > 0")
+    counted_sets = sites.groupBy(declared_codes().alias("codes")).agg(F.count("*").alias("n"))
+    sets = materialize(counted_sets).where("size(codes) > 0")
     singles = sets.select(F.explode("codes").alias("code"), "n").groupBy("code").agg(F.sum("n"))
 
     def with_later_codes(rows: DataFrame) -> DataFrame:

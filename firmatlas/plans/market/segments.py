@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from firmatlas.functions.activities import TECHNOLOGY, Codes, in_segment
 from firmatlas.functions.registry import as_amount, as_date, is_closed, partner_kind, size_class
 from firmatlas.functions.text import trimmed
+from firmatlas.layouts import COUNTRIES
 from firmatlas.operators.grouping import total_amount
 from firmatlas.operators.joins import join_to_one, keep_matching
 from firmatlas.operators.lookups import code_list, decode
@@ -15,17 +16,16 @@ from firmatlas.operators.snapshots import (
     current_establishments,
     current_partners,
 )
-from firmatlas.sources.layouts import COUNTRIES
 from firmatlas.sources.tables import Tables
 
 
 def openings_closings(spark: SparkSession, tables: str, *, codes: Codes = TECHNOLOGY) -> DataFrame:
     """Monthly openings, closings and their running balance per state, for the segment and for the rest."""
-    closing = F.when(is_closed(), as_date("data_situacao_cadastral"))
+    days = F.array(as_date("data_inicio_atividade"), F.when(is_closed(), as_date("data_situacao_cadastral")))
     events = (
         current_establishments(Tables(spark, tables)["estabelecimentos"])
         .withColumn("in_segment", in_segment(codes))
-        .select("uf", "in_segment", F.posexplode(F.array(as_date("data_inicio_atividade"), closing)).alias("closed", "day"))
+        .select("uf", "in_segment", F.posexplode(days).alias("closed", "day"))
         .where(F.isnotnull("day"))
     )
     months = events.groupBy("uf", "in_segment", F.trunc("day", "month").alias("month_start")).agg(
@@ -47,7 +47,11 @@ def segment_rollup(spark: SparkSession, tables: str, *, codes: Codes = TECHNOLOG
         "company", size_class().alias("porte"), as_amount("capital_social").alias("capital")
     )
     group = ["level", "uf", "codigo_municipio", "porte"]
-    levels = "stack(3, 'city', uf, codigo_municipio, 'state', uf, '', 'country', '', '') AS (level, uf, codigo_municipio)"
+    levels = """
+        stack(3, 'city', uf, codigo_municipio,
+                 'state', uf, '',
+                 'country', '', '') AS (level, uf, codigo_municipio)
+    """
     return (
         join_to_one(sites, companies, ["company"])
         .selectExpr(levels, "ifnull(porte, '') AS porte", "company", "capital")

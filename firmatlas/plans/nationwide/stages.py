@@ -7,18 +7,24 @@ from firmatlas.functions.activities import TECHNOLOGY, Codes, code_array, declar
 from firmatlas.functions.geo import on_the_map
 from firmatlas.functions.registry import partner_kind, size_class
 from firmatlas.functions.text import digits, trimmed
+from firmatlas.layouts import ROLES
 from firmatlas.operators.establishments import active_in_newest_dump, cut_segment
 from firmatlas.operators.features import LOCATED
 from firmatlas.operators.geocache import cached_points, numeric_entries
 from firmatlas.operators.joins import join_many_to_many, join_to_one
 from firmatlas.operators.lookups import code_list, decode
 from firmatlas.operators.partners import NAME, partner_counts
-from firmatlas.operators.snapshots import active_establishments, current_companies, current_partners, with_company
+from firmatlas.operators.snapshots import (
+    active_establishments,
+    current_companies,
+    current_partners,
+    dump_months,
+    with_company,
+)
 from firmatlas.operators.spatial import nearest_of_another_group
 from firmatlas.scratch import materialize
 from firmatlas.sinks.map_documents import write_map_document
-from firmatlas.sinks.tables import evenly_sized, write_partitions, write_table
-from firmatlas.sources.layouts import ROLES
+from firmatlas.sinks.tables import write_months, write_table
 from firmatlas.sources.tables import Tables
 
 # Software development and hosting, as a user might type them. The last two pieces are no codes.
@@ -34,9 +40,10 @@ def active_nationwide(spark: SparkSession, tables: str, out: str | None = None)
 
     The table ``active_nationwide`` has one folder per month and state; a rerun replaces only its own month.
     """
-    sites = _active_sites(Tables(spark, tables)).select(*_SITE_COLUMNS, "month")
+    source = Tables(spark, tables)
+    sites = _active_sites(source).select(*_SITE_COLUMNS, "month")
     if out:
-        sites = write_partitions(evenly_sized(sites, ["uf"]), f"{out}/active_nationwide", ["month", "uf"])
+        sites = write_months(sites, f"{out}/active_nationwide", dump_months(source["estabelecimentos"])[-1:], ["uf"])
     return sites.drop("month")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas import files
+from firmatlas.layouts import COUNTRIES, ROLES
 from firmatlas.operators.companies import add_company_data, by_legal_name
 from firmatlas.operators.establishments import with_valid_cnpj
 from firmatlas.operators.partners import add_partners, enrichment_records, for_enrichment, of_kind
@@ -13,7 +14,6 @@ from firmatlas.operators.ranking import first_rows
 from firmatlas.plans.stages.selection import segment_by_activity
 from firmatlas.scratch import materialize
 from firmatlas.sinks.tables import write_csv
-from firmatlas.sources.layouts import COUNTRIES, ROLES
 from firmatlas.sources.tables import Tables, empty_table
 from firmatlas.sources.user_tables import read_list, read_stage_table
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from firmatlas import files
 from firmatlas.functions.activities import TECHNOLOGY, Codes
 from firmatlas.functions.registry import full_cnpj
+from firmatlas.layouts import CONTACT_COLUMNS
 from firmatlas.operators.columns import union_all
 from firmatlas.operators.establishments import segment_stage
 from firmatlas.operators.features import list_features
@@ -23,7 +24,6 @@ from firmatlas.plans.stages.selection import DEFAULT_CITIES, DEFAULT_UF, active_
 from firmatlas.scratch import materialize
 from firmatlas.sinks.map_documents import read_map_features, read_map_meta, write_map_document
 from firmatlas.sinks.tables import write_table
-from firmatlas.sources.layouts import CONTACT_COLUMNS
 from firmatlas.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -93,7 +93,8 @@ def stage_funnel(
     sites = materialize(active_by_city(spark, tables, cities=cities, uf=uf, require_city=False).drop(*CONTACT_COLUMNS))
     segment = segment_stage(sites, codes)
     enriched = materialize(enrich(source, segment).select("cnpj"))
-    outputs = [source["estabelecimentos"].withColumn("cnpj", full_cnpj()), sites, segment, enriched, link(source, enriched)]
+    everything = source["estabelecimentos"].withColumn("cnpj", full_cnpj())
+    outputs = [everything, sites, segment, enriched, link(source, enriched)]
     tagged = [rows.select(F.lit(number).alias("stage"), "cnpj") for number, rows in enumerate(outputs)]
     counts = (
         union_all(tagged)

@@ -20,6 +20,9 @@ from firmatlas.functions import ColumnOrName
 
 log = logging.getLogger(__name__)
 
+# The folder name that Spark gives an empty partition value.
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"encoding": "UTF-8", "ignoreNullFields": True},
@@ -61,16 +64,18 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return _stored(rows, path, [path], partition_by)
 
 
-def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """Replace only the top-level partitions that the rows fall in, and return the rows as stored."""
+def write_months(rows: DataFrame, path: str, months: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace these months of a table with one folder per ``month``, and return the rows as stored."""
     spark = rows.sparkSession
-    staged = _beside(f"{path}/partitions", "_staged")
-    n_rows = save(rows, staged, partition_by=partition_by)
-    partitions = [name for name in files.list_sizes(spark, staged) if name.startswith(f"{partition_by[0]}=")]
-    for name in partitions:
-        _swap_in(spark, f"{staged}/{name}", f"{path}/{name}")
-    log.info("Wrote %d rows to %s (%s)", n_rows, path, ", ".join(partitions))
-    return _stored(rows, path, [f"{path}/{name}" for name in partitions], partition_by)
+    staged = _beside(f"{path}/months", "_staged")
+    n_rows = save(evenly_sized(rows, partition_by), staged, partition_by=["month", *partition_by])
+    folders = [f"month={month or EMPTY_PARTITION}" for month in months]
+    for folder in folders:
+        # A month that has no rows any more is replaced too.
+        files.make_folder(spark, f"{staged}/{folder}")
+        _swap_in(spark, f"{staged}/{folder}", f"{path}/{folder}")
+    log.info("Wrote %d rows to %s (%s)", n_rows, path, ", ".join(folders))
+    return _stored(rows, path, [f"{path}/{folder}" for folder in folders], ["month", *partition_by])
 
 
 def write_csv(rows: DataFrame, path: str, order: Sequence[ColumnOrName] = ()) -> int:

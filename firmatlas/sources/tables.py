@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmatlas import files
-from firmatlas.sources.layouts import SCHEMAS
+from firmatlas.layouts import SCHEMAS
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:

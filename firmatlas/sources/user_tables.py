@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas import files
+from firmatlas.layouts import GEOCACHE_FIELDS
 from firmatlas.operators.columns import with_missing_as_empty
 from firmatlas.sinks.stored_table import StoredTable
-from firmatlas.sources.layouts import GEOCACHE_FIELDS
 from firmatlas.sources.read_order import list_files, with_read_order
 
 

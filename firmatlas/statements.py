@@ -24,11 +24,17 @@ SHORTHANDS = {
     "number": rf"{_TRIMMED}.regexp_extract('^[+-]?[0-9]{{1,3}}(\.[0-9]+)?$').nullif('')::DOUBLE",
     "date": "regexp_extract('^(19|[2-9][0-9])[0-9]{6}$').try_strptime('%Y%m%d')::DATE",
     "amount": "regexp_extract('^[0-9]{1,15},[0-9]{2}$').replace(',', '.').nullif('')::DECIMAL(17, 2)",
-    "pieces": f"concat('').string_split_regex('[;,/]').list_transform(lambda p: (p).{_TRIMMED}).list_filter(lambda p: p <> '')",
-    "in_order_once": "list_transform(lambda v: [v]).list_reduce(lambda a, b: if(list_has_all(a, b), a, a || b), []::VARCHAR[])",
+    "pieces": (
+        f"concat('').string_split_regex('[;,/]').list_transform(lambda p: (p).{_TRIMMED})"
+        ".list_filter(lambda p: p <> '')"
+    ),
+    "in_order_once": (
+        "list_transform(lambda v: [v]).list_reduce(lambda a, b: if(list_has_all(a, b), a, a || b), []::VARCHAR[])"
+    ),
     "json_text": """concat('').regexp_extract('^".*').nullif('').json_extract_string('$')""",
     "month": (
-        r"coalesce(nullif(regexp_extract(source_file, 'K(\d{6})\.', 1), ''), regexp_extract(source_file, '\.D(\d{6})\.', 1))"
+        r"coalesce(nullif(regexp_extract(source_file, 'K(\d{6})\.', 1), ''),"
+        r" regexp_extract(source_file, '\.D(\d{6})\.', 1))"
     ),
 }
 

@@ -40,7 +40,9 @@ def stream_company_upsert(
         "company", "month", "row_id", "razao_social", "capital_social", size_class().alias("porte_empresa_txt")
     )
     folder = job_folder(spark, out, "stream_company_upsert")
-    return merge_batches(companies.fillna(""), folder, lambda table, batch: table.upsert(batch, ["company"], newest_first()))
+    return merge_batches(
+        companies.fillna(""), folder, lambda table, batch: table.upsert(batch, ["company"], newest_first())
+    )
 
 
 def stream_partner_links(

@@ -9,26 +9,35 @@ import pyarrow.parquet as pq
 from tests.support import TABLE_SCHEMAS, data_folder, write_tables
 
 NEVER_NULL = {"source_file", "file_name", "provider", "folder"}
-ODD_TEXTS = [None, "", " ", "\t\xa0", "0", "NA", "-", "a;b, c/ ;", 'x"y\\', "1\n", "é<&>'", "٣٤", "🚀", "123456789012345678"]
+ODD_TEXTS = [None, "", " ", "\t\xa0", "0", "NA", "-", "a;b, c/ ;", 'x"y\\', "1\n", "é<&>'", "٣٤", "🚀", "123456789" * 2]
 ODD_FILES = ["loose.csv", "K202601.ESTABELE.csv", "x.D202401.y.K202402.SOCIOCSV07.csv"]
 
-ODD_LINES = [b"", b"\r", b";", b'""', b'"', b'a"b;c', b'"a""b";"c;d";\\;\xe3\x85\r\r', b'"a" ;b', b";" * 40, b' 7 ;"";x']
+ODD_LINES = [b"", b"\r", b";", b'""', b'"', b'a"b;c', b'"a" ;b', b";" * 40, b' 7 ;"";x']
+ODD_LINES.append(b'"a""b";"c;d";\\;\xe3\x85\r\r')
 ODD_FEATURES = [
     None,
     7,
     "text",
     [],
     {"cnpj": 5, "nome": True, "latitude": "1.5", "longitude": 2, "n_socios": 2**31, "emails": "a", "socios": {}},
-    {"latitude": 1, "longitude": -2.5e1, "n_socios": 0, "phones": ["<1>", 2, None], "razao_social": "", "nome": "&amp;"},
+    {"latitude": 1, "longitude": -2.5e1, "n_socios": 0, "phones": ["<1>", 2, None]},
+    {"latitude": 1, "longitude": 1, "razao_social": "", "nome": "&amp;"},
     {"latitude": 0.5, "longitude": 999.0, "n_socios": -(2**31), "socios": ["", None, 3, {"name": "", "nome": "n"}, {}]},
     {"latitude": 0.5, "longitude": 1.0, "n_socios": 2.5, "socios": [f"'{number}'" for number in range(25)]},
 ]
 ODD_BODIES = [
-    *[None, "", "null", "[]", "7", '"features"', '{"features": {}}', '{"features": [{}]} x', '{"features": [{}]}]', "1,2"],
+    *[None, "", "null", "[]", "7", '"features"', '{"features": {}}'],
+    *['{"features": [{}]} x', '{"features": [{}]}]', "1,2"],
     json.dumps({"meta": {"source_base": 1}, "features": ODD_FEATURES}),
     " \n" + json.dumps({"meta": {"source_base": ""}, "Features": ODD_FEATURES}, indent=2) + "\n",
 ]
-ODD_BOXES = [["-999", "999", "-999", "999"], ["-30", "0", "-60", "-50"], ["0", "-30", "-60", "-50"], ["1", None, "2", "3"], []]
+ODD_BOXES = [
+    ["-999", "999", "-999", "999"],
+    ["-30", "0", "-60", "-50"],
+    ["0", "-30", "-60", "-50"],
+    ["1", None, "2", "3"],
+    [],
+]
 
 
 def write_odd_tables(folder: Path) -> str:
@@ -38,7 +47,8 @@ def write_odd_tables(folder: Path) -> str:
         row["source_file"] = chance.choice(ODD_FILES[::2])
     names = {row["source_file"] for row in tables["dump_lines"]} | {*ODD_FILES, "one.QUALSCSV.csv"}
     _append(tables["dump_lines"], [{"source_file": "one.QUALSCSV.csv", "raw_line": b"single field"}])
-    _append(tables["dump_lines"], [{"source_file": name, "raw_line": line} for name in sorted(names) for line in ODD_LINES])
+    for name in sorted(names):
+        _append(tables["dump_lines"], [{"source_file": name, "raw_line": line} for line in ODD_LINES])
     _append(tables["map_documents"], [{"file_name": "odd.json", "body": body} for body in ODD_BODIES])
     _append(tables["city_boxes"], [{"city": f"Odd {box}", "uf": "XX", "boundingbox": box} for box in ODD_BOXES])
     return write_tables(folder, **tables)
@@ -54,7 +64,8 @@ def _spoiled(name: str, chance: random.Random) -> list[dict]:
         for column in texts:
             value = row[column]
             if value is not None and chance.random() < 0.04:
-                row[column] = chance.choice([chance.choice(ODD_TEXTS), f"\xa0{value}\t", value.lower(), value.lstrip("0")])
+                spoiled = [chance.choice(ODD_TEXTS), f"\xa0{value}\t", value.lower(), value.lstrip("0")]
+                row[column] = chance.choice(spoiled)
     return rows
 
 

@@ -13,10 +13,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from firmatlas.sources.layouts import SCHEMAS
+from firmatlas.layouts import SCHEMAS
 
 LIST_COLUMNS = "nome cnpj endereco municipio uf email email_contato ddd_1 telefone_1 ddd_2 telefone_2 telefones_norm"
-TABLE_SCHEMAS = SCHEMAS | {"prospects": ", ".join(["row_id bigint", *(f"{c} string" for c in LIST_COLUMNS.split())])}
+TABLE_SCHEMAS = {name: schema for name, schema in SCHEMAS.items() if name != "lookups"}
+TABLE_SCHEMAS["prospects"] = ", ".join(["row_id bigint", *(f"{column} string" for column in LIST_COLUMNS.split())])
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -33,7 +34,8 @@ def data_folder(scale: str) -> str:
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """A table with its full schema. Unnamed columns are null, and rows are numbered unless they have an id."""
-    schema = pa.schema([(field.split()[0], _ARROW_TYPES[field.split()[1]]) for field in TABLE_SCHEMAS[name].split(", ")])
+    fields = map(str.split, TABLE_SCHEMAS[name].split(", "))
+    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
     key = schema.names[0]
     numbered = [({key: number} if key.endswith("_id") else {}) | row for number, row in enumerate(rows, start=1)]
     assert all(set(row) <= set(schema.names) for row in numbered)
@@ -97,8 +99,9 @@ def _plain(value):
 
 
 def _sort_key(row: tuple) -> list:
-    exact = [(0, value) if isinstance(value, int) else (1, repr(value)) for value in row if not isinstance(value, float)]
-    return exact + [(2, value) for value in row if isinstance(value, float)]
+    """Floats come last, so that rounding cannot change the order."""
+    exact = [(0, v) if isinstance(v, int) else (1, repr(v)) for v in row if not isinstance(v, float)]
+    return exact + [(2, v) for v in row if isinstance(v, float)]
 
 
 def _equal(got, wanted) -> bool:

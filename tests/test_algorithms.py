@@ -130,7 +130,8 @@ def test_nearest_rival_in_crowds_piles_and_across_the_date_line(spark):
     def crowd(size, groups, north, east, spread):
         return [(chance.choice(groups), chance.gauss(north, spread), chance.gauss(east, spread)) for _ in range(size)]
 
-    spots = crowd(300, "abcdefgh", -22, -47, 0.01) + crowd(200, "a", -22, -47, 0.0001) + crowd(200, "b", -22.004, -47, 0.0001)
+    spots = crowd(300, "abcdefgh", -22, -47, 0.01)
+    spots += crowd(200, "a", -22, -47, 0.0001) + crowd(200, "b", -22.004, -47, 0.0001)
     spots += crowd(100, "aaaab", 10, 10, 0) + crowd(50, "a", 20, 20, 0) + crowd(30, "ab", 84.9, 0, 0.02)
     spots += [("a", 0.0, 179.999), ("b", 0.0, -179.999), ("a", 30.0, 0.0), ("b", 30.00899, 0.0), ("c", 29.991, 0.0)]
     points = [(f"p{number}", *spot) for number, spot in enumerate(spots)]
@@ -182,7 +183,7 @@ def test_first_rows_is_exact_despite_gaps(spark, n):
 def test_a_very_long_code_list_counts_in_full(spark, tmp_path):
     codes = [str(1_000_000 + number) for number in range(300)]
     sites = [
-        {"source_file": "K202509.ESTABELE0.csv", "cnpj_basico": base, "situacao_cadastral": "02", "cnaes_secundarios": listed}
+        {"source_file": "", "cnpj_basico": base, "situacao_cadastral": "02", "cnaes_secundarios": listed}
         for base, listed in [("1", "".join(codes)), ("2", ",".join(codes[:3] * 2))]
     ]
     tables = write_tables(tmp_path, estabelecimentos=sites)

@@ -5,7 +5,8 @@ from tests.support import csv_rows
 
 
 def test_job_parameters_are_arguments(spark, sample_tables, out):
-    cli.main(["active_by_city", "--tables", sample_tables, "--out", out, "--cities", "araraquara", "Nowhere", "--uf", "SP"])
+    choice = ["--cities", "araraquara", "Nowhere", "--uf", "SP"]
+    cli.main(["active_by_city", "--tables", sample_tables, "--out", out, *choice])
     assert {row["municipio"] for row in csv_rows(f"{out}/active_by_city")} == {"araraquara"}
 
 

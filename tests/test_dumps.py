@@ -65,7 +65,7 @@ def test_archives_are_unpacked_under_canonical_names(spark, tmp_path, caplog):
 
 def test_lines_are_numbered_in_read_order_across_splits(spark, tmp_path, set_conf):
     set_conf({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"})
-    sizes = {"K202508.EMPRECSV1.csv": 40, "K202509.EMPRECSV0.csv": 3, "K202509.EMPRECSV1.csv": 900, "K202509.EMPRECSV2.csv": 9}
+    sizes = {"K202508.EMPRECSV1.csv": 40} | {f"K202509.EMPRECSV{n}.csv": size for n, size in enumerate([3, 900, 9])}
     lines = {name: [b"%d;\xe7\r" % number for number in range(size)] for name, size in sizes.items()}
     folder = folder_of(tmp_path / "raw files", {name: b"\n".join(content) for name, content in lines.items()})
     read = read_dump_files(spark, folder, "K*").orderBy("row_id").collect()
@@ -84,10 +84,15 @@ def test_raw_files_load_like_their_lines_and_feed_the_stages(spark, sample_table
     inventory = jobs.load_dumps(spark, raw, out)
     assert rows_of(inventory, "source_file") == rows_of(layouts.where("accepted"), "source_file")
     assert "Rejected K202510.ESTABELE3.csv: its first line has 28 fields" in caplog.text
-    loaders = {"estabelecimentos": jobs.load_establishment_files, "socios": jobs.load_partner_files, "lookups": jobs.load_lookup_files}
+    loaders = {
+        "estabelecimentos": jobs.load_establishment_files,
+        "socios": jobs.load_partner_files,
+        "lookups": jobs.load_lookup_files,
+    }
     for table, load in loaders.items():
         assert_same_rows(Tables(spark, out)[table].drop("row_id", "month"), load(spark, sample_tables).drop("row_id"))
-    set_aside = spark.read.option("recursiveFileLookup", True).parquet(f"{out}/broken_lines").groupBy("source_file").count()
+    broken = spark.read.parquet(f"{out}/broken_lines", recursiveFileLookup=True)
+    set_aside = broken.groupBy("source_file").count()
     assert rows_of(set_aside) == rows_of(layouts.where("n_broken > 0"), "source_file", "n_broken")
     assert jobs.active_nationwide(spark, out).count() > 0
 
@@ -106,6 +111,23 @@ def test_loading_a_month_leaves_the_others(spark, tmp_path, out):
         jobs.load_partner_files(spark, str(tmp_path / "raw"), out)
 
 
+def test_a_load_cannot_drop_files_of_a_stored_month(spark, tmp_path, out):
+    raw = folder_of(tmp_path / "raw", {"K202509.EMPRECSV0.csv": b'1;A\n"cut\n', "K202509.EMPRECSV1.csv": b"2;B\n"})
+    jobs.load_company_files(spark, raw, out)
+    with pytest.raises(ValueError, match="lacks K202509.EMPRECSV0.csv"):
+        jobs.load_company_files(spark, raw, out, pattern="*1.csv")
+    folder_of(tmp_path / "raw", {"K202509.EMPRECSV0.csv": b"1;A\n3;C\n"})
+    assert jobs.load_company_files(spark, raw, out).count() == 3
+    assert not any(Path(out, "broken_lines/empresas/month=202509").iterdir())
+
+
+def test_a_strict_load_sets_short_and_wide_lines_aside(spark, tmp_path, out):
+    # The first well-formed line comes long after the head of the file.
+    raw = folder_of(tmp_path / "raw", {"K202509.EMPRECSV0.csv": b"\n" * 300 + b"1;A;x\n2;B\n3;C;x;y\n4;D;x\n"})
+    assert rows_of(jobs.load_company_files(spark, raw, out, strict=True), "razao_social") == [("A",), ("D",)]
+    assert rows_of(spark.read.parquet(f"{out}/broken_lines/empresas"), "line") == [("2;B",), ("3;C;x;y",)]
+
+
 def test_records_with_a_line_break_are_rejoined_across_splits(spark, tmp_path, set_conf):
     set_conf({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"})
     cut = [b'%d;"UPPER\nLOWER ""%d""";x\n' % (number, number) for number in range(100)]
@@ -118,7 +140,7 @@ def test_records_with_a_line_break_are_rejoined_across_splits(spark, tmp_path, s
 def test_completeness_names_the_files_to_fetch(spark, sample_tables, out, caplog):
     caplog.set_level(logging.INFO, "firmatlas")
     status = jobs.dump_completeness(spark, sample_tables, out).collect()
-    missing = [name for (name,) in rows_of(jobs.expected_dump_files(spark, sample_tables).where("missing"), "file_name")]
+    missing = sorted(row.file_name for row in jobs.expected_dump_files(spark, sample_tables).collect() if row.missing)
     assert missing and [row["file_name"] for row in csv_rows(f"{out}/files_to_fetch")] == missing
     assert all(f"{row.category} is {row.status}" in caplog.text for row in status)
     assert all(name in caplog.text for name in missing)

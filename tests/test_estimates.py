@@ -60,7 +60,8 @@ def test_models_rank_held_out_rows_and_can_be_reused(spark, odd_tables, out, nam
 
 @pytest.mark.parametrize("learn", [jobs.learn_segment_from_name, jobs.learn_closure_risk])
 def test_held_out_labels_change_no_score(spark, odd_tables, tmp_path, learn):
-    tables = {name: pq.read_table(f"{odd_tables}/{name}.parquet").to_pylist() for name in ("estabelecimentos", "empresas")}
+    names = ("estabelecimentos", "empresas")
+    tables = {name: pq.read_table(f"{odd_tables}/{name}.parquet").to_pylist() for name in names}
     for row in tables["estabelecimentos"]:
         row["data_situacao_cadastral"] = row["motivo_situacao_cadastral"] = None
         if (row["cnpj_basico"] or "0")[-1] not in "01":
@@ -97,9 +98,10 @@ def test_identities_join_variants_and_keep_strangers_apart(spark, tmp_path):
     mentions = [(person, *row) for person, rows in people.items() for row in rows] + [(None, "1", " ", None)]
     columns = ["cnpj_basico", "nome_socio_razao_social", "cnpj_cpf_socio"]
     partners = [dict(zip(columns, row), source_file="", identificador_socio="2") for _, *row in mentions]
-    resolved = jobs.partner_identity_resolution(spark, write_tables(tmp_path, socios=partners)).orderBy("row_id").collect()
+    resolved = sorted(jobs.partner_identity_resolution(spark, write_tables(tmp_path, socios=partners)).collect())
     assert [row.person_name for row in resolved] == [person for person, *_ in mentions[:-1]]
-    assert len({row.person_id for row in resolved}) == len({(row.person_id, row.person_name) for row in resolved}) == len(people)
+    assert len({row.person_id for row in resolved}) == len(people)
+    assert len({(row.person_id, row.person_name) for row in resolved}) == len(people)
 
 
 @pytest.mark.parametrize(

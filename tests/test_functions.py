@@ -56,12 +56,20 @@ def test_html_is_escaped_once(check):
 
 
 def test_numbers_are_padded_but_never_cut(check):
-    examples = {("1", "2", "3"): "00000001000203", ("123456789", "1", "1"): "123456789000101", (None, "", " "): "0" * 13 + " "}
+    examples = {
+        ("1", "2", "3"): "00000001000203",
+        ("123456789", "1", "1"): "123456789000101",
+        (None, "", " "): "0000000000000 ",
+    }
     check(registry.full_cnpj, examples)
 
 
 def test_formatted_numbers(check):
-    examples = {"12345678000195": "12.345.678/0001-95", "1-9": "00.000.000/0000-19", "123456780001959": "12.345.678/0001-95"}
+    examples = {
+        "12345678000195": "12.345.678/0001-95",
+        "1-9": "00.000.000/0000-19",
+        "123456780001959": "12.345.678/0001-95",
+    }
     check(registry.formatted_cnpj, examples)
 
 
@@ -76,7 +84,8 @@ def test_dates_must_be_real_days(check):
 
 def test_amounts_keep_every_cent(check):
     unreadable = dict.fromkeys(["1.500,00", "15", "1,5", "-1,00", "1" * 16 + ",00", None])
-    check(registry.as_amount, {"0001500,05": Decimal("1500.05"), "9" * 15 + ",99": Decimal("9" * 15 + ".99")} | unreadable)
+    amounts = {"0001500,05": Decimal("1500.05"), "9" * 15 + ",99": Decimal("9" * 15 + ".99")}
+    check(registry.as_amount, amounts | unreadable)
 
 
 def test_size_codes_are_exact_and_partner_kinds_trimmed(check):
@@ -145,11 +154,16 @@ def test_cells_with_several_values(check):
 
 
 def test_coordinates_are_plain_decimals(check):
-    check(geo.coordinate, {" -22.5\xa0": -22.5, "+7": 7.0} | dict.fromkeys(["1e2", "1234", ".5", "5.", "NaN", "1,5", "", None]))
+    unreadable = dict.fromkeys(["1e2", "1234", ".5", "5.", "NaN", "1,5", "", None])
+    check(geo.coordinate, {" -22.5\xa0": -22.5, "+7": 7.0} | unreadable)
 
 
 def test_months_in_file_names(check):
-    examples = {"K202509.ESTABELE3.csv": "202509", "F.K03200$Z.D202507.CNAECSV.csv": "202507", ".D202401.K202402.": "202402"}
+    examples = {
+        "K202509.ESTABELE3.csv": "202509",
+        "F.K03200$Z.D202507.CNAECSV.csv": "202507",
+        ".D202401.K202402.": "202402",
+    }
     check(dump_names.file_month, examples | {"K2025091.csv": "", "k202509.csv": ""})
     assert {name: dump_names.month_in_name(name) for name in examples} == examples
 
@@ -172,5 +186,6 @@ def test_stray_quotes_break_a_line(check):
 
 
 def test_only_whole_json_is_readable(check):
-    examples = dict.fromkeys([" {} ", "null", "[1]"], True) | dict.fromkeys(["{} x", "{}]", "1,2", "", "{", "NaN", None], False)
+    examples = dict.fromkeys([" {} ", "null", "[1]"], True)
+    examples |= dict.fromkeys(["{} x", "{}]", "1,2", "", "{", "NaN", None], False)
     check(lambda body: F.isnotnull(json_values.parsed_json(body)), examples)

@@ -73,7 +73,8 @@ def test_retrying_repairs_the_saved_cache_once(spark, tables, out):
 
 
 def test_a_list_becomes_a_map_with_enrichment(spark, tables, tmp_path, out):
-    (tmp_path / "list.csv").write_text("nome,cnpj,endereco,Email 2\nÁ,00000001000100,Rua C,b@x\nB,00000002000100,Rua B,", "utf-8")
+    lines = ["nome,cnpj,endereco,Email 2", "Á,00000001000100,Rua C,b@x", "B,00000002000100,Rua B,"]
+    (tmp_path / "list.csv").write_text("\n".join(lines), "utf-8")
     (tmp_path / "enriched.csv").write_text("cnpj,razao_social,email\n00000001000100,ALFA,a@x;b@x;c@x")
     options = {"listed": f"{tmp_path}/list.csv", "enriched": f"{tmp_path}/enriched.csv", "cache": f"{tmp_path}/none"}
     jobs.list_to_map(spark, tables, out, city="Itu", uf="SP", **options)

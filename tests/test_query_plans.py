@@ -33,7 +33,8 @@ def hot_rows(spark, set_conf):
             "spark.sql.shuffle.partitions": "32",
         }
     )
-    return spark.range(0, ROWS, 1, 16).selectExpr("id", "string(if(id % 3 = 0, id, 0)) AS key", "md5(string(id)) AS text")
+    numbers = spark.range(0, ROWS, 1, 16)
+    return numbers.selectExpr("id", "string(if(id % 3 = 0, id, 0)) AS key", "md5(string(id)) AS text")
 
 
 def test_a_hot_key_is_split_although_details_and_result_are_grouped_by_it(hot_rows):

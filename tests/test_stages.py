@@ -15,7 +15,7 @@ from firmatlas.statements import statement
 from tests.support import assert_same_rows, csv_rows, file_states, json_rows, rows_of, run_sql, write_tables
 
 # A made-up company, its partners and the role list.
-COMPANY = {"source_file": "K202509.EMPRECSV0.csv", "cnpj_basico": "00000001", "razao_social": "ZETA", "porte_empresa": "77"}
+COMPANY = {"source_file": "EMPRECSV0.csv", "cnpj_basico": "00000001", "razao_social": "ZETA", "porte_empresa": "77"}
 PARTNERS = [
     {"source_file": "K202509.SOCIOCSV0.csv", "cnpj_basico": "00000001", "identificador_socio": kind, "cod_pais": "1"}
     for kind in "1223"
@@ -68,7 +68,8 @@ def test_no_match_gives_an_empty_table_with_its_columns(spark, sample_tables, ou
 
 
 def test_segment_passes_on_only_the_contacts_it_gets(spark, small_tables, csv_file):
-    stage = csv_file("uf,municipio,nome,cnpj,endereco,cnae_fiscal_principal,cnaes_secundarios,fax,x\n,,N,01,,0111301,,9,y")
+    header = "uf,municipio,nome,cnpj,endereco,cnae_fiscal_principal,cnaes_secundarios,fax,x"
+    stage = csv_file(f"{header}\n,,N,01,,0111301,,9,y")
     (row,) = jobs.segment_by_activity(spark, small_tables, stage=stage, codes="0111-3/01").collect()
     assert tuple(row) == ("N", "01", "", "0111301", "", "principal", "", "", "9")
 
@@ -76,7 +77,7 @@ def test_segment_passes_on_only_the_contacts_it_gets(spark, small_tables, csv_fi
 @pytest.mark.parametrize(
     "job, argument, content, message",
     [
-        (jobs.segment_by_activity, "stage", "nome,cnpj,endereco,municipio,uf", "cnae_fiscal_principal, cnaes_secundarios"),
+        (jobs.segment_by_activity, "stage", "nome,cnpj,endereco,municipio,uf", "principal, cnaes_secundarios"),
         (jobs.enrich_with_companies, "stage", "nome\nA", "required columns: cnpj"),
         (jobs.enrich_with_companies, "stage", "cnpj\n123", "no cnpj of 14 digits"),
         (jobs.link_partners, "stage", "nome\nA", "required columns: cnpj"),
@@ -116,7 +117,8 @@ def test_partner_kinds_and_replacing_the_table(spark, small_tables, csv_file, ou
     stage = csv_file("cnpj\n00000001000200\n00000001000100")
     for options, kinds in [({"kind": "PF"}, ["2", "2"]), ({"kind": "EXT", "max_source_rows": 3}, [])]:
         jobs.link_partners(spark, small_tables, out, stage=stage, **options)
-        written = [(row["cnpj"], row["identificador_socio"], row["pais_txt"]) for row in csv_rows(f"{out}/link_partners")]
+        table = csv_rows(f"{out}/link_partners")
+        written = [(row["cnpj"], row["identificador_socio"], row["pais_txt"]) for row in table]
         assert written == [("00000001000100", kind, "") for kind in kinds]
     assert "no country list" in caplog.text
     with pytest.raises(ValueError, match="ALL, PF, PJ or EXT"):
@@ -132,10 +134,14 @@ def test_enrichment_recognises_contact_columns_by_name(spark, small_tables, csv_
         "00000002000100, ,,,",
     ]
     first, second = rows_of(jobs.enrichment_index(spark, small_tables, stage=csv_file("\n".join(lines))))
-    partners = [{"name": "Ana", "emails": ["ana@x"], "phones": ["1", "2"]}, {"name": "Bia", "emails": None, "phones": None}]
+    partners = [
+        {"name": "Ana", "emails": ["ana@x"], "phones": ["1", "2"]},
+        {"name": "Bia", "emails": None, "phones": None},
+    ]
     assert first[4:] == (["firm@x", "other@x", "ana@x"], ["1", "2", "3"], 2, partners)
     assert second[4:] == ([], [], 0, [{"name": " ", "emails": None, "phones": None}])
-    bare = jobs.enrichment_index(spark, small_tables, stage=csv_file("cnpj,razao_social\n00000001000100, A", "bare.csv"))
+    without_partners = csv_file("cnpj,razao_social\n00000001000100, A", "bare.csv")
+    bare = jobs.enrichment_index(spark, small_tables, stage=without_partners)
     assert rows_of(bare) == [("00000001000100", "A", "", "", [], [], 0, [])]
     for stage in (str(tmp_path / "absent"), csv_file("nome\nA", "other.csv")):
         assert jobs.enrichment_index(spark, small_tables, stage=stage).count() == 0
@@ -187,8 +193,10 @@ def test_a_stopped_run_rebuilds_only_what_is_unusable(spark, odd_tables, finishe
 
 
 def test_run_options(spark, sample_tables):
-    features = jobs.registry_to_map(spark, sample_tables, keep_unlocated=True, reset_cache=True, max_lookups=20).collect()
-    segment = run_sql(statement("segment_by_activity"), sample_tables).sort_by([("nome", "ascending"), ("cnpj", "ascending")])
+    options = {"keep_unlocated": True, "reset_cache": True, "max_lookups": 20}
+    features = jobs.registry_to_map(spark, sample_tables, **options).collect()
+    by_name = [("nome", "ascending"), ("cnpj", "ascending")]
+    segment = run_sql(statement("segment_by_activity"), sample_tables).sort_by(by_name)
     first_seen = list(dict.fromkeys(segment["endereco"].to_pylist()))
     located = {feature.endereco for feature in features if feature.latitude is not None}
     assert len(features) == segment.num_rows

@@ -25,7 +25,8 @@ def failing_rows(spark):
 
 
 def test_csv_tables_keep_any_text(spark, out):
-    texts = [" padded\t", 'a "quote", and\\', "two\nlines", "cr\r\nlf", "lone\rcr", "", "#hash", "NULL", "São 🚀", '""', "\\"]
+    texts = [" padded\t", 'a "quote", and\\', "", "#hash", "NULL", "São 🚀", '""', "\\"]
+    texts += ["two\nlines", "cr\r\nlf", "lone\rcr"]
     rows = spark.createDataFrame([(text, text) for text in texts], "first string, last string")
     assert write_csv(rows, out) == len(texts)
     assert_same_rows(read_stage_table(spark, out).fillna(""), rows)
@@ -74,7 +75,8 @@ def test_months_merge_in_any_order_and_only_once(spark, odd_tables, out):
 def test_a_rerun_replaces_only_its_own_month(spark, tmp_path, out):
     for run, (month, states) in enumerate([("202508", ["SP"]), ("202509", ["SP", "RJ"]), ("202509", ["MG", ""])]):
         site = {"source_file": f"K{month}.ESTABELE0.csv", "situacao_cadastral": "02"}
-        tables = write_tables(tmp_path / str(run), estabelecimentos=[site | {"cnpj_basico": uf, "uf": uf} for uf in states])
+        sites = [site | {"cnpj_basico": uf, "uf": uf} for uf in states]
+        tables = write_tables(tmp_path / str(run), estabelecimentos=sites)
         assert {row.uf for row in jobs.active_nationwide(spark, tables, out).collect()} == set(states)
     stored = spark.read.parquet(f"{out}/active_nationwide").select("month", "uf").collect()
     assert set(map(tuple, stored)) == {(202508, "SP"), (202509, "MG"), (202509, None)}
@@ -91,14 +93,17 @@ def test_a_rerun_replaces_only_its_own_month(spark, tmp_path, out):
 )
 def test_published_tables_hold_the_results(spark, odd_tables, out, name, folder):
     stored = getattr(jobs, name)(spark, odd_tables, out)
-    assert all(f"{out}/{name}" in file for file in stored.inputFiles()) and any(Path(out, name, folder).glob("*.parquet"))
+    assert all(f"{out}/{name}" in file for file in stored.inputFiles())
+    assert any(Path(out, name, folder).glob("*.parquet"))
     assert_same_rows(stored, run_sql(statement(name), odd_tables))
 
 
 def test_each_record_is_either_clean_or_in_quarantine(spark, odd_tables, out):
     jobs.establishment_validation(spark, odd_tables, out)
-    clean, quarantine = (spark.read.parquet(f"{out}/establishment_validation/{name}") for name in ("clean", "quarantine"))
-    assert_same_rows(clean.union(quarantine.drop("rules")), spark.read.parquet(f"{odd_tables}/estabelecimentos.parquet"))
+    clean = spark.read.parquet(f"{out}/establishment_validation/clean")
+    quarantine = spark.read.parquet(f"{out}/establishment_validation/quarantine")
+    records = spark.read.parquet(f"{odd_tables}/estabelecimentos.parquet")
+    assert_same_rows(clean.union(quarantine.drop("rules")), records)
     broken = quarantine.select("row_id", F.explode_outer("rules").alias("rule"))
     assert_same_rows(broken, run_sql(statement("establishment_validation"), odd_tables))
 
