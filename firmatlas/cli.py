@@ -22,7 +22,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     stores_itself = "out" in inspect.signature(job).parameters
     out = options["out"] if stores_itself else options.pop("out")
-    result = job(build_session(master), **options)
+    try:
+        result = job(build_session(master), **options)
+    except (FileNotFoundError, ValueError) as problem:
+        raise SystemExit(f"{name}: {problem}") from problem
     if out and not stores_itself:
         result = write_table(result, f"{out}/{name}")
     if n_shown or not out:

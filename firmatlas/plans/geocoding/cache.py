@@ -18,7 +18,7 @@ from firmatlas.operators.geocache import (
     pending_addresses,
     with_numeric_coordinates,
 )
-from firmatlas.operators.geocoding import failure_log, resolve_addresses, success_log
+from firmatlas.operators.geocoding import failure_log, geocoder_requests, resolve_addresses, success_log
 from firmatlas.operators.grouping import exact_median
 from firmatlas.operators.joins import join_to_one, keep_matching
 from firmatlas.plans.lists.inputs import list_addresses
@@ -55,7 +55,7 @@ class Geocache:
 
     def resolve(self, addresses: DataFrame) -> DataFrame:
         """Look the addresses up. With an output folder, also write the logs and report the counts."""
-        resolved = resolve_addresses(addresses, self.source["geocoder_answers"], self.source.or_empty("city_boxes"))
+        resolved = resolve_addresses(addresses, self._answers(addresses), self.source.or_empty("city_boxes"))
         if self.out:
             resolved = materialize(resolved)
             n_found = write_csv(success_log(resolved), f"{self.out}/geocode_successes")
@@ -90,6 +90,16 @@ class Geocache:
         if any_repaired:
             self.saved.upsert(entries, ["query"], [_has_failed()])
 
+    def _answers(self, addresses: DataFrame) -> DataFrame:
+        """The recorded replies. Going on without any would cache every address as a failure."""
+        if "geocoder_answers" in self.source or addresses.isEmpty():
+            return self.source.or_empty("geocoder_answers")
+        problem = f"There are new addresses but no replies in {self.source.path('geocoder_answers')}."
+        if self.out:
+            write_csv(geocoder_requests(addresses), f"{self.out}/geocode_requests")
+            problem += f" Send the requests in {self.out}/geocode_requests, store the replies and run again."
+        raise FileNotFoundError(problem)
+
 
 def geocache_refresh(
     spark: SparkSession,

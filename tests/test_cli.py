@@ -16,6 +16,11 @@ def test_other_results_are_stored_as_parquet_or_shown(spark, sample_tables, out,
     assert "first_row_id" in capsys.readouterr().out
 
 
+def test_unusable_input_ends_with_a_message(spark, sample_tables):
+    with pytest.raises(SystemExit, match="active_by_city: The city list has no city named Nowhere in SP"):
+        cli.main(["active_by_city", "--tables", sample_tables, "--cities", "Nowhere"])
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -63,6 +63,15 @@ def test_refreshes_go_on_from_the_saved_cache(spark, tables, out):
     assert ("Rua E",) not in rows_of(saved.read(), "query")
 
 
+def test_without_any_replies_the_requests_are_written_and_nothing_is_cached(spark, tables, out):
+    Path(tables, "geocoder_answers.parquet").unlink()
+    with pytest.raises(FileNotFoundError, match="geocode_requests"):
+        jobs.geocache_refresh(spark, tables, out)
+    assert len(csv_rows(f"{out}/geocode_requests")) == jobs.geocode_candidates(spark, tables).count() > 0
+    assert not StoredTable(spark, f"{out}/geocache").exists()
+    assert rows_of(jobs.geocache_refresh(spark, tables, max_lookups=0), "query") == [("Rua C",), ("Rua E",)]
+
+
 def test_retrying_repairs_the_saved_cache_once(spark, tables, out):
     outcomes = rows_of(jobs.geocache_retry_failures(spark, tables, out))
     assert outcomes == [("Rua C", "3", "3", "repaired"), ("Rua E", "", "", "kept")]
