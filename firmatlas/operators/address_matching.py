@@ -1,9 +1,9 @@
 """Recognising two spellings of one address."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.functions.addresses import POSTAL_CODE, STREET_TYPES
+from firmatlas.functions.addresses import STREET_TYPES
 from firmatlas.functions.geo import coordinate, on_the_map
 from firmatlas.functions.text import digits, first_filled, fold_text, folded, label_of, or_null
 from firmatlas.operators.joins import join_to_one
@@ -16,77 +16,88 @@ SHORT_TITLES = {"DOUTORA?|DRA": "DR", "PROFESSORA?|PROFA": "PROF", "SANTA": "STA
 # Cached spellings of one place must lie within this many degrees (about 200 m), or none of them is trusted.
 AGREEMENT = 0.002
 
+# A street's name may have one wrong letter for this many that it has.
+LETTERS_PER_SLIP = 6
+
 # The rules, best first, each with the parts that must be known and equal.
 RULES = {
     "same_text": ["letters"],
     "postal_code": ["cep", "street", "house"],
     "town": ["town", "kind", "street", "numbered_house"],
+    "misspelt_street": ["cep", "numbered_house", "initial"],
 }
 
+# Patterns on folded text in which commas divide the parts. Only a street type in full may be glued to the name,
+# and a number before "DE" is a date in the street's name.
 _FULL_TYPES = sorted({*map(fold_text, STREET_TYPES), "VIADUTO"} - {*SHORT_TYPES, "VIA"})
-_STREET_LINE = (
-    rf"\A[ ,]*+((?:{'|'.join(_FULL_TYPES)})|(?:VIA|{'|'.join(SHORT_TYPES)})\b)?+[ .]*+"
-    r"([^,]+?)[ ,]++(?:N[O.]*+ *+)*+([0-9]++(?:-?[A-Z]\b)?+(?!/| DE\b)|S/?N\b)"
-)
-_TOWN = r",([^,0-9]+)(?:/([A-Z]{2})\b|\(([A-Z]{2})\))"
+_KIND = rf"{'|'.join(_FULL_TYPES)}|(?:VIA|{'|'.join(SHORT_TYPES)})\b"
+_NUMBER = r"[0-9]++(?:-?[A-Z]\b)?+(?!/| DE\b)|S/?N\b"
+_STREET_LINE = rf"\A[ ,]*+({_KIND})?+[ .]*+([^,]+?)[ ,]++(?:N[O.]*+ *+)*+({_NUMBER})"
+_TOWN = r",[^,0-9]+(?:/[A-Z]{2}\b|\([A-Z]{2}\))"
+_POSTAL_CODE = r"CEP:? ?[0-9]{2}\.?[0-9]{3}[- ]?[0-9]{3}"
 
 
 def match_spellings(addresses: DataFrame, entries: DataFrame) -> DataFrame:
     """Match new addresses (``query``, ``city``, ``uf``) to located cache entries of the same place.
 
-    Both sides are reduced to a few keys each, and the cache to one point per key, so no two addresses are
-    ever compared and an office building costs no more than a house. Floors and rooms are ignored. A match
+    Both sides are reduced to a few keys each, and the cache to one entry per key, so an address meets at most
+    one entry per rule and an office building costs no more than a house. Floors and rooms are ignored. A match
     is refused if the cached points disagree or the postal codes do.
     """
     points = entries.withColumns({"north": coordinate("latitude"), "east": coordinate("longitude")})
     points = points.where(on_the_map("north", "east")).where("north != 0 OR east != 0")
     places = (
-        _keyed(points.withColumn("listed_town", F.lit("")))
-        .groupBy("matched_by", "key")
+        _keyed(_with_parts(points, F.lit("")))
+        .groupBy("key")
         .agg(
-            F.expr("min(struct(query AS matched_query, latitude, longitude)) AS entry"),
+            F.expr("min(struct(query AS matched_query, latitude, longitude, street)) AS entry"),
             F.expr("greatest(max(north) - min(north), max(east) - min(east)) AS spread"),
             F.expr("array(min(cep), max(cep)) AS ceps"),
         )
+        .where(F.col("spread") <= AGREEMENT)
     )
-    asked = _keyed(addresses.withColumn("listed_town", folded(F.concat(or_null("city"), "uf"))))
-    matches = join_to_one(asked, places, ["matched_by", "key"], "inner")
-    trusted = matches.where((F.col("spread") <= AGREEMENT) & F.expr("array_contains(ceps, cep) IS NOT FALSE"))
-    return keep_first(trusted, ["query"], ["rank"]).select("query", "entry.*", "matched_by")
-
-
-def _keyed(addresses: DataFrame) -> DataFrame:
-    """One row per address and rule whose parts it has, with the ``key`` of those parts."""
+    asked = _keyed(_with_parts(addresses, folded(F.concat(or_null("city"), "uf"))))
+    trusted = (
+        join_to_one(asked, places, ["key"], "inner")
+        .where("array_contains(ceps, cep) IS NOT FALSE")
+        .where(f"(levenshtein(street, entry.street) <= length(street) / {LETTERS_PER_SLIP}) IS NOT FALSE")
+    )
+    return keep_first(trusted, ["query"], ["rank"]).select("query", "entry.*", "matched_by").drop("street")
 
-    def letters(text):
-        return or_null(F.regexp_replace(text, "[^A-Z0-9]+", ""))
 
-    line = F.regexp_replace(F.regexp_replace("text", POSTAL_CODE, ""), " -(?= |$)", ",")
-    street = F.regexp_replace(F.regexp_extract("line", _STREET_LINE, 2), r"\bD[AEO]S?\b", "")
-    for title, short in SHORT_TITLES.items():
+def _with_parts(addresses: DataFrame, listed_town: Column) -> DataFrame:
+    """Take each ``query`` apart. A part is null if the address doesn't tell it."""
+    line = F.regexp_replace(F.regexp_replace("text", _POSTAL_CODE, ""), " -(?= |$)", ",")
+    kind, street, number = (F.regexp_extract("line", _STREET_LINE, group) for group in (1, 2, 3))
+    for title, short in {**SHORT_TITLES, "D[AEO]S?": ""}.items():
         street = F.regexp_replace(street, rf"\b(?:{title})\b", short)
-    kind = F.regexp_extract("line", _STREET_LINE, 1)
-    number = F.regexp_replace(F.regexp_extract("line", _STREET_LINE, 3), "^0+(?=.)", "")
-    house = letters(F.concat(or_null(number), F.regexp_extract("line", r"\bKM ?[0-9]+", 0)))
+    kilometre = F.regexp_extract("line", r"\bKM ?[0-9]+", 0)
     # Punctuation goes, but not where it keeps two numbers apart.
     numbers_apart = F.regexp_replace("text", "(?<=[0-9])[^A-Z0-9]+(?=[0-9])", "_")
     parts = {
-        "letters": or_null(F.regexp_replace(numbers_apart, r"\W+", "")),
-        "cep": or_null(digits(F.regexp_extract("text", POSTAL_CODE, 1))),
-        "town": letters(first_filled(F.regexp_extract("line", _TOWN, 0), "listed_town")),
+        "letters": _letters(numbers_apart),
+        "cep": or_null(digits(F.regexp_extract("text", _POSTAL_CODE, 0))),
+        "town": _letters(first_filled(F.regexp_extract("line", _TOWN, 0), listed_town)),
         "kind": first_filled(label_of(kind, SHORT_TYPES), kind),
-        "street": letters(street),
-        "house": house,
+        "street": _letters(street),
+        "house": _letters(F.concat(or_null(F.regexp_replace(number, "^0+(?=.)", "")), kilometre)),
     }
-    keys = [
-        f"named_struct('rank', {rank}, 'matched_by', '{rule}', 'key', " + " || '|' || ".join(needed) + ")"
-        for rank, (rule, needed) in enumerate(RULES.items())
-    ]
     return (
-        addresses.withColumn("text", folded(F.translate("query", "–—", "--")))
+        addresses.withColumn("text", folded(F.regexp_replace("query", "[–—]", "-")))
         .withColumn("line", line)
         .withColumns(parts)
-        .withColumn("numbered_house", F.nullif("house", F.lit("SN")))
-        .selectExpr("*", f"inline(array({', '.join(keys)}))")
-        .where(F.isnotnull("key"))
+        .withColumns({"numbered_house": F.nullif("house", F.lit("SN")), "initial": F.substring("street", 1, 1)})
     )
+
+
+def _keyed(parts: DataFrame) -> DataFrame:
+    """One row per address and rule whose parts it has, with the rule's ``rank`` and the ``key`` of those parts."""
+    keys = []
+    for rank, (rule, needed) in enumerate(RULES.items()):
+        key = " || '|' || ".join([*needed, f"'{rank}'"])
+        keys.append(f"struct({rank} AS rank, '{rule}' AS matched_by, {key} AS key)")
+    return parts.selectExpr("*", f"inline(array({', '.join(keys)}))").where(F.isnotnull("key"))
+
+
+def _letters(text: Column) -> Column:
+    return or_null(F.regexp_replace(text, r"\W+", ""))

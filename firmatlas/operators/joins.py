@@ -18,7 +18,7 @@ def join_to_one(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: s
     shuffle's layout, which isn't so when the details were just grouped by the same key. Joining on a hash of
     the key as well, seeded differently for each table of details, gives the join shuffles of its own.
     """
-    spread = F.xxhash64(F.lit(",".join(details.columns)), *keys)
+    spread = F.hash(F.lit(",".join(details.columns)), *keys)
     joined = rows.withColumn("_spread", spread).join(details.withColumn("_spread", spread), ["_spread", *keys], how)
     return joined.drop("_spread")
 

@@ -8,6 +8,7 @@ from firmatlas.functions.text import trimmed
 from firmatlas.operators.columns import union_all
 from firmatlas.operators.joins import join_to_one
 from firmatlas.operators.snapshots import with_cnpj, with_company
+from firmatlas.scratch import materialize
 from firmatlas.sources.tables import Tables
 
 # Per table, its referring columns and the list that each points to.
@@ -50,7 +51,7 @@ def duplicate_key_audit(spark: SparkSession, tables: str) -> DataFrame:
     rows = fingerprints("estabelecimentos", establishments, "cnpj", layouts.ESTABLISHMENT_FIELDS).unionByName(
         fingerprints("empresas", companies, "company", layouts.COMPANY_FIELDS)
     )
-    repeated = rows.groupBy(key).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+    repeated = materialize(rows.groupBy(key).agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
     return join_to_one(rows, repeated, key, "inner").groupBy(*key, "n_rows").agg(
         F.count_distinct("source_file").alias("n_files"),
         F.count_distinct("high", "low").alias("n_variants"),

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.registry import full_cnpj
@@ -52,7 +52,18 @@ def _versions(dump: DataFrame) -> DataFrame:
 
 
 def _merged(stored: DataFrame, versions: DataFrame) -> DataFrame:
-    """Insert and update in one step. An establishment's window has two rows at most, one from each side."""
-    first_month = F.min("first_month").over(Window.partitionBy("cnpj"))
-    both = stored.unionByName(versions).withColumn("first_month", first_month)
-    return keep_first(both, ["cnpj"], [F.desc("last_month"), "row_id"])
+    """Insert and update in one join, which finds the versions already partitioned by its key."""
+    stays = """
+        new.row_id IS NULL OR old.last_month > new.last_month
+        OR old.last_month = new.last_month AND old.row_id < new.row_id
+    """
+    return (
+        stored.alias("old")
+        .join(versions.alias("new"), "cnpj", "full")
+        .selectExpr(
+            "cnpj",
+            *[f"if({stays}, old.{name}, new.{name}) AS {name}" for name in VERSION_COLUMNS],
+            "least(old.first_month, new.first_month) AS first_month",
+            "greatest(old.last_month, new.last_month) AS last_month",
+        )
+    )

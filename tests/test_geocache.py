@@ -125,6 +125,7 @@ def test_other_spellings_reuse_cached_coordinates(spark, tmp_path, out):
         "Av 7 de Abril  nº 30 – Itu (SP)": 2.0,
         "Rodovia Norte, SN km5 - Cep11111020": 3.0,
         "PRACA SO 3, CENTRO": 6.0,
+        "Avenida 7 de Abriu, 30 - CEP 11.111-010": 2.0,
     }
     other_places = [
         "Rua Doutor João, 120 - Itu/SP",
@@ -134,6 +135,7 @@ def test_other_spellings_reuse_cached_coordinates(spark, tmp_path, out):
         "Rua Doutor João, 12 - Itu/SP - CEP 22222-000",
         "Rodovia Norte, S/N - km 50 - CEP 11111-020",
         "Rua Dupla, 1 - Itu/SP",
+        "Rua Dona Maria, 12 - CEP 11111-000",
         "cep 11111-000",
         "🚀",
     ]
