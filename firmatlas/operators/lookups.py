@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.functions.text import fold_text, folded, label_of, or_empty, or_null, trimmed
+from firmatlas.functions.text import fold_text, folded, or_empty, trimmed
 from firmatlas.operators.ranking import keep_last
 
 
@@ -31,37 +31,27 @@ def decode(rows: DataFrame, code: str, lookup: DataFrame | None, into: str) -> D
     return joined.drop("_code").fillna("", [into])
 
 
-def city_directory(cities: DataFrame) -> DataFrame:
-    """The city list with folded ``name`` and ``state``, and whether each row's file ``has_states`` at all."""
-    rows = cities.select(
-        "row_id",
-        "source_file",
-        or_empty("cod_munic_rf").alias("code"),
-        folded("nome_municipio").alias("name"),
-        folded("uf").alias("state"),
-    )
-    return rows.withColumn("has_states", F.bool_or(F.col("state") != "").over(Window.partitionBy("source_file")))
-
-
 def city_codes(cities: DataFrame, names: Sequence[str], uf: str) -> dict[str, str]:
     """The few codes that the first city file gives the named cities, each with the name as it was typed.
 
-    A file without states cannot tell namesakes apart and gives the codes of them all.
+    A file without states cannot tell namesakes apart and gives the codes of them all. A code that two of the
+    cities have goes to the one read last.
     """
     typed = {fold_text(name): name for name in names}
-    matches = (
-        city_directory(first_file(cities))
-        .where(~F.col("has_states") | (F.col("state") == fold_text(uf)))
-        .withColumn("municipio", or_null(label_of(F.col("name"), typed)))
-        .where(F.isnotnull("municipio"))
-    )
-    return dict(keep_last(matches, ["source_file", "code"]).select("code", "municipio").collect())
+    named = F.when(F.col("name").isin(list(typed)), F.struct("row_id", "code", "name", "state"))
+    editions = _folded_cities(cities).groupBy("source_file").agg(_has_states(), F.collect_list(named).alias("named"))
+    return {
+        city.code: typed[city.name]
+        for first in editions.orderBy("source_file").take(1)
+        for city in sorted(first.named)
+        if city.state == fold_text(uf) or not first.has_states
+    }
 
 
 def resolve_cities(typed: DataFrame, cities: DataFrame) -> DataFrame:
     """For each city file and distinct typed ``municipio`` and ``uf``, the ``codes`` that they may mean."""
-    directory = city_directory(cities)
-    editions = directory.agg(F.collect_set(F.struct("source_file", "has_states"))).scalar()
+    directory = _folded_cities(cities)
+    editions = directory.groupBy("source_file").agg(_has_states()).agg(F.collect_list(F.struct("*"))).scalar()
     questions = (
         typed.select("municipio", "uf")
         .fillna("")
@@ -83,3 +73,13 @@ def city_names(cities: DataFrame) -> DataFrame:
         "row_id", or_empty("cod_munic_rf").alias("codigo_municipio"), trimmed("nome_municipio").alias("listed_name")
     )
     return keep_last(names, ["codigo_municipio"]).drop("row_id")
+
+
+def _folded_cities(cities: DataFrame) -> DataFrame:
+    return cities.withColumns(
+        {"code": or_empty("cod_munic_rf"), "name": folded("nome_municipio"), "state": folded("uf")}
+    )
+
+
+def _has_states() -> Column:
+    return F.expr("bool_or(state != '') AS has_states")

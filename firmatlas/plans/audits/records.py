@@ -7,8 +7,7 @@ from firmatlas.functions.activities import CODE
 from firmatlas.functions.registry import as_date, check_digits_hold, full_cnpj
 from firmatlas.functions.text import digits, has_form, or_empty
 from firmatlas.layouts import NUMBER_FIELDS
-from firmatlas.scratch import materialize
-from firmatlas.sinks.tables import replacing, write_table
+from firmatlas.sinks.tables import write_divided
 from firmatlas.sources.tables import Tables
 
 # The columns that the stages need of every establishment.
@@ -26,10 +25,9 @@ def establishment_validation(spark: SparkSession, tables: str, out: str | None =
     """
     judged = _with_broken_rules(Tables(spark, tables)["estabelecimentos"])
     if out:
-        judged = materialize(judged)
-        with replacing(spark, f"{out}/establishment_validation") as target:
-            write_table(judged.where("size(rules) > 0"), f"{target}/quarantine")
-            write_table(judged.where("size(rules) = 0").drop("rules"), f"{target}/clean")
+        sorted_out = judged.withColumn("table", F.expr("if(size(rules) = 0, 'clean', 'quarantine')"))
+        stored = write_divided(sorted_out, f"{out}/establishment_validation", "table", ["clean", "quarantine"])
+        judged = stored["quarantine"]
     # For a plain explode, Spark would test every rule once more just to skip the rows without any.
     return judged.select("row_id", F.explode_outer("rules").alias("rule")).where(F.isnotnull("rule"))
 

@@ -33,34 +33,27 @@ def expected_dump_files(spark: SparkSession, tables: str) -> DataFrame:
 def dump_completeness(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Per kind of dump file, whether the loaded data is of the publisher's newest month and complete.
 
-    With ``out``, the job logs a line per category and writes the CSV tables ``dump_completeness`` and
-    ``files_to_fetch``.
+    The job logs a line per category, which names the files still to be fetched. It writes the CSV tables
+    ``dump_completeness`` and ``files_to_fetch``.
     """
-    source = Tables(spark, tables)
-    if not out:
-        return _completeness(source).drop("to_fetch")
-    status = report_completeness(source)
-    write_csv(status.drop("to_fetch"), f"{out}/dump_completeness", ["category"])
-    to_fetch = status.select("category", F.explode("to_fetch").alias("file_name"))
-    write_csv(to_fetch, f"{out}/files_to_fetch", ["file_name"])
-    return status.drop("to_fetch")
-
-
-def report_completeness(source: Tables) -> DataFrame:
-    """Log each category's status and the files still to be fetched, and return the seven rows."""
-    status = materialize(_completeness(source))
-    for row in status.collect():
+    categories = _completeness(Tables(spark, tables)).toArrow()
+    for row in categories.to_pylist():
         log.log(
-            logging.INFO if row.status == "complete" else logging.WARNING,
+            logging.INFO if row["status"] == "complete" else logging.WARNING,
             "%s is %s: %d rows of month %s loaded, month %s published, still to fetch: %s",
-            row.category,
-            row.status,
-            row.n_rows,
-            row.local_month or "unknown",
-            row.mirror_month or "unknown",
-            ", ".join(row.to_fetch or ["nothing"]),
+            row["category"],
+            row["status"],
+            row["n_rows"],
+            row["local_month"] or "unknown",
+            row["mirror_month"] or "unknown",
+            ", ".join(row["to_fetch"] or ["nothing"]),
         )
-    return status
+    status = spark.createDataFrame(categories)
+    if out:
+        write_csv(status.drop("to_fetch"), f"{out}/dump_completeness", ["category"])
+        to_fetch = status.select("category", F.explode("to_fetch").alias("file_name"))
+        write_csv(to_fetch, f"{out}/files_to_fetch", ["file_name"])
+    return status.drop("to_fetch")
 
 
 def _loaded_files(source: Tables) -> DataFrame:

@@ -154,6 +154,8 @@ class _Load:
 
     def store(self, records: DataFrame, out: str, table: str) -> DataFrame:
         """Write the table and its broken lines, unless that would drop files of a month that is stored already."""
+        if not self.file_names:
+            raise FileNotFoundError(f"The dump lines have no file for the table {table}.")
         target = Tables(records.sparkSession, out)
         if lacking := _file_names(rows_of_months(target.or_empty(table), self.months)) - self.file_names:
             raise ValueError(f"A month is replaced as a whole, but this load lacks {', '.join(sorted(lacking))}.")

@@ -17,7 +17,7 @@ from firmatlas.operators.establishments import segment_stage
 from firmatlas.operators.features import list_features
 from firmatlas.operators.geocache import addressed_rows
 from firmatlas.operators.partners import enrichment_records, for_enrichment
-from firmatlas.plans.dumps.inventory import report_completeness
+from firmatlas.plans.dumps.inventory import dump_completeness
 from firmatlas.plans.geocoding.cache import Geocache
 from firmatlas.plans.stages.enrichment import enrich, link, require_roles
 from firmatlas.plans.stages.selection import DEFAULT_CITIES, DEFAULT_UF, active_by_city
@@ -55,7 +55,7 @@ def registry_to_map(
     """
     run = Run(Tables(spark, tables), out, cities, uf, codes, keep_unlocated, max_lookups, reset_cache)
     if out:
-        report_completeness(run.source)
+        dump_completeness(spark, tables)
     return run.features()
 
 

@@ -12,7 +12,10 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # ICU builds its case tables for several seconds in every JVM; Java's own are ready at once.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # Recording the Python call site of every column expression slows down building wide plans.
+    # The stages of a run share much generated code, but more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Wide plans are slow to build if every expression records its call site and every step is pretty-printed.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

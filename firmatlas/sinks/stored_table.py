@@ -52,11 +52,18 @@ class StoredTable:
         A first pass over only the key and order columns finds the folders in which a row loses. Only
         those are rewritten.
         """
-        state = self._state()
-        outdated = self._outdated_folders(state, rows, keys, order)
-        kept = [folder for folder in state["folders"] if folder not in outdated]
-        merged = rows.unionByName(self._read(state, outdated)) if outdated else rows
-        self._commit(state, kept, self._unknown(keep_first(merged, keys, order), state, kept, keys))
+        state, rows = self._state(), keep_first(rows, keys, order)
+        if not state["folders"]:
+            self._commit(state, [], rows)
+            return
+        rows.persist()
+        try:
+            outdated = self._outdated_folders(state, rows, keys, order)
+            kept = [folder for folder in state["folders"] if folder not in outdated]
+            merged = keep_first(rows.unionByName(self._read(state, outdated)), keys, order) if outdated else rows
+            self._commit(state, kept, self._unknown(merged, state, kept, keys))
+        finally:
+            rows.unpersist()
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier states and of stopped writes."""
@@ -81,8 +88,6 @@ class StoredTable:
     def _outdated_folders(
         self, state: dict, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
     ) -> list[str]:
-        if not state["folders"]:
-            return []
         folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
         stored = self._read(state, state["folders"]).withColumn("_folder", folder)
         contenders = stored.unionByName(rows, allowMissingColumns=True)
