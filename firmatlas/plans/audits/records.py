@@ -7,7 +7,7 @@ from firmatlas.functions.activities import CODE
 from firmatlas.functions.registry import as_date, check_digits_hold, full_cnpj
 from firmatlas.functions.text import digits, has_form, or_empty
 from firmatlas.layouts import NUMBER_FIELDS
-from firmatlas.sinks.tables import write_divided
+from firmatlas.sinks.tables import replacing, write_table
 from firmatlas.sources.tables import Tables
 
 # The columns that the stages need of every establishment.
@@ -23,13 +23,16 @@ def establishment_validation(spark: SparkSession, tables: str, out: str | None =
     The job divides the records between the tables ``establishment_validation/clean`` and
     ``establishment_validation/quarantine``, where they carry their ``rules``. Both are replaced together.
     """
-    judged = _with_broken_rules(Tables(spark, tables)["estabelecimentos"])
-    if out:
-        sorted_out = judged.withColumn("table", F.expr("if(size(rules) = 0, 'clean', 'quarantine')"))
-        stored = write_divided(sorted_out, f"{out}/establishment_validation", "table", ["clean", "quarantine"])
-        judged = stored["quarantine"]
-    # For a plain explode, Spark would test every rule once more just to skip the rows without any.
-    return judged.select("row_id", F.explode_outer("rules").alias("rule")).where(F.isnotnull("rule"))
+    establishments = Tables(spark, tables)["estabelecimentos"]
+    # An outer explode keeps Spark from copying all the rules into a filter and testing each record twice.
+    judged = _with_broken_rules(establishments).select("*", F.posexplode_outer("rules").alias("place", "rule"))
+    if not out:
+        return judged.where(F.isnotnull("rule")).select("row_id", "rule")
+    folder = f"{out}/establishment_validation"
+    with replacing(spark, folder) as target:
+        write_table(judged.where("place = 0").drop("place", "rule"), f"{target}/quarantine")
+        write_table(judged.where(F.isnull("rule")).select(establishments.columns), f"{target}/clean")
+    return spark.read.parquet(f"{folder}/quarantine").select("row_id", F.explode("rules").alias("rule"))
 
 
 def row_width_profile(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """All five stages as one run that can be stopped and started again."""
 
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas import files
-from firmatlas.functions.activities import TECHNOLOGY, Codes
+from firmatlas.functions.activities import TECHNOLOGY, Codes, parse_codes
 from firmatlas.functions.registry import full_cnpj
 from firmatlas.layouts import CONTACT_COLUMNS
 from firmatlas.operators.columns import union_all
@@ -25,10 +26,12 @@ from firmatlas.scratch import materialize
 from firmatlas.sinks.map_documents import read_map_features, read_map_meta, write_map_document
 from firmatlas.sinks.tables import write_table
 from firmatlas.sources.tables import Tables
+from firmatlas.sources.user_tables import read_stage_table
 
 log = logging.getLogger(__name__)
 
 STAGES = ("active_by_city", "segment_by_activity", "enrich_with_companies", "link_partners", "registry_to_map")
+SELECTION_NOTE = "selection.json"
 
 # Stored outputs of the first two stages are reused only if they have these columns.
 REQUIRED_CONTACTS = ("email", "telefone_1_full", "telefone_2_full", "telefones_norm")
@@ -49,9 +52,9 @@ def registry_to_map(
     """The whole run: map the chosen cities' active establishments of a segment, with companies and partners.
 
     With ``out``, the job first reports whether the dumps are complete. It stores each stage under its name
-    and skips those that an earlier run finished, so other cities or codes need another folder. It saves the
-    geocache with its logs and writes the map document ``registry_to_map``. New addresses are looked up in
-    the first of the cities, at most ``max_lookups`` of them.
+    and skips those that an earlier run finished, so it refuses a folder of other cities or codes. It saves the
+    geocache with its logs and writes the map document ``registry_to_map``, anew if an option asks for another.
+    New addresses are looked up in the first of the cities, at most ``max_lookups`` of them.
     """
     run = Run(Tables(spark, tables), out, cities, uf, codes, keep_unlocated, max_lookups, reset_cache)
     if out:
@@ -133,14 +136,15 @@ class Run:
             enriched = materialize(for_enrichment(enrich(self.source, segment)))
             return self._build_map(segment, materialize(for_enrichment(link(self.source, enriched))))
         require_roles(self.source)
+        self._require_same_selection()
         sites = self._stored(STAGES[0], self._sites, REQUIRED_CONTACTS)
+        self._record_selection()
         segment = self._stored(STAGES[1], lambda: segment_stage(sites, self.codes), REQUIRED_CONTACTS)
         enriched = self._stored(STAGES[2], lambda: enrich(self.source, segment))
         linked = self._stored(STAGES[3], lambda: link(self.source, enriched))
-        path = self._path(STAGES[4])
-        if self._must_build(STAGES[4], finished=read_map_meta(self.source.spark, path) is not None):
+        if self._must_build(STAGES[4], finished=self._has_map()):
             self._build_map(segment, linked)
-        return read_map_features(self.source.spark, path)
+        return read_map_features(self.source.spark, self._path(STAGES[4]))
 
     def report(self) -> DataFrame:
         n_rows = {name: rows.count() for name, rows in self.outputs.items()}
@@ -155,6 +159,26 @@ class Run:
     def _path(self, stage: str) -> str:
         return f"{self.out}/{stage}"
 
+    def _selection(self) -> str:
+        chosen = {"cities": list(self.cities), "uf": self.uf, "codes": parse_codes(self.codes)}
+        return json.dumps(chosen, ensure_ascii=False)
+
+    def _require_same_selection(self) -> None:
+        spark, note = self.source.spark, self._path(SELECTION_NOTE)
+        if files.exists(spark, note) and (earlier := files.read_text(spark, note)) != self._selection():
+            raise ValueError(f"{self.out} holds the stages of {earlier}. Choose another output folder.")
+
+    def _record_selection(self) -> None:
+        if not files.exists(self.source.spark, self._path(SELECTION_NOTE)):
+            files.write_text(self.source.spark, self._path(SELECTION_NOTE), self._selection())
+
+    def _map_options(self) -> dict:
+        return {"keep_unlocated": self.keep_unlocated, "max_lookups": self.max_lookups}
+
+    def _has_map(self) -> bool:
+        meta = read_map_meta(self.source.spark, self._path(STAGES[4]))
+        return meta is not None and meta.get("options") == self._map_options() and not self.reset_cache
+
     def _sites(self) -> DataFrame:
         spark, tables = self.source.spark, self.source.folder
         return active_by_city(spark, tables, cities=self.cities, uf=self.uf, require_city=bool(self.out))
@@ -167,7 +191,7 @@ class Run:
     def _stored(self, stage: str, build: Callable[[], DataFrame], required: Sequence[str] = ()) -> DataFrame:
         """A stage's stored output, built first unless it is finished and has the required columns."""
         spark, path = self.source.spark, self._path(stage)
-        stored = spark.read.parquet(path) if files.is_finished(spark, path) else None
+        stored = read_stage_table(spark, path) if files.is_finished(spark, path) else None
         columns = [] if stored is None else [name.lower() for name in stored.columns]
         if self._must_build(stage, finished=stored is not None and set(required) <= set(columns)):
             self.outputs[stage] = write_table(build(), path)
@@ -189,6 +213,7 @@ class Run:
                 "geocache": cache.saved.path,
                 "city_hint": self.cities[0],
                 "uf_hint": self.uf,
+                "options": self._map_options(),
                 "count_input": rows.count(),
             }
             write_map_document(features, self._path(STAGES[4]), meta)

@@ -78,20 +78,6 @@ def write_months(rows: DataFrame, path: str, months: Sequence[str], partition_by
     return _stored(rows, path, [f"{path}/{folder}" for folder in folders], ["month", *partition_by])
 
 
-def write_divided(rows: DataFrame, path: str, column: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    """In one pass, replace the tables ``<path>/<name>`` by the rows whose column has that name; return them."""
-    spark, kept = rows.sparkSession, rows.drop(column)
-    with replacing(spark, path) as target:
-        n_rows = save(rows, target, partition_by=[column])
-        for name in names:
-            if files.exists(spark, f"{target}/{column}={name}"):
-                files.rename(spark, f"{target}/{column}={name}", f"{target}/{name}")
-            else:
-                save(kept.limit(0), f"{target}/{name}")
-    log.info("Wrote %d rows to %s (%s)", n_rows, path, ", ".join(names))
-    return {name: spark.read.schema(kept.schema).parquet(f"{path}/{name}") for name in names}
-
-
 def write_csv(rows: DataFrame, path: str, order: Sequence[ColumnOrName] = ()) -> int:
     """Replace a UTF-8 CSV table and return its row count.
 

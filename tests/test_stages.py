@@ -2,6 +2,7 @@
 
 import json
 import logging
+import shutil
 from pathlib import Path
 
 import pytest
@@ -175,6 +176,20 @@ def test_a_finished_run_is_left_alone(spark, odd_tables, finished_run):
     assert file_states(out) == before
 
 
+def test_stages_of_another_selection_are_not_reused(spark, odd_tables, finished_run):
+    with pytest.raises(ValueError, match="another output folder"):
+        jobs.resume_run(spark, odd_tables, str(finished_run[0]), codes="6201501")
+
+
+def test_another_map_option_redoes_only_the_map(spark, odd_tables, finished_run, out):
+    shutil.copytree(finished_run[0], out)
+    # A stage that was run on its own has stored CSV, which serves as well.
+    jobs.segment_by_activity(spark, odd_tables, out, stage=f"{out}/{STAGES[0]}")
+    report = jobs.resume_run(spark, odd_tables, out, keep_unlocated=True).orderBy("stage").collect()
+    assert [row.action for row in report] == ["skipped"] * 4 + ["rebuilt"]
+    assert report[4].n_rows > finished_run[1].num_rows
+
+
 def test_a_stopped_run_rebuilds_only_what_is_unusable(spark, odd_tables, finished_run, out):
     whole = {name: spark.read.parquet(f"{finished_run[0]}/{name}") for name in STAGES[:4]}
     whole[STAGES[0]].withColumnRenamed("email", "EMAIL").write.parquet(f"{out}/{STAGES[0]}")
