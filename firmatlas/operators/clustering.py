@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmatlas.functions.geo import cells_within
 from firmatlas.operators.columns import union_all
 from firmatlas.operators.graphs import connected_components
 from firmatlas.operators.joins import join_to_one
@@ -87,11 +88,6 @@ def leader_clusters(points: DataFrame, name: str, radius: float, nominees_per_ce
     return union_all(attached)
 
 
-def cells_within(position: Column, reach: float, side: float) -> Column:
-    """One row per grid cell along an axis that lies within reach of the position."""
-    return F.explode(F.sequence(F.floor((position - reach) / side), F.floor((position + reach) / side)))
-
-
 def _elect_leaders(points: DataFrame, name: str, radius: float, nominees_per_cell: int) -> DataFrame:
     cells = {f"cell_{axis}": F.floor(F.col(axis) / (radius * CELL_IN_RADII)) for axis in "xy"}
     standing = points.select(F.col(name).alias("leader"), "x", "y")

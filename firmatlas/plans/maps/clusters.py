@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.geo import mercator_pixels
+from firmatlas.operators.boxes import with_containing_boxes
 from firmatlas.operators.clustering import dense_areas, grid_clusters, leader_clusters
 from firmatlas.operators.geocache import cached_points
 from firmatlas.operators.geocoding import city_bounds
 from firmatlas.operators.joins import join_to_one
-from firmatlas.operators.spatial import with_containing_boxes
 from firmatlas.sinks.tables import write_table
 from firmatlas.sources.tables import Tables
 from firmatlas.sources.user_tables import read_geocache

@@ -13,6 +13,7 @@ from firmatlas.operators.features import LOCATED
 from firmatlas.operators.geocache import cached_points, numeric_entries
 from firmatlas.operators.joins import join_many_to_many, join_to_one
 from firmatlas.operators.lookups import code_list, decode
+from firmatlas.operators.nearest import nearest_of_another_group
 from firmatlas.operators.partners import NAME, partner_counts
 from firmatlas.operators.snapshots import (
     active_establishments,
@@ -21,7 +22,6 @@ from firmatlas.operators.snapshots import (
     dump_months,
     with_company,
 )
-from firmatlas.operators.spatial import nearest_of_another_group
 from firmatlas.scratch import materialize
 from firmatlas.sinks.map_documents import write_map_document
 from firmatlas.sinks.tables import write_months, write_table

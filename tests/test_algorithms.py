@@ -12,9 +12,9 @@ from firmatlas import jobs
 from firmatlas.operators.clustering import leader_clusters
 from firmatlas.operators.graphs import connected_components, shortest_paths
 from firmatlas.operators.grouping import exact_median
+from firmatlas.operators.nearest import nearest_of_another_group
 from firmatlas.operators.ranking import first_rows
 from firmatlas.operators.similarity import similar_names
-from firmatlas.operators.spatial import nearest_of_another_group
 from firmatlas.statements import statement
 from tests.support import assert_same_rows, rows_of, run_sql, write_tables
 
