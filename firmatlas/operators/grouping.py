@@ -42,6 +42,8 @@ def gather_cell_values(
     values = (
         rows.select(key, order, F.posexplode_outer(cells).alias("source", "cell"))
         .select(key, order, "source", F.posexplode_outer("cell").alias("place", "value"))
+        # One empty cell is enough to keep a key in the result.
+        .where("value IS NOT NULL OR ifnull(source, 0) = 0")
         .groupBy(key, F.get(list_names, "source").alias("list"), "value")
         .agg(F.min(F.struct("source", order, "place")).alias("first_seen"))
     )

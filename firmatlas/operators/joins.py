@@ -33,7 +33,7 @@ def join_many_to_many(
 ) -> DataFrame:
     """An inner join whose output for one key may be far larger than its input.
 
-    Spark judges skew by input bytes and would leave such a key to one task. Here the key's pairs are cut into
+    Spark measures skew by input bytes and would leave such a key to one task. Here the key's pairs are cut into
     a grid: each side's rows are dealt out in portions, and copied once per portion of the other side. Finding
     such keys takes an extra pass over both sides, or over the cheaper tables that they are ``sized_like``.
     """

@@ -53,9 +53,15 @@ class Geocache:
         else:
             self.rows = read_geocache(spark, path) if path else source.or_empty("geocache")
 
-    def resolve(self, addresses: DataFrame) -> DataFrame:
-        """Look the addresses up. With an output folder, also write the logs and report the counts."""
-        resolved = resolve_addresses(addresses, self._answers(addresses), self.source.or_empty("city_boxes"))
+    def resolve(self, addresses: DataFrame, places: DataFrame | None = None) -> DataFrame:
+        """Look the addresses up. With an output folder, also write the logs and report the counts.
+
+        If they all lie in a few ``places`` (``city``, ``uf``), the replies for other places are passed over.
+        """
+        answers = self._answers(addresses).fillna("", ["city", "uf"])
+        if places is not None:
+            answers = keep_matching(answers, places, ["city", "uf"])
+        resolved = resolve_addresses(addresses, answers, self.source.or_empty("city_boxes"))
         if self.out:
             resolved = materialize(resolved)
             n_found = write_csv(success_log(resolved), f"{self.out}/geocode_successes")
@@ -66,10 +72,12 @@ class Geocache:
     def refresh(self, rows: DataFrame, max_lookups: int | None = None, only_these: bool = False) -> DataFrame:
         """Look up the rows' unknown addresses, save the outcomes, and return the entries with ``is_new``.
 
-        ``only_these`` returns just the rows' own entries, which spares shuffling a large cache for few rows.
+        ``only_these`` returns just the rows' own entries. For few rows, that spares shuffling the whole cache
+        and all replies.
         """
         known = keep_matching(self.rows, rows, ["query"]) if only_these else self.rows
-        learned = self.resolve(pending_addresses(rows, known, limit=max_lookups)).select(GEOCACHE_FIELDS)
+        places = rows.withColumnRenamed("municipio", "city") if only_these else None
+        learned = self.resolve(pending_addresses(rows, known, limit=max_lookups), places).select(GEOCACHE_FIELDS)
         self.add(learned)
         earlier = cache_entries(known).withColumn("is_new", F.lit(False))
         return earlier.unionByName(learned.withColumn("is_new", F.lit(True)))

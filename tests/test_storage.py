@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from firmatlas import jobs
 from firmatlas.operators.map_documents import document_features
-from firmatlas.scratch import materialize
+from firmatlas.scratch import materialize, scratch_folder
 from firmatlas.sinks.stored_table import StoredTable
 from firmatlas.sinks.tables import write_csv, write_table
 from firmatlas.sources.user_tables import read_stage_table
@@ -61,6 +62,12 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in name for name in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_months_merge_in_any_order_and_only_once(spark, odd_tables, out):
     registry = StoredTable(spark, f"{out}/registry")
     for month in ("202509", "202507", "202509"):
