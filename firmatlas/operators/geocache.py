@@ -41,14 +41,14 @@ def addressed_rows(listed: DataFrame) -> DataFrame:
     return with_valid_cnpj(listed).withColumn("query", trimmed("endereco")).where("query != ''").fillna("")
 
 
-def distinct_addresses(rows: DataFrame, order: str = "row_id") -> DataFrame:
+def distinct_addresses(rows: DataFrame) -> DataFrame:
     """Per ``query`` of the ``addressed_rows``: where it is ``first_seen``, that row's place, and its row count."""
-    first = F.min(F.struct(F.col(order).alias("first_seen"), F.col("municipio").alias("city"), "uf"))
+    first = F.min(F.struct(F.col("row_id").alias("first_seen"), F.col("municipio").alias("city"), "uf"))
     grouped = rows.groupBy("query").agg(first.alias("first"), F.count("*").alias("n_rows"))
     return grouped.select("query", "first.*", "n_rows")
 
 
-def pending_addresses(rows: DataFrame, cache: DataFrame, order: str = "row_id", limit: int | None = None) -> DataFrame:
+def pending_addresses(rows: DataFrame, cache: DataFrame, limit: int | None = None) -> DataFrame:
     """The ``distinct_addresses`` that the cache doesn't know; with a limit, only the first seen."""
-    pending = distinct_addresses(rows, order).join(known_queries(cache), "query", "left_anti")
+    pending = distinct_addresses(rows).join(known_queries(cache), "query", "left_anti")
     return pending if limit is None else pending.orderBy("first_seen", "query").limit(limit)

@@ -48,19 +48,20 @@ class Geocache:
         self._continues = not reset and self.saved is not None and self.saved.exists()
         if self._continues:
             self.rows = read_geocache(spark, self.saved.path)
-        elif reset or (path and not files.exists(spark, path)):
+        elif reset or not files.exists(spark, path or source.path("geocache")):
+            log.warning("Starting from an empty geocache")
             self.rows = empty_table(spark, SCHEMAS["geocache"])
         else:
-            self.rows = read_geocache(spark, path) if path else source.or_empty("geocache")
+            self.rows = read_geocache(spark, path) if path else source["geocache"]
 
-    def resolve(self, addresses: DataFrame, places: DataFrame | None = None) -> DataFrame:
+    def resolve(self, addresses: DataFrame, town: tuple[str, str] | None = None) -> DataFrame:
         """Look the addresses up. With an output folder, also write the logs and report the counts.
 
-        If they all lie in a few ``places`` (``city``, ``uf``), the replies for other places are passed over.
+        If all of them are asked for in one ``town`` (city and state), only its replies are read.
         """
-        answers = self._answers(addresses).fillna("", ["city", "uf"])
-        if places is not None:
-            answers = keep_matching(answers, places, ["city", "uf"])
+        answers = self._answers(addresses)
+        if town:
+            answers = answers.where((F.col("city") == town[0]) & (F.col("uf") == town[1]))
         resolved = resolve_addresses(addresses, answers, self.source.or_empty("city_boxes"))
         if self.out:
             resolved = materialize(resolved)
@@ -69,15 +70,15 @@ class Geocache:
             log.info("Looked up %d addresses: %d found, %d failed", n_found + n_failed, n_found, n_failed)
         return resolved
 
-    def refresh(self, rows: DataFrame, max_lookups: int | None = None, only_these: bool = False) -> DataFrame:
+    def refresh(
+        self, rows: DataFrame, max_lookups: int | None = None, town: tuple[str, str] | None = None
+    ) -> DataFrame:
         """Look up the rows' unknown addresses, save the outcomes, and return the entries with ``is_new``.
 
-        ``only_these`` returns just the rows' own entries. For few rows, that spares shuffling the whole cache
-        and all replies.
+        For the rows of one ``town`` only their own entries are returned, which spares shuffling the whole cache.
         """
-        known = keep_matching(self.rows, rows, ["query"]) if only_these else self.rows
-        places = rows.withColumnRenamed("municipio", "city") if only_these else None
-        learned = self.resolve(pending_addresses(rows, known, limit=max_lookups), places).select(GEOCACHE_FIELDS)
+        known = keep_matching(self.rows, rows, ["query"]) if town else self.rows
+        learned = self.resolve(pending_addresses(rows, known, max_lookups), town).select(GEOCACHE_FIELDS)
         self.add(learned)
         earlier = cache_entries(known).withColumn("is_new", F.lit(False))
         return earlier.unionByName(learned.withColumn("is_new", F.lit(True)))

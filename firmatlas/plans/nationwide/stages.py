@@ -22,6 +22,7 @@ from firmatlas.operators.snapshots import (
     dump_months,
     with_company,
 )
+from firmatlas.plans.geocoding.cache import Geocache
 from firmatlas.scratch import materialize
 from firmatlas.sinks.map_documents import write_map_document
 from firmatlas.sinks.tables import write_months, write_table
@@ -55,7 +56,7 @@ def segment_nationwide(spark: SparkSession, tables: str, *, codes: Codes = SOFTW
 
 
 def national_segment_map(
-    spark: SparkSession, tables: str, out: str | None = None, *, codes: Codes = TECHNOLOGY
+    spark: SparkSession, tables: str, out: str | None = None, *, codes: Codes = TECHNOLOGY, cache: str | None = None
 ) -> DataFrame:
     """Map a segment in the whole country, with company data on every branch and cached coordinates only.
 
@@ -69,7 +70,7 @@ def national_segment_map(
         .join(partner_counts(source["socios"]).selectExpr("company", "int(n_socios) AS n_socios"), "company", "full")
     )
     enriched = join_to_one(cut_segment(_active_sites(source), codes).select(site), companies, ["company"])
-    features = join_to_one(enriched.fillna("").fillna(0), _points_by_address(source), ["endereco"])
+    features = join_to_one(enriched.fillna("").fillna(0), _points_by_address(source, cache), ["endereco"])
     features = features.select(*site, "razao_social", "porte", "capital_social", "n_socios", "latitude", "longitude")
     if out:
         features = materialize(features)
@@ -100,10 +101,10 @@ def link_partners_all_branches(spark: SparkSession, tables: str, out: str | None
     return write_table(pairs, f"{out}/link_partners_all_branches") if out else pairs
 
 
-def geocode_coverage(spark: SparkSession, tables: str) -> DataFrame:
+def geocode_coverage(spark: SparkSession, tables: str, *, cache: str | None = None) -> DataFrame:
     """Per city, how many active establishments the geocache can place and how many lookups remain."""
     source = Tables(spark, tables)
-    entries = numeric_entries(source["geocache"])
+    entries = numeric_entries(Geocache(source, path=cache).rows)
     outcomes = entries.select(F.col("query").alias("endereco"), on_the_map().alias("located"))
     addresses = _active_sites(source).groupBy("uf", "codigo_municipio", "endereco").agg(F.count("*").alias("n"))
     return join_to_one(addresses, outcomes, ["endereco"]).groupBy("uf", "codigo_municipio").agg(
@@ -117,12 +118,12 @@ def geocode_coverage(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def nearest_competitor(
-    spark: SparkSession, tables: str, *, codes: Codes = TECHNOLOGY, within_m: float = 1000.0
+    spark: SparkSession, tables: str, *, codes: Codes = TECHNOLOGY, cache: str | None = None, within_m: float = 1000.0
 ) -> DataFrame:
     """For each located establishment of a segment, the nearest one of another company within walking distance."""
     source = Tables(spark, tables)
     sites = cut_segment(_active_sites(source), codes).select("cnpj", "company", "endereco")
-    located = join_to_one(sites, _points_by_address(source), ["endereco"], "inner")
+    located = join_to_one(sites, _points_by_address(source, cache), ["endereco"], "inner")
     nearest = nearest_of_another_group(located, "cnpj", "company", within_m)
     return nearest.withColumnRenamed("neighbour", "neighbour_cnpj")
 
@@ -131,5 +132,5 @@ def _active_sites(source: Tables) -> DataFrame:
     return active_in_newest_dump(source["estabelecimentos"], source["municipios"])
 
 
-def _points_by_address(source: Tables) -> DataFrame:
-    return cached_points(source["geocache"]).withColumnRenamed("query", "endereco")
+def _points_by_address(source: Tables, cache: str | None) -> DataFrame:
+    return cached_points(Geocache(source, path=cache).rows).withColumnRenamed("query", "endereco")

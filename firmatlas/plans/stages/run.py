@@ -45,6 +45,7 @@ def registry_to_map(
     cities: Sequence[str] = DEFAULT_CITIES,
     uf: str = DEFAULT_UF,
     codes: Codes = TECHNOLOGY,
+    cache: str | None = None,
     keep_unlocated: bool = False,
     max_lookups: int | None = None,
     reset_cache: bool = False,
@@ -54,9 +55,10 @@ def registry_to_map(
     With ``out``, the job first reports whether the dumps are complete. It stores each stage under its name
     and skips those that an earlier run finished, so it refuses a folder of other cities or codes. It saves the
     geocache with its logs and writes the map document ``registry_to_map``, anew if an option asks for another.
-    New addresses are looked up in the first of the cities, at most ``max_lookups`` of them.
+    New addresses are looked up in the first of the cities, at most ``max_lookups`` of them. ``cache`` is a
+    geocache to start from instead of the table.
     """
-    run = Run(Tables(spark, tables), out, cities, uf, codes, keep_unlocated, max_lookups, reset_cache)
+    run = Run(Tables(spark, tables), out, cities, uf, codes, cache, keep_unlocated, max_lookups, reset_cache)
     if out:
         dump_completeness(spark, tables)
     return run.features()
@@ -70,6 +72,7 @@ def resume_run(
     cities: Sequence[str] = DEFAULT_CITIES,
     uf: str = DEFAULT_UF,
     codes: Codes = TECHNOLOGY,
+    cache: str | None = None,
     keep_unlocated: bool = False,
     max_lookups: int | None = None,
 ) -> DataFrame:
@@ -78,7 +81,7 @@ def resume_run(
     A stage is rebuilt if its output is missing, half-written or lacks the contact columns. That doesn't force
     the later stages.
     """
-    run = Run(Tables(spark, tables), out, cities, uf, codes, keep_unlocated, max_lookups)
+    run = Run(Tables(spark, tables), out, cities, uf, codes, cache, keep_unlocated, max_lookups)
     run.features()
     return run.report()
 
@@ -123,6 +126,7 @@ class Run:
     cities: Sequence[str] = DEFAULT_CITIES
     uf: str = DEFAULT_UF
     codes: Codes = TECHNOLOGY
+    cache: str | None = None
     keep_unlocated: bool = False
     max_lookups: int | None = None
     reset_cache: bool = False
@@ -203,8 +207,8 @@ class Run:
         """Stage 5. The segment is taken in the order of name and number when lookups are limited."""
         asked = {"municipio": F.lit(self.cities[0]), "uf": F.lit(self.uf), "row_id": F.struct("nome", "cnpj")}
         rows = addressed_rows(segment.withColumns(asked))
-        cache = Geocache(self.source, self.out, reset=self.reset_cache)
-        entries = cache.refresh(rows, self.max_lookups, only_these=True)
+        cache = Geocache(self.source, self.out, self.cache, self.reset_cache)
+        entries = cache.refresh(rows, self.max_lookups, town=(self.cities[0], self.uf))
         features = list_features(rows, entries, enrichment_records(linked), self.keep_unlocated).drop("row_id")
         if self.out:
             meta = {

@@ -63,6 +63,13 @@ def test_refreshes_go_on_from_the_saved_cache(spark, tables, out):
     assert ("Rua E",) not in rows_of(saved.read(), "query")
 
 
+def test_runs_in_other_folders_can_share_a_saved_cache(spark, tables, tmp_path, out):
+    jobs.geocache_refresh(spark, tables, out, max_lookups=1)
+    jobs.geocache_refresh(spark, tables, f"{tmp_path}/other", cache=f"{out}/geocache")
+    assert jobs.geocode_pending(spark, tables, cache=f"{out}/geocache").count() == 0
+    assert not (tmp_path / "other/geocache").exists()
+
+
 def test_without_any_replies_the_requests_are_written_and_nothing_is_cached(spark, tables, out):
     Path(tables, "geocoder_answers.parquet").unlink()
     with pytest.raises(FileNotFoundError, match="geocode_requests"):

@@ -70,6 +70,7 @@ def test_stage_one_filters_in_the_scan(spark, sample_tables, set_conf):
 @pytest.mark.parametrize(
     "job",
     [
+        jobs.registry_to_map,
         jobs.typed_registry_table,
         jobs.national_segment_map,
         jobs.link_partners_all_branches,
