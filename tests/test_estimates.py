@@ -114,6 +114,7 @@ def test_identities_join_variants_and_keep_strangers_apart(spark, tmp_path):
         jobs.learn_segment_from_name,
         jobs.map_marker_clusters,
         jobs.partner_identity_resolution,
+        jobs.viewer_documents,
     ],
 )
 def test_empty_tables_give_no_rows(spark, empty_tables, job):

@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from firmatlas import jobs
@@ -36,3 +37,9 @@ def test_job_matches_its_sql(request, results, name, tables):
             results[name, tables].result()
     else:
         assert_same_rows(results[name, tables].result(), run_sql(statement(name), request.getfixturevalue(tables)))
+
+
+@pytest.mark.parametrize("other", [{"a": [1]}, {"a": [1, 3]}, {"a": [1, 2, 2]}, {"a": [1.0, 2.0]}, {"b": [1, 2]}])
+def test_the_comparison_notices_any_difference(other):
+    with pytest.raises(AssertionError):
+        assert_same_rows(pa.table({"a": [2, 1]}), pa.table(other))
