@@ -36,6 +36,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system, unescaped, as Spark's readers and SQL take it."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a name that is still free."""
     system, old = _resolve(spark, source)

@@ -100,19 +100,24 @@ def _merge_within_tasks(edges: DataFrame, seed: int, edges_in_memory: int) -> Da
 
 
 def _roots(edges: pa.Table) -> pa.RecordBatch:
-    """Union-find over arrays. Nodes are numbered by rank, so each root is its tree's lowest-ranked node."""
+    """Each node with the lowest-ranked node that the edges connect it to."""
     ends = pa.concat_arrays(edges["node"].chunks + edges["other"].chunks).dictionary_encode()
     codes = ends.indices.to_numpy()
     ranks = np.empty(len(ends.dictionary), np.int64)
     ranks[codes] = np.concatenate([edges["node_rank"].to_numpy(), edges["other_rank"].to_numpy()])
     by_rank = np.argsort(ranks, kind="stable")
     one, other = np.argsort(by_rank)[codes].reshape(2, -1)
-    root = np.arange(len(by_rank))
+    nodes = ends.dictionary.take(by_rank)
+    return pa.record_batch({"node": nodes, "root": nodes.take(lowest_connected(one, other, len(nodes)))})
+
+
+def lowest_connected(one: np.ndarray, other: np.ndarray, n_nodes: int) -> np.ndarray:
+    """Union-find over arrays: for the nodes 0 to ``n_nodes - 1``, the lowest node that the edges connect each to."""
+    root = np.arange(n_nodes)
     while (apart := one != other).any():
         one, other = one[apart], other[apart]
         np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
         while not np.array_equal(higher := root[root], root):
             root = higher
         one, other = root[one], root[other]
-    nodes = ends.dictionary.take(by_rank)
-    return pa.record_batch({"node": nodes, "root": nodes.take(root)})
+    return root

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # At most this many keys are salted, which bounds the broadcast list of them. The rest join unsalted.
 MAX_SALTED_KEYS = 100_000
 PAIRS_PER_CELL = 50_000
+SALTS_PER_TASK = 8
 
 
 def join_to_one(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -23,6 +24,22 @@ def join_to_one(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: s
     return joined.drop("_spread")
 
 
+def join_to_one_salted(
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join rows to a table with one row per key, with every key's rows dealt out over the tasks.
+
+    Spark finds hot keys by their compressed bytes, and so overlooks those whose rows are narrow and alike. Here
+    each row gets a salt from its ``spread_by`` columns, and a key's details are copied once for each salt that
+    occurs with it. That needs no threshold and no list of hot keys, but reads ``rows`` twice.
+    """
+    n_salts = SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)))
+    in_use = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
+    copies = details.join(in_use, list(keys)).withColumn("_salt", F.explode("_salt"))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def keep_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``. Keys may be hot on both sides."""
     return join_to_one(rows, wanted.select(*keys).distinct(), keys, "left_semi")
