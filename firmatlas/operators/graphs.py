@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.operators.joins import join_many_to_many, join_to_one
+from firmatlas.operators.joins import join_many_to_many, join_to_one_salted
 from firmatlas.scratch import materialize, materialize_and_test
 
 EDGES_IN_MEMORY = 2_000_000
@@ -74,7 +74,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
 def _relabeled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their labels, where they have one."""
-    joined = join_to_one(rows, labels.toDF(column, "_label"), [column])
+    joined = join_to_one_salted(rows, labels.toDF(column, "_label"), [column], rows.columns)
     return joined.withColumn(column, F.ifnull("_label", column)).select(rows.columns)
 
 

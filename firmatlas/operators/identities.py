@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from firmatlas.functions.registry import PARTNER_KIND_CODES, company_number
 from firmatlas.functions.text import digits, folded, has_form, trimmed
 from firmatlas.operators.graphs import connected_components
-from firmatlas.operators.joins import join_to_one, keep_matching
+from firmatlas.operators.joins import join_to_one, join_to_one_salted, with_group_totals
 from firmatlas.operators.partners import NAME
 from firmatlas.operators.snapshots import with_month
 from firmatlas.scratch import materialize
@@ -32,12 +32,13 @@ def resolve_identities(partners: DataFrame) -> DataFrame:
     """
     mentions = materialize(_mentions(partners))
     variants = materialize(_variants(mentions))
-    people = join_to_one(variants, _merged_spellings(variants), ["spelling"])
+    people = join_to_one_salted(variants, _merged_spellings(variants), ["spelling"], _VARIANT)
     people = people.withColumn("person", F.ifnull("person", "spelling"))
     usual = F.min(F.struct(_is_abbreviated(), -F.col("count"), "known_name"))["known_name"]
-    identities = people.groupBy("person").agg(F.min("spelling").alias("first_spelling"), usual.alias("person_name"))
-    resolved = join_to_one(people.select(*_VARIANT, "person"), identities, ["person"], "inner")
-    return join_to_one(mentions, resolved, _VARIANT, "inner").select(
+    totals = F.min("spelling").alias("first_spelling"), usual.alias("person_name")
+    identified = with_group_totals(people, ["person"], _VARIANT, *totals)
+    resolved = identified.select(*_VARIANT, "first_spelling", "person_name")
+    return join_to_one_salted(mentions, materialize(resolved), _VARIANT, ["row_id"], "inner").select(
         "row_id", "company", "month", "name", "doc", F.md5("first_spelling").alias("person_id"), "person_name"
     )
 
@@ -60,9 +61,9 @@ def _variants(mentions: DataFrame) -> DataFrame:
     """Each variant's ``spelling``. A missing name or document is taken from the company's other rows if they agree."""
     counted = mentions.where("name != '' OR doc != ''").groupBy(_VARIANT).count()
     partial = counted.where("context != ''").withColumn("clue", F.concat("name", "doc"))
-    whole_rows = mentions.where("context = ''").selectExpr("company AS context", "name", "doc")
+    whole_rows = mentions.where("context = ''").selectExpr("company AS context", "name", "doc", "row_id")
     answers = (
-        keep_matching(whole_rows, partial, ["context"])
+        join_to_one_salted(whole_rows, partial.select("context").distinct(), ["context"], ["row_id"], "left_semi")
         .selectExpr("context", "stack(2, name, doc, doc, name) AS (clue, answer)")
         .groupBy("context", "clue")
         .agg(F.expr("if(min(answer) = max(answer), min(answer), NULL) AS answer"))

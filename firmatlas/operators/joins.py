@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# At most this many keys are salted, which bounds the broadcast list of them. The rest join unsalted.
-MAX_SALTED_KEYS = 100_000
+from firmatlas.scratch import materialize_and_measure
+
 PAIRS_PER_CELL = 50_000
+CELLS_PER_TASK = 100
 SALTS_PER_TASK = 8
 
 
@@ -31,39 +32,52 @@ def join_to_one_salted(
 
     Spark finds hot keys by their compressed bytes, and so overlooks those whose rows are narrow and alike. Here
     each row gets a salt from its ``spread_by`` columns, and a key's details are copied once for each salt that
-    occurs with it. That needs no threshold and no list of hot keys, but reads ``rows`` twice.
+    occurs with it. That needs no threshold and no list of hot keys, but reads ``rows`` twice. Details that Spark
+    knows to be small enough to broadcast need none of this.
     """
-    n_salts = SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)))
+    if _fits_broadcast(details):
+        return rows.join(details, list(keys), how)
+    salted = _salted(rows, spread_by)
     in_use = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
     copies = details.join(in_use, list(keys)).withColumn("_salt", F.explode("_salt"))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], *totals: Column) -> DataFrame:
+    """Add aggregates over each key's rows, as a window would, but salted like ``join_to_one_salted``.
+
+    Rows with a null key are left out.
+    """
+    salted = _salted(rows, spread_by)
+    groups = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"), *totals)
+    return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
+
+
+def salt(spark: SparkSession, *spread_by: str) -> Column:
+    """A number that deals the rows of any one key out over all tasks."""
+    return F.pmod(F.xxhash64(*spread_by), F.lit(SALTS_PER_TASK * _n_tasks(spark)))
+
+
 def keep_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``. Keys may be hot on both sides."""
     return join_to_one(rows, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
-def join_many_to_many(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], sized_like: tuple[DataFrame, DataFrame] | None = None
-) -> DataFrame:
+def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join whose output for one key may be far larger than its input.
 
     Spark measures skew by input bytes and would leave such a key to one task. Here the key's pairs are cut into
     a grid: each side's rows are dealt out in portions, and copied once per portion of the other side. Finding
-    such keys takes an extra pass over both sides, or over the cheaper tables that they are ``sized_like``.
+    such keys takes an extra pass over both sides. Their grids are a stored table, however many there are, and the
+    number of tasks follows the number of pairs.
     """
-    spark = left.sparkSession
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    grids = _grids(*(sized_like or (left, right)), keys, n_tasks).toArrow()
-    if grids.num_rows == 0:
-        return left.join(right, list(keys))
-    crowded = F.broadcast(spark.createDataFrame(grids))
+    all_cells = F.expr("sum(_left_portions * _right_portions)")
+    crowded, n_cells = materialize_and_measure(_grids(left, right, keys), all_cells)
+    n_tasks = max(_n_tasks(left.sparkSession), (n_cells or 0) // CELLS_PER_TASK)
 
     def on_grid(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            rows.join(crowded, list(keys), "left")
+            join_to_one_salted(rows, crowded, keys, rows.columns)
             .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.expr(f"ifnull({own}_portions, 1)")))
             .withColumn(other, F.expr(f"explode(sequence(0, ifnull({other}_portions, 1) - 1))"))
             .drop("_left_portions", "_right_portions")
@@ -84,16 +98,29 @@ def checked_unique(rows: DataFrame, keys: Sequence[str], what: str) -> DataFrame
     return counted.where(F.isnull(F.assert_true(F.col("_copies") == 1, message))).drop("_copies")
 
 
-def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:
-    """The keys with the most pairs, and into how many portions each side of them is cut."""
+def _n_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_salt", salt(rows.sparkSession, *spread_by))
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """The same test of the estimated size against the session's threshold by which Spark plans a join."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with many pairs, and into how many portions each side of them is cut."""
     sides = left.selectExpr(*keys, "true AS is_left").unionByName(right.selectExpr(*keys, "false AS is_left"))
     sizes = sides.groupBy(*keys).agg(
         F.expr("greatest(count_if(is_left), 1D) AS n_left"), F.expr("greatest(count_if(NOT is_left), 1D) AS n_right")
     )
-    n_pairs = F.expr("n_left * n_right")
-    crowded = sizes.where(n_pairs > PAIRS_PER_CELL).orderBy(n_pairs.desc()).limit(MAX_SALTED_KEYS)
-    # Square cells need the fewest copies, and a few per task are enough to even the tasks out.
-    return crowded.withColumn("n_cells", F.least(n_pairs / PAIRS_PER_CELL, F.lit(8 * n_tasks))).selectExpr(
+    crowded = sizes.withColumn("n_cells", F.expr(f"n_left * n_right / {PAIRS_PER_CELL}")).where("n_cells > 1")
+    # Square cells need the fewest copies.
+    return crowded.selectExpr(
         *keys,
         "ceil(least(n_cells, sqrt(n_cells * n_left / n_right))) AS _left_portions",
         "ceil(least(n_cells, sqrt(n_cells * n_right / n_left))) AS _right_portions",

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.functions.text import fold_text, folded, or_empty, trimmed
+from firmatlas.operators.columns import present
+from firmatlas.operators.joins import join_to_one_salted
 from firmatlas.operators.ranking import keep_last
 
 
@@ -14,20 +16,23 @@ def first_file(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("source_file") == rows.agg(F.min("source_file")).scalar())
 
 
-def code_list(code_lists: DataFrame, category: str, first_file_only: bool = False, trim: bool = True) -> DataFrame:
-    """One ``text`` per trimmed ``code`` of a category; of repeated codes the last one read wins."""
+def code_list(
+    code_lists: DataFrame, category: str, first_file_only: bool = False, trim: bool = True, within: Sequence[str] = ()
+) -> DataFrame:
+    """One ``text`` per trimmed ``code`` of a category and values of ``within``; the last one read wins."""
     rows = code_lists.where(F.col("source_file").contains(category))
     entries = (first_file(rows) if first_file_only else rows).select(
-        "row_id", trimmed("codigo").alias("code"), (trimmed if trim else or_empty)("descricao").alias("text")
+        *within, "row_id", trimmed("codigo").alias("code"), (trimmed if trim else or_empty)("descricao").alias("text")
     )
-    return entries.groupBy("code").agg(F.max_by("text", "row_id").alias("text"))
+    return entries.groupBy(*within, "code").agg(F.max_by("text", "row_id").alias("text"))
 
 
 def decode(rows: DataFrame, code: str, lookup: DataFrame | None, into: str) -> DataFrame:
-    """Add a column with the text of the trimmed code; '' if the lookup lacks it or there is no lookup."""
+    """Add a column with the text of the trimmed code; '' if the ``code_list`` lacks it or there is none."""
     if lookup is None:
         return rows.withColumn(into, F.lit(""))
-    joined = rows.withColumn("_code", trimmed(code)).join(lookup.toDF("_code", into), "_code", "left")
+    keys, spread_by = [*lookup.columns[:-2], "_code"], present(rows, ["row_id"]) or rows.columns
+    joined = join_to_one_salted(rows.withColumn("_code", trimmed(code)), lookup.toDF(*keys, into), keys, spread_by)
     return joined.drop("_code").fillna("", [into])
 
 

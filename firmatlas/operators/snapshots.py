@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firmatlas.functions.dump_names import file_month
 from firmatlas.functions.registry import company_number, full_cnpj, is_active
 from firmatlas.functions.text import or_empty
-from firmatlas.operators.joins import join_to_one
+from firmatlas.operators.joins import with_group_totals
 from firmatlas.operators.ranking import keep_first
 
 
@@ -76,8 +76,8 @@ def current_companies(companies: DataFrame) -> DataFrame:
 def current_partners(partners: DataFrame) -> DataFrame:
     """All of a ``company``'s partner rows in the latest dump that has any, without nulls.
 
-    A window would put all of a cooperative's members into one task; joining the month back does not.
+    A window would put all of a cooperative's members into one task; a salted join of the month does not.
     """
     rows = with_company(partners).withColumn("_edition", month_number())
-    latest = rows.groupBy("company").agg(F.max("_edition").alias("_edition"))
-    return join_to_one(rows, latest, ["company", "_edition"], "left_semi").drop("_edition").fillna("")
+    dated = with_group_totals(rows, ["company"], ["row_id"], F.max("_edition").alias("_latest"))
+    return dated.where("_edition = _latest").drop("_edition", "_latest").fillna("")

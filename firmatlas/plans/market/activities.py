@@ -12,8 +12,7 @@ from firmatlas.operators.snapshots import active_establishments
 from firmatlas.scratch import materialize
 from firmatlas.sources.tables import Tables
 
-# The pairs of a longer list of codes are shared out over the tasks.
-LONG_LIST = 256
+CODES_PER_BLOCK = 128
 
 
 def top_activities(spark: SparkSession, tables: str, *, top: int = 5) -> DataFrame:
@@ -38,21 +37,23 @@ def activity_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """How often two activity codes are declared together, and the ``lift`` over chance, to help define segments.
 
     Equal sets of codes are counted before their pairs are spelled out, so a chain's branches cost one set.
+    Each set is cut into blocks, and its pairs of blocks are shared out, so a very long one keeps all tasks busy.
     """
     sites = active_establishments(Tables(spark, tables)["estabelecimentos"])
     counted_sets = sites.groupBy(declared_codes().alias("codes")).agg(F.count("*").alias("n"))
     sets = materialize(counted_sets).where("size(codes) > 0")
     singles = sets.select(F.explode("codes").alias("code"), "n").groupBy("code").agg(F.sum("n"))
 
-    def with_later_codes(rows: DataFrame) -> DataFrame:
-        heads = rows.select("*", F.posexplode("codes").alias("place", "code_a"))
-        return heads.selectExpr("code_a", "slice(codes, place + 2, size(codes)) AS later", "n")
-
-    is_long = F.size("codes") > LONG_LIST
+    step, n_tasks = CODES_PER_BLOCK, int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = (
-        with_later_codes(sets.where(~is_long))
-        .unionByName(with_later_codes(sets.where(is_long)).repartition("code_a"))
-        .select("code_a", F.explode("later").alias("code_b"), "n")
+        sets.where("size(codes) > 1")
+        .withColumn("first", F.expr(f"explode(sequence(1, size(codes), {step}))"))
+        .withColumn("second", F.expr(f"explode(sequence(first, size(codes), {step}))"))
+        .selectExpr(f"slice(codes, first, {step}) AS lower", f"slice(codes, second, {step}) AS upper", "n")
+        .repartition(n_tasks, "lower", "upper")
+        .select(F.explode("lower").alias("code_a"), "upper", "n")
+        .select("code_a", F.explode("upper").alias("code_b"), "n")
+        .where("code_a < code_b")
         .groupBy("code_a", "code_b")
         .agg(F.sum("n").alias("n_both"))
     )

@@ -8,14 +8,9 @@ from firmatlas.functions.registry import as_amount, as_date, is_closed, partner_
 from firmatlas.functions.text import trimmed
 from firmatlas.layouts import COUNTRIES
 from firmatlas.operators.grouping import total_amount
-from firmatlas.operators.joins import join_to_one, keep_matching
+from firmatlas.operators.joins import join_to_one
 from firmatlas.operators.lookups import code_list, decode
-from firmatlas.operators.snapshots import (
-    active_establishments,
-    current_companies,
-    current_establishments,
-    current_partners,
-)
+from firmatlas.operators.snapshots import active_establishments, current_companies, current_establishments, with_company
 from firmatlas.sources.tables import Tables
 
 
@@ -79,12 +74,22 @@ def segment_concentration(spark: SparkSession, tables: str, *, codes: Codes = TE
 
 
 def segment_partner_profile(spark: SparkSession, tables: str, *, codes: Codes = TECHNOLOGY) -> DataFrame:
-    """Who owns a segment: its companies' current partners by kind, country and age band."""
+    """Who owns a segment: its companies' current partners by kind, country and age band.
+
+    Partners are counted before they are joined, so a cooperative has hardly more rows there than another company.
+    """
     source = Tables(spark, tables)
     sites = active_establishments(source["estabelecimentos"]).where(in_segment(codes))
-    partners = keep_matching(current_partners(source["socios"]), sites, ["company"])
+    profile = ["kind", "country", "age_band"]
+    counted = (
+        decode(with_company(source["socios"]), "cod_pais", code_list(source["code_lists"], COUNTRIES), "country")
+        .withColumns({"kind": partner_kind(), "age_band": trimmed("faixa_etaria")})
+        .groupBy("company", "month", *profile)
+        .count()
+    )
+    current = counted.withColumn("latest", F.max("month").over(Window.partitionBy("company"))).where("month = latest")
     return (
-        decode(partners, "cod_pais", code_list(source["code_lists"], COUNTRIES), "country")
-        .groupBy(partner_kind().alias("kind"), "country", trimmed("faixa_etaria").alias("age_band"))
-        .agg(F.count("*").alias("n_partners"), F.count_distinct("company").alias("n_companies"))
+        current.join(sites.select("company").distinct(), "company", "left_semi")
+        .groupBy(profile)
+        .agg(F.sum("count").alias("n_partners"), F.count("*").alias("n_companies"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firmatlas.functions.registry import is_active, is_head_office
 from firmatlas.functions.text import trimmed
 from firmatlas.operators.graphs import connected_components, shortest_paths
-from firmatlas.operators.joins import join_to_one
+from firmatlas.operators.joins import join_to_one, with_group_totals
 from firmatlas.operators.snapshots import current_establishments, current_partners
 from firmatlas.operators.stakes import with_holder
 from firmatlas.scratch import materialize
@@ -38,20 +38,16 @@ def company_groups(spark: SparkSession, tables: str) -> DataFrame:
     holders = with_holder(current_partners(Tables(spark, tables)["socios"]))
     stakes = materialize(holders.select("company", "name", "doc", "owner"))
     personal = stakes.where("name != ''")
-    anchors = (
-        personal.groupBy("name", "doc")
-        .agg(F.min("company").alias("other"), F.max("company").alias("last"))
-        .where("other != last")
-    )
-    shared = join_to_one(personal, anchors, ["name", "doc"], "inner").select("company", "other")
+    anchored = with_group_totals(personal, ["name", "doc"], ["company"], F.min("company").alias("other"))
+    shared = anchored.select("company", "other")
     ties = materialize(shared.unionByName(stakes.selectExpr("company", "owner AS other")).where("company != other"))
 
     companies = stakes.select(F.explode(F.array("company", "owner")).alias("node")).dropna().distinct()
     members = companies.join(connected_components(ties), "node", "left").selectExpr(
         "node AS company", "ifnull(component, node) AS component"
     )
-    groups = members.groupBy("component").agg(F.min("company").alias("group_id"), F.count("*").alias("group_size"))
-    return join_to_one(members, groups, ["component"], "inner").drop("component")
+    totals = F.min("company").alias("group_id"), F.count("*").alias("group_size")
+    return with_group_totals(members, ["component"], ["company"], *totals).drop("component")
 
 
 def ownership_chains(spark: SparkSession, tables: str) -> DataFrame:

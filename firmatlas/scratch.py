@@ -6,6 +6,7 @@ whether it is small enough to broadcast before it shuffles the other side of a j
 
 import tempfile
 import uuid
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +50,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Materialize the rows and compute an aggregate over them in the same pass."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, aggregate.alias("value")))
+    return stored, seen.get["value"]
+
+
 def materialize_and_test(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, bool]:
     """Materialize the rows and tell, without a second pass, whether any of them meets the condition."""
-    seen = Observation()
-    matches = F.count_if(F.lit(True) if condition is None else condition)
-    stored = materialize(rows.observe(seen, matches.alias("n")))
-    return stored, seen.get["n"] > 0
+    return materialize_and_measure(rows, F.count_if(F.lit(True) if condition is None else condition) > 0)

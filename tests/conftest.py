@@ -1,6 +1,7 @@
 import pytest
 
 from firmatlas.session import build_session
+from tests.events import recording
 from tests.odd_tables import write_odd_tables
 from tests.support import data_folder, write_tables
 
@@ -54,6 +55,12 @@ def set_conf(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def event_log(spark, tmp_path_factory):
+    """Record what Spark runs within a ``with`` block."""
+    return lambda: recording(spark, tmp_path_factory.mktemp("events"))
+
+
 @pytest.fixture
 def many_tasks(set_conf):
     """Make small inputs behave like large ones: nothing is broadcast and no partitions are merged."""

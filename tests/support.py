@@ -29,6 +29,8 @@ _ARROW_TYPES = {
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -50,6 +52,13 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def folder_of(folder: Path, contents: dict[str, bytes]) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     connection = duckdb.connect()
     for name in TABLE_SCHEMAS:
