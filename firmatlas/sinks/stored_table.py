@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +11,19 @@ from pyspark.sql.types import StructType
 
 from firmatlas import files
 from firmatlas.functions import ColumnOrName
+from firmatlas.operators.columns import union_all
 from firmatlas.operators.ranking import keep_first
 
+COMPACT_ABOVE = 8
+
 
 class StoredTable:
     """State that one job at a time keeps between runs: the geocache, merged registries, work queues.
 
-    Each change writes a new folder and then a small, numbered note that lists the folders which make up the
-    table. Readers follow the last note, so a job that stops half-way leaves the previous table as it was.
-    Nothing is deleted; ``unused_folders`` tells what may go.
+    Each change writes only its own rows, as a new folder, and then a small, numbered note that lists the folders
+    which make up the table. Readers follow the last note, so a job that stops half-way leaves the previous table
+    as it was. A row hides those of its key in earlier folders. Beyond ``COMPACT_ABOVE`` folders the newest ones of
+    like size are merged, so their number stays logarithmic. Nothing is deleted; ``unused_folders`` tells what may go.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -32,38 +37,29 @@ class StoredTable:
         state = self._state()
         if not state["folders"]:
             raise FileNotFoundError(f"Nothing has been stored in {self.path} yet.")
-        return self._read(state, state["folders"])
+        return self._visible(state, state["folders"])
 
     def properties(self) -> dict:
         """What the writer recorded together with the rows."""
         return self._state()["properties"]
 
     def replace(self, rows: DataFrame, **properties) -> None:
-        self._commit(self._state(), [], rows, properties)
+        state = self._state()
+        self._commit(state | {"folders": [], "keys": [], "properties": state["properties"] | properties}, rows)
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key isn't stored yet. They must have one row per key. Nothing is rewritten."""
+        """Add the rows whose key isn't stored yet. They must have one row per key."""
         state = self._state()
-        self._commit(state, state["folders"], self._unknown(rows, state, state["folders"], keys))
+        with self._rivals(state, rows, keys) as stored:
+            self._append(state, rows.join(stored, list(keys), "left_anti").select(rows.columns))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> None:
-        """Keep, per key, the first in ``order`` of the stored row and the new ones.
-
-        A first pass over only the key and order columns finds the folders in which a row loses. Only
-        those are rewritten.
-        """
+        """Keep, per key, the first in ``order`` of the stored row and the new ones. On a tie the stored one stays."""
         state, rows = self._state(), keep_first(rows, keys, order)
-        if not state["folders"]:
-            self._commit(state, [], rows)
-            return
-        rows.persist()
-        try:
-            outdated = self._outdated_folders(state, rows, keys, order)
-            kept = [folder for folder in state["folders"] if folder not in outdated]
-            merged = keep_first(rows.unionByName(self._read(state, outdated)), keys, order) if outdated else rows
-            self._commit(state, kept, self._unknown(merged, state, kept, keys))
-        finally:
-            rows.unpersist()
+        with self._rivals(state, rows, keys) as stored:
+            contenders = rows.withColumn("_new", F.lit(True)).unionByName(stored.withColumn("_new", F.lit(False)))
+            winners = keep_first(contenders, keys, [*order, "_new"]).where("_new").drop("_new")
+            self._append(state | {"keys": list(keys)}, winners)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier states and of stopped writes."""
@@ -72,37 +68,53 @@ class StoredTable:
 
     def _state(self) -> dict:
         notes = [name for name in files.list_sizes(self.spark, f"{self.path}/_notes") if name.endswith(".json")]
-        if not notes:
-            return {"number": 0, "folders": [], "properties": {}}
-        return json.loads(files.read_text(self.spark, f"{self.path}/_notes/{notes[-1]}"))
+        last = json.loads(files.read_text(self.spark, f"{self.path}/_notes/{notes[-1]}")) if notes else {}
+        return {"number": 0, "folders": [], "keys": [], "properties": {}} | last
 
-    def _read(self, state: dict, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, state: dict, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(state["schema"]))
         return reader.parquet(*[f"{self.path}/rows/{folder}" for folder in folders])
 
-    def _unknown(self, rows: DataFrame, state: dict, folders: Sequence[str], keys: Sequence[str]) -> DataFrame:
-        if not folders:
-            return rows
-        return rows.join(self._read(state, folders), list(keys), "left_anti").select(rows.columns)
-
-    def _outdated_folders(
-        self, state: dict, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
-    ) -> list[str]:
-        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
-        stored = self._read(state, state["folders"]).withColumn("_folder", folder)
-        contenders = stored.unionByName(rows, allowMissingColumns=True)
-        winners = keep_first(contenders, keys, [*order, F.asc_nulls_last("_folder")])
-        losers = stored.join(winners.where(F.isnull("_folder")), list(keys), "left_semi")
-        return [row["_folder"] for row in losers.select("_folder").distinct().collect()]
-
-    def _commit(self, state: dict, kept: Sequence[str], rows: DataFrame, properties: dict | None = None) -> None:
+    def _visible(self, state: dict, folders: Sequence[str]) -> DataFrame:
+        """The folders' rows that no later one hides. Only a table that has had an upsert has ``keys``."""
+        if len(folders) == 1 or not state["keys"]:
+            return self._scan(state, folders)
+        aged = [self._scan(state, [folder]).withColumn("_age", F.lit(-place)) for place, folder in enumerate(folders)]
+        hides = " AND ".join(["later._age < own._age", *(f"later.{key} = own.{key}" for key in state["keys"])])
+        return union_all(aged).alias("own").join(union_all(aged[1:]).alias("later"), F.expr(hides), "anti").drop("_age")
+
+    @contextmanager
+    def _rivals(self, state: dict, rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+        """The stored rows with the keys of these new ones.
+
+        The new ones are cached and so have a known size. If it is small, Spark broadcasts their keys and shuffles no
+        other stored row.
+        """
+        if not state["folders"]:
+            yield rows.limit(0)
+            return
+        try:
+            rows.persist().count()
+            yield self._scan(state, state["folders"]).join(rows.select(*keys), list(keys), "left_semi")
+        finally:
+            rows.unpersist()
+
+    def _append(self, state: dict, rows: DataFrame) -> None:
+        state = self._commit(state, rows)
+        folders = state["folders"]
+        if len(folders) <= COMPACT_ABOVE:
+            return
+        sizes = [sum(files.list_sizes(self.spark, f"{self.path}/rows/{folder}").values()) for folder in folders]
+        outgrown = [place for place in range(len(sizes) - 1) if sizes[place] <= sum(sizes[place + 1 :])]
+        if outgrown:
+            merged = self._visible(state, folders[outgrown[0] :]).hint("rebalance")
+            self._commit(state | {"folders": folders[: outgrown[0]]}, merged)
+
+    def _commit(self, state: dict, rows: DataFrame) -> dict:
+        """Write the rows as one more folder of this state, and return the new state."""
         number = state["number"] + 1
         folder = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(f"{self.path}/rows/{folder}")
-        note = {
-            "number": number,
-            "folders": [*kept, folder],
-            "schema": rows.schema.jsonValue(),
-            "properties": state["properties"] | (properties or {}),
-        }
+        note = state | {"number": number, "folders": [*state["folders"], folder], "schema": rows.schema.jsonValue()}
         files.write_text(self.spark, f"{self.path}/_notes/{number:08d}.json", json.dumps(note))
+        return note
