@@ -32,6 +32,10 @@ PARTNER_FIELDS = """
     cod_qualificacao_representante faixa_etaria
 """.split()
 NUMBER_FIELDS = ESTABLISHMENT_FIELDS[:3]
+ESTABLISHMENT_WIDTHS = (len(ESTABLISHMENT_FIELDS) - 1, len(ESTABLISHMENT_FIELDS))
+
+# Within a month, a loaded table has one folder for each dump file.
+FILE_PARTITION = "dump_file"
 
 # The columns that the stages hand on if their input has them.
 SITE_COLUMNS = "nome nome_fantasia endereco cnae_fiscal_principal cnaes_secundarios municipio uf".split()
@@ -57,6 +61,7 @@ SCHEMAS = {
     "code_lists": _with_texts(_ORIGIN, ["codigo", "descricao"]),
     "lookups": _with_texts("source_file string", ["codigo", "descricao", "uf", "descricao_norm"]),
     "dump_lines": f"{_ORIGIN}, raw_line binary",
+    "wrapped_lines": f"{_ORIGIN}, raw_line binary",
     "geocache": _with_texts("row_id bigint", GEOCACHE_FIELDS),
     "geocoder_answers": _with_texts("answer_id bigint, asked_at timestamp", ANSWER_FIELDS),
     "city_boxes": "box_id bigint, city string, uf string, boundingbox array<string>",

@@ -1,68 +1,86 @@
 """Turning the lines of dump files into records."""
 
-from collections.abc import Sequence
+import copy
+import functools
+import logging
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas import layouts
 from firmatlas.functions.delimited import decoded_line, is_well_formed, line_fields, line_width
 from firmatlas.functions.dump_names import file_category
 from firmatlas.functions.text import folded, trimmed
-from firmatlas.layouts import ESTABLISHMENT_FIELDS
-from firmatlas.operators.ranking import keep_last, with_next
-
-ESTABLISHMENT_WIDTHS = (len(ESTABLISHMENT_FIELDS) - 1, len(ESTABLISHMENT_FIELDS))
-_ORIGIN = ["row_id", "source_file"]
-_HEAD_LINES = 100
-
-
-def text_lines(raw_lines: DataFrame, categories: Sequence[str] = ()) -> DataFrame:
-    """Decode each ``raw_line`` into ``line``, optionally only in files whose name holds a category."""
-    if categories:
-        raw_lines = raw_lines.where(" OR ".join(f"contains(source_file, '{name}')" for name in categories))
-    return raw_lines.select(*_ORIGIN, decoded_line("raw_line").alias("line"))
-
-
-def broken_lines(lines: DataFrame) -> DataFrame:
-    """The lines with stray quotes, such as the two halves of a record with a line break in it."""
-    return lines.where((F.col("line") != "") & ~is_well_formed(F.col("line")))
+from firmatlas.layouts import ESTABLISHMENT_FIELDS, ESTABLISHMENT_WIDTHS
+from firmatlas.operators.cut_records import joined_records, record_members
+from firmatlas.operators.ranking import keep_last
+from firmatlas.scratch import materialize
+from firmatlas.sources.dump_files import DumpFiles
 
+log = logging.getLogger(__name__)
 
-def rejoined_lines(lines: DataFrame) -> DataFrame:
-    """The records that a line break inside a quoted field cut in two, each under its first half's ``row_id``."""
-    # Only a line with an odd number of quotes can be a half, so the text of all others stays behind.
-    halves = lines.withColumn("line", F.when(F.regexp_count("line", F.lit('"')) % 2 == 1, F.col("line")))
-    joined = with_next(halves, "source_file", "line", "rest").withColumn("line", F.concat("line", F.lit("\n"), "rest"))
-    return joined.where(is_well_formed(F.col("line"))).drop("rest")
+_ORIGIN = ["row_id", "source_file"]
 
 
-def file_widths(lines: DataFrame) -> DataFrame:
-    """Each file's ``width``: the field count of its first well-formed line, 0 if it has none.
+class ParsedDump:
+    """The well-formed ``records`` of dump files and the lines set ``aside``, each with its text as ``line``.
 
-    Only the heads of the files are parsed, and the rest of those whose head has no such line. The result is
-    computed at once and held like a folder listing, one row per file, so joining it shuffles no lines.
+    The files, or just the named ones, are read and classified once; all else is derived from that stored table.
+    ``rejoin`` lets a record span lines. ``strict`` sets records aside that have another width than their file's first.
     """
 
-    def listing(rows: DataFrame) -> DataFrame:
-        return rows.sparkSession.createDataFrame(rows.toArrow())
-
-    def first_widths(rows: DataFrame) -> DataFrame:
-        first = F.expr("ifnull(min_by(width, if(width IS NULL, NULL, row_id)), 0) AS width")
-        return listing(rows.withColumn("width", line_width(F.col("line"))).groupBy("source_file").agg(first))
-
-    starts = listing(lines.groupBy("source_file").agg(F.min("row_id").alias("start")))
-    widths = first_widths(lines.join(starts, "source_file").where(F.expr("try_subtract(row_id, start)") < _HEAD_LINES))
-    undecided = widths.where("width = 0")
-    if undecided.isEmpty():
-        return widths
-    return widths.where("width > 0").unionByName(first_widths(lines.join(undecided, "source_file", "left_semi")))
-
-
-def with_evenness(lines: DataFrame) -> DataFrame:
-    """Add ``uneven``, which marks the well-formed lines with fewer or more fields than their file's first."""
-    differs = F.ifnull(line_width(F.col("line")) != F.col("width"), F.lit(False))
-    return lines.join(file_widths(lines), "source_file").select(*lines.columns, differs.alias("uneven"))
+    def __init__(
+        self, dump: DumpFiles, strict: bool = False, rejoin: bool = False, names: Collection[str] | None = None
+    ):
+        lines = alone = dump.stored(with_quoting if rejoin else text_lines, names)
+        if rejoin:
+            members = materialize(record_members(lines))
+            alone = lines.join(members, "row_id", "left_anti")
+        self.records = alone.where("well_formed").select(*_ORIGIN, "line")
+        self.aside = alone.where("NOT well_formed AND line != ''").select(*_ORIGIN, "line")
+        if rejoin:
+            self.records = self.records.unionByName(materialize(joined_records(lines, members)))
+        if strict:
+            measured = self.records.join(_file_widths(self.records), "source_file")
+            even = line_width(F.col("line")) == F.col("width")
+            self.aside = self.aside.unionByName(measured.where(~even).drop("width"))
+            self.records = measured.where(even).drop("width")
+
+    def of_category(self, category: str) -> "ParsedDump":
+        part, named = copy.copy(self), F.col("source_file").contains(category)
+        part.records, part.aside = self.records.where(named), self.aside.where(named)
+        return part
+
+    @functools.cached_property
+    def widths(self) -> DataFrame:
+        """The ``width`` of each file that has a record: the field count of its first."""
+        return _file_widths(self.records)
+
+    def with_widths(self, accepted: Column) -> DataFrame:
+        """The records, with their file's ``width``, of the files whose width is accepted. The others are reported."""
+        for name, width in self.widths.where(~accepted).collect():
+            log.warning("Rejected %s: its first record has %d fields", name, width)
+        return self.records.join(self.widths.where(accepted), "source_file")
+
+
+def text_lines(raw_lines: DataFrame) -> DataFrame:
+    """Decode each ``raw_line`` into ``line``, and tell whether it ``had_return`` at its end and is ``well_formed``."""
+    had_return = F.expr("endswith(raw_line, X'0D')")
+    decoded = raw_lines.withColumns({"line": decoded_line("raw_line"), "had_return": had_return})
+    return decoded.withColumn("well_formed", is_well_formed(F.col("line"))).drop("raw_line")
+
+
+def with_quoting(raw_lines: DataFrame) -> DataFrame:
+    """``text_lines`` with the facts from which ``cut_records`` tells which of them belong together."""
+    line, quote, broken = F.col("line"), F.lit('"'), ~F.col("well_formed")
+    return text_lines(raw_lines).withColumns(
+        {
+            "opens": broken & is_well_formed(F.concat(line, quote)),
+            "closes": broken & is_well_formed(F.concat(quote, line)),
+            "decides": line.contains(quote) & ~is_well_formed(F.concat(quote, line, quote)),
+        }
+    )
 
 
 def layout_report(lines: DataFrame) -> DataFrame:
@@ -92,41 +110,59 @@ def layout_report(lines: DataFrame) -> DataFrame:
     return report.withColumn("accepted", accepted)
 
 
-def fixed_layout_records(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per well-formed line. Extra fields are dropped and missing ones are ''."""
-    return _named(_split(lines), {name: str(place) for place, name in enumerate(fields)})
+def company_records(dump: ParsedDump) -> DataFrame:
+    return _fixed_layout_records(dump, layouts.COMPANY_FIELDS)
 
 
-def establishment_records(lines: DataFrame, widths: DataFrame) -> DataFrame:
-    """Like ``fixed_layout_records``, for the files whose ``file_widths`` are those of a known layout."""
+def partner_records(dump: ParsedDump) -> DataFrame:
+    return _fixed_layout_records(dump, layouts.PARTNER_FIELDS)
+
+
+def establishment_records(dump: ParsedDump) -> DataFrame:
+    """The named fields of the files whose width is that of a known layout."""
     optional = ESTABLISHMENT_FIELDS.index("ddd_fax")
     places = {name: str(place) for place, name in enumerate(ESTABLISHMENT_FIELDS[:optional])}
     places["ddd_fax"] = f"if(width = {len(ESTABLISHMENT_FIELDS)}, {optional}, -1)"
     # The fields after the optional one are counted from the end of the file's layout.
     later = ESTABLISHMENT_FIELDS[optional + 1 :]
     places |= {name: f"width - {len(later) - offset}" for offset, name in enumerate(later)}
-    known = widths.where(F.col("width").isin(*ESTABLISHMENT_WIDTHS))
-    return _named(_split(lines.join(known, "source_file")), places)
+    return _named(dump.with_widths(F.col("width").isin(*ESTABLISHMENT_WIDTHS)), places)
 
 
-def lookup_records(lines: DataFrame, widths: DataFrame) -> DataFrame:
-    """``codigo``, ``descricao`` and, in city files that have it, ``uf``, from files of two or more fields."""
-    rows = _split(lines.join(widths.where("width >= 2"), "source_file"))
-    state = f"if(width >= 3 AND contains(source_file, '{layouts.CITIES}'), 2, -1)"
-    return _named(rows, {"codigo": "0", "descricao": "1", "uf": state})
+def city_records(dump: ParsedDump) -> DataFrame:
+    cities = _lookup_records(dump).where(F.col("source_file").contains(layouts.CITIES))
+    return cities.withColumnsRenamed({"codigo": "cod_munic_rf", "descricao": "nome_municipio"})
+
+
+def code_records(dump: ParsedDump) -> DataFrame:
+    return _lookup_records(dump).where(~F.col("source_file").contains(layouts.CITIES)).drop("uf")
 
 
-def lookup_entries(records: DataFrame) -> DataFrame:
-    """One trimmed entry per file and code of the ``lookup_records``; the last one read wins."""
-    cleaned = records.withColumns({name: trimmed(name) for name in ("codigo", "descricao", "uf")})
+def lookup_entries(dump: ParsedDump) -> DataFrame:
+    """One trimmed entry per file and code of the city and code lists; the last one read wins."""
+    cleaned = _lookup_records(dump).withColumns({name: trimmed(name) for name in ("codigo", "descricao", "uf")})
     entries = keep_last(cleaned, ["source_file", "codigo"]).drop("row_id")
     return entries.withColumn("descricao_norm", folded("descricao"))
 
 
-def _split(lines: DataFrame) -> DataFrame:
-    return lines.where(is_well_formed(F.col("line"))).withColumn("fields", line_fields(F.col("line")))
+def _file_widths(records: DataFrame) -> DataFrame:
+    """Held like a folder listing, so joining it shuffles no records. Parquet finds the first records by their ids."""
+    firsts = [row_id for _, row_id in records.groupBy("source_file").min("row_id").collect()]
+    widths = records.where(F.col("row_id").isin(firsts)).select("source_file", line_width(F.col("line")).alias("width"))
+    return records.sparkSession.createDataFrame(widths.toArrow())
+
+
+def _fixed_layout_records(dump: ParsedDump, fields: Sequence[str]) -> DataFrame:
+    return _named(dump.records, {name: str(place) for place, name in enumerate(fields)})
+
+
+def _lookup_records(dump: ParsedDump) -> DataFrame:
+    """``codigo``, ``descricao`` and, in city files that have it, ``uf``, from files of two or more fields."""
+    state = f"if(width >= 3 AND contains(source_file, '{layouts.CITIES}'), 2, -1)"
+    return _named(dump.with_widths(F.col("width") >= 2), {"codigo": "0", "descricao": "1", "uf": state})
 
 
-def _named(rows: DataFrame, places: dict[str, str]) -> DataFrame:
-    """Name the fields by their places, which are SQL expressions. A place outside the line gives ''."""
-    return rows.selectExpr(*_ORIGIN, *[f"ifnull(get(fields, {place}), '') AS {name}" for name, place in places.items()])
+def _named(records: DataFrame, places: dict[str, str]) -> DataFrame:
+    """Name the fields by their places, which are SQL expressions. Extra fields are dropped and missing ones are ''."""
+    named = [f"ifnull(get(fields, {place}), '') AS {name}" for name, place in places.items()]
+    return records.withColumn("fields", line_fields(F.col("line"))).selectExpr(*_ORIGIN, *named)

@@ -2,7 +2,8 @@
 WITH decoded AS (
     SELECT row_id, source_file,
         regexp_extract_all(hex(raw_line), '..').list_transform(lambda byte: chr(('0x' || byte)::INT))
-            .array_to_string('').$text.regexp_replace('\r$', '') AS line
+            .array_to_string('').$text AS whole_line,
+        whole_line.regexp_replace('\r$', '') AS line
     FROM dump_lines
 ), split AS (
     SELECT *, CASE WHEN line <> '' AND regexp_full_match(line || ';', '(("([^"]|"")*"|[^";]*);)+') THEN

@@ -41,16 +41,3 @@ def first_rows(rows: DataFrame, n: int, row_id: str = "row_id") -> DataFrame:
     needed = blocks.orderBy("last").limit(n).withColumn("rows_before", rows_before).where(F.col("rows_before") < n)
     candidates = rows.select(row_id).where(F.col(row_id) <= needed.agg(F.max("last")).scalar())
     return rows.where(F.col(row_id) <= candidates.orderBy(row_id).limit(n).agg(F.max(row_id)).scalar())
-
-
-def with_next(rows: DataFrame, key: str, value: str, into: str, row_id: str = "row_id") -> DataFrame:
-    """Add the value of each key's next row, like ``lead``, but without putting a whole key into one task.
-
-    Rows look ahead within blocks of ids, and each block borrows the first row of the block after it.
-    """
-    blocked = rows.withColumn("_block", F.shiftright(row_id, 20))
-    previous = F.lag("_block").over(Window.partitionBy(key).orderBy("_block"))
-    borrowed = keep_first(blocked, [key, "_block"], [row_id]).withColumn("_block", previous).dropna(subset="_block")
-    ahead = F.lead(value).over(Window.partitionBy("_block", key).orderBy(row_id))
-    looked = blocked.unionByName(borrowed).withColumn(into, ahead)
-    return looked.where(F.col("_block") == F.shiftright(row_id, 20)).drop("_block")

@@ -1,30 +1,35 @@
 """Loading raw dump files into the tables that the other jobs read.
 
 ``folder`` holds either the raw files or a ``dump_lines`` table of their lines. ``pattern`` chooses raw files
-by name; by default they are the ``.csv`` files whose name contains the category. A job fails if no file
-matches. It writes its table by month and replaces only the months that it read.
+by name; by default they are the ``.csv`` files whose name contains the category. Files of another category are never
+taken, and a job fails if no file matches. The raw text is read once.
 
-Lines with stray quotes are set aside under ``broken_lines``, with their file and place in read order. Short
-lines are padded and wide ones cut, unless ``strict`` sets them aside too. ``rejoin`` also loads the records
-that a line break cut in two.
+A table has a folder for each month, and in it one for each dump file. A load writes only the files that are new or
+have changed, so one that comes late is simply added.
+
+Lines that belong to no record are set aside under ``broken_lines``, with their file and place in read order. Short
+records are padded and wide ones cut, unless ``strict`` sets them aside too. With ``rejoin``, a quoted field may hold
+any number of line breaks; without it, each line must be a record.
 """
 
-import functools
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas import layouts
 from firmatlas.functions.delimited import line_fields
 from firmatlas.functions.dump_names import month_in_name
 from firmatlas.operators import dump_parsing
-from firmatlas.operators.snapshots import rows_of_months, with_month
+from firmatlas.operators.cut_records import joined_records, record_members
+from firmatlas.operators.dump_parsing import ParsedDump
+from firmatlas.operators.snapshots import rows_of_months
 from firmatlas.plans.dumps.inventory import dump_file_inventory
 from firmatlas.scratch import materialize
-from firmatlas.sinks.tables import write_months
-from firmatlas.sources.dump_files import dump_lines
+from firmatlas.sinks.dump_tables import DumpTable
+from firmatlas.sources.dump_files import DumpFiles
+from firmatlas.sources.read_order import has_canonical_name
 from firmatlas.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -32,14 +37,15 @@ log = logging.getLogger(__name__)
 
 def dump_layout_check(spark: SparkSession, folder: str, *, pattern: str | None = None) -> DataFrame:
     """Check each raw file's layout before loading, and count its empty, broken, short and wide lines."""
-    lines = dump_parsing.text_lines(dump_lines(spark, folder, layouts.CATEGORIES, pattern))
-    return dump_parsing.layout_report(lines)
+    lines = DumpFiles(spark, folder, pattern=pattern).lines()
+    return dump_parsing.layout_report(dump_parsing.text_lines(lines))
 
 
 def rejoin_cut_records(spark: SparkSession, folder: str, *, pattern: str | None = None) -> DataFrame:
-    """Recover the records that a line break inside a quoted field cut into two broken lines."""
-    lines = dump_parsing.text_lines(dump_lines(spark, folder, layouts.CATEGORIES, pattern))
-    return dump_parsing.rejoined_lines(lines).withColumn("fields", line_fields(F.col("line"))).drop("line")
+    """Recover the records that line breaks inside quoted fields cut into several lines."""
+    lines = DumpFiles(spark, folder, pattern=pattern).stored(dump_parsing.with_quoting)
+    records = joined_records(lines, materialize(record_members(lines)))
+    return records.withColumn("fields", line_fields(F.col("line"))).drop("line")
 
 
 def load_establishment_files(
@@ -49,13 +55,11 @@ def load_establishment_files(
     *,
     pattern: str | None = None,
     strict: bool = False,
-    rejoin: bool = False,
+    rejoin: bool = True,
 ) -> DataFrame:
     """Load establishment files of 30 or 31 fields into ``estabelecimentos``; other files are reported."""
-    load = _Load(spark, folder, [layouts.ESTABLISHMENTS], pattern, strict, rejoin)
-    widths = load.detect_layouts(accepted=F.col("width").isin(*dump_parsing.ESTABLISHMENT_WIDTHS))
-    records = dump_parsing.establishment_records(load.lines, widths)
-    return load.store(records, out, "estabelecimentos") if out else records
+    dump = DumpFiles(spark, folder, [layouts.ESTABLISHMENTS], pattern)
+    return _load(dump, out, {"estabelecimentos": dump_parsing.establishment_records}, strict, rejoin)
 
 
 def load_company_files(
@@ -68,9 +72,8 @@ def load_company_files(
     rejoin: bool = False,
 ) -> DataFrame:
     """Load company files into ``empresas``, a table of seven text columns."""
-    load = _Load(spark, folder, [layouts.COMPANIES], pattern, strict, rejoin)
-    records = dump_parsing.fixed_layout_records(load.lines, layouts.COMPANY_FIELDS)
-    return load.store(records, out, "empresas") if out else records
+    dump = DumpFiles(spark, folder, [layouts.COMPANIES], pattern)
+    return _load(dump, out, {"empresas": dump_parsing.company_records}, strict, rejoin)
 
 
 def load_partner_files(
@@ -83,9 +86,8 @@ def load_partner_files(
     rejoin: bool = False,
 ) -> DataFrame:
     """Load partner files into ``socios``, a table of eleven text columns."""
-    load = _Load(spark, folder, [layouts.PARTNERS], pattern, strict, rejoin)
-    records = dump_parsing.fixed_layout_records(load.lines, layouts.PARTNER_FIELDS)
-    return load.store(records, out, "socios") if out else records
+    dump = DumpFiles(spark, folder, [layouts.PARTNERS], pattern)
+    return _load(dump, out, {"socios": dump_parsing.partner_records}, strict, rejoin)
 
 
 def load_lookup_files(
@@ -96,19 +98,15 @@ def load_lookup_files(
     Files of a single field are reported. The job also writes the records unchanged as ``municipios`` and
     ``code_lists``, which the other jobs read.
     """
-    load = _Load(spark, folder, layouts.LOOKUP_CATEGORIES, pattern)
-    records = dump_parsing.lookup_records(load.lines, load.detect_layouts(accepted=F.col("width") >= 2))
-    entries = dump_parsing.lookup_entries(records)
-    if out:
-        entries = load.store(entries, out, "lookups")
-        is_city = F.col("source_file").contains(layouts.CITIES)
-        cities = records.where(is_city).withColumnsRenamed({"codigo": "cod_munic_rf", "descricao": "nome_municipio"})
-        load.write(cities, Tables(spark, out).path("municipios"))
-        load.write(records.where(~is_city).drop("uf"), Tables(spark, out).path("code_lists"))
-    return entries
-
-
-def load_dumps(spark: SparkSession, folder: str, out: str, *, strict: bool = False, rejoin: bool = False) -> DataFrame:
+    tables = {
+        "lookups": dump_parsing.lookup_entries,
+        "municipios": dump_parsing.city_records,
+        "code_lists": dump_parsing.code_records,
+    }
+    return _load(DumpFiles(spark, folder, layouts.LOOKUP_CATEGORIES, pattern), out, tables)
+
+
+def load_dumps(spark: SparkSession, folder: str, out: str, *, strict: bool = False, rejoin: bool = True) -> DataFrame:
     """Load all kinds of dump file, so that ``out`` can serve as the tables of the other jobs."""
     for load in (load_establishment_files, load_company_files, load_partner_files):
         load(spark, folder, out, strict=strict, rejoin=rejoin)
@@ -116,55 +114,38 @@ def load_dumps(spark: SparkSession, folder: str, out: str, *, strict: bool = Fal
     return dump_file_inventory(spark, out)
 
 
-class _Load:
-    """The ``lines`` that a job loads, and those that it sets ``aside``."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        categories: Sequence[str],
-        pattern: str | None,
-        strict: bool = False,
-        rejoin: bool = False,
-    ):
-        lines = dump_parsing.text_lines(dump_lines(spark, folder, categories, pattern), () if pattern else categories)
-        self.aside = dump_parsing.broken_lines(lines)
-        if rejoin:
-            lines = lines.unionByName(materialize(dump_parsing.rejoined_lines(lines)))
-        if strict:
-            marked = dump_parsing.with_evenness(lines)
-            lines = marked.where("NOT uneven").drop("uneven")
-            self.aside = self.aside.unionByName(marked.where("uneven").drop("uneven"))
-        self.lines = lines
-
-    @functools.cached_property
-    def file_names(self) -> set[str]:
-        return _file_names(self.lines)
-
-    @property
-    def months(self) -> list[str]:
-        return sorted(set(map(month_in_name, self.file_names)))
-
-    def detect_layouts(self, accepted: Column) -> DataFrame:
-        widths = dump_parsing.file_widths(self.lines)
-        for name, width in widths.where(~accepted).collect():
-            log.warning("Rejected %s: its first line has %d fields", name, width)
-        return widths
-
-    def store(self, records: DataFrame, out: str, table: str) -> DataFrame:
-        """Write the table and its broken lines, unless that would drop files of a month that is stored already."""
-        if not self.file_names:
-            raise FileNotFoundError(f"The dump lines have no file for the table {table}.")
-        target = Tables(records.sparkSession, out)
-        if lacking := _file_names(rows_of_months(target.or_empty(table), self.months)) - self.file_names:
-            raise ValueError(f"A month is replaced as a whole, but this load lacks {', '.join(sorted(lacking))}.")
-        self.write(self.aside, f"{out}/broken_lines/{table}")
-        return self.write(records, target.path(table))
-
-    def write(self, rows: DataFrame, path: str) -> DataFrame:
-        return write_months(with_month(rows), path, self.months).drop("month")
-
-
-def _file_names(rows: DataFrame) -> set[str]:
-    return {name for (name,) in rows.select("source_file").distinct().collect()}
+def _load(
+    dump: DumpFiles,
+    out: str | None,
+    tables: dict[str, Callable[[ParsedDump], DataFrame]],
+    strict: bool = False,
+    rejoin: bool = False,
+) -> DataFrame:
+    """The files' rows of the first of the tables. With ``out``, all tables are brought up to date first."""
+    main = next(iter(tables))
+    if not out:
+        return tables[main](ParsedDump(dump, strict, rejoin))
+    if not dump.versions:
+        raise FileNotFoundError(f"The dump lines have no file for the table {main}.")
+    target = Tables(dump.spark, out)
+    _require_stable_numbers(target.or_empty(main), list(dump.versions))
+    stored = DumpTable(dump.spark, target.path(main))
+    versions = {name: version and f"{version}-{strict:d}{rejoin:d}" for name, version in dump.versions.items()}
+    due = {name: version for name, version in versions.items() if not stored.holds(name, version)}
+    log.info("Loading %d of %d files into %s", len(due), len(versions), main)
+    if due:
+        parsed = ParsedDump(dump, strict, rejoin, due)
+        DumpTable(dump.spark, f"{out}/broken_lines/{main}").write(parsed.aside, due)
+        # The main table tells a rerun what is done, so it comes last.
+        for name, records_of in reversed(tables.items()):
+            DumpTable(dump.spark, target.path(name)).write(records_of(parsed), due)
+    return stored.read(versions, layouts.SCHEMAS[main])
+
+
+def _require_stable_numbers(stored: DataFrame, names: Sequence[str]) -> None:
+    """Refuse a part of a month whose files are numbered by rank, since its row ids could clash with the others'."""
+    in_months = rows_of_months(stored, sorted(set(map(month_in_name, names))))
+    lacking = {name for (name,) in in_months.select("source_file").distinct().collect()} - set(names)
+    by_rank = {month_in_name(name) for name in [*names, *lacking] if not has_canonical_name(name)}
+    if needed := sorted(name for name in lacking if month_in_name(name) in by_rank):
+        raise ValueError(f"A month with unusual file names is loaded whole, but this load lacks {', '.join(needed)}.")

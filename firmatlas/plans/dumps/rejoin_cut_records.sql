@@ -1,9 +1,2 @@
--- uses: parsed_lines
-SELECT row_id, source_file,
-    regexp_extract_all(record, '("(?:[^"]|"")*"|[^";]*);', 1)
-        .list_transform(lambda f: if(starts_with(f, '"'), replace(f[2:-2], '""', '"'), f)) AS fields
-FROM (
-    SELECT *, line || chr(10) || lead(line) OVER (PARTITION BY source_file ORDER BY row_id) || ';' AS record
-    FROM parsed_lines
-)
-WHERE len(regexp_extract_all(line, '"')) % 2 = 1 AND regexp_full_match(record, '(("([^"]|"")*"|[^";]*);)+')
+-- uses: dump_records
+SELECT row_id, source_file, fields FROM dump_records WHERE was_cut

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmatlas.functions.dump_names import month_in_name
 from firmatlas.functions.registry import full_cnpj
 from firmatlas.operators.ranking import keep_first
-from firmatlas.operators.snapshots import dump_months, rows_of_months
+from firmatlas.operators.snapshots import rows_of_months
 from firmatlas.scratch import scratch_folder
 from firmatlas.sinks.stored_table import StoredTable
 from firmatlas.sources.tables import Tables
@@ -26,25 +27,33 @@ def registry_upsert(
 ) -> DataFrame:
     """Merge the monthly dumps, one at a time, into the stored table ``registry``, and return that table.
 
-    Each merge is stored together with the list of merged months, so a stopped run goes on with the first
-    month that it didn't finish and a failed merge leaves the table as it was. ``months`` merges just these,
-    even again, as is needed after a late file. Neither order nor repeats change the result. Without ``out``
-    the table is built in scratch space.
+    Each merge is stored together with the merged months and their files, so a stopped run goes on with the first
+    month that it didn't finish and a failed merge leaves the table as it was. A month is merged again when its files
+    or their row counts have changed, as after a late file. ``months`` merges just these, even again. Neither order
+    nor repeats change the result. Without ``out`` the table is built in scratch space.
     """
     dumps = Tables(spark, tables)["estabelecimentos"]
     registry = StoredTable(spark, f"{out or scratch_folder(spark)}/registry")
-    merged = set(registry.properties().get("merged_months", []))
-    due = [month for month in dump_months(dumps) if (month not in merged if months is None else month in months)]
-    for month in due:
-        versions = _versions(rows_of_months(dumps, [month]))
-        merged.add(month)
-        rows = _merged(registry.read(), versions) if registry.exists() else versions
-        registry.replace(rows, merged_months=sorted(merged))
-        log.info("Merged month %s", month)
+    merged = registry.properties().get("merged_files", {})
+    for month, dump_files in _files_by_month(dumps).items():
+        if dump_files != merged.get(month) if months is None else month in months:
+            versions = _versions(rows_of_months(dumps, [month]))
+            merged[month] = dump_files
+            rows = _merged(registry.read(), versions) if registry.exists() else versions
+            registry.replace(rows, merged_months=sorted(merged), merged_files=merged)
+            log.info("Merged month %s", month)
     rows = registry.read() if registry.exists() else _versions(rows_of_months(dumps, []))
     return rows.withColumn("in_latest", F.col("last_month") == max(merged, default=""))
 
 
+def _files_by_month(dumps: DataFrame) -> dict[str, dict[str, int]]:
+    """For each month, ascending, the number of rows from each of its files."""
+    listing: dict[str, dict[str, int]] = {}
+    for name, n_rows in dumps.groupBy("source_file").count().collect():
+        listing.setdefault(month_in_name(name), {})[name] = n_rows
+    return dict(sorted(listing.items()))
+
+
 def _versions(dump: DataFrame) -> DataFrame:
     """Each establishment's first row in one month's dump."""
     firsts = keep_first(dump.withColumn("cnpj", full_cnpj()), ["cnpj"])

@@ -53,7 +53,7 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
         return
     staged = _beside(path, "_staged")
     yield staged
-    _swap_in(spark, staged, path)
+    swap_in(spark, staged, path)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -67,13 +67,13 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def write_months(rows: DataFrame, path: str, months: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace these months of a table with one folder per ``month``, and return the rows as stored."""
     spark = rows.sparkSession
-    staged = _beside(f"{path}/months", "_staged")
+    staged = staging_folder(path)
     n_rows = save(evenly_sized(rows, partition_by), staged, partition_by=["month", *partition_by])
-    folders = [f"month={month or EMPTY_PARTITION}" for month in months]
+    folders = list(map(month_folder, months))
     for folder in folders:
         # A month that has no rows any more is replaced too.
         files.make_folder(spark, f"{staged}/{folder}")
-        _swap_in(spark, f"{staged}/{folder}", f"{path}/{folder}")
+        swap_in(spark, f"{staged}/{folder}", f"{path}/{folder}")
     log.info("Wrote %d rows to %s (%s)", n_rows, path, ", ".join(folders))
     return _stored(rows, path, [f"{path}/{folder}" for folder in folders], ["month", *partition_by])
 
@@ -94,17 +94,27 @@ def evenly_sized(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
-def _beside(path: str, area: str) -> str:
-    parent, name = posixpath.split(path)
-    return posixpath.join(parent, area, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}-{name}")
+def month_folder(month: str) -> str:
+    return f"month={month or EMPTY_PARTITION}"
+
+
+def staging_folder(table: str) -> str:
+    """A free name inside a table's folder that its readers ignore."""
+    return _beside(f"{table}/parts", "_staged")
 
 
-def _swap_in(spark: SparkSession, staged: str, path: str) -> None:
+def swap_in(spark: SparkSession, staged: str, path: str) -> None:
+    """Move a staged folder to its place, and what was there to ``_replaced``."""
     if files.exists(spark, path):
         files.rename(spark, path, _beside(path, "_replaced"))
     files.rename(spark, staged, path)
 
 
+def _beside(path: str, area: str) -> str:
+    parent, name = posixpath.split(path)
+    return posixpath.join(parent, area, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}-{name}")
+
+
 def _stored(rows: DataFrame, table: str, folders: list[str], partition_by: Sequence[str]) -> DataFrame:
     if not folders:
         return rows.limit(0)

@@ -1,28 +1,77 @@
 """Raw dump files as a table of lines."""
 
-from collections.abc import Sequence
+import functools
+import re
+from collections.abc import Callable, Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas import files
-from firmatlas.sources.read_order import list_files, with_read_order
+from firmatlas.layouts import CATEGORIES
+from firmatlas.scratch import materialize
+from firmatlas.sources.read_order import ListedFile, file_numbers, list_files, numbered_lines, place_in_task
 from firmatlas.sources.tables import Tables
 
 
-def read_dump_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """One row per line of the folder's files that match: ``row_id``, ``source_file``, ``raw_line``."""
-    sizes = list_files(spark, folder, pattern) if files.exists(spark, folder) else {}
-    if not sizes:
-        raise FileNotFoundError(f"No file matches {pattern} in {folder}.")
-    scan = spark.read.text(str(folder), lineSep="\n", pathGlobFilter=pattern)
-    # The text reader does not decode, so casting gives the original Latin-1 bytes back.
-    return with_read_order(scan, sizes).select("row_id", "source_file", F.col("value").cast("binary").alias("raw_line"))
+class DumpFiles:
+    """A folder's dump files of some categories: those in its ``table`` of lines or else the raw files themselves.
 
+    A ``pattern`` chooses raw files by name. It may take files whose name tells no category, but never those of
+    another one. Without ``categories``, all files count. Without any raw file there is a ``FileNotFoundError``.
+    """
 
-def dump_lines(spark: SparkSession, folder: str, categories: Sequence[str], pattern: str | None = None) -> DataFrame:
-    """The folder's ``dump_lines`` table or, without one or given a name pattern, its raw files."""
-    tables = Tables(spark, folder)
-    if pattern is None and "dump_lines" in tables:
-        return tables["dump_lines"]
-    return read_dump_files(spark, folder, pattern or "*{" + ",".join(categories) + "}*.csv")
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        categories: Sequence[str] = (),
+        pattern: str | None = None,
+        table: str = "dump_lines",
+    ):
+        self.spark = spark
+        self._raw: dict[str, ListedFile] = {}
+        tables = Tables(spark, folder)
+        if pattern is None and table in tables:
+            wanted = " OR ".join(f"contains(source_file, '{name}')" for name in categories)
+            self._table = tables[table].where(wanted or "true")
+            return
+        categories = categories or CATEGORIES
+        pattern = pattern or "*{" + ",".join(categories) + "}*.csv"
+        for file in list_files(spark, folder, pattern) if files.exists(spark, folder) else []:
+            named = {category for category in CATEGORIES if category in file.name}
+            if named & set(categories) or not named:
+                self._raw[file.name] = file
+        if not self._raw:
+            raise FileNotFoundError(f"No {' or '.join(categories)} file matches {pattern} in {folder}.")
+
+    @functools.cached_property
+    def versions(self) -> dict[str, str | None]:
+        """Each file's name with a text that changes when its lines or their numbers do; None if that isn't known."""
+        if not self._raw:
+            return {name: None for (name,) in self._table.select("source_file").distinct().collect()}
+        numbers = file_numbers(self._raw)
+        return {name: f"{numbers[name]}-{file.size}-{file.modified}" for name, file in self._raw.items()}
+
+    def lines(self) -> DataFrame:
+        """One row per line: ``row_id``, ``source_file``, ``raw_line``."""
+        return self.stored(lambda lines: lines) if self._raw else self._table
+
+    def stored(self, parse: Callable[[DataFrame], DataFrame], names: Collection[str] | None = None) -> DataFrame:
+        """Read all files or the named ones, once, and store what ``parse`` makes of each ``raw_line``.
+
+        It must keep every row and the other columns.
+        """
+        if not self._raw:
+            chosen = self._table if names is None else self._table.where(F.col("source_file").isin(list(names)))
+            return materialize(parse(chosen))
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(self._raw[name].uri)) for name in names or self._raw]
+        lines = self.spark.read.text(paths, lineSep="\n").select(
+            F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            place_in_task().alias("_place"),
+            # The text reader does not decode, so casting gives the original Latin-1 bytes back.
+            F.col("value").cast("binary").alias("raw_line"),
+        )
+        return numbered_lines(materialize(parse(lines)), file_numbers(self._raw))

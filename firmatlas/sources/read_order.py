@@ -1,60 +1,121 @@
-"""Numbering rows in read order (by file name, then line) without a shuffle or a second pass.
+"""Numbering rows in read order: by file name, then line.
 
-Rules such as "the first row wins" need this order, and Spark does not keep it: it cuts files into splits
-and packs them into tasks by size. So a row's number is put together from three parts: its file's month, its
-split's place among that month's bytes, and its place in the task. Numbers have gaps, and those of months
-that were loaded at different times never clash.
+Rules such as "the first row wins" need this order, and Spark does not keep it: it cuts files into splits and packs
+them into tasks by size. Numbers have gaps between files, and no text is shuffled to get them.
 """
 
 import itertools
+import re
+from collections.abc import Iterable
+from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmatlas.functions.dump_names import month_in_name
+from firmatlas.layouts import CATEGORIES, LOOKUP_CATEGORIES
+from firmatlas.scratch import materialize
 
-MONTH_BITS, SPLIT_BITS, ROW_BITS = 10, 24, 29
+# A dump line's number is made of its file's month, the file's slot in that month, and its line in the file.
+MONTH_BITS, SLOT_BITS, LINE_BITS = 10, 21, 32
 FIRST_YEAR = 2000
+_LIST_ROW_BITS = 40
 
+_INDEX_DIGITS = 5
+_BY_NAME = sorted(CATEGORIES, key=lambda category: (category not in LOOKUP_CATEGORIES, category))
+_CANONICAL = re.compile(rf"(?:K|F\.K03200\$Z\.D)[0-9]{{6}}\.({'|'.join(CATEGORIES)})([0-9]{{0,{_INDEX_DIGITS}}})\.csv")
 
-def list_files(spark: SparkSession, path: str, pattern: str = "*") -> dict[str, int]:
-    """URI and size of the non-empty files that Spark would read; their content is not touched."""
+
+class ListedFile(NamedTuple):
+    uri: str
+    size: int
+    modified: int
+
+    @property
+    def name(self) -> str:
+        return unquote(self.uri.rpartition("/")[2])
+
+
+def list_files(spark: SparkSession, path: str, pattern: str = "*") -> list[ListedFile]:
+    """The non-empty files that Spark would read, in order; their content is not touched."""
     listing = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(str(path))
-    return dict(listing.select("_metadata.file_path", "length").collect())
-
-
-def with_read_order(scan: DataFrame, sizes: dict[str, int]) -> DataFrame:
-    """Put ``row_id`` and ``source_file`` on a plain scan of the files that ``list_files`` found."""
-    places = scan.sparkSession.createDataFrame(pa.Table.from_pylist(list(_file_places(sizes))))
-    rows = scan.select(
-        "*",
-        F.col("_metadata.file_path").alias("_uri"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().bitwiseAND(2**ROW_BITS - 1).alias("_place"),
-    ).drop("source_file")
-    row_id = F.shiftleft(F.expr("_first_slot + _start div _slot_bytes"), ROW_BITS) + F.col("_place")
-    numbered = rows.join(places, "_uri").withColumn("row_id", row_id)
-    return numbered.drop("_uri", "_start", "_place", "_first_slot", "_slot_bytes")
-
-
-def _file_name(uri: str) -> str:
-    return unquote(uri.rpartition("/")[2])
-
-
-def _month_number(uri: str) -> int:
-    year, month = divmod(int(month_in_name(_file_name(uri)) or 0), 100)
-    return min(max((year - FIRST_YEAR) * 12 + min(month, 12), 0), 2**MONTH_BITS - 1)
-
-
-def _file_places(sizes: dict[str, int]):
-    """Share out each month's slots by file size. A slot covers fewer bytes than a split does."""
-    ordered = sorted(sizes, key=lambda uri: (_month_number(uri), unquote(uri)))
-    for month, group in itertools.groupby(ordered, _month_number):
-        uris = list(group)
-        slot_bytes = sum(sizes[uri] for uri in uris) // (2**SPLIT_BITS - len(uris)) + 1
-        slot = month << SPLIT_BITS
-        for uri in uris:
-            yield {"_uri": uri, "source_file": _file_name(uri), "_first_slot": slot, "_slot_bytes": slot_bytes}
-            slot += sizes[uri] // slot_bytes + 1
+    found = listing.select("_metadata.file_path", "length", F.unix_millis("modificationTime")).collect()
+    return sorted(itertools.starmap(ListedFile, found), key=lambda file: unquote(file.uri))
+
+
+def place_in_task() -> Column:
+    """How many rows the task has read before this one. Unlike a mask, the subtraction never wraps."""
+    return F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+
+
+def with_read_order(scan: DataFrame, listed: list[ListedFile]) -> DataFrame:
+    """Put ``row_id`` on a plain scan of these Parquet files, or of files that Spark doesn't split."""
+    ranks = pa.table({"_uri": [file.uri for file in listed], "_rank": range(len(listed))})
+    knows_rows = "row_index" in scan.select("_metadata.*").columns
+    place = F.col("_metadata.row_index") if knows_rows else place_in_task()
+    return (
+        scan.select("*", F.col("_metadata.file_path").alias("_uri"), place.alias("_place"))
+        .join(scan.sparkSession.createDataFrame(ranks), "_uri")
+        .withColumn("row_id", _row_id(F.col("_rank"), F.col("_place"), _LIST_ROW_BITS))
+        .drop("_uri", "_rank", "_place")
+    )
+
+
+def has_canonical_name(name: str) -> bool:
+    found = _CANONICAL.fullmatch(name)
+    return bool(found) and name.startswith("F") == (found[1] in LOOKUP_CATEGORIES)
+
+
+def file_numbers(names: Iterable[str]) -> dict[str, int]:
+    """Numbers that sort as the dump files do, by month and then by name.
+
+    A canonical name alone decides its number, so a file that comes late moves no other. A month with any other name
+    is numbered by rank.
+    """
+    numbers = {}
+    for month, group in itertools.groupby(sorted(names, key=lambda name: (_month_number(name), name)), _month_number):
+        in_month = list(group)
+        slots = map(_slot, in_month) if all(map(has_canonical_name, in_month)) else itertools.count()
+        numbers |= {name: month << SLOT_BITS | slot for name, slot in zip(in_month, slots)}
+    return numbers
+
+
+def numbered_lines(stored: DataFrame, numbers: dict[str, int]) -> DataFrame:
+    """Turn the ``_split`` and the ``_place`` in the task of stored dump lines into their ``row_id``.
+
+    Its low ``LINE_BITS`` bits are the line's number in its ``source_file``, from 1, however the file was split.
+    """
+    files = stored.sparkSession.createDataFrame(pa.table({"source_file": [*numbers], "_file": [*numbers.values()]}))
+    splits = stored.groupBy("source_file", "_split").agg(F.min("_place").alias("first"), F.count("*").alias("n"))
+    lines_so_far = F.sum("n").over(Window.partitionBy("source_file").orderBy("_split"))
+    shifts = splits.select("source_file", "_split", (lines_so_far - F.expr("n + first - 1")).alias("_shift"))
+    return (
+        stored.join(materialize(shifts.join(files, "source_file")), ["source_file", "_split"])
+        .withColumn("row_id", _row_id(F.col("_file"), F.expr("_place + _shift"), LINE_BITS))
+        .drop("_split", "_place", "_shift", "_file")
+    )
+
+
+def _row_id(file: Column, place: Column, bits: int) -> Column:
+    too_long = F.raise_error(f"A file has more than {2**bits - 1} rows. Divide it into several.")
+    return F.when(place < 2**bits, F.shiftleft(file, bits) + place).otherwise(too_long)
+
+
+def _slot(name: str) -> int:
+    category, index = _CANONICAL.fullmatch(name).groups()
+    slot = _BY_NAME.index(category)
+    for place in range(_INDEX_DIGITS):
+        slot = 11 * slot + (int(index[place]) + 1 if place < len(index) else 0)
+    return slot
+
+
+def _month_number(name: str) -> int:
+    if not month_in_name(name):
+        return 0
+    year, month = divmod(int(month_in_name(name)), 100)
+    last_year = FIRST_YEAR + 2**MONTH_BITS // 12 - 1
+    if not (FIRST_YEAR <= year <= last_year and 1 <= month <= 12):
+        raise ValueError(f"{name} names no month from {FIRST_YEAR} to {last_year}.")
+    return (year - FIRST_YEAR) * 12 + month

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmatlas import files
-from firmatlas.layouts import SCHEMAS
+from firmatlas.layouts import FILE_PARTITION, SCHEMAS
+from firmatlas.operators.snapshots import rows_of_months
+
+MONTHLY_TABLES = ("estabelecimentos", "empresas", "socios")
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
@@ -21,11 +24,13 @@ class Tables:
     """Tables named ``<folder>/<name>.parquet``, each one file or a folder of files.
 
     ``tables["socios"]`` reads one with its declared schema. A table without one, such as a user's list,
-    keeps the columns it has.
+    keeps the columns it has. Given a ``month``, the establishments, companies and partners are those of that
+    dump alone.
     """
 
     spark: SparkSession
     folder: str
+    month: str | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -36,7 +41,13 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         self._require(name)
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
-        return reader.parquet(self.path(name))
+        rows = reader.parquet(self.path(name)).drop(FILE_PARTITION)
+        if self.month is None or name not in MONTHLY_TABLES:
+            return rows
+        rows = rows_of_months(rows, [self.month])
+        if rows.isEmpty():
+            raise ValueError(f"The table {name} has no rows of the month {self.month}.")
+        return rows
 
     def or_empty(self, name: str) -> DataFrame:
         return self[name] if name in self else empty_table(self.spark, SCHEMAS[name])

@@ -28,7 +28,7 @@ def read_list(spark: SparkSession, path: str) -> DataFrame:
         return rows
     if not rows.columns:
         return rows.withColumn("row_id", F.lit(0).cast("bigint"))
-    return with_read_order(rows, list_files(spark, path)).drop("source_file")
+    return with_read_order(rows, list_files(spark, path))
 
 
 def read_geocache(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from firmatlas.operators.snapshots import newest_first, with_company
 from firmatlas.plans.lists.inputs import user_list
 from firmatlas.scratch import materialize
 from firmatlas.sources.tables import Tables
-from firmatlas.streaming.runner import catch_up, job_folder, merge_batches
+from firmatlas.streaming.runner import job_folder, merge_batches
 
 
 def stream_active_establishments(
@@ -53,12 +53,11 @@ def stream_partner_links(
     listed: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append the partners of a list's companies. Spark's file sink records each batch, so none is doubled."""
+    """Append the partners of a list's companies. A row that arrives again, as after a reload, is not doubled."""
     source = Tables(spark, tables)
     watched = listed_companies(user_list(source, listed))
     carried = present(watched, ["cnpj", "nome"])
     links = partners_of(materialize(watched.select("cnpj_basico", *carried)), source.stream("socios", files_per_batch))
     links = links.select("row_id", "source_file", *carried, NAME, "doc_socio", "identificador_socio_txt")
     folder = job_folder(spark, out, "stream_partner_links")
-    catch_up(links.writeStream.format("parquet").option("path", f"{folder}/table"), folder)
-    return spark.read.schema(links.schema).parquet(f"{folder}/table")
+    return merge_batches(links, folder, lambda table, batch: table.upsert(batch, ["row_id"], ["source_file"]))
