@@ -1,26 +1,31 @@
-"""Strict reading of JSON. Unlike ``from_json`` it never turns a value of one JSON type into another."""
+"""Strict reading of JSON. Unlike a typed ``from_json`` it never turns a value of one JSON type into another."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from firmatlas.functions import ColumnOrName
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
-def parsed_json(body: ColumnOrName) -> Column:
-    """The text as a variant; null unless all of it is one valid JSON value.
+
+def is_json(body: ColumnOrName) -> Column:
+    """Tell whether all of a text, of any size, is one valid JSON value.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first
     of two array elements, and the second, a digest that the text cannot contain, must come back too.
     """
     seal = F.md5(body)
-    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]')))
+    pair = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STRICT)
+    return F.ifnull(F.get(pair, 1) == seal, F.lit(False))
+
 
-    def unwrapped(parsed: Column) -> Column:
-        sealed = F.try_variant_get(parsed, "$[1]", "string") == seal
-        return F.when(sealed, F.try_variant_get(parsed, "$[0]", "variant"))
+def top_member(body: ColumnOrName, name: str, kind: str = "variant") -> Column:
+    """A member of the object that a valid text holds; null if there is none of that kind.
 
-    # Binding the parsed pair to a lambda argument keeps Spark from parsing the text once per use.
-    return F.transform(F.array(pair), unwrapped)[0]
+    A variant holds at most 128 MiB. The text is streamed and has no such limit, and in an ``array<variant>`` the
+    limit is on each element.
+    """
+    return F.from_json(body, f"{name} {kind}", _STRICT)[name]
 
 
 def member(value: Column, path: str) -> Column:

@@ -1,22 +1,26 @@
 """Reading saved map documents, and preparing what a viewer shows of them."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmatlas.functions.json_values import (
+    is_json,
     json_elements,
     json_int,
     json_number,
     json_string,
     json_strings,
     member,
-    parsed_json,
+    top_member,
 )
 from firmatlas.functions.text import first_filled, html_escaped
 from firmatlas.operators.features import LOCATED
 from firmatlas.operators.grouping import ordered_list
-from firmatlas.operators.joins import join_to_one
+from firmatlas.operators.joins import salt
 from firmatlas.operators.partners import NAMES_SHOWN
+from firmatlas.scratch import materialize
 
 NO_VALUE = "—"
 MAP_LINK = "https://maps.example/search/?api=1&query=%s,%s"
@@ -50,12 +54,8 @@ FEATURE_SCHEMA = {
 }
 
 
-def _parsed(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("document", parsed_json("body"))
-
-
-def _features() -> Column:
-    return json_elements(member(F.col("document"), "features"))
+def _features(readable: Column) -> Column:
+    return F.when(readable, top_member("body", "features", "array<variant>"))
 
 
 def _field(name: str) -> Column:
@@ -63,28 +63,30 @@ def _field(name: str) -> Column:
 
 
 def unreadable_documents(documents: DataFrame) -> DataFrame:
-    return _parsed(documents).where(F.isnull("document")).select("map_id", "file_name")
+    return documents.where(~is_json("body")).select("map_id", "file_name")
 
 
 def document_features(documents: DataFrame) -> DataFrame:
     """One row per feature. Damaged documents give none, and a field of the wrong JSON type gives null."""
-    elements = _parsed(documents).select("map_id", F.posexplode(_features()).alias("position", "feature"))
+    elements = documents.select("map_id", F.posexplode(_features(is_json("body"))).alias("position", "feature"))
     features = elements.select("map_id", "position", *map(_field, FEATURE_SCHEMA))
     return features.withColumnRenamed("socios", "partner_names")
 
 
 def document_extents(documents: DataFrame) -> DataFrame:
     """Per document: its source, how many features it has and can plot, and the bounds of those."""
-    source = F.ifnull(json_string(member(F.col("document"), "meta.source_base")), F.lit(NO_VALUE))
-    heads = _parsed(documents).select(
-        "map_id", F.isnotnull("document").alias("readable"), source.alias("source"), _features().alias("features")
+    readable = F.col("readable")
+    source = F.ifnull(json_string(F.col("source")), F.lit(NO_VALUE))
+    heads = documents.withColumn("readable", is_json("body")).withColumns(
+        {"source": F.when(readable, member(top_member("body", "meta"), "source_base")), "features": _features(readable)}
     )
-    elements = heads.withColumn("feature", F.explode_outer("features"))
+    heads = heads.select("map_id", "readable", source.alias("source"), "features")
+    elements = heads.select("*", F.posexplode_outer("features").alias("position", "feature"))
     points = elements.select("*", _field("latitude"), _field("longitude"))
     plotted = F.expr(LOCATED)
     latitude, longitude = F.when(plotted, F.col("latitude")), F.when(plotted, F.col("longitude"))
     return points.groupBy("map_id", "readable", "source").agg(
-        F.count("feature").alias("n_features"),
+        F.count("position").alias("n_features"),
         F.count_if(plotted).alias("n_plotted"),
         F.min(latitude).alias("south"),
         F.max(latitude).alias("north"),
@@ -114,15 +116,53 @@ def popups(features: DataFrame, link: str = MAP_LINK) -> DataFrame:
     )
 
 
-def as_documents(features: DataFrame, area: str, features_per_document: int) -> DataFrame:
+def as_documents(
+    features: DataFrame, area: str, max_features: int, max_bytes: int, meta: Mapping[str, str]
+) -> DataFrame:
     """Bundle each area's features into documents, each with its ``meta`` and ``features`` in order of number.
 
-    A browser loads a document whole, so an area with many features is dealt out over as many pages as it needs.
+    A browser loads a document whole, so an area is cut into pages of at most ``max_features`` features whose JSON
+    takes at most ``max_bytes``. Only a page with a single feature can be larger.
+    """
+    large = F.expr(f"_bytes > {max_bytes // 2}")
+    # A page may end in the area's largest ordinary feature, and a large one gets a page of its own.
+    cut = F.struct(
+        F.expr(f"_n_before DIV {max_features} + _bytes_before DIV ({max_bytes} - _largest) AS stretch"),
+        F.when(large, F.col("_n_before")).otherwise(-1).alias("alone"),
+    )
+    paged = materialize(_with_running_sizes(features, area, large).select(*features.columns, cut.alias("_cut")))
+    of_area = Window.partitionBy(area)
+    numbers = {"page": F.row_number().over(of_area.orderBy("_cut")), "n_pages": F.count("*").over(of_area)}
+    pages = paged.select(area, "_cut").distinct().withColumns(numbers)
+    documents = paged.groupBy(area, "_cut").agg(ordered_list(F.struct(*features.columns), "cnpj").alias("features"))
+    given = [F.lit(value).alias(name) for name, value in meta.items()]
+    described = F.struct(*given, area, *numbers, F.size("features").alias("count_output"))
+    return documents.join(pages, [area, "_cut"]).select(described.alias("meta"), "features")
+
+
+def _with_running_sizes(features: DataFrame, area: str, large: Column) -> DataFrame:
+    """Add each feature's ``_bytes``, the count and bytes of those before it in its area, and the area's ``_largest``.
+
+    An area is dealt into blocks, which learn their offsets from one another's totals, so none is sorted in one task.
     """
-    pages = features.groupBy(area).agg(F.ceil(F.count("*") / features_per_document).alias("n_pages"))
-    documents = (
-        join_to_one(features, pages, [area], "inner")
-        .groupBy(area, "n_pages", (F.pmod(F.xxhash64("cnpj", "endereco"), "n_pages") + 1).alias("page"))
-        .agg(ordered_list(F.struct(*features.columns), "cnpj").alias("features"))
+    text = F.to_json(F.struct(*features.columns), {"ignoreNullFields": "true"})
+    block = salt(features.sparkSession, *features.columns)
+    sized = features.withColumns({"_bytes": F.octet_length(text) + 1, "_block": block})
+    in_area, in_block = Window.partitionBy(area), Window.partitionBy(area, "_block").orderBy(*features.columns)
+    totals = sized.groupBy(area, "_block").agg(
+        F.count("*").alias("n"), F.sum("_bytes").alias("bytes"), F.max(F.when(~large, F.col("_bytes"))).alias("largest")
+    )
+    offsets = totals.select(
+        area,
+        "_block",
+        (F.sum("n").over(in_area.orderBy("_block")) - F.col("n")).alias("_n_before"),
+        (F.sum("bytes").over(in_area.orderBy("_block")) - F.col("bytes")).alias("_bytes_before"),
+        F.ifnull(F.max("largest").over(in_area), F.lit(0)).alias("_largest"),
+    )
+    bytes_so_far = F.sum("_bytes").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
+    return sized.join(offsets, [area, "_block"]).withColumns(
+        {
+            "_n_before": F.col("_n_before") + F.row_number().over(in_block) - 1,
+            "_bytes_before": F.col("_bytes_before") + bytes_so_far - F.col("_bytes"),
+        }
     )
-    return documents.selectExpr(f"struct({area}, page, n_pages, size(features) AS count_output) AS meta", "features")

@@ -14,7 +14,13 @@ from firmatlas.operators.features import answered_entries, cache_features
 from firmatlas.plans.nationwide.stages import national_segment_map
 from firmatlas.plans.stages.selection import DEFAULT_CITIES, DEFAULT_UF
 from firmatlas.scratch import materialize
-from firmatlas.sinks.map_documents import read_map_features, write_map_document, write_viewer_files
+from firmatlas.sinks.map_documents import (
+    read_map_features,
+    read_map_meta,
+    utc_now,
+    write_map_document,
+    write_viewer_files,
+)
 from firmatlas.sinks.tables import write_csv, write_table
 from firmatlas.sources.tables import Tables
 from firmatlas.sources.user_tables import read_geocache, read_json_files
@@ -52,18 +58,27 @@ def viewer_documents(
     *,
     document: str | None = None,
     features_per_document: int = 5000,
+    bytes_per_document: int = 8_000_000,
 ) -> DataFrame:
     """Bundle a map's features into self-contained JSON documents that a browser can load.
 
-    ``document`` is a stored map document; by default the national segment map is bundled, state by state. The
-    result has the columns of the ``map_documents`` table. The job writes one file per document.
+    ``document`` is a stored map document; by default the national segment map is bundled, state by state.
+    Every feature goes, with all its fields, into exactly one document. Each document tells the map's source, time
+    and hints. Its features stay within both limits, unless it has just one that is larger. The result has the columns
+    of the ``map_documents`` table. The job writes one file per document.
     """
-    if document:
+    if min(features_per_document, bytes_per_document) < 1:
+        raise ValueError("The limits of a document must be positive.")
+    if not document:
+        features = materialize(national_segment_map(spark, tables))
+        meta = {"generated_at": utc_now(), "source_base": Tables(spark, tables).path("estabelecimentos")}
+    elif meta := read_map_meta(spark, document):
         features = read_map_features(spark, document)
     else:
-        features = materialize(national_segment_map(spark, tables))
+        raise FileNotFoundError(f"There is no finished map document in {document}.")
     features = with_missing_as_empty(features, ["uf"]).fillna("", ["uf"])
-    documents = map_documents.as_documents(features, "uf", features_per_document)
+    texts = {"source_base": document} | {name: value for name, value in meta.items() if isinstance(value, str)}
+    documents = map_documents.as_documents(features, "uf", features_per_document, bytes_per_document, texts)
     if out:
         write_viewer_files(documents, f"{out}/viewer_documents")
     return documents.select(

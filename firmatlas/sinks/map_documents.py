@@ -1,4 +1,4 @@
-"""Map documents: a ``features`` folder of JSON lines and a ``meta.json`` beside it."""
+"""Map documents: a ``features`` folder of JSON lines, with their ``schema.json`` and a ``meta.json`` beside it."""
 
 import json
 import logging
@@ -6,18 +6,16 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from firmatlas import files
 from firmatlas.sinks.tables import evenly_sized, replacing, save
 
 log = logging.getLogger(__name__)
 
-ENRICHED_FEATURE_SCHEMA = """
-    cnpj string, cnpj_formatado string, nome string, endereco string, latitude double, longitude double,
-    query_geocode string, emails array<string>, phones array<string>, razao_social string, porte string,
-    capital_social string, n_socios int,
-    socios array<struct<name: string, emails: array<string>, phones: array<string>>>
-"""
+
+def utc_now() -> str:
+    return f"{datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
 
 
 def write_map_document(features: DataFrame, path: str, meta: dict, partition_by: Sequence[str] = ()) -> None:
@@ -25,8 +23,8 @@ def write_map_document(features: DataFrame, path: str, meta: dict, partition_by:
     spark = features.sparkSession
     with replacing(spark, path) as target:
         n_features = save(evenly_sized(features, partition_by), f"{target}/features", "json", partition_by)
-        generated_at = f"{datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
-        content = {"generated_at": generated_at, **meta, "count_output": n_features}
+        files.write_text(spark, f"{target}/schema.json", features.schema.json())
+        content = {"generated_at": utc_now(), **meta, "count_output": n_features}
         files.write_text(spark, f"{target}/meta.json", json.dumps(content, ensure_ascii=False, indent=2, default=str))
     log.info("Wrote %d features to %s", n_features, path)
 
@@ -43,6 +41,7 @@ def read_map_meta(spark: SparkSession, path: str) -> dict | None:
     return json.loads(files.read_text(spark, location)) if files.exists(spark, location) else None
 
 
-def read_map_features(spark: SparkSession, path: str, schema: str = ENRICHED_FEATURE_SCHEMA) -> DataFrame:
-    """A document's features; the fields that were left out come back as null."""
-    return spark.read.json(f"{path}/features", schema, mode="FAILFAST")
+def read_map_features(spark: SparkSession, path: str) -> DataFrame:
+    """A document's features with all their fields; those that were left out come back as null."""
+    schema = StructType.fromJson(json.loads(files.read_text(spark, f"{path}/schema.json")))
+    return spark.read.json(f"{path}/features", schema, mode="FAILFAST").select(schema.names)

@@ -188,4 +188,4 @@ def test_stray_quotes_break_a_line(check):
 def test_only_whole_json_is_readable(check):
     examples = dict.fromkeys([" {} ", "null", "[1]"], True)
     examples |= dict.fromkeys(["{} x", "{}]", "1,2", "", "{", "NaN", None], False)
-    check(lambda body: F.isnotnull(json_values.parsed_json(body)), examples)
+    check(json_values.is_json, examples)

@@ -1,6 +1,7 @@
 """Stored tables survive failed writes, reruns and restarts."""
 
 import json
+import operator
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,8 +11,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from firmatlas import jobs
-from firmatlas.operators.map_documents import document_features
+from firmatlas.operators.map_documents import as_documents, document_features
 from firmatlas.scratch import materialize, scratch_folder
+from firmatlas.sinks import stored_table
 from firmatlas.sinks.stored_table import StoredTable
 from firmatlas.sinks.tables import write_csv, write_table
 from firmatlas.sources.user_tables import read_stage_table
@@ -49,12 +51,25 @@ def test_a_failed_change_keeps_the_stored_state(spark, out):
     assert (table.read().count(), table.properties()) == (3, {"step": 1})
 
 
-def test_an_upsert_rewrites_only_folders_with_a_losing_row(spark, out):
+def test_upserts_keep_each_keys_first_row(spark, out):
     table = StoredTable(spark, out)
     for batch in ([("a", 5), ("b", 5), ("b", 6)], [("c", 5), ("a", 9)], [("c", 1), ("b", 5), ("d", 2)]):
         table.upsert(spark.createDataFrame(batch, "key string, turn int"), ["key"], ["turn"])
     assert rows_of(table.read()) == [("a", 5), ("b", 5), ("c", 1), ("d", 2)]
-    assert [Path(folder).name[:8] for folder in table.unused_folders()] == ["00000002"]
+
+
+def test_small_upserts_neither_shuffle_nor_rewrite_the_table(spark, out, event_log, monkeypatch):
+    monkeypatch.setattr(stored_table, "COMPACT_ABOVE", 3)
+    table = StoredTable(spark, out)
+    table.upsert(spark.range(100_000).selectExpr("id AS key", "0 AS turn"), ["key"], ["turn"])
+    with event_log() as events:
+        for step in range(1, 9):
+            table.upsert(spark.range(1).selectExpr(f"{step % 3}L AS key", f"{-step} AS turn"), ["key"], ["turn"])
+    assert events.rows_written < 50 and events.largest_shuffle_read < 50
+    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert len(in_use) <= 4 and min(in_use).startswith("00000001")
+    assert table.read().count() == 100_000
+    assert rows_of(table.read().where("key < 4")) == [(0, -6), (1, -7), (2, -8), (3, 0)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -72,7 +87,7 @@ def test_months_merge_in_any_order_and_only_once(spark, odd_tables, out):
     registry = StoredTable(spark, f"{out}/registry")
     for month in ("202509", "202507", "202509"):
         jobs.registry_upsert(spark, odd_tables, out, months=[month])
-    assert registry.properties() == {"merged_months": ["202507", "202509"]}
+    assert registry.properties()["merged_months"] == ["202507", "202509"]
     assert_same_rows(jobs.registry_upsert(spark, odd_tables, out), run_sql(statement("registry_upsert"), odd_tables))
     before = file_states(out)
     jobs.registry_upsert(spark, odd_tables, out)
@@ -140,6 +155,36 @@ def test_viewer_documents_read_back_as_the_same_features(spark, sample_tables, o
 
     jobs.viewer_documents(spark, sample_tables, out, document=f"{out}/national_segment_map", features_per_document=20)
     written = [json.loads(path.read_bytes()) for path in Path(out, "viewer_documents").glob("*.json")]
-    assert all(len(page["features"]) == page["meta"]["count_output"] <= 40 for page in written)
+    assert all(len(page["features"]) == page["meta"]["count_output"] <= 20 for page in written)
+    stored = [{name: value for name, value in row.items() if value is not None} for row in features.to_pylist()]
+    by_number = operator.itemgetter("cnpj")
+    assert sorted((row for page in written for row in page["features"]), key=by_number) == sorted(stored, key=by_number)
+    extents = jobs.map_extent(spark, sample_tables, documents=f"{out}/viewer_documents")
+    assert {row.source for row in extents.collect()} == {f"{sample_tables}/estabelecimentos.parquet"}
     read_back = jobs.read_map_documents(spark, sample_tables, documents=f"{out}/viewer_documents")
     assert rows_of(read_back, *compared) == rows_of(features, *compared)
+
+
+def test_pages_keep_both_limits_and_are_numbered_without_gaps(spark):
+    features = spark.range(400).selectExpr(
+        "string(id DIV 2) AS cnpj", "if(id < 50, 'RJ', 'SP') AS uf", "repeat('é', if(id % 97 = 0, 900, id % 60)) nome"
+    )
+    pages = list(map(json.loads, as_documents(features, "uf", 12, 1000, {"source_base": "x"}).toJSON().collect()))
+    for page in pages:
+        size = len(json.dumps(page["features"], ensure_ascii=False, separators=",:").encode()) - 1
+        assert len(page["features"]) <= 12 and (size <= 1000 or len(page["features"]) == 1)
+        numbers = [other["meta"]["page"] for other in pages if other["meta"]["uf"] == page["meta"]["uf"]]
+        assert sorted(numbers) == list(range(1, page["meta"]["n_pages"] + 1))
+    assert sorted(tuple(row.values()) for page in pages for row in page["features"]) == sorted(rows_of(features))
+
+
+def test_a_document_beyond_the_size_of_a_variant_is_read_whole(spark, empty_tables, tmp_path):
+    # Made-up padding brings the document over 128 MiB.
+    features = [{"nome": str(n), "latitude": n, "longitude": -n, "padding": "x" * 1_000_000} for n in range(136)]
+    (tmp_path / "large.json").write_text(json.dumps({"features": features, "meta": {"source_base": "all"}}))
+    options = {"documents": str(tmp_path)}
+    expected = [(number, str(number)) for number in range(136)]
+    assert rows_of(jobs.read_map_documents(spark, empty_tables, **options), "position", "nome") == expected
+    assert rows_of(jobs.map_popups(spark, empty_tables, **options), "position", "title") == expected
+    extent = jobs.map_extent(spark, empty_tables, **options)
+    assert rows_of(extent, "readable", "source", "n_plotted", "north") == [(True, "all", 136, 135.0)]
