@@ -24,15 +24,20 @@ RULES = {
     "same_text": ["letters"],
     "postal_code": ["cep", "street", "house"],
     "town": ["town", "kind", "street", "numbered_house"],
-    "misspelt_street": ["cep", "numbered_house", "initial"],
+    "misspelt_street": ["cep", "numbered_house", "initial", "marks"],
 }
 
 # Patterns on folded text in which commas divide the parts. Only a street type in full may be glued to the name,
-# and a number before "DE" is a date in the street's name.
+# and a number before "DE" is a date in the street's name. Names may hold other numbers too, so the house's is the one
+# after the first comma or, failing that, the last one before it.
 _FULL_TYPES = sorted({*map(fold_text, STREET_TYPES), "VIADUTO"} - {*SHORT_TYPES, "VIA"})
 _KIND = rf"{'|'.join(_FULL_TYPES)}|(?:VIA|{'|'.join(SHORT_TYPES)})\b"
-_NUMBER = r"[0-9]++(?:-?[A-Z]\b)?+(?!/| DE\b)|S/?N\b"
-_STREET_LINE = rf"\A[ ,]*+({_KIND})?+[ .]*+([^,]+?)[ ,]++(?:N[O.]*+ *+)*+({_NUMBER})"
+_NUMBER = r"[0-9]++(?:-?[A-Z]\b)?+(?!/| DE\b| ?ANDAR\b)|S/?N\b"
+_NUMBER_SIGN = r"(?:N[O.]*+ *+)*+"
+_HOUSE = rf"{_NUMBER_SIGN}({_NUMBER})(?!(?:[^,]*+,)?[ ,]*+{_NUMBER_SIGN}(?:{_NUMBER}))"
+_STREET_LINE = rf"\A[ ,]*+({_KIND})?+[ .]*+([^,]+?)(?: *+,[ ,]*+{_NUMBER_SIGN}({_NUMBER})| ++{_HOUSE})"
+# Numbers, Roman numerals and single letters tell sister streets apart, so they are never slips. This is all else.
+_NO_MARK = r"\b(?![IVXLC]+\b|[A-Z]\b)[A-Z]+\b|\W"
 _TOWN = r",[^,0-9]+(?:/[A-Z]{2}\b|\([A-Z]{2}\))"
 _POSTAL_CODE = r"CEP:? ?[0-9]{2}\.?[0-9]{3}[- ]?[0-9]{3}"
 
@@ -68,7 +73,8 @@ def match_spellings(addresses: DataFrame, entries: DataFrame) -> DataFrame:
 def _with_parts(addresses: DataFrame, listed_town: Column) -> DataFrame:
     """Take each ``query`` apart. A part is null if the address doesn't tell it."""
     line = F.regexp_replace(F.regexp_replace("text", _POSTAL_CODE, ""), " -(?= |$)", ",")
-    kind, street, number = (F.regexp_extract("line", _STREET_LINE, group) for group in (1, 2, 3))
+    kind, street, *numbers = (F.regexp_extract("line", _STREET_LINE, group) for group in (1, 2, 3, 4))
+    number = F.concat(*numbers)
     for title, short in {**SHORT_TITLES, "D[AEO]S?": ""}.items():
         street = F.regexp_replace(street, rf"\b(?:{title})\b", short)
     kilometre = F.regexp_extract("line", r"\bKM ?[0-9]+", 0)
@@ -80,6 +86,7 @@ def _with_parts(addresses: DataFrame, listed_town: Column) -> DataFrame:
         "town": _letters(first_filled(F.regexp_extract("line", _TOWN, 0), listed_town)),
         "kind": first_filled(label_of(kind, SHORT_TYPES), kind),
         "street": _letters(street),
+        "marks": F.regexp_replace(street, _NO_MARK, ""),
         "house": _letters(F.concat(or_null(F.regexp_replace(number, "^0+(?=.)", "")), kilometre)),
     }
     return (

@@ -8,6 +8,7 @@ from firmatlas.functions.text import trimmed
 from firmatlas.layouts import GEOCACHE_FIELDS
 from firmatlas.operators.columns import require_columns
 from firmatlas.operators.establishments import with_valid_cnpj
+from firmatlas.operators.joins import keep_matching
 from firmatlas.operators.ranking import keep_first
 
 
@@ -16,6 +17,11 @@ def cache_entries(cache: DataFrame) -> DataFrame:
     return keep_first(cache.fillna(""), ["query"]).select(GEOCACHE_FIELDS)
 
 
+def entries_for(cache: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The cache's rows of the wanted ``query`` values. A short list of them spares shuffling the others."""
+    return keep_matching(cache.fillna("", ["query"]), wanted, ["query"])
+
+
 def with_numeric_coordinates(entries: DataFrame) -> DataFrame:
     return entries.withColumns({name: coordinate(name) for name in ("latitude", "longitude")})
 

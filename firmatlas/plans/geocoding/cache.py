@@ -14,6 +14,7 @@ from firmatlas.operators.address_matching import match_spellings
 from firmatlas.operators.geocache import (
     cache_entries,
     distinct_addresses,
+    entries_for,
     numeric_entries,
     pending_addresses,
     with_numeric_coordinates,
@@ -57,11 +58,14 @@ class Geocache:
     def resolve(self, addresses: DataFrame, town: tuple[str, str] | None = None) -> DataFrame:
         """Look the addresses up. With an output folder, also write the logs and report the counts.
 
-        If all of them are asked for in one ``town`` (city and state), only its replies are read.
+        Only the replies for their towns are judged. If all are in one ``town`` (city and state), no others are read.
         """
         answers = self._answers(addresses)
         if town:
             answers = answers.where((F.col("city") == town[0]) & (F.col("uf") == town[1]))
+        else:
+            addresses = materialize(addresses)
+            answers = keep_matching(answers.fillna("", ["city", "uf"]), addresses, ["city", "uf"])
         resolved = resolve_addresses(addresses, answers, self.source.or_empty("city_boxes"))
         if self.out:
             resolved = materialize(resolved)
@@ -71,13 +75,13 @@ class Geocache:
         return resolved
 
     def refresh(
-        self, rows: DataFrame, max_lookups: int | None = None, town: tuple[str, str] | None = None
+        self, rows: DataFrame, max_lookups: int | None = None, town: tuple[str, str] | None = None, whole: bool = False
     ) -> DataFrame:
-        """Look up the rows' unknown addresses, save the outcomes, and return the entries with ``is_new``.
+        """Look up the rows' unknown addresses, save the outcomes, and return their entries with ``is_new``.
 
-        For the rows of one ``town`` only their own entries are returned, which spares shuffling the whole cache.
+        The other entries are neither shuffled nor returned, unless the ``whole`` cache is asked for.
         """
-        known = keep_matching(self.rows, rows, ["query"]) if town else self.rows
+        known = self.rows if whole else entries_for(self.rows, rows)
         learned = self.resolve(pending_addresses(rows, known, max_lookups), town).select(GEOCACHE_FIELDS)
         self.add(learned)
         earlier = cache_entries(known).withColumn("is_new", F.lit(False))
@@ -91,6 +95,20 @@ class Geocache:
             self.saved.replace(cache_entries(self.rows).unionByName(entries))
             self._continues = True
 
+    def add_inferred(self, matches: DataFrame) -> None:
+        """Save entries that no service gave. They are noted first, so that none is ever stored unmarked."""
+        stamped = matches.withColumn("inferred_at", F.current_timestamp())
+        self._inferences().upsert(materialize(stamped), ["query"], [F.desc("inferred_at")])
+        self.add(matches.select(GEOCACHE_FIELDS))
+
+    def forget_inferred(self) -> None:
+        """Take the inferred entries out of the saved cache, so that their addresses are looked up after all."""
+        if self._continues and self._inferences().exists():
+            inferred = self._inferences().read()
+            self.saved.replace(self.saved.read().join(inferred, GEOCACHE_FIELDS, "left_anti"))
+            self._inferences().replace(inferred.limit(0))
+            self.rows = read_geocache(self.source.spark, self.saved.path)
+
     def repair(self, entries: DataFrame) -> None:
         """Overwrite failed entries of the saved cache with these successes."""
         if not self._continues:
@@ -99,6 +117,9 @@ class Geocache:
         if any_repaired:
             self.saved.upsert(entries, ["query"], [_has_failed()])
 
+    def _inferences(self) -> StoredTable:
+        return StoredTable(self.source.spark, f"{self.saved.path}/inferred")
+
     def _answers(self, addresses: DataFrame) -> DataFrame:
         """The recorded replies. Going on without any would cache every address as a failure."""
         if "geocoder_answers" in self.source or addresses.isEmpty():
@@ -119,13 +140,18 @@ def geocache_refresh(
     cache: str | None = None,
     max_lookups: int | None = None,
     reset_cache: bool = False,
+    forget_inferred: bool = False,
 ) -> DataFrame:
     """Bring the geocache up to date for a list: look up only new addresses, and keep failures too.
 
     The result has one row per query, with ``is_new`` on this run's. The job saves the cache and the logs.
+    ``forget_inferred`` first undoes what ``address_variant_matching`` added to the saved cache.
     """
     source = Tables(spark, tables)
-    return Geocache(source, out, cache, reset_cache).refresh(list_addresses(source, listed), max_lookups)
+    geocache = Geocache(source, out, cache, reset_cache)
+    if forget_inferred:
+        geocache.forget_inferred()
+    return geocache.refresh(list_addresses(source, listed), max_lookups, whole=True)
 
 
 def geocache_retry_failures(
@@ -176,7 +202,8 @@ def address_variant_matching(
     """Save lookups: give a list's new addresses the coordinates of cached other spellings of the same place.
 
     The result has one row per address that could be matched, with the cached query and the rule that
-    matched. The job adds them to the saved cache, so that the next refresh doesn't look them up.
+    matched. The job adds them to the saved cache, so that the next refresh doesn't look them up, and lists them
+    in the stored table ``geocache/inferred``. ``geocache_refresh`` can take them out again.
     """
     source = Tables(spark, tables)
     geocache = Geocache(source, out, cache)
@@ -184,7 +211,7 @@ def address_variant_matching(
     matches = match_spellings(pending, cache_entries(geocache.rows))
     if out:
         matches = materialize(matches)
-        geocache.add(matches.select(GEOCACHE_FIELDS))
+        geocache.add_inferred(matches)
     return with_numeric_coordinates(matches)
 
 

@@ -10,8 +10,8 @@ from firmatlas.functions.text import digits, trimmed
 from firmatlas.layouts import ROLES
 from firmatlas.operators.establishments import active_in_newest_dump, cut_segment
 from firmatlas.operators.features import LOCATED
-from firmatlas.operators.geocache import cached_points, numeric_entries
-from firmatlas.operators.joins import join_many_to_many, join_to_one
+from firmatlas.operators.geocache import cached_points, entries_for, numeric_entries
+from firmatlas.operators.joins import join_many_to_many, join_to_one, keep_matching
 from firmatlas.operators.lookups import code_list, decode
 from firmatlas.operators.nearest import nearest_of_another_group
 from firmatlas.operators.partners import NAME, partner_counts
@@ -60,17 +60,21 @@ def national_segment_map(
 ) -> DataFrame:
     """Map a segment in the whole country, with company data on every branch and cached coordinates only.
 
-    The map document ``national_segment_map`` has one folder of features per state.
+    Companies, partners and the cache are narrowed to the stored segment before they are deduplicated. The map
+    document ``national_segment_map`` has one folder of features per state.
     """
     source = Tables(spark, tables)
     site = ["cnpj", "company", "nome", "endereco", "municipio", "uf", "match_por"]
+    sites = materialize(cut_segment(_active_sites(source), codes).select(site))
+    own = {name: keep_matching(with_company(source[name]), sites, ["company"]) for name in ("empresas", "socios")}
     companies = (
-        current_companies(source["empresas"])
+        current_companies(own["empresas"])
         .select("company", "razao_social", size_class().alias("porte"), "capital_social")
-        .join(partner_counts(source["socios"]).selectExpr("company", "int(n_socios) AS n_socios"), "company", "full")
+        .join(partner_counts(own["socios"]).selectExpr("company", "int(n_socios) AS n_socios"), "company", "full")
     )
-    enriched = join_to_one(cut_segment(_active_sites(source), codes).select(site), companies, ["company"])
-    features = join_to_one(enriched.fillna("").fillna(0), _points_by_address(source, cache), ["endereco"])
+    entries = entries_for(Geocache(source, path=cache).rows, sites.selectExpr("endereco AS query"))
+    points = cached_points(entries).withColumnRenamed("query", "endereco")
+    features = join_to_one(join_to_one(sites, companies, ["company"]).fillna("").fillna(0), points, ["endereco"])
     features = features.select(*site, "razao_social", "porte", "capital_social", "n_socios", "latitude", "longitude")
     if out:
         features = materialize(features)
@@ -96,8 +100,7 @@ def link_partners_all_branches(spark: SparkSession, tables: str, out: str | None
         partner_kind().alias("kind"),
         "role",
     )
-    all_months = (with_company(source["estabelecimentos"]), with_company(source["socios"]))
-    pairs = join_many_to_many(branches, partners, ["company"], sized_like=all_months).drop("company")
+    pairs = join_many_to_many(materialize(branches), materialize(partners), ["company"]).drop("company")
     return write_table(pairs, f"{out}/link_partners_all_branches") if out else pairs
 
 

@@ -125,6 +125,10 @@ def test_other_spellings_reuse_cached_coordinates(spark, tmp_path, out):
         "RUA DUPLA, 1 - SALA 1 - ITU/SP": "4",
         "RUA DUPLA, 1 - SALA 2 - ITU/SP": "5",
         "Praça Só 3 ,Centro": "6",
+        "RODOVIA BR 116, 500 - ITU/SP - CEP 11111-030": "7",
+        "RUA PROJETADA 1, 10 - ITU/SP - CEP 11111-040": "8",
+        "RUA DOM PEDRO I, 10 - ITU/SP - CEP 11111-050": "9",
+        "RUA PROJETADA A, 10 - ITU/SP - CEP 11111-060": "10",
     }
     expected = {
         "R. Dr. Joao,12 - sala 9 - 11/SP - cep11111000": 1.0,
@@ -133,6 +137,8 @@ def test_other_spellings_reuse_cached_coordinates(spark, tmp_path, out):
         "Rodovia Norte, SN km5 - Cep11111020": 3.0,
         "PRACA SO 3, CENTRO": 6.0,
         "Avenida 7 de Abriu, 30 - CEP 11.111-010": 2.0,
+        "Rod. BR 116 nº 500 - Itu/SP": 7.0,
+        "R. Projetada 1 10 - 2 andar - CEP 11111-040": 8.0,
     }
     other_places = [
         "Rua Doutor João, 120 - Itu/SP",
@@ -144,6 +150,12 @@ def test_other_spellings_reuse_cached_coordinates(spark, tmp_path, out):
         "Rua Dupla, 1 - Itu/SP",
         "Rua Dona Maria, 12 - CEP 11111-000",
         "cep 11111-000",
+        "Rodovia BR 116, 9000 - Itu/SP - CEP 11111-030",
+        "Rua Projetada 1, 950 - Itu/SP - CEP 11111-040",
+        "Rua Projetada 1 950 - Itu/SP - CEP 11111-040",
+        "Rua Projetada 2, 10 - Itu/SP - CEP 11111-040",
+        "Rua Dom Pedro II, 10 - Itu/SP - CEP 11111-050",
+        "Rua Projetada B, 10 - Itu/SP - CEP 11111-060",
         "🚀",
     ]
     tables = write_tables(
@@ -154,3 +166,9 @@ def test_other_spellings_reuse_cached_coordinates(spark, tmp_path, out):
     assert dict(rows_of(jobs.address_variant_matching(spark, tables, out), "query", "latitude")) == expected
     still_pending = jobs.geocode_pending(spark, tables, cache=f"{out}/geocache")
     assert {row.query for row in still_pending.collect()} == set(other_places)
+
+    inferred = StoredTable(spark, f"{out}/geocache/inferred")
+    assert {row.query for row in inferred.read().collect() if row.matched_query in cached} == set(expected)
+    refreshed = jobs.geocache_refresh(spark, tables, out, forget_inferred=True)
+    assert {row.query for row in refreshed.collect() if not row.is_new} == set(cached)
+    assert inferred.read().count() == 0
