@@ -21,15 +21,16 @@ log = logging.getLogger(__name__)
 
 
 def enrich_with_companies(
-    spark: SparkSession, tables: str, out: str | None = None, *, stage: str | None = None
+    spark: SparkSession, tables: str, out: str | None = None, *, stage: str | None = None, month: str | None = None
 ) -> DataFrame:
     """Stage 3: add legal name, size class, capital and the responsible person's role to each establishment.
 
     ``stage`` is a stored table with a ``cnpj`` column; without it, the earlier stages run with their
-    defaults. The job writes the CSV table ``enrich_with_companies``, sorted by legal name and number.
+    defaults. ``month`` (yyyymm) takes one dump instead of all that are loaded, of which the oldest would win. The
+    job writes the CSV table ``enrich_with_companies``, sorted by legal name and number.
     """
-    segment = read_stage_table(spark, stage) if stage else materialize(segment_by_activity(spark, tables))
-    return enrich(Tables(spark, tables), segment, out and f"{out}/enrich_with_companies")
+    segment = read_stage_table(spark, stage) if stage else materialize(segment_by_activity(spark, tables, month=month))
+    return enrich(Tables(spark, tables, month), segment, out and f"{out}/enrich_with_companies")
 
 
 def link_partners(
@@ -40,16 +41,18 @@ def link_partners(
     stage: str | None = None,
     kind: str = "ALL",
     max_source_rows: int | None = None,
+    month: str | None = None,
 ) -> DataFrame:
     """Stage 4: the partners of each enriched company, with kind, role, country and representative decoded.
 
     A company's partners go with its lowest-numbered establishment. ``stage`` is a stored table with a
     ``cnpj`` column; without it, the earlier stages run with their defaults. ``kind`` is ALL, PF, PJ or EXT.
-    ``max_source_rows`` makes it a trial run. The job writes the CSV table ``link_partners``.
+    ``max_source_rows`` makes it a trial run. ``month`` (yyyymm) takes one dump instead of all that are loaded, each
+    of which would list the partners again. The job writes the CSV table ``link_partners``.
     """
-    enriched = read_stage_table(spark, stage) if stage else materialize(enrich_with_companies(spark, tables))
+    listed = read_stage_table(spark, stage) if stage else materialize(enrich_with_companies(spark, tables, month=month))
     target = out and f"{out}/link_partners"
-    return link(Tables(spark, tables), enriched, target, kind=kind, max_source_rows=max_source_rows)
+    return link(Tables(spark, tables, month), listed, target, kind=kind, max_source_rows=max_source_rows)
 
 
 def enrichment_index(spark: SparkSession, tables: str, *, stage: str | None = None) -> DataFrame:
@@ -65,13 +68,18 @@ def enrichment_index(spark: SparkSession, tables: str, *, stage: str | None = No
 
 
 def enrich(source: Tables, listed: DataFrame, target: str | None = None) -> DataFrame:
-    """Add company data to a list. With a target, check the inputs, then write and report the result."""
+    """Add company data to a list. With a target, also write and report the result.
+
+    The job fails without a valid number or a role list, unless the list is empty and there is nothing to write.
+    """
     enriched = add_company_data(listed, source["empresas"], source["code_lists"])
+    has_numbers = not with_valid_cnpj(listed).isEmpty()
+    if has_numbers or target:
+        require_roles(source)
+    if not has_numbers and (target or not listed.isEmpty()):
+        raise ValueError("The input has no cnpj of 14 digits.")
     if not target:
         return enriched
-    require_roles(source)
-    if with_valid_cnpj(listed).isEmpty():
-        raise ValueError("The input has no cnpj of 14 digits.")
     enriched = materialize(enriched)
     n_rows = write_csv(enriched, target, by_legal_name())
     n_companies = enriched.select(F.substring("cnpj", 1, 8)).distinct().count()

@@ -14,14 +14,14 @@ from firmatlas.functions.activities import TECHNOLOGY, Codes, parse_codes
 from firmatlas.functions.registry import full_cnpj
 from firmatlas.layouts import CONTACT_COLUMNS
 from firmatlas.operators.columns import union_all
-from firmatlas.operators.establishments import segment_stage
+from firmatlas.operators.establishments import segment_stage, with_valid_cnpj
 from firmatlas.operators.features import list_features
 from firmatlas.operators.geocache import addressed_rows
-from firmatlas.operators.partners import enrichment_records, for_enrichment
+from firmatlas.operators.partners import enrichment_records, for_enrichment, listed_companies
 from firmatlas.plans.dumps.inventory import dump_completeness
 from firmatlas.plans.geocoding.cache import Geocache
 from firmatlas.plans.stages.enrichment import enrich, link, require_roles
-from firmatlas.plans.stages.selection import DEFAULT_CITIES, DEFAULT_UF, active_by_city
+from firmatlas.plans.stages.selection import DEFAULT_CITIES, DEFAULT_UF, active_by_city, city_sites
 from firmatlas.scratch import materialize
 from firmatlas.sinks.map_documents import read_map_features, read_map_meta, write_map_document
 from firmatlas.sinks.tables import write_table
@@ -49,6 +49,7 @@ def registry_to_map(
     keep_unlocated: bool = False,
     max_lookups: int | None = None,
     reset_cache: bool = False,
+    month: str | None = None,
 ) -> DataFrame:
     """The whole run: map the chosen cities' active establishments of a segment, with companies and partners.
 
@@ -56,9 +57,9 @@ def registry_to_map(
     and skips those that an earlier run finished, so it refuses a folder of other cities or codes. It saves the
     geocache with its logs and writes the map document ``registry_to_map``, anew if an option asks for another.
     New addresses are looked up in the first of the cities, at most ``max_lookups`` of them. ``cache`` is a
-    geocache to start from instead of the table.
+    geocache to start from instead of the table. ``month`` (yyyymm) takes one dump instead of all that are loaded.
     """
-    run = Run(Tables(spark, tables), out, cities, uf, codes, cache, keep_unlocated, max_lookups, reset_cache)
+    run = Run(Tables(spark, tables, month), out, cities, uf, codes, cache, keep_unlocated, max_lookups, reset_cache)
     if out:
         dump_completeness(spark, tables)
     return run.features()
@@ -75,13 +76,14 @@ def resume_run(
     cache: str | None = None,
     keep_unlocated: bool = False,
     max_lookups: int | None = None,
+    month: str | None = None,
 ) -> DataFrame:
     """Finish a stopped run, and tell for each stage whether it was skipped or rebuilt and how many rows it has.
 
     A stage is rebuilt if its output is missing, half-written or lacks the contact columns. That doesn't force
     the later stages.
     """
-    run = Run(Tables(spark, tables), out, cities, uf, codes, cache, keep_unlocated, max_lookups)
+    run = Run(Tables(spark, tables, month), out, cities, uf, codes, cache, keep_unlocated, max_lookups)
     run.features()
     return run.report()
 
@@ -94,18 +96,23 @@ def stage_funnel(
     uf: str = DEFAULT_UF,
     codes: Codes = TECHNOLOGY,
 ) -> DataFrame:
-    """Count the rows, establishments and companies that enter the run and that survive each of its stages."""
+    """Count the rows, establishments and companies that enter the run and that survive each of its stages.
+
+    Stage 3 keeps every valid number and stage 4 makes one row per partner, so neither has to be run. Partners are
+    counted by company before the join, which leaves a cooperative a single row.
+    """
     source = Tables(spark, tables)
     sites = materialize(active_by_city(spark, tables, cities=cities, uf=uf, require_city=False).drop(*CONTACT_COLUMNS))
     segment = segment_stage(sites, codes)
-    enriched = materialize(enrich(source, segment).select("cnpj"))
+    enriched = with_valid_cnpj(segment).select("cnpj").distinct()
+    linked = listed_companies(enriched).join(source["socios"].groupBy("cnpj_basico").count(), "cnpj_basico")
     everything = source["estabelecimentos"].withColumn("cnpj", full_cnpj())
-    outputs = [everything, sites, segment, enriched, link(source, enriched)]
-    tagged = [rows.select(F.lit(number).alias("stage"), "cnpj") for number, rows in enumerate(outputs)]
+    outputs = [rows.withColumn("count", F.lit(1)) for rows in (everything, sites, segment, enriched)] + [linked]
+    tagged = [rows.select(F.lit(number).alias("stage"), "cnpj", "count") for number, rows in enumerate(outputs)]
     counts = (
         union_all(tagged)
         .groupBy("stage", "cnpj")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .groupBy("stage")
         .agg(
             F.sum("count").alias("n_rows"),
@@ -165,6 +172,8 @@ class Run:
 
     def _selection(self) -> str:
         chosen = {"cities": list(self.cities), "uf": self.uf, "codes": parse_codes(self.codes)}
+        if self.source.month:
+            chosen["month"] = self.source.month
         return json.dumps(chosen, ensure_ascii=False)
 
     def _require_same_selection(self) -> None:
@@ -184,8 +193,7 @@ class Run:
         return meta is not None and meta.get("options") == self._map_options() and not self.reset_cache
 
     def _sites(self) -> DataFrame:
-        spark, tables = self.source.spark, self.source.folder
-        return active_by_city(spark, tables, cities=self.cities, uf=self.uf, require_city=bool(self.out))
+        return city_sites(self.source, self.cities, self.uf, allow_empty=not self.out)
 
     def _must_build(self, stage: str, finished: bool) -> bool:
         self.actions[stage] = "skipped" if finished else "rebuilt"

@@ -26,35 +26,52 @@ def active_by_city(
     cities: Sequence[str] = DEFAULT_CITIES,
     uf: str = DEFAULT_UF,
     require_city: bool = True,
+    month: str | None = None,
 ) -> DataFrame:
     """Stage 1: the active establishments of chosen cities, once each, with address and normalised contacts.
 
     Names match whatever their accents, case and spacing, and appear in the result as they were typed. The
-    job fails if it finds none of the cities, unless ``require_city`` is off. It writes the CSV table
-    ``active_by_city``, sorted by name and number.
+    job fails if it finds none of the cities, unless ``require_city`` is off. ``month`` (yyyymm) takes one dump
+    instead of all that are loaded. The job writes the CSV table ``active_by_city``, sorted by name and number.
     """
-    source = Tables(spark, tables)
-    codes = city_codes(source["municipios"], cities, uf)
-    if not codes and require_city:
-        raise ValueError(f"The city list has no city named {' or '.join(cities)} in {uf}.")
-    log.info("City codes: %s", codes)
-    sites = active_in_cities(source["estabelecimentos"], codes, uf)
+    sites = city_sites(Tables(spark, tables, month), cities, uf, require_city)
     if out:
         write_csv(sites, f"{out}/active_by_city", ["nome", "cnpj"])
     return sites
 
 
 def segment_by_activity(
-    spark: SparkSession, tables: str, out: str | None = None, *, stage: str | None = None, codes: Codes = TECHNOLOGY
+    spark: SparkSession,
+    tables: str,
+    out: str | None = None,
+    *,
+    stage: str | None = None,
+    codes: Codes = TECHNOLOGY,
+    month: str | None = None,
 ) -> DataFrame:
     """Stage 2: the establishments with a primary or secondary activity among the codes, tagged by which.
 
-    ``stage`` is a stored output of stage 1; without it, stage 1 runs for the default cities. The job fails if
-    a required column or a valid code is missing. It writes the CSV table ``segment_by_activity``, sorted by
-    name and number.
+    ``stage`` is a stored output of stage 1; without it, stage 1 runs for the default cities and the ``month``, if
+    any. The job fails if a required column or a valid code is missing. It writes the CSV table
+    ``segment_by_activity``, sorted by name and number.
     """
-    sites = read_stage_table(spark, stage) if stage else active_by_city(spark, tables, require_city=bool(out))
+    sites = read_stage_table(spark, stage) if stage else city_sites(Tables(spark, tables, month), allow_empty=not out)
     segment = segment_stage(sites, codes)
     if out:
         write_csv(segment, f"{out}/segment_by_activity", ["nome", "cnpj"])
     return segment
+
+
+def city_sites(
+    source: Tables,
+    cities: Sequence[str] = DEFAULT_CITIES,
+    uf: str = DEFAULT_UF,
+    require_city: bool = True,
+    allow_empty: bool = False,
+) -> DataFrame:
+    """The rows of stage 1. Finding no city is an error, but with ``allow_empty`` not in a registry without rows."""
+    establishments, codes = source["estabelecimentos"], city_codes(source["municipios"], cities, uf)
+    if not codes and require_city and not (allow_empty and establishments.isEmpty()):
+        raise ValueError(f"The city list has no city named {' or '.join(cities)} in {uf}.")
+    log.info("City codes: %s", codes)
+    return active_in_cities(establishments, codes, uf)
