@@ -12,6 +12,7 @@ from firmatlas.plans.dumps.loading import (
     load_partner_files,
     rejoin_cut_records,
 )
+from firmatlas.plans.dumps.raw_map import raw_dump_to_map
 from firmatlas.plans.geocoding.cache import (
     address_variant_matching,
     geocache_refresh,
@@ -29,10 +30,17 @@ from firmatlas.plans.geocoding.lookups import (
     geocode_request_costs,
     geocode_resolve,
 )
+from firmatlas.plans.history.backfill import segment_monthly_backfill
 from firmatlas.plans.history.changes import establishment_history, partner_changes, snapshot_changes
 from firmatlas.plans.history.upsert import registry_upsert
 from firmatlas.plans.learning.models import learn_closure_risk, learn_segment_from_name
-from firmatlas.plans.lists.cleaning import list_contacts, match_list_by_name, merge_list_duplicates, resolve_city_names
+from firmatlas.plans.lists.cleaning import (
+    check_list_against_registry,
+    list_contacts,
+    match_list_by_name,
+    merge_list_duplicates,
+    resolve_city_names,
+)
 from firmatlas.plans.lists.enrichment import enrich_list, link_list_corporate_partners, link_partners_trial, list_to_map
 from firmatlas.plans.maps.clusters import map_dense_areas, map_grid_clusters, map_marker_clusters, points_in_city_boxes
 from firmatlas.plans.maps.documents import cache_to_map, map_extent, map_popups, read_map_documents, viewer_documents
@@ -73,6 +81,7 @@ __all__ = [
     "batch_size_advice",
     "branch_networks",
     "cache_to_map",
+    "check_list_against_registry",
     "city_bounds",
     "company_groups",
     "company_partner_lists",
@@ -129,6 +138,7 @@ __all__ = [
     "partner_identity_resolution",
     "partner_portfolios",
     "points_in_city_boxes",
+    "raw_dump_to_map",
     "read_map_documents",
     "registry_to_map",
     "registry_upsert",
@@ -138,6 +148,7 @@ __all__ = [
     "row_width_profile",
     "segment_by_activity",
     "segment_concentration",
+    "segment_monthly_backfill",
     "segment_nationwide",
     "segment_partner_profile",
     "segment_rollup",

@@ -1,22 +1,51 @@
-"""Tidying a user's list: contacts, repeated entries, city names and missing registry numbers."""
+"""Tidying a user's list: outdated entries, contacts, repeated entries, city names and missing registry numbers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmatlas.functions.addresses import postal_address
 from firmatlas.functions.contacts import contact_columns, row_emails, row_phones
+from firmatlas.functions.registry import is_active, is_closed
 from firmatlas.functions.text import digits, folded
-from firmatlas.operators.columns import present
-from firmatlas.operators.establishments import with_valid_cnpj
+from firmatlas.operators.columns import present, require_columns
+from firmatlas.operators.establishments import with_contacts, with_valid_cnpj
 from firmatlas.operators.grouping import first_nonblank, gather_cell_values
-from firmatlas.operators.joins import join_many_to_many
+from firmatlas.operators.joins import join_many_to_many, join_to_one, join_to_one_salted
 from firmatlas.operators.lookups import resolve_cities
 from firmatlas.operators.similarity import similar_names
-from firmatlas.operators.snapshots import current_establishments
+from firmatlas.operators.snapshots import current_establishments, dump_months, with_cnpj
 from firmatlas.plans.lists.inputs import user_list
 from firmatlas.scratch import materialize
 from firmatlas.sources.tables import Tables
 
 
+def check_list_against_registry(spark: SparkSession, tables: str, *, listed: str | None = None) -> DataFrame:
+    """Bring a list up to date: each entry's ``outcome``, and its current name, address and contacts.
+
+    An entry has a bad_number or is unknown, or it has vanished from the newest dump, or else it is active, closed
+    or inactive. The registry is narrowed to the list's numbers before its current rows are chosen.
+    """
+    source = Tables(spark, tables)
+    rows, establishments = user_list(source, listed), source["estabelecimentos"]
+    require_columns(rows, ["cnpj"])
+    entries = rows.select("row_id", digits("cnpj").alias("cnpj"))
+    numbers = materialize(entries.where("length(cnpj) = 14").select("cnpj").distinct())
+    current = current_establishments(join_to_one(with_cnpj(establishments), numbers, ["cnpj"], "left_semi"))
+    newest = max(dump_months(establishments), default="")
+    outcome = F.when(F.col("month") != newest, "vanished").when(is_active(), "active").when(is_closed(), "closed")
+    known = with_contacts(current).select(
+        "cnpj",
+        outcome.otherwise("inactive").alias("outcome"),
+        F.col("month").alias("last_month"),
+        F.col("nome_fantasia").alias("nome"),
+        postal_address().alias("endereco"),
+        "email",
+        "telefones_norm",
+    )
+    checked = join_to_one_salted(entries, known, ["cnpj"], ["row_id"]).select("row_id", *known.columns)
+    return checked.withColumn("outcome", F.expr("ifnull(outcome, if(length(cnpj) = 14, 'unknown', 'bad_number'))"))
+
+
 def list_contacts(spark: SparkSession, tables: str, *, listed: str | None = None) -> DataFrame:
     """Gather each row's e-mails, from all columns named like it, and its phones into clean lists."""
     rows = user_list(Tables(spark, tables), listed)

@@ -1,17 +1,21 @@
 """From archives to raw files to tables. All records are made up, and some are damaged on purpose."""
 
+import functools
 import io
+import json
 import logging
 import zipfile
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from firmatlas import jobs
-from firmatlas.sources.dump_files import read_dump_files
+from firmatlas.sources import read_order
+from firmatlas.sources.dump_files import DumpFiles
 from firmatlas.sources.tables import Tables
-from tests.support import assert_same_rows, csv_rows, file_states, rows_of
+from tests.support import assert_same_rows, csv_rows, file_states, folder_of, json_rows, rows_of, write_tables
 
 
 def zipped(content: bytes) -> bytes:
@@ -21,13 +25,6 @@ def zipped(content: bytes) -> bytes:
     return packed.getvalue()
 
 
-def folder_of(folder: Path, contents: dict[str, bytes]) -> str:
-    folder.mkdir(exist_ok=True)
-    for name, content in contents.items():
-        (folder / name).write_bytes(content)
-    return str(folder)
-
-
 def test_archives_are_unpacked_under_canonical_names(spark, tmp_path, caplog):
     archives = {
         "Empresas3.zip": zipped(b"S\xe3o\r\n"),
@@ -68,9 +65,26 @@ def test_lines_are_numbered_in_read_order_across_splits(spark, tmp_path, set_con
     sizes = {"K202508.EMPRECSV1.csv": 40} | {f"K202509.EMPRECSV{n}.csv": size for n, size in enumerate([3, 900, 9])}
     lines = {name: [b"%d;\xe7\r" % number for number in range(size)] for name, size in sizes.items()}
     folder = folder_of(tmp_path / "raw files", {name: b"\n".join(content) for name, content in lines.items()})
-    read = read_dump_files(spark, folder, "K*").orderBy("row_id").collect()
+    read = DumpFiles(spark, folder, ["EMPRECSV"], "K*").lines().orderBy("row_id").collect()
     assert [(row.source_file, row.raw_line) for row in read] == [(name, line) for name in lines for line in lines[name]]
-    assert len({row.row_id for row in read}) == len(read)
+    line_numbers = [number + 1 for size in sizes.values() for number in range(size)]
+    assert [row.row_id % 2**read_order.LINE_BITS for row in read] == line_numbers
+
+
+def test_canonical_names_alone_decide_the_order():
+    names = [f"K2025{month}.SOCIOCSV{index}.csv" for month in ("08", "12") for index in ("", 0, "07", 1, 10, 2, 99999)]
+    names += ["F.K03200$Z.D202508.QUALSCSV.csv", "K202508.EMPRECSV3.csv"]
+    numbers = read_order.file_numbers(names)
+    assert sorted(names, key=numbers.get) == sorted(names) and len(set(numbers.values())) == len(names)
+    assert all(read_order.file_numbers([name]) == {name: numbers[name]} for name in names)
+
+
+def test_row_ids_that_would_not_fit_are_an_error(spark, tmp_path, monkeypatch):
+    with pytest.raises(ValueError, match="names no month"):
+        read_order.file_numbers(["K210001.EMPRECSV0.csv"])
+    monkeypatch.setattr(read_order, "LINE_BITS", 3)
+    with pytest.raises(PySparkException, match="more than 7 rows"):
+        jobs.load_company_files(spark, folder_of(tmp_path, {"K202509.EMPRECSV0.csv": b"1;A\n" * 8})).collect()
 
 
 def test_raw_files_load_like_their_lines_and_feed_the_stages(spark, sample_tables, tmp_path, out, caplog):
@@ -81,11 +95,11 @@ def test_raw_files_load_like_their_lines_and_feed_the_stages(spark, sample_table
     layouts = jobs.dump_layout_check(spark, raw)
     assert_same_rows(layouts, jobs.dump_layout_check(spark, sample_tables))
 
-    inventory = jobs.load_dumps(spark, raw, out)
+    inventory = jobs.load_dumps(spark, raw, out, rejoin=False)
     assert rows_of(inventory, "source_file") == rows_of(layouts.where("accepted"), "source_file")
-    assert "Rejected K202510.ESTABELE3.csv: its first line has 28 fields" in caplog.text
+    assert "Rejected K202510.ESTABELE3.csv: its first record has 28 fields" in caplog.text
     loaders = {
-        "estabelecimentos": jobs.load_establishment_files,
+        "estabelecimentos": functools.partial(jobs.load_establishment_files, rejoin=False),
         "socios": jobs.load_partner_files,
         "lookups": jobs.load_lookup_files,
     }
@@ -111,14 +125,99 @@ def test_loading_a_month_leaves_the_others(spark, tmp_path, out):
         jobs.load_partner_files(spark, str(tmp_path / "raw"), out)
 
 
-def test_a_load_cannot_drop_files_of_a_stored_month(spark, tmp_path, out):
+def test_loading_some_files_keeps_the_others_and_a_changed_one_is_replaced(spark, tmp_path, out):
     raw = folder_of(tmp_path / "raw", {"K202509.EMPRECSV0.csv": b'1;A\n"cut\n', "K202509.EMPRECSV1.csv": b"2;B\n"})
-    jobs.load_company_files(spark, raw, out)
-    with pytest.raises(ValueError, match="lacks K202509.EMPRECSV0.csv"):
-        jobs.load_company_files(spark, raw, out, pattern="*1.csv")
-    folder_of(tmp_path / "raw", {"K202509.EMPRECSV0.csv": b"1;A\n3;C\n"})
-    assert jobs.load_company_files(spark, raw, out).count() == 3
-    assert not any(Path(out, "broken_lines/empresas/month=202509").iterdir())
+    for pattern in ("*0.csv", "*1.csv"):
+        assert jobs.load_company_files(spark, raw, out, pattern=pattern).count() == 1
+    assert Tables(spark, out)["empresas"].count() == 2
+    folder_of(Path(raw), {"K202509.EMPRECSV0.csv": b"1;A\n3;C\n"})
+    assert jobs.load_company_files(spark, raw, out).count() == Tables(spark, out)["empresas"].count() == 3
+    assert spark.read.schema("line string").parquet(f"{out}/broken_lines/empresas").count() == 0
+
+
+def test_a_month_of_unusual_names_is_loaded_as_a_whole(spark, tmp_path, out):
+    raw = folder_of(tmp_path / "raw", {"a+ é.EMPRECSV.csv": b"1;A\n", "b [2].EMPRECSV.csv": b"2;B\n"})
+    loaded = jobs.load_company_files(spark, raw, out)
+    assert [row[1] for row in rows_of(loaded, "row_id", "source_file")] == ["a+ é.EMPRECSV.csv", "b [2].EMPRECSV.csv"]
+    with pytest.raises(ValueError, match="lacks a"):
+        jobs.load_company_files(spark, raw, out, pattern="b*")
+
+
+def test_a_wide_pattern_takes_no_other_category(spark, tmp_path):
+    contents = {"K202509.EMPRECSV0.csv": b"1;FIRM\n", "K202509.SOCIOCSV0.csv": b"1;2;ANA\n", "K202509.mine": b"2;OWN\n"}
+    loaded = jobs.load_company_files(spark, folder_of(tmp_path, contents), pattern="K202509.*")
+    assert rows_of(loaded, "razao_social") == [("FIRM",), ("OWN",)]
+    with pytest.raises(FileNotFoundError, match="EMPRECSV"):
+        jobs.load_company_files(spark, str(tmp_path), pattern="*SOCIO*")
+
+
+def test_a_late_file_reaches_tables_streams_and_merges_like_a_fresh_run(spark, tmp_path):
+    listed = tmp_path / "list.csv"
+    listed.write_text("cnpj,nome\n00000001000100,Alfa\n")
+
+    def deliver(*indices: int) -> None:
+        for index in indices:
+            sites = b"".join(b"%d;1;0;1;FROM %d;02" % (firm, index) + b";" * 25 + b"\n" for firm in (index, index + 1))
+            partners = b"00000001;2;PARTNER %d\n" % index
+            contents = {f"K202508.ESTABELE{index}.csv": sites, f"K202508.SOCIOCSV{index}.csv": partners}
+            folder_of(tmp_path / "raw", contents)
+
+    def run(name: str) -> list[list[tuple]]:
+        tables = str(tmp_path / name)
+        jobs.load_establishment_files(spark, str(tmp_path / "raw"), tables)
+        jobs.load_partner_files(spark, str(tmp_path / "raw"), tables)
+        return [
+            rows_of(jobs.stream_partner_links(spark, tables, tables, listed=str(listed))),
+            rows_of(jobs.stream_active_establishments(spark, tables, tables)),
+            rows_of(jobs.registry_upsert(spark, tables, tables), "cnpj", "row_id", "nome_fantasia"),
+        ]
+
+    deliver(0, 2)
+    run("stepwise")
+    stored = file_states(tmp_path / "stepwise/socios.parquet")
+    deliver(1)
+    links, _, registry = results = run("stepwise")
+    assert stored.items() <= file_states(tmp_path / "stepwise/socios.parquet").items()
+    assert len(links) == 3 and [row[2] for row in registry] == ["FROM 0", "FROM 0", "FROM 1", "FROM 2"]
+    assert results == run("fresh")
+
+
+def test_a_load_reads_the_raw_text_once(spark, tmp_path, out, event_log):
+    raw = folder_of(tmp_path / "raw", {"K202509.ESTABELE0.csv": (b'1;"A\nB"' + b";" * 29 + b'\nstray"\n') * 50})
+    with event_log() as events:
+        assert jobs.load_establishment_files(spark, raw, out, strict=True).count() == 50
+    assert events.n_stages_with("Scan text") == 1
+
+
+def test_raw_files_become_a_map(spark, tmp_path, out):
+    def site(firm: bytes, branch: bytes, name: bytes, status: bytes = b"02") -> bytes:
+        fields = [firm, branch, b"0", b"1", name, status, *[b""] * 7, b"RUA", b"A", branch, *[b""] * 14]
+        return b";".join(fields) + b"\r\n"
+
+    contents = {
+        "K202511.ESTABELE0.csv": site(b"1", b"1", b"X", b"08") + site(b"1", b"1", b'"S\xc3O\r\nJO\xc3O"') + b'"open\n',
+        "K202511.ESTABELE1.csv": site(b"1", b"1", b"LATER") + site(b"01", b"2", b"BRANCH") + site(b"2", b"3", b"ALONE"),
+        "K202511.ESTABELE2.csv": b"3;1;0;1;NARROW;02\n",
+        "K202511.EMPRECSV0.csv": b'00000001;"ALFA\n\nSA";;;1,00;05\n1;LATER\n',
+    }
+    raw = folder_of(tmp_path / "raw", contents)
+    with pytest.raises(FileNotFoundError, match="no SOCIOCSV file"):
+        jobs.raw_dump_to_map(spark, raw, pattern="*")
+    folder_of(tmp_path / "raw", {"K202511.SOCIOCSV0.csv": b'1;2; ZED \n1;2; \n1;2;"ANA\nLU"\n1;2;ZED\n;2;NOBODY\n'})
+    cache = write_tables(tmp_path / "cache", geocache=[{"query": "RUA A, 2", "latitude": "1", "longitude": "2"}])
+
+    features = jobs.raw_dump_to_map(spark, raw, out, pattern="*", cache=f"{cache}/geocache.parquet")
+    company = "ALFA\n\nSA", "Demais", ["ZED", "ANA\nLU", "ZED"]
+    assert rows_of(features, "cnpj", "nome", "razao_social", "porte", "socios", "latitude") == [
+        ("00000001000100", "SÃO\r\nJOÃO", *company, None),
+        ("00000001000200", "BRANCH", *company, 1.0),
+        ("00000002000300", "ALONE", "", "", [], None),
+    ]
+    assert len(json_rows(f"{out}/raw_dump_to_map/features")) == 3
+    meta = json.loads(Path(out, "raw_dump_to_map/meta.json").read_text())
+    assert (meta["count_input"], meta["count_output"], len(meta["source_files"])) == (5, 3, 5)
+    assert csv_rows(f"{out}/rejected_files") == [{"source_file": "K202511.ESTABELE2.csv", "width": "6"}]
+    assert rows_of(spark.read.parquet(f"{out}/broken_lines/raw_dump_to_map"), "line") == [('"open',)]
 
 
 def test_a_strict_load_sets_short_and_wide_lines_aside(spark, tmp_path, out):

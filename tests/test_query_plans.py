@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmatlas import jobs
+from firmatlas.operators import joins
 from firmatlas.operators.joins import join_many_to_many, join_to_one
 from firmatlas.operators.snapshots import current_partners
+from tests.support import write_tables
 
 ROWS = 120_000
+HOT = 6_000
 
 
 def plan_of(rows) -> str:
@@ -45,11 +48,58 @@ def test_a_hot_key_is_split_although_details_and_result_are_grouped_by_it(hot_ro
 
 
 def test_a_cooperatives_partners_are_split(hot_rows):
-    partners = hot_rows.selectExpr("key AS cnpj_basico", "'K202509.SOCIOCSV0.csv' AS source_file", "text")
+    partners = hot_rows.toDF("row_id", "cnpj_basico", "text").withColumn("source_file", F.lit("K202509.SOCIOCSV0.csv"))
     tasks = current_partners(partners).groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("text")).collect()
     assert sum(row[1] for row in tasks) == ROWS and max(row[1] for row in tasks) < ROWS / 8
 
 
+@pytest.fixture(scope="module")
+def skewed_tables(tmp_path_factory):
+    """A made-up registry in which a cooperative has a third of the partner rows and one person another third."""
+
+    def partner(company: int, person: int) -> dict:
+        who = {"nome_socio_razao_social": f"PESSOA {person}", "cnpj_cpf_socio": f"***{person:06d}**"}
+        where = {"source_file": "K202509.SOCIOCSV0.csv", "cnpj_basico": f"{company:08d}"}
+        return where | who | {"identificador_socio": "2"}
+
+    site = {"source_file": "K202509.ESTABELE0.csv", "cnpj_basico": "00000001", "cnpj_ordem": "0001", "cnpj_dv": "00"}
+    site |= {"situacao_cadastral": "02", "cnae_fiscal_principal": "6201501", "uf": "SP", "codigo_municipio": "1"}
+    return write_tables(
+        tmp_path_factory.mktemp("skewed"),
+        estabelecimentos=[site],
+        municipios=[{"source_file": "MUNICCSV", "cod_munic_rf": "1", "nome_municipio": "SAO CARLOS", "uf": "SP"}],
+        socios=[partner(*pair) for n in range(2, HOT + 2) for pair in ((1, n), (n, 1), (HOT + n, HOT + n))],
+    )
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.company_groups, jobs.partner_identity_resolution, jobs.segment_partner_profile, jobs.stage_funnel]
+)
+def test_no_task_gets_a_hot_key_whole(spark, skewed_tables, many_tasks, set_conf, event_log, job):
+    set_conf({"spark.sql.shuffle.partitions": "24"})
+    with event_log() as events:
+        assert job(spark, skewed_tables).toArrow().num_rows > 0
+    assert events.largest_shuffle_read < HOT / 2
+
+
+@pytest.mark.parametrize("job", [jobs.list_to_map, jobs.national_segment_map, jobs.check_list_against_registry])
+def test_large_tables_are_narrowed_before_they_are_shuffled(spark, tmp_path, event_log, job):
+    origin = {"source_file": "K202509.X.csv", "cnpj_basico": "00000001"}
+    others = [origin | {"cnpj_basico": f"{number:08d}"} for number in range(2, 5000)]
+    site = origin | {"cnpj_ordem": "1", "situacao_cadastral": "02", "cnae_fiscal_principal": "6201501"}
+    tables = write_tables(
+        tmp_path,
+        estabelecimentos=[site, *others],
+        empresas=others,
+        socios=others,
+        prospects=[{"nome": "A", "cnpj": "00000001000100", "endereco": "Rua 7"}],
+        geocache=[{"query": f"Rua {number}", "latitude": "1", "longitude": "1"} for number in range(5000)],
+    )
+    with event_log() as events:
+        assert job(spark, tables).toArrow().num_rows == 1
+    assert events.rows_shuffled < 100
+
+
 @pytest.mark.parametrize("n_left, n_right", [(3000, 300), (100, 9000)])
 def test_a_key_with_a_large_product_is_spread(spark, n_left, n_right):
     left = spark.range(0, n_left + 5, 1, 1).selectExpr("id AS a", f"greatest(id - {n_left} + 1, 0) AS key")
@@ -59,6 +109,16 @@ def test_a_key_with_a_large_product_is_spread(spark, n_left, n_right):
     assert largest_task(pairs) < n_left * n_right / 2
 
 
+def test_any_number_of_crowded_keys_gets_a_grid(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(joins, "PAIRS_PER_CELL", 3)
+    monkeypatch.setattr(joins, "CELLS_PER_TASK", 10**6)
+    left, right = (spark.range(220_000).selectExpr(own, "id DIV 2 AS key") for own in ("id AS a", "-id AS b"))
+    tasks = join_many_to_many(left, right, ["key"]).withColumn("task", F.spark_partition_id()).groupBy("key")
+    keys = tasks.agg(F.count("*").alias("n"), (F.min("task") != F.max("task")).alias("spread"))
+    n_keys, n_complete, n_spread = keys.selectExpr("count(*)", "count_if(n = 4)", "count_if(spread)").first()
+    assert n_keys == n_complete == 110_000 and n_spread > 0.66 * n_keys
+
+
 def test_stage_one_filters_in_the_scan(spark, sample_tables, set_conf):
     set_conf({"spark.sql.maxMetadataStringLength": "2000"})
     plan = plan_of(jobs.active_by_city(spark, sample_tables))
@@ -73,7 +133,6 @@ def test_stage_one_filters_in_the_scan(spark, sample_tables, set_conf):
         jobs.registry_to_map,
         jobs.typed_registry_table,
         jobs.national_segment_map,
-        jobs.link_partners_all_branches,
         jobs.company_partner_lists,
         jobs.list_to_map,
         jobs.enrich_list,
