@@ -85,7 +85,7 @@ class Corpus:
         """Bring rows back to the documents' own columns, with ``body`` as the text, followed by added ones."""
         replaced = {name.lower() for name in added}
         own = [
-            (F.col("body").cast("string") if name.lower() == self.text.lower() else F.col(f"others.c{place}")).alias(name)
+            F.expr("string(body)" if name.lower() == self.text.lower() else f"others.c{place}").alias(name)
             for place, name in enumerate(self.columns)
             if name.lower() not in replaced
         ]

@@ -12,7 +12,7 @@ _KINDS = [string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t",
 # Two more kinds of bytes follow these: other ASCII, and the bytes of other characters.
 _N_KINDS = len(_KINDS) + 2
 _KIND_OF_BYTE = np.array(
-    [next((n for n, kind in enumerate(_KINDS) if chr(byte) in kind), len(_KINDS) + (byte > 127)) for byte in range(256)],
+    [next((n for n, kind in enumerate(_KINDS) if chr(b) in kind), len(_KINDS) + (b > 127)) for b in range(256)],
     np.uint8,
 )
 _N_BYTE_BINS, _N_LENGTHS, _N_WORD_BINS = 129, 16, 64

@@ -128,7 +128,8 @@ def _outcomes(records: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
     n_occurrences = np.repeat(np.add.reduceat(heads["weight"], starts, dtype=np.int64), sizes)
 
     records = np.concatenate([heads, records.take(followers)])
-    shared, *outcome = (np.pad(x, (0, len(followers))) for x in (shared, n_occurrences, first["doc_id"], first["start"]))
+    of_heads = shared, n_occurrences, first["doc_id"], first["start"]
+    shared, *outcome = (np.pad(values, (0, len(followers))) for values in of_heads)
     kept = np.flatnonzero(shared | (records["team"] != 0))
     kept = kept[np.argsort(records["doc_id"][kept])]
     return records.take(kept), [pa.array(values[kept], mask=~shared[kept]) for values in outcome]

@@ -30,7 +30,8 @@ def counts(text: str) -> tuple:
 
 
 def test_counts_of_hand_made_texts(spark):
-    rows = [(1, "é\xa0b #c\n \n \né\xa0b #c\n<d>"), (2, "a b c x a b c a a a a"), (3, None), (4, ""), (4, ""), (None, "x")]
+    rows = [(1, "é\xa0b #c\n \n \né\xa0b #c\n<d>"), (2, "a b c x a b c a a a a")]
+    rows += [(3, None), (4, ""), (4, ""), (None, "x")]
     result = with_quality_verdicts(with_clashing_columns(documents(spark, rows)))
     assert rows_of(result, *COUNTS, "kept") == [
         (1, 5, 13, 4, 1, 0, True, False),

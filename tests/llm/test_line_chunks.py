@@ -64,7 +64,8 @@ def test_matches_brute_force_even_if_all_digests_collide(spark, many_tasks, monk
 def test_odd_ids_and_clashing_columns(spark):
     docs = documents(spark, [(1, "a\nb"), (1, "a\nb"), (2, "A"), (2, "a\nb"), (None, "a\nb"), (3, None)])
     result = remove_repeated_chunks(with_clashing_columns(docs))
-    assert rows_of(result, "doc_id", "text", "n_removed") == [(1, "a\nb", 0), (2, "", 3), (3, None, 0), (None, "a\nb", 0)]
+    expected = [(1, "a\nb", 0), (2, "", 3), (3, None, 0), (None, "a\nb", 0)]
+    assert rows_of(result, "doc_id", "text", "n_removed") == expected
     assert_own_columns_kept(result, ["n_removed", "removed_spans"])
 
 

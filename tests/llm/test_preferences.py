@@ -32,7 +32,8 @@ def test_the_common_turns_are_the_prompt_and_replies_are_masked(spark):
 def test_odd_conversations(spark):
     long = "x" * 2_000_000
     same = [(1, 0, "bot", "a"), (None, 0, "me", "?")]
-    chosen = same + [(2, 0, "bot", long), (3, None, "bot", "z"), (3, 5, None, None), (3, 5, None, None), (3, 5, "me", "b")]
+    unordered = [(3, None, "bot", "z"), (3, 5, None, None), (3, 5, None, None), (3, 5, "me", "b")]
+    chosen = [*same, (2, 0, "bot", long), *unordered]
     rows = examples(spark, chosen, same + [(3, 0, "", ""), (3, 1, "bot", "y"), (None, 1, "bot", "!")])
     assert {key: (row.prompt, row.chosen, row.rejected, row.trainable) for key, row in rows.items()} == {
         1: ("[bot]a$|", "", "", False),
@@ -46,7 +47,7 @@ def test_odd_conversations(spark):
 def test_matches_brute_force(spark, many_tasks):
     chance, options = random.Random(0), [("me", "a"), ("me", "a"), ("me", "a"), ("bot", "a"), ("bot", "éé")]
     pairs = [[chance.choices(options, k=chance.randint(1, 6)) for _ in range(2)] for _ in range(400)]
-    sides = [[(key, n, *turn) for key, pair in enumerate(pairs) for n, turn in enumerate(pair[side])] for side in (0, 1)]
+    sides = [[(key, n, *turn) for key, own in enumerate(side) for n, turn in enumerate(own)] for side in zip(*pairs)]
     rows = examples(spark, *sides)
     for key, (chosen, rejected) in enumerate(pairs):
         n_common = len(list(itertools.takewhile(lambda both: both[0] == both[1], zip(chosen, rejected))))

@@ -54,7 +54,7 @@ def test_attention_finds_the_one_bad_passage_of_unseen_documents(spark, classifi
 
 
 def test_odd_rows_are_scored_by_their_texts_alone(spark, classifier):
-    rows = [(1, None), (2, ""), (None, prose(5, 1300)), (3, prose(5, 1300)), (3, prose(5, 1300)), (4, prose(6, 300_000))]
+    rows = [(1, None), (2, ""), *((key, prose(5, 1300)) for key in (None, 3, 3)), (4, prose(6, 300_000))]
     docs = with_clashing_columns(documents(spark, rows))
     scored = classifier.with_scores(docs).collect()
     assert len(scored) == len(rows) and all(0 <= row.score <= 1 for row in scored)

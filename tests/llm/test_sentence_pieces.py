@@ -1,5 +1,5 @@
-import hashlib
 import random
+from hashlib import sha256
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -46,7 +46,8 @@ def test_ties_and_glued_pieces_get_the_librarys_ids(library, model, encode):
 
 
 def test_odd_rows_make_the_round_trip(spark, library, model):
-    texts = [None, "", " ", "<s></s><unk><0x41>", "\U0001f9ec x", "a▁b", "twice", "twice", "ab" * 50_000, prose(1, 99_999)]
+    texts = [None, "", " ", "<s></s><unk><0x41>", "\U0001f9ec x", "a▁b", "twice", "twice"]
+    texts += ["ab" * 50_000, prose(1, 99_999)]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     result = decode_ids(encode_texts(docs, model), model)
     rows = result.collect()
@@ -78,7 +79,7 @@ def test_the_word_cache_is_bounded(monkeypatch):
 def test_the_sample_documents(spark, library, sample_tables):
     docs = pq.read_table(f"{sample_tables}/documents.parquet").to_pydict()
     expected = [
-        (doc_id, len(ids), *(hashlib.sha256(x).hexdigest() for x in (np.array(ids, "<u4"), library.decode(ids).encode())))
+        (doc_id, len(ids), sha256(np.array(ids, "<u4")).hexdigest(), sha256(library.decode(ids).encode()).hexdigest())
         for doc_id, ids in zip(docs["doc_id"], library.encode(docs["text"], add_bos=True, add_eos=True))
     ]
     assert rows_of(sentence_piece_digests(spark, sample_tables)) == sorted(expected)
