@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.operators.joins import join_many_to_many, join_to_one_salted
-from firmatlas.scratch import materialize, materialize_and_test
+from firmatlas.scratch import materialize, materialize_and_test, materialize_and_tidy
 
 EDGES_IN_MEMORY = 2_000_000
 
@@ -27,7 +27,10 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     number of steps is logarithmic even on long chains. Edges are shared out by range, which keeps a node's
     edges together unless they are too many for one task. Which member labels a component is arbitrary.
     """
-    edges = edges.toDF("node", "other")
+    return materialize_and_tidy(lambda: _contracted(edges.toDF("node", "other"), edges_in_memory))
+
+
+def _contracted(edges: DataFrame, edges_in_memory: int) -> DataFrame:
     steps = []
     for seed in itertools.count():
         parents = (
@@ -81,7 +84,7 @@ def _relabeled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 def _merge_within_tasks(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
     """Pair every node of a portion of edges with the ``root`` of what that portion connects it to."""
     both_ways = edges.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
-    shared_out = both_ways.repartitionByRange("node", "other").sortWithinPartitions("node")
+    shared_out = both_ways.repartitionByRange("node", "other").sortWithinPartitions("node", "other")
     ranked = shared_out.select("*", *[F.xxhash64(end, F.lit(seed)).alias(f"{end}_rank") for end in edges.columns])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

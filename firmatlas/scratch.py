@@ -6,12 +6,16 @@ whether it is small enough to broadcast before it shuffles the other side of a j
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The folders made so far within the innermost ``materialize_and_tidy``, each with its file system.
+_made_on_the_way: ContextVar[list] = ContextVar("made_on_the_way")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -30,6 +34,7 @@ def scratch_folder(spark: SparkSession) -> str:
     system = created.getFileSystem(spark._jsc.hadoopConfiguration())
     system.mkdirs(created)
     system.deleteOnExit(created)
+    _made_on_the_way.get([]).append((system, created))
     return path
 
 
@@ -46,10 +51,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     try:
         rows.write.parquet(path)
     finally:
-        spark.conf.set(_FREE_SHUFFLES, setting)
+        # If it was on already, that may be another thread's doing, and is for that thread to undo.
+        if setting != "true":
+            spark.conf.set(_FREE_SHUFFLES, setting)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_tidy(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that a function returns, and remove the scratch folders that it made on the way."""
+    made = []
+    outer = _made_on_the_way.set(made)
+    try:
+        rows = build()
+    finally:
+        _made_on_the_way.reset(outer)
+    stored = materialize(rows)
+    for system, folder in made:
+        system.delete(folder, True)
+    return stored
+
+
 def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """Materialize the rows and compute an aggregate over them in the same pass."""
     seen = Observation()
