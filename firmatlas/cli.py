@@ -5,16 +5,18 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Iterable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from firmatlas import jobs
+from firmatlas import jobs as registry_jobs
 from firmatlas.session import build_session
 from firmatlas.sinks.tables import write_table
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: ModuleType = registry_jobs) -> None:
+    """Run one of the jobs that a module lists in ``__all__``."""
+    options = vars(_parser(jobs).parse_args(arguments))
     name, master, n_shown = options.pop("job"), options.pop("master"), options.pop("show")
     job = getattr(jobs, name)
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -32,8 +34,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(n_shown or 10)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="firmatlas", description="Run a job on the company registry.")
+def _parser(jobs: ModuleType) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=jobs.__package__, description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name in jobs.__all__:
         job = getattr(jobs, name)
