@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Junk goes first, so that it is never the copy that stays. Then come repeated blocks of lines, near-duplicate documents
-and repeated passages, and what is left is packed. Every stage's result is stored before the next one reads it.
+and repeated passages, and what is left is packed. Every stage's result is stored before the next one reads it, and
+removed once that one has finished.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from firmatlas.llm.packing import pack_documents
 from firmatlas.llm.passage_dedup import remove_repeated_passages
 from firmatlas.llm.simhash import drop_near_duplicates
 from firmatlas.llm.spans import shortened
-from firmatlas.scratch import materialize
+from firmatlas.scratch import materialize_and_tidy
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     become one, that with the greatest text. Rows without an id pass every stage but the packing, which leaves them
     out. Further columns, whatever their names, are passed on unchanged. An empty table gives no pieces.
     """
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_documents(spark, sf_dir)
+        *earlier, (_, last) = stages
+        return materialize_and_tidy(lambda: last(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
