@@ -16,6 +16,18 @@ from firmatlas.llm.suffix_dedup import remove_repeated_strings
 from firmatlas.scratch import scratch_folder
 from firmatlas.sources.tables import Tables
 
+__all__ = [
+    "exact_duplicates",
+    "near_duplicate_groups",
+    "packed_pieces",
+    "quality_scores",
+    "quality_verdicts",
+    "repeated_string_report",
+    "sentence_piece_digests",
+    "without_repeated_chunks",
+    "without_repeated_passages",
+]
+
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 MIN_QUALITY = 0.3
