@@ -3,6 +3,7 @@
 import numpy as np
 
 ODD_BASE = 0x9E3779B97F4A7C15
+_WORDS_AT_ONCE = 1 << 15
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -50,8 +51,12 @@ class Words:
         self.starts = np.flatnonzero(inside & ~joined[:-1])
         self.ends = np.flatnonzero(inside & ~joined[1:]) + 1
         self.firsts = np.searchsorted(self.starts, offsets)
-        lowered = np.frombuffer(data.tobytes().lower(), np.uint8)
-        self.hashes = mixed(PrefixHashes(lowered).between(self.starts, self.ends))
+        self.hashes = np.empty(len(self.starts), np.uint64)
+        for first in range(0, len(self.starts), _WORDS_AT_ONCE):
+            some = slice(first, first + _WORDS_AT_ONCE)
+            starts, ends = self.starts[some], self.ends[some]
+            lowered = np.frombuffer(data[starts[0] : ends[-1]].tobytes().lower(), np.uint8)
+            self.hashes[some] = mixed(PrefixHashes(lowered).between(starts - starts[0], ends - starts[0]))
 
     def shingles(self, n_words: int) -> np.ndarray:
         """The hash of the ``n_words`` words from each word on. Those near a text's end run into the next text."""

@@ -78,10 +78,11 @@ class QualityClassifier:
 
         Null and empty texts are scored as one empty passage. Equal texts get equal scores.
         """
+        network, passage_bytes = self.network, self.passage_bytes
 
         def score(bodies: pa.Array) -> list:
-            features, offsets = passage_features(bodies, self.passage_bytes)
-            scores, shares = self.network.predict(features.astype(np.float64), offsets)
+            features, offsets = passage_features(bodies, passage_bytes)
+            scores, shares = network.predict(features.astype(np.float64), offsets)
             # The last bits of a matrix product depend on the other rows of the batch.
             return [scores.round(12), np.split(shares, offsets[1:-1])]
 
