@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from firmatlas.llm.batches import offsets_of, portions, utf8, with_computed
 from firmatlas.llm.corpus import Corpus
 from firmatlas.operators.graphs import connected_components, lowest_connected
-from firmatlas.operators.joins import join_to_one_salted
-from firmatlas.scratch import materialize, materialize_and_test
+from firmatlas.operators.joins import join_to_one_salted, with_group_totals
+from firmatlas.scratch import materialize, materialize_and_test, materialize_and_tidy
 
 SHINGLE_SEED = 42
 _N_BYTES = 8
@@ -62,10 +62,11 @@ def simhash_groups(
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     prints = materialize(with_fingerprints(rows, shingle_words).drop("text"))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    labels = connected_components(close_links(distinct, max_distance)).toDF("fingerprint", "label")
+    links = materialize_and_tidy(lambda: close_links(distinct, max_distance))
+    labels = connected_components(links).toDF("fingerprint", "label")
     labelled = distinct.join(labels, "fingerprint", "left").withColumn("label", F.ifnull("label", "fingerprint"))
-    smallest = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    groups = join_to_one_salted(labelled, smallest, ["label"], ["fingerprint"]).select("fingerprint", "component_id")
+    groups = with_group_totals(labelled, ["label"], ["fingerprint"], F.min("first_id").alias("component_id"))
+    groups = groups.select("fingerprint", "component_id")
     return join_to_one_salted(prints, groups, ["fingerprint"], ["doc_id"]).select("doc_id", *groups.columns)
 
 
@@ -78,8 +79,8 @@ def drop_near_duplicates(
     share an id count as one, that with the greatest text.
     """
     corpus = Corpus.of(docs, doc_id, text)
-    groups = simhash_groups(corpus.rows, shingle_words, max_distance, text="body")
-    dropped = materialize(groups.where("doc_id != component_id").select("doc_id"))
+    groups = functools.partial(simhash_groups, corpus.rows, shingle_words, max_distance, text="body")
+    dropped = materialize_and_tidy(lambda: groups().where("doc_id != component_id").select("doc_id"))
     return corpus.restored(corpus.rows.join(dropped, "doc_id", "left_anti").unionByName(corpus.unnamed), [])
 
 
@@ -100,17 +101,16 @@ def close_links(fingerprints: DataFrame, max_distance: int = 3, long_above: int
             .withColumn("positions", F.expr("positions | shiftleft(255L, 8 * position)"))
             .withColumn("bytes", F.expr("fingerprint & positions"))
         )
-        sizes = postings.groupBy(*_LIST).agg(F.count("*").alias("size")).where("size > 1")
+        sized = with_group_totals(postings, _LIST, ["fingerprint"], F.count("*").alias("size"))
         is_long = (F.col("size") > long_above) & F.lit(tally < min_shared)
-        sized = join_to_one_salted(postings, sizes, _LIST, ["fingerprint"], "inner")
-        sized, any_long = materialize_and_test(sized, is_long)
+        sized, any_long = materialize_and_test(sized.where("size > 1"), is_long)
         finished.append(sized.where(~is_long))
         pending = sized.where(is_long).select("fingerprint", "positions", "position")
         if not any_long:
             break
     lists = functools.reduce(DataFrame.unionByName, finished).groupBy(*_LIST).agg(F.collect_list("fingerprint"))
     links = functools.partial(_links_within_lists, max_distance=max_distance)
-    return materialize(lists.drop(*_LIST).mapInArrow(links, "one long, other long"))
+    return lists.drop(*_LIST).mapInArrow(links, "one long, other long")
 
 
 def _links_within_lists(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmatlas.llm.corpus import Corpus
-from firmatlas.operators.joins import SALTS_PER_TASK
+from firmatlas.operators.joins import salt
 
 REMOVAL_COLUMNS = ["removed_spans", "n_removed"]
 
@@ -37,10 +37,9 @@ def later_copies(spans: DataFrame, order: Sequence[str]) -> DataFrame:
     Spans with null content count as copies already. The others first compete within salted groups, and only the
     winners meet, so a content that a third of all documents hold crowds no task.
     """
-    n_salts = SALTS_PER_TASK * int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    for salt in (F.pmod(F.xxhash64("doc_id"), F.lit(n_salts)), F.lit(0)):
-        heat = F.when(F.isnull("content"), F.col("doc_id")).otherwise(F.xxhash64("content", salt))
-        wins = F.rank().over(Window.partitionBy(heat, "content").orderBy(*order)) == 1
+    for group in (salt(spans.sparkSession, "doc_id"), F.lit(0)):
+        arena = F.when(F.isnull("content"), F.col("doc_id")).otherwise(F.xxhash64("content", group))
+        wins = F.rank().over(Window.partitionBy(arena, "content").orderBy(*order)) == 1
         spans = spans.withColumn("content", F.when(wins, F.col("content")))
     return spans.where("content IS NULL").drop("content")
 
