@@ -1,8 +1,10 @@
 """Exact deduplication of arriving documents against all that came before, with a stored index of digests."""
 
-import hashlib
 import json
 import string
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,19 +34,13 @@ class DigestIndex:
             wanted = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
             files.make_folder(spark, f"{folder}/digests")
             files.write_text(spark, layout, json.dumps({"n_buckets": wanted}))
-        location = files.absolute(spark, f"{folder}/digests")
         self.spark = spark
+        self.location = files.absolute(spark, f"{folder}/digests")
         self.n_buckets = json.loads(files.read_text(spark, layout))["n_buckets"]
-        self.table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:16]}_{self.n_buckets}"
-        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table} (digest binary, keep_id bigint) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.n_buckets} BUCKETS LOCATION '{quoted}'"
-        )
 
     def entries(self) -> DataFrame:
-        self.spark.catalog.refreshTable(self.table)
-        return self.spark.table(self.table)
+        with self._in_catalog() as table:
+            return self.spark.table(table)
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The rows, one for each ``digest``, that the index lacks. They come laid out like its buckets."""
@@ -62,7 +58,8 @@ class DigestIndex:
         """
         rows = materialize(docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_digest(text).alias("digest")))
         groups = rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        self.unseen(groups.where("keep_id IS NOT NULL").select("digest", "keep_id")).write.insertInto(self.table)
+        with self._in_catalog() as table:
+            self.unseen(groups.where("keep_id IS NOT NULL").select("digest", "keep_id")).write.insertInto(table)
         sizes = groups.drop("keep_id").repartition(self.n_buckets, "digest")
         verdicts = sizes.join(self.entries().hint("merge"), "digest", "left")
         return join_to_one_salted(rows, verdicts, ["digest"], ["doc_id"]).selectExpr(
@@ -72,3 +69,17 @@ class DigestIndex:
             "ifnull(doc_id = keep_id, false) AS kept",
             "lower(hex(digest)) AS text_sha256",
         )
+
+    @contextmanager
+    def _in_catalog(self) -> Iterator[str]:
+        """Spark knows of buckets only through its catalog. The entry is external: dropping it leaves the files."""
+        table = f"digest_index_{uuid.uuid4().hex}"
+        quoted = self.location.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE {table} (digest binary, keep_id bigint) USING parquet "
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.n_buckets} BUCKETS LOCATION '{quoted}'"
+        )
+        try:
+            yield table
+        finally:
+            self.spark.sql(f"DROP TABLE {table}")

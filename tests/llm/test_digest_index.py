@@ -32,10 +32,9 @@ def test_the_largest_id_of_equal_texts_stays(spark, out):
 
 def test_later_deliveries_are_held_against_the_stored_index(spark, tmp_path):
     folder = str(tmp_path / "the team's index")
-    first = DigestIndex(spark, folder, n_buckets=3)
-    first.add(documents(spark, {1: "old", 2: "other"}))
+    DigestIndex(spark, folder, n_buckets=3).add(documents(spark, {1: "old", 2: "other"}))
     stored = {path: time for path, time in file_states(folder).items() if path.suffix == ".parquet"}
-    spark.sql(f"DROP TABLE {first.table}")
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("digest")]
 
     index = DigestIndex(spark, folder, n_buckets=99)
     for _ in range(2):
