@@ -81,7 +81,7 @@ class Geocache:
 
         The other entries are neither shuffled nor returned, unless the ``whole`` cache is asked for.
         """
-        known = self.rows if whole else entries_for(self.rows, rows)
+        known = self.rows if whole else materialize(entries_for(self.rows, rows))
         learned = self.resolve(pending_addresses(rows, known, max_lookups), town).select(GEOCACHE_FIELDS)
         self.add(learned)
         earlier = cache_entries(known).withColumn("is_new", F.lit(False))

@@ -10,9 +10,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from firmatlas import jobs
+from firmatlas import files, jobs
 from firmatlas.operators.map_documents import as_documents, document_features
-from firmatlas.scratch import materialize, scratch_folder
+from firmatlas.scratch import materialize, materialize_and_tidy, scratch_folder
 from firmatlas.sinks import stored_table
 from firmatlas.sinks.stored_table import StoredTable
 from firmatlas.sinks.tables import write_csv, write_table
@@ -77,6 +77,18 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in name for name in materialize(spark.range(3)).inputFiles())
 
 
+def test_tidying_removes_only_the_tables_made_on_the_way(spark):
+    earlier, on_the_way = materialize(spark.range(3)), []
+
+    def build():
+        step = materialize_and_tidy(lambda: materialize(earlier.where("id > 0")))
+        on_the_way.extend(step.inputFiles())
+        return step
+
+    assert (materialize_and_tidy(build).count(), earlier.count()) == (2, 3)
+    assert on_the_way and not any(files.exists(spark, name) for name in on_the_way)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
