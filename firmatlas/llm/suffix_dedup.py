@@ -8,8 +8,8 @@ No machine could hold the suffix array of a corpus, so it is built in independen
    passage thus stays in one piece and meets its original.
 3. Each part's suffixes are sorted. In a run of equal ones, all but those of the earliest document are repeats.
 
-An anchor that is too frequent for one part is split: its suffixes are first sorted where they are, and those that
-repeat nothing there go to parts named after all of their ``min_bytes`` bytes.
+An anchor that is too frequent for one part is dealt out over several. Its suffixes that repeat nothing there meet in
+a second sort, in parts named after all of their ``min_bytes`` bytes.
 """
 
 import functools
@@ -17,11 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.llm.batches import binary_array, flat_bytes, offsets_of, portions, ranges, true_runs
+from firmatlas.llm.batches import flat_bytes, portions, ranges, run_starts, true_runs
 from firmatlas.llm.corpus import Corpus
 from firmatlas.llm.hashing import ODD_BASE, PrefixHashes, mixed
 from firmatlas.llm.shared_keys import shared_keys
@@ -29,17 +29,16 @@ from firmatlas.llm.spans import REMOVAL_COLUMNS, covered, cut_out
 from firmatlas.llm.suffix_sort import sort_suffixes
 
 _SUFFIXES_PER_ANCHOR = 127
-_PART_BYTES = 2048
-_COMBINED_BYTES = 4 << 20
-# A row without an excerpt is a span that is already known to repeat.
-_EXCERPTS = pa.schema(
-    {"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "part": pa.int64(), "excerpt": pa.binary()}
-)
-_SPAN = ["doc_id", "start", "end"]
+_PART_BYTES = 1024
+_PIECE_BYTES = 1 << 17
+_HELD_BYTES = 2 << 20
+# A row without an excerpt is a span that is known to repeat. A crowded row's part lacks some rows of its anchors.
+_SPAN = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32()})
+_EXCERPTS = pa.schema([*_SPAN, ("part", pa.int64()), ("crowded", pa.bool_()), ("excerpt", pa.binary())])
 
 
 def remove_repeated_strings(
-    docs: DataFrame, min_bytes: int = 50, crowded_above: int = 2000, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, min_bytes: int = 50, crowded_above: int = 1000, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Find each byte that lies in a string of ``min_bytes`` bytes which a document with a smaller id also holds.
 
@@ -57,20 +56,35 @@ def remove_repeated_strings(
     anchor_bytes = min_bytes * 9 // 16
     extract = functools.partial(_anchors, depth=min_bytes, anchor_bytes=anchor_bytes)
     anchors = shared_keys(corpus, extract, [("n_suffixes", "i1")], 2 / (min_bytes - anchor_bytes + 2))
-    home = f"if(n_occurrences > {crowded_above}, NULL, xxhash64(first_id, first_start DIV {_PART_BYTES})) AS part"
-    suffixes = covered(anchors.selectExpr("doc_id", home, "start", "start + n_suffixes AS end"), ["part"])
-    spans = (
-        corpus.map_noted(suffixes, functools.partial(_excerpts, depth=min_bytes), _EXCERPTS, _COMBINED_BYTES)
-        .repartition("part")
-        .sortWithinPartitions("part", "doc_id")
-        .mapInArrow(functools.partial(_repeats_by_part, depth=min_bytes), "doc_id long, start int, end int")
+    n_salts = f"shiftleft(1L, int(ceil(log2(greatest(n_occurrences / {crowded_above}, 1)))))"
+    suffixes = anchors.selectExpr(
+        "doc_id",
+        f"xxhash64(first_id, first_start DIV {_PART_BYTES}, pmod(xxhash64(doc_id), {n_salts})) AS part",
+        f"n_occurrences > {crowded_above} AS crowded",
+        f"start DIV {_PIECE_BYTES} AS piece",
+        "start",
+        "start + n_suffixes AS end",
     )
+    runs = covered(suffixes, ["part", "crowded", "piece"]).drop("piece")
+    spans = corpus.map_noted(runs, functools.partial(_excerpts, depth=min_bytes), _EXCERPTS)
+    for _ in range(2):
+        by_part = spans.repartition("part").sortWithinPartitions("part", "doc_id")
+        spans = by_part.mapInArrow(functools.partial(_sort_parts, depth=min_bytes), spans.schema)
     cut = cut_out(corpus, spans, into="kept_bytes").withColumn("kept_bytes", F.expr("ifnull(kept_bytes, X'')"))
     return corpus.restored(cut, ["kept_bytes", *REMOVAL_COLUMNS])
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, depth: int, anchor_bytes: int) -> dict[str, np.ndarray]:
-    """The runs of neighbouring suffixes that have the same anchor."""
+    """The runs of neighbouring suffixes that have the same anchor. A very long text is hashed piece by piece."""
+    found = []
+    for first in range(0, len(data) + 1, _PIECE_BYTES):
+        piece = data[first : first + _PIECE_BYTES + depth - 1]
+        found.append(_piece_anchors(piece, np.clip(offsets - first, 0, len(piece)), depth, anchor_bytes))
+        found[-1]["start"] += np.maximum(first - offsets[found[-1]["row"]], 0)
+    return {name: np.concatenate([part[name] for part in found]) for name in found[0]}
+
+
+def _piece_anchors(data: np.ndarray, offsets: np.ndarray, depth: int, anchor_bytes: int) -> dict[str, np.ndarray]:
     hashes = PrefixHashes(data).sliding(anchor_bytes)
     least = (hashes ^ (hashes >> 32)) * np.uint64(ODD_BASE)
     seen, wanted = 1, depth - anchor_bytes + 1
@@ -93,45 +107,55 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, depth: int, anchor_bytes: in
 
 
 def _excerpts(docs: pa.RecordBatch, depth: int) -> Iterator[pa.RecordBatch]:
-    """The text of each noted run of suffixes. Runs of crowded anchors have no part yet."""
+    """The text of each noted run of suffixes."""
     data, offsets = flat_bytes(docs["body"])
     rows = np.repeat(np.arange(len(docs)), docs["notes"].value_lengths())
     runs = docs["notes"].flatten()
     starts, ends = runs.field("start").to_numpy(), runs.field("end").to_numpy() + (depth - 1)
     view = memoryview(data)
     texts = [view[start:end] for start, end in zip((offsets[rows] + starts).tolist(), (offsets[rows] + ends).tolist())]
-    excerpts = pa.record_batch([docs["doc_id"].take(rows), starts, ends, runs.field("part"), texts], _EXCERPTS)
-    yield excerpts.filter(excerpts["part"].is_valid())
-    crowded = excerpts.filter(excerpts["part"].is_null()).sort_by("excerpt")
-    for part in portions(crowded["excerpt"]):
-        yield from _split_up(crowded[part], depth)
+    columns = [docs["doc_id"].take(rows), starts, ends, runs.field("part"), runs.field("crowded"), texts]
+    yield pa.record_batch(columns, _EXCERPTS)
 
 
-def _split_up(excerpts: pa.RecordBatch, depth: int) -> Iterator[pa.RecordBatch]:
-    """Settle the suffixes that repeat among these excerpts, and make each of the others an excerpt of its own."""
-    data, offsets = flat_bytes(excerpts["excerpt"])
-    repeats = _repeating_suffixes(excerpts, depth)
-    settled = _spans(excerpts, *true_runs(repeats), depth)
-    yield pa.record_batch([*settled.columns, settled["doc_id"], pa.nulls(len(settled), pa.binary())], _EXCERPTS)
-    suffixes = ranges(offsets[:-1], np.diff(offsets) - depth + 1)
-    suffixes = suffixes[~repeats[suffixes]]
-    lengths = np.full(len(suffixes), depth)
-    texts = binary_array(np.lib.stride_tricks.sliding_window_view(data, depth)[suffixes].ravel(), offsets_of(lengths))
-    parts = PrefixHashes(data).between(suffixes, suffixes + depth).view(np.int64)
-    yield pa.record_batch([*_spans(excerpts, suffixes, suffixes + 1, depth).columns, parts, texts], _EXCERPTS)
-
-
-def _repeats_by_part(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    """Sort a few parts at a time. A part that goes on in the next portion takes its distinct excerpts along."""
-    unfinished = pa.RecordBatch.from_pylist([], _EXCERPTS)
-    for batch in batches:
-        yield batch.filter(batch["excerpt"].is_null()).select(_SPAN)
-        batch = batch.filter(batch["excerpt"].is_valid()).cast(_EXCERPTS)
+def _sort_parts(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+    """Sort a few whole parts at a time.
+
+    A part that is too large to hold is sorted as far as it has come, and only its distinct excerpts are held on to.
+    Rows arrive in the order of their documents, so later ones cannot change what was found.
+    """
+    held = pa.RecordBatch.from_pylist([], _EXCERPTS)
+    for batch in (batch.cast(_EXCERPTS) for batch in batches):
+        yield batch.filter(batch["excerpt"].is_null())
+        batch = batch.filter(batch["excerpt"].is_valid())
         for portion in portions(batch["excerpt"]):
-            excerpts = pa.concat_batches([unfinished, batch[portion]])
-            yield _spans(excerpts, *true_runs(_repeating_suffixes(excerpts, depth)), depth)
-            last = excerpts.filter(pc.equal(excerpts["part"], excerpts["part"][-1]))
-            unfinished = last.take(np.unique(last["excerpt"].dictionary_encode().indices, return_index=True)[1])
+            excerpts = pa.concat_batches([held, batch[portion]])
+            last_part = run_starts(excerpts["part"].to_numpy())[-1]
+            yield from _settled(excerpts[:last_part], depth)
+            held = excerpts[last_part:]
+            if held["excerpt"].nbytes > _HELD_BYTES:
+                yield from _settled(held, depth)
+                held = held.take(np.unique(held["excerpt"].dictionary_encode().indices, return_index=True)[1])
+    yield from _settled(held, depth)
+
+
+def _settled(excerpts: pa.RecordBatch, depth: int) -> Iterator[pa.RecordBatch]:
+    """The spans that repeat among these excerpts, and each other suffix of a crowded one as an excerpt of its own."""
+    if not len(excerpts):
+        return
+    repeats = _repeating_suffixes(excerpts, depth)
+    spans = _spans(excerpts, *true_runs(repeats), depth)
+    nothing = [pa.nulls(len(spans), _EXCERPTS.field(name).type) for name in ("crowded", "excerpt")]
+    yield pa.record_batch([*spans.columns, spans["doc_id"], *nothing], _EXCERPTS)
+
+    data, offsets = flat_bytes(excerpts["excerpt"])
+    crowded = excerpts["crowded"].to_numpy(zero_copy_only=False)
+    suffixes = ranges(offsets[:-1][crowded], np.diff(offsets)[crowded] - depth + 1)
+    if len(suffixes := suffixes[~repeats[suffixes]]):
+        texts = [data[start : start + depth].tobytes() for start in suffixes.tolist()]
+        parts = [xxhash.xxh3_64_intdigest(text) >> 1 for text in texts]
+        spans = _spans(excerpts, suffixes, suffixes + 1, depth)
+        yield pa.record_batch([*spans.columns, parts, np.zeros(len(parts), bool), texts], _EXCERPTS)
 
 
 def _repeating_suffixes(excerpts: pa.RecordBatch, depth: int) -> np.ndarray:

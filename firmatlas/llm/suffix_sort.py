@@ -52,6 +52,11 @@ def _merge_sorted(
 
     In a merge, each suffix of the right run finds its rank in the left run, whose suffixes take the other slots.
     """
+
+    def in_order(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        agreed = common_extensions(hashes, one, other, depth - 1)
+        return data[one + agreed] <= data[other + agreed]
+
     sizes = np.diff(buckets, append=len(suffixes))
     slots = np.arange(len(suffixes))
     in_bucket, bucket_size = slots - np.repeat(buckets, sizes), np.repeat(sizes, sizes)
@@ -62,14 +67,14 @@ def _merge_sorted(
         is_right = (in_bucket & width) != 0
         right = np.flatnonzero(is_right)
         moving, in_run = runs[right], in_bucket[right] & (width - 1)
-        behind = right - in_run - width
-        remaining = width
-        while remaining:
-            step = (remaining + 1) // 2
-            probe = runs[behind + (step - 1)]
-            agreed = common_extensions(hashes, probe, moving, depth - 1)
-            behind += step * (data[probe + agreed] <= data[moving + agreed])
-            remaining -= step
+        behind = right - in_run
+        # Repeats make most suffixes of a bucket equal, so most belong behind the whole left run.
+        searching = np.flatnonzero(~in_order(runs[behind - 1], moving))
+        sought, found, step = moving[searching], behind[searching] - width, width // 2
+        while step:
+            found += step * in_order(runs[found + (step - 1)], sought)
+            step //= 2
+        behind[searching] = found
         # Ranks rise along a run unless hashes collide. Forcing them to keeps every suffix for the verification.
         targets = np.maximum.accumulate(behind) + in_run
         free = np.ones(len(runs), bool)

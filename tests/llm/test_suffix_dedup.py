@@ -58,10 +58,10 @@ def test_only_strings_of_full_length_from_earlier_documents_go(spark):
     assert result == brute_force(texts, 50)
 
 
-@pytest.mark.parametrize("depth, crowded_above", [(50, 2000), (50, 3), (9, 20)])
+@pytest.mark.parametrize("depth, crowded_above", [(50, 1000), (50, 3), (9, 20)])
 def test_matches_brute_force_with_hot_passages(spark, many_tasks, monkeypatch, depth, crowded_above):
     monkeypatch.setattr(shared_keys, "RECORDS_IN_MEMORY", 3000)
-    monkeypatch.setattr(suffix_dedup, "_COMBINED_BYTES", 5000)
+    monkeypatch.setattr(suffix_dedup, "_HELD_BYTES", 100)
     chance, hot = random.Random(4), prose(0, 40)
     texts = {}
     for number in range(240):
@@ -75,7 +75,8 @@ def test_odd_ids_and_clashing_columns(spark):
     text = prose(1, 30)
     docs = documents(spark, [(1, text), (1, text), (2, "A"), (2, text), (None, text), (3, None)])
     result = remove_repeated_strings(with_clashing_columns(docs))
-    assert rows_of(result, "doc_id", "n_removed", "text") == [(1, 0, text), (2, len(text), text), (3, 0, None), (None, 0, text)]
+    expected = [(1, 0, text), (2, len(text), text), (3, 0, None), (None, 0, text)]
+    assert rows_of(result, "doc_id", "n_removed", "text") == expected
     assert_own_columns_kept(result, ["n_removed", "removed_spans"])
 
 
@@ -87,7 +88,7 @@ def test_the_report_on_the_sample_documents(spark, sample_tables):
     docs = pq.read_table(f"{sample_tables}/documents.parquet").to_pydict()
     texts = dict(zip(docs["doc_id"], docs["text"]))
     expected = [
-        (doc_id, len(texts[doc_id].encode()), sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, (kept, spans) in brute_force(texts, 50).items()
+        (key, len(texts[key].encode()), sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest())
+        for key, (kept, spans) in brute_force(texts, 50).items()
     ]
     assert rows_of(repeated_string_report(spark, sample_tables)) == expected
