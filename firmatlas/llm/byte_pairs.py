@@ -1,22 +1,19 @@
 """Token ids by a byte-level BPE file of the tokenizers library, with each distinct word encoded once."""
 
 import json
-import re
-import string
 import struct
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from firmatlas.llm.vocabularies import ID_TYPE, WordCache
+from firmatlas.llm.batches import flat_bytes
+from firmatlas.llm.vocabularies import WordCache
 
-# Unicode's White_Space characters.
-_SPACES = "\t-\r \x85\xa0  -     　"
-# No byte-level token runs from another character into white space, so texts can be cut there.
-_WORD = re.compile(f"[{_SPACES}]*+[^{_SPACES}]++|[{_SPACES}]+")
+_CUT_BEFORE = " \n.,"
 # Such vocabularies write visible Latin-1 bytes as themselves, and the others as the characters from U+0100 on.
 _HIDDEN_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-_VISIBLE = str.maketrans(dict(enumerate(range(256))) | {byte: 256 + n for n, byte in enumerate(_HIDDEN_BYTES)})
+_VISIBLE = [256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte for byte in range(256)]
 _BLANK, _LINE_FEED = " ".translate(_VISIBLE), "\n".translate(_VISIBLE)
 
 
@@ -25,7 +22,7 @@ def check_byte_level(definition: str) -> None:
     parts = json.loads(definition)
     splitter = parts.get("pre_tokenizer") or {}
     by_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    loose = [t for t in parts["added_tokens"] if t["lstrip"] or t["rstrip"] or t["content"].split() != [t["content"]]]
+    loose = [t for t in parts["added_tokens"] if t["lstrip"] or t["rstrip"] or set(t["content"]) & set(_CUT_BEFORE)]
     if not by_words or splitter["add_prefix_space"] or parts.get("normalizer") or loose:
         raise ValueError("The tokenizer must be a byte-level BPE that neither normalises texts nor adds a space.")
 
@@ -44,22 +41,37 @@ class BytePairEncoder:
         self.ends_in_stop = np.array([token.rstrip("\"')]").endswith((".", "!", "?")) for token in tokens])
         self.opens_word = np.array([token.startswith(_BLANK) for token in tokens])
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids that ``Tokenizer.encode`` gives without special tokens added."""
-        return np.frombuffer(b"".join(map(self.known_words.__getitem__, _WORD.findall(text))), ID_TYPE)
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """In a row, the ids that ``Tokenizer.encode`` gives the texts without special tokens, and their offsets."""
+        data, offsets = flat_bytes(texts)
+        return self.known_words.encode_texts(data, offsets, _safe_cuts(data))
 
     def sentence_ends(self, ids: np.ndarray) -> np.ndarray:
-        """After how many of the ids a sentence or a line ends, the end of the text aside."""
+        """After how many of the ids a sentence or a line ends."""
         before, after = ids[:-1], ids[1:]
         return np.flatnonzero(self.ends_line[before] | (self.ends_in_stop[before] & self.opens_word[after])) + 1
 
-    def _encode_word(self, word: str) -> bytes:
-        stem = word.rstrip(string.punctuation)
-        if not stem.removeprefix(" ").isalpha():
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        elif stem != word:
-            return self.known_words[stem] + self.known_words[word[len(stem) :]]
-        else:
+    def _encode_word(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if text.removeprefix(" ").isalpha():
             # Letters are never split further, and going to the merges directly takes a third of the time.
-            ids = [token.id for token in self.merge(word.encode().decode("latin-1").translate(_VISIBLE))]
+            ids = [token.id for token in self.merge(word.decode("latin-1").translate(_VISIBLE))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Places between bytes at which the tokenizer always splits, whatever lies further left and right.
+
+    They are before white space that follows none, after a lone line feed, and between a letter and a stop or comma.
+    """
+    # All white space beyond ASCII has two bytes and begins with C2, or three and begins with E1 to E3.
+    may_end_space = data <= 0x20
+    may_end_space[1:] |= data[:-1] == 0xC2
+    may_end_space[2:] |= (data[:-2] >= 0xE1) & (data[:-2] <= 0xE3)
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    blank, line_feed, stop, comma = (data == ord(character) for character in _CUT_BEFORE)
+    cuts = ((blank | line_feed)[1:] & ~may_end_space[:-1]) | ((stop | comma)[1:] & is_letter[:-1])
+    cuts[1:] |= cuts[:-1] & line_feed[1:-1] & is_letter[2:]
+    return cuts

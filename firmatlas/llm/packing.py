@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from firmatlas.llm.batches import binary_array, offsets_of, portions, ranges
+from firmatlas.llm.batches import binary_array, portions, ranges
 from firmatlas.llm.byte_pairs import BytePairEncoder, check_byte_level
 from firmatlas.llm.corpus import Corpus
-from firmatlas.llm.vocabularies import ID_TYPE, read_vocabulary
+from firmatlas.llm.vocabularies import read_vocabulary
 
 # Shards grow so that there are about this many at most, which bounds the list of their first ids.
 _MOST_SHARDS = 1 << 20
@@ -92,7 +92,7 @@ def assemble_sequences(pieces: DataFrame, max_tokens: int = 2048, pad_id: int =
         .agg(in_order.alias("pieces"), F.sum("length").alias("n_tokens"))
         .selectExpr(
             "sequence_id",
-            f"rpad(reduce(pieces.token_ids, X'', (ids, more) -> ids || more), {4 * max_tokens}, X'{padding}') token_ids",
+            f"rpad(reduce(pieces.token_ids, X'', (a, b) -> a || b), {4 * max_tokens}, X'{padding}') AS token_ids",
             "n_tokens",
             "transform(pieces, p -> struct(p.offset, p.doc_id, p.start, p.length)) AS pieces",
         )
@@ -124,12 +124,11 @@ def cheapest_cuts(places: list[int], penalties: list[int], max_tokens: int) -> l
 
 def _pack(definition: Broadcast, rules: PackingRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = BytePairEncoder(definition.value)
-    separator = np.array([rules.separator_id], ID_TYPE)
     next_sequence = 0
     for shard, doc_ids, bodies in _stretches(batches, 2 * rules.shard_bytes):
-        encoded = [encoder.encode(body.decode(errors="replace")) for body in bodies]
-        doc_starts = offsets_of([len(ids) + 1 for ids in encoded])
-        sentence_ends = np.concatenate([start + encoder.sentence_ends(ids) for start, ids in zip(doc_starts, encoded)])
+        ids, offsets = encoder.encode(pa.array(bodies, pa.large_binary()))
+        ids, doc_starts = np.insert(ids, offsets[1:], rules.separator_id), offsets + np.arange(len(offsets))
+        sentence_ends = np.setdiff1d(encoder.sentence_ends(ids), doc_starts, assume_unique=True)
         cuts = np.array(cheapest_cuts(*_allowed_cuts(doc_starts, sentence_ends, rules), rules.max_tokens))
 
         bounds = np.union1d(cuts, doc_starts)
@@ -143,7 +142,7 @@ def _pack(definition: Broadcast, rules: PackingRules, batches: Iterator[pa.Recor
             "doc_tokens": np.diff(doc_starts)[doc],
             "sequence_id": next_sequence + sequence,
             "offset": starts - cuts[sequence],
-            "token_ids": binary_array(np.concatenate([part for ids in encoded for part in (ids, separator)]), bounds),
+            "token_ids": binary_array(ids, bounds),
         }
         next_sequence += len(cuts) - 1
         yield pa.record_batch(pieces, schema=_PIECES)

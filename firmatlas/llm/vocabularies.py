@@ -1,9 +1,14 @@
 """What the two tokenizing operators share: finding a vocabulary file, and remembering encoded words."""
 
 import os
-from collections.abc import Callable, Hashable
+from collections.abc import Callable
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+
+from firmatlas.llm.batches import binary_array, flat_bytes
+
 ID_TYPE = "<u4"
 _CACHED_BYTES = 96 << 20
 _ENTRY_OVERHEAD = 150
@@ -18,12 +23,12 @@ def read_vocabulary(path: str) -> bytes:
 class WordCache(dict):
     """The packed ids of each word, encoded on first use. When its memory is used up it starts afresh."""
 
-    def __init__(self, encode: Callable[[Hashable], bytes]):
+    def __init__(self, encode: Callable[[bytes], bytes]):
         super().__init__()
         self.encode = encode
         self.n_bytes = 0
 
-    def __missing__(self, word: Hashable) -> bytes:
+    def __missing__(self, word: bytes) -> bytes:
         ids = self.encode(word)
         self.n_bytes += _ENTRY_OVERHEAD + 2 * len(ids)
         if self.n_bytes > _CACHED_BYTES:
@@ -31,3 +36,18 @@ class WordCache(dict):
             self.n_bytes = 0
         self[word] = ids
         return ids
+
+    def encode_texts(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids, in a row, of texts that lie end to end, and the offsets of each text's.
+
+        ``cuts`` tells for every two neighbouring bytes whether a word ends between them.
+        """
+        is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[1:-1] = cuts
+        is_bound[offsets] = True
+        bounds = np.flatnonzero(is_bound)
+        words = binary_array(data, bounds).dictionary_encode()
+        known = pa.array([self[word] for word in words.dictionary.to_numpy(zero_copy_only=False)], pa.large_binary())
+        packed, word_offsets = flat_bytes(known.take(words.indices))
+        ids = packed.view(ID_TYPE)
+        return ids, word_offsets[np.searchsorted(bounds, offsets)] // ids.itemsize

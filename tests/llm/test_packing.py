@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -16,7 +17,7 @@ from firmatlas.llm.vocabularies import read_vocabulary
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import rows_of
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "it", "É", "'s", "'", ".", "!)", "12", "²", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\n\t\xa0\x1c\x85\u2003\u3000.,'É²", "it", "'s", "!)", "12", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -44,9 +45,10 @@ def check_layout(pieces: list, ids_by_doc: dict[int, list[int]], max_tokens: int
 
 
 @settings(max_examples=1000, deadline=None, database=None)
-@given(text=st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join))
-def test_any_text_gets_the_librarys_ids(encoder, library_ids, text):
-    assert encoder.encode(text).tolist() == library_ids(text)
+@given(texts=st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
+def test_any_texts_get_the_librarys_ids(encoder, library_ids, texts):
+    ids, offsets = encoder.encode(pa.array(texts, pa.string()))
+    assert [ids[start:end].tolist() for start, end in itertools.pairwise(offsets)] == list(map(library_ids, texts))
 
 
 def test_cuts_cost_no_more_than_any_others():
@@ -77,7 +79,8 @@ def test_odd_rows_are_packed_alike_however_they_are_partitioned(spark, library_i
     texts |= {1: None, 2: "", 3: "word " * 3000, 4: prose(1, 40_000), 5: "twice"}
     rows = [*texts.items(), (5, "twice"), (5, "less"), (None, "no id")]
     rules = PackingRules(max_tokens=128, shard_bytes=8000)
-    one, other = (pack_documents(with_clashing_columns(documents(spark, rows, n)), PACKING_TOKENIZER, rules) for n in (1, 7))
+    tables = [with_clashing_columns(documents(spark, rows, n_partitions)) for n_partitions in (1, 7)]
+    one, other = (pack_documents(docs, PACKING_TOKENIZER, rules) for docs in tables)
     expected = {doc_id: library_ids(text) + [1] for doc_id, text in texts.items()}
     check_layout(one.collect(), expected, 128)
     assert rows_of(one) == rows_of(other)
