@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.functions import ColumnOrName
-from firmatlas.operators.joins import join_many_to_many
+from firmatlas.operators.joins import join_many_to_many, join_to_one_salted
 from firmatlas.scratch import materialize
 
 # Keeps rounding from ever making a filter stricter than the threshold.
@@ -28,7 +28,7 @@ def similar_names(left: DataFrame, right: DataFrame, within: Sequence[str], thre
     """
     left, right = (side.select(*within, "name").distinct() for side in (left, right))
     # A trigram's number is its count among the left names followed by its three bytes, so rare ones sort first.
-    vocabulary = (
+    vocabulary = materialize(
         left.select(F.explode(trigrams("name")).alias("trigram"))
         .groupBy("trigram")
         .agg(F.expr("shiftleft(count(*), 24) + bigint(conv(hex(trigram), 16, 10)) AS number"))
@@ -58,9 +58,8 @@ def _rarest_trigrams(
     occurrences = names.withColumn("trigrams", trigrams("name")).select(
         *within, "name", F.size("trigrams").alias("size"), F.explode_outer("trigrams").alias("trigram")
     )
-    # Folded names use 97 characters at most, so the vocabulary has fewer than a million rows whatever the input.
     described = materialize(
-        occurrences.join(F.broadcast(vocabulary), "trigram")
+        join_to_one_salted(occurrences, vocabulary, ["trigram"], [*within, "name"], "inner")
         .groupBy("name", *within, "size")
         .agg(
             F.sort_array(F.collect_list("number")).alias("numbers"),
