@@ -18,7 +18,7 @@ from firmatlas.llm.corpus import Corpus
 from firmatlas.llm.hashing import mixed
 from firmatlas.scratch import materialize
 
-RECORDS_IN_MEMORY = 500_000
+RECORDS_IN_MEMORY = 250_000
 
 # Takes the bytes and offsets of some texts. Gives the arrays "key" (a well-mixed 64-bit hash), "row" (which text
 # holds it), "start" (where) and one for each detail.
@@ -36,7 +36,7 @@ def shared_keys(corpus: Corpus, extract: Extractor, details: list[tuple[str, str
 
     A row has ``doc_id``, ``start`` and the ``details`` (names and NumPy types), the key's ``n_occurrences``, and
     the earliest of them as ``first_id`` and ``first_start``. Within a bucket keys are told apart by 32 bits, so
-    about one in 10,000 is merged with another; callers verify what they conclude. No shared key is missed.
+    about one in 20,000 is merged with another; callers verify what they conclude. No shared key is missed.
     """
     record = np.dtype([("key", "u4"), *details, *_PLACE, *_TEAM])
     carried = [*details, *_PLACE, ("team", "i8")]

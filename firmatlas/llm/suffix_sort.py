@@ -8,6 +8,7 @@ from firmatlas.llm.batches import run_starts
 from firmatlas.llm.hashing import ODD_BASE, PrefixHashes
 
 _LEADING_BYTES = 8
+_SUFFIXES_AT_ONCE = 1 << 16
 
 
 def sort_suffixes(
@@ -22,13 +23,21 @@ def sort_suffixes(
     data = np.concatenate([data, np.zeros(_LEADING_BYTES, np.uint8)])
     leading = _overlapping(data, ">u8")[starts].astype(np.uint64) >> 8 * max(_LEADING_BYTES - depth, 0)
     order = np.argsort(leading)
-    buckets = run_starts(leading[order])
-    for attempt in itertools.count():
-        hashes = PrefixHashes(data, (base + 2 * attempt * ODD_BASE) % (1 << 64))
-        suffixes = _merge_sorted(starts[order], buckets, data, hashes, depth)
-        prefixes = _overlapping(data, f"S{depth}")[suffixes]
-        if (prefixes[:-1] <= prefixes[1:]).all():
-            return suffixes, run_starts(prefixes)
+    suffixes, buckets = starts[order], run_starts(leading[order])
+    del leading, order
+    begins_run = np.ones(len(suffixes), bool)
+    bases = (attempt % (1 << 64) for attempt in itertools.count(base, 2 * ODD_BASE))
+    hashes = PrefixHashes(data, next(bases))
+    for first, end in itertools.pairwise([*buckets[run_starts(buckets // _SUFFIXES_AT_ONCE)], len(suffixes)]):
+        own_buckets = buckets[slice(*np.searchsorted(buckets, [first, end]))] - first
+        while True:
+            _merge_sort(suffixes[first:end], own_buckets, data, hashes, depth)
+            prefixes = _overlapping(data, f"S{depth}")[suffixes[first:end]]
+            if (prefixes[:-1] <= prefixes[1:]).all():
+                break
+            hashes = PrefixHashes(data, next(bases))
+        begins_run[first + 1 : end] = prefixes[:-1] != prefixes[1:]
+    return suffixes, np.flatnonzero(begins_run)
 
 
 def common_extensions(hashes: PrefixHashes, one: np.ndarray, other: np.ndarray, limit: int) -> np.ndarray:
@@ -45,10 +54,8 @@ def common_extensions(hashes: PrefixHashes, one: np.ndarray, other: np.ndarray,
     return agreed
 
 
-def _merge_sorted(
-    suffixes: np.ndarray, buckets: np.ndarray, data: np.ndarray, hashes: PrefixHashes, depth: int
-) -> np.ndarray:
-    """Bottom-up mergesort of all buckets at once.
+def _merge_sort(suffixes: np.ndarray, buckets: np.ndarray, data: np.ndarray, hashes: PrefixHashes, depth: int) -> None:
+    """Bottom-up mergesort, in place, of many buckets at once.
 
     In a merge, each suffix of the right run finds its rank in the left run, whose suffixes take the other slots.
     """
@@ -82,7 +89,6 @@ def _merge_sorted(
         suffixes[slots[targets]] = moving
         suffixes[slots[free]] = runs[~is_right]
         width *= 2
-    return suffixes
 
 
 def _overlapping(data: np.ndarray, kind: str) -> np.ndarray:
