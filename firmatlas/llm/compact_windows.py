@@ -11,7 +11,7 @@ import numpy as np
 from firmatlas.llm.batches import ranges
 from firmatlas.llm.hashing import ODD_BASE, Words, mixed
 
-WINDOW_DETAILS = [("lead", "i2"), ("n_passages", "i2"), ("tied", "?")]
+WINDOW_DETAILS = [("function", "i1"), ("lead", "i2"), ("n_passages", "i2"), ("tied", "?")]
 
 # Long texts get one tree for every so many passages, which bounds the height of the table of minima.
 _PASSAGES_PER_TREE = 960
@@ -25,7 +25,7 @@ def compact_windows(
 ) -> dict[str, np.ndarray]:
     """The windows of texts that lie end to end, under each of ``n_hashes`` hash functions.
 
-    A window's ``key`` names the function and its minimal shingle, which begins at word ``start`` of text ``row``.
+    A window's ``key`` names the ``function`` and its minimal shingle, which begins at word ``start`` of text ``row``.
     It stands for ``n_passages`` passages, the first of which begins ``lead`` words earlier. It is ``tied`` if the
     shingle occurs in them a second time.
     """
@@ -53,7 +53,8 @@ def compact_windows(
         found.append((mixed(hashes[node]), node, node - origin, node - low, high - low - width + 1, tied))
     key, node, start, lead, n_passages, tied = map(np.concatenate, zip(*found))
     row = np.searchsorted(words.firsts, node, "right") - 1
-    return {"key": key, "row": row, "start": start, "lead": lead, "n_passages": n_passages, "tied": tied}
+    function = np.repeat(np.arange(n_hashes), [len(keys) for keys, *_ in found])
+    return dict(key=key, row=row, start=start, function=function, lead=lead, n_passages=n_passages, tied=tied)
 
 
 class _RangeMinima:

@@ -5,10 +5,13 @@
 2. An interval join finds the passages whose windows point to the same place of the same earlier document under
    enough hash functions.
 3. Each such passage is verified against that place, by the Jaccard similarity of their real shingles.
+4. The first occurrences may lie in documents that are not similar enough, while a later holder is. So the windows
+   outside the verified stretches are linked to the other earlier holders of their min-hashes, and 2 and 3 repeat.
 
-A passage pieced together from familiar phrases may have its min-hashes first occur all over the corpus, and so get
-no candidate. Such passages are compared with one another by their whole wording. Hence a verbatim repeat is never
-missed: at most one document keeps it. Near repeats are found with high probability.
+Step 4 leaves out crowded min-hashes, whose pairs would grow with the square of the corpus. A passage that consists of
+such phrases is instead compared with all others of its kind by its whole wording. Hence a verbatim repeat is never
+missed: at most one document keeps it. A near repeat is missed only if too few of the min-hashes that it shares with
+its source are uncrowded or first occur there.
 """
 
 import functools
@@ -20,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmatlas.llm.batches import true_runs
@@ -34,7 +37,9 @@ from firmatlas.scratch import materialize
 # Sources are fetched in blocks of so many passages. Each block is cut once, however many documents ask for it.
 _BLOCK = 256
 _BLOCKS = pa.schema({"source_id": pa.int64(), "block": pa.int64(), "source_words": pa.binary()})
-_SPANS = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "content": pa.binary()})
+_PLACES = dict.fromkeys(["first_word", "end_word", "start", "end"], pa.int32())
+_SPANS = pa.schema({"doc_id": pa.int64(), **_PLACES, "content": pa.binary()})
+_MIN_HASH = ["first_id", "first_start", "function"]
 
 
 @dataclass(frozen=True)
@@ -42,20 +47,24 @@ class PassageRules:
     """When two passages of ``passage_words`` words count as the same, and how they are searched for.
 
     Their sets of shingles must have a Jaccard similarity of ``min_similarity``. They are compared if they agree in
-    ``min_agreeing`` of ``n_hashes`` min-hashes. Words are separated by ASCII white space; A to Z equal a to z.
+    ``min_agreeing`` of ``n_hashes`` min-hashes. A min-hash is crowded if it occurs more than ``crowded_above`` times.
+    Words are separated by ASCII white space; A to Z equal a to z.
     """
 
     passage_words: int = 50
     shingle_words: int = 5
     min_similarity: float = 0.8
     n_hashes: int = 8
-    min_agreeing: int = 2
+    min_agreeing: int = 3
+    crowded_above: int = 32
 
     def __post_init__(self):
         if not 1 <= self.shingle_words <= self.passage_words < 1 << 15:
             raise ValueError("A passage must hold at least one shingle, and fewer than 32,768 words.")
-        if not (1 <= self.min_agreeing <= self.n_hashes and 0 < self.min_similarity <= 1):
-            raise ValueError("min_agreeing must be from 1 to n_hashes, and min_similarity above 0 and at most 1.")
+        if not 1 <= self.min_agreeing <= self.n_hashes <= 128:
+            raise ValueError("min_agreeing must be from 1 to n_hashes, and that at most 128.")
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("min_similarity must be above 0 and at most 1.")
 
     @property
     def n_shingles(self) -> int:
@@ -75,22 +84,24 @@ def remove_repeated_passages(
     """
     corpus = Corpus.of(docs, doc_id, text)
     windows = _shared_windows(corpus, rules)
-    candidates = materialize(_candidates(windows, rules))
-    asked = candidates.select(F.col("source_id").alias("doc_id"), "block").distinct()
-    blocks = corpus.map_noted(asked, functools.partial(_source_blocks, rules=rules), _BLOCKS)
-    with_sources = join_to_one_salted(candidates, blocks, ["source_id", "block"], ["doc_id"], "inner")
+    to_first = windows.withColumns({"source_id": F.col("first_id"), "shift": F.expr("first_start - word")})
     # A passage with fewer than min_agreeing windows of its own could be missed as the source of its copies.
-    borrowed = windows.where("source_id != doc_id OR shift != 0 OR tied")
+    borrowed = to_first.where("source_id != doc_id OR shift != 0 OR tied")
     familiar = covered(borrowed, depth=rules.n_hashes - rules.min_agreeing + 1)
-    notes = with_sources.drop("source_id", "block").unionByName(familiar, allowMissingColumns=True)
-    spans = later_copies(corpus.map_noted(notes, functools.partial(_verified, rules=rules), _SPANS), ["doc_id"])
+    verify = functools.partial(_verified, rules=rules)
+    notes = _with_sources(corpus, to_first, rules).unionByName(familiar, allowMissingColumns=True)
+    found = materialize(corpus.map_noted(notes, verify, _SPANS))
+
+    to_others = _to_other_holders(windows, found.where("content IS NULL"), rules)
+    found_later = corpus.map_noted(_with_sources(corpus, to_others, rules), verify, _SPANS).drop("content")
+    spans = later_copies(found, ["doc_id"]).unionByName(found_later)
     return corpus.restored(cut_out(corpus, spans), REMOVAL_COLUMNS)
 
 
 def _shared_windows(corpus: Corpus, rules: PassageRules) -> DataFrame:
     """Each window whose min-hash several documents hold, as the span of its passages' first words.
 
-    The min-hash first occurs in ``source_id``, ``shift`` words further on.
+    Its minimal shingle begins at ``word``. The min-hash is named by its function and its first occurrence.
     """
     extract = functools.partial(
         compact_windows, passage_words=rules.passage_words, shingle_words=rules.shingle_words, n_hashes=rules.n_hashes
@@ -99,17 +110,40 @@ def _shared_windows(corpus: Corpus, rules: PassageRules) -> DataFrame:
     windows = shared_keys(corpus, extract, WINDOW_DETAILS, words_per_byte * rules.n_hashes * 2 / (rules.n_shingles + 1))
     return windows.selectExpr(
         "doc_id",
-        "first_id AS source_id",
-        "first_start - start AS shift",
+        *_MIN_HASH,
+        "n_occurrences",
         "tied",
+        "start AS word",
         "start - lead + n_passages AS end",
         "start - lead AS start",
     )
 
 
-def _candidates(windows: DataFrame, rules: PassageRules) -> DataFrame:
+def _to_other_holders(windows: DataFrame, verified: DataFrame, rules: PassageRules) -> DataFrame:
+    """Link the windows whose shingles lie outside the verified spans to their min-hashes' later occurrences."""
+    later = windows.where(f"first_id < doc_id AND n_occurrences BETWEEN 3 AND {rules.crowded_above}")
+    along_the_text = Window.partitionBy("doc_id").orderBy("word")
+    unsettled = (
+        later.unionByName(verified.selectExpr("doc_id", "first_word AS word", "end_word"), allowMissingColumns=True)
+        .withColumn("verified_up_to", F.max("end_word").over(along_the_text))
+        .where("word >= ifnull(verified_up_to, 0)")
+    )
+    holders = later.selectExpr(*_MIN_HASH, "doc_id AS source_id", "word AS source_word")
+    return unsettled.join(holders, _MIN_HASH).withColumn("shift", F.expr("source_word - word"))
+
+
+def _with_sources(corpus: Corpus, links: DataFrame, rules: PassageRules) -> DataFrame:
+    """The candidates of windows that recur in ``source_id``, ``shift`` words further on, with the ``source_words``."""
+    candidates = materialize(_candidates(links, rules))
+    asked = candidates.select(F.col("source_id").alias("doc_id"), "block").distinct()
+    blocks = corpus.map_noted(asked, functools.partial(_source_blocks, rules=rules), _BLOCKS)
+    with_words = join_to_one_salted(candidates, blocks, ["source_id", "block"], ["doc_id"], "inner")
+    return with_words.drop("source_id", "block")
+
+
+def _candidates(links: DataFrame, rules: PassageRules) -> DataFrame:
     """Runs of passages that agree with one ``block`` of a source, from its word ``skip`` on, in enough hashes."""
-    agreeing = covered(windows.where("source_id < doc_id"), ["source_id", "shift"], rules.min_agreeing)
+    agreeing = covered(links.where("source_id < doc_id"), ["source_id", "shift"], rules.min_agreeing)
     blocks = f"explode(sequence(greatest(start + shift, 0) DIV {_BLOCK}, (end + shift - 1) DIV {_BLOCK}))"
     return (
         agreeing.where("end + shift > 0")
@@ -137,12 +171,12 @@ def _source_blocks(docs: pa.RecordBatch, rules: PassageRules) -> Iterator[pa.Rec
 
 
 def _verified(docs: pa.RecordBatch, rules: PassageRules) -> Iterator[pa.RecordBatch]:
-    """Byte spans: the verified ones without content, and the other familiar passages with their wording's digest."""
+    """Spans in words and bytes: the verified ones without content, and other familiar passages with a digest."""
     spans = []
     for doc in docs.select(["doc_id", "body", "notes"]).to_pylist():
         if found := _word_spans(doc["body"].lower().split(), doc["notes"], rules):
             bounds = [word.span() for word in re.finditer(rb"\S+", doc["body"])]
-            spans += [(doc["doc_id"], bounds[first][0], bounds[end - 1][1], content) for first, end, content in found]
+            spans += [(doc["doc_id"], a, b, bounds[a][0], bounds[b - 1][1], content) for a, b, content in found]
     if spans:
         yield pa.record_batch(list(zip(*spans)), _SPANS)
 
@@ -159,10 +193,20 @@ def _word_spans(words: list[bytes], notes: list[dict], rules: PassageRules) -> l
         for passages, common in _similar_runs(words[start : start + len(source)], source, rules):
             verified[start + passages.start : start + passages.stop] = True
             spans.append((start + common.start, start + common.stop, None))
-    for first in np.flatnonzero(familiar & ~verified).tolist():
-        wording = b" ".join(words[first : first + rules.passage_words])
-        spans.append((first, first + rules.passage_words, hashlib.blake2b(wording, digest_size=16).digest()))
-    return spans
+    return spans + _by_wording(words, np.flatnonzero(familiar & ~verified).tolist(), rules.passage_words)
+
+
+def _by_wording(words: list[bytes], firsts: list[int], n_words: int) -> list[tuple[int, int, bytes]]:
+    """These passages with their digests. Equal ones that overlap, as in a run of one word, make one span."""
+    spans: dict[bytes, list[list[int]]] = {}
+    for first in firsts:
+        digest = hashlib.blake2b(b" ".join(words[first : first + n_words]), digest_size=16).digest()
+        equal = spans.setdefault(digest, [])
+        if equal and equal[-1][1] > first:
+            equal[-1][1] = first + n_words
+        else:
+            equal.append([first, first + n_words])
+    return [(first, end, digest) for digest, equal in spans.items() for first, end in equal]
 
 
 def _similar_runs(own: list[bytes], source: list[bytes], rules: PassageRules) -> Iterator[tuple[range, range]]:

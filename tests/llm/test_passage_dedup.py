@@ -75,11 +75,32 @@ def test_agrees_with_brute_force_on_edited_copies(spark):
     assert found <= similar and len(found) >= 0.95 * len(similar)
 
 
-def test_a_verbatim_repeat_of_familiar_phrases_is_found(spark):
+def test_chains_of_edits_are_followed_beyond_the_first_holder(spark):
+    chance, texts = random.Random(2), {}
+    for family in range(20):
+        words = prose(family, 70).split()
+        for generation in range(5):
+            texts[100 * generation + family] = " ".join(words)
+            for place in chance.sample(range(70), 2):
+                words[place] = f"edit{generation}"
+    similar = {b for b in texts if any(has_similar_passage(texts[b], texts[a]) for a in range(b % 100, b, 100))}
+    removed = by_id(remove_repeated_passages(documents(spark, texts)), "n_removed")
+    assert {doc_id for doc_id, n_bytes in removed.items() if n_bytes} == similar
+
+
+def test_a_near_repeat_is_found_although_its_phrases_occurred_before(spark):
+    words = prose(1, 50).split()
+    texts = {first: f"{prose(100 + first, 44)} {' '.join(words[first : first + 12])}" for first in range(39)}
+    texts |= {50: " ".join(words), 51: " ".join([*words[:25], "edit", *words[26:]])}
+    assert by_id(remove_repeated_passages(documents(spark, texts)), "text") == texts | {51: ""}
+
+
+def test_a_verbatim_repeat_of_crowded_phrases_is_found(spark):
     words = prose(1, 50).split()
     phrases = {first: f"{prose(100 + first, 50)} {' '.join(words[first : first + 20])} " * 2 for first in range(31)}
     texts = phrases | {50: " ".join(words), 51: " ".join(words), 60: "la " * 70, 61: "start " + "la " * 55}
-    assert by_id(remove_repeated_passages(documents(spark, texts)), "text") == texts | {51: "", 61: "start  "}
+    result = remove_repeated_passages(documents(spark, texts), PassageRules(crowded_above=2))
+    assert by_id(result, "text") == texts | {51: "", 61: "start  "}
 
 
 def test_a_hot_passage_and_a_very_long_copy(spark, many_tasks):
