@@ -68,7 +68,8 @@ def remove_repeated_strings(
     runs = covered(suffixes, ["part", "crowded", "piece"]).drop("piece")
     spans = corpus.map_noted(runs, functools.partial(_excerpts, depth=min_bytes), _EXCERPTS)
     for _ in range(2):
-        by_part = spans.repartition("part").sortWithinPartitions("part", "doc_id")
+        # Fully ordered, so that a task that is run again settles and passes on the very same suffixes.
+        by_part = spans.repartition("part").sortWithinPartitions("part", *_SPAN.names)
         spans = by_part.mapInArrow(functools.partial(_sort_parts, depth=min_bytes), spans.schema)
     cut = cut_out(corpus, spans, into="kept_bytes").withColumn("kept_bytes", F.expr("ifnull(kept_bytes, X'')"))
     return corpus.restored(cut, ["kept_bytes", *REMOVAL_COLUMNS])
