@@ -113,8 +113,9 @@ def _excerpts(docs: pa.RecordBatch, depth: int) -> Iterator[pa.RecordBatch]:
     rows = np.repeat(np.arange(len(docs)), docs["notes"].value_lengths())
     runs = docs["notes"].flatten()
     starts, ends = runs.field("start").to_numpy(), runs.field("end").to_numpy() + (depth - 1)
-    view = memoryview(data)
-    texts = [view[start:end] for start, end in zip((offsets[rows] + starts).tolist(), (offsets[rows] + ends).tolist())]
+    # Copied as bytes: Arrow never releases a memoryview that it has converted, nor the batch behind it.
+    bounds = zip((offsets[rows] + starts).tolist(), (offsets[rows] + ends).tolist())
+    texts = [data[start:end].tobytes() for start, end in bounds]
     columns = [docs["doc_id"].take(rows), starts, ends, runs.field("part"), runs.field("crowded"), texts]
     yield pa.record_batch(columns, _EXCERPTS)
 
