@@ -64,7 +64,6 @@ class Geocache:
         if town:
             answers = answers.where((F.col("city") == town[0]) & (F.col("uf") == town[1]))
         else:
-            addresses = materialize(addresses)
             answers = keep_matching(answers.fillna("", ["city", "uf"]), addresses, ["city", "uf"])
         resolved = resolve_addresses(addresses, answers, self.source.or_empty("city_boxes"))
         if self.out:

@@ -9,7 +9,6 @@ from firmatlas.operators.ranking import first_rows
 from firmatlas.plans.geocoding.cache import Geocache
 from firmatlas.plans.lists.inputs import list_addresses, user_list
 from firmatlas.plans.stages.enrichment import enrich, enrichment_index, link
-from firmatlas.scratch import materialize
 from firmatlas.sinks.map_documents import write_map_document
 from firmatlas.sources.tables import Tables
 
@@ -78,7 +77,6 @@ def list_to_map(
     source = Tables(spark, tables)
     rows = list_addresses(source, listed, city, uf)
     require_columns(rows, ["nome"])
-    rows = materialize(rows)
     geocache = Geocache(source, out, cache)
     records = enrichment_index(spark, tables, stage=enriched) if enriched else None
     features = list_features(rows, geocache.refresh(rows, max_lookups), records, keep_unlocated)
