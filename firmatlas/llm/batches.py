@@ -22,7 +22,11 @@ def utf8(text: str) -> Column:
 
 
 def with_computed(
-    rows: DataFrame, source: Column, start_task: Callable[[], Callable[[pa.Array], Sequence]], added: pa.Schema
+    rows: DataFrame,
+    source: Column,
+    start_task: Callable[[], Callable[[pa.Array], Sequence]],
+    added: pa.Schema,
+    portion_size: int = PORTION_BYTES,
 ) -> DataFrame:
     """Add columns that are computed from one other, replacing columns of the same names.
 
@@ -33,7 +37,7 @@ def with_computed(
     def over_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = start_task()
         for values in batches:
-            for part in portions(values):
+            for part in portions(values, portion_size):
                 columns = [pa.array(column, field.type) for column, field in zip(compute(values[part]), added)]
                 yield pa.StructArray.from_arrays(columns, fields=list(added))
 

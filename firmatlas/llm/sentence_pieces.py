@@ -8,6 +8,7 @@ the last piece of the prefix before it. A table of these is filled from the left
 The sentencepiece library only reads the model file, and confirms on a probe that the model is of a supported kind.
 """
 
+import itertools
 import math
 import re
 import struct
@@ -20,11 +21,11 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.llm.batches import flat_bytes, utf8, with_computed
+from firmatlas.llm.batches import binary_array, flat_bytes, offsets_of, utf8, with_computed
 from firmatlas.llm.vocabularies import ID_TYPE, WordCache, read_vocabulary
 
 SPACE = "▁"
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_PORTION_BYTES = 2 << 20
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 _CACHED_PAIRS = 500_000
 _PROBE = "  A ﬁne\tcafé,\n１２ \U0001f9ec\x01 <s>  "
@@ -81,8 +82,7 @@ class PieceModel:
         )
         # A piece that merging cannot produce comes out of the library only if it is a user-defined symbol.
         probe = _PROBE + " ".join(scores.keys() - histories.keys())
-        own_ids = np.frombuffer(PieceEncoder(model).encode(probe), ID_TYPE).tolist()
-        if own_ids != library.encode(probe) or not all(map(_WORD.fullmatch, scores)):
+        if PieceEncoder(model).encode([probe])[0].tolist() != library.encode(probe):
             raise unsupported
         return model
 
@@ -96,16 +96,21 @@ class PieceEncoder:
         for number, piece in enumerate(model.pieces):
             self.automaton.add_word(piece, (number, len(piece)))
         self.automaton.make_automaton()
+        # Whether any piece has these two bytes in a row, or the second continues a character.
+        self.may_join = np.zeros((256, 256), bool)
+        self.may_join[:, 0x80:0xC0] = True
+        pairs = {pair for piece in model.pieces for pair in itertools.pairwise(_with_blanks(piece))}
+        self.may_join[tuple(zip(*pairs))] = True
         self.known_pairs: dict[int, bool] = {}
         self.known_words = WordCache(self._encode_word)
 
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a text. No piece spans the start of a word, so words are encoded one by one."""
-        words = _WORD.findall(SPACE + text.replace(" ", SPACE)) if text else ()
-        return b"".join(map(self.known_words.__getitem__, words))
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The texts' ids in a row, and their offsets. Texts fall into words wherever no piece can span the place."""
+        data, offsets = flat_bytes(pa.array([_with_blanks(text and SPACE + text) for text in texts], pa.large_binary()))
+        return self.known_words.encode_texts(data, offsets, ~self.may_join[data[:-1], data[1:]])
 
-    def _encode_word(self, word: str) -> bytes:
-        known_pairs, model = self.known_pairs, self.model
+    def _encode_word(self, spelling: bytes) -> bytes:
+        word, known_pairs, model = spelling.decode().replace(" ", SPACE), self.known_pairs, self.model
         # The last piece of the prefix that ends at each character. It stays None at a character without a piece,
         # and in the spare slot, which index -1 reaches for the empty prefix.
         last_pieces: list[int | None] = [None] * (len(word) + 1)
@@ -164,42 +169,52 @@ def encode_texts(
         encoder = PieceEncoder(PieceModel(**shared.value))
 
         def encode(bodies: pa.Array) -> list[list]:
-            encoded = [begin + encoder.encode(_readable(body)) + end for body in bodies.to_pylist()]
-            return [encoded if packed else [np.frombuffer(ids, "<i4") for ids in encoded]]
+            ids, offsets = encoder.encode(list(map(_readable, bodies.to_pylist())))
+            encoded = [begin + own + end for own in binary_array(ids, offsets).to_pylist()]
+            return [encoded if packed else [np.frombuffer(own, "<i4") for own in encoded]]
 
         return encode
 
     added = pa.schema({"token_ids": pa.binary() if packed else pa.list_(pa.int32())})
-    return with_computed(docs, utf8(text), start_task, added)
+    return with_computed(docs, utf8(text), start_task, added, _PORTION_BYTES)
 
 
 def decode_ids(rows: DataFrame, model: PieceModel, token_ids: str = "token_ids") -> DataFrame:
     """Add the text ``decoded`` from ids in either form of ``encode_texts``, as the sentencepiece library gives it.
 
     Markers give nothing, and each byte that forms no character gives U+FFFD. A null list gives the empty text. An
-    id outside the vocabulary fails the job.
+    id that is null or outside the vocabulary fails the job.
     """
     shared = rows.sparkSession.sparkContext.broadcast((pa.array(model.surfaces, pa.large_binary()), model.opens_word))
 
     def decode(lists: pa.Array) -> list[list[str]]:
         surfaces, opens_word = shared.value
+        ids, bounds = _flat_ids(lists)
+        data, offsets = flat_bytes(surfaces.take(ids))
         texts = []
-        for value in lists:
-            if not value.is_valid:
-                texts.append("")
-                continue
-            is_array = isinstance(value, pa.ListScalar)
-            ids = value.values.drop_null().to_numpy() if is_array else np.frombuffer(value.as_py(), ID_TYPE)
-            data, offsets = flat_bytes(surfaces.take(ids))
+        for first, end in itertools.pairwise(bounds.tolist()):
+            starts = offsets[first : end + 1]
             # Encoding puts a space before the text, which the first piece that gives anything gives back.
-            added_space = len(data) > 0 and opens_word[ids[offsets.searchsorted(0, "right") - 1]]
-            between_markers = np.split(data, offsets[1:][np.diff(offsets) == 0])
-            texts.append("".join(_readable(part.tobytes()) for part in between_markers)[int(added_space) :])
+            leading = first + starts.searchsorted(starts[0], "right") - 1
+            added_space = leading < end and opens_word[ids[leading]]
+            between_markers = itertools.pairwise([starts[0], *starts[1:][starts[1:] == starts[:-1]], starts[-1]])
+            texts.append("".join(_readable(data[a:b].tobytes()) for a, b in between_markers)[int(added_space) :])
         return [texts]
 
     return with_computed(rows, F.col(token_ids), lambda: decode, pa.schema({"decoded": pa.string()}))
 
 
+def _flat_ids(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    if pa.types.is_nested(lists.type):
+        return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    data, offsets = flat_bytes(lists)
+    return data.view(ID_TYPE), offsets // 4
+
+
+def _with_blanks(text: str) -> bytes:
+    return text.replace(SPACE, " ").encode()
+
+
 def _readable(data: bytes) -> str:
     try:
         return data.decode()

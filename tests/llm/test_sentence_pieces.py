@@ -29,7 +29,7 @@ def model():
 @pytest.fixture(scope="module")
 def encode(model):
     encoder = PieceEncoder(model)
-    return lambda text: np.frombuffer(encoder.encode(text), "<u4").tolist()
+    return lambda text: encoder.encode([text])[0].tolist()
 
 
 @settings(max_examples=500, deadline=None, database=None)
