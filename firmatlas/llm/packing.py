@@ -1,8 +1,9 @@
 """Packing documents, in the order of their ids, into training sequences of bounded length.
 
-The documents are divided into shards of consecutive ids. Within a shard, dynamic programming places the cuts between
-sequences so that padding plus the penalties for cutting into documents is least. Shards depend on the data alone, so
-the same documents give the same sequences on any cluster. Texts are shuffled once and tokenized once.
+The documents are divided into shards of consecutive ids. For each stretch of about 2 MB of a shard, dynamic
+programming places the cuts between sequences so that padding plus the penalties for cutting into documents is least.
+Shards and stretches depend on the data alone, so the same documents give the same sequences on any cluster. Texts are
+shuffled once and tokenized once.
 """
 
 import functools
@@ -27,6 +28,7 @@ from firmatlas.llm.vocabularies import read_vocabulary
 # Shards grow so that there are about this many at most, which bounds the list of their first ids.
 _MOST_SHARDS = 1 << 20
 _TASK_BYTES = 64 << 20
+_STRETCH_BYTES = 2 << 20
 _DOCUMENT_OVERHEAD = 32
 _PIECES = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")]
@@ -125,7 +127,7 @@ def cheapest_cuts(places: list[int], penalties: list[int], max_tokens: int) -> l
 def _pack(definition: Broadcast, rules: PackingRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = BytePairEncoder(definition.value)
     next_sequence = 0
-    for shard, doc_ids, bodies in _stretches(batches, 2 * rules.shard_bytes):
+    for shard, doc_ids, bodies in _stretches(batches):
         ids, offsets = encoder.encode(pa.array(bodies, pa.large_binary()))
         ids, doc_starts = np.insert(ids, offsets[1:], rules.separator_id), offsets + np.arange(len(offsets))
         sentence_ends = np.setdiff1d(encoder.sentence_ends(ids), doc_starts, assume_unique=True)
@@ -148,13 +150,13 @@ def _pack(definition: Broadcast, rules: PackingRules, batches: Iterator[pa.Recor
         yield pa.record_batch(pieces, schema=_PIECES)
 
 
-def _stretches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[tuple[int, list[int], list[bytes]]]:
+def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, list[int], list[bytes]]]:
     """The ids and texts of each shard. One that is too large to hold at once comes in several stretches."""
     current, doc_ids, bodies, n_bytes = None, [], [], 0
     for batch in batches:
         for part in portions(batch["body"]):
             for doc in batch[part].to_pylist():
-                if doc_ids and (doc["shard"] != current or n_bytes >= max_bytes):
+                if doc_ids and (doc["shard"] != current or n_bytes >= _STRETCH_BYTES):
                     yield current, doc_ids, bodies
                     doc_ids, bodies, n_bytes = [], [], 0
                 current = doc["shard"]

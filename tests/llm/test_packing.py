@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from firmatlas.llm import packing
 from firmatlas.llm.byte_pairs import BytePairEncoder
 from firmatlas.llm.jobs import PACKING_TOKENIZER, packed_pieces
 from firmatlas.llm.packing import PackingRules, assemble_sequences, cheapest_cuts, pack_documents
@@ -74,7 +75,8 @@ def test_cuts_prefer_ends_of_documents_and_then_of_sentences(spark):
     assert len({row[0] for row in layout}) == 4
 
 
-def test_odd_rows_are_packed_alike_however_they_are_partitioned(spark, library_ids):
+def test_odd_rows_are_packed_alike_however_they_are_partitioned(spark, library_ids, monkeypatch):
+    monkeypatch.setattr(packing, "_STRETCH_BYTES", 16_000)
     texts = {n * 10**15: prose(n, n * 37 % 300, words_per_line=40) for n in range(-40, 60)}
     texts |= {1: None, 2: "", 3: "word " * 3000, 4: prose(1, 40_000), 5: "twice"}
     rows = [*texts.items(), (5, "twice"), (5, "less"), (None, "no id")]
