@@ -5,13 +5,11 @@
 2. An interval join finds the passages whose windows point to the same place of the same earlier document under
    enough hash functions.
 3. Each such passage is verified against that place, by the Jaccard similarity of their real shingles.
-4. The first occurrences may lie in documents that are not similar enough, while a later holder is. So the windows
-   outside the verified stretches are linked to the other earlier holders of their min-hashes, and 2 and 3 repeat.
-
-Step 4 leaves out crowded min-hashes, whose pairs would grow with the square of the corpus. A passage that consists of
-such phrases is instead compared with all others of its kind by its whole wording. Hence a verbatim repeat is never
-missed: at most one document keeps it. A near repeat is missed only if too few of the min-hashes that it shares with
-its source are uncrowded or first occur there.
+4. The first occurrences may lie in documents that are not similar enough, while a later holder is. Unverified
+   passages of familiar phrases are therefore compared by their whole wording: at most one document keeps it.
+5. Passages that still have enough earlier min-hashes outside the cuts are joined to all holders of those, however
+   many, through their rarest shingles, and verified as in 3. The holders take turns in growing groups, and a passage
+   drops out once it has a source, so that a family of similar passages is not compared pair by pair.
 """
 
 import functools
@@ -29,17 +27,20 @@ from pyspark.sql import functions as F
 from firmatlas.llm.batches import true_runs
 from firmatlas.llm.compact_windows import WINDOW_DETAILS, compact_windows
 from firmatlas.llm.corpus import Corpus
+from firmatlas.llm.rare_shingles import probes_and_holders
 from firmatlas.llm.shared_keys import shared_keys
-from firmatlas.llm.spans import REMOVAL_COLUMNS, covered, cut_out, later_copies
-from firmatlas.operators.joins import join_to_one_salted
-from firmatlas.scratch import materialize
+from firmatlas.llm.spans import REMOVAL_COLUMNS, covered, cut_out, later_copies, not_within
+from firmatlas.operators.joins import join_many_to_many, join_to_one_salted
+from firmatlas.scratch import materialize, materialize_and_test
 
 # Sources are fetched in blocks of so many passages. Each block is cut once, however many documents ask for it.
 _BLOCK = 256
 _BLOCKS = pa.schema({"source_id": pa.int64(), "block": pa.int64(), "source_words": pa.binary()})
-_PLACES = dict.fromkeys(["first_word", "end_word", "start", "end"], pa.int32())
+_PLACES = dict.fromkeys(["first_passage", "end_passage", "first_word", "end_word", "start", "end"], pa.int32())
 _SPANS = pa.schema({"doc_id": pa.int64(), **_PLACES, "content": pa.binary()})
 _MIN_HASH = ["first_id", "first_start", "function"]
+# Each group of a shingle's holders is so many times as large as all before it.
+_GROWTH = 32
 
 
 @dataclass(frozen=True)
@@ -47,8 +48,7 @@ class PassageRules:
     """When two passages of ``passage_words`` words count as the same, and how they are searched for.
 
     Their sets of shingles must have a Jaccard similarity of ``min_similarity``. They are compared if they agree in
-    ``min_agreeing`` of ``n_hashes`` min-hashes. A min-hash is crowded if it occurs more than ``crowded_above`` times.
-    Words are separated by ASCII white space; A to Z equal a to z.
+    ``min_agreeing`` of ``n_hashes`` min-hashes. Words are separated by ASCII white space; A to Z equal a to z.
     """
 
     passage_words: int = 50
@@ -56,7 +56,6 @@ class PassageRules:
     min_similarity: float = 0.8
     n_hashes: int = 8
     min_agreeing: int = 3
-    crowded_above: int = 32
 
     def __post_init__(self):
         if not 1 <= self.shingle_words <= self.passage_words < 1 << 15:
@@ -88,13 +87,10 @@ def remove_repeated_passages(
     # A passage with fewer than min_agreeing windows of its own could be missed as the source of its copies.
     borrowed = to_first.where("source_id != doc_id OR shift != 0 OR tied")
     familiar = covered(borrowed, depth=rules.n_hashes - rules.min_agreeing + 1)
-    verify = functools.partial(_verified, rules=rules)
-    notes = _with_sources(corpus, to_first, rules).unionByName(familiar, allowMissingColumns=True)
-    found = materialize(corpus.map_noted(notes, verify, _SPANS))
-
-    to_others = _to_other_holders(windows, found.where("content IS NULL"), rules)
-    found_later = corpus.map_noted(_with_sources(corpus, to_others, rules), verify, _SPANS).drop("content")
-    spans = later_copies(found, ["doc_id"]).unionByName(found_later)
+    notes = _with_sources(corpus, to_first, rules.min_agreeing, rules).unionByName(familiar, allowMissingColumns=True)
+    compared = corpus.map_noted(notes, functools.partial(_verified, rules=rules), _SPANS)
+    found = materialize(later_copies(compared, ["doc_id"]))
+    spans = functools.reduce(DataFrame.unionByName, _from_other_holders(corpus, windows, found, rules), found)
     return corpus.restored(cut_out(corpus, spans), REMOVAL_COLUMNS)
 
 
@@ -119,31 +115,53 @@ def _shared_windows(corpus: Corpus, rules: PassageRules) -> DataFrame:
     )
 
 
-def _to_other_holders(windows: DataFrame, verified: DataFrame, rules: PassageRules) -> DataFrame:
-    """Link the windows whose shingles lie outside the verified spans to their min-hashes' later occurrences."""
-    later = windows.where(f"first_id < doc_id AND n_occurrences BETWEEN 3 AND {rules.crowded_above}")
-    along_the_text = Window.partitionBy("doc_id").orderBy("word")
-    unsettled = (
-        later.unionByName(verified.selectExpr("doc_id", "first_word AS word", "end_word"), allowMissingColumns=True)
-        .withColumn("verified_up_to", F.max("end_word").over(along_the_text))
-        .where("word >= ifnull(verified_up_to, 0)")
+def _from_other_holders(
+    corpus: Corpus, windows: DataFrame, found: DataFrame, rules: PassageRules
+) -> Iterator[DataFrame]:
+    """The spans that are verified beyond those ``found``, for one group of holders after another."""
+    cuts = found.selectExpr("doc_id", "first_word AS start", "end_word AS end")
+    uncut = materialize(not_within(windows.where("first_id < doc_id"), "word", cuts))
+    in_demand = materialize(uncut.select(_MIN_HASH).distinct())
+    held = join_to_one_salted(windows, in_demand, _MIN_HASH, ["doc_id"], "left_semi")
+    asking, offered = (covered(side, depth=rules.min_agreeing) for side in (uncut, held))
+    probes, holders = probes_and_holders(
+        corpus, asking, offered, rules.shingle_words, rules.n_shingles, rules.min_similarity
     )
-    holders = later.selectExpr(*_MIN_HASH, "doc_id AS source_id", "word AS source_word")
-    return unsettled.join(holders, _MIN_HASH).withColumn("shift", F.expr("source_word - word"))
-
-
-def _with_sources(corpus: Corpus, links: DataFrame, rules: PassageRules) -> DataFrame:
-    """The candidates of windows that recur in ``source_id``, ``shift`` words further on, with the ``source_words``."""
-    candidates = materialize(_candidates(links, rules))
+    n_tried = 0
+    while True:
+        settled = found.selectExpr("doc_id", "first_passage AS start", "end_passage AS end")
+        probes, any_left = materialize_and_test(not_within(probes.where(f"n_holders > {n_tried}"), "start", settled))
+        if not any_left:
+            return
+        turns = range(n_tried, max(n_tried, 1) * _GROWTH)
+        notes = _with_sources(corpus, _to_holders(probes, holders, turns), 1, rules)
+        found = materialize(corpus.map_noted(notes, functools.partial(_verified, rules=rules), _SPANS).drop("content"))
+        yield found
+        n_tried = turns.stop
+
+
+def _to_holders(probes: DataFrame, holders: DataFrame, turns: range) -> DataFrame:
+    """Link the probes to the holders whose turn it is. Those of each shingle draw their turns by hash."""
+    wanted = materialize(probes.select("shingle", "n_holders").distinct())
+    turn = F.pmod(F.xxhash64("source_id", "source_word"), "n_holders")
+    held = join_to_one_salted(holders, wanted, ["shingle"], ["source_id"], "inner")
+    due = materialize(held.where(turn.between(turns.start, turns.stop - 1)))
+    links = join_many_to_many(covered(probes, ["word", "shingle", "size"]), due, ["shingle", "size"])
+    return links.withColumn("shift", F.expr("source_word - word"))
+
+
+def _with_sources(corpus: Corpus, links: DataFrame, min_links: int, rules: PassageRules) -> DataFrame:
+    """The candidates of spans that recur in ``source_id``, ``shift`` words further on, with the ``source_words``."""
+    candidates = materialize(_candidates(links, min_links))
     asked = candidates.select(F.col("source_id").alias("doc_id"), "block").distinct()
     blocks = corpus.map_noted(asked, functools.partial(_source_blocks, rules=rules), _BLOCKS)
     with_words = join_to_one_salted(candidates, blocks, ["source_id", "block"], ["doc_id"], "inner")
     return with_words.drop("source_id", "block")
 
 
-def _candidates(links: DataFrame, rules: PassageRules) -> DataFrame:
-    """Runs of passages that agree with one ``block`` of a source, from its word ``skip`` on, in enough hashes."""
-    agreeing = covered(links.where("source_id < doc_id"), ["source_id", "shift"], rules.min_agreeing)
+def _candidates(links: DataFrame, min_links: int) -> DataFrame:
+    """Runs of passages that enough links tie to one ``block`` of a source, from its word ``skip`` on."""
+    agreeing = covered(links.where("source_id < doc_id"), ["source_id", "shift"], min_links)
     blocks = f"explode(sequence(greatest(start + shift, 0) DIV {_BLOCK}, (end + shift - 1) DIV {_BLOCK}))"
     return (
         agreeing.where("end + shift > 0")
@@ -176,12 +194,14 @@ def _verified(docs: pa.RecordBatch, rules: PassageRules) -> Iterator[pa.RecordBa
     for doc in docs.select(["doc_id", "body", "notes"]).to_pylist():
         if found := _word_spans(doc["body"].lower().split(), doc["notes"], rules):
             bounds = [word.span() for word in re.finditer(rb"\S+", doc["body"])]
-            spans += [(doc["doc_id"], a, b, bounds[a][0], bounds[b - 1][1], content) for a, b, content in found]
+            for *passages, first, end, content in found:
+                spans.append((doc["doc_id"], *passages, first, end, bounds[first][0], bounds[end - 1][1], content))
     if spans:
         yield pa.record_batch(list(zip(*spans)), _SPANS)
 
 
-def _word_spans(words: list[bytes], notes: list[dict], rules: PassageRules) -> list[tuple[int, int, bytes | None]]:
+def _word_spans(words: list[bytes], notes: list[dict], rules: PassageRules) -> list[tuple]:
+    """Each span as the bounds of its passages, those of its words, and its content."""
     familiar, verified = np.zeros((2, len(words)), bool)
     spans = []
     for note in notes:
@@ -192,11 +212,12 @@ def _word_spans(words: list[bytes], notes: list[dict], rules: PassageRules) -> l
         source = note["source_words"].split()[note["skip"] :][: end - start + rules.passage_words - 1]
         for passages, common in _similar_runs(words[start : start + len(source)], source, rules):
             verified[start + passages.start : start + passages.stop] = True
-            spans.append((start + common.start, start + common.stop, None))
+            bounds = passages.start, passages.stop, common.start, common.stop
+            spans.append((*(start + bound for bound in bounds), None))
     return spans + _by_wording(words, np.flatnonzero(familiar & ~verified).tolist(), rules.passage_words)
 
 
-def _by_wording(words: list[bytes], firsts: list[int], n_words: int) -> list[tuple[int, int, bytes]]:
+def _by_wording(words: list[bytes], firsts: list[int], n_words: int) -> list[tuple]:
     """These passages with their digests. Equal ones that overlap, as in a run of one word, make one span."""
     spans: dict[bytes, list[list[int]]] = {}
     for first in firsts:
@@ -206,7 +227,7 @@ def _by_wording(words: list[bytes], firsts: list[int], n_words: int) -> list[tup
             equal[-1][1] = first + n_words
         else:
             equal.append([first, first + n_words])
-    return [(first, end, digest) for digest, equal in spans.items() for first, end in equal]
+    return [(first, end - n_words + 1, first, end, digest) for digest, equal in spans.items() for first, end in equal]
 
 
 def _similar_runs(own: list[bytes], source: list[bytes], rules: PassageRules) -> Iterator[tuple[range, range]]:

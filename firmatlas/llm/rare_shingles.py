@@ -1,0 +1,126 @@
+"""Finding the possible sources of passages by their rarest shingles, however common their other phrases are.
+
+A passage that is similar to another lacks only a few of its shingles. So of any few more, the other holds at least
+one, and it is enough to look up the rarest (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006). A passage that
+shares just a line with a million documents has enough shingles of its own, and looks up nothing.
+"""
+
+import functools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from firmatlas.llm.batches import flat_bytes, offsets_of, portions
+from firmatlas.llm.corpus import Corpus
+from firmatlas.llm.hashing import Words
+from firmatlas.operators.joins import join_to_one_salted
+from firmatlas.operators.ranking import keep_first
+from firmatlas.scratch import materialize
+
+_PASSAGES_PER_EXCERPT = 256
+# Keeps rounding from ruling out a similarity that is exactly at the threshold.
+_SLACK = 1e-9
+_EXCERPTS = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "start": pa.int32(),
+        "asks": pa.bool_(),
+        "shingles": pa.list_(pa.int64()),
+        "sizes": pa.list_(pa.int16()),
+    }
+)
+_PROBES = pa.schema(dict.fromkeys("doc_id start word shingle n_holders smallest largest".split(), pa.int64()))
+
+
+def probes_and_holders(
+    corpus: Corpus, asking: DataFrame, offered: DataFrame, shingle_words: int, width: int, min_similarity: float
+) -> tuple[DataFrame, DataFrame]:
+    """Two tables that meet on ``shingle`` and ``size`` wherever a passage is similar to one of an earlier document.
+
+    ``asking`` and ``offered`` are spans of the first words of passages of ``width`` shingles. A probe is a shingle
+    at ``word`` of the asking passage at ``start``, and has ``n_holders``. A holder is its occurrence at
+    ``source_word`` of ``source_id``; of equal excerpts only the earliest is one. The ``size`` is the number of
+    distinct shingles in the source's passage: the larger it is, the more the two must have in common.
+    """
+    stretches = asking.withColumn("asks", F.lit(True)).unionByName(offered.withColumn("asks", F.lit(False)))
+    cut = functools.partial(_excerpts, shingle_words=shingle_words, width=width)
+    excerpts = materialize(corpus.map_noted(materialize(stretches), cut, _EXCERPTS))
+    sources = excerpts.where("NOT asks").withColumn("digest", F.xxhash64("shingles"))
+    holders = (
+        keep_first(sources, ["digest", "shingles"], ["doc_id", "start"])
+        .selectExpr("doc_id", "start", "posexplode(arrays_zip(shingles, sizes))")
+        .selectExpr("col.shingles AS shingle", "col.sizes AS size", "doc_id AS source_id", "start + pos AS source_word")
+    )
+    lists = holders.groupBy("shingle").agg(
+        F.count("*").alias("n_holders"), F.min("source_id").alias("first_id"), F.min("size").alias("smallest")
+    )
+    asked = excerpts.where("asks").selectExpr("doc_id", "start", "posexplode(shingles) AS (place, shingle)")
+    entry = "struct(place, shingle, if(first_id < doc_id, n_holders, 0) AS n_holders, ifnull(smallest, 0) AS smallest)"
+    counted = (
+        join_to_one_salted(asked, lists, ["shingle"], ["doc_id", "start"])
+        .groupBy("doc_id", "start")
+        .agg(F.sort_array(F.collect_list(F.expr(entry))).alias("entries"))
+    )
+    pick = functools.partial(_probes, width=width, min_similarity=min_similarity)
+    probes = counted.mapInArrow(pick, from_arrow_schema(_PROBES)).withColumn("end", F.col("start") + 1)
+    return probes.withColumn("size", F.explode(F.sequence("smallest", "largest"))).drop("smallest", "largest"), holders
+
+
+def rarest_shingles(
+    shingles: np.ndarray, n_holders: np.ndarray, width: int, min_similarity: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles that can be the rarest which a passage of an excerpt has in common with a similar one.
+
+    Returns for each the passage, its own place, and the most distinct shingles that the similar passage can have.
+    """
+    _, firsts, kinds = np.unique(shingles, return_index=True, return_inverse=True)
+    rarity = np.argsort(np.argsort(n_holders[firsts], kind="stable"))[kinds]
+    passages = sliding_window_view(rarity * len(shingles) + np.arange(len(shingles)), width)
+    in_order, places = np.divmod(np.sort(passages), len(shingles))
+    is_new = np.diff(in_order, prepend=-1) > 0
+    ranks = is_new.cumsum(axis=1)
+    sizes = ranks[:, -1:]
+    most_common = sizes - ranks + 1
+    largest = np.minimum(most_common / min_similarity + most_common - sizes + _SLACK, width).astype(np.int64)
+    possible = is_new & (largest >= most_common) & (n_holders[places] > 0)
+    return np.nonzero(possible)[0], places[possible], largest[possible]
+
+
+def _excerpts(docs: pa.RecordBatch, shingle_words: int, width: int) -> Iterator[pa.RecordBatch]:
+    words = Words(*flat_bytes(docs["body"]))
+    shingles = words.shingles(shingle_words).view(np.int64)
+    rows = []
+    for doc_id, origin, notes in zip(docs["doc_id"].to_pylist(), words.firsts.tolist(), docs["notes"].to_pylist()):
+        for note in notes:
+            for start in range(note["start"], note["end"], _PASSAGES_PER_EXCERPT):
+                end = min(start + _PASSAGES_PER_EXCERPT, note["end"]) + width - 1
+                own = shingles[origin + start : origin + end]
+                rows.append((doc_id, start, note["asks"], own, None if note["asks"] else _smallest_sizes(own, width)))
+    yield pa.record_batch(list(zip(*rows)), _EXCERPTS)
+
+
+def _smallest_sizes(shingles: np.ndarray, width: int) -> np.ndarray:
+    """For each shingle, the fewest distinct ones in a passage that holds it."""
+    if len(set(shingles.tolist())) == len(shingles):
+        return np.full(len(shingles), width, np.int16)
+    sizes = 1 + np.count_nonzero(np.diff(np.sort(sliding_window_view(shingles, width))), axis=1)
+    return sliding_window_view(np.pad(sizes, width - 1, constant_values=width), width).min(axis=1).astype(np.int16)
+
+
+def _probes(batches: Iterator[pa.RecordBatch], width: int, min_similarity: float) -> Iterator[pa.RecordBatch]:
+    for excerpts in (batch[part] for batch in batches for part in portions(batch["entries"], 1 << 15)):
+        doc_ids, starts, entries = excerpts.columns
+        _, shingles, n_holders, smallest = (field.to_numpy() for field in entries.flatten().flatten())
+        bounds = offsets_of(entries.value_lengths().to_numpy())
+        found = []
+        for doc_id, start, low, high in zip(doc_ids.to_pylist(), starts.to_pylist(), bounds, bounds[1:]):
+            passages, places, largest = rarest_shingles(shingles[low:high], n_holders[low:high], width, min_similarity)
+            found.append((np.full(len(places), doc_id), start + passages, start + places, low + places, largest))
+        *positions, chosen, largest = map(np.concatenate, zip(*found))
+        columns = [*positions, shingles[chosen], n_holders[chosen], smallest[chosen], largest]
+        yield pa.record_batch(columns, _PROBES).filter(smallest[chosen] <= largest)

@@ -99,8 +99,15 @@ def test_a_verbatim_repeat_of_crowded_phrases_is_found(spark):
     words = prose(1, 50).split()
     phrases = {first: f"{prose(100 + first, 50)} {' '.join(words[first : first + 20])} " * 2 for first in range(31)}
     texts = phrases | {50: " ".join(words), 51: " ".join(words), 60: "la " * 70, 61: "start " + "la " * 55}
-    result = remove_repeated_passages(documents(spark, texts), PassageRules(crowded_above=2))
-    assert by_id(result, "text") == texts | {51: "", 61: "start  "}
+    assert by_id(remove_repeated_passages(documents(spark, texts)), "text") == texts | {51: "", 61: "start  "}
+
+
+def test_near_repeats_of_crowded_phrases_are_found(spark):
+    words = prose(1, 50).split()
+    phrases = {n: f"{prose(100 + n, 34)} {' '.join(words[n % 8 * 5 :][:16])} {prose(900 + n, 4)}" for n in range(480)}
+    filled_in = {number: " ".join([*words[:25], f"name{number}", *words[26:]]) for number in range(500, 800)}
+    result = remove_repeated_passages(documents(spark, phrases | filled_in))
+    assert by_id(result, "text") == phrases | dict.fromkeys(filled_in, "") | {500: filled_in[500]}
 
 
 def test_a_hot_passage_and_a_very_long_copy(spark, many_tasks):
