@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.llm.batches import true_runs
@@ -30,6 +30,7 @@ from firmatlas.llm.corpus import Corpus
 from firmatlas.llm.rare_shingles import probes_and_holders
 from firmatlas.llm.shared_keys import shared_keys
 from firmatlas.llm.spans import REMOVAL_COLUMNS, covered, cut_out, later_copies, not_within
+from firmatlas.llm.window_sweep import agreeing
 from firmatlas.operators.joins import join_many_to_many, join_to_one_salted
 from firmatlas.scratch import materialize, materialize_and_test
 
@@ -86,7 +87,7 @@ def remove_repeated_passages(
     to_first = windows.withColumns({"source_id": F.col("first_id"), "shift": F.expr("first_start - word")})
     # A passage with fewer than min_agreeing windows of its own could be missed as the source of its copies.
     borrowed = to_first.where("source_id != doc_id OR shift != 0 OR tied")
-    familiar = covered(borrowed, depth=rules.n_hashes - rules.min_agreeing + 1)
+    familiar = materialize(agreeing(borrowed, rules.n_hashes - rules.min_agreeing + 1))
     notes = _with_sources(corpus, to_first, rules.min_agreeing, rules).unionByName(familiar, allowMissingColumns=True)
     compared = corpus.map_noted(notes, functools.partial(_verified, rules=rules), _SPANS)
     found = materialize(later_copies(compared, ["doc_id"]))
@@ -123,7 +124,7 @@ def _from_other_holders(
     uncut = materialize(not_within(windows.where("first_id < doc_id"), "word", cuts))
     in_demand = materialize(uncut.select(_MIN_HASH).distinct())
     held = join_to_one_salted(windows, in_demand, _MIN_HASH, ["doc_id"], "left_semi")
-    asking, offered = (covered(side, depth=rules.min_agreeing) for side in (uncut, held))
+    asking, offered = (agreeing(side, rules.min_agreeing) for side in (uncut, held))
     probes, holders = probes_and_holders(
         corpus, asking, offered, rules.shingle_words, rules.n_shingles, rules.min_similarity
     )
@@ -161,10 +162,10 @@ def _with_sources(corpus: Corpus, links: DataFrame, min_links: int, rules: Passa
 
 def _candidates(links: DataFrame, min_links: int) -> DataFrame:
     """Runs of passages that enough links tie to one ``block`` of a source, from its word ``skip`` on."""
-    agreeing = covered(links.where("source_id < doc_id"), ["source_id", "shift"], min_links)
+    runs = agreeing(links.where("source_id < doc_id"), min_links, ["source_id", "shift"])
     blocks = f"explode(sequence(greatest(start + shift, 0) DIV {_BLOCK}, (end + shift - 1) DIV {_BLOCK}))"
     return (
-        agreeing.where("end + shift > 0")
+        runs.where("end + shift > 0")
         .withColumn("block", F.expr(blocks))
         .selectExpr(
             "doc_id",

@@ -1,0 +1,52 @@
+"""The interval join of compact windows: which passages lie in the windows of enough hash functions.
+
+Documents have windows by the hundred. Spark only brings each document's together, and they are swept as arrays,
+which is several times cheaper than sorting their ends for window functions.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from firmatlas.llm.batches import run_starts
+
+
+def agreeing(windows: DataFrame, depth: int, keys: Sequence[str] = ()) -> DataFrame:
+    """For each document and integer key, the maximal spans of passages that lie in at least ``depth`` windows."""
+
+    def over_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_swept(batch, depth) for batch in _whole_documents(batches) if len(batch) >= depth)
+
+    rows = windows.select("doc_id", *keys, "start", "end")
+    return rows.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(over_task, rows.schema)
+
+
+def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unfinished = []
+    for batch in filter(len, batches):
+        if last := run_starts(batch["doc_id"].to_numpy())[-1]:
+            yield pa.concat_batches([*unfinished, batch[:last]])
+            unfinished = []
+        unfinished.append(batch[last:])
+    if unfinished:
+        yield pa.concat_batches(unfinished)
+
+
+def _swept(windows: pa.RecordBatch, depth: int) -> pa.RecordBatch:
+    """Before a group's n-th end, ``depth`` windows are open from its (n + depth - 1)-th start on."""
+    *keys, starts, ends = (column.to_numpy() for column in windows.columns)
+    order = np.lexsort(keys[::-1])
+    opens_group = np.zeros(len(order), bool)
+    for key in keys:
+        opens_group[run_starts(key[order])] = True
+    origins = np.cumsum(opens_group) << 32
+    lows = np.sort(origins + starts[order])[depth - 1 :]
+    highs = np.sort(origins + ends[order])[: len(lows)]
+    filled = np.flatnonzero(lows < highs)
+    gaps = np.ones(len(filled) + 1, bool)
+    gaps[1:-1] = lows[filled[1:]] > highs[filled[:-1]]
+    firsts, lasts = filled[gaps[:-1]], filled[gaps[1:]]
+    bounds = lows[firsts] - origins[firsts], highs[lasts] - origins[firsts]
+    return pa.record_batch([*(key[order[firsts]] for key in keys), *bounds], windows.schema)

@@ -10,6 +10,9 @@ from firmatlas.llm.batches import flat_bytes
 from firmatlas.llm.compact_windows import compact_windows
 from firmatlas.llm.jobs import without_repeated_passages
 from firmatlas.llm.passage_dedup import PassageRules, remove_repeated_passages
+from firmatlas.llm.rare_shingles import rarest_shingles
+from firmatlas.llm.spans import covered
+from firmatlas.llm.window_sweep import agreeing
 from tests.llm.support import assert_own_columns_kept, by_id, documents, prose, with_clashing_columns
 from tests.support import rows_of
 
@@ -43,6 +46,30 @@ def test_windows_give_every_passage_one_min_hash_per_function():
     assert len(windows["key"]) < 4 * 5300 / 15
 
 
+@pytest.mark.parametrize("depth", [1, 3])
+def test_the_array_sweep_equals_the_one_by_window_functions(spark, set_conf, depth):
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    rows = np.random.default_rng(depth).integers([-20, -1, 0, 1], [20, 1, 40, 15], (600, 4)).tolist()
+    windows = spark.createDataFrame(rows, "doc_id long, shift int, start int, length int")
+    windows = windows.selectExpr("*", "start + length AS end")
+    assert rows_of(agreeing(windows, depth, ["shift"])) == rows_of(covered(windows, ["shift"], depth)) != []
+
+
+def test_every_similar_set_holds_one_of_the_rarest_shingles():
+    chance, n_similar = np.random.default_rng(1), 0
+    for _ in range(300):
+        own = chance.integers(0, chance.integers(5, 300), 46)
+        _, places, largest = rarest_shingles(own, own % 7 + 1, width=46, min_similarity=0.8)
+        assert len(places) <= 10
+        by_rarity = sorted(set(own), key=lambda shingle: (shingle % 7, shingle))
+        for n_lost, n_gained in np.ndindex(12, 12):
+            other = {*by_rarity[n_lost:], *range(-n_gained, 0)}
+            if len(other) <= 46 and 5 * len(other & set(own)) >= 4 * len(other | set(own)):
+                n_similar += 1
+                assert other & set(own[places[largest >= len(other)]])
+    assert n_similar > 5000
+
+
 def test_later_documents_lose_the_passage_and_nothing_else(spark):
     passage, short = prose(1, 60), prose(2, 40)
     near = passage.upper().split()
