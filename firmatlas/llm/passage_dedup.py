@@ -17,7 +17,7 @@ import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,8 @@ from firmatlas.llm.rare_shingles import probes_and_holders
 from firmatlas.llm.shared_keys import shared_keys
 from firmatlas.llm.spans import REMOVAL_COLUMNS, covered, cut_out, later_copies, not_within
 from firmatlas.llm.window_sweep import agreeing
-from firmatlas.operators.joins import join_many_to_many, join_to_one_salted
-from firmatlas.scratch import materialize, materialize_and_test
+from firmatlas.operators.joins import join_many_to_many, join_to_one_salted, with_group_totals
+from firmatlas.scratch import materialize, materialize_and_measure, materialize_and_test
 
 # Sources are fetched in blocks of so many passages. Each block is cut once, however many documents ask for it.
 _BLOCK = 256
@@ -40,6 +40,8 @@ _BLOCKS = pa.schema({"source_id": pa.int64(), "block": pa.int64(), "source_words
 _PLACES = dict.fromkeys(["first_passage", "end_passage", "first_word", "end_word", "start", "end"], pa.int32())
 _SPANS = pa.schema({"doc_id": pa.int64(), **_PLACES, "content": pa.binary()})
 _MIN_HASH = ["first_id", "first_start", "function"]
+_WINDOWS_PER_SALT = 128
+_PROBED = ["shingle", "size"]
 # Each group of a shingle's holders is so many times as large as all before it.
 _GROWTH = 32
 
@@ -122,33 +124,53 @@ def _from_other_holders(
     """The spans that are verified beyond those ``found``, for one group of holders after another."""
     cuts = found.selectExpr("doc_id", "first_word AS start", "end_word AS end")
     uncut = materialize(not_within(windows.where("first_id < doc_id"), "word", cuts))
-    in_demand = materialize(uncut.select(_MIN_HASH).distinct())
-    held = join_to_one_salted(windows, in_demand, _MIN_HASH, ["doc_id"], "left_semi")
-    asking, offered = (agreeing(side, rules.min_agreeing) for side in (uncut, held))
+    asking, offered = (agreeing(side, rules.min_agreeing) for side in (uncut, _with_min_hashes_of(windows, uncut)))
     probes, holders = probes_and_holders(
         corpus, asking, offered, rules.shingle_words, rules.n_shingles, rules.min_similarity
     )
-    n_tried = 0
-    while True:
-        settled = found.selectExpr("doc_id", "first_passage AS start", "end_passage AS end")
-        probes, any_left = materialize_and_test(not_within(probes.where(f"n_holders > {n_tried}"), "start", settled))
-        if not any_left:
-            return
-        turns = range(n_tried, max(n_tried, 1) * _GROWTH)
-        notes = _with_sources(corpus, _to_holders(probes, holders, turns), 1, rules)
+    probes, any_left = _unsettled(probes, found)
+    if not any_left:
+        return
+    holders, last_turn = materialize_and_measure(_with_turns(holders, probes), F.max("turn"))
+    if last_turn is None:
+        return
+    involved = probes.select("doc_id").union(holders.select("source_id")).distinct()
+    corpus = replace(corpus, rows=materialize(corpus.rows.drop("others").join(involved, "doc_id", "left_semi")))
+    turns = range(_GROWTH)
+    while any_left:
+        due = holders.where(F.col("turn").between(turns.start, turns.stop - 1))
+        links = join_many_to_many(covered(probes, ["word", *_PROBED]), due, _PROBED)
+        notes = _with_sources(corpus, links.withColumn("shift", F.expr("source_word - word")), 1, rules)
         found = materialize(corpus.map_noted(notes, functools.partial(_verified, rules=rules), _SPANS).drop("content"))
         yield found
-        n_tried = turns.stop
+        if last_turn in turns:
+            return
+        turns = range(turns.stop, turns.stop * _GROWTH)
+        probes, any_left = _unsettled(probes, found)
+
+
+def _with_min_hashes_of(windows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The windows that share a min-hash with a wanted one. Both sides know how common it is, and salt it alike."""
+    n_salts = f"n_occurrences DIV {_WINDOWS_PER_SALT} + 1"
+    key = F.xxhash64(*_MIN_HASH, "salt").alias("key")
+    min_hashes = wanted.select(*_MIN_HASH, "n_occurrences").distinct()
+    keys = min_hashes.withColumn("salt", F.expr(f"explode(sequence(0L, {n_salts} - 1))")).select(key)
+    salted = windows.withColumn("salt", F.expr(f"pmod(xxhash64(doc_id, word), {n_salts})"))
+    return salted.select("doc_id", "start", "end", key).join(keys, "key", "left_semi")
+
+
+def _unsettled(probes: DataFrame, found: DataFrame) -> tuple[DataFrame, bool]:
+    """The probes of the passages for which no source was found, and whether there are any."""
+    settled = found.selectExpr("doc_id", "first_passage AS start", "end_passage AS end")
+    return materialize_and_test(not_within(probes, "start", settled))
 
 
-def _to_holders(probes: DataFrame, holders: DataFrame, turns: range) -> DataFrame:
-    """Link the probes to the holders whose turn it is. Those of each shingle draw their turns by hash."""
-    wanted = materialize(probes.select("shingle", "n_holders").distinct())
-    turn = F.pmod(F.xxhash64("source_id", "source_word"), "n_holders")
-    held = join_to_one_salted(holders, wanted, ["shingle"], ["source_id"], "inner")
-    due = materialize(held.where(turn.between(turns.start, turns.stop - 1)))
-    links = join_many_to_many(covered(probes, ["word", "shingle", "size"]), due, ["shingle", "size"])
-    return links.withColumn("shift", F.expr("source_word - word"))
+def _with_turns(holders: DataFrame, probes: DataFrame) -> DataFrame:
+    """The holders that a later document probes for. The n of one shingle each draw a ``turn`` below n, by hash."""
+    wanted = probes.groupBy(*_PROBED).agg(F.max("doc_id").alias("last_id"))
+    held = join_to_one_salted(holders, wanted, _PROBED, ["source_id"], "inner").where("source_id < last_id")
+    counted = with_group_totals(materialize(held), _PROBED, ["source_id"], F.count("*").alias("n_holders"))
+    return counted.select(*holders.columns, F.pmod(F.xxhash64("source_id", "source_word"), "n_holders").alias("turn"))
 
 
 def _with_sources(corpus: Corpus, links: DataFrame, min_links: int, rules: PassageRules) -> DataFrame:

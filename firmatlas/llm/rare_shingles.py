@@ -25,6 +25,7 @@ from firmatlas.scratch import materialize
 _PASSAGES_PER_EXCERPT = 256
 # Keeps rounding from ruling out a similarity that is exactly at the threshold.
 _SLACK = 1e-9
+_EXCERPT = ["doc_id", "start"]
 _EXCERPTS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -34,7 +35,7 @@ _EXCERPTS = pa.schema(
         "sizes": pa.list_(pa.int16()),
     }
 )
-_PROBES = pa.schema(dict.fromkeys("doc_id start word shingle n_holders smallest largest".split(), pa.int64()))
+_PROBES = pa.schema(dict.fromkeys("doc_id start word shingle smallest largest".split(), pa.int64()))
 
 
 def probes_and_holders(
@@ -42,33 +43,35 @@ def probes_and_holders(
 ) -> tuple[DataFrame, DataFrame]:
     """Two tables that meet on ``shingle`` and ``size`` wherever a passage is similar to one of an earlier document.
 
-    ``asking`` and ``offered`` are spans of the first words of passages of ``width`` shingles. A probe is a shingle
-    at ``word`` of the asking passage at ``start``, and has ``n_holders``. A holder is its occurrence at
-    ``source_word`` of ``source_id``; of equal excerpts only the earliest is one. The ``size`` is the number of
-    distinct shingles in the source's passage: the larger it is, the more the two must have in common.
+    ``offered`` are spans of the first words of passages of ``width`` shingles, and ``asking`` are some of those,
+    no verbatim repeats. A probe is a shingle at ``word`` of the asking passage at ``start``. A holder is its
+    occurrence at ``source_word`` of ``source_id``; of equal excerpts only the earliest is one. The ``size`` is the
+    number of distinct shingles in the source's passage: the larger it is, the more the two must have in common.
     """
     stretches = asking.withColumn("asks", F.lit(True)).unionByName(offered.withColumn("asks", F.lit(False)))
     cut = functools.partial(_excerpts, shingle_words=shingle_words, width=width)
     excerpts = materialize(corpus.map_noted(materialize(stretches), cut, _EXCERPTS))
     sources = excerpts.where("NOT asks").withColumn("digest", F.xxhash64("shingles"))
     holders = (
-        keep_first(sources, ["digest", "shingles"], ["doc_id", "start"])
+        keep_first(sources, ["digest", "shingles"], _EXCERPT)
         .selectExpr("doc_id", "start", "posexplode(arrays_zip(shingles, sizes))")
         .selectExpr("col.shingles AS shingle", "col.sizes AS size", "doc_id AS source_id", "start + pos AS source_word")
     )
     lists = holders.groupBy("shingle").agg(
         F.count("*").alias("n_holders"), F.min("source_id").alias("first_id"), F.min("size").alias("smallest")
     )
-    asked = excerpts.where("asks").selectExpr("doc_id", "start", "posexplode(shingles) AS (place, shingle)")
-    entry = "struct(place, shingle, if(first_id < doc_id, n_holders, 0) AS n_holders, ifnull(smallest, 0) AS smallest)"
-    counted = (
-        join_to_one_salted(asked, lists, ["shingle"], ["doc_id", "start"])
-        .groupBy("doc_id", "start")
-        .agg(F.sort_array(F.collect_list(F.expr(entry))).alias("entries"))
+    askers = excerpts.where("asks").select(*_EXCERPT, "shingles")
+    asked = askers.selectExpr(*_EXCERPT, "posexplode(shingles) AS (place, shingle)")
+    held_earlier = (
+        join_to_one_salted(asked, lists.where("n_holders > 1"), ["shingle"], _EXCERPT, "inner")
+        .where("first_id < doc_id")
+        .groupBy(*_EXCERPT)
+        .agg(F.collect_list(F.struct("place", "n_holders", "smallest")).alias("entries"))
     )
     pick = functools.partial(_probes, width=width, min_similarity=min_similarity)
-    probes = counted.mapInArrow(pick, from_arrow_schema(_PROBES)).withColumn("end", F.col("start") + 1)
-    return probes.withColumn("size", F.explode(F.sequence("smallest", "largest"))).drop("smallest", "largest"), holders
+    probes = askers.join(held_earlier, _EXCERPT).mapInArrow(pick, from_arrow_schema(_PROBES))
+    sizes = "explode(sequence(smallest, largest)) AS size"
+    return probes.selectExpr("doc_id", "start", "start + 1 AS end", "word", "shingle", sizes), holders
 
 
 def rarest_shingles(
@@ -113,14 +116,17 @@ def _smallest_sizes(shingles: np.ndarray, width: int) -> np.ndarray:
 
 
 def _probes(batches: Iterator[pa.RecordBatch], width: int, min_similarity: float) -> Iterator[pa.RecordBatch]:
-    for excerpts in (batch[part] for batch in batches for part in portions(batch["entries"], 1 << 15)):
-        doc_ids, starts, entries = excerpts.columns
-        _, shingles, n_holders, smallest = (field.to_numpy() for field in entries.flatten().flatten())
-        bounds = offsets_of(entries.value_lengths().to_numpy())
+    for excerpts in (batch[part] for batch in batches for part in portions(batch["shingles"], 1 << 15)):
+        doc_ids, starts, texts, entries = excerpts.columns
+        shingles, bounds = texts.flatten().to_numpy(), offsets_of(texts.value_lengths().to_numpy())
+        held, *figures = (field.to_numpy() for field in entries.flatten().flatten())
+        held = held + np.repeat(bounds[:-1], entries.value_lengths().to_numpy())
+        n_holders, smallest = np.zeros((2, len(shingles)), np.int64)
+        n_holders[held], smallest[held] = figures
         found = []
         for doc_id, start, low, high in zip(doc_ids.to_pylist(), starts.to_pylist(), bounds, bounds[1:]):
             passages, places, largest = rarest_shingles(shingles[low:high], n_holders[low:high], width, min_similarity)
             found.append((np.full(len(places), doc_id), start + passages, start + places, low + places, largest))
         *positions, chosen, largest = map(np.concatenate, zip(*found))
-        columns = [*positions, shingles[chosen], n_holders[chosen], smallest[chosen], largest]
+        columns = [*positions, shingles[chosen], smallest[chosen], largest]
         yield pa.record_batch(columns, _PROBES).filter(smallest[chosen] <= largest)
