@@ -14,8 +14,7 @@
 
 import functools
 import hashlib
-import re
-from collections import Counter
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -39,6 +38,7 @@ _BLOCK = 256
 _BLOCKS = pa.schema({"source_id": pa.int64(), "block": pa.int64(), "source_words": pa.binary()})
 _PLACES = dict.fromkeys(["first_passage", "end_passage", "first_word", "end_word", "start", "end"], pa.int32())
 _SPANS = pa.schema({"doc_id": pa.int64(), **_PLACES, "content": pa.binary()})
+_IN_WORD = bytes(not bytes([value]).isspace() for value in range(256))
 _MIN_HASH = ["first_id", "first_start", "function"]
 _WINDOWS_PER_SALT = 128
 _PROBED = ["shingle", "size"]
@@ -216,9 +216,10 @@ def _verified(docs: pa.RecordBatch, rules: PassageRules) -> Iterator[pa.RecordBa
     spans = []
     for doc in docs.select(["doc_id", "body", "notes"]).to_pylist():
         if found := _word_spans(doc["body"].lower().split(), doc["notes"], rules):
-            bounds = [word.span() for word in re.finditer(rb"\S+", doc["body"])]
+            in_word = np.frombuffer(doc["body"].translate(_IN_WORD), bool)
+            starts, ends = (bounds.tolist() for bounds in true_runs(in_word))
             for *passages, first, end, content in found:
-                spans.append((doc["doc_id"], *passages, first, end, bounds[first][0], bounds[end - 1][1], content))
+                spans.append((doc["doc_id"], *passages, first, end, starts[first], ends[end - 1], content))
     if spans:
         yield pa.record_batch(list(zip(*spans)), _SPANS)
 
@@ -263,31 +264,30 @@ def _similar_runs(own: list[bytes], source: list[bytes], rules: PassageRules) ->
     if own == source:
         yield range(len(own) - rules.passage_words + 1), range(len(own))
         return
-    numbers: dict[tuple, int] = {}
-    ours, theirs = (
-        [numbers.setdefault(shingle, len(numbers)) for shingle in zip(*(side[k:] for k in range(rules.shingle_words)))]
-        for side in (own, source)
-    )
-    similar = np.fromiter(_sliding_jaccard(ours, theirs, rules.n_shingles), float) >= rules.min_similarity
+    shingles = itertools.chain(*(zip(*(side[k:] for k in range(rules.shingle_words))) for side in (own, source)))
+    numbered = np.fromiter(map({}.setdefault, shingles, itertools.count()), np.int64).reshape(2, -1)
+    similar = _sliding_jaccard(numbered, rules.n_shingles) >= rules.min_similarity
+    ours, theirs = numbered.tolist()
     for start, end in zip(*(bounds.tolist() for bounds in true_runs(similar))):
         in_source = set(theirs[start : end + rules.n_shingles - 1])
         common = [place for place in range(start, end + rules.n_shingles - 1) if ours[place] in in_source]
         yield range(start, end), range(common[0], common[-1] + rules.shingle_words)
 
 
-def _sliding_jaccard(ours: list[int], theirs: list[int], width: int) -> Iterator[float]:
-    """The similarity of the sets in two windows that slide side by side."""
-    left, right = Counter(ours[:width]), Counter(theirs[:width])
-    n_both, n_either = len(left.keys() & right.keys()), len(left.keys() | right.keys())
-    yield n_both / n_either
-    for gone in range(len(ours) - width):
-        for items, here, there in ((ours, left, right), (theirs, right, left)):
-            for item, change in ((items[gone], -1), (items[gone + width], 1)):
-                before = here.get(item, 0)
-                here[item] = before + change
-                if before == 0 or before + change == 0:
-                    if there.get(item):
-                        n_both += change
-                    else:
-                        n_either += change
-        yield n_both / n_either
+def _sliding_jaccard(sides: np.ndarray, width: int) -> np.ndarray:
+    """The similarity of the sets in two windows that slide side by side over two rows of numbers."""
+    length = sides.shape[1]
+    stride = length + width
+    ours, theirs = sides * stride + np.arange(length)
+
+    def n_distinct(occurrences: np.ndarray) -> np.ndarray:
+        """A number counts from its place on, until it leaves the window or occurs again."""
+        occurrences = np.sort(occurrences)
+        places = occurrences % stride
+        ends = places + width
+        ends[:-1] = places[:-1] + np.minimum(occurrences[1:] - occurrences[:-1], width)
+        changes = np.bincount(places, minlength=stride) - np.bincount(ends, minlength=stride)
+        return changes.cumsum()[width - 1 : length]
+
+    n_either = n_distinct(np.concatenate([ours, theirs]))
+    return (n_distinct(ours) + n_distinct(theirs) - n_either) / n_either
