@@ -31,7 +31,7 @@ from firmatlas.llm.shared_keys import shared_keys
 from firmatlas.llm.spans import REMOVAL_COLUMNS, covered, cut_out, later_copies, not_within
 from firmatlas.llm.window_sweep import agreeing
 from firmatlas.operators.joins import join_many_to_many, join_to_one_salted, with_group_totals
-from firmatlas.scratch import materialize, materialize_and_measure, materialize_and_test
+from firmatlas.scratch import materialize, materialize_and_measure, materialize_and_test, materialize_and_tidy
 
 # Sources are fetched in blocks of so many passages. Each block is cut once, however many documents ask for it.
 _BLOCK = 256
@@ -92,7 +92,8 @@ def remove_repeated_passages(
     familiar = materialize(agreeing(borrowed, rules.n_hashes - rules.min_agreeing + 1))
     notes = _with_sources(corpus, to_first, rules.min_agreeing, rules).unionByName(familiar, allowMissingColumns=True)
     compared = corpus.map_noted(notes, functools.partial(_verified, rules=rules), _SPANS)
-    found = materialize(later_copies(compared, ["doc_id"]))
+    # Storing the spans frees the shuffled texts before the digests are shuffled.
+    found = materialize_and_tidy(lambda: later_copies(materialize(compared), ["doc_id"]))
     spans = functools.reduce(DataFrame.unionByName, _from_other_holders(corpus, windows, found, rules), found)
     return corpus.restored(cut_out(corpus, spans), REMOVAL_COLUMNS)
 

@@ -63,7 +63,7 @@ def probes_and_holders(
     askers = excerpts.where("asks").select(*_EXCERPT, "shingles")
     asked = askers.selectExpr(*_EXCERPT, "posexplode(shingles) AS (place, shingle)")
     held_earlier = (
-        join_to_one_salted(asked, lists.where("n_holders > 1"), ["shingle"], _EXCERPT, "inner")
+        join_to_one_salted(asked, materialize(lists.where("n_holders > 1")), ["shingle"], _EXCERPT, "inner")
         .where("first_id < doc_id")
         .groupBy(*_EXCERPT)
         .agg(F.collect_list(F.struct("place", "n_holders", "smallest")).alias("entries"))
