@@ -3,20 +3,26 @@
 Prose compresses to a ratio that depends mostly on its length. Far below lie repeated words and templates; far above,
 encoded blobs, keys and random characters. Chunks are judged as well as the whole, since a text that is half one kind
 of junk and half the other has the ratio of prose.
+
+Limits that suit any prose are too wide for text that is strewn with symbols. The floors are therefore raised to the
+corpus at hand: for each length, and for the chunks, to a few robust standard deviations below the median ratio. The
+ceilings stay, since a text that compresses a little worse than most is prose in a rarer language, not junk.
 """
 
 import functools
 import math
-from collections import Counter
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.llm.batches import utf8, with_computed
+from firmatlas.llm.batches import flat_bytes, utf8, with_computed
+from firmatlas.llm.hashing import Words
 
 SYMBOLS = b"#*$%&|<>"
 _LEVEL = 3
@@ -27,6 +33,19 @@ _MEASURES = pa.schema(
     [(name, pa.int64()) for name in _COUNTS]
     + [("compression_ratio", pa.float64()), ("odd_chunk_share", pa.float64()), ("band_verdict", pa.string())]
 )
+_RATIOS = pa.schema(
+    [(name, pa.int64()) for name in [*_COUNTS, "n_bytes", "min_hash", "digest"]]
+    + [("whole", pa.float64()), ("chunks", pa.list_(pa.float64()))]
+)
+# Long enough that unrelated texts share no shingle by chance.
+_SHINGLE_WORDS = 13
+_CLASSES_PER_DOUBLING = 2
+_CHUNK_CLASS = -1
+_RATIO_STEPS = 1000
+# A text's weight is shared among its chunks. It is an integer, so that sums don't depend on their order.
+_TEXT_WEIGHT = 1 << 24
+# The median distance of a normal distribution's values from its centre, in standard deviations.
+_MEDIAN_DISTANCE = 0.6745
 
 
 @dataclass(frozen=True)
@@ -35,7 +54,8 @@ class QualityRules:
 
     Each of the ``bands`` is a length in bytes with the lowest and the highest ratio of compressed to plain size
     allowed there; in between, limits follow the logarithm of the length. At most ``max_odd_chunk_share`` of a text's
-    chunks may lie outside the band of their length. The defaults suit alphabetic scripts.
+    chunks may lie outside the band of their length or below the ``chunk_floor``. The defaults suit alphabetic
+    scripts, and reject only extremes until they are ``fitted_to`` a corpus.
     """
 
     bands: tuple[tuple[int, float, float], ...] = (
@@ -51,15 +71,45 @@ class QualityRules:
     max_odd_chunk_share: float = 0.4
     min_words: int = 50
     max_repeat_percent: int = 50
+    chunk_floor: float = 0.0
 
     def band(self, n_bytes: int) -> tuple[float, float]:
         lengths, lows, highs = zip(*self.bands)
         place, places = math.log(max(n_bytes, 1)), np.log(lengths)
         return np.interp(place, places, lows), np.interp(place, places, highs)
 
+    def fitted_to(
+        self, docs: DataFrame, text: str = "text", max_deviations: float = 4.0, min_texts: int = 50
+    ) -> "QualityRules":
+        """These rules with their floors raised to suit the ratios of all texts that pass the base rules.
+
+        A floor lies ``max_deviations`` robust standard deviations below the median. Texts that share a min-hash, as
+        copies and most near copies do, count once. Lengths with fewer than ``min_texts`` texts take their floors
+        from their neighbours; if no length has so many, the bands stay.
+
+        Most texts of each length must be prose. A script that compresses better than the rest is best fitted apart.
+        """
+        histograms = _histograms(docs, self, text)
+        floors = {key: _floor(*cells, max_deviations) for key, cells in histograms if round(sum(cells[1])) >= min_texts}
+        chunk_floor = max(floors.pop(_CHUNK_CLASS, 0.0), self.chunk_floor)
+        by_length = {round(2 ** (key / _CLASSES_PER_DOUBLING)): floor for key, floor in floors.items()}
+        return replace(self, bands=self._raised(by_length) if by_length else self.bands, chunk_floor=chunk_floor)
+
+    def _raised(self, floors: dict[int, float]) -> tuple[tuple[int, float, float], ...]:
+        """The bands with these floors, by ascending length. Beyond the last, they fall as the rules' own do."""
+        longest, bands = max(floors), []
+        for n_bytes in sorted({*floors, *(length for length, _, _ in self.bands)}):
+            low, high = self.band(n_bytes)
+            fall = max(self.band(longest)[0] - low, 0.0) if n_bytes > longest else 0.0
+            floor = np.interp(math.log(n_bytes), np.log(list(floors)), list(floors.values())) - fall
+            bands.append((n_bytes, float(floor if low < floor < high else low), float(high)))
+        return tuple(bands)
+
+
+def with_quality_verdicts(docs: DataFrame, rules: QualityRules | None = None, text: str = "text") -> DataFrame:
+    """Add each text's measures and whether it is ``kept``. Rows are judged one by one, and no text is shuffled.
 
-def with_quality_verdicts(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text") -> DataFrame:
-    """Add each text's measures and whether it is ``kept``. Rows are judged one by one, and nothing is shuffled.
+    Given ``rules`` apply as they are. Without any, a first pass fits the default rules to the documents.
 
     * ``n_words``, the ``word_chars`` in them, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier
       one) and ``n_repeat_words`` (words in runs of three that occur twice or more).
@@ -69,32 +119,87 @@ def with_quality_verdicts(docs: DataFrame, rules: QualityRules = QualityRules(),
     A text is kept if the base rules don't fail and the verdict is ok. Null and empty texts have all counts 0 and the
     ratio 1, and fail for their few words.
     """
+    rules = rules or QualityRules().fitted_to(docs, text)
 
     def start_task():
         compressor = zstandard.ZstdCompressor(level=_LEVEL, write_content_size=False)
         judge = functools.partial(_compression, compressor=compressor, rules=rules)
         return lambda bodies: list(zip(*(_counts(body) + judge(body) for body in bodies.to_pylist())))
 
-    repeats_itself = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     return (
         with_computed(docs, utf8(text), start_task, _MEASURES)
         .drop("base_failed", "kept")
-        .withColumn("base_failed", (F.col("n_words") < rules.min_words) | repeats_itself)
+        .withColumn("base_failed", _fails_base_rules(rules))
         .withColumn("kept", F.expr("NOT base_failed AND band_verdict = 'ok'"))
     )
 
 
-def _compression(body: bytes, compressor: zstandard.ZstdCompressor, rules: QualityRules) -> tuple[float, float, str]:
+def _fails_base_rules(rules: QualityRules) -> Column:
+    repeats_itself = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    return (F.col("n_words") < rules.min_words) | repeats_itself
+
+
+def _histograms(docs: DataFrame, rules: QualityRules, text: str) -> list[tuple[int, np.ndarray]]:
+    """For each class in order, its rounded ratios and how many texts have them. Their size is bounded."""
+
+    def start_task():
+        compressor = zstandard.ZstdCompressor(level=_LEVEL, write_content_size=False)
+        return functools.partial(_keyed_ratios, compressor=compressor, chunk_bytes=rules.chunk_bytes)
+
+    weighted = f"""inline(array_append(
+        transform(chunks, ratio -> struct({_CHUNK_CLASS} AS class, ratio, {_TEXT_WEIGHT} DIV size(chunks) AS weight)),
+        struct(class, whole AS ratio, {_TEXT_WEIGHT}L AS weight)))"""
+    cells = (
+        with_computed(docs.select(utf8(text).alias("body")), F.col("body"), start_task, _RATIOS)
+        .where(~_fails_base_rules(rules) & (F.col("n_bytes") > 0))
+        .groupBy(F.expr(f"int(round(log2(n_bytes) * {_CLASSES_PER_DOUBLING})) AS class"), "min_hash")
+        .agg(F.min(F.struct("digest", "whole", "chunks")).alias("one"))
+        .select("class", "one.*")
+        .selectExpr(weighted)
+        .groupBy("class", F.expr(f"int(round(ratio * {_RATIO_STEPS})) AS step"))
+        .sum("weight")
+    )
+    histograms = defaultdict(list)
+    for length_class, step, weight in sorted(cells.collect()):
+        histograms[length_class].append((step / _RATIO_STEPS, weight / _TEXT_WEIGHT))
+    return [(length_class, np.transpose(histogram)) for length_class, histogram in histograms.items()]
+
+
+def _floor(ratios: np.ndarray, counts: np.ndarray, max_deviations: float) -> float:
+    """The standard deviation is estimated from the median distance to the median, which junk hardly moves."""
+    median = functools.partial(np.quantile, q=0.5, weights=counts, method="inverted_cdf")
+    centre = median(ratios)
+    distance = max(median(abs(ratios - centre)), 1 / _RATIO_STEPS)
+    return float(centre - max_deviations * distance / _MEDIAN_DISTANCE)
+
+
+def _keyed_ratios(bodies: pa.Array, compressor: zstandard.ZstdCompressor, chunk_bytes: int) -> list[tuple]:
+    words = Words(*flat_bytes(bodies))
+    shingles = words.shingles(_SHINGLE_WORDS).view(np.int64)
+    rows = []
+    for body, first, end in zip(bodies.to_pylist(), words.firsts.tolist(), words.firsts[1:].tolist()):
+        digest = xxhash.xxh3_64_intdigest(body) >> 1
+        min_hash = int(shingles[first : max(first, end - _SHINGLE_WORDS + 1)].min(initial=digest))
+        rows.append((*_counts(body), len(body), min_hash, digest, *_ratios(body, compressor, chunk_bytes)))
+    return list(zip(*rows))
+
+
+def _ratios(body: bytes, compressor: zstandard.ZstdCompressor, size: int) -> tuple[float, list[float]]:
+    """The ratio of the whole text, and those of its chunks if it is longer than one."""
+
     def ratio(data: bytes) -> float:
         return (len(compressor.compress(data)) - _FRAME_BYTES) / len(data) if data else 1.0
 
-    odd_share, size = 0.0, rules.chunk_bytes
-    if len(body) > size:
-        # The last chunk ends with the text, so that all have the same length.
-        starts = [*range(0, len(body) - size, size), len(body) - size]
-        low, high = rules.band(size)
-        odd_share = sum(not low <= ratio(body[start : start + size]) <= high for start in starts) / len(starts)
-    whole, (low, high) = ratio(body), rules.band(len(body))
+    # The last chunk ends with the text, so that all have the same length.
+    starts = [*range(0, len(body) - size, size), len(body) - size] if len(body) > size else []
+    return ratio(body), [ratio(body[start : start + size]) for start in starts]
+
+
+def _compression(body: bytes, compressor: zstandard.ZstdCompressor, rules: QualityRules) -> tuple[float, float, str]:
+    whole, chunks = _ratios(body, compressor, rules.chunk_bytes)
+    low, high = rules.band(rules.chunk_bytes)
+    odd_share = sum(not max(low, rules.chunk_floor) <= ratio <= high for ratio in chunks) / max(len(chunks), 1)
+    low, high = rules.band(len(body))
     if not low <= whole <= high:
         return whole, odd_share, "repetitive" if whole < low else "incompressible"
     return whole, odd_share, "patchy" if odd_share > rules.max_odd_chunk_share else "ok"

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 
 from firmatlas.llm.compression_bands import QualityRules, with_quality_verdicts
 from firmatlas.llm.jobs import quality_verdicts
-from tests.llm.support import assert_own_columns_kept, documents, prose, with_clashing_columns
+from tests.llm.support import assert_own_columns_kept, by_id, documents, prose, with_clashing_columns
 from tests.support import rows_of
 
 COUNTS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -59,6 +59,16 @@ def test_limits_depend_on_the_length():
     assert [round(limit, 6) for limit in rules.band(1000)] == [0.375, 0.75]
 
 
+def test_bands_follow_the_corpus_and_not_its_copies(spark):
+    clean = {number: prose(number, 700 + number) for number in range(200)} | {200: prose(200, 60)}
+    clean[201] = prose(201, 400_000)
+    # Near copies of one text with symbols after every word, made up for the test. They outnumber the clean texts.
+    strewn = prose(300, 520).replace(" ", "### ")
+    junk = {number: f"{strewn} {number}" for number in range(300, 700)}
+    kept = by_id(with_quality_verdicts(documents(spark, clean | junk)), "kept")
+    assert kept == dict.fromkeys(clean, True) | dict.fromkeys(junk, False)
+
+
 def test_an_empty_table(spark):
     assert with_quality_verdicts(documents(spark, [])).collect() == []
 
@@ -69,3 +79,10 @@ def test_the_sample_documents(spark, sample_tables):
     assert rows_of(verdicts, *COUNTS) == sorted((key, *counts(text)) for key, text in zip(docs["doc_id"], docs["text"]))
     clean = verdicts.join(spark.read.parquet(f"{sample_tables}/labels.parquet").where("quality = 1"), "doc_id")
     assert clean.where("NOT base_failed AND NOT kept").count() == 0
+
+
+def test_long_junk_of_the_sample_documents_is_rejected(spark, sample_tables):
+    docs = spark.read.parquet(f"{sample_tables}/documents.parquet").where("octet_length(text) >= 4096")
+    labels = spark.read.parquet(f"{sample_tables}/labels.parquet")
+    judged = quality_verdicts(spark, sample_tables).where("NOT base_failed").join(docs, "doc_id").join(labels, "doc_id")
+    assert set(rows_of(judged, "quality", "kept")) == {(0, False), (1, True)}
