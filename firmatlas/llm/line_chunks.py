@@ -1,8 +1,8 @@
 """Removing blocks of lines that repeat anywhere in a corpus, such as footers, menus and copied paragraphs.
 
-A rolling hash runs over the hashes of a text's lines, and a chunk ends where it is lower than at the lines before
-and after. A boundary thus depends on nothing but the lines around it: text that is inserted or removed elsewhere
-moves no other boundary. Two such minima never touch, so every chunk has at least two lines, and three on average.
+A window of two lines rolls over each text, and every place of it is a chunk. Chunks overlap, so a repeated block is
+covered by its own chunks from its first line to its last, whatever stands around it. Boundaries that divide a text
+only once would meet the ends of a block just by chance.
 """
 
 import functools
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from firmatlas.llm.batches import offsets_of, with_computed
 from firmatlas.llm.corpus import Corpus
-from firmatlas.llm.hashing import PrefixHashes, mixed
 from firmatlas.llm.spans import REMOVAL_COLUMNS, cut_out, later_copies
 from firmatlas.operators.joins import join_to_one_salted
 from firmatlas.scratch import materialize
@@ -28,12 +27,13 @@ _CONTENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int3
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Cut from the texts every chunk of lines but its first occurrence, by id and then by position.
 
-    ``window`` is the number of lines in the rolling hash. Only digests of all chunks are shuffled; those whose
-    digest repeats are then compared byte for byte. A chunk is removed with the line feed that ends it. Adds the
-    ``removed_spans``, in bytes of the input, and their bytes as ``n_removed``.
+    ``window`` is the number of lines in a chunk: every repeated block of at least so many lines is cut whole. Only
+    digests of all chunks are shuffled; those whose digest repeats are then compared byte for byte. A chunk is removed
+    with the line feed and blank lines that end it. Adds the ``removed_spans``, in bytes of the input, and their bytes
+    as ``n_removed``. A first occurrence loses the lines that it shares with a cut chunk; those stand earlier too.
 
-    Null texts, empty ones and those with one line are unchanged. Rows without an id pass through and are compared
-    with no others. Rows that share an id come back as one, that with the greatest text.
+    Null texts, empty ones and those shorter than a chunk are unchanged. Rows without an id pass through and are
+    compared with no others. Rows that share an id come back as one, that with the greatest text.
     """
     if window < 1:
         raise ValueError("The window must hold at least one line.")
@@ -47,22 +47,17 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, doc_id: str = "doc_
 
 
 def chunk_bounds(body: bytes, window: int = 2) -> list[tuple[int, int]]:
-    """The byte spans of a text's chunks. Blank lines don't count, and go with the line before them."""
+    """The byte spans of a text's overlapping chunks. Blank lines don't count, and go with the line before them."""
     lines = body.split(b"\n")
     filled = [number for number, line in enumerate(lines) if line.strip()]
-    if len(filled) < 2:
-        return []
-    hashes = [0] * (window - 1) + [xxhash.xxh3_64_intdigest(lines[number]) for number in filled]
-    rolling = mixed(PrefixHashes(np.array(hashes, np.uint64)).sliding(window))
-    lasts = np.flatnonzero((rolling[1:-2] < rolling[:-3]) & (rolling[1:-2] <= rolling[2:-1])) + 1
-    line_starts = offsets_of([len(line) + 1 for line in lines])[filled]
-    starts = [int(line_starts[0]), *line_starts[lasts + 1].tolist()]
-    return list(zip(starts, [*starts[1:], len(body)]))
+    bounds = [*offsets_of([len(line) + 1 for line in lines])[filled].tolist(), len(body)]
+    return list(zip(bounds, bounds[window:]))
 
 
 def _content(body: bytes, start: int, end: int) -> bytes:
-    """A chunk without its final line feeds, which it lacks anyway at the end of a text."""
-    return body[start:end].rstrip(b"\n")
+    """A chunk without the line feed and blank lines after it, which it lacks anyway at the end of a text."""
+    line_feed = body.find(b"\n", start + len(body[start:end].rstrip()), end)
+    return body[start : end if line_feed < 0 else line_feed]
 
 
 def _digest(content: bytes) -> int:

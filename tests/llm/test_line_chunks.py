@@ -1,4 +1,5 @@
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,20 +16,23 @@ def chunks(text: str) -> list[bytes]:
 
 
 def brute_force(texts: dict[int, str | None]) -> dict[int, str | None]:
+    """Cut every run of two to five lines that occurred before. A longer run consists of such runs."""
     seen, results = set(), dict(texts)
-    for doc_id in sorted(doc_id for doc_id, text in texts.items() if text and chunks(text)):
-        body = texts[doc_id].encode()
-        kept = body[: chunk_bounds(body)[0][0]]
-        for chunk in chunks(texts[doc_id]):
-            kept += b"" if chunk.rstrip(b"\n") in seen else chunk
-            seen.add(chunk.rstrip(b"\n"))
-        results[doc_id] = kept.decode()
+    for doc_id in sorted(doc_id for doc_id, text in texts.items() if text):
+        lead, *parts = re.split(rb"(?m)^(.*\S.*)$", texts[doc_id].encode())
+        cut = set()
+        for first in range(0, len(parts), 2):
+            for end in range(first + 4, min(first + 10, len(parts)) + 1, 2):
+                if (run := b"".join(parts[first : end - 1])) in seen:
+                    cut.update(range(first, end))
+                seen.add(run)
+        results[doc_id] = b"".join([lead, *(part for place, part in enumerate(parts) if place not in cut)]).decode()
     return results
 
 
-def test_chunks_tile_the_text_and_have_several_lines():
+def test_alternate_chunks_tile_the_text_and_have_several_lines():
     text = prose(1, 3000, words_per_line=5).replace(".\n", ".\n \n\n")
-    assert b"".join(chunks(text)) == text.encode()
+    assert b"".join(chunks(text)[::2]) == text.encode()
     assert all(sum(bool(line.strip()) for line in chunk.split(b"\n")) >= 2 for chunk in chunks(text))
     assert len(chunks(text)) > 150
     assert chunks("one line\n\n") == chunks("") == []
@@ -50,6 +54,13 @@ def test_blocks_go_and_single_lines_stay(spark):
     assert result == {1: "a\nb\n", 2: "", 3: "a\nB", 4: "a", 5: "a", 6: block, 8: None, 9: ""}
 
 
+def test_short_blocks_go_whole_whatever_surrounds_them(spark):
+    blocks = [prose(n_lines, 4 * n_lines, words_per_line=4) for n_lines in range(2, 6)]
+    texts = {n: f"a{n}\nb{n}\n{blocks[n % 4]}\n{' ' * n}\ny{n}\nz{n}" for n in range(80)}
+    expected = texts | {n: f"a{n}\nb{n}\ny{n}\nz{n}" for n in range(4, 80)}
+    assert by_id(remove_repeated_chunks(documents(spark, texts)), "text") == expected
+
+
 @pytest.mark.parametrize("colliding", [False, True])
 def test_matches_brute_force_even_if_all_digests_collide(spark, many_tasks, monkeypatch, colliding):
     if colliding:
