@@ -7,7 +7,7 @@
 3. Each such passage is verified against that place, by the Jaccard similarity of their real shingles.
 4. The first occurrences may lie in documents that are not similar enough, while a later holder is. Unverified
    passages of familiar phrases are therefore compared by their whole wording: at most one document keeps it.
-5. Passages that still have enough earlier min-hashes outside the cuts are joined to all holders of those, however
+5. Passages that are still unverified and have enough earlier min-hashes are joined to all holders of those, however
    many, through their rarest shingles, and verified as in 3. The holders take turns in growing groups, and a passage
    drops out once it has a source, so that a family of similar passages is not compared pair by pair.
 """
@@ -36,7 +36,7 @@ from firmatlas.scratch import materialize, materialize_and_measure, materialize_
 # Sources are fetched in blocks of so many passages. Each block is cut once, however many documents ask for it.
 _BLOCK = 256
 _BLOCKS = pa.schema({"source_id": pa.int64(), "block": pa.int64(), "source_words": pa.binary()})
-_PLACES = dict.fromkeys(["first_passage", "end_passage", "first_word", "end_word", "start", "end"], pa.int32())
+_PLACES = dict.fromkeys(["first_passage", "end_passage", "start", "end"], pa.int32())
 _SPANS = pa.schema({"doc_id": pa.int64(), **_PLACES, "content": pa.binary()})
 _IN_WORD = bytes(not bytes([value]).isspace() for value in range(256))
 _MIN_HASH = ["first_id", "first_start", "function"]
@@ -123,9 +123,10 @@ def _from_other_holders(
     corpus: Corpus, windows: DataFrame, found: DataFrame, rules: PassageRules
 ) -> Iterator[DataFrame]:
     """The spans that are verified beyond those ``found``, for one group of holders after another."""
-    cuts = found.selectExpr("doc_id", "first_word AS start", "end_word AS end")
-    uncut = materialize(not_within(windows.where("first_id < doc_id"), "word", cuts))
-    asking, offered = (agreeing(side, rules.min_agreeing) for side in (uncut, _with_min_hashes_of(windows, uncut)))
+    wanted, any_left = _unsettled(windows.where("first_id < doc_id"), found)
+    if not any_left:
+        return
+    asking, offered = (agreeing(side, rules.min_agreeing) for side in (wanted, _with_min_hashes_of(windows, wanted)))
     probes, holders = probes_and_holders(
         corpus, asking, offered, rules.shingle_words, rules.n_shingles, rules.min_similarity
     )
@@ -160,10 +161,10 @@ def _with_min_hashes_of(windows: DataFrame, wanted: DataFrame) -> DataFrame:
     return salted.select("doc_id", "start", "end", key).join(keys, "key", "left_semi")
 
 
-def _unsettled(probes: DataFrame, found: DataFrame) -> tuple[DataFrame, bool]:
-    """The probes of the passages for which no source was found, and whether there are any."""
+def _unsettled(rows: DataFrame, found: DataFrame) -> tuple[DataFrame, bool]:
+    """The windows or probes that hold a passage for which no source was found, and whether there are any."""
     settled = found.selectExpr("doc_id", "first_passage AS start", "end_passage AS end")
-    return materialize_and_test(not_within(probes, "start", settled))
+    return materialize_and_test(not_within(rows, settled))
 
 
 def _with_turns(holders: DataFrame, probes: DataFrame) -> DataFrame:
@@ -220,7 +221,7 @@ def _verified(docs: pa.RecordBatch, rules: PassageRules) -> Iterator[pa.RecordBa
             in_word = np.frombuffer(doc["body"].translate(_IN_WORD), bool)
             starts, ends = (bounds.tolist() for bounds in true_runs(in_word))
             for *passages, first, end, content in found:
-                spans.append((doc["doc_id"], *passages, first, end, starts[first], ends[end - 1], content))
+                spans.append((doc["doc_id"], *passages, starts[first], ends[end - 1], content))
     if spans:
         yield pa.record_batch(list(zip(*spans)), _SPANS)
 

@@ -31,13 +31,13 @@ def covered(spans: DataFrame, keys: Sequence[str] = (), depth: int = 1) -> DataF
     )
 
 
-def not_within(rows: DataFrame, position: str, spans: DataFrame) -> DataFrame:
-    """The rows whose ``position`` in their document lies in none of the spans."""
-    marks = spans.selectExpr("doc_id", f"start AS {position}", "end AS span_end")
+def not_within(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """The rows whose own span lies wholly in none of their document's spans."""
+    marks = spans.selectExpr("doc_id", "start", "end AS span_end")
     return (
         rows.unionByName(marks, allowMissingColumns=True)
-        .withColumn("covered_up_to", F.max("span_end").over(Window.partitionBy("doc_id").orderBy(position)))
-        .where(f"span_end IS NULL AND {position} >= ifnull(covered_up_to, 0)")
+        .withColumn("covered_up_to", F.max("span_end").over(Window.partitionBy("doc_id").orderBy("start")))
+        .where("span_end IS NULL AND end > ifnull(covered_up_to, 0)")
         .select(rows.columns)
     )
 

@@ -115,6 +115,17 @@ def test_chains_of_edits_are_followed_beyond_the_first_holder(spark):
     assert {doc_id for doc_id, n_bytes in removed.items() if n_bytes} == similar
 
 
+def test_a_near_repeat_that_mostly_overlaps_another_cut_goes_too(spark):
+    texts = {}
+    for family in range(20):
+        words = prose(family, 70).split()
+        texts[family] = " ".join(words[:60])
+        texts[100 + family] = " ".join(words[20:])
+        texts[200 + family] = " ".join([*words[:60], "edit", *words[61:]])
+    expected = texts | dict.fromkeys(range(200, 220), "")
+    assert by_id(remove_repeated_passages(documents(spark, texts)), "text") == expected
+
+
 def test_a_near_repeat_is_found_although_its_phrases_occurred_before(spark):
     words = prose(1, 50).split()
     texts = {first: f"{prose(100 + first, 44)} {' '.join(words[first : first + 12])}" for first in range(39)}
