@@ -6,24 +6,30 @@ from pyspark.sql import functions as F
 from firmatlas.llm.compression_bands import with_quality_verdicts
 from firmatlas.llm.corpus import read_documents
 from firmatlas.llm.digest_index import DigestIndex
+from firmatlas.llm.infilling import restored_text, with_infilling
 from firmatlas.llm.line_chunks import remove_repeated_chunks
 from firmatlas.llm.packing import pack_documents
 from firmatlas.llm.passage_dedup import remove_repeated_passages
+from firmatlas.llm.prefix_trie import PrefixTrie
 from firmatlas.llm.quality_classifier import QualityClassifier
 from firmatlas.llm.sentence_pieces import PieceModel, decode_ids, encode_texts
 from firmatlas.llm.simhash import simhash_groups
 from firmatlas.llm.suffix_dedup import remove_repeated_strings
+from firmatlas.llm.url_filter import ALLOW, BLOCK, SiteRule, with_url_verdicts
 from firmatlas.scratch import scratch_folder
 from firmatlas.sources.tables import Tables
 
 __all__ = [
+    "conversation_trie",
     "exact_duplicates",
+    "infilling_digests",
     "near_duplicate_groups",
     "packed_pieces",
     "quality_scores",
     "quality_verdicts",
     "repeated_string_report",
     "sentence_piece_digests",
+    "url_verdicts",
     "without_repeated_chunks",
     "without_repeated_passages",
 ]
@@ -31,6 +37,12 @@ __all__ = [
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 MIN_QUALITY = 0.3
+SITE_RULES = (
+    SiteRule(BLOCK, "net", "/"),
+    SiteRule(ALLOW, "example.net", "/en/"),
+    SiteRule(BLOCK, "example.com", "/de/"),
+    SiteRule(ALLOW, "org", "/fr/"),
+)
 
 
 def sentence_piece_digests(spark: SparkSession, tables: str, model_file: str = PIECE_MODEL) -> DataFrame:
@@ -104,6 +116,29 @@ def without_repeated_chunks(spark: SparkSession, tables: str) -> DataFrame:
     return remove_repeated_chunks(_texts(spark, tables))
 
 
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Allow or block every page by its address: by the longest fitting site rule, or else by the words in it."""
+    return with_url_verdicts(Tables(spark, tables)["pages"].select("page_id", "url"), SITE_RULES).drop("url")
+
+
+def infilling_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """Make a fill-in-the-middle example of every document: its cuts, and digests of it and of the text restored."""
+    return with_infilling(_texts(spark, tables)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
+
+
+def conversation_trie(spark: SparkSession, tables: str) -> DataFrame:
+    """The folder's ``conversations`` as a trie of turns, in which each shared opening stands once."""
+    return PrefixTrie.of(Tables(spark, tables)["conversations"]).with_texts()
+
+
 def _texts(spark: SparkSession, tables: str) -> DataFrame:
     return read_documents(spark, tables).select("doc_id", "text")
 
