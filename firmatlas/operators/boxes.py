@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.functions.geo import in_box
-from firmatlas.operators.joins import join_to_one
+from firmatlas.operators.joins import join_to_one_balanced
 
 # Boxes up to SMALL_BOX degrees wide are filed on the fine grid, others on the coarse one. Either way a box
 # takes at most 81 cells.
@@ -36,6 +36,7 @@ def with_containing_boxes(points: DataFrame, boxes: DataFrame, into: str) -> Dat
             .agg(F.collect_list(F.struct("label", "west", "south", "east", "north")).alias(name))
         )
         in_cell = located.withColumns({"_x": F.floor(longitude / side), "_y": F.floor(latitude / side)})
-        located = join_to_one(in_cell, per_cell, ["_x", "_y"]).withColumn(name, F.ifnull(name, F.array()))
+        joined = join_to_one_balanced(in_cell, per_cell, ["_x", "_y"], points.columns)
+        located = joined.withColumn(name, F.ifnull(name, F.array()))
     holding = F.filter(F.concat("_small", "_large"), lambda box: in_box(latitude, longitude, box))
     return located.select(*points.columns, F.sort_array(holding["label"]).alias(into))

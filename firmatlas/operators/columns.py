@@ -3,7 +3,7 @@
 import functools
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,6 +22,11 @@ def with_missing_as_empty(rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
     return rows.select("*", *[F.lit("").alias(name) for name in wanted if name not in rows.columns])
 
 
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column. Spark would copy a plain one's expression into every later condition that uses it."""
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, whose columns are matched by name."""
     return functools.reduce(DataFrame.unionByName, tables)

@@ -7,7 +7,7 @@ from firmatlas.functions.registry import size_class
 from firmatlas.layouts import CONTACT_COLUMNS, ROLES, SITE_COLUMNS
 from firmatlas.operators.columns import present, require_columns
 from firmatlas.operators.establishments import with_valid_cnpj
-from firmatlas.operators.joins import checked_unique, join_to_one, keep_matching
+from firmatlas.operators.joins import checked_unique, join_to_one_balanced, narrowed
 from firmatlas.operators.lookups import code_list, decode
 from firmatlas.operators.ranking import keep_first
 
@@ -32,7 +32,7 @@ def add_company_data(listed: DataFrame, companies: DataFrame, code_lists: DataFr
     valid = with_valid_cnpj(listed.fillna("").withColumn("_typed", F.col("cnpj")))
     valid = valid.withColumn("cnpj_basico", F.substring("cnpj", 1, 8))
 
-    first_read = keep_first(keep_matching(companies, valid, ["cnpj_basico"]), ["cnpj_basico"])
+    first_read = keep_first(narrowed(companies, valid, ["cnpj_basico"]), ["cnpj_basico"])
     roles = code_list(code_lists, ROLES, first_file_only=True, trim=False)
     details = (
         checked_unique(first_read, ["cnpj_basico"], "company row")
@@ -41,7 +41,7 @@ def add_company_data(listed: DataFrame, companies: DataFrame, code_lists: DataFr
         .select("cnpj_basico", "razao_social", *_DETAILS)
     )
     sites = keep_first(valid, ["cnpj"], order).select("cnpj_basico", "cnpj", *carried, *contacts)
-    enriched = join_to_one(sites, details, ["cnpj_basico"])
+    enriched = join_to_one_balanced(sites, details, ["cnpj_basico"], ["cnpj"])
     return enriched.select("razao_social", "cnpj", *carried, *_DETAILS, *contacts).fillna("")
 
 

@@ -12,6 +12,7 @@ from firmatlas.functions.registry import company_number, full_cnpj, is_active
 from firmatlas.functions.text import digits, first_filled, label_of, or_empty, trimmed
 from firmatlas.layouts import CONTACT_COLUMNS
 from firmatlas.operators.columns import present, require_columns
+from firmatlas.operators.joins import join_to_one_balanced
 from firmatlas.operators.lookups import city_names
 from firmatlas.operators.ranking import keep_first
 from firmatlas.operators.snapshots import newest_dump
@@ -60,7 +61,7 @@ def active_in_newest_dump(establishments: DataFrame, cities: DataFrame) -> DataF
     """The newest dump's active establishments. A blank city name is filled in from the city list."""
     sites = (
         first_active_rows(newest_dump(establishments))
-        .join(city_names(cities), "codigo_municipio", "left")
+        .transform(join_to_one_balanced, city_names(cities), ["codigo_municipio"], ["cnpj"])
         .withColumns({"municipio": first_filled(trimmed("municipio"), "listed_name"), "uf": trimmed("uf")})
     )
     return with_contacts(sites).withColumns({"endereco": postal_address(), "company": company_number()})

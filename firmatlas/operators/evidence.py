@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.operators.joins import join_to_one
+from firmatlas.operators.joins import join_to_one_balanced
 
 # The token that every row has; its weight is the log-odds of the label overall.
 BASE_RATE = ""
@@ -36,7 +36,7 @@ def fit_weights(examples: DataFrame, smoothing: float) -> DataFrame:
 
 def score_rows(rows: DataFrame, weights: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per distinct ``keys``, the probability of label 1 as ``score``. Unknown tokens weigh nothing."""
-    evidence = join_to_one(_occurrences(rows, keys), weights.select("token", "weight"), ["token"])
+    evidence = join_to_one_balanced(_occurrences(rows, keys), weights.select("token", "weight"), ["token"], keys)
     log_odds = F.ifnull(F.sum("weight").cast("double"), F.lit(0.0))
     return evidence.groupBy(*keys).agg((1 / (1 + F.exp(-log_odds))).alias("score"))
 

@@ -7,7 +7,7 @@ from firmatlas.functions.contacts import merged_lists, row_emails, row_phones
 from firmatlas.functions.registry import formatted_cnpj
 from firmatlas.functions.text import trimmed
 from firmatlas.operators.geocache import with_numeric_coordinates
-from firmatlas.operators.joins import join_to_one
+from firmatlas.operators.joins import join_to_one_balanced, stored_if_large
 from firmatlas.operators.ranking import keep_first
 
 FEATURE_FIELDS = ["cnpj", "cnpj_formatado", "nome", "endereco", "latitude", "longitude", "query_geocode"]
@@ -31,7 +31,7 @@ def list_features(
         row_emails(rows.columns).alias("emails"),
         row_phones(rows.columns).alias("phones"),
     )
-    features = join_to_one(own, with_numeric_coordinates(entries), ["query"]).withColumns(
+    features = join_to_one_balanced(own, with_numeric_coordinates(entries), ["query"], ["row_id"]).withColumns(
         {"cnpj_formatado": formatted_cnpj("cnpj"), "endereco": F.col("query"), "query_geocode": F.col("query")}
     )
     if not keep_unlocated:
@@ -41,7 +41,7 @@ def list_features(
         return features.select(fields)
     known = enrichment.withColumnsRenamed({"emails": "known_emails", "phones": "known_phones"})
     return (
-        join_to_one(features, known, ["cnpj"])
+        join_to_one_balanced(stored_if_large(features), known, ["cnpj"], ["row_id"])
         .withColumns({name: merged_lists(f"known_{name}", name) for name in ("emails", "phones")})
         .select(fields + ENRICHMENT_FIELDS)
     )

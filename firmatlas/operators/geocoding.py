@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from firmatlas.functions.addresses import geocoder_street, typed_postal_code
 from firmatlas.functions.geo import coordinate, in_box
 from firmatlas.functions.text import folded, or_null, trimmed
-from firmatlas.operators.joins import join_to_one
+from firmatlas.operators.joins import join_to_one_balanced, narrowed, reads_little
 from firmatlas.operators.ranking import keep_first
+from firmatlas.scratch import materialize
 
 COUNTRY = "Brasil"
 PRIMARY, FALLBACK = "primary", "fallback"
@@ -104,7 +105,7 @@ def judged_answers(answers: DataFrame, city_boxes: DataFrame) -> DataFrame:
     return (
         answers.fillna("")
         .withColumns(helpers)
-        .join(bounds, ["_city", "_uf"], "left")
+        .transform(join_to_one_balanced, bounds, ["_city", "_uf"], ["answer_id"])
         .withColumns({"has_box": has_box, "verdict": verdict})
         .drop("_box", *helpers)
     )
@@ -113,24 +114,30 @@ def judged_answers(answers: DataFrame, city_boxes: DataFrame) -> DataFrame:
 def resolve_addresses(addresses: DataFrame, answers: DataFrame, city_boxes: DataFrame) -> DataFrame:
     """One row per distinct ``query``, with the first valid reply: by service, then candidate, then arrival.
 
-    Retries are reduced to one reply per request first, so an address meets at most eight of them. Without
-    any, ``reason`` says so and the reply's fields are empty.
+    The replies are narrowed to the addresses' requests, and retries reduced to one, so an address meets at most eight
+    of them. Without any, ``reason`` says so and the reply's fields are empty.
     """
     primary = F.col("provider") == PRIMARY
     # The fallback service is asked in free text alone.
     structured = {name: F.when(primary, F.col(name)).otherwise("") for name in ("street", "postalcode")}
-    valid = judged_answers(answers, city_boxes).where("verdict = 'valid'").withColumns(structured)
-    replies = keep_first(valid, _REQUEST, ["answer_id"]).select(
-        *_REQUEST, "answer_id", trimmed("lat").alias("latitude"), trimmed("lon").alias("longitude"), "display"
-    )
     attempts = (
         with_candidates(addresses)
         .select("query", "city", "uf", F.inline_outer("candidates"))
         .select("*", F.posexplode(F.lit([PRIMARY, FALLBACK])).alias("turn", "provider"))
         .withColumns(structured | {"free_text": F.when(primary, F.col("free_text")).otherwise(F.col("fallback_text"))})
+        .select("query", "turn", "priority", *_REQUEST)
+    )
+    answers = answers.fillna("", _REQUEST).withColumns(structured)
+    if not (reads_little(answers) and reads_little(attempts)):
+        attempts = materialize(attempts)
+        answers = narrowed(answers, attempts, _REQUEST)
+    valid = judged_answers(answers, city_boxes).where("verdict = 'valid'")
+    replies = keep_first(valid, _REQUEST, ["answer_id"]).select(
+        *_REQUEST, "answer_id", trimmed("lat").alias("latitude"), trimmed("lon").alias("longitude"), "display"
     )
     found = F.isnotnull("answer_id")
-    best = keep_first(join_to_one(attempts, replies, _REQUEST), ["query"], [~found, "turn", "priority"])
+    answered = join_to_one_balanced(attempts, replies, _REQUEST, ["query"])
+    best = keep_first(answered, ["query"], [~found, "turn", "priority"])
     return best.select(
         "query",
         "city",

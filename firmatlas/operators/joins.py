@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmatlas.scratch import materialize_and_measure
+from firmatlas.operators.sketches import BloomFilter, HotKeys
+from firmatlas.scratch import materialize, materialize_and_measure
 
 PAIRS_PER_CELL = 50_000
 CELLS_PER_TASK = 100
@@ -25,6 +26,30 @@ def join_to_one(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: s
     return joined.drop("_spread")
 
 
+def join_to_one_balanced(
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join rows to a table with one row per key, dealing out the rows of the hot keys alone.
+
+    A sketch of the key columns finds those keys. Their rows go to pieces by a hash of ``spread_by``, and their details
+    are copied for each piece; all other rows and details are shuffled once, as they are. An inner or semi join first
+    drops, before any shuffle, nearly all rows that it would not match. A side of broadcast size needs none of this,
+    and a stream cannot be sketched.
+    """
+    _require_same_types(rows, details, keys)
+    if rows.isStreaming or reads_little(rows) or _fits_broadcast(details):
+        return join_to_one(rows, details, keys, how)
+    if how in ("inner", "left_semi"):
+        details, n_keys = materialize_and_measure(details, F.count("*"))
+        if _fits_broadcast(details):
+            return rows.join(details, list(keys), how)
+        rows = BloomFilter.of(details, keys, n_keys).passed(rows)
+    hot = HotKeys.of(rows, keys, _n_tasks(rows.sparkSession))
+    dealt = rows.withColumn("_piece", F.pmod(F.hash(*spread_by), hot.n_pieces()))
+    copies = details.withColumn("_piece", F.explode(F.sequence(F.lit(0), hot.n_pieces() - 1)))
+    return join_to_one(dealt, copies, [*keys, "_piece"], how).drop("_piece")
+
+
 def join_to_one_salted(
     rows: DataFrame, details: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -58,9 +83,49 @@ def salt(spark: SparkSession, *spread_by: str) -> Column:
     return F.pmod(F.xxhash64(*spread_by), F.lit(SALTS_PER_TASK * _n_tasks(spark)))
 
 
-def keep_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``wanted``. Keys may be hot on both sides."""
-    return join_to_one(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+def keep_matching(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ("row_id",)
+) -> DataFrame:
+    """The rows whose key occurs in ``wanted``. Keys may be hot on both sides, and hardly any other row is shuffled."""
+    return join_to_one_balanced(rows, wanted.select(*keys).distinct(), keys, spread_by, "left_semi")
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``wanted``, and perhaps others, without shuffling any.
+
+    This is for steps that an exact join follows anyway.
+    """
+    _require_same_types(rows, wanted, keys)
+    wanted = wanted.select(*keys)
+    if not _fits_broadcast(wanted):
+        wanted, n_keys = materialize_and_measure(wanted.distinct(), F.count("*"))
+        if not _fits_broadcast(wanted):
+            return BloomFilter.of(wanted, keys, n_keys).passed(rows)
+    return rows.join(wanted, list(keys), "left_semi")
+
+
+def set_apart(rows: DataFrame, marks: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Divide rows by a stored table with one mark per key, without shuffling the unmarked ones.
+
+    The first part has no marked row. The second has all of them, joined to their marks, and perhaps a few others.
+    """
+    _require_same_types(rows, marks, keys)
+    if _fits_broadcast(marks):
+        return rows.join(marks, list(keys), "left_anti"), rows.join(marks, list(keys))
+    marked = BloomFilter.of(marks, keys, marks.count())
+    return marked.rejected(rows), marked.passed(rows).join(marks, list(keys), "left")
+
+
+def reads_little(rows: DataFrame) -> bool:
+    """Tell whether all tables behind the rows are of broadcast size together. Spark's own estimates multiply them."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(tables.apply(place).stats().sizeInBytes() for place in range(tables.size()))
+    return n_bytes <= _broadcast_threshold(rows.sparkSession)
+
+
+def stored_if_large(rows: DataFrame) -> DataFrame:
+    """Rows that a sketch or a filter will read before their join does. Small ones are cheaper to compute again."""
+    return rows if reads_little(rows) else materialize(rows)
 
 
 def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -106,10 +171,20 @@ def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return rows.withColumn("_salt", salt(rows.sparkSession, *spread_by))
 
 
+def _require_same_types(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types would join, but their hashes differ."""
+    ours, theirs = dict(one.dtypes), dict(other.dtypes)
+    if differing := [key for key in keys if ours.get(key) != theirs.get(key)]:
+        raise ValueError(f"Both sides of a join must have keys of the same types: {', '.join(differing)}.")
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     """The same test of the estimated size against the session's threshold by which Spark plans a join."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_threshold(rows.sparkSession)
 
 
 def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

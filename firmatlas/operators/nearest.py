@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.geo import cells_within, chord_of, earth_position, surface_distance
 from firmatlas.operators.columns import union_all
-from firmatlas.operators.joins import join_to_one, keep_matching
+from firmatlas.operators.joins import join_to_one
 from firmatlas.operators.ranking import first_per_key, keep_first
 from firmatlas.scratch import materialize, materialize_and_test
 
@@ -65,7 +65,8 @@ def _nearest_spots(spots: DataFrame, reach: float, sample_size: int) -> DataFram
         searches, any_open = materialize_and_test(_promising_parts(step, parts))
         if not any_open:
             break
-        targets = keep_matching(spots.withColumn("cube", _cube(side)), searches, ["cube"])
+        searched = searches.select("cube").distinct()
+        targets = join_to_one(spots.withColumn("cube", _cube(side)), searched, ["cube"], "left_semi")
     found = union_all(steps).where(F.col("distance") <= reach)
     return keep_first(found, _AXES, ["distance", *_OTHER]).select(*_AXES, "distance", *_OTHER)
 

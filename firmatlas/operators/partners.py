@@ -10,7 +10,7 @@ from firmatlas.layouts import CONTACT_COLUMNS, COUNTRIES, ROLES, SITE_COLUMNS
 from firmatlas.operators.columns import present, with_missing_as_empty
 from firmatlas.operators.establishments import with_valid_cnpj
 from firmatlas.operators.grouping import first_nonblank, gather_cell_values, ordered_list
-from firmatlas.operators.joins import checked_unique, join_to_one
+from firmatlas.operators.joins import checked_unique, join_to_one_balanced
 from firmatlas.operators.lookups import code_list, decode
 from firmatlas.operators.ranking import first_per_key, keep_first
 from firmatlas.operators.snapshots import month_number, with_company
@@ -48,7 +48,7 @@ def listed_companies(listed: DataFrame) -> DataFrame:
 
 def partners_of(companies: DataFrame, partners: DataFrame) -> DataFrame:
     """Every partner row of the ``listed_companies``, with its kind decoded and its documents as digits."""
-    linked = join_to_one(partners, companies, ["cnpj_basico"], "inner").fillna("")
+    linked = join_to_one_balanced(partners, companies, ["cnpj_basico"], ["row_id"], "inner").fillna("")
     return linked.withColumns(
         {
             "identificador_socio_txt": partner_kind(),

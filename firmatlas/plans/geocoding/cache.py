@@ -21,7 +21,7 @@ from firmatlas.operators.geocache import (
 )
 from firmatlas.operators.geocoding import failure_log, geocoder_requests, resolve_addresses, success_log
 from firmatlas.operators.grouping import exact_median
-from firmatlas.operators.joins import join_to_one, keep_matching
+from firmatlas.operators.joins import join_to_one_balanced
 from firmatlas.plans.lists.inputs import list_addresses
 from firmatlas.scratch import materialize, materialize_and_test
 from firmatlas.sinks.stored_table import StoredTable
@@ -58,13 +58,11 @@ class Geocache:
     def resolve(self, addresses: DataFrame, town: tuple[str, str] | None = None) -> DataFrame:
         """Look the addresses up. With an output folder, also write the logs and report the counts.
 
-        Only the replies for their towns are judged. If all are in one ``town`` (city and state), no others are read.
+        If all are in one ``town`` (city and state), only the replies for that town are read.
         """
         answers = self._answers(addresses)
         if town:
             answers = answers.where((F.col("city") == town[0]) & (F.col("uf") == town[1]))
-        else:
-            answers = keep_matching(answers.fillna("", ["city", "uf"]), addresses, ["city", "uf"])
         resolved = resolve_addresses(addresses, answers, self.source.or_empty("city_boxes"))
         if self.out:
             resolved = materialize(resolved)
@@ -191,7 +189,7 @@ def geocode_fill_from_postal_code(spark: SparkSession, tables: str, *, cache: st
         )
     )
     unlocated = entries.where(~on_the_map()).select("query", "cep")
-    filled = join_to_one(unlocated, centres, ["cep"]).fillna(0, ["n_points"])
+    filled = join_to_one_balanced(unlocated, centres, ["cep"], ["query"]).fillna(0, ["n_points"])
     return filled.select("query", "cep", "n_points", "latitude", "longitude")
 
 

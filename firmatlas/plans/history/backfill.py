@@ -11,7 +11,7 @@ from firmatlas.functions.text import trimmed
 from firmatlas.layouts import ROLES
 from firmatlas.operators.establishments import cut_segment
 from firmatlas.operators.grouping import ordered_list
-from firmatlas.operators.joins import join_to_one, join_to_one_salted
+from firmatlas.operators.joins import join_to_one_balanced, keep_matching
 from firmatlas.operators.lookups import code_list, decode
 from firmatlas.operators.partners import NAME
 from firmatlas.operators.ranking import keep_first
@@ -52,8 +52,7 @@ def segment_monthly_backfill(
     roles = code_list(rows_of_months(source["code_lists"], found), ROLES, within=["month"])
 
     def of_segment(table: str) -> DataFrame:
-        rows = with_company(rows_of_months(source[table], found))
-        return join_to_one_salted(rows, sites.select(_KEY).distinct(), _KEY, ["row_id"], "left_semi")
+        return keep_matching(with_company(rows_of_months(source[table], found)), sites, _KEY)
 
     companies = decode(keep_first(of_segment("empresas"), _KEY), "qualificacao_responsavel", roles, "responsible_role")
     partners = (
@@ -62,6 +61,7 @@ def segment_monthly_backfill(
         .agg(ordered_list(F.struct(trimmed(NAME).alias("name"), "role")).alias("socios"))
     )
     details = companies.withColumn("porte", size_class()).select(_KEY + _COMPANY).join(partners, _KEY, "full")
-    rows = join_to_one(sites, details, _KEY).fillna("").withColumn("socios", F.expr("ifnull(socios, array())"))
+    joined = join_to_one_balanced(sites, details, _KEY, ["cnpj"])
+    rows = joined.fillna("").withColumn("socios", F.expr("ifnull(socios, array())"))
     rows = rows.select(*_SITE, *_COMPANY, F.size("socios").alias("n_socios"), "socios")
     return write_months(rows, f"{out}/segment_monthly_backfill", found) if out else rows

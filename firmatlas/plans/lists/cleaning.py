@@ -10,7 +10,7 @@ from firmatlas.functions.text import digits, folded
 from firmatlas.operators.columns import present, require_columns
 from firmatlas.operators.establishments import with_contacts, with_valid_cnpj
 from firmatlas.operators.grouping import first_nonblank, gather_cell_values
-from firmatlas.operators.joins import join_many_to_many, join_to_one, join_to_one_salted
+from firmatlas.operators.joins import join_many_to_many, join_to_one_balanced, keep_matching
 from firmatlas.operators.lookups import resolve_cities
 from firmatlas.operators.similarity import similar_names
 from firmatlas.operators.snapshots import current_establishments, dump_months, with_cnpj
@@ -29,8 +29,8 @@ def check_list_against_registry(spark: SparkSession, tables: str, *, listed: str
     rows, establishments = user_list(source, listed), source["estabelecimentos"]
     require_columns(rows, ["cnpj"])
     entries = rows.select("row_id", digits("cnpj").alias("cnpj"))
-    numbers = materialize(entries.where("length(cnpj) = 14").select("cnpj").distinct())
-    current = current_establishments(join_to_one(with_cnpj(establishments), numbers, ["cnpj"], "left_semi"))
+    numbers = entries.where("length(cnpj) = 14")
+    current = current_establishments(keep_matching(with_cnpj(establishments), numbers, ["cnpj"]))
     newest = max(dump_months(establishments), default="")
     outcome = F.when(F.col("month") != newest, "vanished").when(is_active(), "active").when(is_closed(), "closed")
     known = with_contacts(current).select(
@@ -42,7 +42,7 @@ def check_list_against_registry(spark: SparkSession, tables: str, *, listed: str
         "email",
         "telefones_norm",
     )
-    checked = join_to_one_salted(entries, known, ["cnpj"], ["row_id"]).select("row_id", *known.columns)
+    checked = join_to_one_balanced(entries, known, ["cnpj"], ["row_id"]).select("row_id", *known.columns)
     return checked.withColumn("outcome", F.expr("ifnull(outcome, if(length(cnpj) = 14, 'unknown', 'bad_number'))"))
 
 

@@ -11,7 +11,7 @@ from firmatlas.layouts import ROLES
 from firmatlas.operators.establishments import active_in_newest_dump, cut_segment
 from firmatlas.operators.features import LOCATED
 from firmatlas.operators.geocache import cached_points, entries_for, numeric_entries
-from firmatlas.operators.joins import join_many_to_many, join_to_one, keep_matching
+from firmatlas.operators.joins import join_many_to_many, join_to_one, join_to_one_balanced, narrowed, stored_if_large
 from firmatlas.operators.lookups import code_list, decode
 from firmatlas.operators.nearest import nearest_of_another_group
 from firmatlas.operators.partners import NAME, partner_counts
@@ -66,7 +66,7 @@ def national_segment_map(
     source = Tables(spark, tables)
     site = ["cnpj", "company", "nome", "endereco", "municipio", "uf", "match_por"]
     sites = materialize(cut_segment(_active_sites(source), codes).select(site))
-    own = {name: keep_matching(with_company(source[name]), sites, ["company"]) for name in ("empresas", "socios")}
+    own = {name: narrowed(with_company(source[name]), sites, ["company"]) for name in ("empresas", "socios")}
     companies = (
         current_companies(own["empresas"])
         .select("company", "razao_social", size_class().alias("porte"), "capital_social")
@@ -74,7 +74,9 @@ def national_segment_map(
     )
     entries = entries_for(Geocache(source, path=cache).rows, sites.selectExpr("endereco AS query"))
     points = cached_points(entries).withColumnRenamed("query", "endereco")
-    features = join_to_one(join_to_one(sites, companies, ["company"]).fillna("").fillna(0), points, ["endereco"])
+    located = join_to_one_balanced(sites, points, ["endereco"], ["cnpj"])
+    features = join_to_one_balanced(stored_if_large(located), companies, ["company"], ["cnpj"])
+    features = features.fillna("").fillna(0, ["n_socios"])
     features = features.select(*site, "razao_social", "porte", "capital_social", "n_socios", "latitude", "longitude")
     if out:
         features = materialize(features)
@@ -126,7 +128,7 @@ def nearest_competitor(
     """For each located establishment of a segment, the nearest one of another company within walking distance."""
     source = Tables(spark, tables)
     sites = cut_segment(_active_sites(source), codes).select("cnpj", "company", "endereco")
-    located = join_to_one(sites, _points_by_address(source, cache), ["endereco"], "inner")
+    located = join_to_one_balanced(sites, _points_by_address(source, cache), ["endereco"], ["cnpj"], "inner")
     nearest = nearest_of_another_group(located, "cnpj", "company", within_m)
     return nearest.withColumnRenamed("neighbour", "neighbour_cnpj")
 

@@ -24,6 +24,18 @@ class Events(list):
     def rows_written(self) -> int:
         return sum(self._task_metric("Output Metrics", "Records Written"))
 
+    @property
+    def rows_read(self) -> int:
+        return sum(self._task_metric("Input Metrics", "Records Read"))
+
+    @property
+    def bytes_shuffled(self) -> int:
+        return sum(self._task_metric("Shuffle Write Metrics", "Shuffle Bytes Written"))
+
+    @property
+    def bytes_written(self) -> int:
+        return sum(self._task_metric("Output Metrics", "Bytes Written"))
+
     def n_stages_with(self, operator: str) -> int:
         stages = [event["Stage Info"] for event in self if event["Event"] == "SparkListenerStageCompleted"]
         return sum(any(operator in part.get("Scope", "") for part in stage["RDD Info"]) for stage in stages)
