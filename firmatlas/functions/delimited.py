@@ -4,6 +4,10 @@ Spark's CSV reader repairs or mis-splits a line with stray quotes and tells neit
 a line had. These expressions tell both, line by line, so that files stay splittable.
 """
 
+import functools
+import operator
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,13 +21,25 @@ _BOUNDARY = "␟"
 
 def decoded_line(raw_line: ColumnOrName) -> Column:
     """The bytes as text, without one final carriage return."""
-    line = F.decode(raw_line, "ISO-8859-1")
-    return F.substring(line, 1, F.octet_length(raw_line) - line.endswith("\r").cast("int"))
+    n_bytes = F.octet_length(raw_line) - F.endswith(raw_line, F.lit(b"\r")).cast("int")
+    return F.decode(F.substring(raw_line, 1, n_bytes), "ISO-8859-1")
+
+
+def may_hold(raw_line: ColumnOrName, values: Iterable[str]) -> Column:
+    """A search of the bytes, far cheaper than splitting them, that passes if some field is one of the values."""
+    written = (F.lit(value.replace('"', '""').encode("latin-1", "replace")) for value in values)
+    return functools.reduce(operator.or_, (F.contains(raw_line, value) for value in written), F.lit(False))
 
 
 def is_well_formed(line: Column) -> Column:
     """Tell whether the line isn't empty and every field is either free of quotes or wholly quoted."""
-    return line.rlike(rf"\A(?!\z){_FIELD}(?:;{_FIELD})*+\z")
+    return F.when(line.contains('"'), line.rlike(rf"\A{_FIELD}(?:;{_FIELD})*+\z")).otherwise(line != "")
+
+
+def first_field(line: Column) -> Column:
+    """The first of the ``line_fields``, without splitting the rest."""
+    quoted = F.replace(F.regexp_extract(line, rf"\A{_FIELD}", 1), F.lit('""'), F.lit('"'))
+    return F.when(line.startswith('"'), quoted).otherwise(F.substring_index(line, ";", 1))
 
 
 def line_fields(line: Column) -> Column:

@@ -12,9 +12,10 @@ ARCHIVE_STEMS = {
 }
 CATEGORIES = tuple(ARCHIVE_STEMS)
 ESTABLISHMENTS, COMPANIES, PARTNERS, CITIES, ACTIVITIES, ROLES, COUNTRIES = CATEGORIES
+MAIN_CATEGORIES = (ESTABLISHMENTS, COMPANIES, PARTNERS)
 LOOKUP_CATEGORIES = (CITIES, ACTIVITIES, ROLES, COUNTRIES)
 
-# The fields of the dump files, in file order. Older establishment files lack ddd_fax.
+# The fields of the dump files, in file order.
 ESTABLISHMENT_FIELDS = """
     cnpj_basico cnpj_ordem cnpj_dv identificador_matriz_filial nome_fantasia situacao_cadastral
     data_situacao_cadastral motivo_situacao_cadastral nome_cidade_exterior pais data_inicio_atividade
@@ -32,10 +33,19 @@ PARTNER_FIELDS = """
     cod_qualificacao_representante faixa_etaria
 """.split()
 NUMBER_FIELDS = ESTABLISHMENT_FIELDS[:3]
-ESTABLISHMENT_WIDTHS = (len(ESTABLISHMENT_FIELDS) - 1, len(ESTABLISHMENT_FIELDS))
+
+# The known layouts of establishment files. A file's width implies the first that has it.
+ESTABLISHMENT_LAYOUTS = {
+    "complete": ESTABLISHMENT_FIELDS,
+    "without_fax_area": [field for field in ESTABLISHMENT_FIELDS if field != "ddd_fax"],
+    "without_city_name": [field for field in ESTABLISHMENT_FIELDS if field != "municipio"],
+}
+ESTABLISHMENT_WIDTHS = sorted({len(fields) for fields in ESTABLISHMENT_LAYOUTS.values()})
 
 # Within a month, a loaded table has one folder for each dump file.
 FILE_PARTITION = "dump_file"
+# The column by which the tables of a company store are bucketed. It is equal in all rows of a company.
+COMPANY_HASH = "company_hash"
 
 # The columns that the stages hand on if their input has them.
 SITE_COLUMNS = "nome nome_fantasia endereco cnae_fiscal_principal cnaes_secundarios municipio uf".split()

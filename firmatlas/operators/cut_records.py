@@ -1,95 +1,121 @@
-"""Putting together the dump records that line breaks inside quoted fields cut into several lines.
+"""Finding the lines of dump files that are no record by themselves, from a small summary of each block of lines.
 
-A reader that goes through a file is either outside or inside a quoted field at each line feed. From the first unused
-line it takes the shortest run of lines that is well-formed; if there is none, it skips that one line. Only three
-facts about a line matter for this, which ``dump_parsing.with_quoting`` adds:
+Such a line is either broken, or part of a record that line breaks inside quoted fields cut into several. A reader that
+goes through a file is outside or inside a quoted field at each line feed. From the first unused line it takes the
+shortest run of lines that is well-formed; if there is none, it skips that one line. Only three facts about a line
+matter for this:
 
-* It ``opens``: read from outside, it ends inside.
-* It ``closes``: read from inside, it completes the record.
-* It ``decides``: read from inside, it completes the record or spoils it. Lines that open or close always decide.
+* It opens: read from outside, it ends inside.
+* It closes: read from inside, it completes the record.
+* It decides: read from inside, it completes the record or spoils it. Lines that open or close always decide.
 
-After a deciding line the reader is inside exactly if that line opens and was not used to close. So a line that both
-opens and closes flips the state, any other deciding line sets it, and the rest leave it. The effect of a block of
-lines is as simple, which lets every block learn the state at its start from the others' summaries. No file passes
-through one task, and a record may have any number of lines.
+So among the deciding lines, from left to right, each unused one that opens pairs with the next if that closes. A whole
+block can only set the reader's state, flip it or leave it, which lets every block learn the state at its start from the
+others' summaries. No file passes through one task, and a record may have any number of lines.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from firmatlas.operators.grouping import ordered_list
-from firmatlas.scratch import materialize
+from firmatlas.functions.delimited import decoded_line, is_well_formed
+from firmatlas.operators.columns import with_computed_once
 
 BLOCK_BITS = 16
-_BLOCK = ["source_file", "block"]
+_BLOCK = ["source_file", "first"]
 
+# A deciding line's mark is its offset in the block times four, plus its kind: 2 if it opens, and 1 more if it closes.
+_KINDS = "array_join(transform(marks, mark -> string(mark & 3)), '')"
+_PAIR = "'[23][13]', '<>'"
+# Of the marks, only the first, those that open, and the ones right after those can matter.
+_TELLING_MARKS = """array_compact(zip_with(
+    marks, array_prepend(marks, 2), (mark, previous) -> if((mark | previous) & 2 > 0, mark, NULL)))"""
 
-def record_members(lines: DataFrame) -> DataFrame:
-    """The ``row_id`` of each line of a record of several lines, with that of its first line as ``record``."""
-    blocked = lines.selectExpr(
-        "*",
-        f"shiftright(row_id, {BLOCK_BITS}) AS block",
-        "if(decides AND NOT (opens AND closes), int(opens), NULL) AS sets",
-        "int(opens AND closes) AS flips",
-    )
-    in_block = Window.partitionBy(_BLOCK).orderBy("row_id")
-    surroundings = {
-        "was_inside": F.ifnull(F.lag("inside").over(in_block), "starts_inside"),
-        "opener": F.ifnull(_nearest("lag", "if(decides, row_id, NULL)", in_block), "earlier_decider"),
-        "gets_closed": F.ifnull(_nearest("lead", "if(decides, closes, NULL)", in_block), "closed_later"),
-    }
-    record = """
-        CASE WHEN was_inside AND if(decides, closes, gets_closed) THEN opener
-             WHEN decides AND inside AND gets_closed THEN row_id END AS record
+
+def block_summaries(lines: DataFrame, rejoin: bool) -> DataFrame:
+    """One row for each block of a ``DumpScan``'s lines, which begins at ``place``. Lines are named by their offsets.
+
+    It has ``n_lines`` from the ``first`` to the ``last``, its first well-formed line as ``head``, the offsets of its
+    ``broken`` lines and, to ``rejoin`` records, the ``marks`` of deciding ones. No other text is shuffled.
     """
-    return (
-        blocked.join(materialize(_blocks_with_open_quotes(blocked)), _BLOCK)
-        .transform(_with_state, in_block, F.col("starts_inside"))
-        .withColumns(surroundings)
-        .selectExpr("row_id", record)
-        .where("record IS NOT NULL")
+    line, quote = F.col("line"), F.lit('"')
+    opens, closes = is_well_formed(F.concat(line, quote)), is_well_formed(F.concat(quote, line))
+    decides = F.lit(rejoin) & line.contains(quote) & ~is_well_formed(F.concat(quote, line, quote))
+    kind = F.when(F.col("well_formed"), 0).otherwise(2 * opens.cast("int") + closes.cast("int"))
+    decoded = with_computed_once(lines, "line", decoded_line("raw_line"))
+    judged = with_computed_once(decoded, "well_formed", is_well_formed(line)).withColumns(
+        {
+            "place": F.expr(f"place & {-1 << BLOCK_BITS}"),
+            "at": F.expr(f"int(place & {(1 << BLOCK_BITS) - 1})"),
+            "kind": F.when(decides, kind),
+        }
+    )
+    summaries = judged.groupBy("source_file", "split", "place").agg(
+        F.expr("count(*) AS n_lines"),
+        F.expr("min(at) AS first"),
+        F.expr("max(at) AS last"),
+        F.expr("min(if(well_formed, at, NULL)) AS head_at"),
+        F.expr("min_by(line, if(well_formed, at, NULL)) AS head"),
+        F.expr("collect_list(if(well_formed OR line = '', NULL, at)) AS broken"),
+        F.expr("sort_array(collect_list(4 * at + kind)) AS marks"),
     )
+    return summaries.withColumn("marks", F.expr(_TELLING_MARKS))
+
 
+def irregular_lines(summaries: DataFrame) -> DataFrame:
+    """From numbered summaries, the file and ``row_id`` of each line that is broken or part of a cut record.
 
-def joined_records(lines: DataFrame, members: DataFrame) -> DataFrame:
-    """The text of each record of the ``record_members`` as one ``line``, under its first line's ``row_id``."""
-    text = F.array_join(ordered_list(F.expr(r"line || if(had_return, '\r', '')")), "\n")
-    records = lines.join(members, "row_id").groupBy("record", "source_file").agg(F.regexp_replace(text, r"\r\z", ""))
-    return records.toDF("row_id", "source_file", "line")
+    The latter have the ``row_id`` of the record's first line as ``record``, and are ``whole``; a broken line is its own
+    ``record``. Where ids have gaps, some that no line has are listed too.
+    """
+    blocks = summaries.withColumns(
+        {"first": F.expr("row_id + first"), "last": F.expr("row_id + last"), "kinds": F.expr(_KINDS)}
+    )
+    # The deciding lines before and after the block stand at the two ends of its own.
+    signs = f"regexp_replace(if(starts_inside, '2', '0') || kinds || if(closed_later, '1', '0'), {_PAIR})"
+    deciders = "concat(array(earlier_decider), transform(marks, mark -> row_id + mark DIV 4), array(last))"
+    spans = """filter(
+        zip_with(zip_with(deciders, slice(deciders, 2, size(deciders)), (low, high) -> struct(low, high)), signs,
+            (span, sign) -> if(sign = '<', span, NULL)),
+        span -> span IS NOT NULL)"""
+    in_records = f"""flatten(transform({spans}, span -> transform(
+        sequence(greatest(span.low, first), span.high), id -> struct(id AS row_id, span.low AS record, true AS whole))))"""
+    left_over = """transform(
+        array_except(transform(broken, at -> row_id + at), in_records.row_id),
+        id -> struct(id AS row_id, id AS record, false AS whole))"""
+    return (
+        blocks.join(_surroundings(blocks), _BLOCK)
+        .where("starts_inside OR size(broken) > 0")
+        .withColumns({"signs": F.expr(f"split({signs}, '')"), "deciders": F.expr(deciders)})
+        .transform(with_computed_once, "in_records", F.expr(in_records))
+        .selectExpr("source_file", f"inline_outer(concat(in_records, {left_over}))")
+        .where("row_id IS NOT NULL")
+    )
 
 
-def _blocks_with_open_quotes(lines: DataFrame) -> DataFrame:
-    """The blocks that may hold part of such a record, with what they need to know of the lines before and after."""
-    summaries = lines.groupBy(_BLOCK).agg(
-        F.expr("bool_or(opens) AS any_opens"),
-        F.expr("max(row_id) FILTER (WHERE decides) AS last_decider"),
-        F.expr("min_by(closes, row_id) FILTER (WHERE decides) AS first_closes"),
-        F.expr("max(row_id) FILTER (WHERE sets IS NOT NULL) AS last_setter"),
-        F.expr("max_by(sets, row_id) FILTER (WHERE sets IS NOT NULL) AS sets"),
-        F.expr("collect_list(row_id) FILTER (WHERE flips = 1) AS flippers"),
+def _surroundings(blocks: DataFrame) -> DataFrame:
+    """What each block needs to know of the lines before and after it. A file's blocks meet as a few numbers each."""
+    from_outside, from_inside = (f"int(regexp_replace('{start}' || kinds, {_PAIR}) RLIKE '[23]$')" for start in "02")
+    effects = blocks.selectExpr(
+        *_BLOCK,
+        f"if({from_outside} = {from_inside}, {from_outside}, NULL) AS sets",
+        f"int({from_outside} > {from_inside}) AS flips",
+        "row_id + try_element_at(marks, -1) DIV 4 AS last_decider",
+        "get(marks, 0) & 1 = 1 AS first_closes",
     )
-    in_file = Window.partitionBy("source_file").orderBy("block")
+    in_file = Window.partitionBy("source_file").orderBy("first")
+    so_far = in_file.rowsBetween(Window.unboundedPreceding, 0)
+    last_set = F.ifnull(F.last(F.expr("sets - n_flips"), ignorenulls=True).over(so_far), F.lit(0))
     return (
-        summaries.withColumn("flips", F.expr("size(filter(flippers, id -> ifnull(id > last_setter, true)))"))
-        .transform(_with_state, in_file, F.lit(False))
+        effects.withColumn("n_flips", F.sum("flips").over(so_far))
+        .withColumn("inside", (last_set + F.col("n_flips")) % 2 == 1)
         .select(
             *_BLOCK,
-            "any_opens",
             F.lag("inside", default=False).over(in_file).alias("starts_inside"),
             _nearest("lag", "last_decider", in_file).alias("earlier_decider"),
             _nearest("lead", "first_closes", in_file).alias("closed_later"),
         )
-        .where("any_opens OR starts_inside")
     )
 
 
-def _with_state(steps: DataFrame, in_order: WindowSpec, starts_inside: Column) -> DataFrame:
-    """Add whether the reader is ``inside`` after each step, which ``sets`` the state (or not) and then ``flips`` it."""
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    last_set = F.last(F.expr("sets + flips - n_flips"), ignorenulls=True).over(so_far)
-    inside = (F.ifnull(last_set, starts_inside.cast("int")) + F.col("n_flips")) % 2 == 1
-    return steps.withColumn("n_flips", F.sum("flips").over(so_far)).withColumn("inside", inside)
-
-
 def _nearest(direction: str, value: str, in_order: WindowSpec) -> Column:
     return F.expr(f"{direction}({value}) IGNORE NULLS").over(in_order)

@@ -3,88 +3,101 @@
 import copy
 import functools
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas import layouts
-from firmatlas.functions.delimited import decoded_line, is_well_formed, line_fields, line_width
+from firmatlas.functions.delimited import decoded_line, line_fields, line_width, may_hold
 from firmatlas.functions.dump_names import file_category
 from firmatlas.functions.text import folded, trimmed
-from firmatlas.layouts import ESTABLISHMENT_FIELDS, ESTABLISHMENT_WIDTHS
-from firmatlas.operators.cut_records import joined_records, record_members
+from firmatlas.layouts import ESTABLISHMENT_FIELDS, ESTABLISHMENT_LAYOUTS, ESTABLISHMENT_WIDTHS
+from firmatlas.operators.columns import with_computed_once
+from firmatlas.operators.cut_records import block_summaries, irregular_lines
+from firmatlas.operators.field_profiles import best_layout, field_profile, layout_misfits
+from firmatlas.operators.grouping import ordered_list
+from firmatlas.operators.joins import set_apart
 from firmatlas.operators.ranking import keep_last
-from firmatlas.scratch import materialize
+from firmatlas.scratch import materialize, materialize_and_test
 from firmatlas.sources.dump_files import DumpFiles
+from firmatlas.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
+DETECT = "detect"
 _ORIGIN = ["row_id", "source_file"]
+_IRREGULAR = "row_id bigint, source_file string, whole boolean, n_lines bigint, raw_line binary"
 
 
 class ParsedDump:
     """The well-formed ``records`` of dump files and the lines set ``aside``, each with its text as ``line``.
 
-    The files, or just the named ones, are read and classified once; all else is derived from that stored table.
+    A first pass over the files, or just the named ones, stores a summary of each block of lines. If those show lines
+    that are broken or parts of a record, a second pass stores just these. All other records are read straight from
+    the files by the job that uses them, so its filters and its choice of fields apply before anything is kept.
+
     ``rejoin`` lets a record span lines. ``strict`` sets records aside that have another width than their file's first.
     """
 
     def __init__(
         self, dump: DumpFiles, strict: bool = False, rejoin: bool = False, names: Collection[str] | None = None
     ):
-        lines = alone = dump.stored(with_quoting if rejoin else text_lines, names)
-        if rejoin:
-            members = materialize(record_members(lines))
-            alone = lines.join(members, "row_id", "left_anti")
-        self.records = alone.where("well_formed").select(*_ORIGIN, "line")
-        self.aside = alone.where("NOT well_formed AND line != ''").select(*_ORIGIN, "line")
-        if rejoin:
-            self.records = self.records.unionByName(materialize(joined_records(lines, members)))
-        if strict:
-            measured = self.records.join(_file_widths(self.records), "source_file")
-            even = line_width(F.col("line")) == F.col("width")
-            self.aside = self.aside.unionByName(measured.where(~even).drop("width"))
-            self.records = measured.where(even).drop("width")
-
-    def of_category(self, category: str) -> "ParsedDump":
-        part, named = copy.copy(self), F.col("source_file").contains(category)
-        part.records, part.aside = self.records.where(named), self.aside.where(named)
-        return part
+        scan = dump.scan(names)
+        summaries, any_broken = materialize_and_test(block_summaries(scan.lines, rejoin), F.size("broken") > 0)
+        numbered = scan.numbering(summaries.withColumn("first", F.expr("place + first")))
+        self._strict, self._blocks = strict, numbered(summaries)
+        self._regular, self._irregular = numbered(scan.lines), empty_table(dump.spark, _IRREGULAR)
+        if any_broken:
+            self._regular, others = set_apart(self._regular, materialize(irregular_lines(self._blocks)), _ORIGIN)
+            self._irregular = materialize(_put_together(others))
+
+    @property
+    def records(self) -> DataFrame:
+        return self.records_holding([])
+
+    def records_holding(self, choices: Sequence[Collection[str]]) -> DataFrame:
+        """The records in which, for each of the choices, some field is one of its values; and perhaps others."""
+        records = self._whole([may_hold("raw_line", values) for values in choices])
+        return self._of_file_width(records, True) if self._strict else records
+
+    @property
+    def cut(self) -> DataFrame:
+        """The records of several lines."""
+        return _decoded(self._irregular.where("n_lines > 1"))
+
+    @property
+    def aside(self) -> DataFrame:
+        broken = _decoded(self._irregular.where("NOT whole"))
+        return broken.unionByName(self._of_file_width(self._whole([]), False)) if self._strict else broken
 
     @functools.cached_property
-    def widths(self) -> DataFrame:
-        """The ``width`` of each file that has a record: the field count of its first."""
-        return _file_widths(self.records)
-
-    def with_widths(self, accepted: Column) -> DataFrame:
-        """The records, with their file's ``width``, of the files whose width is accepted. The others are reported."""
-        for name, width in self.widths.where(~accepted).collect():
-            log.warning("Rejected %s: its first record has %d fields", name, width)
-        return self.records.join(self.widths.where(accepted), "source_file")
+    def widths(self) -> dict[str, int]:
+        """The width of each file that has a record: the field count of its first. The files aren't read for it."""
+        heads = self._blocks.selectExpr("row_id + head_at AS row_id", "source_file", "head AS line")
+        firsts = heads.unionByName(self.cut).groupBy("source_file").agg(line_width(F.min_by("line", "row_id")))
+        return {name: width for name, width in sorted(firsts.collect()) if width}
 
+    def of_category(self, category: str) -> "ParsedDump":
+        part = copy.copy(self)
+        part._regular = self._regular.where(F.col("categories").contains(category))
+        part._irregular = self._irregular.where(F.col("source_file").contains(category))
+        part.widths = {name: width for name, width in self.widths.items() if category in name}
+        return part
 
-def text_lines(raw_lines: DataFrame) -> DataFrame:
-    """Decode each ``raw_line`` into ``line``, and tell whether it ``had_return`` at its end and is ``well_formed``."""
-    had_return = F.expr("endswith(raw_line, X'0D')")
-    decoded = raw_lines.withColumns({"line": decoded_line("raw_line"), "had_return": had_return})
-    return decoded.withColumn("well_formed", is_well_formed(F.col("line"))).drop("raw_line")
-
+    def _whole(self, conditions: list[Column]) -> DataFrame:
+        raw = self._regular.unionByName(self._irregular.where("whole"), allowMissingColumns=True)
+        return _decoded(functools.reduce(DataFrame.where, conditions, raw.where("raw_line NOT IN (X'', X'0D')")))
 
-def with_quoting(raw_lines: DataFrame) -> DataFrame:
-    """``text_lines`` with the facts from which ``cut_records`` tells which of them belong together."""
-    line, quote, broken = F.col("line"), F.lit('"'), ~F.col("well_formed")
-    return text_lines(raw_lines).withColumns(
-        {
-            "opens": broken & is_well_formed(F.concat(line, quote)),
-            "closes": broken & is_well_formed(F.concat(quote, line)),
-            "decides": line.contains(quote) & ~is_well_formed(F.concat(quote, line, quote)),
-        }
-    )
+    def _of_file_width(self, records: DataFrame, equal: bool) -> DataFrame:
+        even = line_width(F.col("line")) == F.col("width")
+        return _with_file_numbers(records, "width", self.widths).where(even == equal).drop("width")
 
 
-def layout_report(lines: DataFrame) -> DataFrame:
+def layout_report(raw_lines: DataFrame) -> DataFrame:
     """Per file: its width, whether its category allows that, and how many lines deviate in which way."""
+    lines = raw_lines.withColumn("line", decoded_line("raw_line"))
     # Empty lines have width 0 and broken ones null. A file has few distinct widths, however long it is.
     width = F.when(F.col("line") == "", 0).otherwise(line_width(F.col("line")))
     histogram = (
@@ -111,22 +124,62 @@ def layout_report(lines: DataFrame) -> DataFrame:
 
 
 def company_records(dump: ParsedDump) -> DataFrame:
-    return _fixed_layout_records(dump, layouts.COMPANY_FIELDS)
+    return named_fields(dump.records, layouts.COMPANY_FIELDS)
 
 
 def partner_records(dump: ParsedDump) -> DataFrame:
-    return _fixed_layout_records(dump, layouts.PARTNER_FIELDS)
+    return named_fields(dump.records, layouts.PARTNER_FIELDS)
+
+
+def named_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Name the records' first fields. Extra ones are dropped and missing ones are ''."""
+    return _named(records, {name: str(place) for place, name in enumerate(fields)})
 
 
-def establishment_records(dump: ParsedDump) -> DataFrame:
-    """The named fields of the files whose width is that of a known layout."""
-    optional = ESTABLISHMENT_FIELDS.index("ddd_fax")
-    places = {name: str(place) for place, name in enumerate(ESTABLISHMENT_FIELDS[:optional])}
-    places["ddd_fax"] = f"if(width = {len(ESTABLISHMENT_FIELDS)}, {optional}, -1)"
-    # The fields after the optional one are counted from the end of the file's layout.
-    later = ESTABLISHMENT_FIELDS[optional + 1 :]
-    places |= {name: f"width - {len(later) - offset}" for offset, name in enumerate(later)}
-    return _named(dump.with_widths(F.col("width").isin(*ESTABLISHMENT_WIDTHS)), places)
+def establishment_records(
+    dump: ParsedDump, layout: str | None = None, holding: Sequence[Collection[str]] = ()
+) -> DataFrame:
+    """The named fields of the files that have one of the ``file_layouts``; with ``holding``, as ``records_holding``."""
+    of_file = file_layouts(dump, layout)
+    in_use = sorted(set(of_file.values())) or [()]
+
+    def place(name: str) -> str:
+        places = [fields.index(name) if name in fields else -1 for fields in in_use]
+        cases = "".join(f"WHEN {number} THEN {own} " for number, own in enumerate(places) if own != places[0])
+        return f"CASE layout {cases}ELSE {places[0]} END" if cases else str(places[0])
+
+    numbers = {name: in_use.index(fields) for name, fields in of_file.items()}
+    records = _with_file_numbers(dump.records_holding(holding), "layout", numbers)
+    return _named(records, {name: place(name) for name in ESTABLISHMENT_FIELDS})
+
+
+def file_layouts(dump: ParsedDump, layout: str | None = None) -> dict[str, tuple[str, ...]]:
+    """The fields of each establishment file, in order. Files whose width fits no layout are reported and left out.
+
+    By default a file has the first known layout of its width. ``layout`` overrides that for the files of one width: it
+    names a known layout or lists fields with commas, where an empty name skips a field. Or it is "detect", to give
+    each file the known layout of its width that suits its values best, which takes a further pass.
+    """
+    by_width = {len(fields): fields for fields in reversed(ESTABLISHMENT_LAYOUTS.values())}
+    if layout not in (None, DETECT):
+        given = layout_fields(layout)
+        by_width[len(given)] = given
+    chosen = {name: by_width[width] for name, width in _accepted(dump, by_width).items()}
+    if layout == DETECT:
+        for name, misfits in layout_misfits(field_profile(dump.records, count_distinct=False), dump.widths).items():
+            log.info("Loading %s with the layout %s", name, best_layout(misfits))
+            chosen[name] = ESTABLISHMENT_LAYOUTS[best_layout(misfits)]
+    return {name: tuple(fields) for name, fields in chosen.items()}
+
+
+def layout_fields(layout: str) -> list[str]:
+    """The fields of a layout that is given by its name or spelled out."""
+    fields = ESTABLISHMENT_LAYOUTS.get(layout) or [name.strip() for name in layout.split(",")]
+    named = list(filter(None, fields))
+    if not set(named) <= set(ESTABLISHMENT_FIELDS) or len(set(named)) < len(named):
+        known = ", ".join([*ESTABLISHMENT_LAYOUTS, DETECT])
+        raise ValueError(f"A layout must be one of {known}, or list establishment fields, each once; not {layout!r}.")
+    return fields
 
 
 def city_records(dump: ParsedDump) -> DataFrame:
@@ -145,24 +198,39 @@ def lookup_entries(dump: ParsedDump) -> DataFrame:
     return entries.withColumn("descricao_norm", folded("descricao"))
 
 
-def _file_widths(records: DataFrame) -> DataFrame:
-    """Held like a folder listing, so joining it shuffles no records. Parquet finds the first records by their ids."""
-    firsts = [row_id for _, row_id in records.groupBy("source_file").min("row_id").collect()]
-    widths = records.where(F.col("row_id").isin(firsts)).select("source_file", line_width(F.col("line")).alias("width"))
-    return records.sparkSession.createDataFrame(widths.toArrow())
+def _put_together(lines: DataFrame) -> DataFrame:
+    """Join the lines of each ``record``. A line without one is a whole record that merely came along."""
+    text = F.array_join(ordered_list(F.col("raw_line").cast("string")), "\n").cast("binary")
+    records = lines.groupBy(F.expr("ifnull(record, row_id)"), "source_file", F.expr("ifnull(whole, true)"))
+    return records.agg(F.count("*"), text).toDF(*_ORIGIN, "whole", "n_lines", "raw_line")
+
+
+def _decoded(rows: DataFrame) -> DataFrame:
+    return rows.select(*_ORIGIN, decoded_line("raw_line").alias("line"))
+
+
+def _accepted(dump: ParsedDump, widths: Collection[int]) -> dict[str, int]:
+    """The widths of the files that have one of these. The other files are reported."""
+    for name, width in dump.widths.items():
+        if width not in widths:
+            log.warning("Rejected %s: its first record has %d fields", name, width)
+    return {name: width for name, width in dump.widths.items() if width in widths}
 
 
-def _fixed_layout_records(dump: ParsedDump, fields: Sequence[str]) -> DataFrame:
-    return _named(dump.records, {name: str(place) for place, name in enumerate(fields)})
+def _with_file_numbers(records: DataFrame, column: str, numbers: Mapping[str, int]) -> DataFrame:
+    """The records of these files, with their file's number. Those are held like a folder listing, and as small."""
+    listing = pa.table({"source_file": pa.array(numbers.keys(), pa.string()), column: pa.array(numbers.values(), "i4")})
+    return records.join(F.broadcast(records.sparkSession.createDataFrame(listing)), "source_file")
 
 
 def _lookup_records(dump: ParsedDump) -> DataFrame:
     """``codigo``, ``descricao`` and, in city files that have it, ``uf``, from files of two or more fields."""
+    records = _with_file_numbers(dump.records, "width", _accepted(dump, set(dump.widths.values()) - {1}))
     state = f"if(width >= 3 AND contains(source_file, '{layouts.CITIES}'), 2, -1)"
-    return _named(dump.with_widths(F.col("width") >= 2), {"codigo": "0", "descricao": "1", "uf": state})
+    return _named(records, {"codigo": "0", "descricao": "1", "uf": state})
 
 
 def _named(records: DataFrame, places: dict[str, str]) -> DataFrame:
-    """Name the fields by their places, which are SQL expressions. Extra fields are dropped and missing ones are ''."""
+    """Name the fields by their places, which are SQL expressions."""
     named = [f"ifnull(get(fields, {place}), '') AS {name}" for name, place in places.items()]
-    return records.withColumn("fields", line_fields(F.col("line"))).selectExpr(*_ORIGIN, *named)
+    return with_computed_once(records, "fields", line_fields(F.col("line"))).selectExpr(*_ORIGIN, *named)

@@ -2,17 +2,20 @@
 
 ``folder`` holds either the raw files or a ``dump_lines`` table of their lines. ``pattern`` chooses raw files
 by name; by default they are the ``.csv`` files whose name contains the category. Files of another category are never
-taken, and a job fails if no file matches. The raw text is read once.
+taken, and a job fails if no file matches. No copy of the raw text is stored on the way.
 
 A table has a folder for each month, and in it one for each dump file. A load writes only the files that are new or
-have changed, so one that comes late is simply added.
+have changed, so one that comes late is simply added. Establishments are stored by state and city, so that a job for a
+few cities reads little more than their rows.
 
 Lines that belong to no record are set aside under ``broken_lines``, with their file and place in read order. Short
 records are padded and wide ones cut, unless ``strict`` sets them aside too. With ``rejoin``, a quoted field may hold
 any number of line breaks; without it, each line must be a record.
 """
 
+import functools
 import logging
+import zlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +25,9 @@ from firmatlas import layouts
 from firmatlas.functions.delimited import line_fields
 from firmatlas.functions.dump_names import month_in_name
 from firmatlas.operators import dump_parsing
-from firmatlas.operators.cut_records import joined_records, record_members
 from firmatlas.operators.dump_parsing import ParsedDump
 from firmatlas.operators.snapshots import rows_of_months
 from firmatlas.plans.dumps.inventory import dump_file_inventory
-from firmatlas.scratch import materialize
 from firmatlas.sinks.dump_tables import DumpTable
 from firmatlas.sources.dump_files import DumpFiles
 from firmatlas.sources.read_order import has_canonical_name
@@ -34,17 +35,17 @@ from firmatlas.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+_CLUSTERED_BY = {"estabelecimentos": ("uf", "codigo_municipio")}
+
 
 def dump_layout_check(spark: SparkSession, folder: str, *, pattern: str | None = None) -> DataFrame:
     """Check each raw file's layout before loading, and count its empty, broken, short and wide lines."""
-    lines = DumpFiles(spark, folder, pattern=pattern).lines()
-    return dump_parsing.layout_report(dump_parsing.text_lines(lines))
+    return dump_parsing.layout_report(DumpFiles(spark, folder, pattern=pattern).lines())
 
 
 def rejoin_cut_records(spark: SparkSession, folder: str, *, pattern: str | None = None) -> DataFrame:
     """Recover the records that line breaks inside quoted fields cut into several lines."""
-    lines = DumpFiles(spark, folder, pattern=pattern).stored(dump_parsing.with_quoting)
-    records = joined_records(lines, materialize(record_members(lines)))
+    records = ParsedDump(DumpFiles(spark, folder, pattern=pattern), rejoin=True).cut
     return records.withColumn("fields", line_fields(F.col("line"))).drop("line")
 
 
@@ -56,10 +57,19 @@ def load_establishment_files(
     pattern: str | None = None,
     strict: bool = False,
     rejoin: bool = True,
+    layout: str | None = None,
 ) -> DataFrame:
-    """Load establishment files of 30 or 31 fields into ``estabelecimentos``; other files are reported."""
+    """Load establishment files of 30 or 31 fields into ``estabelecimentos``; other files are reported.
+
+    Files of 30 fields are taken to lack ``ddd_fax``. Those that lack the city's name instead need the ``layout``
+    "without_city_name", and "detect" tells the two apart by each file's values. For any other width, list the fields
+    with commas; an empty name skips one.
+    """
+    if layout not in (None, dump_parsing.DETECT):
+        dump_parsing.layout_fields(layout)
     dump = DumpFiles(spark, folder, [layouts.ESTABLISHMENTS], pattern)
-    return _load(dump, out, {"estabelecimentos": dump_parsing.establishment_records}, strict, rejoin)
+    records = functools.partial(dump_parsing.establishment_records, layout=layout)
+    return _load(dump, out, {"estabelecimentos": records}, strict, rejoin, layout)
 
 
 def load_company_files(
@@ -69,7 +79,7 @@ def load_company_files(
     *,
     pattern: str | None = None,
     strict: bool = False,
-    rejoin: bool = False,
+    rejoin: bool = True,
 ) -> DataFrame:
     """Load company files into ``empresas``, a table of seven text columns."""
     dump = DumpFiles(spark, folder, [layouts.COMPANIES], pattern)
@@ -106,9 +116,12 @@ def load_lookup_files(
     return _load(DumpFiles(spark, folder, layouts.LOOKUP_CATEGORIES, pattern), out, tables)
 
 
-def load_dumps(spark: SparkSession, folder: str, out: str, *, strict: bool = False, rejoin: bool = True) -> DataFrame:
+def load_dumps(
+    spark: SparkSession, folder: str, out: str, *, strict: bool = False, rejoin: bool = True, layout: str | None = None
+) -> DataFrame:
     """Load all kinds of dump file, so that ``out`` can serve as the tables of the other jobs."""
-    for load in (load_establishment_files, load_company_files, load_partner_files):
+    load_establishment_files(spark, folder, out, strict=strict, rejoin=rejoin, layout=layout)
+    for load in (load_company_files, load_partner_files):
         load(spark, folder, out, strict=strict, rejoin=rejoin)
     load_lookup_files(spark, folder, out)
     return dump_file_inventory(spark, out)
@@ -120,6 +133,7 @@ def _load(
     tables: dict[str, Callable[[ParsedDump], DataFrame]],
     strict: bool = False,
     rejoin: bool = False,
+    layout: str | None = None,
 ) -> DataFrame:
     """The files' rows of the first of the tables. With ``out``, all tables are brought up to date first."""
     main = next(iter(tables))
@@ -130,7 +144,8 @@ def _load(
     target = Tables(dump.spark, out)
     _require_stable_numbers(target.or_empty(main), list(dump.versions))
     stored = DumpTable(dump.spark, target.path(main))
-    versions = {name: version and f"{version}-{strict:d}{rejoin:d}" for name, version in dump.versions.items()}
+    options = f"{strict:d}{rejoin:d}" + (f"-{zlib.crc32(layout.encode()):x}" if layout else "")
+    versions = {name: version and f"{version}-{options}" for name, version in dump.versions.items()}
     due = {name: version for name, version in versions.items() if not stored.holds(name, version)}
     log.info("Loading %d of %d files into %s", len(due), len(versions), main)
     if due:
@@ -138,7 +153,7 @@ def _load(
         DumpTable(dump.spark, f"{out}/broken_lines/{main}").write(parsed.aside, due)
         # The main table tells a rerun what is done, so it comes last.
         for name, records_of in reversed(tables.items()):
-            DumpTable(dump.spark, target.path(name)).write(records_of(parsed), due)
+            DumpTable(dump.spark, target.path(name)).write(records_of(parsed), due, _CLUSTERED_BY.get(name, ()))
     return stored.read(versions, layouts.SCHEMAS[main])
 
 

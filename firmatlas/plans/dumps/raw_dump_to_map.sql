@@ -4,7 +4,7 @@ WITH dump_lines AS (FROM wrapped_lines),
 parsed_lines AS $parsed_lines,
 dump_records AS $dump_records,
 estabelecimentos AS $load_establishment_files,
-empresas AS (WITH parsed_lines AS (FROM dump_records) FROM $load_company_files),
+empresas AS $load_company_files,
 socios AS (WITH parsed_lines AS (FROM dump_records) FROM $load_partner_files),
 sites AS (SELECT DISTINCT ON (cnpj) * FROM $establishment_rows WHERE active ORDER BY row_id),
 companies AS (SELECT DISTINCT ON (company) * FROM $company_rows ORDER BY row_id),

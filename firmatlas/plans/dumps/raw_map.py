@@ -1,17 +1,16 @@
 """From the raw files of one dump straight to a map."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from firmatlas.functions.addresses import postal_address
 from firmatlas.functions.registry import company_number, size_class
 from firmatlas.functions.text import or_null, trimmed
-from firmatlas.layouts import COMPANIES, ESTABLISHMENT_WIDTHS, ESTABLISHMENTS, PARTNERS
+from firmatlas.layouts import ESTABLISHMENT_WIDTHS, MAIN_CATEGORIES
 from firmatlas.operators.dump_parsing import ParsedDump, company_records, establishment_records, partner_records
 from firmatlas.operators.establishments import first_active_rows, with_contacts
 from firmatlas.operators.geocache import cached_points
 from firmatlas.operators.grouping import ordered_list
-from firmatlas.operators.joins import join_to_one
+from firmatlas.operators.joins import join_to_one_balanced, stored_if_large
 from firmatlas.operators.partners import NAME
 from firmatlas.operators.ranking import keep_first
 from firmatlas.operators.snapshots import with_company
@@ -21,8 +20,6 @@ from firmatlas.sinks.tables import write_csv, write_table
 from firmatlas.sources.dump_files import DumpFiles
 from firmatlas.sources.tables import Tables
 
-_CATEGORIES = (ESTABLISHMENTS, COMPANIES, PARTNERS)
-
 
 def raw_dump_to_map(
     spark: SparkSession, folder: str, out: str | None = None, *, pattern: str | None = None, cache: str | None = None
@@ -36,12 +33,11 @@ def raw_dump_to_map(
     The job writes the map document ``raw_dump_to_map``, the ``rejected_files`` of an unknown layout, and the
     ``broken_lines`` that belong to no record.
     """
-    dump = DumpFiles(spark, folder, _CATEGORIES, pattern, table="wrapped_lines")
-    lacking = [category for category in _CATEGORIES if not any(category in name for name in dump.versions)]
-    if lacking and (dump.versions or out):
-        raise FileNotFoundError(f"There is no {' and no '.join(lacking)} file in {folder}.")
+    dump = DumpFiles(spark, folder, MAIN_CATEGORIES, pattern, table="wrapped_lines")
+    if dump.versions or out:
+        dump.require(MAIN_CATEGORIES)
     parsed = ParsedDump(dump, rejoin=True)
-    site_files, company_files, partner_files = map(parsed.of_category, _CATEGORIES)
+    site_files, company_files, partner_files = map(parsed.of_category, MAIN_CATEGORIES)
     establishments = establishment_records(site_files)
     sites = with_contacts(first_active_rows(establishments)).select(
         company_number().alias("company"), "cnpj", "nome", postal_address().alias("endereco"), "email", "telefones_norm"
@@ -54,17 +50,19 @@ def raw_dump_to_map(
     points = cached_points(Geocache(Tables(spark, folder), path=cache).rows).withColumnRenamed("query", "endereco")
     # The lists of names come last, so that a cooperative's isn't shuffled again with each of its branches.
     details = companies.join(partners, "company", "full")
-    features = join_to_one(join_to_one(sites, points, ["endereco"]), details, ["company"])
+    located = join_to_one_balanced(stored_if_large(sites), points, ["endereco"], ["cnpj"])
+    features = join_to_one_balanced(stored_if_large(located), details, ["company"], ["cnpj"])
     features = features.fillna("").selectExpr(
         *sites.columns[1:], *companies.columns[1:], "ifnull(socios, array()) AS socios", "latitude", "longitude"
     )
     if not out:
         return features
     write_table(parsed.aside, f"{out}/broken_lines/raw_dump_to_map")
-    write_csv(site_files.widths.where(~F.col("width").isin(*ESTABLISHMENT_WIDTHS)), f"{out}/rejected_files")
+    rejected = [(name, width) for name, width in site_files.widths.items() if width not in ESTABLISHMENT_WIDTHS]
+    write_csv(spark.createDataFrame(rejected, "source_file string, width int").coalesce(1), f"{out}/rejected_files")
     meta = {
         "source_base": folder,
-        "source_files": sorted(name for name in dump.versions if any(category in name for category in _CATEGORIES)),
+        "source_files": sorted(name for name in dump.versions if any(category in name for category in MAIN_CATEGORIES)),
         "geocache": cache or Tables(spark, folder).path("geocache"),
         "count_input": establishments.count(),
     }

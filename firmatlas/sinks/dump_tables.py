@@ -3,7 +3,7 @@
 import hashlib
 import logging
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,8 @@ from firmatlas.sinks.tables import month_folder, save, staging_folder, swap_in
 log = logging.getLogger(__name__)
 
 _UNSAFE = "[^A-Za-z0-9.]"
+# Parquet notes the least and greatest value of each row group and page. Small ones let a reader skip nearly all others.
+_FINE_GRAINED = {"parquet.block.size": 16 << 20, "parquet.page.row.count.limit": 2000}
 
 
 @dataclass(frozen=True)
@@ -30,12 +32,18 @@ class DumpTable:
         """Tell whether this very version of the file is stored."""
         return version is not None and files.exists(self.spark, f"{self.path}/{_folder(name)}/_version-{version}")
 
-    def write(self, rows: DataFrame, versions: Mapping[str, str | None]) -> None:
-        """Add or replace the rows of the named files, each file's at once and together with its version."""
+    def write(self, rows: DataFrame, versions: Mapping[str, str | None], cluster_by: Sequence[str] = ()) -> None:
+        """Add or replace the rows of the named files, each file's at once and together with its version.
+
+        Each task sorts its own rows by ``cluster_by``. A filter on those columns then reads a few pages of each part
+        file. That takes no shuffle, and a value that holds a third of the rows stays spread over all parts.
+        """
         staged = staging_folder(self.path)
         label = F.expr(f"regexp_replace(source_file, '{_UNSAFE}', '_') || '-' || left(md5(source_file), 8)")
         labelled = rows.withColumns({"month": file_month(), FILE_PARTITION: label})
-        n_rows = save(labelled, staged, partition_by=["month", FILE_PARTITION])
+        folders = ["month", FILE_PARTITION]
+        in_order = labelled.sortWithinPartitions(*folders, *cluster_by)
+        n_rows = save(in_order, staged, partition_by=folders, **(_FINE_GRAINED if cluster_by else {}))
         for name, version in versions.items():
             # This also makes the folder of a file without rows, which replaces the rows that it once had.
             files.write_text(self.spark, f"{staged}/{_folder(name)}/_version-{version or 'unknown'}", "")

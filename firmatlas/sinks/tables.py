@@ -37,11 +37,11 @@ FORMAT_OPTIONS = {
 }
 
 
-def save(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> int:
+def save(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = (), **options) -> int:
     """Write to a folder that doesn't exist yet, and return the number of rows written."""
     seen = Observation()
     writer = rows.observe(seen, F.count("*").alias("n")).write
-    writer.save(path, file_format, partitionBy=list(partition_by), **FORMAT_OPTIONS[file_format])
+    writer.save(path, file_format, partitionBy=list(partition_by), **FORMAT_OPTIONS[file_format], **options)
     return seen.get["n"]
 
 

@@ -2,7 +2,9 @@
 
 import functools
 import re
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +12,35 @@ from pyspark.sql import functions as F
 
 from firmatlas import files
 from firmatlas.layouts import CATEGORIES
-from firmatlas.scratch import materialize
-from firmatlas.sources.read_order import ListedFile, file_numbers, list_files, numbered_lines, place_in_task
+from firmatlas.operators.columns import union_all
+from firmatlas.sources.read_order import ListedFile, file_numbers, line_shifts, list_files, place_in_task
 from firmatlas.sources.tables import Tables
 
 
+@dataclass(frozen=True)
+class DumpScan:
+    """The ``lines`` of dump files, read anew by every job that uses them. The files must not change meanwhile.
+
+    A ``raw_line`` has its ``source_file``, in that a ``split``, and in that a ``place``; these are its read order. A
+    condition on what ``categories`` contains spares reading the other files.
+    """
+
+    lines: DataFrame
+    file_numbers: dict[str, int] | None = None
+
+    def numbering(self, runs: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """From counts of the lines, as for ``line_shifts``, a step that turns ``split`` and ``place`` into ``row_id``."""
+        if self.file_numbers is None:
+            return lambda rows: rows.withColumnRenamed("place", "row_id").drop("split")
+        # One short row per split, which is less than Spark holds to schedule the scan.
+        shifts = F.broadcast(line_shifts(runs, self.file_numbers))
+        return lambda rows: (
+            rows.join(shifts, ["source_file", "split"])
+            .withColumn("row_id", F.expr("place + shift"))
+            .drop("split", "place", "shift")
+        )
+
+
 class DumpFiles:
     """A folder's dump files of some categories: those in its ``table`` of lines or else the raw files themselves.
 
@@ -30,7 +56,7 @@ class DumpFiles:
         pattern: str | None = None,
         table: str = "dump_lines",
     ):
-        self.spark = spark
+        self.spark, self.folder = spark, folder
         self._raw: dict[str, ListedFile] = {}
         tables = Tables(spark, folder)
         if pattern is None and table in tables:
@@ -54,24 +80,45 @@ class DumpFiles:
         numbers = file_numbers(self._raw)
         return {name: f"{numbers[name]}-{file.size}-{file.modified}" for name, file in self._raw.items()}
 
-    def lines(self) -> DataFrame:
-        """One row per line: ``row_id``, ``source_file``, ``raw_line``."""
-        return self.stored(lambda lines: lines) if self._raw else self._table
+    def require(self, categories: Sequence[str]) -> None:
+        """Fail unless each of the categories has a file."""
+        if lacking := [category for category in categories if not any(category in name for name in self.versions)]:
+            raise FileNotFoundError(f"There is no {' and no '.join(lacking)} file in {self.folder}.")
 
-    def stored(self, parse: Callable[[DataFrame], DataFrame], names: Collection[str] | None = None) -> DataFrame:
-        """Read all files or the named ones, once, and store what ``parse`` makes of each ``raw_line``.
+    def lines(self) -> DataFrame:
+        """One row per line: ``row_id``, ``source_file``, ``raw_line``. Raw files are counted in a pass of their own."""
+        scan = self.scan()
+        numbered = scan.numbering(scan.lines.selectExpr("source_file", "split", "place AS first", "1 AS n_lines"))
+        return numbered(scan.lines).select("row_id", "source_file", "raw_line")
 
-        It must keep every row and the other columns.
-        """
+    def scan(self, names: Collection[str] | None = None) -> DumpScan:
+        """All files, or the named ones."""
         if not self._raw:
             chosen = self._table if names is None else self._table.where(F.col("source_file").isin(list(names)))
-            return materialize(parse(chosen))
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(self._raw[name].uri)) for name in names or self._raw]
+            columns = "source_file", "0L AS split", "row_id AS place", "raw_line", "source_file AS categories"
+            return DumpScan(chosen.selectExpr(*columns))
+        alike = defaultdict(list)
+        for name in names or self._raw:
+            alike[" ".join(category for category in CATEGORIES if category in name)].append(self._raw[name])
+        scans = [self._text_lines(listed).withColumn("categories", F.lit(named)) for named, listed in alike.items()]
+        return DumpScan(union_all(scans), file_numbers(self._raw))
+
+    def _text_lines(self, listed: list[ListedFile]) -> DataFrame:
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file.uri)) for file in listed]
         lines = self.spark.read.text(paths, lineSep="\n").select(
             F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            place_in_task().alias("_place"),
+            F.col("_metadata.file_block_start").alias("split"),
+            place_in_task().alias("place"),
             # The text reader does not decode, so casting gives the original Latin-1 bytes back.
             F.col("value").cast("binary").alias("raw_line"),
         )
-        return numbered_lines(materialize(parse(lines)), file_numbers(self._raw))
+        return _with_fixed_splits(lines)
+
+
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """The same rows, read by the same tasks in every job. Nothing is stored, and no row leaves the JVM.
+
+    Spark sizes splits by the cores at hand, so a line's place would otherwise change when an executor is lost.
+    """
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)

@@ -82,20 +82,18 @@ def file_numbers(names: Iterable[str]) -> dict[str, int]:
     return numbers
 
 
-def numbered_lines(stored: DataFrame, numbers: dict[str, int]) -> DataFrame:
-    """Turn the ``_split`` and the ``_place`` in the task of stored dump lines into their ``row_id``.
+def line_shifts(runs: DataFrame, numbers: dict[str, int]) -> DataFrame:
+    """Per ``source_file`` and ``split``, the ``shift`` that turns a line's place in its task into its ``row_id``.
 
-    Its low ``LINE_BITS`` bits are the line's number in its ``source_file``, from 1, however the file was split.
+    ``runs`` must account for all lines: each row stands for ``n_lines`` of one split, from the place ``first`` on. The
+    low ``LINE_BITS`` bits of a ``row_id`` are the line's number in its file, from 1, however the file was split.
     """
-    files = stored.sparkSession.createDataFrame(pa.table({"source_file": [*numbers], "_file": [*numbers.values()]}))
-    splits = stored.groupBy("source_file", "_split").agg(F.min("_place").alias("first"), F.count("*").alias("n"))
-    lines_so_far = F.sum("n").over(Window.partitionBy("source_file").orderBy("_split"))
-    shifts = splits.select("source_file", "_split", (lines_so_far - F.expr("n + first - 1")).alias("_shift"))
-    return (
-        stored.join(materialize(shifts.join(files, "source_file")), ["source_file", "_split"])
-        .withColumn("row_id", _row_id(F.col("_file"), F.expr("_place + _shift"), LINE_BITS))
-        .drop("_split", "_place", "_shift", "_file")
-    )
+    files = runs.sparkSession.createDataFrame(pa.table({"source_file": [*numbers], "file": [*numbers.values()]}))
+    splits = runs.groupBy("source_file", "split").agg(F.expr("min(first) + sum(n_lines) - 1 AS last"), F.sum("n_lines"))
+    last_line = F.sum("sum(n_lines)").over(Window.partitionBy("source_file").orderBy("split"))
+    shift = _row_id(F.col("file"), F.col("last_line"), LINE_BITS) - F.col("last")
+    counted = splits.withColumn("last_line", last_line).join(files, "source_file")
+    return materialize(counted.select("source_file", "split", shift.alias("shift")))
 
 
 def _row_id(file: Column, place: Column, bits: int) -> Column:

@@ -182,11 +182,13 @@ def test_a_late_file_reaches_tables_streams_and_merges_like_a_fresh_run(spark, t
     assert results == run("fresh")
 
 
-def test_a_load_reads_the_raw_text_once(spark, tmp_path, out, event_log):
-    raw = folder_of(tmp_path / "raw", {"K202509.ESTABELE0.csv": (b'1;"A\nB"' + b";" * 29 + b'\nstray"\n') * 50})
+@pytest.mark.parametrize("name, after, n_passes", [(b"A", b"\n", 2), (b'"A\nB"', b'\nstray"\n', 3)])
+def test_a_load_makes_a_third_pass_only_for_irregular_lines(spark, tmp_path, out, event_log, name, after, n_passes):
+    raw = folder_of(tmp_path / "raw", {"K202509.ESTABELE0.csv": (b"1;" + name + b";" * 29 + after) * 50})
     with event_log() as events:
-        assert jobs.load_establishment_files(spark, raw, out, strict=True).count() == 50
-    assert events.n_stages_with("Scan text") == 1
+        assert jobs.load_establishment_files(spark, raw, out).count() == 50
+    assert events.n_stages_with("Scan text") == n_passes
+    assert jobs.load_establishment_files(spark, raw, strict=True).count() == 50
 
 
 def test_raw_files_become_a_map(spark, tmp_path, out):
@@ -231,8 +233,8 @@ def test_records_with_a_line_break_are_rejoined_across_splits(spark, tmp_path, s
     set_conf({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"})
     cut = [b'%d;"UPPER\nLOWER ""%d""";x\n' % (number, number) for number in range(100)]
     raw = folder_of(tmp_path / "raw", {"K202509.EMPRECSV0.csv": b'0;"lone\n100;WHOLE\n' + b"".join(cut)})
-    assert rows_of(jobs.load_company_files(spark, raw), "razao_social") == [("WHOLE",)]
-    loaded = jobs.load_company_files(spark, raw, rejoin=True).orderBy("row_id").collect()
+    assert rows_of(jobs.load_company_files(spark, raw, rejoin=False), "razao_social") == [("WHOLE",)]
+    loaded = jobs.load_company_files(spark, raw).orderBy("row_id").collect()
     assert [row.razao_social for row in loaded] == ["WHOLE", *(f'UPPER\nLOWER "{number}"' for number in range(100))]
 
 
