@@ -61,6 +61,10 @@ class StoredTable:
             winners = keep_first(contenders, keys, [*order, "_new"]).where("_new").drop("_new")
             self._append(state | {"keys": list(keys)}, winners)
 
+    def overwrite_keys(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Store rows, one per key, in place of those that have their keys. No stored row is looked up for this."""
+        self._append(self._state() | {"keys": list(keys)}, rows)
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier states and of stopped writes."""
         unused = set(files.list_sizes(self.spark, f"{self.path}/rows")) - set(self._state()["folders"])

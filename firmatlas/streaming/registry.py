@@ -7,11 +7,11 @@ from firmatlas.functions.addresses import postal_address
 from firmatlas.functions.registry import full_cnpj, is_active, size_class
 from firmatlas.operators.columns import present
 from firmatlas.operators.partners import NAME, listed_companies, partners_of
-from firmatlas.operators.snapshots import newest_first, with_company
+from firmatlas.operators.snapshots import month_number, with_company
 from firmatlas.plans.lists.inputs import user_list
 from firmatlas.scratch import materialize
 from firmatlas.sources.tables import Tables
-from firmatlas.streaming.runner import job_folder, merge_batches
+from firmatlas.streaming.runner import job_folder, keep_table, new_firsts
 
 
 def stream_active_establishments(
@@ -29,7 +29,7 @@ def stream_active_establishments(
         "codigo_municipio",
     )
     folder = job_folder(spark, out, "stream_active_establishments")
-    return merge_batches(sites.fillna(""), folder, lambda table, batch: table.upsert(batch, ["cnpj"], ["row_id"]))
+    return keep_table(new_firsts(sites.fillna(""), ["cnpj"], ["row_id"]), folder, ["cnpj"])
 
 
 def stream_company_upsert(
@@ -40,9 +40,7 @@ def stream_company_upsert(
         "company", "month", "row_id", "razao_social", "capital_social", size_class().alias("porte_empresa_txt")
     )
     folder = job_folder(spark, out, "stream_company_upsert")
-    return merge_batches(
-        companies.fillna(""), folder, lambda table, batch: table.upsert(batch, ["company"], newest_first())
-    )
+    return keep_table(new_firsts(companies.fillna(""), ["company"], [-month_number(), "row_id"]), folder, ["company"])
 
 
 def stream_partner_links(
@@ -60,4 +58,4 @@ def stream_partner_links(
     links = partners_of(materialize(watched.select("cnpj_basico", *carried)), source.stream("socios", files_per_batch))
     links = links.select("row_id", "source_file", *carried, NAME, "doc_socio", "identificador_socio_txt")
     folder = job_folder(spark, out, "stream_partner_links")
-    return merge_batches(links, folder, lambda table, batch: table.upsert(batch, ["row_id"], ["source_file"]))
+    return keep_table(new_firsts(links, ["row_id"], ["source_file"]), folder, ["row_id"])

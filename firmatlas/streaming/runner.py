@@ -1,35 +1,58 @@
 """Running a stream until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
+from firmatlas.functions import ColumnOrName
 from firmatlas.scratch import scratch_folder
+from firmatlas.session import with_settings
 from firmatlas.sinks.stored_table import StoredTable
 from firmatlas.sources.tables import empty_table
 
+# State lies on the executors' disks, not in their heaps. Each batch adds only its changes to the progress folder, from
+# which any executor can restore the state of a lost one.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def job_folder(spark: SparkSession, out: str | None, name: str) -> str:
     return f"{out or scratch_folder(spark)}/{name}"
 
 
-def catch_up(writer: DataStreamWriter, folder: str) -> None:
-    writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start().awaitTermination()
+def new_firsts(stream: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName] = ()) -> DataFrame:
+    """Of each batch, the rows that come before all earlier ones of their key in ascending ``order``; one per key.
+
+    Each key's first row so far is kept as state, so a batch looks up its own keys and reads no table. A row that ties
+    with it is dropped. Every task passes on one row per key, so a key with a third of the rows crowds none.
+    """
+    # Within a batch the current time stands still, and a batch that is run again gets the same.
+    stamped = stream.select(*keys, F.struct(*order, F.current_timestamp().alias("came"), F.struct("*").alias("row")))
+    firsts = stamped.toDF(*keys, "entry").groupBy(*keys).agg(F.min("entry").alias("first"))
+    return firsts.where(F.col("first.came") == F.current_timestamp()).select("first.row.*")
 
 
-def merge_batches(
-    stream: DataFrame, folder: str, merge: Callable[[StoredTable, DataFrame], None], output_mode: str = "append"
+def keep_table(
+    updates: DataFrame, folder: str, keys: Sequence[str], prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> DataFrame:
-    """Merge every new batch into the folder's table, and return the table.
+    """Store what ``prepare`` makes of every new batch in the folder's table, and return the table.
 
-    Spark hands a batch over again if the job stopped before it was marked as done, so merging one twice must
-    change nothing.
+    A batch has one row per key, which hides the stored one. Spark hands a batch over again if the job stopped before
+    it was marked as done; its rows then merely hide themselves.
     """
+    spark = updates.sparkSession
 
-    def merge_batch(batch: DataFrame, _: int) -> None:
-        merge(StoredTable(batch.sparkSession, f"{folder}/table"), batch)
+    def store(batch: DataFrame, _: int) -> None:
+        StoredTable(batch.sparkSession, f"{folder}/table").overwrite_keys(prepare(batch), keys)
 
-    catch_up(stream.writeStream.outputMode(output_mode).foreachBatch(merge_batch), folder)
-    table = StoredTable(stream.sparkSession, f"{folder}/table")
-    return table.read() if table.exists() else empty_table(stream.sparkSession, stream.schema)
+    writer = updates.writeStream.outputMode("update").foreachBatch(store).trigger(availableNow=True)
+    with with_settings(spark, _STATE_SETTINGS):
+        running = writer.option("checkpointLocation", f"{folder}/progress").start()
+    running.awaitTermination()
+    table = StoredTable(spark, f"{folder}/table")
+    return table.read() if table.exists() else prepare(empty_table(spark, updates.schema))

@@ -8,7 +8,7 @@ import pytest
 
 from firmatlas import jobs
 from firmatlas.statements import statement
-from tests.support import TABLE_SCHEMAS, assert_same_rows, run_sql
+from tests.support import TABLE_SCHEMAS, arrow_table, assert_same_rows, run_sql
 
 STREAMS = {
     "stream_active_establishments": "estabelecimentos",
@@ -39,3 +39,26 @@ def test_stream_survives_a_stop_between_storing_and_marking_a_batch(spark, odd_t
     for mark in Path(out, name, "progress/commits").glob("*1*"):
         mark.unlink()
     assert_same_rows(run_after_arrival_of(2), run_sql(statement(name), odd_tables))
+
+
+@pytest.mark.parametrize("name", ["stream_active_establishments", "stream_pending_addresses"])
+def test_a_batch_costs_its_own_rows_however_large_the_table_is(spark, tmp_path, out, event_log, name):
+    def run_after_arrival_of(numbers: list[int], first_id: int):
+        # Made-up establishments, each with an address of its own.
+        site = {"source_file": "K202509.ESTABELE0.csv", "situacao_cadastral": "02"}
+        rows = [
+            site | {"row_id": row_id, "cnpj_basico": str(number), "logradouro": f"RUA {number}"}
+            for row_id, number in enumerate(numbers, first_id)
+        ]
+        pq.write_table(arrow_table("estabelecimentos", rows), tmp_path / f"estabelecimentos.parquet/{first_id}.parquet")
+        with event_log() as events:
+            table = getattr(jobs, name)(spark, str(tmp_path), out)
+        return table, events
+
+    (tmp_path / "estabelecimentos.parquet").mkdir()
+    _, events = run_after_arrival_of([*range(12_000), *[7] * 6000], first_id=0)
+    assert events.largest_shuffle_read < 3000
+    table, events = run_after_arrival_of([5, 7, 20_000, 20_000, 20_001], first_id=10**6)
+    assert (events.rows_read, events.rows_written) == (5, 2)
+    assert table.count() == 12_002 and any(Path(out, name, "progress/state").rglob("*.changelog"))
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
