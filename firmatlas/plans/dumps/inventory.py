@@ -11,6 +11,7 @@ from firmatlas.layouts import CATEGORIES
 from firmatlas.operators.columns import union_all
 from firmatlas.scratch import materialize
 from firmatlas.sinks.tables import write_csv
+from firmatlas.sources.digests import rows_digest
 from firmatlas.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -24,6 +25,20 @@ def dump_file_inventory(spark: SparkSession, tables: str) -> DataFrame:
     return _loaded_files(Tables(spark, tables)).withColumn("is_latest", latest)
 
 
+def dump_file_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """A digest of each dump file's loaded rows, to tell whether two loads or two copies of the tables are the same.
+
+    It changes with any value or ``row_id``, but not with the order or the part files in which the rows are stored.
+    """
+    source = Tables(spark, tables)
+    return union_all(
+        source[name]
+        .groupBy(F.lit(name).alias("table_name"), "source_file")
+        .agg(F.count("*").alias("n_rows"), F.format_string("%015x", rows_digest(name)).alias("digest"))
+        for name in DUMP_TABLES
+    )
+
+
 def expected_dump_files(spark: SparkSession, tables: str) -> DataFrame:
     """The files of the publisher's newest month, with their loaded rows and whether they are missing."""
     source = Tables(spark, tables)

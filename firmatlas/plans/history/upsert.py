@@ -12,6 +12,7 @@ from firmatlas.operators.ranking import keep_first
 from firmatlas.operators.snapshots import rows_of_months
 from firmatlas.scratch import scratch_folder
 from firmatlas.sinks.stored_table import StoredTable
+from firmatlas.sources.digests import TableState, file_contents, table_states
 from firmatlas.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -28,29 +29,32 @@ def registry_upsert(
     """Merge the monthly dumps, one at a time, into the stored table ``registry``, and return that table.
 
     Each merge is stored together with the merged months and their files, so a stopped run goes on with the first
-    month that it didn't finish and a failed merge leaves the table as it was. A month is merged again when its files
-    or their row counts have changed, as after a late file. ``months`` merges just these, even again. Neither order
-    nor repeats change the result. Without ``out`` the table is built in scratch space.
+    month that it didn't finish and a failed merge leaves the table as it was. A month is merged again when the digest
+    of one of its files has changed, as after a late or corrected file. ``months`` merges just these, even again.
+    Neither order nor repeats change the result. Without ``out`` the table is built in scratch space.
     """
-    dumps = Tables(spark, tables)["estabelecimentos"]
-    registry = StoredTable(spark, f"{out or scratch_folder(spark)}/registry")
-    merged = registry.properties().get("merged_files", {})
-    for month, dump_files in _files_by_month(dumps).items():
-        if dump_files != merged.get(month) if months is None else month in months:
+    source, registry = Tables(spark, tables), StoredTable(spark, f"{out or scratch_folder(spark)}/registry")
+    dumps, noted = source["estabelecimentos"], registry.properties()
+    merged = noted.get("merged_files", {})
+    states = table_states(source, ["estabelecimentos"], [noted.get("states", {})])
+    for month, dump_files in _files_by_month(states["estabelecimentos"]).items():
+        earlier = merged.get(month, {})
+        if earlier | dump_files != earlier if months is None else month in months:
             versions = _versions(rows_of_months(dumps, [month]))
-            merged[month] = dump_files
-            rows = _merged(registry.read(), versions) if registry.exists() else versions
-            registry.replace(rows, merged_months=sorted(merged), merged_files=merged)
+            merged[month] = earlier | dump_files
+            has_all_files = merged[month] == dump_files
+            rows = _merged(registry.read(), versions, has_all_files) if registry.exists() else versions
+            registry.replace(rows, merged_months=sorted(merged), merged_files=merged, states=states)
             log.info("Merged month %s", month)
     rows = registry.read() if registry.exists() else _versions(rows_of_months(dumps, []))
     return rows.withColumn("in_latest", F.col("last_month") == max(merged, default=""))
 
 
-def _files_by_month(dumps: DataFrame) -> dict[str, dict[str, int]]:
-    """For each month, ascending, the number of rows from each of its files."""
-    listing: dict[str, dict[str, int]] = {}
-    for name, n_rows in dumps.groupBy("source_file").count().collect():
-        listing.setdefault(month_in_name(name), {})[name] = n_rows
+def _files_by_month(state: TableState) -> dict[str, dict[str, list[int]]]:
+    """For each month, ascending, the row count and digest of each of its files."""
+    listing: dict[str, dict[str, list[int]]] = {}
+    for name, content in file_contents(state).items():
+        listing.setdefault(month_in_name(name), {})[name] = content
     return dict(sorted(listing.items()))
 
 
@@ -60,11 +64,15 @@ def _versions(dump: DataFrame) -> DataFrame:
     return firsts.selectExpr("cnpj", *VERSION_COLUMNS, "month AS first_month", "month AS last_month").fillna("")
 
 
-def _merged(stored: DataFrame, versions: DataFrame) -> DataFrame:
-    """Insert and update in one join, which finds the versions already partitioned by its key."""
-    stays = """
+def _merged(stored: DataFrame, versions: DataFrame, has_all_files: bool) -> DataFrame:
+    """Insert and update in one join, which finds the versions already partitioned by its key.
+
+    Versions from all files of a month replace that month's stored ones. If some file has been cleared away since, a
+    stored version that was read earlier may be from there, and stays.
+    """
+    stays = f"""
         new.row_id IS NULL OR old.last_month > new.last_month
-        OR old.last_month = new.last_month AND old.row_id < new.row_id
+        OR old.last_month = new.last_month AND old.row_id < new.row_id AND NOT {has_all_files}
     """
     return (
         stored.alias("old")

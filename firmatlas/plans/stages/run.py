@@ -1,5 +1,6 @@
 """All five stages as one run that can be stopped and started again."""
 
+import functools
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -21,6 +22,7 @@ from firmatlas.operators.partners import enrichment_records, for_enrichment, lis
 from firmatlas.plans.dumps.inventory import dump_completeness
 from firmatlas.plans.geocoding.cache import Geocache
 from firmatlas.plans.stages.enrichment import enrich, link, require_roles
+from firmatlas.plans.stages.inputs import STAGES, StageInputs
 from firmatlas.plans.stages.selection import DEFAULT_CITIES, DEFAULT_UF, active_by_city, city_sites
 from firmatlas.scratch import materialize
 from firmatlas.sinks.map_documents import read_map_features, read_map_meta, write_map_document
@@ -30,8 +32,8 @@ from firmatlas.sources.user_tables import read_stage_table
 
 log = logging.getLogger(__name__)
 
-STAGES = ("active_by_city", "segment_by_activity", "enrich_with_companies", "link_partners", "registry_to_map")
 SELECTION_NOTE = "selection.json"
+STALE_POLICIES = ("report", "rebuild", "ignore")
 
 # Stored outputs of the first two stages are reused only if they have these columns.
 REQUIRED_CONTACTS = ("email", "telefone_1_full", "telefone_2_full", "telefones_norm")
@@ -50,6 +52,7 @@ def registry_to_map(
     max_lookups: int | None = None,
     reset_cache: bool = False,
     month: str | None = None,
+    stale: str = "report",
 ) -> DataFrame:
     """The whole run: map the chosen cities' active establishments of a segment, with companies and partners.
 
@@ -58,8 +61,12 @@ def registry_to_map(
     geocache with its logs and writes the map document ``registry_to_map``, anew if an option asks for another.
     New addresses are looked up in the first of the cities, at most ``max_lookups`` of them. ``cache`` is a
     geocache to start from instead of the table. ``month`` (yyyymm) takes one dump instead of all that are loaded.
+
+    Each stage notes the digests of the dump files that it was built from, and is ``stale`` once they differ. The job
+    can "report" that and still skip the stage, "rebuild" it, or "ignore" the matter, which spares digesting the tables.
     """
-    run = Run(Tables(spark, tables, month), out, cities, uf, codes, cache, keep_unlocated, max_lookups, reset_cache)
+    source = Tables(spark, tables, month)
+    run = Run(source, out, cities, uf, codes, cache, keep_unlocated, max_lookups, reset_cache, stale)
     if out:
         dump_completeness(spark, tables)
     return run.features()
@@ -77,17 +84,32 @@ def resume_run(
     keep_unlocated: bool = False,
     max_lookups: int | None = None,
     month: str | None = None,
+    stale: str = "report",
 ) -> DataFrame:
     """Finish a stopped run, and tell for each stage whether it was skipped or rebuilt and how many rows it has.
 
     A stage is rebuilt if its output is missing, half-written or lacks the contact columns. That doesn't force
-    the later stages.
+    the later stages. ``stale`` is as for ``registry_to_map``.
     """
-    run = Run(Tables(spark, tables, month), out, cities, uf, codes, cache, keep_unlocated, max_lookups)
+    run = Run(Tables(spark, tables, month), out, cities, uf, codes, cache, keep_unlocated, max_lookups, stale=stale)
     run.features()
     return run.report()
 
 
+def stale_stages(spark: SparkSession, tables: str, *, run: str) -> DataFrame:
+    """For each stored stage of a run, the dump files that were added, removed or changed since it was built.
+
+    ``run`` is the run's output folder, which is left as it is. Rows that were merely stored anew are no change.
+    """
+    if not files.exists(spark, f"{run}/{SELECTION_NOTE}"):
+        raise FileNotFoundError(f"There is no run in {run}.")
+    month = json.loads(files.read_text(spark, f"{run}/{SELECTION_NOTE}")).get("month")
+    inputs = StageInputs(Tables(spark, tables, month), run)
+    stored = [(number, name) for number, name in enumerate(STAGES, start=1) if files.exists(spark, f"{run}/{name}")]
+    lines = [(number, name, *change) for number, name in stored for change in inputs.changes(name)]
+    return spark.createDataFrame(lines, "stage int, name string, table_name string, source_file string, change string")
+
+
 def stage_funnel(
     spark: SparkSession,
     tables: str,
@@ -137,9 +159,14 @@ class Run:
     keep_unlocated: bool = False
     max_lookups: int | None = None
     reset_cache: bool = False
+    stale: str = "report"
     actions: dict[str, str] = field(default_factory=dict, init=False)
     outputs: dict[str, DataFrame] = field(default_factory=dict, init=False)
 
+    def __post_init__(self):
+        if self.stale not in STALE_POLICIES:
+            raise ValueError(f"stale must be one of {', '.join(STALE_POLICIES)}, not {self.stale!r}.")
+
     def features(self) -> DataFrame:
         """Run the stages that are still to do, and return the map's features."""
         if not self.out:
@@ -155,6 +182,7 @@ class Run:
         linked = self._stored(STAGES[3], lambda: link(self.source, enriched))
         if self._must_build(STAGES[4], finished=self._has_map()):
             self._build_map(segment, linked)
+            self._record_inputs(STAGES[4])
         return read_map_features(self.source.spark, self._path(STAGES[4]))
 
     def report(self) -> DataFrame:
@@ -195,7 +223,19 @@ class Run:
     def _sites(self) -> DataFrame:
         return city_sites(self.source, self.cities, self.uf, allow_empty=not self.out)
 
+    @functools.cached_property
+    def _inputs(self) -> StageInputs | None:
+        return None if self.stale == "ignore" else StageInputs(self.source, self.out)
+
+    def _record_inputs(self, stage: str) -> None:
+        if self._inputs:
+            self._inputs.record(stage)
+
     def _must_build(self, stage: str, finished: bool) -> bool:
+        if self._inputs and finished and (changes := list(self._inputs.changes(stage))):
+            _, name, change = changes[0]
+            log.warning("Stage %s is stale: %s was %s, and %d more files differ", stage, name, change, len(changes) - 1)
+            finished = self.stale != "rebuild"
         self.actions[stage] = "skipped" if finished else "rebuilt"
         log.info("%s stage %s", "Skipping" if finished else "Building", stage)
         return not finished
@@ -207,6 +247,7 @@ class Run:
         columns = [] if stored is None else [name.lower() for name in stored.columns]
         if self._must_build(stage, finished=stored is not None and set(required) <= set(columns)):
             self.outputs[stage] = write_table(build(), path)
+            self._record_inputs(stage)
         else:
             self.outputs[stage] = stored.toDF(*columns)
         return self.outputs[stage]
