@@ -2,7 +2,7 @@
 
 from firmatlas.plans.audits.integrity import duplicate_key_audit, orphan_code_audit
 from firmatlas.plans.audits.records import batch_size_advice, establishment_validation, row_width_profile
-from firmatlas.plans.dumps.inventory import dump_completeness, dump_file_inventory, expected_dump_files
+from firmatlas.plans.dumps.inventory import dump_completeness, dump_file_digests, dump_file_inventory, expected_dump_files
 from firmatlas.plans.dumps.loading import (
     dump_layout_check,
     load_company_files,
@@ -12,7 +12,9 @@ from firmatlas.plans.dumps.loading import (
     load_partner_files,
     rejoin_cut_records,
 )
+from firmatlas.plans.dumps.profiles import dump_field_profile
 from firmatlas.plans.dumps.raw_map import raw_dump_to_map
+from firmatlas.plans.dumps.regional import regional_dump_extract
 from firmatlas.plans.geocoding.cache import (
     address_variant_matching,
     geocache_refresh,
@@ -47,6 +49,7 @@ from firmatlas.plans.maps.documents import cache_to_map, map_extent, map_popups,
 from firmatlas.plans.market.activities import activity_pairs, top_activities
 from firmatlas.plans.market.estimates import approx_capital_quantiles, approx_companies_by_activity
 from firmatlas.plans.market.segments import (
+    establishment_survival,
     openings_closings,
     segment_concentration,
     segment_partner_profile,
@@ -61,11 +64,12 @@ from firmatlas.plans.nationwide.stages import (
     nearest_competitor,
     segment_nationwide,
 )
+from firmatlas.plans.nationwide.store import store_by_company
 from firmatlas.plans.ownership.companies import branch_networks, company_groups, ownership_chains
 from firmatlas.plans.ownership.contacts import shared_contacts
 from firmatlas.plans.ownership.people import company_partner_lists, partner_identity_resolution, partner_portfolios
 from firmatlas.plans.stages.enrichment import enrich_with_companies, enrichment_index, link_partners
-from firmatlas.plans.stages.run import registry_to_map, resume_run, stage_funnel
+from firmatlas.plans.stages.run import registry_to_map, resume_run, stage_funnel, stale_stages
 from firmatlas.plans.stages.selection import active_by_city, segment_by_activity
 from firmatlas.sources.archives import unpack_archives
 from firmatlas.streaming.geocoding import stream_geocoder_hourly, stream_pending_addresses
@@ -86,6 +90,8 @@ __all__ = [
     "company_groups",
     "company_partner_lists",
     "dump_completeness",
+    "dump_field_profile",
+    "dump_file_digests",
     "dump_file_inventory",
     "dump_layout_check",
     "duplicate_key_audit",
@@ -95,6 +101,7 @@ __all__ = [
     "establishment_addresses",
     "establishment_contacts",
     "establishment_history",
+    "establishment_survival",
     "establishment_validation",
     "expected_dump_files",
     "geocache_refresh",
@@ -140,6 +147,7 @@ __all__ = [
     "points_in_city_boxes",
     "raw_dump_to_map",
     "read_map_documents",
+    "regional_dump_extract",
     "registry_to_map",
     "registry_upsert",
     "rejoin_cut_records",
@@ -155,6 +163,8 @@ __all__ = [
     "shared_contacts",
     "snapshot_changes",
     "stage_funnel",
+    "stale_stages",
+    "store_by_company",
     "stream_active_establishments",
     "stream_company_upsert",
     "stream_geocoder_hourly",

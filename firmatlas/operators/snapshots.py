@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from firmatlas.functions.dump_names import file_month
 from firmatlas.functions.registry import company_number, full_cnpj, is_active
 from firmatlas.functions.text import or_empty
+from firmatlas.layouts import COMPANY_HASH
+from firmatlas.operators.columns import present
 from firmatlas.operators.joins import with_group_totals
 from firmatlas.operators.ranking import keep_first
 
@@ -59,7 +61,7 @@ def newest_dump(rows: DataFrame) -> DataFrame:
 
 def current_establishments(establishments: DataFrame) -> DataFrame:
     """Each establishment's first row in the latest dump that has it, with ``cnpj``, ``company`` and no nulls."""
-    current = keep_first(with_cnpj(establishments), ["cnpj"], newest_first())
+    current = _current(with_cnpj(establishments), "cnpj")
     return current.withColumn("company", company_number()).fillna("")
 
 
@@ -70,7 +72,7 @@ def active_establishments(establishments: DataFrame) -> DataFrame:
 
 def current_companies(companies: DataFrame) -> DataFrame:
     """Each ``company``'s first row in the latest dump that has it, without nulls."""
-    return keep_first(with_company(companies), ["company"], newest_first()).fillna("")
+    return _current(with_company(companies), "company").fillna("")
 
 
 def current_partners(partners: DataFrame) -> DataFrame:
@@ -81,3 +83,8 @@ def current_partners(partners: DataFrame) -> DataFrame:
     rows = with_company(partners).withColumn("_edition", month_number())
     dated = with_group_totals(rows, ["company"], ["row_id"], F.max("_edition").alias("_latest"))
     return dated.where("_edition = _latest").drop("_edition", "_latest").fillna("")
+
+
+def _current(rows: DataFrame, key: str) -> DataFrame:
+    """Rows that are bucketed by company are grouped within their buckets, which spares the shuffle."""
+    return keep_first(rows, present(rows, [COMPANY_HASH, key]), newest_first())

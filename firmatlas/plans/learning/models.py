@@ -17,10 +17,10 @@ from firmatlas.functions.activities import PRIMARY, TECHNOLOGY, Codes, parse_cod
 from firmatlas.functions.registry import as_amount, as_date, is_active, is_closed, size_class
 from firmatlas.functions.text import digits, folded, trimmed
 from firmatlas.operators.evidence import fit_weights, score_rows
-from firmatlas.operators.joins import join_to_one
-from firmatlas.operators.snapshots import current_companies, current_establishments
+from firmatlas.operators.snapshots import current_establishments
 from firmatlas.scratch import materialize
 from firmatlas.sinks.tables import replacing, write_table
+from firmatlas.sources.company_store import sites_with_companies
 from firmatlas.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -47,10 +47,8 @@ def learn_closure_risk(
     A high score with label 0 marks an active establishment that is likely to be stale.
     """
     source = Tables(spark, tables)
-    sites = current_establishments(source["estabelecimentos"]).where(is_active() | is_closed())
-    companies = current_companies(source["empresas"]).select(
-        "company", "porte_empresa", "natureza_juridica", "capital_social"
-    )
+    details = {name: F.col(name) for name in ("porte_empresa", "natureza_juridica", "capital_social")}
+    sites = sites_with_companies(source, details, is_active() | is_closed())
     traits = {
         "opened": F.year(as_date("data_inicio_atividade")),
         "division": F.substring(PRIMARY, 1, 2),
@@ -63,7 +61,7 @@ def learn_closure_risk(
         "capital_digits": F.floor(F.log10(as_amount("capital_social") + 1)),
     }
     tokens = F.array(*[F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()])
-    examples = join_to_one(sites, companies, ["company"]).withColumns({"label": is_closed(), "tokens": tokens})
+    examples = sites.withColumns({"label": is_closed(), "tokens": tokens})
     return _learn_and_score(examples, out and f"{out}/learn_closure_risk", model, smoothing=50)
 
 

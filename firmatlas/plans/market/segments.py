@@ -1,16 +1,19 @@
 """Exact figures on a segment, from each establishment's current row."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmatlas.functions.activities import TECHNOLOGY, Codes, in_segment
-from firmatlas.functions.registry import as_amount, as_date, is_closed, partner_kind, size_class
+from firmatlas.functions.registry import as_amount, as_date, is_active, is_closed, partner_kind, size_class
 from firmatlas.functions.text import trimmed
 from firmatlas.layouts import COUNTRIES
+from firmatlas.operators.columns import with_computed_once
 from firmatlas.operators.grouping import total_amount
-from firmatlas.operators.joins import join_to_one
 from firmatlas.operators.lookups import code_list, decode
-from firmatlas.operators.snapshots import active_establishments, current_companies, current_establishments, with_company
+from firmatlas.operators.snapshots import active_establishments, current_establishments, with_company
+from firmatlas.sources.company_store import sites_with_companies
 from firmatlas.sources.tables import Tables
 
 
@@ -31,16 +34,39 @@ def openings_closings(spark: SparkSession, tables: str, *, codes: Codes = TECHNO
     return months.withColumn("running_net", F.sum(F.expr("n_opened - n_closed")).over(so_far))
 
 
+def establishment_survival(
+    spark: SparkSession, tables: str, *, codes: Codes = TECHNOLOGY, last_day: str = "2025-09-30"
+) -> DataFrame:
+    """How long businesses last: Kaplan-Meier curves by age in years, per state, for the segment and for the rest.
+
+    An establishment that hasn't closed by the ``last_day`` of observation counts as at risk up to the age it had then.
+    Those that opened later are left out, like those without an opening date and closed ones without a possible date.
+    """
+    end = F.lit(date.fromisoformat(last_day))
+    opened, closed = F.col("opened"), F.col("closed")
+    days = F.struct(as_date("data_inicio_atividade").alias("opened"), as_date("data_situacao_cadastral").alias("closed"))
+    closure = is_closed() & (closed <= end)
+    age = F.floor(F.datediff(F.when(closure, closed).otherwise(end), opened) / 365).cast("int")
+    ages = (
+        with_computed_once(current_establishments(Tables(spark, tables)["estabelecimentos"]), "days", days)
+        .select("*", "days.*")
+        .where((opened <= end) & (~is_closed() | (closed >= opened)))
+        .groupBy("uf", in_segment(codes).alias("in_segment"), age.alias("age"))
+        .agg(F.count("*").alias("n_leaving"), F.count_if(closure).alias("n_closed"))
+    )
+    # The windows run over ages and not establishments.
+    curve = Window.partitionBy("uf", "in_segment")
+    at_risk = F.sum("n_leaving").over(curve.orderBy(F.desc("age"))).alias("n_at_risk")
+    survival = F.product(F.expr("1 - n_closed / n_at_risk")).over(curve.orderBy("age"))
+    return ages.select("uf", "in_segment", "age", at_risk, "n_closed").withColumn("survival", survival)
+
+
 def segment_rollup(spark: SparkSession, tables: str, *, codes: Codes = TECHNOLOGY) -> DataFrame:
     """Size up a segment by company size class at city, state and national level.
 
     A company and its capital count once in each group, however many branches it has there.
     """
-    source = Tables(spark, tables)
-    sites = active_establishments(source["estabelecimentos"]).where(in_segment(codes))
-    companies = current_companies(source["empresas"]).select(
-        "company", size_class().alias("porte"), as_amount("capital_social").alias("capital")
-    )
+    details = {"porte": size_class(), "capital": as_amount("capital_social")}
     group = ["level", "uf", "codigo_municipio", "porte"]
     levels = """
         stack(3, 'city', uf, codigo_municipio,
@@ -48,7 +74,7 @@ def segment_rollup(spark: SparkSession, tables: str, *, codes: Codes = TECHNOLOG
                  'country', '', '') AS (level, uf, codigo_municipio)
     """
     return (
-        join_to_one(sites, companies, ["company"])
+        sites_with_companies(Tables(spark, tables), details, is_active() & in_segment(codes))
         .selectExpr(levels, "ifnull(porte, '') AS porte", "company", "capital")
         .groupBy(*group, "company", "capital")
         .count()

@@ -8,9 +8,8 @@ from firmatlas.functions.addresses import postal_address
 from firmatlas.functions.registry import as_amount, as_date, formatted_cnpj, full_cnpj, is_active, is_head_office
 from firmatlas.functions.text import trimmed
 from firmatlas.operators.establishments import with_contacts
-from firmatlas.operators.joins import join_to_one
-from firmatlas.operators.snapshots import current_companies, current_establishments
 from firmatlas.sinks.tables import write_table
+from firmatlas.sources.company_store import sites_with_companies
 from firmatlas.sources.tables import Tables
 
 
@@ -34,9 +33,8 @@ def typed_registry_table(spark: SparkSession, tables: str, out: str | None = Non
     Values that are no date or amount become null. The job replaces the table ``typed_registry_table``, which
     has one folder per state.
     """
-    source = Tables(spark, tables)
-    sites = current_establishments(source["estabelecimentos"]).select(
-        "company",
+    details = {"razao_social": trimmed("razao_social"), "capital": as_amount("capital_social")}
+    table = sites_with_companies(Tables(spark, tables), details).select(
         "cnpj",
         trimmed("nome_fantasia").alias("nome_fantasia"),
         "uf",
@@ -47,9 +45,6 @@ def typed_registry_table(spark: SparkSession, tables: str, out: str | None = Non
         is_head_office().alias("is_head_office"),
         as_date("data_inicio_atividade").alias("opened_on"),
         as_date("data_situacao_cadastral").alias("status_on"),
+        *details,
     )
-    companies = current_companies(source["empresas"]).select(
-        "company", trimmed("razao_social").alias("razao_social"), as_amount("capital_social").alias("capital")
-    )
-    table = join_to_one(sites, companies, ["company"]).drop("company")
     return write_table(table, f"{out}/typed_registry_table", ["uf"]) if out else table

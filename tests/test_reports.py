@@ -271,3 +271,20 @@ def test_inputs_are_checked_without_an_output_folder_too(spark, two_months):
         jobs.registry_to_map(spark, two_months, cities=["Nowhere"])
     with pytest.raises(ValueError, match="no cnpj of 14 digits"):
         jobs.enrich_list(spark, two_months)
+
+
+def test_survival_counts_the_still_open_as_at_risk_up_to_their_age(spark, tmp_path):
+    lives = [
+        ("08", "20200101", "20200601"),
+        ("08", "20200101", "20220601"),
+        ("02", "20240101", "20240601"),
+        ("8", "20220101", "20251001"),
+        ("08", "20200101", "20191231"),
+        ("08", "20200101", "00000000"),
+        ("02", "20251001", ""),
+    ]
+    columns = "situacao_cadastral", "data_inicio_atividade", "data_situacao_cadastral"
+    sites = [{"source_file": "x", "cnpj_basico": str(n), **dict(zip(columns, life))} for n, life in enumerate(lives)]
+    curve = jobs.establishment_survival(spark, write_tables(tmp_path, estabelecimentos=sites))
+    expected = [(0, 4, 1, 0.75), (1, 3, 0, 0.75), (2, 2, 1, 0.375), (3, 1, 0, 0.375)]
+    assert rows_of(curve, "age", "n_at_risk", "n_closed", "survival") == expected
