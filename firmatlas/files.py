@@ -60,6 +60,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readNBytes(n_bytes))
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, content: str) -> None:
     """Create a small file that appears whole or not at all."""
     draft = f"{path}.draft"

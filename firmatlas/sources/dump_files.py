@@ -5,7 +5,6 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,14 @@ from pyspark.sql import functions as F
 from firmatlas import files
 from firmatlas.layouts import CATEGORIES
 from firmatlas.operators.columns import union_all
-from firmatlas.sources.read_order import ListedFile, file_numbers, line_shifts, list_files, place_in_task
+from firmatlas.sources.read_order import (
+    ListedFile,
+    file_numbers,
+    line_shifts,
+    list_files,
+    place_in_task,
+    with_fixed_splits,
+)
 from firmatlas.sources.tables import Tables
 
 
@@ -104,7 +110,7 @@ class DumpFiles:
         return DumpScan(union_all(scans), file_numbers(self._raw))
 
     def _text_lines(self, listed: list[ListedFile]) -> DataFrame:
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file.uri)) for file in listed]
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in listed]
         lines = self.spark.read.text(paths, lineSep="\n").select(
             F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file"),
             F.col("_metadata.file_block_start").alias("split"),
@@ -112,13 +118,4 @@ class DumpFiles:
             # The text reader does not decode, so casting gives the original Latin-1 bytes back.
             F.col("value").cast("binary").alias("raw_line"),
         )
-        return _with_fixed_splits(lines)
-
-
-def _with_fixed_splits(scan: DataFrame) -> DataFrame:
-    """The same rows, read by the same tasks in every job. Nothing is stored, and no row leaves the JVM.
-
-    Spark sizes splits by the cores at hand, so a line's place would otherwise change when an executor is lost.
-    """
-    spark = scan.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+        return with_fixed_splits(lines)

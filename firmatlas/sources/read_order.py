@@ -33,6 +33,10 @@ class ListedFile(NamedTuple):
     size: int
     modified: int
 
+    @property
+    def path(self) -> str:
+        return unquote(self.uri)
+
     @property
     def name(self) -> str:
         return unquote(self.uri.rpartition("/")[2])
@@ -42,7 +46,7 @@ def list_files(spark: SparkSession, path: str, pattern: str = "*") -> list[Liste
     """The non-empty files that Spark would read, in order; their content is not touched."""
     listing = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(str(path))
     found = listing.select("_metadata.file_path", "length", F.unix_millis("modificationTime")).collect()
-    return sorted(itertools.starmap(ListedFile, found), key=lambda file: unquote(file.uri))
+    return sorted(itertools.starmap(ListedFile, found), key=lambda file: file.path)
 
 
 def place_in_task() -> Column:
@@ -50,13 +54,20 @@ def place_in_task() -> Column:
     return F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
 
 
+def with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """The same rows, read by the same tasks in every job. Nothing is stored, and no row leaves the JVM.
+
+    Spark sizes splits by the cores at hand, so a line's place would otherwise change when an executor is lost.
+    """
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+
+
 def with_read_order(scan: DataFrame, listed: list[ListedFile]) -> DataFrame:
-    """Put ``row_id`` on a plain scan of these Parquet files, or of files that Spark doesn't split."""
+    """Put ``row_id`` on a plain scan of these Parquet files."""
     ranks = pa.table({"_uri": [file.uri for file in listed], "_rank": range(len(listed))})
-    knows_rows = "row_index" in scan.select("_metadata.*").columns
-    place = F.col("_metadata.row_index") if knows_rows else place_in_task()
     return (
-        scan.select("*", F.col("_metadata.file_path").alias("_uri"), place.alias("_place"))
+        scan.selectExpr("*", "_metadata.file_path AS _uri", "_metadata.row_index AS _place")
         .join(scan.sparkSession.createDataFrame(ranks), "_uri")
         .withColumn("row_id", _row_id(F.col("_rank"), F.col("_place"), _LIST_ROW_BITS))
         .drop("_uri", "_rank", "_place")

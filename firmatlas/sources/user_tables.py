@@ -7,28 +7,18 @@ from firmatlas import files
 from firmatlas.layouts import GEOCACHE_FIELDS
 from firmatlas.operators.columns import with_missing_as_empty
 from firmatlas.sinks.stored_table import StoredTable
+from firmatlas.sources.csv_files import read_csv
 from firmatlas.sources.read_order import list_files, with_read_order
 
 
 def read_stage_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a file or a folder of files. CSV columns are all text, so codes keep their leading zeros."""
-    path = str(path)
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"The table is missing: {path}")
-    if path.endswith(".parquet") or any(name.endswith(".parquet") for name in files.list_sizes(spark, path)):
-        return spark.read.parquet(path)
-    rows = spark.read.csv(path, header=True, escape='"', multiLine=True, encoding="UTF-8")
-    return rows.withColumn("row_id", F.col("row_id").cast("bigint")) if "row_id" in rows.columns else rows
+    return _read(spark, str(path), numbered=False)
 
 
 def read_list(spark: SparkSession, path: str) -> DataFrame:
     """Read a table whose row order matters, numbering its rows if it has no ``row_id``."""
-    rows = read_stage_table(spark, path)
-    if "row_id" in rows.columns:
-        return rows
-    if not rows.columns:
-        return rows.withColumn("row_id", F.lit(0).cast("bigint"))
-    return with_read_order(rows, list_files(spark, path))
+    return _read(spark, str(path), numbered=True)
 
 
 def read_geocache(spark: SparkSession, path: str) -> DataFrame:
@@ -48,3 +38,13 @@ def read_json_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(str(path), wholetext=True, pathGlobFilter="*.json").select(
         F.xxhash64("_metadata.file_path").alias("map_id"), "_metadata.file_name", F.col("value").alias("body")
     )
+
+
+def _read(spark: SparkSession, path: str, numbered: bool) -> DataFrame:
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"The table is missing: {path}")
+    if path.endswith(".parquet") or any(name.endswith(".parquet") for name in files.list_sizes(spark, path)):
+        rows = spark.read.parquet(path)
+        return with_read_order(rows, list_files(spark, path)) if numbered and "row_id" not in rows.columns else rows
+    rows = read_csv(spark, path, numbered)
+    return rows.withColumn("row_id", F.col("row_id").cast("bigint")) if "row_id" in rows.columns else rows
