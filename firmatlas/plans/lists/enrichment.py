@@ -72,7 +72,7 @@ def list_to_map(
 
     The list needs ``nome``, ``cnpj`` and ``endereco``. ``enriched`` is a stored output of stage 3 or 4 whose
     data the features should show. ``city`` and ``uf`` override the rows' own for lookups. The job saves the
-    geocache with its logs and writes the map document ``list_to_map``.
+    geocache with its logs and writes the map document ``list_to_map`` with its pages for the viewer.
     """
     source = Tables(spark, tables)
     rows = list_addresses(source, listed, city, uf)
@@ -89,5 +89,5 @@ def list_to_map(
             "uf_hint": uf,
             "count_input": rows.count(),
         }
-        write_map_document(features.drop("row_id"), f"{out}/list_to_map", meta)
+        write_map_document(features.drop("row_id"), f"{out}/list_to_map", meta, for_viewer=True)
     return features

@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.operators import map_documents
-from firmatlas.operators.columns import with_missing_as_empty
 from firmatlas.operators.features import answered_entries, cache_features
 from firmatlas.plans.nationwide.stages import national_segment_map
 from firmatlas.plans.stages.selection import DEFAULT_CITIES, DEFAULT_UF
 from firmatlas.scratch import materialize
 from firmatlas.sinks.map_documents import (
+    BYTES_PER_PAGE,
+    FEATURES_PER_PAGE,
     read_map_features,
     read_map_meta,
     utc_now,
+    viewer_pages,
     write_map_document,
     write_viewer_files,
 )
@@ -39,15 +41,15 @@ def cache_to_map(
 ) -> DataFrame:
     """One feature per located address of the geocache, for a map without any company data.
 
-    The job fails if the cache is absent. It writes the map document ``cache_to_map``, with ``city`` and ``uf``
-    as hints for the viewer.
+    The job fails if the cache is absent. It writes the map document ``cache_to_map`` and its pages for the
+    viewer, with ``city`` and ``uf`` as hints.
     """
     path = cache or Tables(spark, tables).path("geocache")
     entries = answered_entries(read_geocache(spark, path))
     if out:
         entries = materialize(entries)
         meta = {"source_geocache": path, "city_hint": city, "uf_hint": uf, "count_input": entries.count()}
-        write_map_document(cache_features(entries).drop("row_id"), f"{out}/cache_to_map", meta)
+        write_map_document(cache_features(entries).drop("row_id"), f"{out}/cache_to_map", meta, for_viewer=True)
     return cache_features(entries)
 
 
@@ -57,8 +59,8 @@ def viewer_documents(
     out: str | None = None,
     *,
     document: str | None = None,
-    features_per_document: int = 5000,
-    bytes_per_document: int = 8_000_000,
+    features_per_document: int = FEATURES_PER_PAGE,
+    bytes_per_document: int = BYTES_PER_PAGE,
 ) -> DataFrame:
     """Bundle a map's features into self-contained JSON documents that a browser can load.
 
@@ -76,9 +78,7 @@ def viewer_documents(
         features = read_map_features(spark, document)
     else:
         raise FileNotFoundError(f"There is no finished map document in {document}.")
-    features = with_missing_as_empty(features, ["uf"]).fillna("", ["uf"])
-    texts = {"source_base": document} | {name: value for name, value in meta.items() if isinstance(value, str)}
-    documents = map_documents.as_documents(features, "uf", features_per_document, bytes_per_document, texts)
+    documents = viewer_pages(features, {"source_base": document} | meta, features_per_document, bytes_per_document)
     if out:
         write_viewer_files(documents, f"{out}/viewer_documents")
     return documents.select(

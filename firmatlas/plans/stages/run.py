@@ -59,6 +59,8 @@ def registry_to_map(
     With ``out``, the job first reports whether the dumps are complete. It stores each stage under its name
     and skips those that an earlier run finished, so it refuses a folder of other cities or codes. It saves the
     geocache with its logs and writes the map document ``registry_to_map``, anew if an option asks for another.
+    A browser can load its ``viewer/map_1.json`` as it is; a large map has further pages beside that one.
+
     New addresses are looked up in the first of the cities, at most ``max_lookups`` of them. ``cache`` is a
     geocache to start from instead of the table. ``month`` (yyyymm) takes one dump instead of all that are loaded.
 
@@ -269,5 +271,5 @@ class Run:
                 "options": self._map_options(),
                 "count_input": rows.count(),
             }
-            write_map_document(features, self._path(STAGES[4]), meta)
+            write_map_document(features, self._path(STAGES[4]), meta, for_viewer=True)
         return features

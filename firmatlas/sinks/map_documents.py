@@ -1,7 +1,11 @@
-"""Map documents: a ``features`` folder of JSON lines, with their ``schema.json`` and a ``meta.json`` beside it."""
+"""Map documents: a ``features`` folder of JSON lines, with their ``schema.json`` and a ``meta.json`` beside it.
+
+A document may also have a ``viewer`` folder with the same features as pages that a browser can load.
+"""
 
 import json
 import logging
+import re
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
@@ -9,30 +13,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from firmatlas import files
+from firmatlas.operators.columns import with_missing_as_empty
+from firmatlas.operators.map_documents import as_documents
 from firmatlas.sinks.tables import evenly_sized, replacing, save
 
 log = logging.getLogger(__name__)
 
+FEATURES_PER_PAGE = 5000
+BYTES_PER_PAGE = 8_000_000
+_PART_FILE = re.compile(r"part-([0-9]+)-.*c([0-9]+)\.json")
+
 
 def utc_now() -> str:
     return f"{datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
 
 
-def write_map_document(features: DataFrame, path: str, meta: dict, partition_by: Sequence[str] = ()) -> None:
-    """Write the features, leaving out null fields, and then ``meta`` with the time and the feature count."""
+def write_map_document(
+    features: DataFrame, path: str, meta: dict, partition_by: Sequence[str] = (), for_viewer: bool = False
+) -> None:
+    """Write the features, leaving out null fields, and last ``meta`` with the time and the feature count.
+
+    ``for_viewer`` adds the pages ``viewer/map_1.json`` and so on. Even a map without features has the first.
+    """
     spark = features.sparkSession
     with replacing(spark, path) as target:
         n_features = save(evenly_sized(features, partition_by), f"{target}/features", "json", partition_by)
         files.write_text(spark, f"{target}/schema.json", features.schema.json())
         content = {"generated_at": utc_now(), **meta, "count_output": n_features}
-        files.write_text(spark, f"{target}/meta.json", json.dumps(content, ensure_ascii=False, indent=2, default=str))
+        if for_viewer and n_features:
+            write_viewer_files(viewer_pages(read_map_features(spark, target), content), f"{target}/viewer")
+        elif for_viewer:
+            files.write_text(spark, f"{target}/viewer/map_1.json", _as_json({"meta": content, "features": []}))
+        files.write_text(spark, f"{target}/meta.json", _as_json(content))
     log.info("Wrote %d features to %s", n_features, path)
 
 
-def write_viewer_files(documents: DataFrame, path: str) -> None:
-    """Write each row as a JSON file of its own."""
-    with replacing(documents.sparkSession, path) as target:
-        documents.write.option("maxRecordsPerFile", 1).json(target, ignoreNullFields=True)
+def viewer_pages(
+    features: DataFrame, meta: dict, max_features: int = FEATURES_PER_PAGE, max_bytes: int = BYTES_PER_PAGE
+) -> DataFrame:
+    """A map's features as self-contained pages, state by state if they have one. Each repeats the texts of ``meta``."""
+    texts = {name: value for name, value in meta.items() if isinstance(value, str)}
+    return as_documents(with_missing_as_empty(features, ["uf"]).fillna("", ["uf"]), "uf", max_features, max_bytes, texts)
+
+
+def write_viewer_files(pages: DataFrame, path: str) -> None:
+    """Write each of the ``viewer_pages`` as a file of its own, numbered from ``map_1.json`` by state and page."""
+    spark = pages.sparkSession
+    with replacing(spark, path) as target:
+        pages.orderBy("meta.uf", "meta.page").write.option("maxRecordsPerFile", 1).json(target, ignoreNullFields=True)
+        parts = [_PART_FILE.fullmatch(name) for name, size in files.list_sizes(spark, target).items() if size]
+        in_order = sorted(filter(None, parts), key=lambda part: tuple(map(int, part.groups())))
+        for number, part in enumerate(in_order, start=1):
+            files.rename(spark, f"{target}/{part[0]}", f"{target}/map_{number}.json")
 
 
 def read_map_meta(spark: SparkSession, path: str) -> dict | None:
@@ -45,3 +77,7 @@ def read_map_features(spark: SparkSession, path: str) -> DataFrame:
     """A document's features with all their fields; those that were left out come back as null."""
     schema = StructType.fromJson(json.loads(files.read_text(spark, f"{path}/schema.json")))
     return spark.read.json(f"{path}/features", schema, mode="FAILFAST").select(schema.names)
+
+
+def _as_json(content: dict) -> str:
+    return json.dumps(content, ensure_ascii=False, indent=2, default=str)

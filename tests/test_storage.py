@@ -177,6 +177,19 @@ def test_viewer_documents_read_back_as_the_same_features(spark, sample_tables, o
     assert rows_of(read_back, *compared) == rows_of(features, *compared)
 
 
+def test_a_map_job_writes_numbered_pages_for_the_viewer(spark, tmp_path, empty_tables, out):
+    cache = [{"query": f"RUA {number}", "latitude": "-22", "longitude": "-47"} for number in range(10_001)]
+    jobs.cache_to_map(spark, write_tables(tmp_path / "tables", geocache=cache), out, city="Itu")
+    pages = [json.loads(Path(out, f"cache_to_map/viewer/map_{number}.json").read_bytes()) for number in (1, 2, 3)]
+    described = operator.itemgetter("page", "n_pages", "city_hint")
+    assert [described(page["meta"]) for page in pages] == [(number, 3, "Itu") for number in (1, 2, 3)]
+    assert sorted(row["nome"] for page in pages for row in page["features"]) == sorted(row["query"] for row in cache)
+
+    jobs.cache_to_map(spark, empty_tables, out)
+    (only,) = Path(out, "cache_to_map/viewer").glob("*.json")
+    assert (only.name, json.loads(only.read_bytes())["features"]) == ("map_1.json", [])
+
+
 def test_pages_keep_both_limits_and_are_numbered_without_gaps(spark):
     features = spark.range(400).selectExpr(
         "string(id DIV 2) AS cnpj", "if(id < 50, 'RJ', 'SP') AS uf", "repeat('é', if(id % 97 = 0, 900, id % 60)) nome"
