@@ -1,12 +1,14 @@
 """Removing blocks of lines that repeat anywhere in a corpus, such as footers, menus and copied paragraphs.
 
-A window of two lines rolls over each text, and every place of it is a chunk. Chunks overlap, so a repeated block is
-covered by its own chunks from its first line to its last, whatever stands around it. Boundaries that divide a text
-only once would meet the ends of a block just by chance.
+A hash rolls over the hashes of a text's lines, and one bit of it tells whether there is a boundary between two lines. A
+chunk runs from a boundary to the nearest one that gives it the least size. So a block is divided alike wherever it
+stands, and an inserted line moves only the boundaries next to it. One set of boundaries meets the two ends of a block
+just by chance, so the chunks of several seeded sets are united.
 """
 
 import functools
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.llm.batches import offsets_of, with_computed
 from firmatlas.llm.corpus import Corpus
+from firmatlas.llm.hashing import PrefixHashes, mixed
 from firmatlas.llm.spans import REMOVAL_COLUMNS, cut_out, later_copies
 from firmatlas.operators.joins import join_to_one_salted
 from firmatlas.scratch import materialize
@@ -24,21 +27,38 @@ _CHUNKS = pa.schema({"chunks": pa.list_(pa.struct({"start": pa.int32(), "end": p
 _CONTENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "content": pa.binary()})
 
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+@dataclass(frozen=True)
+class ChunkRules:
+    """A chunk has at least ``min_lines`` lines with ``min_bytes`` bytes, not counting the white space around each.
+
+    So closing braces and short answers stay, however often they recur. Each of the ``n_boundary_sets`` meets both ends
+    of a block of the least size one time in four, and twelve miss it once in thirty. Longer blocks are surer.
+    """
+
+    min_lines: int = 2
+    min_bytes: int = 40
+    n_boundary_sets: int = 12
+
+    def __post_init__(self):
+        if min(self.min_lines, self.min_bytes, self.n_boundary_sets) < 1:
+            raise ValueError("The least size of a chunk and the number of boundary sets must be positive.")
+
+
+def remove_repeated_chunks(
+    docs: DataFrame, rules: ChunkRules = ChunkRules(), doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """Cut from the texts every chunk of lines but its first occurrence, by id and then by position.
 
-    ``window`` is the number of lines in a chunk: every repeated block of at least so many lines is cut whole. Only
-    digests of all chunks are shuffled; those whose digest repeats are then compared byte for byte. A chunk is removed
-    with the line feed and blank lines that end it. Adds the ``removed_spans``, in bytes of the input, and their bytes
-    as ``n_removed``. A first occurrence loses the lines that it shares with a cut chunk; those stand earlier too.
+    Only digests of all chunks are shuffled; those whose digest repeats are then compared byte for byte. A chunk is
+    removed with the line feed and blank lines that end it. Adds the ``removed_spans``, in bytes of the input, and their
+    bytes as ``n_removed``. A first occurrence loses the lines that it shares with a cut chunk; those stand earlier too.
 
-    Null texts, empty ones and those shorter than a chunk are unchanged. Rows without an id pass through and are
-    compared with no others. Rows that share an id come back as one, that with the greatest text.
+    Null texts, empty ones and those shorter than a chunk are unchanged, and long ones are read whole. Rows without an
+    id pass through and are compared with no others. Rows that share an id come back as one, that with the greatest
+    text. An empty table gives no rows, and columns named like an added one are replaced.
     """
-    if window < 1:
-        raise ValueError("The window must hold at least one line.")
     corpus = Corpus.of(docs, doc_id, text)
-    chunked = with_computed(corpus.rows, F.col("body"), lambda: functools.partial(_digests, window=window), _CHUNKS)
+    chunked = with_computed(corpus.rows, F.col("body"), lambda: functools.partial(_digests, rules=rules), _CHUNKS)
     chunks = materialize(chunked.select("doc_id", F.inline("chunks")))
     repeated = chunks.groupBy("digest").count().where("count > 1").select("digest")
     suspects = join_to_one_salted(chunks, repeated, ["digest"], ["doc_id", "start"], "left_semi").drop("digest")
@@ -46,12 +66,48 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, doc_id: str = "doc_
     return corpus.restored(cut_out(corpus, spans), REMOVAL_COLUMNS)
 
 
-def chunk_bounds(body: bytes, window: int = 2) -> list[tuple[int, int]]:
-    """The byte spans of a text's overlapping chunks. Blank lines don't count, and go with the line before them."""
-    lines = body.split(b"\n")
-    filled = [number for number, line in enumerate(lines) if line.strip()]
-    bounds = [*offsets_of([len(line) + 1 for line in lines])[filled].tolist(), len(body)]
-    return list(zip(bounds, bounds[window:]))
+def chunk_bounds(bodies: list[bytes], rules: ChunkRules = ChunkRules()) -> list[list[tuple[int, int]]]:
+    """The byte spans of each text's chunks, in order. Blank lines don't count, and go with the line before them.
+
+    Of all sets' chunks, the shortest that begins and the shortest that ends at a boundary are kept. They overlap, and
+    cover the longer ones and the whole text.
+    """
+    rows, places, sizes, hashes = _lines(bodies)
+    lines = np.arange(len(rows))
+    bytes_before = offsets_of(sizes)
+    # A boundary is named by the line after it. This is the first one at which a chunk that begins there may end.
+    reach = np.maximum(lines + rules.min_lines, np.searchsorted(bytes_before, bytes_before[:-1] + rules.min_bytes))
+    at_an_end = (sizes == 0) | (np.roll(sizes, 1) == 0)
+    rolling = PrefixHashes(np.insert(hashes.view(np.uint64), 0, 0)).sliding(2)
+
+    nearest_end, nearest_start = np.full(len(lines), len(lines)), np.full(len(lines), -1)
+    for seed in range(rules.n_boundary_sets):
+        boundaries = np.flatnonzero((mixed(rolling + np.uint64(seed)) & 1 == 0) | at_an_end)
+        ends = np.append(boundaries, len(lines))[np.searchsorted(boundaries, reach[boundaries])]
+        starts = np.append(-1, boundaries)[np.searchsorted(reach[boundaries], boundaries, "right")]
+        np.minimum.at(nearest_end, boundaries, ends)
+        np.maximum.at(nearest_start, boundaries, starts)
+
+    starts, ends = np.unique(np.hstack([[lines, nearest_end], [nearest_start, lines]]), axis=1)
+    starts, ends = np.compress((starts >= 0) & (ends < len(lines)), [starts, ends], axis=1)
+    starts, ends = np.compress(rows[starts] == rows[ends], [starts, ends], axis=1)
+    chunks = [[] for _ in bodies]
+    for row, start, end in zip(rows[starts].tolist(), places[starts].tolist(), places[ends].tolist()):
+        chunks[row].append((start, end))
+    return chunks
+
+
+def _lines(bodies: list[bytes]) -> np.ndarray:
+    """The text, byte offset, size and hash of each line that isn't blank. A line of size 0 marks each text's end."""
+    found = []
+    for row, body in enumerate(bodies):
+        place = 0
+        for line in body.split(b"\n"):
+            if size := len(line.strip()):
+                found.append((row, place, size, xxhash.xxh3_64_intdigest(line) >> 1))
+            place += len(line) + 1
+        found.append((row, len(body), 0, 0))
+    return np.array(found, np.int64).T.copy()
 
 
 def _content(body: bytes, start: int, end: int) -> bytes:
@@ -64,11 +120,12 @@ def _digest(content: bytes) -> int:
     return xxhash.xxh3_64_intdigest(content) >> 1
 
 
-def _digests(bodies: pa.Array, window: int) -> list[list]:
-    def of_text(body: bytes) -> list[tuple[int, int, int]]:
-        return [(start, end, _digest(_content(body, start, end))) for start, end in chunk_bounds(body, window)]
+def _digests(texts: pa.Array, rules: ChunkRules) -> list[list]:
+    def of_text(body: bytes, bounds: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+        return [(start, end, _digest(_content(body, start, end))) for start, end in bounds]
 
-    return [[of_text(body or b"") for body in bodies.to_pylist()]]
+    bodies = [body or b"" for body in texts.to_pylist()]
+    return [list(map(of_text, bodies, chunk_bounds(bodies, rules)))]
 
 
 def _contents(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

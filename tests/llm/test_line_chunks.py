@@ -6,36 +6,58 @@ import pytest
 
 from firmatlas.llm import line_chunks
 from firmatlas.llm.jobs import without_repeated_chunks
-from firmatlas.llm.line_chunks import chunk_bounds, remove_repeated_chunks
+from firmatlas.llm.line_chunks import ChunkRules, chunk_bounds, remove_repeated_chunks
 from tests.llm.support import assert_own_columns_kept, by_id, documents, prose, with_clashing_columns
 from tests.support import rows_of
 
 
-def chunks(text: str) -> list[bytes]:
-    return [text.encode()[start:end] for start, end in chunk_bounds(text.encode())]
+# So many sets of boundaries leave no block to chance.
+THOROUGH = ChunkRules(min_bytes=1, n_boundary_sets=80)
 
 
-def brute_force(texts: dict[int, str | None]) -> dict[int, str | None]:
-    """Cut every run of two to five lines that occurred before. A longer run consists of such runs."""
-    seen, results = set(), dict(texts)
+def chunks(text: str, rules: ChunkRules = ChunkRules(n_boundary_sets=1)) -> list[bytes]:
+    return [text.encode()[start:end] for start, end in chunk_bounds([text.encode()], rules)[0]]
+
+
+def repeated_runs(texts: dict[int, str | None], min_bytes: int) -> dict[int, list[tuple[int, int]]]:
+    """The maximal byte spans of all runs of two to eight lines that occurred before. Longer runs consist of such."""
+    seen, spans = set(), {doc_id: [] for doc_id in texts}
     for doc_id in sorted(doc_id for doc_id, text in texts.items() if text):
-        lead, *parts = re.split(rb"(?m)^(.*\S.*)$", texts[doc_id].encode())
-        cut = set()
-        for first in range(0, len(parts), 2):
-            for end in range(first + 4, min(first + 10, len(parts)) + 1, 2):
-                if (run := b"".join(parts[first : end - 1])) in seen:
-                    cut.update(range(first, end))
+        body, own = texts[doc_id].encode(), spans[doc_id]
+        lines = [line for line in re.finditer(rb".+", body) if line[0].strip()]
+        starts = [*(line.start() for line in lines), len(body)]
+        for first, start in enumerate(starts):
+            for end in range(first + 2, min(first + 8, len(lines)) + 1):
+                run = body[start : lines[end - 1].end()]
+                if run in seen and sum(len(line[0].strip()) for line in lines[first:end]) >= min_bytes:
+                    low, high = own.pop() if own and own[-1][1] >= start else (start, start)
+                    own.append((low, max(high, starts[end])))
                 seen.add(run)
-        results[doc_id] = b"".join([lead, *(part for place, part in enumerate(parts) if place not in cut)]).decode()
+    return spans
+
+
+def brute_force(texts: dict[int, str | None], min_bytes: int = 1) -> dict[int, str | None]:
+    results = dict(texts)
+    for doc_id, spans in repeated_runs(texts, min_bytes).items():
+        for start, end in reversed(spans):
+            body = results[doc_id].encode()
+            results[doc_id] = (body[:start] + body[end:]).decode()
     return results
 
 
-def test_alternate_chunks_tile_the_text_and_have_several_lines():
-    text = prose(1, 3000, words_per_line=5).replace(".\n", ".\n \n\n")
-    assert b"".join(chunks(text)[::2]) == text.encode()
-    assert all(sum(bool(line.strip()) for line in chunk.split(b"\n")) >= 2 for chunk in chunks(text))
-    assert len(chunks(text)) > 150
-    assert chunks("one line\n\n") == chunks("") == []
+def test_the_chunks_of_one_seed_cover_the_text_and_have_the_least_size():
+    text = prose(1, 3000, words_per_line=3).replace(".\n", ".\n \n\n")
+    (bounds,) = chunk_bounds([text.encode()], ChunkRules(n_boundary_sets=1))
+    assert {place for span in bounds for place in range(*span)} == set(range(len(text)))
+    sizes = [[len(line.strip()) for line in chunk.split(b"\n") if line.strip()] for chunk in chunks(text)]
+    assert len(sizes) > 150 and all(len(lines) >= 2 and sum(lines) >= 40 for lines in sizes)
+    assert len(set(map(len, sizes))) > 4
+    assert chunks("one line\n\n") == chunks("") == chunks("two\nshort lines") == []
+
+
+def test_a_text_is_divided_alike_whatever_comes_before_it():
+    bodies = [prose(seed, 7 * seed, words_per_line=1 + seed % 4).encode() for seed in range(30)]
+    assert chunk_bounds(bodies) == [chunk_bounds([body])[0] for body in bodies]
 
 
 def test_an_inserted_line_moves_only_the_boundaries_next_to_it():
@@ -48,17 +70,26 @@ def test_an_inserted_line_moves_only_the_boundaries_next_to_it():
 def test_blocks_go_and_single_lines_stay(spark):
     block = prose(1, 200, words_per_line=5)
     texts = {1: "a\nb\n", 2: "a\nb", 3: "a\nB", 4: "a", 5: "a", 6: block, 7: f"é\n{block}\nown", 8: None, 9: ""}
-    result = by_id(remove_repeated_chunks(documents(spark, texts)), "text")
+    result = by_id(remove_repeated_chunks(documents(spark, texts), ChunkRules(min_bytes=1)), "text")
     shifted = result.pop(7)
     assert shifted.startswith("é\n") and shifted.endswith("\nown") and len(shifted) < len(block) / 3
     assert result == {1: "a\nb\n", 2: "", 3: "a\nB", 4: "a", 5: "a", 6: block, 8: None, 9: ""}
 
 
+def test_lines_that_are_too_short_to_tell_anything_stay(spark):
+    texts = {
+        1: "int sum(int *values, int n) {\n  while (n--) {\n    total += values[n];\n  }\n}",
+        2: "void greet(const char *name) {\n  if (name) {\n    puts(name);\n  }\n}",
+        3: "Do you travel to work by train?\nYes\nNo\nWould you rather stay at home?\nYes\nNo",
+    }
+    assert by_id(remove_repeated_chunks(documents(spark, texts)), "text") == texts
+
+
 def test_short_blocks_go_whole_whatever_surrounds_them(spark):
     blocks = [prose(n_lines, 4 * n_lines, words_per_line=4) for n_lines in range(2, 6)]
     texts = {n: f"a{n}\nb{n}\n{blocks[n % 4]}\n{' ' * n}\ny{n}\nz{n}" for n in range(80)}
     expected = texts | {n: f"a{n}\nb{n}\ny{n}\nz{n}" for n in range(4, 80)}
-    assert by_id(remove_repeated_chunks(documents(spark, texts)), "text") == expected
+    assert by_id(remove_repeated_chunks(documents(spark, texts), THOROUGH), "text") == expected
 
 
 @pytest.mark.parametrize("colliding", [False, True])
@@ -69,12 +100,12 @@ def test_matches_brute_force_even_if_all_digests_collide(spark, many_tasks, monk
     blocks = [prose(seed, 60, words_per_line=4) for seed in range(12)]
     texts = {n: blocks[0] if n % 3 == 0 else "\n".join(["", *chance.choices(blocks, k=3), f"ü{n}"]) for n in range(200)}
     texts[500] = "\n".join([prose(77, 50_000, words_per_line=3)] * 2)
-    assert by_id(remove_repeated_chunks(documents(spark, texts)), "text") == brute_force(texts)
+    assert by_id(remove_repeated_chunks(documents(spark, texts), THOROUGH), "text") == brute_force(texts)
 
 
 def test_odd_ids_and_clashing_columns(spark):
     docs = documents(spark, [(1, "a\nb"), (1, "a\nb"), (2, "A"), (2, "a\nb"), (None, "a\nb"), (3, None)])
-    result = remove_repeated_chunks(with_clashing_columns(docs))
+    result = remove_repeated_chunks(with_clashing_columns(docs), THOROUGH)
     expected = [(1, "a\nb", 0), (2, "", 3), (3, None, 0), (None, "a\nb", 0)]
     assert rows_of(result, "doc_id", "text", "n_removed") == expected
     assert_own_columns_kept(result, ["n_removed", "removed_spans"])
@@ -87,5 +118,15 @@ def test_other_column_names_and_an_empty_table(spark):
 
 def test_the_sample_documents(spark, sample_tables):
     docs = pq.read_table(f"{sample_tables}/documents.parquet").to_pydict()
-    expected = brute_force(dict(zip(docs["doc_id"], docs["text"])))
-    assert by_id(without_repeated_chunks(spark, sample_tables), "text") == expected
+    texts = dict(zip(docs["doc_id"], docs["text"]))
+    thorough = remove_repeated_chunks(spark.read.parquet(f"{sample_tables}/documents.parquet"), THOROUGH)
+    assert by_id(thorough, "text") == brute_force(texts)
+
+    def bytes_in(spans: dict) -> set[tuple[int, int]]:
+        return {(doc_id, place) for doc_id, own in spans.items() for span in own for place in range(*span)}
+
+    expected = repeated_runs(texts, ChunkRules().min_bytes)
+    found = by_id(without_repeated_chunks(spark, sample_tables), "removed_spans")
+    assert bytes_in(found) <= bytes_in(expected) and len(bytes_in(found)) >= 0.98 * len(bytes_in(expected))
+    cut_whole = [span in map(tuple, found[doc_id]) for doc_id, spans in expected.items() for span in spans]
+    assert sum(cut_whole) >= 0.9 * len(cut_whole) > 0
