@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.llm.batches import offsets_of, portions, utf8, with_computed
 from firmatlas.llm.corpus import Corpus
+from firmatlas.operators.columns import union_all
 from firmatlas.operators.graphs import connected_components, lowest_connected
 from firmatlas.operators.joins import join_to_one_salted, with_group_totals
 from firmatlas.scratch import materialize, materialize_and_test, materialize_and_tidy
@@ -84,11 +85,14 @@ def drop_near_duplicates(
     return corpus.restored(corpus.rows.join(dropped, "doc_id", "left_anti").unionByName(corpus.unnamed), [])
 
 
-def close_links(fingerprints: DataFrame, max_distance: int = 3, long_above: int = 64) -> DataFrame:
+def close_links(
+    fingerprints: DataFrame, max_distance: int = 3, long_above: int = 64, block_size: int = 2048
+) -> DataFrame:
     """Pairs of distinct values of ``fingerprint`` that connect the same values as all pairs within the distance do.
 
     Lists of more than ``long_above`` fingerprints are intersected further, until their pairs have reached the
-    minimum tally. By then a list has at most ``256 ** max_distance`` members, whatever the size of the corpus.
+    minimum tally. By then a list has at most ``256 ** max_distance`` members, whatever the size of the corpus. It is
+    dealt into blocks of about ``block_size``, and each two of those meet in a task of their own.
     """
     if not 0 <= max_distance < _N_BYTES:
         raise ValueError("The distance must be from 0 to 7 bits, or close fingerprints need share no byte.")
@@ -108,9 +112,22 @@ def close_links(fingerprints: DataFrame, max_distance: int = 3, long_above: int
         pending = sized.where(is_long).select("fingerprint", "positions", "position")
         if not any_long:
             break
-    lists = functools.reduce(DataFrame.unionByName, finished).groupBy(*_LIST).agg(F.collect_list("fingerprint"))
     links = functools.partial(_links_within_lists, max_distance=max_distance)
-    return lists.drop(*_LIST).mapInArrow(links, "one long, other long")
+    return _pairs_of_blocks(union_all(finished), block_size).mapInArrow(links, "one long, other long")
+
+
+def _pairs_of_blocks(postings: DataFrame, block_size: int) -> DataFrame:
+    """The fingerprints of every block of a list, and of every two. Spark would take these narrow rows for light work."""
+    n_blocks = f"ceil(size / {block_size})"
+    cells = f"transform(sequence(0, {n_blocks} - 1), other -> shiftleft(least(own, other), 32) + greatest(own, other))"
+    return (
+        postings.withColumn("own", F.expr(f"pmod(xxhash64(fingerprint), {n_blocks})"))
+        .select(*_LIST, "fingerprint", F.explode(F.expr(cells)).alias("cell"))
+        .repartition(int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_LIST, "cell")
+        .groupBy(*_LIST, "cell")
+        .agg(F.collect_list("fingerprint"))
+        .drop(*_LIST, "cell")
+    )
 
 
 def _links_within_lists(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -49,6 +50,14 @@ def test_links_connect_what_all_close_pairs_connect(spark, distance, long_above)
     assert groups_of(values, links.collect()) == groups_of(values, all_close_pairs(values, distance))
 
 
+def test_one_dense_list_is_spread_over_the_tasks(spark):
+    values = set(random.Random(1).sample(range(1 << 24), 1500))
+    prints = spark.createDataFrame([(value,) for value in values], "fingerprint long")
+    links = close_links(prints, block_size=100).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert groups_of(values, [link[:2] for link in links]) == groups_of(values, all_close_pairs(values, 3))
+    assert max(Counter(link.task for link in links).values()) < len(links) / 3
+
+
 def test_odd_rows_are_grouped_by_their_own_texts(spark):
     text = prose(1, 50)
     rows = [(4, text), (4, text), (2, text.upper()), (None, text), (None, "alone"), (7, None), (6, ""), (8, " ")]
