@@ -18,7 +18,8 @@ def sort_suffixes(
 
     Returns the suffix array and the places in it where each run of equal suffixes begins. Suffixes are bucketed by
     their leading bytes and each bucket is merge-sorted with hash comparisons. Then all neighbours are compared on
-    their real bytes; if a collision has misplaced one, the sort is repeated with another base.
+    their real bytes; if a collision has misplaced one, those bytes set the order right. Another base would not always
+    do, since some texts collide under every one.
     """
     data = np.concatenate([data, np.zeros(_LEADING_BYTES, np.uint8)])
     leading = _overlapping(data, ">u8")[starts].astype(np.uint64) >> 8 * max(_LEADING_BYTES - depth, 0)
@@ -26,16 +27,14 @@ def sort_suffixes(
     suffixes, buckets = starts[order], run_starts(leading[order])
     del leading, order
     begins_run = np.ones(len(suffixes), bool)
-    bases = (attempt % (1 << 64) for attempt in itertools.count(base, 2 * ODD_BASE))
-    hashes = PrefixHashes(data, next(bases))
+    hashes = PrefixHashes(data, base)
     for first, end in itertools.pairwise([*buckets[run_starts(buckets // _SUFFIXES_AT_ONCE)], len(suffixes)]):
         own_buckets = buckets[slice(*np.searchsorted(buckets, [first, end]))] - first
-        while True:
-            _merge_sort(suffixes[first:end], own_buckets, data, hashes, depth)
-            prefixes = _overlapping(data, f"S{depth}")[suffixes[first:end]]
-            if (prefixes[:-1] <= prefixes[1:]).all():
-                break
-            hashes = PrefixHashes(data, next(bases))
+        _merge_sort(suffixes[first:end], own_buckets, data, hashes, depth)
+        prefixes = _overlapping(data, f"S{depth}")[suffixes[first:end]]
+        if (prefixes[:-1] > prefixes[1:]).any():
+            order = np.argsort(prefixes, kind="stable")
+            suffixes[first:end], prefixes = suffixes[first:end][order], prefixes[order]
         begins_run[first + 1 : end] = prefixes[:-1] != prefixes[1:]
     return suffixes, np.flatnonzero(begins_run)
 

@@ -45,6 +45,15 @@ def test_suffixes_are_sorted_even_if_hashes_collide(depth, base):
     assert [prefixes[start] for start in runs] == sorted(set(prefixes))
 
 
+def test_a_text_that_collides_under_every_base_is_sorted():
+    """The two halves of a long Thue-Morse word have the same polynomial hash modulo 2**64."""
+    word = (np.bitwise_count(np.arange(2048)) % 2).astype(np.uint8)
+    lead = np.full(2048, 7, np.uint8)
+    data = np.concatenate([lead, word, [9], lead, 1 - word, [8]]).astype(np.uint8)
+    suffixes, runs = sort_suffixes(data, np.array([4097, 0]), depth=4097)
+    assert (suffixes.tolist(), runs.tolist()) == ([0, 4097], [0, 1])
+
+
 def test_common_extensions_are_exact_up_to_the_limit():
     hashes = PrefixHashes(np.frombuffer(b"abcabcabxabcabcabyy", np.uint8))
     assert common_extensions(hashes, np.array([0, 0, 0, 1]), np.array([9, 3, 1, 1]), 9).tolist() == [8, 5, 0, 9]
