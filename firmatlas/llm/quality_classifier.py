@@ -47,18 +47,19 @@ class QualityClassifier:
         The sample is drawn by a hash of the ids. It has at most ``max_documents`` whole documents with
         ``max_passages`` passages in all, each of which takes about a kilobyte on the submitting machine.
 
-        Other labels and null ids are ignored. An id with several labels gets the highest, and one with several texts
-        the greatest. Without any labelled document every score is 0.5.
+        Other labels, those of absent documents and null ids are ignored. An id with several labels gets the highest,
+        and one with several texts the greatest. Without any labelled document every score is 0.5.
         """
+        texts = docs.select(F.col(doc_id).alias("doc_id"), utf8(text).alias("body"))
         chosen = (
             labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("label"))
             .where("doc_id IS NOT NULL AND label IN (0, 1)")
+            .join(texts.select("doc_id"), "doc_id", "left_semi")
             .groupBy("doc_id")
             .agg(F.max("label").alias("label"), F.xxhash64("doc_id").alias("lot"))
             .orderBy(_SAMPLE_ORDER)
             .limit(max_documents)
         )
-        texts = docs.select(F.col(doc_id).alias("doc_id"), utf8(text).alias("body"))
         sample = materialize(keep_first(texts.join(F.broadcast(chosen), "doc_id"), ["doc_id"], [F.desc("body")]))
         sample = sample.join(F.broadcast(_within_budget(sample, passage_bytes, max_passages)), "doc_id", "left_semi")
 

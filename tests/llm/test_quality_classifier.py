@@ -1,4 +1,7 @@
+import itertools
+import math
 import random
+import re
 import zlib
 
 import numpy as np
@@ -6,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from firmatlas.llm.gated_attention import GatedAttention
+from firmatlas.llm.hashing import ODD_BASE, mixed
 from firmatlas.llm.jobs import quality_scores
 from firmatlas.llm.quality_classifier import QualityClassifier
 from tests.llm.support import assert_own_columns_kept, by_id, documents, prose, with_clashing_columns
@@ -22,6 +26,46 @@ def spoilt(seed: int) -> tuple[str, int]:
     return text[:place] + junk + text[place:], place + len(junk) // 2
 
 
+def plain_features(body: bytes) -> list[list[float]]:
+    patterns = [b"[a-z]", b"[A-Z]", b"[0-9]", b"[ \t]", b"[\n\r]", b"[.!?]", b"[,;:'\"()-]", b"[\0-\x7f]", b"."]
+    kinds = [[bool(re.match(pattern, bytes([value]))) for pattern in patterns].index(True) for value in body]
+    places, words = [match.start() for match in re.finditer(rb"\S+", body)], body.lower().split()
+    runs = [words[first : first + 5] for first in range(len(words) - 4)]
+
+    def word_hash(word: bytes) -> int:
+        total = sum(value * ODD_BASE**power for power, value in enumerate(word, start=1))
+        return int(mixed(np.array([total % 2**64], np.uint64))[0])
+
+    def shares(values: list[int], n_bins: int) -> list[float]:
+        return [values.count(value) / max(len(values), 1) for value in range(n_bins)]
+
+    n_passages, passages = max(math.ceil(len(body) / 512), 1), []
+    for start, end in itertools.pairwise(number * len(body) // n_passages for number in range(n_passages + 1)):
+        own = [number for number, place in enumerate(places) if start <= place < end]
+        proportions = [
+            *shares([min(value, 128) for value in body[start:end]], 129),
+            *shares([9 * before + kind for before, kind in itertools.pairwise([3, *kinds[start:end]])], 81),
+            *shares([min(len(words[number]), 16) - 1 for number in own], 16),
+            *shares([word_hash(words[number]) % 64 for number in own], 64),
+            shares([words[number] in words[own[0] : number] for number in own], 2)[1],
+            shares([runs[number] in runs[:number] for number in own if number < len(runs)], 2)[1],
+            min(len(body) / 512, 1),
+        ]
+        passages.append(list(map(math.sqrt, proportions)))
+    return passages
+
+
+def plain_score(network: GatedAttention, text: str) -> float:
+    weights, pooled, total = network.weights, 0, 0
+    for features in plain_features(text.encode()):
+        standardised = (np.array(features) - network.center) / network.scale
+        hidden = np.maximum(standardised @ weights["encoder"] + weights["encoder_bias"], 0)
+        gated = np.tanh(hidden @ weights["content"]) / (1 + np.exp(-hidden @ weights["gate"]))
+        attention = math.exp(gated @ weights["attention"])
+        pooled, total = pooled + attention * hidden, total + attention
+    return 1 / (1 + math.exp(-(pooled / total) @ weights["output"] - weights["output_bias"][0]))
+
+
 @pytest.fixture(scope="module")
 def classifier(spark):
     texts = {number: prose(number, 1300) if number % 2 else spoilt(number)[0] for number in range(200)}
@@ -53,6 +97,13 @@ def test_attention_finds_the_one_bad_passage_of_unseen_documents(spark, classifi
             assert abs(np.argmax(row.passage_weights) - at_junk) <= 1
 
 
+def test_scores_are_those_of_a_plain_loop(spark, classifier):
+    texts = ["", "One", "É 12,\t(Two)\r\ntwo! " * 40, prose(1, 300, words_per_line=9), prose(2, 70) * 3, spoilt(4)[0]]
+    scores = by_id(classifier.with_scores(documents(spark, list(enumerate(texts)), n_partitions=1)), "score")
+    expected = {number: plain_score(classifier.network, text) for number, text in enumerate(texts)}
+    assert scores == pytest.approx(expected, rel=1e-4, abs=1e-9)
+
+
 def test_odd_rows_are_scored_by_their_texts_alone(spark, classifier):
     rows = [(1, None), (2, ""), *((key, prose(5, 1300)) for key in (None, 3, 3)), (4, prose(6, 300_000))]
     docs = with_clashing_columns(documents(spark, rows))
@@ -77,6 +128,7 @@ def test_a_saved_model_scores_alike(spark, classifier, out):
         ([(1, None), (None, 1), (2, 7), (9, 1)], {}, 1 / 2),
         ([(1, 0), (1, 1), (2, 1), (3, 1)], {}, 4 / 5),
         ([(1, 1), (2, 1), (3, 1)], {"max_documents": 1}, 2 / 3),
+        ([(number, 1) for number in range(500)], {"max_documents": 3}, 4 / 5),
         ([(1, 0), (2, 0), (3, 0)], {"max_passages": 2}, 1 / 4),
     ],
 )
