@@ -1,9 +1,9 @@
 """Packing documents, in the order of their ids, into training sequences of bounded length.
 
-The documents are divided into shards of consecutive ids. For each stretch of about 2 MB of a shard, dynamic
-programming places the cuts between sequences so that padding plus the penalties for cutting into documents is least.
-Shards and stretches depend on the data alone, so the same documents give the same sequences on any cluster. Texts are
-shuffled once and tokenized once.
+The documents are divided into shards of consecutive ids. Dynamic programming places the cuts between a shard's sequences
+so that padding plus the penalties for cutting into documents is least. It looks one stretch of text ahead, and carries
+the unfinished sequence over into the next. Shards and stretches depend on the data alone, so the same documents give
+the same sequences on any cluster. Texts are shuffled once and tokenized once.
 """
 
 import functools
@@ -25,10 +25,7 @@ from firmatlas.llm.byte_pairs import BytePairEncoder, check_byte_level
 from firmatlas.llm.corpus import Corpus
 from firmatlas.llm.vocabularies import read_vocabulary
 
-# Shards grow so that there are about this many at most, which bounds the list of their first ids.
-_MOST_SHARDS = 1 << 20
 _TASK_BYTES = 64 << 20
-_STRETCH_BYTES = 2 << 20
 _DOCUMENT_OVERHEAD = 32
 _PIECES = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")]
@@ -42,6 +39,8 @@ class PackingRules:
 
     Cuts between documents are free. A sentence of more than ``mid_sentence_penalty`` tokens may be cut anywhere,
     at that price. ``shard_bytes`` is the average text size of a shard, each of which ends in a partial sequence.
+    Shards grow if there would be more than about ``most_shards``, which bounds the list of their first ids. A task
+    holds and plans ``stretch_bytes`` of text at a time.
     """
 
     max_tokens: int = 2048
@@ -49,9 +48,12 @@ class PackingRules:
     sentence_penalty: int = 16
     mid_sentence_penalty: int = 256
     shard_bytes: int = 4 << 20
+    most_shards: int = 1 << 20
+    stretch_bytes: int = 2 << 20
 
     def __post_init__(self):
-        if min(self.max_tokens, self.shard_bytes, self.mid_sentence_penalty) < 1 or self.sentence_penalty < 0:
+        sizes = self.max_tokens, self.shard_bytes, self.most_shards, self.stretch_bytes
+        if min(*sizes, self.mid_sentence_penalty) < 1 or self.sentence_penalty < 0:
             raise ValueError("Lengths and the mid-sentence penalty must be positive, and no penalty negative.")
 
 
@@ -65,13 +67,13 @@ def pack_documents(
     documents' ids, with gaps.
 
     A null or empty text is just the separator. Rows without an id have no place in the order and are left out. Rows
-    that share an id are packed once, with the greatest text.
+    that share an id are packed once, with the greatest text. Other columns are ignored; an empty table gives no pieces.
     """
     definition = read_vocabulary(tokenizer).decode()
     check_byte_level(definition)
     context = docs.sparkSession.sparkContext
     corpus = Corpus.of(docs, doc_id, text)
-    shard_bytes = max(rules.shard_bytes, corpus.n_bytes // _MOST_SHARDS)
+    shard_bytes = max(rules.shard_bytes, corpus.n_bytes // rules.most_shards)
     opens_shard = F.pmod(F.xxhash64("doc_id"), F.lit(shard_bytes)) <= F.expr("ifnull(length(body), 0)")
     texts = corpus.rows.select("doc_id", "body", F.col("doc_id").cast("double").alias("place"))
     firsts = sorted({place for (place,) in texts.where(opens_shard).select("place").collect()}) or [-1e300]
@@ -86,7 +88,10 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, max_tokens: int = 2048, pad_id: int = 0) -> DataFrame:
-    """One row for each ``sequence_id``: its ``token_ids`` padded to full length, ``n_tokens`` and its ``pieces``."""
+    """One row for each ``sequence_id``: its ``token_ids`` padded to full length, ``n_tokens`` and its ``pieces``.
+
+    Without pieces there are no sequences.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "token_ids")))
     padding = pad_id.to_bytes(4, "little").hex()
     return (
@@ -101,11 +106,12 @@ def assemble_sequences(pieces: DataFrame, max_tokens: int = 2048, pad_id: int =
     )
 
 
-def cheapest_cuts(places: list[int], penalties: list[int], max_tokens: int) -> list[int]:
+def cheapest_cuts(places: list[int], penalties: list[int], max_tokens: int, open_end: bool = False) -> list[int]:
     """The places, first and last included, at which to cut so that padding plus penalties is least.
 
     A sequence from place i to place j is padded by ``max_tokens - j + i``. So the best predecessor of j is the place
-    within reach that has the least cost plus position, which a monotone queue holds at its front.
+    within reach that has the least cost plus position, which a monotone queue holds at its front. With an
+    ``open_end`` more text will follow, and the last cut is the cheapest within one sequence of the last place.
     """
     previous = [0] * len(places)
     queue = deque([(places[0], 0)])
@@ -118,7 +124,7 @@ def cheapest_cuts(places: list[int], penalties: list[int], max_tokens: int) -> l
         while queue and queue[-1][0] >= cost_plus_position:
             queue.pop()
         queue.append((cost_plus_position, index))
-    chosen = [len(places) - 1]
+    chosen = [min(queue, key=lambda entry: entry[0] - places[entry[1]])[1] if open_end else len(places) - 1]
     while chosen[-1]:
         chosen.append(previous[chosen[-1]])
     return [places[index] for index in reversed(chosen)]
@@ -127,13 +133,17 @@ def cheapest_cuts(places: list[int], penalties: list[int], max_tokens: int) -> l
 def _pack(definition: Broadcast, rules: PackingRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = BytePairEncoder(definition.value)
     next_sequence = 0
-    for shard, doc_ids, bodies in _stretches(batches):
-        ids, offsets = encoder.encode(pa.array(bodies, pa.large_binary()))
-        ids, doc_starts = np.insert(ids, offsets[1:], rules.separator_id), offsets + np.arange(len(offsets))
-        sentence_ends = np.setdiff1d(encoder.sentence_ends(ids), doc_starts, assume_unique=True)
-        cuts = np.array(cheapest_cuts(*_allowed_cuts(doc_starts, sentence_ends, rules), rules.max_tokens))
-
-        bounds = np.union1d(cuts, doc_starts)
+    # The tokens that are in no sequence yet. The first of their documents may have started before them.
+    ids, doc_starts, doc_ids = np.zeros(0, np.uint32), np.zeros(1, np.int64), []
+    for shard, arrived, bodies, goes_on in _stretches(batches, rules.stretch_bytes):
+        encoded, offsets = encoder.encode(pa.array(bodies, pa.large_binary()))
+        doc_starts = np.concatenate([doc_starts[:-1], len(ids) + offsets + np.arange(len(offsets))])
+        ids, doc_ids = np.concatenate([ids, np.insert(encoded, offsets[1:], rules.separator_id)]), doc_ids + arrived
+        free_cuts = doc_starts.clip(min=0)
+        sentence_ends = np.setdiff1d(encoder.sentence_ends(ids), free_cuts, assume_unique=True)
+        cuts = np.array(cheapest_cuts(*_allowed_cuts(free_cuts, sentence_ends, rules), rules.max_tokens, goes_on))
+
+        bounds = np.union1d(cuts, free_cuts[free_cuts < cuts[-1]])
         starts = bounds[:-1]
         doc, sequence = (np.searchsorted(borders, starts, "right") - 1 for borders in (doc_starts, cuts))
         next_sequence = max(next_sequence, shard << 32)
@@ -148,23 +158,25 @@ def _pack(definition: Broadcast, rules: PackingRules, batches: Iterator[pa.Recor
         }
         next_sequence += len(cuts) - 1
         yield pa.record_batch(pieces, schema=_PIECES)
+        unfinished = np.searchsorted(doc_starts, cuts[-1], "right") - 1
+        ids, doc_starts, doc_ids = ids[cuts[-1] :], doc_starts[unfinished:] - cuts[-1], doc_ids[unfinished:]
 
 
-def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, list[int], list[bytes]]]:
-    """The ids and texts of each shard. One that is too large to hold at once comes in several stretches."""
+def _stretches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[int, list[int], list[bytes], bool]]:
+    """Each stretch's shard, its ids and texts, and whether that shard goes on."""
     current, doc_ids, bodies, n_bytes = None, [], [], 0
     for batch in batches:
         for part in portions(batch["body"]):
             for doc in batch[part].to_pylist():
-                if doc_ids and (doc["shard"] != current or n_bytes >= _STRETCH_BYTES):
-                    yield current, doc_ids, bodies
+                if doc_ids and (doc["shard"] != current or n_bytes >= size):
+                    yield current, doc_ids, bodies, doc["shard"] == current
                     doc_ids, bodies, n_bytes = [], [], 0
                 current = doc["shard"]
                 doc_ids.append(doc["doc_id"])
                 bodies.append(doc["body"] or b"")
                 n_bytes += len(bodies[-1]) + _DOCUMENT_OVERHEAD
     if doc_ids:
-        yield current, doc_ids, bodies
+        yield current, doc_ids, bodies, False
 
 
 def _allowed_cuts(doc_starts: np.ndarray, sentence_ends: np.ndarray, rules: PackingRules) -> tuple[list, list]:

@@ -10,7 +10,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from firmatlas.llm import packing
 from firmatlas.llm.byte_pairs import BytePairEncoder
 from firmatlas.llm.jobs import PACKING_TOKENIZER, packed_pieces
 from firmatlas.llm.packing import PackingRules, assemble_sequences, cheapest_cuts, pack_documents
@@ -75,12 +74,11 @@ def test_cuts_prefer_ends_of_documents_and_then_of_sentences(spark):
     assert len({row[0] for row in layout}) == 4
 
 
-def test_odd_rows_are_packed_alike_however_they_are_partitioned(spark, library_ids, monkeypatch):
-    monkeypatch.setattr(packing, "_STRETCH_BYTES", 16_000)
+def test_odd_rows_are_packed_alike_however_they_are_partitioned(spark, library_ids):
     texts = {n * 10**15: prose(n, n * 37 % 300, words_per_line=40) for n in range(-40, 60)}
     texts |= {1: None, 2: "", 3: "word " * 3000, 4: prose(1, 40_000), 5: "twice"}
     rows = [*texts.items(), (5, "twice"), (5, "less"), (None, "no id")]
-    rules = PackingRules(max_tokens=128, shard_bytes=8000)
+    rules = PackingRules(max_tokens=128, shard_bytes=8000, stretch_bytes=3000)
     tables = [with_clashing_columns(documents(spark, rows, n_partitions)) for n_partitions in (1, 7)]
     one, other = (pack_documents(docs, PACKING_TOKENIZER, rules) for docs in tables)
     expected = {doc_id: library_ids(text) + [1] for doc_id, text in texts.items()}
@@ -95,8 +93,20 @@ def test_odd_rows_are_packed_alike_however_they_are_partitioned(spark, library_i
     assert stream == [token for doc_id in sorted(expected) for token in expected[doc_id]]
 
 
+def test_short_stretches_leave_no_sequence_unfinished(spark, library_ids):
+    texts = {number: prose(number, 5 + number % 40) for number in range(300)}
+    n_sequences = []
+    for stretch_bytes in (1, 1 << 20):
+        rules = PackingRules(max_tokens=512, stretch_bytes=stretch_bytes)
+        pieces = pack_documents(documents(spark, texts), PACKING_TOKENIZER, rules).collect()
+        check_layout(pieces, {doc_id: library_ids(text) + [1] for doc_id, text in texts.items()}, 512)
+        n_sequences.append(len({piece.sequence_id for piece in pieces}))
+    assert n_sequences[0] <= n_sequences[1] + 1
+
+
 def test_an_empty_table(spark):
-    assert pack_documents(documents(spark, []), PACKING_TOKENIZER).collect() == []
+    pieces = pack_documents(documents(spark, []), PACKING_TOKENIZER)
+    assert pieces.collect() == assemble_sequences(pieces).collect() == []
 
 
 def test_a_normalising_tokenizer_is_refused(spark):
