@@ -5,60 +5,73 @@ encoded blobs, keys and random characters. Chunks are judged as well as the whol
 of junk and half the other has the ratio of prose.
 
 Limits that suit any prose are too wide for text that is strewn with symbols. The floors are therefore raised to the
-corpus at hand: for each length, and for the chunks, to a few robust standard deviations below the median ratio. The
-ceilings stay, since a text that compresses a little worse than most is prose in a rarer language, not junk.
+corpus at hand: for each length, and for the chunks, to a few robust standard deviations below the median ratio. Letters
+of several bytes compress better per byte, so texts are only compared with those of a similar width, in bytes per
+character. The ceilings stay, since a text that compresses a little worse than most is prose in a rarer language.
+
+Python measures each text once. The limits are fitted from those measures, and applied to them by Spark expressions.
 """
 
 import functools
+import itertools
+import json
 import math
 from collections import Counter, defaultdict
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmatlas import files
 from firmatlas.llm.batches import flat_bytes, utf8, with_computed
 from firmatlas.llm.hashing import Words
+from firmatlas.scratch import materialize
 
 SYMBOLS = b"#*$%&|<>"
 _LEVEL = 3
 _FRAME_BYTES = 9
-_NO_WORD_CHARACTER = b" \t\n\x0b\x0c\r" + bytes(range(0x80, 0xC0))
+_LATER_BYTES = bytes(range(0x80, 0xC0))
+_NO_WORD_CHARACTER = b" \t\n\x0b\x0c\r" + _LATER_BYTES
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _MEASURES = pa.schema(
-    [(name, pa.int64()) for name in _COUNTS]
-    + [("compression_ratio", pa.float64()), ("odd_chunk_share", pa.float64()), ("band_verdict", pa.string())]
-)
-_RATIOS = pa.schema(
-    [(name, pa.int64()) for name in [*_COUNTS, "n_bytes", "min_hash", "digest"]]
-    + [("whole", pa.float64()), ("chunks", pa.list_(pa.float64()))]
+    [(name, pa.int64()) for name in [*_COUNTS, "n_bytes", "width_class", "length_class", "min_hash", "digest"]]
+    + [("compression_ratio", pa.float64()), ("chunks", pa.list_(pa.float64()))]
 )
+_ADDED = [*_COUNTS, "compression_ratio", "odd_chunk_share", "band_verdict", "base_failed", "kept"]
 # Long enough that unrelated texts share no shingle by chance.
 _SHINGLE_WORDS = 13
-_CLASSES_PER_DOUBLING = 2
-_CHUNK_CLASS = -1
+_CLASSES_PER_DOUBLING, _CLASSES_PER_BYTE = 2, 4
+# Follows the class of the longest possible text.
+_CHUNK_CLASS = 63
+# Scripts of thousands of signs compress badly in short texts, and no encoded blob is written in them.
+_CEILING_PER_BYTE = 0.08
 _RATIO_STEPS = 1000
 # A text's weight is shared among its chunks. It is an integer, so that sums don't depend on their order.
 _TEXT_WEIGHT = 1 << 24
 # The median distance of a normal distribution's values from its centre, in standard deviations.
 _MEDIAN_DISTANCE = 0.6745
+# A class of few texts moves its floor half of the way, and one of many has its full say among its neighbours.
+_FEW_TEXTS, _MANY_TEXTS = 3, 50
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits that a text must meet.
+    """The limits that a text must meet. A ratio or share that lies exactly on its limit meets it.
 
     Each of the ``bands`` is a length in bytes with the lowest and the highest ratio of compressed to plain size
-    allowed there; in between, limits follow the logarithm of the length. At most ``max_odd_chunk_share`` of a text's
-    chunks may lie outside the band of their length or below the ``chunk_floor``. The defaults suit alphabetic
-    scripts, and reject only extremes until they are ``fitted_to`` a corpus.
+    allowed there, for letters of one byte; in between, limits follow the logarithm of the length. At most
+    ``max_odd_chunk_share`` of a text's chunks may lie outside the band of their length.
+
+    The defaults reject only extremes. Rules that are ``fitted_to`` a corpus have ``lifts``, which raise the floors: a
+    row for each quarter of a byte of width, with an entry for each half doubling of the length and a last for chunks.
     """
 
-    bands: tuple[tuple[int, float, float], ...] = (
+    bands: Sequence[tuple[int, float, float]] = (
         (64, 0.40, 1.05),
         (256, 0.36, 0.89),
         (512, 0.32, 0.81),
@@ -71,45 +84,39 @@ class QualityRules:
     max_odd_chunk_share: float = 0.4
     min_words: int = 50
     max_repeat_percent: int = 50
-    chunk_floor: float = 0.0
+    lifts: Sequence[Sequence[float]] = ()
 
-    def band(self, n_bytes: int) -> tuple[float, float]:
+    def band(self, n_bytes: float, width: float = 1.0) -> tuple[float, float]:
+        """The limits before any lift."""
         lengths, lows, highs = zip(*self.bands)
         place, places = math.log(max(n_bytes, 1)), np.log(lengths)
-        return np.interp(place, places, lows), np.interp(place, places, highs)
+        return _for_width(float(np.interp(place, places, lows)), float(np.interp(place, places, highs)), width)
 
-    def fitted_to(
-        self, docs: DataFrame, text: str = "text", max_deviations: float = 4.0, min_texts: int = 50
-    ) -> "QualityRules":
+    def fitted_to(self, docs: DataFrame, text: str = "text", max_deviations: float = 4.0) -> "QualityRules":
         """These rules with their floors raised to suit the ratios of all texts that pass the base rules.
 
         A floor lies ``max_deviations`` robust standard deviations below the median. Texts that share a min-hash, as
-        copies and most near copies do, count once. Lengths with fewer than ``min_texts`` texts take their floors
-        from their neighbours; if no length has so many, the bands stay.
-
-        Most texts of each length must be prose. A script that compresses better than the rest is best fitted apart.
+        copies and most near copies do, count once. The fewer texts a length has, the more its floor follows those of
+        its neighbours and the rules' own; no count is a threshold. Most texts of each class must be prose.
         """
-        histograms = _histograms(docs, self, text)
-        floors = {key: _floor(*cells, max_deviations) for key, cells in histograms if round(sum(cells[1])) >= min_texts}
-        chunk_floor = max(floors.pop(_CHUNK_CLASS, 0.0), self.chunk_floor)
-        by_length = {round(2 ** (key / _CLASSES_PER_DOUBLING)): floor for key, floor in floors.items()}
-        return replace(self, bands=self._raised(by_length) if by_length else self.bands, chunk_floor=chunk_floor)
-
-    def _raised(self, floors: dict[int, float]) -> tuple[tuple[int, float, float], ...]:
-        """The bands with these floors, by ascending length. Beyond the last, they fall as the rules' own do."""
-        longest, bands = max(floors), []
-        for n_bytes in sorted({*floors, *(length for length, _, _ in self.bands)}):
-            low, high = self.band(n_bytes)
-            fall = max(self.band(longest)[0] - low, 0.0) if n_bytes > longest else 0.0
-            floor = np.interp(math.log(n_bytes), np.log(list(floors)), list(floors.values())) - fall
-            bands.append((n_bytes, float(floor if low < floor < high else low), float(high)))
-        return tuple(bands)
-
-
-def with_quality_verdicts(docs: DataFrame, rules: QualityRules | None = None, text: str = "text") -> DataFrame:
+        return _fitted(self, _measured(docs.select(utf8(text).alias("body")), self), max_deviations)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the rules as a new JSON file, so that later deliveries of any size are held to the same limits."""
+        files.write_text(spark, path, json.dumps(asdict(self)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityRules":
+        return cls(**json.loads(files.read_text(spark, path)))
+
+
+def with_quality_verdicts(
+    docs: DataFrame, rules: QualityRules | None = None, text: str = "text", keep_text: bool = True
+) -> DataFrame:
     """Add each text's measures and whether it is ``kept``. Rows are judged one by one, and no text is shuffled.
 
-    Given ``rules`` apply as they are. Without any, a first pass fits the default rules to the documents.
+    Given ``rules`` apply as they are. Without any, the measured rows are stored, and the default rules are fitted to
+    them; that takes little room without ``keep_text``.
 
     * ``n_words``, the ``word_chars`` in them, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier
       one) and ``n_repeat_words`` (words in runs of three that occur twice or more).
@@ -117,52 +124,107 @@ def with_quality_verdicts(docs: DataFrame, rules: QualityRules | None = None, te
     * ``compression_ratio``, ``odd_chunk_share`` and the ``band_verdict``: ok, repetitive, incompressible or patchy.
 
     A text is kept if the base rules don't fail and the verdict is ok. Null and empty texts have all counts 0 and the
-    ratio 1, and fail for their few words.
+    ratio 1, and fail for their few words. Long ones are measured whole. Repeated rows all come back, an empty table
+    gives no rows, and columns named like an added one are replaced.
     """
-    rules = rules or QualityRules().fitted_to(docs, text)
-
+    left_out = _ADDED if keep_text else [*_ADDED, text.lower()]
+    numbered = {f"c{place}": name for place, name in enumerate(docs.columns)}
+    own = {alias: name for alias, name in numbered.items() if name.lower() not in left_out}
+    rows = docs.select("*", utf8(text)).toDF(*numbered, "body").select(*own, "body")
+    measures = _measured(rows, rules or QualityRules())
+    if rules is None:
+        measures = materialize(measures)
+        rules = _fitted(QualityRules(), measures)
+    return _judged(measures, rules).select(*own, *_ADDED).toDF(*own.values(), *_ADDED)
+
+
+def _measured(rows: DataFrame, rules: QualityRules) -> DataFrame:
     def start_task():
         compressor = zstandard.ZstdCompressor(level=_LEVEL, write_content_size=False)
-        judge = functools.partial(_compression, compressor=compressor, rules=rules)
-        return lambda bodies: list(zip(*(_counts(body) + judge(body) for body in bodies.to_pylist())))
+        return functools.partial(_measures, compressor=compressor, chunk_bytes=rules.chunk_bytes)
+
+    return with_computed(rows, F.col("body"), start_task, _MEASURES).drop("body")
+
+
+def _judged(measures: DataFrame, rules: QualityRules) -> DataFrame:
+    lengths, lows, highs = zip(*rules.bands)
+    lifts = ", ".join(f"{lift}D" for row in rules.lifts for lift in row)
+
+    def limits(n_bytes: str | int, length_class: str | int) -> Column:
+        bounds = (_interpolated(f"ln(greatest({n_bytes}, 1))", np.log(lengths), values) for values in (lows, highs))
+        low, high = _for_width(*bounds, 1 + F.col("width_class") / _CLASSES_PER_BYTE)
+        lift = F.expr(f"ifnull(get(array({lifts}), int(width_class * {_CHUNK_CLASS + 1} + {length_class})), 0D)")
+        return F.struct((low + lift).alias("low"), high.alias("high"))
 
+    odd_chunks = "filter(chunks, ratio -> ratio < chunk_band.low OR ratio > chunk_band.high)"
+    verdict = f"""CASE
+        WHEN compression_ratio < band.low THEN 'repetitive'
+        WHEN compression_ratio > band.high THEN 'incompressible'
+        WHEN odd_chunk_share > {rules.max_odd_chunk_share}D THEN 'patchy'
+        ELSE 'ok' END"""
     return (
-        with_computed(docs, utf8(text), start_task, _MEASURES)
-        .drop("base_failed", "kept")
-        .withColumn("base_failed", _fails_base_rules(rules))
+        measures.withColumn("band", limits("n_bytes", "length_class"))
+        .withColumn("chunk_band", limits(rules.chunk_bytes, _CHUNK_CLASS))
+        .withColumn("odd_chunk_share", F.expr(f"size({odd_chunks}) / greatest(size(chunks), 1)"))
+        .withColumns({"band_verdict": F.expr(verdict), "base_failed": _fails_base_rules(rules)})
         .withColumn("kept", F.expr("NOT base_failed AND band_verdict = 'ok'"))
     )
 
 
+def _for_width(low, high, width):
+    """Limits for letters of one byte, as numbers or columns, turned into those for letters of this width."""
+    return low / width, high + _CEILING_PER_BYTE * (width - 1)
+
+
+def _interpolated(place: str, places: Sequence[float], values: Sequence[float]) -> Column:
+    """The straight lines between some points, and level ones beyond them."""
+    rises = [
+        f"{after - before}D * least(greatest(({place} - {start}D) / {end - start}D, 0D), 1D)"
+        for (start, before), (end, after) in itertools.pairwise(zip(places, values))
+    ]
+    return F.expr(" + ".join([f"{values[0]}D", *rises]))
+
+
 def _fails_base_rules(rules: QualityRules) -> Column:
     repeats_itself = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     return (F.col("n_words") < rules.min_words) | repeats_itself
 
 
-def _histograms(docs: DataFrame, rules: QualityRules, text: str) -> list[tuple[int, np.ndarray]]:
-    """For each class in order, its rounded ratios and how many texts have them. Their size is bounded."""
-
-    def start_task():
-        compressor = zstandard.ZstdCompressor(level=_LEVEL, write_content_size=False)
-        return functools.partial(_keyed_ratios, compressor=compressor, chunk_bytes=rules.chunk_bytes)
-
+def _fitted(rules: QualityRules, measures: DataFrame, max_deviations: float = 4.0) -> QualityRules:
+    histograms = _histograms(measures, rules)
+    n_widths = max((width_class + 1 for width_class, _ in histograms), default=0)
+    lifts, says = np.zeros((2, n_widths, _CHUNK_CLASS + 1))
+    for (width_class, length_class), (ratios, counts) in histograms.items():
+        n_bytes = rules.chunk_bytes if length_class == _CHUNK_CLASS else 2 ** (length_class / _CLASSES_PER_DOUBLING)
+        low, high = rules.band(n_bytes, 1 + width_class / _CLASSES_PER_BYTE)
+        if (floor := _floor(ratios, counts, max_deviations)) < high:
+            lifts[width_class, length_class] = max(floor - low, 0) / (1 + (_FEW_TEXTS / counts.sum()) ** 2)
+            says[width_class, length_class] = min(counts.sum(), _MANY_TEXTS) ** 4
+    nearness = 0.25 ** abs(np.subtract.outer(range(_CHUNK_CLASS), range(_CHUNK_CLASS)))
+    for by_length, say in zip(lifts[:, :_CHUNK_CLASS], says[:, :_CHUNK_CLASS]):
+        if say.any():
+            by_length[:] = nearness @ (say * by_length) / (nearness @ say)
+    return replace(rules, lifts=lifts.round(6).tolist())
+
+
+def _histograms(measures: DataFrame, rules: QualityRules) -> dict[tuple[int, int], np.ndarray]:
+    """For each class of width and length, its rounded ratios and how many texts have them. Their size is bounded."""
     weighted = f"""inline(array_append(
-        transform(chunks, ratio -> struct({_CHUNK_CLASS} AS class, ratio, {_TEXT_WEIGHT} DIV size(chunks) AS weight)),
-        struct(class, whole AS ratio, {_TEXT_WEIGHT}L AS weight)))"""
+        transform(chunks, ratio -> struct({_CHUNK_CLASS}L AS class, ratio, {_TEXT_WEIGHT} DIV size(chunks) AS weight)),
+        struct(length_class AS class, compression_ratio AS ratio, {_TEXT_WEIGHT}L AS weight)))"""
     cells = (
-        with_computed(docs.select(utf8(text).alias("body")), F.col("body"), start_task, _RATIOS)
-        .where(~_fails_base_rules(rules) & (F.col("n_bytes") > 0))
-        .groupBy(F.expr(f"int(round(log2(n_bytes) * {_CLASSES_PER_DOUBLING})) AS class"), "min_hash")
-        .agg(F.min(F.struct("digest", "whole", "chunks")).alias("one"))
-        .select("class", "one.*")
-        .selectExpr(weighted)
-        .groupBy("class", F.expr(f"int(round(ratio * {_RATIO_STEPS})) AS step"))
+        measures.where(~_fails_base_rules(rules) & (F.col("n_bytes") > 0))
+        .groupBy("width_class", "length_class", "min_hash")
+        .agg(F.min(F.struct("digest", "compression_ratio", "chunks")).alias("one"))
+        .select("width_class", "length_class", "one.*")
+        .selectExpr("width_class", weighted)
+        .groupBy("width_class", "class", F.expr(f"int(round(ratio * {_RATIO_STEPS})) AS step"))
         .sum("weight")
     )
     histograms = defaultdict(list)
-    for length_class, step, weight in sorted(cells.collect()):
-        histograms[length_class].append((step / _RATIO_STEPS, weight / _TEXT_WEIGHT))
-    return [(length_class, np.transpose(histogram)) for length_class, histogram in histograms.items()]
+    for width_class, length_class, step, weight in sorted(cells.collect()):
+        histograms[width_class, length_class].append((step / _RATIO_STEPS, weight / _TEXT_WEIGHT))
+    return {classes: np.transpose(histogram) for classes, histogram in histograms.items()}
 
 
 def _floor(ratios: np.ndarray, counts: np.ndarray, max_deviations: float) -> float:
@@ -173,17 +235,24 @@ def _floor(ratios: np.ndarray, counts: np.ndarray, max_deviations: float) -> flo
     return float(centre - max_deviations * distance / _MEDIAN_DISTANCE)
 
 
-def _keyed_ratios(bodies: pa.Array, compressor: zstandard.ZstdCompressor, chunk_bytes: int) -> list[tuple]:
+def _measures(bodies: pa.Array, compressor: zstandard.ZstdCompressor, chunk_bytes: int) -> list[tuple]:
     words = Words(*flat_bytes(bodies))
     shingles = words.shingles(_SHINGLE_WORDS).view(np.int64)
     rows = []
     for body, first, end in zip(bodies.to_pylist(), words.firsts.tolist(), words.firsts[1:].tolist()):
         digest = xxhash.xxh3_64_intdigest(body) >> 1
         min_hash = int(shingles[first : max(first, end - _SHINGLE_WORDS + 1)].min(initial=digest))
-        rows.append((*_counts(body), len(body), min_hash, digest, *_ratios(body, compressor, chunk_bytes)))
+        ratios = _ratios(body, compressor, chunk_bytes)
+        rows.append((*_counts(body), len(body), *_classes(body), min_hash, digest, *ratios))
     return list(zip(*rows))
 
 
+def _classes(body: bytes) -> tuple[int, int]:
+    """The classes of a text's width, from one to four bytes, and of its length."""
+    width = 1 if body.isascii() else len(body) / max(len(body.translate(None, _LATER_BYTES)), len(body) / 4)
+    return round((width - 1) * _CLASSES_PER_BYTE), round(math.log2(max(len(body), 1)) * _CLASSES_PER_DOUBLING)
+
+
 def _ratios(body: bytes, compressor: zstandard.ZstdCompressor, size: int) -> tuple[float, list[float]]:
     """The ratio of the whole text, and those of its chunks if it is longer than one."""
 
@@ -195,16 +264,6 @@ def _ratios(body: bytes, compressor: zstandard.ZstdCompressor, size: int) -> tup
     return ratio(body), [ratio(body[start : start + size]) for start in starts]
 
 
-def _compression(body: bytes, compressor: zstandard.ZstdCompressor, rules: QualityRules) -> tuple[float, float, str]:
-    whole, chunks = _ratios(body, compressor, rules.chunk_bytes)
-    low, high = rules.band(rules.chunk_bytes)
-    odd_share = sum(not max(low, rules.chunk_floor) <= ratio <= high for ratio in chunks) / max(len(chunks), 1)
-    low, high = rules.band(len(body))
-    if not low <= whole <= high:
-        return whole, odd_share, "repetitive" if whole < low else "incompressible"
-    return whole, odd_share, "patchy" if odd_share > rules.max_odd_chunk_share else "ok"
-
-
 def _counts(body: bytes) -> tuple[int, int, int, int, int]:
     words = body.split()
     lines = [line for line in body.split(b"\n") if line.strip()]
