@@ -1,17 +1,28 @@
 """Exact deduplication of arriving documents against all that came before, with a stored index of digests."""
 
+import functools
+import itertools
 import json
 import string
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas import files
+from firmatlas.operators.columns import union_all
 from firmatlas.operators.joins import join_to_one_salted
-from firmatlas.scratch import materialize
+from firmatlas.scratch import materialize, materialize_and_measure
+from firmatlas.session import with_settings
+from firmatlas.sinks.buckets import BucketedTable
+from firmatlas.sinks.tables import staging_folder
+from firmatlas.sources.tables import empty_table
+
+# Only with these does Spark always read by bucket, and rely on the order of a bucket's one file instead of sorting it.
+TRUST_STORED_ORDER = {
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+}
+_ENTRIES = "digest binary, keep_id bigint"
 
 
 def text_digest(text: str) -> Column:
@@ -21,47 +32,60 @@ def text_digest(text: str) -> Column:
 
 
 class DigestIndex:
-    """A Parquet table with the ``digest`` of every text seen so far and the ``keep_id`` of the row that stayed.
+    """The ``digest`` of every text seen so far, with the ``keep_id`` of the row that stayed.
+
+    The entries lie in a few runs: Parquet tables with one sorted file per bucket of digests. A sort-merge join reads
+    them as they lie, and shuffles and sorts only the digests of new documents. Each delivery appends a run under its
+    number. Every second one takes in the run before it, every fourth the two before it, and so on, so that n deliveries
+    leave as many runs as n has binary ones.
 
-    It is bucketed and sorted by digest, so a sort-merge join reads it where it lies and shuffles only the digests
-    of new documents. The folder holds all there is to know: any later session can open it. ``n_buckets`` counts
-    only when the index is created, and defaults to the session's shuffle partitions. One job may add at a time.
+    The folder holds all there is to know: any later session can open it. ``n_buckets`` counts only when the index is
+    created, and defaults to the session's shuffle partitions. One job may add at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, n_buckets: int | None = None):
         layout = f"{folder}/layout.json"
         if not files.exists(spark, layout):
             wanted = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-            files.make_folder(spark, f"{folder}/digests")
             files.write_text(spark, layout, json.dumps({"n_buckets": wanted}))
         self.spark = spark
-        self.location = files.absolute(spark, f"{folder}/digests")
+        self.location = f"{folder}/digests"
         self.n_buckets = json.loads(files.read_text(spark, layout))["n_buckets"]
 
     def entries(self) -> DataFrame:
-        with self._in_catalog() as table:
-            return self.spark.table(table)
+        return union_all(self._runs() or [empty_table(self.spark, _ENTRIES)])
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The rows, one for each ``digest``, that the index lacks. They come laid out like its buckets."""
-        return digests.repartition(self.n_buckets, "digest").join(self.entries().hint("merge"), "digest", "left_anti")
+        return functools.reduce(
+            lambda rows, run: rows.join(run.hint("merge"), "digest", "left_anti"),
+            self._runs(),
+            digests.repartition(self.n_buckets, "digest"),
+        )
 
-    def add(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    def add(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n_deliveries: int = 1) -> DataFrame:
         """Append the digests of new texts, and tell for each row whether it stays.
 
         A text that the index knows stays where it is; of rows with a new text, that with the largest id stays. The
         result has ``doc_id``, ``keep_id``, ``group_size`` (the rows of ``docs`` with that text), ``kept`` and
-        ``text_sha256``. Adding the same documents again, as after a failure, changes nothing and gives the same rows.
+        ``text_sha256``. Adding the same documents again, as after a failure, adds nothing and gives the same rows.
 
-        Null and empty texts are equal. Every row comes back and is counted; rows that repeat both id and text get
-        the same verdict. A row without an id is never kept, and ``keep_id`` is null if its text has no other row.
+        A large table can go in as ``n_deliveries`` ranges of ids, the highest first. The result is the same, but each
+        merge is smaller and is stored before the next begins.
+
+        Null and empty texts are equal, and long ones are digested whole. Every row comes back and is counted; rows that
+        repeat both id and text get the same verdict. A row without an id is never kept, and ``keep_id`` is null if its
+        text has no other row. Further columns are ignored, and an empty table adds nothing.
         """
-        rows = materialize(docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_digest(text).alias("digest")))
-        groups = rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        with self._in_catalog() as table:
-            self.unseen(groups.where("keep_id IS NOT NULL").select("digest", "keep_id")).write.insertInto(table)
-        sizes = groups.drop("keep_id").repartition(self.n_buckets, "digest")
-        verdicts = sizes.join(self.entries().hint("merge"), "digest", "left")
+        if n_deliveries < 1:
+            raise ValueError("There must be at least one delivery.")
+        digested = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_digest(text).alias("digest"))
+        rows, (low, high) = materialize_and_measure(digested, F.expr("struct(min(doc_id), max(doc_id))"))
+        if low is not None:
+            bounds = {high - (high - low + 1) * number // n_deliveries for number in range(n_deliveries + 1)}
+            for last, before_first in itertools.pairwise(sorted(bounds, reverse=True)):
+                self._append(rows.where(F.col("doc_id").between(before_first + 1, last)))
+        verdicts = self._with_keep_ids(rows.groupBy("digest").agg(F.count("*").alias("group_size")))
         return join_to_one_salted(rows, verdicts, ["digest"], ["doc_id"]).selectExpr(
             "doc_id",
             "keep_id",
@@ -70,16 +94,36 @@ class DigestIndex:
             "lower(hex(digest)) AS text_sha256",
         )
 
-    @contextmanager
-    def _in_catalog(self) -> Iterator[str]:
-        """Spark knows of buckets only through its catalog. The entry is external: dropping it leaves the files."""
-        table = f"digest_index_{uuid.uuid4().hex}"
-        quoted = self.location.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(
-            f"CREATE TABLE {table} (digest binary, keep_id bigint) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.n_buckets} BUCKETS LOCATION '{quoted}'"
-        )
-        try:
-            yield table
-        finally:
-            self.spark.sql(f"DROP TABLE {table}")
+    def unused_folders(self) -> list[str]:
+        """The runs that later ones took in. They may be deleted while no job is running."""
+        return [f"{self.location}/{number}" for number in sorted({*self._stored()} - {*self._in_use()})]
+
+    def _append(self, delivery: DataFrame) -> None:
+        number = max(self._stored(), default=0) + 1
+        taken_in = [self._run(earlier).read() for earlier in self._in_use() if earlier > number & (number - 1)]
+        new = self.unseen(delivery.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
+        staged = BucketedTable(self.spark, staging_folder(self.location), _ENTRIES, "digest", self.n_buckets)
+        with with_settings(self.spark, TRUST_STORED_ORDER):
+            staged.append(union_all([new, *taken_in]))
+        files.rename(self.spark, staged.path, self._run(number).path)
+
+    def _with_keep_ids(self, digests: DataFrame) -> DataFrame:
+        rows = digests.repartition(self.n_buckets, "digest").withColumn("keep_id", F.expr("bigint(NULL)"))
+        for run in self._runs():
+            joined = rows.join(run.toDF("digest", "stored_id").hint("merge"), "digest", "left")
+            rows = joined.withColumn("keep_id", F.ifnull("keep_id", "stored_id")).drop("stored_id")
+        with with_settings(self.spark, TRUST_STORED_ORDER):
+            return materialize(rows)
+
+    def _stored(self) -> list[int]:
+        return [int(name) for name in files.list_sizes(self.spark, self.location) if not name.startswith(("_", "."))]
+
+    def _in_use(self) -> list[int]:
+        last = max(self._stored(), default=0)
+        return [last >> place << place for place in range(last.bit_length()) if last >> place & 1]
+
+    def _run(self, number: int) -> BucketedTable:
+        return BucketedTable(self.spark, f"{self.location}/{number}", _ENTRIES, "digest", self.n_buckets)
+
+    def _runs(self) -> list[DataFrame]:
+        return [self._run(number).read() for number in self._in_use()]
