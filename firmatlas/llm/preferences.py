@@ -36,12 +36,14 @@ def format_preferences(
     The longest run of turns with which both conversations begin, ``n_prompt_turns`` long, is rendered once as the
     ``prompt``. What follows on each side is ``chosen`` and ``rejected``. ``chosen_mask`` and ``rejected_mask`` list
     the spans of those texts that count for the loss, in code points from 0 with exclusive ends. An example is
-    ``trainable`` if both have such a span.
+    ``trainable`` if both have such a span and no role or text holds the template's opening or closing. Such a turn is
+    rendered as it is, and would read as several.
 
     Null roles and texts count as empty, and null ids as one more conversation. Turns are ordered by number, with
     nulls last and ties by role and text; only their order is compared, not the numbers. Identical rows count once.
-    If the sides are equal, both completions are empty; if one is missing, so are it and the prompt. No other columns
-    are read. The turns are shuffled once, by conversation.
+    If the sides are equal, both completions are empty; if one is missing, so are it and the prompt. Turns of any
+    length are rendered whole, empty tables give no examples, and no other columns are read. The turns are shuffled
+    once, by conversation.
     """
 
     def turns_of(rows: DataFrame, side: str) -> DataFrame:
@@ -77,5 +79,9 @@ def format_preferences(
         of_completion = ~F.col("in_prompt") & (F.col("side") == side)
         spans = F.collect_list(F.when(of_completion & (F.col("role") == template.trained_role), trained_span))
         parts += [rendered(of_completion).alias(side), F.sort_array(spans).alias(f"{side}_mask")]
-    examples = turns.groupBy("conv_id").agg(*parts)
-    return examples.withColumn("trainable", F.expr("size(chosen_mask) > 0 AND size(rejected_mask) > 0"))
+    marked = F.lit(False)
+    for mark in filter(None, (template.opening, template.closing)):
+        marked |= F.col("role").contains(mark) | F.col("text").contains(mark)
+    examples = turns.groupBy("conv_id").agg(*parts, F.bool_or(marked).alias("marked"))
+    trainable = F.expr("size(chosen_mask) > 0 AND size(rejected_mask) > 0 AND NOT marked")
+    return examples.withColumn("trainable", trainable).drop("marked")
