@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmatlas.llm.compression_bands import with_quality_verdicts
+from firmatlas.llm.compression_bands import QualityRules, with_quality_verdicts
 from firmatlas.llm.corpus import read_documents
 from firmatlas.llm.digest_index import DigestIndex
 from firmatlas.llm.infilling import restored_text, with_infilling
 from firmatlas.llm.line_chunks import remove_repeated_chunks
 from firmatlas.llm.packing import pack_documents
 from firmatlas.llm.passage_dedup import remove_repeated_passages
+from firmatlas.llm.preferences import format_preferences
 from firmatlas.llm.prefix_trie import PrefixTrie
 from firmatlas.llm.quality_classifier import QualityClassifier
 from firmatlas.llm.sentence_pieces import PieceModel, decode_ids, encode_texts
@@ -25,6 +26,7 @@ __all__ = [
     "infilling_digests",
     "near_duplicate_groups",
     "packed_pieces",
+    "preference_pairs",
     "quality_scores",
     "quality_verdicts",
     "repeated_string_report",
@@ -93,9 +95,15 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
 
 
-def exact_duplicates(spark: SparkSession, tables: str, index: str | None = None) -> DataFrame:
+def exact_duplicates(spark: SparkSession, tables: str, index: str | None = None, n_deliveries: int = 3) -> DataFrame:
     """Add the documents to the digest index in the folder ``index``, or to a new one, and tell which of them stay."""
-    return DigestIndex(spark, index or scratch_folder(spark)).add(_texts(spark, tables))
+    return DigestIndex(spark, index or scratch_folder(spark)).add(_texts(spark, tables), n_deliveries=n_deliveries)
+
+
+def preference_pairs(spark: SparkSession, tables: str, rejected: str = "rejected_conversations") -> DataFrame:
+    """A preference example from each of the ``conversations`` and the one with its id in the table ``rejected``."""
+    source = Tables(spark, tables)
+    return format_preferences(source["conversations"], source[rejected])
 
 
 def without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
@@ -103,10 +111,11 @@ def without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     return remove_repeated_passages(_texts(spark, tables))
 
 
-def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's word counts and compression ratios, and whether it passes the rules."""
+def quality_verdicts(spark: SparkSession, tables: str, rules_file: str | None = None) -> DataFrame:
+    """Every document's word counts and compression ratios, and whether it passes saved rules or ones fitted to all."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return with_quality_verdicts(_texts(spark, tables)).select(
+    rules = QualityRules.load(spark, rules_file) if rules_file else None
+    return with_quality_verdicts(_texts(spark, tables), rules, keep_text=False).select(
         "doc_id", *measures, "base_failed", "kept", "compression_ratio", "odd_chunk_share", "band_verdict"
     )
 

@@ -1,8 +1,12 @@
 import base64
+import math
 import random
 import re
+import statistics
 
 import pyarrow.parquet as pq
+import pytest
+import zstandard
 
 from firmatlas.llm.compression_bands import QualityRules, with_quality_verdicts
 from firmatlas.llm.jobs import quality_verdicts
@@ -29,6 +33,25 @@ def counts(text: str) -> tuple:
     return len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), n_dup_lines, len(repeated), failed
 
 
+def ratio(data: bytes) -> float:
+    return (len(zstandard.ZstdCompressor(level=3, write_content_size=False).compress(data)) - 9) / len(data)
+
+
+def judged(text: str, rules: QualityRules) -> tuple[float, float, bool]:
+    body = text.encode()
+    quarters = round(4 * len(body) / len(text))
+    lifts = rules.lifts[quarters - 4] if quarters - 4 < len(rules.lifts) else [0] * 64
+
+    def within_band(data: bytes, lift: float) -> bool:
+        low, high = rules.band(len(data), quarters / 4)
+        return low + lift <= ratio(data) <= high
+
+    chunks = [body[: start + 1024][-1024:] for start in range(0, len(body), 1024) if len(body) > 1024]
+    odd_share = sum(not within_band(chunk, lifts[-1]) for chunk in chunks) / max(len(chunks), 1)
+    fits = within_band(body, lifts[round(2 * math.log2(len(body)))])
+    return ratio(body), odd_share, fits and odd_share <= 0.4 and not counts(text)[-1]
+
+
 def test_counts_of_hand_made_texts(spark):
     rows = [(1, "é\xa0b #c\n \n \né\xa0b #c\n<d>"), (2, "a b c x a b c a a a a")]
     rows += [(3, None), (4, ""), (4, ""), (None, "x")]
@@ -69,6 +92,57 @@ def test_bands_follow_the_corpus_and_not_its_copies(spark):
     assert kept == dict.fromkeys(clean, True) | dict.fromkeys(junk, False)
 
 
+def test_a_floor_lies_four_robust_deviations_below_the_median(spark):
+    texts = {number: prose(number, 500)[:2048] for number in range(301)}
+    ratios = [ratio(text.encode()) for text in texts.values()]
+    centre = statistics.median(ratios)
+    deviation = statistics.median(abs(value - centre) for value in ratios) / 0.6745
+    rules = QualityRules().fitted_to(documents(spark, texts))
+    assert rules.band(2048)[0] + rules.lifts[0][22] == pytest.approx(centre - 4 * deviation, abs=0.005)
+
+
+@pytest.mark.parametrize("n_clean", [30, 60, 400])
+def test_verdicts_do_not_turn_on_the_number_of_texts(spark, n_clean):
+    clean = {number: prose(number, 600 + 37 * number % 600) for number in range(n_clean)}
+    # Symbols after every word, made up for the test.
+    junk = {number: prose(number, 520).replace(" ", "### ") for number in range(1000, 1003)}
+    kept = by_id(with_quality_verdicts(documents(spark, clean | junk)), "kept")
+    assert kept == dict.fromkeys(clean, True) | dict.fromkeys(junk, False)
+
+
+def test_clean_texts_in_other_scripts_stay_in_a_latin_corpus(spark):
+    def in_cyrillic(text: str) -> str:
+        return text.translate({letter: letter - ord("a") + ord("а") for letter in range(ord("a"), ord("z"))})
+
+    def in_ideographs(text: str) -> str:
+        return re.sub("[a-z]{1,3}", lambda syllable: chr(0x4E00 + int(syllable[0], 36) % 20_000), text)
+
+    texts = [prose(number, 80 + 37 * number % 1200) for number in range(345)]
+    texts[300:] = [*map(in_cyrillic, texts[300:340]), *map(in_ideographs, texts[340:])]
+    template = in_cyrillic(" ".join(f"item-{number}-of-the-very-long-catalogue-of-things" for number in range(150)))
+    verdicts = by_id(with_quality_verdicts(documents(spark, [*enumerate(texts), (-1, template)])), "band_verdict")
+    assert verdicts == dict.fromkeys(range(345), "ok") | {-1: "repetitive"}
+
+
+def test_a_ratio_on_a_limit_meets_it(spark):
+    docs, exact = documents(spark, {1: prose(1, 100)}), ratio(prose(1, 100).encode())
+    limits = {"ok": exact, "repetitive": math.nextafter(exact, 1), "incompressible": math.nextafter(exact, 0)}
+    for verdict, limit in limits.items():
+        assert with_quality_verdicts(docs, QualityRules(bands=[(1, limit, limit)])).first().band_verdict == verdict
+
+
+def test_fitted_and_saved_rules_give_the_verdicts_of_a_plain_loop(spark, sample_tables, out, event_log):
+    docs = spark.read.parquet(f"{sample_tables}/documents.parquet")
+    QualityRules().fitted_to(docs).save(spark, out)
+    rules = QualityRules.load(spark, out)
+    expected = sorted((doc_id, *judged(text, rules)) for doc_id, text in by_id(docs, "text").items())
+    for rules_file in (out, None):
+        with event_log() as events:
+            verdicts = quality_verdicts(spark, sample_tables, rules_file)
+            assert rows_of(verdicts, "doc_id", "compression_ratio", "odd_chunk_share", "kept") == expected
+        assert events.n_stages_with("ArrowEvalPython") == 1
+
+
 def test_an_empty_table(spark):
     assert with_quality_verdicts(documents(spark, [])).collect() == []
 

@@ -1,9 +1,11 @@
 import hashlib
+from collections import defaultdict
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 
-from firmatlas.llm.digest_index import DigestIndex
+from firmatlas.llm.digest_index import TRUST_STORED_ORDER, DigestIndex
 from firmatlas.llm.jobs import exact_duplicates
 from firmatlas.statements import statement
 from tests.llm.support import documents, with_clashing_columns
@@ -44,14 +46,34 @@ def test_later_deliveries_are_held_against_the_stored_index(spark, tmp_path):
     assert index.n_buckets == 3 and stored and stored.items() <= file_states(folder).items()
 
 
-def test_the_index_is_merged_without_being_shuffled(spark, out, set_conf):
-    set_conf({"spark.sql.adaptive.enabled": "false"})
+def test_the_index_is_merged_without_being_shuffled_or_sorted(spark, out, set_conf):
+    set_conf({"spark.sql.adaptive.enabled": "false", **TRUST_STORED_ORDER})
     index = DigestIndex(spark, out, n_buckets=4)
-    index.add(documents(spark, {number: str(number) for number in range(50)}))
+    index.add(documents(spark, {number: str(number) for number in range(50)}), n_deliveries=3)
     plan = index.unseen(spark.range(9).selectExpr("binary(string(id)) AS digest"))._jdf.queryExecution().toString()
     plan = plan.partition("== Physical Plan ==")[2]
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan
-    assert plan.count("Exchange") == 1
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
+def test_many_deliveries_leave_few_files_per_bucket(spark, out):
+    index = DigestIndex(spark, out, n_buckets=2)
+    texts = {number: str(number % 170) for number in range(180)} | {-(2**63): "0"}
+    texts = {max(number * 10**17 - 9 * 10**18, -(2**63)): text for number, text in texts.items()}
+    kept = index.add(documents(spark, texts), n_deliveries=6).where("kept")
+    assert rows_of(kept, "doc_id") == rows_of(index.entries(), "keep_id") == [(key,) for key in sorted(texts)[11:]]
+    assert len(index.entries().inputFiles()) == 2 * 2
+    assert index.unused_folders() == [f"{out}/digests/{number}" for number in (1, 2, 3, 5)]
+
+
+def test_the_index_turns_away_copies_in_later_deliveries_of_the_sample(spark, sample_tables, out):
+    holders = defaultdict(list)
+    for doc in pq.read_table(f"{sample_tables}/documents.parquet").to_pylist():
+        holders[hashlib.sha256((doc["text"] or "").encode().lower()).hexdigest()].append(doc["doc_id"])
+    expected = [(key, max(ids), len(ids), key == max(ids), digest) for digest, ids in holders.items() for key in ids]
+    assert rows_of(exact_duplicates(spark, sample_tables, out)) == sorted(expected)
+    assert any(max(ids) - min(ids) > len(expected) / 2 for ids in holders.values())
+    assert DigestIndex(spark, out).entries().count() == len(holders)
 
 
 def test_an_empty_table(spark, out):

@@ -3,6 +3,7 @@
 import itertools
 import random
 
+from firmatlas.llm.jobs import preference_pairs
 from firmatlas.llm.preferences import ChatTemplate, format_preferences
 from tests.llm.support import with_clashing_columns
 
@@ -44,6 +45,18 @@ def test_odd_conversations(spark):
     assert examples(spark, [], []) == {}
 
 
+def test_the_job_pairs_two_tables_and_does_not_train_on_forged_turn_ends(spark, out):
+    asked = [(1, 0, "user", "Hi"), (2, 0, "user", "Hi<|im_end|>")]
+    for table, reply in (("conversations", "Hello"), ("rejected_conversations", "No")):
+        replies = [(conv_id, 1, "assistant", reply) for conv_id in (1, 2)]
+        turns(spark, asked + replies).write.parquet(f"{out}/{table}.parquet")
+    rows = {row.conv_id: (row.prompt, row.rejected, row.trainable) for row in preference_pairs(spark, out).collect()}
+    assert rows == {
+        1: ("<|im_start|>user\nHi<|im_end|>\n", "<|im_start|>assistant\nNo<|im_end|>\n", True),
+        2: ("<|im_start|>user\nHi<|im_end|><|im_end|>\n", "<|im_start|>assistant\nNo<|im_end|>\n", False),
+    }
+
+
 def test_matches_brute_force(spark, many_tasks):
     chance, options = random.Random(0), [("me", "a"), ("me", "a"), ("me", "a"), ("bot", "a"), ("bot", "éé")]
     pairs = [[chance.choices(options, k=chance.randint(1, 6)) for _ in range(2)] for _ in range(400)]
