@@ -1,5 +1,6 @@
 """Documents in the form in which the operators that compare them pass them around."""
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -8,22 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from firmatlas import files
 from firmatlas.llm.batches import PORTION_BYTES, portions
 from firmatlas.operators.ranking import keep_first
 from firmatlas.sources.tables import Tables
 
-_ROW_GROUP_BYTES = 128 << 20
+log = logging.getLogger(__name__)
+
+DOCUMENT_PARTITIONS = "spark.firmatlas.documentPartitions"
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's ``documents``. A lone file that may be a single row group is dealt out, to use all cores."""
-    tables = Tables(spark, folder)
-    docs = tables["documents"]
-    paths = docs.inputFiles()
-    if len(paths) == 1 and sum(files.list_sizes(spark, tables.path("documents")).values()) <= _ROW_GROUP_BYTES:
-        return docs.repartition(spark.sparkContext.defaultParallelism)
-    return docs
+    """The folder's ``documents``, as they are stored.
+
+    If they have fewer row groups than there are cores, set ``DOCUMENT_PARTITIONS`` in the session to deal them out.
+    """
+    docs = Tables(spark, folder)["documents"]
+    n_partitions = spark.conf.get(DOCUMENT_PARTITIONS, None)
+    return docs.repartition(int(n_partitions)) if n_partitions else docs
 
 
 @dataclass(frozen=True)
@@ -51,9 +53,16 @@ class Corpus:
             .select("doc_id", "body", F.struct(*others).alias("others"))
         )
         named = rows.where("doc_id IS NOT NULL")
-        sizes = named.groupBy("doc_id").agg(F.expr("count(*) AS n_rows"), F.expr("max(length(body)) AS n_bytes"))
-        repeats, n_bytes = sizes.agg(F.max("n_rows") > 1, F.sum("n_bytes")).first()
-        if repeats:
+        sizes = rows.groupBy("doc_id").agg(F.expr("count(*) AS n_rows"), F.expr("max(length(body)) AS n_bytes"))
+        n_unnamed, n_repeats, n_bytes = sizes.selectExpr(
+            "sum(n_rows) FILTER (WHERE doc_id IS NULL)",
+            "sum(n_rows - 1) FILTER (WHERE doc_id IS NOT NULL)",
+            "sum(n_bytes) FILTER (WHERE doc_id IS NOT NULL)",
+        ).first()
+        if n_unnamed:
+            log.warning("%d rows have no id, and are neither compared nor packed", n_unnamed)
+        if n_repeats:
+            log.warning("%d rows repeat the id of another, and are left out", n_repeats)
             named = keep_first(named, ["doc_id"], [F.desc("body"), F.to_json("others")])
         return cls(named, rows.where("doc_id IS NULL"), n_bytes or 0, docs.columns, text)
 
