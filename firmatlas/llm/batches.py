@@ -92,3 +92,32 @@ def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and the exclusive ends of the maximal runs of true values."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
     return edges[::2], edges[1::2]
+
+
+def repeated(values: np.ndarray) -> np.ndarray:
+    """Which of the values occur more than once."""
+    order = np.argsort(values)
+    in_order = values[order]
+    twins = np.flatnonzero(in_order[1:] == in_order[:-1])
+    flags = np.zeros(len(values), bool)
+    flags[order[twins]] = flags[order[twins + 1]] = True
+    return flags
+
+
+def swept(keys: Sequence[np.ndarray], starts: np.ndarray, ends: np.ndarray, depth: int = 1) -> list[np.ndarray]:
+    """The keys, starts and ends of the maximal stretches that lie in at least ``depth`` intervals of equal keys.
+
+    Stretches that touch are one. Before a group's n-th end, ``depth`` are open from its (n + depth - 1)-th start on.
+    """
+    order = np.lexsort(keys[::-1])
+    opens_group = np.zeros(len(order), bool)
+    for key in keys:
+        opens_group[run_starts(key[order])] = True
+    origins = np.cumsum(opens_group) << 32
+    lows = np.sort(origins + starts[order])[depth - 1 :]
+    highs = np.sort(origins + ends[order])[: len(lows)]
+    filled = np.flatnonzero(lows < highs)
+    gaps = np.ones(len(filled) + 1, bool)
+    gaps[1:-1] = lows[filled[1:]] > highs[filled[:-1]]
+    firsts, lasts = filled[gaps[:-1]], filled[gaps[1:]]
+    return [*(key[order[firsts]] for key in keys), lows[firsts] - origins[firsts], highs[lasts] - origins[firsts]]

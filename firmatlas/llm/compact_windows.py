@@ -8,22 +8,21 @@ passage length (Peng, Wang and Deng, 2023).
 
 import numpy as np
 
-from firmatlas.llm.batches import ranges
+from firmatlas.llm.batches import ranges, run_starts
 from firmatlas.llm.hashing import ODD_BASE, Words, mixed
 
-WINDOW_DETAILS = [("function", "i1"), ("lead", "i2"), ("n_passages", "i2"), ("tied", "?")]
-
 # Long texts get one tree for every so many passages, which bounds the height of the table of minima.
 _PASSAGES_PER_TREE = 960
 # Equal hashes are ordered by position times this odd number. That keeps the tree of a repetitive text balanced.
 _SCATTER = 0x9E3779B1
 _LOW_HALF = 0xFFFFFFFF
+_UNSCATTER = np.uint64(pow(_SCATTER, -1, _LOW_HALF + 1))
 
 
 def compact_windows(
-    data: np.ndarray, offsets: np.ndarray, passage_words: int, shingle_words: int, n_hashes: int
+    data: np.ndarray, offsets: np.ndarray, passage_words: int, shingle_words: int, n_hashes: int, seed: int = 0
 ) -> dict[str, np.ndarray]:
-    """The windows of texts that lie end to end, under each of ``n_hashes`` hash functions.
+    """The windows of texts that lie end to end, under each of ``n_hashes`` hash functions, numbered from ``seed``.
 
     A window's ``key`` names the ``function`` and its minimal shingle, which begins at word ``start`` of text ``row``.
     It stands for ``n_passages`` passages, the first of which begins ``lead`` words earlier. It is ``tied`` if the
@@ -41,7 +40,7 @@ def compact_windows(
     tie_breaks = (places * _SCATTER & _LOW_HALF).astype(np.uint64)
 
     found = []
-    for multiplier in mixed(np.arange(1, n_hashes + 1, dtype=np.uint64) * np.uint64(ODD_BASE)) | 1:
+    for multiplier in mixed(np.arange(seed + 1, seed + n_hashes + 1, dtype=np.uint64) * np.uint64(ODD_BASE)) | 1:
         hashes = shingles * multiplier
         minima = _RangeMinima((hashes >> 32 << 32) | tie_breaks, (highs - lows).max(initial=1))
         low, node, high, origin = _tree_nodes(minima, lows, highs, words.firsts[rows], width)
@@ -57,6 +56,34 @@ def compact_windows(
     return dict(key=key, row=row, start=start, function=function, lead=lead, n_passages=n_passages, tied=tied)
 
 
+def joined_windows(
+    data: np.ndarray, offsets: np.ndarray, passage_words: int, shingle_words: int, bands: range, band_hashes: int
+) -> dict[str, np.ndarray]:
+    """For each band of so many functions, the interval join of their windows: stretches with all its min-hashes equal.
+
+    The ``key`` is their signature. ``word`` is where the band's first function has its minimal shingle, by which
+    two texts are aligned; ``lead`` and ``tied`` refer to that one.
+    """
+    n_hashes = len(bands) * band_hashes
+    windows = compact_windows(data, offsets, passage_words, shingle_words, n_hashes, bands.start * band_hashes)
+    band, member = np.divmod(windows["function"], band_hashes)
+    # One axis for the passages of all texts and bands. The windows of each function tile them.
+    lows = ((windows["row"] * n_hashes + band) << 32) + windows["start"] - windows["lead"]
+    order = np.argsort(lows)
+    starts = lows[order[run_starts(lows[order])]]
+    tilings = (order[member[order] == place] for place in range(band_hashes))
+    joined = np.stack([tiling[np.searchsorted(lows[tiling], starts, "right") - 1] for tiling in tilings])
+    word = windows["start"][joined[0]]
+    return dict(
+        key=windows["key"][joined].sum(axis=0),
+        row=windows["row"][joined[0]],
+        word=word,
+        lead=word - (starts & _LOW_HALF),
+        n_passages=(lows + windows["n_passages"])[joined].min(axis=0) - starts,
+        tied=windows["tied"][joined[0]],
+    )
+
+
 class _RangeMinima:
     """A sparse table: the minimum of any range of up to ``longest`` values in constant time."""
 
@@ -69,7 +96,8 @@ class _RangeMinima:
 
     def between(self, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
         levels = np.frexp(highs - lows)[1] - 1
-        return np.minimum(self.table[levels, lows], self.table[levels, highs - (1 << levels)])
+        origins = levels * np.int64(self.table.shape[1])
+        return np.minimum(self.table.take(origins + lows), self.table.take(origins + highs - (1 << levels)))
 
 
 def _tree_nodes(
@@ -81,7 +109,7 @@ def _tree_nodes(
     """
     levels = [(lows[:0],) * 4]
     while len(lows):
-        places = minima.between(lows, highs) * np.uint64(pow(_SCATTER, -1, _LOW_HALF + 1)) & _LOW_HALF
+        places = minima.between(lows, highs) * _UNSCATTER & _LOW_HALF
         nodes = origins + places.astype(np.int64)
         levels.append((lows, nodes, highs, origins))
         lows, highs = np.concatenate([lows, nodes + 1]), np.concatenate([nodes, highs])

@@ -1,70 +1,63 @@
 """Removing passages that nearly repeat a passage of an earlier document.
 
-1. Compact windows give the min-hashes of every passage, and each window is linked to the first occurrence of its
-   min-hash. So a passage that a million documents hold makes a million links, not all their pairs.
-2. An interval join finds the passages whose windows point to the same place of the same earlier document under
-   enough hash functions.
-3. Each such passage is verified against that place, by the Jaccard similarity of their real shingles.
-4. The first occurrences may lie in documents that are not similar enough, while a later holder is. Unverified
-   passages of familiar phrases are therefore compared by their whole wording: at most one document keeps it.
-5. Passages that are still unverified and have enough earlier min-hashes are joined to all holders of those, however
-   many, through their rarest shingles, and verified as in 3. The holders take turns in growing groups, and a passage
-   drops out once it has a source, so that a family of similar passages is not compared pair by pair.
+1. Compact windows give the min-hashes of every passage. An interval join of the windows of a few hash functions, a
+   band, gives the stretches of passages that agree in all of them.
+2. Joined windows of equal signature form a class, and each is linked to its class's two representatives. So a passage
+   that a million documents hold makes millions of links, not all their pairs. A signature is drawn from all over a
+   passage, so a common phrase or line alone seldom puts texts into one class.
+3. The linked passages and their neighbours are verified against that place, by the Jaccard similarity of all shingles.
+4. A passage that is the earliest in none of its classes and matches no representative could hide from its own copies.
+   These few are compared by their whole wording, so no two documents keep the same passage.
 """
 
 import functools
 import hashlib
-import itertools
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.llm.batches import true_runs
-from firmatlas.llm.compact_windows import WINDOW_DETAILS, compact_windows
+from firmatlas.llm.batches import binary_array, flat_bytes, offsets_of, portions, ranges, swept
+from firmatlas.llm.compact_windows import joined_windows
 from firmatlas.llm.corpus import Corpus
-from firmatlas.llm.rare_shingles import probes_and_holders
-from firmatlas.llm.shared_keys import shared_keys
-from firmatlas.llm.spans import REMOVAL_COLUMNS, covered, cut_out, later_copies, not_within
-from firmatlas.llm.window_sweep import agreeing
-from firmatlas.operators.joins import join_many_to_many, join_to_one_salted, with_group_totals
-from firmatlas.scratch import materialize, materialize_and_measure, materialize_and_test, materialize_and_tidy
+from firmatlas.llm.hashing import Words
+from firmatlas.llm.spans import REMOVAL_COLUMNS, cut_out, later_copies
+from firmatlas.llm.window_classes import linked_runs
+from firmatlas.operators.joins import join_to_one_salted
+from firmatlas.scratch import materialize, materialize_and_tidy
 
 # Sources are fetched in blocks of so many passages. Each block is cut once, however many documents ask for it.
 _BLOCK = 256
-_BLOCKS = pa.schema({"source_id": pa.int64(), "block": pa.int64(), "source_words": pa.binary()})
-_PLACES = dict.fromkeys(["first_passage", "end_passage", "start", "end"], pa.int32())
-_SPANS = pa.schema({"doc_id": pa.int64(), **_PLACES, "content": pa.binary()})
-_IN_WORD = bytes(not bytes([value]).isspace() for value in range(256))
-_MIN_HASH = ["first_id", "first_start", "function"]
-_WINDOWS_PER_SALT = 128
-_PROBED = ["shingle", "size"]
-# Each group of a shingle's holders is so many times as large as all before it.
-_GROWTH = 32
+_BLOCKS = pa.schema({"source_id": pa.int64(), "block": pa.int64(), "source": pa.binary()})
+_SPANS = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "content": pa.binary()})
+_HASH_BYTES = 8
+_COMPARED_BYTES = 1 << 19
+_BYTES_PER_WORD = 6
 
 
 @dataclass(frozen=True)
 class PassageRules:
     """When two passages of ``passage_words`` words count as the same, and how they are searched for.
 
-    Their sets of shingles must have a Jaccard similarity of ``min_similarity``. They are compared if they agree in
-    ``min_agreeing`` of ``n_hashes`` min-hashes. Words are separated by ASCII white space; A to Z equal a to z.
+    Their sets of shingles must have a Jaccard similarity of ``min_similarity``. The ``n_hashes`` min-hashes form bands
+    of ``min_agreeing``, and passages that agree in a whole band share a class. With the defaults, two that are just
+    similar enough do so 999 times in 1,000. Words are separated by ASCII white space; A to Z equal a to z.
     """
 
     passage_words: int = 50
     shingle_words: int = 5
     min_similarity: float = 0.8
-    n_hashes: int = 8
+    n_hashes: int = 30
     min_agreeing: int = 3
 
     def __post_init__(self):
         if not 1 <= self.shingle_words <= self.passage_words < 1 << 15:
             raise ValueError("A passage must hold at least one shingle, and fewer than 32,768 words.")
-        if not 1 <= self.min_agreeing <= self.n_hashes <= 128:
-            raise ValueError("min_agreeing must be from 1 to n_hashes, and that at most 128.")
+        if not 1 <= self.min_agreeing <= self.n_hashes or self.n_hashes % self.min_agreeing:
+            raise ValueError("n_hashes must be a positive multiple of min_agreeing.")
         if not 0 < self.min_similarity <= 1:
             raise ValueError("min_similarity must be above 0 and at most 1.")
 
@@ -79,217 +72,144 @@ def remove_repeated_passages(
     """Cut from each text the passages that nearly repeat one of a document with a smaller id.
 
     Adds the ``removed_spans``, in bytes of the input, and their bytes as ``n_removed``. A cut runs from the first
-    to the last word that the two documents have in common there. Repeats within one document stay.
+    to the last word that the two documents have in common there. Repeats within one document stay. Every cut is
+    verified, and no verbatim passage stays in two documents. A near repeat is missed if no representative of
+    its classes is similar to it, which mostly happens among many copies that are all heavily edited.
 
-    Null texts, empty ones and those shorter than a passage are unchanged. Rows without an id pass through and are
-    compared with no others. Rows that share an id come back as one, that with the greatest text.
+    Null texts, empty ones and those shorter than a passage are unchanged, and long ones are searched whole. Rows
+    without an id pass through and are compared with no others. Rows that share an id come back as one, that with the
+    greatest text. An empty table gives no rows, and columns named like an added one are replaced.
     """
     corpus = Corpus.of(docs, doc_id, text)
-    windows = _shared_windows(corpus, rules)
-    to_first = windows.withColumns({"source_id": F.col("first_id"), "shift": F.expr("first_start - word")})
-    # A passage with fewer than min_agreeing windows of its own could be missed as the source of its copies.
-    borrowed = to_first.where("source_id != doc_id OR shift != 0 OR tied")
-    familiar = materialize(agreeing(borrowed, rules.n_hashes - rules.min_agreeing + 1))
-    notes = _with_sources(corpus, to_first, rules.min_agreeing, rules).unionByName(familiar, allowMissingColumns=True)
-    compared = corpus.map_noted(notes, functools.partial(_verified, rules=rules), _SPANS)
-    # Storing the spans frees the shuffled texts before the digests are shuffled.
-    found = materialize_and_tidy(lambda: later_copies(materialize(compared), ["doc_id"]))
-    spans = functools.reduce(DataFrame.unionByName, _from_other_holders(corpus, windows, found, rules), found)
-    return corpus.restored(cut_out(corpus, spans), REMOVAL_COLUMNS)
-
-
-def _shared_windows(corpus: Corpus, rules: PassageRules) -> DataFrame:
-    """Each window whose min-hash several documents hold, as the span of its passages' first words.
-
-    Its minimal shingle begins at ``word``. The min-hash is named by its function and its first occurrence.
-    """
-    extract = functools.partial(
-        compact_windows, passage_words=rules.passage_words, shingle_words=rules.shingle_words, n_hashes=rules.n_hashes
-    )
-    words_per_byte = 1 / 5
-    windows = shared_keys(corpus, extract, WINDOW_DETAILS, words_per_byte * rules.n_hashes * 2 / (rules.n_shingles + 1))
-    return windows.selectExpr(
-        "doc_id",
-        *_MIN_HASH,
-        "n_occurrences",
-        "tied",
-        "start AS word",
-        "start - lead + n_passages AS end",
-        "start - lead AS start",
-    )
+    sizes = dict(passage_words=rules.passage_words, shingle_words=rules.shingle_words, band_hashes=rules.min_agreeing)
+    extract, n_bands = functools.partial(joined_windows, **sizes), rules.n_hashes // rules.min_agreeing
+    bytes_per_window = _BYTES_PER_WORD * (rules.n_shingles + 1) / 2 / rules.min_agreeing
 
+    def verified() -> DataFrame:
+        runs = materialize_and_tidy(lambda: linked_runs(corpus, extract, n_bands, bytes_per_window, rules.n_shingles))
+        return corpus.map_noted(_with_sources(corpus, runs, rules), functools.partial(_verified, rules=rules), _SPANS)
 
-def _from_other_holders(
-    corpus: Corpus, windows: DataFrame, found: DataFrame, rules: PassageRules
-) -> Iterator[DataFrame]:
-    """The spans that are verified beyond those ``found``, for one group of holders after another."""
-    wanted, any_left = _unsettled(windows.where("first_id < doc_id"), found)
-    if not any_left:
-        return
-    asking, offered = (agreeing(side, rules.min_agreeing) for side in (wanted, _with_min_hashes_of(windows, wanted)))
-    probes, holders = probes_and_holders(
-        corpus, asking, offered, rules.shingle_words, rules.n_shingles, rules.min_similarity
-    )
-    probes, any_left = _unsettled(probes, found)
-    if not any_left:
-        return
-    holders, last_turn = materialize_and_measure(_with_turns(holders, probes), F.max("turn"))
-    if last_turn is None:
-        return
-    involved = probes.select("doc_id").union(holders.select("source_id")).distinct()
-    corpus = replace(corpus, rows=materialize(corpus.rows.drop("others").join(involved, "doc_id", "left_semi")))
-    turns = range(_GROWTH)
-    while any_left:
-        due = holders.where(F.col("turn").between(turns.start, turns.stop - 1))
-        links = join_many_to_many(covered(probes, ["word", *_PROBED]), due, _PROBED)
-        notes = _with_sources(corpus, links.withColumn("shift", F.expr("source_word - word")), 1, rules)
-        found = materialize(corpus.map_noted(notes, functools.partial(_verified, rules=rules), _SPANS).drop("content"))
-        yield found
-        if last_turn in turns:
-            return
-        turns = range(turns.stop, turns.stop * _GROWTH)
-        probes, any_left = _unsettled(probes, found)
-
-
-def _with_min_hashes_of(windows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The windows that share a min-hash with a wanted one. Both sides know how common it is, and salt it alike."""
-    n_salts = f"n_occurrences DIV {_WINDOWS_PER_SALT} + 1"
-    key = F.xxhash64(*_MIN_HASH, "salt").alias("key")
-    min_hashes = wanted.select(*_MIN_HASH, "n_occurrences").distinct()
-    keys = min_hashes.withColumn("salt", F.expr(f"explode(sequence(0L, {n_salts} - 1))")).select(key)
-    salted = windows.withColumn("salt", F.expr(f"pmod(xxhash64(doc_id, word), {n_salts})"))
-    return salted.select("doc_id", "start", "end", key).join(keys, "key", "left_semi")
-
-
-def _unsettled(rows: DataFrame, found: DataFrame) -> tuple[DataFrame, bool]:
-    """The windows or probes that hold a passage for which no source was found, and whether there are any."""
-    settled = found.selectExpr("doc_id", "first_passage AS start", "end_passage AS end")
-    return materialize_and_test(not_within(rows, settled))
-
-
-def _with_turns(holders: DataFrame, probes: DataFrame) -> DataFrame:
-    """The holders that a later document probes for. The n of one shingle each draw a ``turn`` below n, by hash."""
-    wanted = probes.groupBy(*_PROBED).agg(F.max("doc_id").alias("last_id"))
-    held = join_to_one_salted(holders, wanted, _PROBED, ["source_id"], "inner").where("source_id < last_id")
-    counted = with_group_totals(materialize(held), _PROBED, ["source_id"], F.count("*").alias("n_holders"))
-    return counted.select(*holders.columns, F.pmod(F.xxhash64("source_id", "source_word"), "n_holders").alias("turn"))
-
-
-def _with_sources(corpus: Corpus, links: DataFrame, min_links: int, rules: PassageRules) -> DataFrame:
-    """The candidates of spans that recur in ``source_id``, ``shift`` words further on, with the ``source_words``."""
-    candidates = materialize(_candidates(links, min_links))
-    asked = candidates.select(F.col("source_id").alias("doc_id"), "block").distinct()
-    blocks = corpus.map_noted(asked, functools.partial(_source_blocks, rules=rules), _BLOCKS)
-    with_words = join_to_one_salted(candidates, blocks, ["source_id", "block"], ["doc_id"], "inner")
-    return with_words.drop("source_id", "block")
+    return corpus.restored(cut_out(corpus, later_copies(materialize_and_tidy(verified), ["doc_id"])), REMOVAL_COLUMNS)
 
 
-def _candidates(links: DataFrame, min_links: int) -> DataFrame:
-    """Runs of passages that enough links tie to one ``block`` of a source, from its word ``skip`` on."""
-    runs = agreeing(links.where("source_id < doc_id"), min_links, ["source_id", "shift"])
-    blocks = f"explode(sequence(greatest(start + shift, 0) DIV {_BLOCK}, (end + shift - 1) DIV {_BLOCK}))"
-    return (
-        runs.where("end + shift > 0")
-        .withColumn("block", F.expr(blocks))
+def _with_sources(corpus: Corpus, runs: DataFrame, rules: PassageRules) -> DataFrame:
+    """The runs, cut at the blocks of their sources, with the hashes of the shingles there as ``source``."""
+    linked = (
+        runs.where("source_id IS NOT NULL")
+        .withColumn("block", F.expr(f"explode(sequence((start + shift) DIV {_BLOCK}, (end + shift - 1) DIV {_BLOCK}))"))
         .selectExpr(
             "doc_id",
             "source_id",
             "block",
-            f"int(greatest(start + shift - block * {_BLOCK}, 0)) AS skip",
-            f"int(greatest(start, block * {_BLOCK} - shift)) AS start",
-            f"int(least(end, (block + 1) * {_BLOCK} - shift)) AS end",
+            f"greatest(start + shift - block * {_BLOCK}, 0) AS skip",
+            f"greatest(start, block * {_BLOCK} - shift) AS start",
+            f"least(end, (block + 1) * {_BLOCK} - shift) AS end",
         )
     )
+    asked = linked.select(F.col("source_id").alias("doc_id"), "block").distinct()
+    blocks = corpus.map_noted(asked, functools.partial(_source_blocks, rules=rules), _BLOCKS)
+    facing = f"substr(source, {_HASH_BYTES} * skip + 1, {_HASH_BYTES} * (end - start + {rules.n_shingles - 1}))"
+    return (
+        join_to_one_salted(linked, blocks, ["source_id", "block"], ["doc_id"], "inner")
+        .selectExpr("doc_id", "start", "end", f"{facing} AS source")
+        .unionByName(runs.where("source_id IS NULL").selectExpr("doc_id", "start", "end", "binary(NULL) AS source"))
+    )
+
+
+class _NotedTexts:
+    """Some documents' ``words`` and ``shingles`` end to end, and all their ``notes`` with the row of each."""
+
+    def __init__(self, docs: pa.RecordBatch, rules: PassageRules):
+        self.doc_ids = docs["doc_id"].to_numpy()
+        self.data, self.offsets = flat_bytes(docs["body"])
+        self.words = Words(self.data, self.offsets)
+        self.shingles = self.words.shingles(rules.shingle_words)
+        self.shingle_ends = self.words.firsts[1:] - rules.shingle_words + 1
+        self.notes = docs["notes"].flatten()
+        self.rows = np.repeat(np.arange(len(docs)), docs["notes"].value_lengths().to_numpy())
+
+    def noted(self, name: str, scale: int = 1) -> np.ndarray:
+        """A place that each note has in its own text, among the words of all."""
+        return self.words.firsts[self.rows] + self.notes.field(name).to_numpy() * scale
+
+    def rows_of(self, words: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.words.firsts, words, "right") - 1
+
+    def spans(self, rows: np.ndarray, firsts: np.ndarray, ends: np.ndarray, contents: list) -> pa.RecordBatch:
+        bounds = self.words.starts[firsts] - self.offsets[rows], self.words.ends[ends - 1] - self.offsets[rows]
+        return pa.record_batch([self.doc_ids[rows], *bounds, contents], _SPANS)
+
+    def digest(self, first: int, n_words: int) -> bytes:
+        passage = self.data[self.words.starts[first] : self.words.ends[first + n_words - 1]].tobytes()
+        return hashlib.blake2b(b" ".join(passage.lower().split()), digest_size=16).digest()
 
 
 def _source_blocks(docs: pa.RecordBatch, rules: PassageRules) -> Iterator[pa.RecordBatch]:
-    blocks = []
-    for doc in docs.select(["doc_id", "body", "notes"]).to_pylist():
-        words = doc["body"].lower().split()
-        for note in doc["notes"]:
-            first = note["block"] * _BLOCK
-            wording = b" ".join(words[first : first + _BLOCK + rules.passage_words - 1])
-            blocks.append({"source_id": doc["doc_id"], "block": note["block"], "source_words": wording})
-    yield pa.RecordBatch.from_pylist(blocks, _BLOCKS)
+    texts = _NotedTexts(docs, rules)
+    starts = texts.noted("block", _BLOCK)
+    lengths = np.clip(texts.shingle_ends[texts.rows] - starts, 0, _BLOCK + rules.n_shingles - 1)
+    sources = binary_array(texts.shingles[ranges(starts, lengths)], offsets_of(lengths))
+    blocks = pa.record_batch([texts.doc_ids[texts.rows], texts.notes.field("block"), sources], _BLOCKS)
+    yield blocks.filter(lengths >= rules.n_shingles)
 
 
 def _verified(docs: pa.RecordBatch, rules: PassageRules) -> Iterator[pa.RecordBatch]:
-    """Spans in words and bytes: the verified ones without content, and other familiar passages with a digest."""
-    spans = []
-    for doc in docs.select(["doc_id", "body", "notes"]).to_pylist():
-        if found := _word_spans(doc["body"].lower().split(), doc["notes"], rules):
-            in_word = np.frombuffer(doc["body"].translate(_IN_WORD), bool)
-            starts, ends = (bounds.tolist() for bounds in true_runs(in_word))
-            for *passages, first, end, content in found:
-                spans.append((doc["doc_id"], *passages, starts[first], ends[end - 1], content))
-    if spans:
-        yield pa.record_batch(list(zip(*spans)), _SPANS)
-
-
-def _word_spans(words: list[bytes], notes: list[dict], rules: PassageRules) -> list[tuple]:
-    """Each span as the bounds of its passages, those of its words, and its content."""
-    familiar, verified = np.zeros((2, len(words)), bool)
-    spans = []
-    for note in notes:
-        start, end = note["start"], note["end"]
-        if note["source_words"] is None:
-            familiar[start:end] = True
-            continue
-        source = note["source_words"].split()[note["skip"] :][: end - start + rules.passage_words - 1]
-        for passages, common in _similar_runs(words[start : start + len(source)], source, rules):
-            verified[start + passages.start : start + passages.stop] = True
-            bounds = passages.start, passages.stop, common.start, common.stop
-            spans.append((*(start + bound for bound in bounds), None))
-    return spans + _by_wording(words, np.flatnonzero(familiar & ~verified).tolist(), rules.passage_words)
-
-
-def _by_wording(words: list[bytes], firsts: list[int], n_words: int) -> list[tuple]:
-    """These passages with their digests. Equal ones that overlap, as in a run of one word, make one span."""
-    spans: dict[bytes, list[list[int]]] = {}
-    for first in firsts:
-        digest = hashlib.blake2b(b" ".join(words[first : first + n_words]), digest_size=16).digest()
-        equal = spans.setdefault(digest, [])
-        if equal and equal[-1][1] > first:
-            equal[-1][1] = first + n_words
-        else:
-            equal.append([first, first + n_words])
-    return [(first, end - n_words + 1, first, end, digest) for digest, equal in spans.items() for first, end in equal]
-
-
-def _similar_runs(own: list[bytes], source: list[bytes], rules: PassageRules) -> Iterator[tuple[range, range]]:
-    """Compare two equally long texts passage by passage.
-
-    Gives each run of similar passages, and its words from the first to the last shingle that the source holds too.
+    """Spans in bytes: the verified ones without content, and other passages of runs without a source with a digest."""
+    texts = _NotedTexts(docs, rules)
+    starts, ends, sources = texts.noted("start"), texts.noted("end"), texts.notes.field("source")
+    hidden = np.zeros(len(texts.words.starts), bool)
+    unlinked = sources.is_null().to_numpy(zero_copy_only=False)
+    hidden[ranges(starts[unlinked], (ends - starts)[unlinked])] = True
+
+    cuts = []
+    for part in portions(sources, _COMPARED_BYTES):
+        data, bounds = flat_bytes(sources[part])
+        lengths = np.clip(texts.shingle_ends[texts.rows[part]] - starts[part], 0, np.diff(bounds) // _HASH_BYTES)
+        places = ranges(starts[part], lengths)
+        theirs = data.view(np.uint64)[ranges(bounds[:-1] // _HASH_BYTES, lengths)]
+        found = places[similar_passages(texts.shingles[places], theirs, lengths, rules.n_shingles, rules.min_similarity)]
+        hidden[found[0]] = False
+        cuts.append(swept([texts.rows_of(found[0])], found[1], found[2] + rules.shingle_words))
+    rows, firsts, ends = map(np.concatenate, zip(*cuts))
+    rows, firsts, ends = swept([rows], firsts, ends)
+    yield texts.spans(rows, firsts, ends, [None] * len(rows))
+
+    if len(firsts := np.flatnonzero(hidden)):
+        # Equal passages that overlap, as in a run of one word, make one span.
+        wordings = texts.words.shingles(rules.passage_words)[firsts]
+        rows, _, firsts, ends = swept([texts.rows_of(firsts), wordings], firsts, firsts + rules.passage_words)
+        yield texts.spans(rows, firsts, ends, [texts.digest(first, rules.passage_words) for first in firsts])
+
+
+def similar_passages(
+    ours: np.ndarray, theirs: np.ndarray, lengths: np.ndarray, width: int, min_similarity: float
+) -> np.ndarray:
+    """Compare pairs of excerpts of these ``lengths``, which lie end to end, passage by passage.
+
+    Gives three rows of places: where each similar passage begins, and its first and last shingle that the other
+    excerpt has nearby.
     """
-    if len(own) < rules.passage_words:
-        return
-    if own == source:
-        yield range(len(own) - rules.passage_words + 1), range(len(own))
-        return
-    shingles = itertools.chain(*(zip(*(side[k:] for k in range(rules.shingle_words))) for side in (own, source)))
-    numbered = np.fromiter(map({}.setdefault, shingles, itertools.count()), np.int64).reshape(2, -1)
-    similar = _sliding_jaccard(numbered, rules.n_shingles) >= rules.min_similarity
-    ours, theirs = numbered.tolist()
-    for start, end in zip(*(bounds.tolist() for bounds in true_runs(similar))):
-        in_source = set(theirs[start : end + rules.n_shingles - 1])
-        common = [place for place in range(start, end + rules.n_shingles - 1) if ours[place] in in_source]
-        yield range(start, end), range(common[0], common[-1] + rules.shingle_words)
-
-
-def _sliding_jaccard(sides: np.ndarray, width: int) -> np.ndarray:
-    """The similarity of the sets in two windows that slide side by side over two rows of numbers."""
-    length = sides.shape[1]
+    length = len(ours)
+    if length < width:
+        return np.zeros((3, 0), np.int64)
+    pairs = np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths)
+    numbers = np.unique(np.concatenate([ours + pairs, theirs + pairs]), return_inverse=True)[1]
     stride = length + width
-    ours, theirs = sides * stride + np.arange(length)
+    # An occurrence is a shingle's number and its place in one integer.
+    own, other = numbers.reshape(2, -1) * stride + np.arange(length)
+    other = np.sort(other)
 
     def n_distinct(occurrences: np.ndarray) -> np.ndarray:
-        """A number counts from its place on, until it leaves the window or occurs again."""
-        occurrences = np.sort(occurrences)
+        """In each passage. A shingle counts from its place on, until it leaves the passage or occurs again."""
         places = occurrences % stride
-        ends = places + width
-        ends[:-1] = places[:-1] + np.minimum(occurrences[1:] - occurrences[:-1], width)
-        changes = np.bincount(places, minlength=stride) - np.bincount(ends, minlength=stride)
-        return changes.cumsum()[width - 1 : length]
-
-    n_either = n_distinct(np.concatenate([ours, theirs]))
-    return (n_distinct(ours) + n_distinct(theirs) - n_either) / n_either
+        ends = places + np.minimum(np.diff(occurrences, append=occurrences[-1] + width), width)
+        return (np.bincount(places, minlength=stride) - np.bincount(ends, minlength=stride)).cumsum()[width - 1 : length]
+
+    n_either = n_distinct(np.sort(np.concatenate([own, other])))
+    n_both = n_distinct(np.sort(own)) + n_distinct(other) - n_either
+    passages = np.flatnonzero((n_both / n_either >= min_similarity) & (pairs[: len(n_both)] == pairs[width - 1 :]))
+    common = ours == theirs
+    moved = own[~common]
+    common[~common] = np.searchsorted(other, moved + width) > np.searchsorted(other, moved - width, "right")
+    places, n_before = np.flatnonzero(common), offsets_of(common)
+    return np.stack([passages, places[n_before[passages]], places[n_before[passages + width] - 1]])

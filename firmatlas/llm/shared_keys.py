@@ -1,6 +1,6 @@
 """Finding the few keys that several documents share among the very many that each of them has.
 
-Anchors and min-hashes come by the hundred per document, and most occur once. They cross the shuffle as packed
+Anchors come by the hundred per document, and most occur once. They cross the shuffle as packed
 records, one row for each bucket of keys and batch of documents, at a fraction of the cost of a row each.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from firmatlas.llm.batches import binary_array, flat_bytes, portions, run_starts
+from firmatlas.llm.batches import binary_array, flat_bytes, portions, repeated, run_starts
 from firmatlas.llm.corpus import Corpus
 from firmatlas.llm.hashing import mixed
 from firmatlas.scratch import materialize
@@ -95,7 +95,7 @@ def _gathered(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[
 
 
 def _form_teams(keys: np.ndarray, records: np.ndarray, first_team: int) -> None:
-    members = np.flatnonzero(_repeated(keys))
+    members = np.flatnonzero(repeated(keys))
     members = members[np.argsort(keys[members], kind="stable")]
     starts = run_starts(keys[members])
     sizes = np.diff(starts, append=len(members))
@@ -118,7 +118,7 @@ def _packed(keys: np.ndarray, records: np.ndarray, n_buckets: int) -> pa.RecordB
 def _outcomes(records: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
     """A bucket's records that are shared or in a team. The outcome is null where it isn't known to be shared."""
     followers = np.flatnonzero(records["weight"] == 0)
-    heads = records.take(np.flatnonzero((records["weight"] > 0) & (_repeated(records["key"]) | (records["team"] != 0))))
+    heads = records.take(np.flatnonzero((records["weight"] > 0) & (repeated(records["key"]) | (records["team"] != 0))))
     heads = heads.take(np.lexsort((heads["start"], heads["doc_id"], heads["key"])))
     starts = run_starts(heads["key"])
     sizes = np.diff(starts, append=len(heads))
@@ -133,12 +133,3 @@ def _outcomes(records: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
     kept = np.flatnonzero(shared | (records["team"] != 0))
     kept = kept[np.argsort(records["doc_id"][kept])]
     return records.take(kept), [pa.array(values[kept], mask=~shared[kept]) for values in outcome]
-
-
-def _repeated(keys: np.ndarray) -> np.ndarray:
-    order = np.argsort(keys)
-    in_order = keys[order]
-    twins = np.flatnonzero(in_order[1:] == in_order[:-1])
-    flags = np.zeros(len(keys), bool)
-    flags[order[twins]] = flags[order[twins + 1]] = True
-    return flags

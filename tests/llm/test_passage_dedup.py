@@ -1,18 +1,19 @@
 import random
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from firmatlas.llm.batches import flat_bytes
-from firmatlas.llm.compact_windows import compact_windows
+from firmatlas.llm import window_classes
+from firmatlas.llm.batches import flat_bytes, swept
+from firmatlas.llm.compact_windows import compact_windows, joined_windows
 from firmatlas.llm.jobs import without_repeated_passages
-from firmatlas.llm.passage_dedup import PassageRules, remove_repeated_passages
-from firmatlas.llm.rare_shingles import rarest_shingles
+from firmatlas.llm.passage_dedup import PassageRules, remove_repeated_passages, similar_passages
 from firmatlas.llm.spans import covered
-from firmatlas.llm.window_sweep import agreeing
+from firmatlas.scratch import materialize
 from tests.llm.support import assert_own_columns_kept, by_id, documents, prose, with_clashing_columns
 from tests.support import rows_of
 
@@ -27,6 +28,61 @@ def has_similar_passage(text: str, earlier: str) -> bool:
     return any(len(a & b) >= 0.8 * len(a | b) for b in passages(earlier) for a in passages(text) if a & b)
 
 
+def brute_force(texts: dict[int, str]) -> set[tuple[int, int]]:
+    """Each document and word from the first to the last shingle that a passage shares with any similar earlier one.
+
+    Every passage meets every earlier one, unless too few of its shingles are in other documents for any to be similar.
+    """
+    numbers, shingles = {}, {}
+    for doc_id, text in sorted(texts.items()):
+        words = text.encode().lower().split()
+        shingles[doc_id] = [numbers.setdefault(run, len(numbers)) for run in zip(*(words[skip:] for skip in range(5)))]
+    n_holders = Counter(shingle for own in shingles.values() for shingle in set(own))
+    widespread = {shingle for shingle, count in n_holders.items() if count > 1}
+    # A row of ``earlier`` is a passage's set, filled up with -1.
+    earlier, known, repeats = np.zeros((0, 46), int), set(), set()
+    for doc_id, own in shingles.items():
+        sets = {first: frozenset(own[first : first + 46]) for first in range(len(own) - 45)}
+        sets = {first: held for first, held in sets.items() if 5 * len(held & widespread) >= 4 * len(held)}
+        for firsts in np.array_split(list(sets), len(sets) // 64 + 1) if sets else ():
+            holds = np.zeros((len(numbers) + 1, len(firsts)), np.uint8)
+            nearby = np.zeros(len(numbers) + 1, bool)
+            for column, first in enumerate(firsts):
+                holds[list(sets[first]), column] = nearby[[*sets[first], -1]] = True
+            others = earlier[nearby[earlier].sum(axis=1) >= 37]
+            n_common = holds[others].sum(axis=1, dtype=np.uint8).astype(int)
+            n_in_both_sets = (others >= 0).sum(axis=1)[:, None] + [len(sets[first]) for first in firsts]
+            for first, similar in zip(firsts, (9 * n_common >= 4 * n_in_both_sets).T):
+                if similar.any():
+                    common = first + np.flatnonzero(np.isin(own[first : first + 46], others[similar]))
+                    repeats.update((doc_id, word) for word in range(common[0], common[-1] + 5))
+        if new := set(sets.values()) - known:
+            earlier = np.vstack([earlier, [[*held, *[-1] * (46 - len(held))] for held in new]])
+            known |= new
+    return repeats
+
+
+def words_cut(result, texts: dict[int, str]) -> set[tuple[int, int]]:
+    return {
+        (doc_id, number)
+        for doc_id, spans in by_id(result, "removed_spans").items()
+        for number, word in enumerate(re.finditer(rb"\S+", texts[doc_id].encode()) if spans else ())
+        if any(start <= word.start() < end for start, end in spans)
+    }
+
+
+def family(seed: int, n_copies: int, n_edits: int, n_words: int = 120) -> list[str]:
+    """Copies of one text, each with its own insertions, deletions and substitutions."""
+    chance, original, copies = random.Random(seed), prose(seed, n_words).split(), []
+    for _ in range(n_copies):
+        words = original.copy()
+        for _ in range(n_edits):
+            place, (n_lost, n_new) = chance.randrange(len(words)), chance.choice([(1, 1), (1, 1), (1, 0), (0, 1)])
+            words[place : place + n_lost] = [f"edit{chance.randrange(1000)}"] * n_new
+        copies.append(" ".join(words))
+    return copies
+
+
 def test_windows_give_every_passage_one_min_hash_per_function():
     long = prose(1, 2100)
     texts = [long, "too short", "", " ".join(long.upper().split()[940:1100]), "same " * 3000, "same " * 50]
@@ -46,28 +102,42 @@ def test_windows_give_every_passage_one_min_hash_per_function():
     assert len(windows["key"]) < 4 * 5300 / 15
 
 
+def test_joined_windows_give_every_passage_the_signature_of_each_band():
+    data, offsets = flat_bytes(pa.array([prose(1, 1200), "", "same " * 90, prose(2, 50)]))
+    single = compact_windows(data, offsets, 50, 5, n_hashes=6, seed=3)
+    joined = joined_windows(data, offsets, 50, 5, bands=range(1, 3), band_hashes=3)
+    expected = Counter()
+    for *place, lead, count, function, key in zip(*(single[n] for n in "row start lead n_passages function key".split())):
+        for first in range(place[1] - lead, place[1] - lead + count):
+            expected[place[0], first, function // 3] += int(key)
+    found = [
+        (row, first, key)
+        for row, word, lead, count, key in zip(*(joined[n].tolist() for n in "row word lead n_passages key".split()))
+        for first in range(word - lead, word - lead + count)
+    ]
+    assert sorted(found) == sorted((row, first, key % 2**64) for (row, first, _), key in expected.items())
+
+
 @pytest.mark.parametrize("depth", [1, 3])
-def test_the_array_sweep_equals_the_one_by_window_functions(spark, set_conf, depth):
-    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
-    rows = np.random.default_rng(depth).integers([-20, -1, 0, 1], [20, 1, 40, 15], (600, 4)).tolist()
-    windows = spark.createDataFrame(rows, "doc_id long, shift int, start int, length int")
-    windows = windows.selectExpr("*", "start + length AS end")
-    assert rows_of(agreeing(windows, depth, ["shift"])) == rows_of(covered(windows, ["shift"], depth)) != []
-
-
-def test_every_similar_set_holds_one_of_the_rarest_shingles():
-    chance, n_similar = np.random.default_rng(1), 0
-    for _ in range(300):
-        own = chance.integers(0, chance.integers(5, 300), 46)
-        _, places, largest = rarest_shingles(own, own % 7 + 1, width=46, min_similarity=0.8)
-        assert len(places) <= 10
-        by_rarity = sorted(set(own), key=lambda shingle: (shingle % 7, shingle))
-        for n_lost, n_gained in np.ndindex(12, 12):
-            other = {*by_rarity[n_lost:], *range(-n_gained, 0)}
-            if len(other) <= 46 and 5 * len(other & set(own)) >= 4 * len(other | set(own)):
-                n_similar += 1
-                assert other & set(own[places[largest >= len(other)]])
-    assert n_similar > 5000
+def test_the_array_sweep_equals_the_one_by_window_functions(spark, depth):
+    rows = np.random.default_rng(depth).integers([-20, -1, 0, 1], [20, 1, 40, 15], (600, 4))
+    rows[:, 3] += rows[:, 2]
+    expected = covered(spark.createDataFrame(rows.tolist(), "doc_id long, shift int, start int, end int"), ["shift"], depth)
+    *keys, starts, ends = rows.T
+    assert list(zip(*swept(keys, starts, ends, depth))) == rows_of(expected) != []
+
+
+def test_sliding_similarities_equal_those_of_sets():
+    chance = np.random.default_rng(1)
+    lengths = chance.integers(0, 30, 200)
+    ours, theirs = chance.integers(0, 8, (2, lengths.sum())).astype(np.uint64) << 32
+    expected = []
+    for end, length in zip(lengths.cumsum(), lengths):
+        for first in range(end - length, end - 9):
+            one, other = set(ours[first : first + 10]), set(theirs[first : first + 10])
+            if 5 * len(one & other) >= 4 * len(one | other):
+                expected.append(first)
+    assert similar_passages(ours, theirs, lengths, 10, 0.8)[0].tolist() == expected != []
 
 
 def test_later_documents_lose_the_passage_and_nothing_else(spark):
@@ -102,6 +172,30 @@ def test_agrees_with_brute_force_on_edited_copies(spark):
     assert found <= similar and len(found) >= 0.95 * len(similar)
 
 
+@pytest.mark.parametrize("n_families, n_copies, n_edits", [(40, 5, 2), (2, 100, 3), (1, 250, 6)])
+def test_cuts_of_edited_families_are_those_of_brute_force(spark, monkeypatch, n_families, n_copies, n_edits):
+    monkeypatch.setattr(window_classes, "WINDOWS_IN_MEMORY", 500)
+    texts = dict(enumerate(text for seed in range(n_families) for text in family(seed, n_copies, n_edits)))
+    expected, found = brute_force(texts), words_cut(remove_repeated_passages(documents(spark, texts)), texts)
+    assert found <= expected and len(found) >= 0.95 * len(expected) > 0
+
+
+def test_the_work_follows_the_size_of_a_family_and_not_its_pairs(spark, many_tasks, event_log):
+    work = []
+    for n_copies in (1000, 2000):
+        docs = documents(spark, dict(enumerate(family(1, n_copies, n_edits=6))))
+        with event_log() as events:
+            remove_repeated_passages(docs).write.format("noop").mode("append").save()
+        work.append(np.array([events.rows_shuffled, events.bytes_shuffled, events.rows_written]) / n_copies)
+    assert (work[1] < 1.2 * work[0]).all()
+
+
+def test_cuts_do_not_depend_on_the_partitions(spark):
+    texts = dict(enumerate(family(3, 200, n_edits=4)))
+    one, other = (by_id(remove_repeated_passages(documents(spark, texts, n)), "text") for n in (1, 7))
+    assert one == other != texts
+
+
 def test_chains_of_edits_are_followed_beyond_the_first_holder(spark):
     chance, texts = random.Random(2), {}
     for family in range(20):
@@ -180,7 +274,12 @@ def test_no_verbatim_passage_of_the_sample_documents_stays_in_two(spark, sample_
                 holders[hash(tuple(words[first : first + 50]))].add(number)
         return sum(len(numbers) > 1 for numbers in holders.values())
 
-    before = pq.read_table(f"{sample_tables}/documents.parquet")["text"].to_pylist()
-    after = by_id(without_repeated_passages(spark, sample_tables), "text").values()
+    docs = pq.read_table(f"{sample_tables}/documents.parquet").to_pydict()
+    result = materialize(without_repeated_passages(spark, sample_tables))
+    before, after = docs["text"], by_id(result, "text").values()
     assert n_shared(before) > 0 == n_shared(after)
     assert len(after) == len(before) and len(set(before) & set(after)) > 0.7 * len(before)
+
+    texts = dict(zip(docs["doc_id"], before))
+    expected, found = brute_force(texts), words_cut(result, texts)
+    assert found <= expected and len(found) >= 0.99 * len(expected)
