@@ -31,17 +31,6 @@ def covered(spans: DataFrame, keys: Sequence[str] = (), depth: int = 1) -> DataF
     )
 
 
-def not_within(rows: DataFrame, spans: DataFrame) -> DataFrame:
-    """The rows whose own span lies wholly in none of their document's spans."""
-    marks = spans.selectExpr("doc_id", "start", "end AS span_end")
-    return (
-        rows.unionByName(marks, allowMissingColumns=True)
-        .withColumn("covered_up_to", F.max("span_end").over(Window.partitionBy("doc_id").orderBy("start")))
-        .where("span_end IS NULL AND end > ifnull(covered_up_to, 0)")
-        .select(rows.columns)
-    )
-
-
 def later_copies(spans: DataFrame, order: Sequence[str]) -> DataFrame:
     """The spans whose ``content`` equals, byte for byte, that of a span before them in ``order``.
 
@@ -72,13 +61,25 @@ def cut_out(corpus: Corpus, spans: DataFrame, into: str = "body") -> DataFrame:
     )
 
 
-def shortened(docs: DataFrame, remove: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def shortened(docs: DataFrame, remove: Callable[[DataFrame], DataFrame], min_words: int = 50) -> DataFrame:
     """Apply an operator that cuts from ``text``, and give back just the documents' own columns.
 
-    Documents of which the cuts leave only white space are dropped. A column ``n_chars`` is kept up to date.
+    A document that loses more than half of its bytes is judged again, and dropped as scraps unless ``min_words`` still
+    stand together without a cut. So is one of which only white space is left. A column ``n_chars`` is kept up to date.
     """
     aliases = [name if name in ("doc_id", "text", "n_chars") else f"c{n}" for n, name in enumerate(docs.columns)]
-    cut = remove(docs.toDF(*aliases)).where(r"n_removed = 0 OR text RLIKE r'\S'")
+    stretch_bytes = """zip_with(
+        array_prepend(removed_spans.end, 0), array_append(removed_spans.start, int(octet_length(text) + n_removed)),
+        (gap_start, gap_end) -> gap_end - gap_start)"""
+    most_words = rf"""aggregate(
+        {stretch_bytes},
+        named_struct('place', 1, 'most', 0),
+        (so_far, n_bytes) -> named_struct(
+            'place', so_far.place + n_bytes,
+            'most', greatest(so_far.most, regexp_count(string(substr(binary(text), so_far.place, n_bytes)), r'\S+'))),
+        so_far -> so_far.most)"""
+    stays = rf"if(n_removed > octet_length(text), {most_words} >= {min_words}, n_removed = 0 OR text RLIKE r'\S')"
+    cut = remove(docs.toDF(*aliases)).where(stays)
     if "n_chars" in aliases:
         cut = cut.withColumn("n_chars", F.expr("if(n_removed = 0, n_chars, length(text))"))
     return cut.select(aliases).toDF(*docs.columns)

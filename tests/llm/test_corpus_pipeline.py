@@ -1,8 +1,10 @@
 import pytest
 
 import corpus_pipeline
+from firmatlas.llm.corpus import DOCUMENT_PARTITIONS, read_documents
 from firmatlas.scratch import materialize
-from tests.llm.support import assert_own_columns_kept, prose, with_clashing_columns
+from firmatlas.session import with_settings
+from tests.llm.support import assert_own_columns_kept, by_id, documents, prose, with_clashing_columns
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -48,6 +50,32 @@ def test_each_stage_removes_its_planted_case(spark, folder):
     assert sum(piece.length for piece in pieces) == sum({p.doc_id: p.doc_tokens for p in pieces}.values())
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.dedup_lines, corpus_pipeline.dedup_passages])
+def test_scraps_of_edited_copies_go_and_own_stretches_stay(spark, folder, stage, caplog):
+    original, long, short = prose(1, 1500, words_per_line=15), prose(2, 50), prose(3, 49)
+    lines = original.split("\n")
+    edited = "\n".join(prose(100 + number, 15) if number % 12 == 5 else line for number, line in enumerate(lines))
+    texts = {1: original, 2: edited, 3: f"é{long}\n{original}", 4: f"{original}\n{short}", 5: "Few words", 6: None, 7: ""}
+    kept = stage(spark, documents(spark, [*texts.items(), (5, "Few"), (None, original)]), folder)
+    expected = {1: original, 3: f"é{long}\n", 5: "Few words", 6: None, 7: "", None: original}
+    assert by_id(kept, "text") == expected
+    assert "1 rows have no id" in caplog.text and "1 rows repeat the id" in caplog.text
+
+
+def test_null_and_empty_texts_are_judged_alike_and_one_is_packed(spark, folder):
+    docs = documents(spark, [(1, None), (2, ""), (2, ""), (None, "")])
+    assert corpus_pipeline.filter_quality(spark, docs, folder).count() == 4
+    distinct = corpus_pipeline.dedup_documents(spark, docs, folder)
+    assert by_id(distinct, "text") == {1: None, None: ""}
+    assert by_id(corpus_pipeline.pack(spark, distinct, folder), "length") == {1: 1}
+
+
+def test_documents_are_dealt_out_only_on_request(spark, sample_tables):
+    assert "Repartition" not in read_documents(spark, sample_tables)._jdf.queryExecution().toString()
+    with with_settings(spark, {DOCUMENT_PARTITIONS: "5"}):
+        assert read_documents(spark, sample_tables).rdd.getNumPartitions() == 5
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_an_empty_table(spark, folder, name, stage):
     assert stage(spark, spark.createDataFrame([], SCHEMA), folder).collect() == []
