@@ -3,6 +3,9 @@
 Junk goes first, so that it is never the copy that stays. Then come repeated blocks of lines, near-duplicate documents
 and repeated passages, and what is left is packed. Every stage's result is stored before the next one reads it, and
 removed once that one has finished.
+
+Every stage reads texts of any length whole and gives no rows for an empty table. All but the last pass further columns
+on unchanged, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +22,42 @@ from firmatlas.scratch import materialize_and_tidy
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted to the folder's labels, rejects."""
+    """Drop the documents that a classifier, fitted to the folder's labels, rejects.
+
+    Null texts are scored as empty. Each row is judged by its own text, also if it repeats or has no id.
+    """
     return fit_quality_classifier(spark, docs, sf_dir).keep_good(docs, MIN_QUALITY)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated blocks of lines, and drop the documents that consisted of nothing else."""
+    """Cut repeated blocks of lines, and drop the documents of which only scraps are left.
+
+    Null and empty texts and rows without an id pass. Of rows that share an id, that with the greatest text goes on.
+    """
     return shortened(docs, remove_repeated_chunks)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of SimHash near duplicates."""
+    """Keep the document with the smallest id of each group of SimHash near duplicates.
+
+    Null and empty texts are one group. Rows without an id pass; of those that share one, the greatest text goes on.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that nearly repeat earlier ones, and drop the documents that consisted of nothing else."""
+    """Cut passages that nearly repeat earlier ones, and drop the documents of which only scraps are left.
+
+    Null and empty texts and rows without an id pass. Of rows that share an id, that with the greatest text goes on.
+    """
     return shortened(docs, remove_repeated_passages)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the sequences of 2,048 tokens, with their ids and a checksum of them."""
+    """The pieces of the sequences of 2,048 tokens, with their ids and a checksum of them.
+
+    A null or empty text is just the separator. Rows without an id are left out, and an id is packed once.
+    """
     return pack_documents(docs, PACKING_TOKENIZER).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
