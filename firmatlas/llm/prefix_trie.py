@@ -8,16 +8,19 @@ The total of each lower forest is then grafted onto the upper half from which it
 Names are 128-bit digests, so equal prefixes get equal names without meeting. The recursion therefore takes a
 logarithmic number of steps and no shuffle. Edges are summed in each task before they are merged, so a system prompt
 that a third of all conversations share crowds no task.
+
+Nor does a conversation that has a third of all turns. It is sorted by all tasks and gathered in blocks. The upper steps
+of its recursion take whole blocks as their symbols, and each block then goes on as a piece of its own.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmatlas.llm.batches import utf8
-from firmatlas.operators.joins import join_to_one_salted
-from firmatlas.operators.ranking import keep_first
+from firmatlas.operators.joins import join_to_one_salted, keep_matching
+from firmatlas.operators.ranking import first_per_key, keep_first
 from firmatlas.scratch import materialize, materialize_and_measure
 
 _NAME_BYTES = 16
@@ -56,23 +59,31 @@ class PrefixTrie:
         turn: str = "turn",
         role: str = "role",
         text: str = "text",
+        block_turns: int = 512,
     ) -> "PrefixTrie":
         """Build the trie of a table with one row per turn. ``conversations`` may list further ids, which have none.
 
         Turns are ordered by ``turn``, null first, and ties by role and then text. A repeated row is a turn of its own.
         Null roles and texts are empty, and rows without an id are left out. Texts of any length are digested whole,
-        and only those of conversations with ties are shuffled. One task holds a conversation's 20 bytes per turn.
-        Further columns are ignored. Without any conversation there is no node, not even a root.
+        and only those of conversations with ties or with at least ``block_turns`` turns are shuffled. No row holds more
+        turns than that. Further columns are ignored. Without any conversation there is no node, not even a root.
         """
+        if block_turns < 2 or block_turns.bit_count() > 1:
+            raise ValueError("block_turns must be a power of two, and at least 2.")
         rows = _with_symbols(turns, conv_id, turn, role, text)
-        listed = rows if conversations is None else rows.unionByName(_ids(conversations, conv_id), True)
-        sequences, longest = _sequences(listed)
-        height = 1 << longest.bit_length()
-        whole = sequences.selectExpr("*", f"array({_ROOT}) AS tops", "0 AS depth", "binary(NULL) AS stem")
-        at_root = sequences.selectExpr("conv_id", "n_turns", f"{_ROOT} AS node", "0 AS depth")
-        visits = _edges(whole.where("n_turns > 0"), height).unionByName(at_root, allowMissingColumns=True)
+        listed = rows if conversations is None else rows.unionByName(_ids(conversations, conv_id).distinct(), True)
+        sequences, longest = _sequences(listed, block_turns)
+        height = min(1 << longest.bit_length(), block_turns)
+        pieces, blocks = _from_the_root(sequences.where(f"n_turns BETWEEN 1 AND {block_turns - 1}")), None
+        if longest == block_turns:
+            long = materialize(sequences.where(F.col("n_turns") == block_turns).select("conv_id"))
+            blocks = _Blocks.of(keep_matching(rows, long, ["conv_id"], ["turn", "symbol"]), block_turns)
+            pieces = pieces.unionByName(blocks.pieces.select(pieces.columns))
+        at_root = sequences.selectExpr("conv_id", "n_turns", f"{_ROOT} AS node", "0L AS depth")
+        visits = _edges(pieces, height).unionByName(at_root, allowMissingColumns=True)
         nodes = materialize(_merged(visits))
-        return cls(_described(nodes, height), visits.where("depth = n_turns").select("conv_id", "node"), rows)
+        described = _described(nodes, _grafts(nodes, height, blocks))
+        return cls(described, visits.where("depth = n_turns").select("conv_id", "node"), rows)
 
     def with_texts(self) -> DataFrame:
         """The ``nodes`` with the ``role`` and ``text`` of their last turn: all conversations, each shared turn once."""
@@ -82,6 +93,41 @@ class PrefixTrie:
         return joined.select(*self.nodes.columns, "role", "text")
 
 
+@dataclass(frozen=True)
+class _Blocks:
+    """Long conversations as ``pieces`` of ``size`` turns, each with the ``symbol`` that stands for it further up.
+
+    The trie of those symbols is less than ``height`` high.
+    """
+
+    pieces: DataFrame
+    size: int
+    height: int
+
+    @classmethod
+    def of(cls, turns: DataFrame, size: int) -> "_Blocks":
+        gathered = _placed(turns).groupBy("conv_id", "n_turns", F.expr(f"place DIV {size} AS block"))
+        blocks = gathered.agg(F.expr(f"{_end_to_end(_in_order('place'))} AS symbols"))
+        # No text has this length, so no turn has a block's symbol.
+        named = blocks.withColumn("symbol", F.expr(f"concat({_name('symbols')}, X'FFFFFFFF')"))
+        named, n_blocks = materialize_and_measure(named, F.max("block") + 1)
+        height = 1 << n_blocks.bit_length()
+        outlines = named.groupBy("conv_id").agg(F.expr(f"{_end_to_end(_in_order('block'))} AS symbols"))
+        hung = _edges(_from_the_root(outlines), height).selectExpr("conv_id", "depth - 1 AS block", "tops", "stem")
+        pieces = named.join(hung, ["conv_id", "block"]).withColumn("depth", F.col("block") * size)
+        return cls(materialize(pieces), size, height)
+
+    def inner_paths(self, roots: DataFrame) -> DataFrame:
+        """For each block in these nodes' stems, a piece of all its turns but the last, with the sums of their totals."""
+        edges = _edges(_stem_pieces(roots.where(F.col("depth") % self.size == 0), n_left_out=0), self.height)
+        top = F.expr("slice(tops, -1, 1) AS tops")
+        totals = edges.groupBy(top, F.col("symbols").alias("symbol")).agg(*_sums())
+        contents = keep_first(self.pieces.select(top, "symbol", "symbols", "conv_id"), ["tops", "symbol"], ["conv_id"])
+        inner = f"substr(symbols, 1, {(self.size - 1) * _SYMBOL_BYTES}) AS symbols"
+        joined = totals.join(contents, ["tops", "symbol"])
+        return materialize(joined.selectExpr(*_TOTALS, "tops", "0L AS depth", inner, "binary(NULL) AS stem"))
+
+
 def _ids(rows: DataFrame, conv_id: str, *more) -> DataFrame:
     return rows.select(F.col(conv_id).cast("long").alias("conv_id"), *more).where("conv_id IS NOT NULL")
 
@@ -96,26 +142,64 @@ def _name(content: str) -> str:
     return f"unhex(left(sha2({content}, 256), {2 * _NAME_BYTES}))"
 
 
-def _sequences(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Each conversation's ``n_turns`` and its ``symbols`` end to end, and the most turns that any has."""
+def _in_order(order: str) -> str:
+    return f"sort_array(collect_list(struct({order}, symbol)) FILTER (WHERE symbol IS NOT NULL))"
+
+
+def _end_to_end(turns: str) -> str:
+    return f"unhex(array_join(transform({turns}, entry -> hex(entry.symbol)), ''))"
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _TOTALS]
+
+
+def _sequences(rows: DataFrame, most: int) -> tuple[DataFrame, int]:
+    """Each conversation's ``n_turns``, counted up to ``most``, and their ``symbols``; and the highest such count."""
 
     def gathered(turns: DataFrame, order: str) -> DataFrame:
-        in_order = f"sort_array(collect_list(struct({order}, symbol)) FILTER (WHERE symbol IS NOT NULL)) AS turns"
-        return turns.groupBy("conv_id").agg(F.expr(in_order)).selectExpr(
+        return turns.groupBy("conv_id").agg(F.expr(f"{_in_order(order)} AS turns")).selectExpr(
             "conv_id",
             "size(turns) AS n_turns",
-            "unhex(array_join(transform(turns.symbol, symbol -> hex(symbol)), '')) AS symbols",
-            "size(array_distinct(turns.turn)) < size(turns) AS tied",
+            f"{_end_to_end('turns')} AS symbols",
+            f"size(array_distinct(turns.turn)) < size(turns) AND size(turns) < {most} AS tied",
         )
 
+    openings = first_per_key(rows, ["conv_id"], [F.asc_nulls_last("symbol")], most)
     facts = F.expr("struct(ifnull(max(n_turns), 0), count_if(tied))")
-    sequences, (longest, n_tied) = materialize_and_measure(gathered(rows, "turn"), facts)
+    sequences, (longest, n_tied) = materialize_and_measure(gathered(openings, "turn"), facts)
     if n_tied:
-        tied = rows.join(sequences.where("tied"), "conv_id", "left_semi")
+        tied = keep_matching(rows, sequences.where("tied"), ["conv_id"], ["turn", "symbol"])
         sequences = sequences.where("NOT tied").unionByName(materialize(gathered(tied, "turn, role, body")))
     return sequences.drop("tied"), longest
 
 
+def _placed(turns: DataFrame) -> DataFrame:
+    """Each turn's ``place`` among the ``n_turns`` of its conversation. The sorted parts exchange only their counts."""
+    in_order = turns.orderBy("conv_id", "turn", "role", "body")
+    numbers = "spark_partition_id() AS part", "monotonically_increasing_id() AS number"
+    numbered = materialize(in_order.selectExpr("conv_id", "symbol", *numbers))
+    parts = numbered.groupBy("conv_id", "part").agg(F.count("*").alias("n"), F.max("number").alias("last"))
+    whole = Window.partitionBy("conv_id")
+    shifts = {"n_turns": F.sum("n").over(whole), "shift": F.sum("n").over(whole.orderBy("part")) - 1 - F.col("last")}
+    return numbered.join(parts.withColumns(shifts), ["conv_id", "part"]).withColumn("place", F.expr("number + shift"))
+
+
+def _from_the_root(sequences: DataFrame) -> DataFrame:
+    return sequences.selectExpr("*", f"array({_ROOT}) AS tops", "0L AS depth", "binary(NULL) AS stem")
+
+
+def _stem_pieces(nodes: DataFrame, n_left_out: int) -> DataFrame:
+    """The nodes' totals, each on the piece that leads along its stem, without so many symbols at the end."""
+    return nodes.selectExpr(
+        *_TOTALS,
+        f"array(substr(stem, 1, {_NAME_BYTES})) AS tops",
+        "0L AS depth",
+        f"substr(stem, {_NAME_BYTES + 1}, length(stem) - {_NAME_BYTES + n_left_out * _SYMBOL_BYTES}) AS symbols",
+        "binary(NULL) AS stem",
+    )
+
+
 def _edges(pieces: DataFrame, height: int) -> DataFrame:
     """One row for each turn of the pieces, with the ``node`` that it leads to and that node's ``depth``.
 
@@ -150,32 +234,28 @@ def _merged(visits: DataFrame) -> DataFrame:
     return nodes.selectExpr("*", "bigint(n_ending = n_convs) AS n_leaves", f"(n_convs - 1) * {n_bytes} AS saved_bytes")
 
 
-def _grafts(nodes: DataFrame, height: int) -> DataFrame:
+def _grafts(nodes: DataFrame, height: int, blocks: _Blocks | None) -> DataFrame:
     """For each node with children, their number and the totals of all nodes below it.
 
     Exactly one cut parts a node from any one ancestor. So each is counted once if every forest's total goes to its
     root and to the other nodes of that root's stem, which the same recursion finds.
     """
     members = nodes.selectExpr("explode(tops) AS node", "element_at(tops, -1) AS parent", *_TOTALS)
-    sums = [F.sum(name).alias(name) for name in _TOTALS]
-    forests = materialize(members.groupBy("node").agg(F.expr("count_if(node = parent) AS n_children"), *sums))
-    stems = nodes.where(F.length("stem") > _NAME_BYTES + _SYMBOL_BYTES).select("node", "stem")
-    above_roots = stems.join(forests, "node").selectExpr(
-        *_TOTALS,
-        f"array(substr(stem, 1, {_NAME_BYTES})) AS tops",
-        "0 AS depth",
-        f"substr(stem, {_NAME_BYTES + 1}, length(stem) - {_NAME_BYTES + _SYMBOL_BYTES}) AS symbols",
-        "binary(NULL) AS stem",
-    )
-    shares = forests.unionByName(_edges(above_roots, height).select("node", *_TOTALS), allowMissingColumns=True)
-    return shares.groupBy("node").agg(F.sum("n_children").alias("n_children"), F.struct(*sums).alias("below"))
+    forests = materialize(members.groupBy("node").agg(F.expr("count_if(node = parent) AS n_children"), *_sums()))
+    stems = nodes.where(F.length("stem") > _NAME_BYTES + (0 if blocks else _SYMBOL_BYTES))
+    roots = stems.select("node", "depth", "stem").join(forests, "node")
+    paths = _stem_pieces(roots, n_left_out=1).where("length(symbols) > 0")
+    if blocks:
+        paths, height = paths.unionByName(blocks.inner_paths(roots)), max(height, blocks.height)
+    shares = forests.unionByName(_edges(paths, height).select("node", *_TOTALS), allowMissingColumns=True)
+    return shares.groupBy("node").agg(F.sum("n_children").alias("n_children"), F.struct(*_sums()).alias("below"))
 
 
-def _described(nodes: DataFrame, height: int) -> DataFrame:
+def _described(nodes: DataFrame, grafts: DataFrame) -> DataFrame:
     children = nodes.withColumn("parent", F.element_at("tops", -1)).drop("tops", "stem")
     parents = nodes.selectExpr("node AS parent", "conv_id AS parent_conv_id")
     linked = join_to_one_salted(children, parents, ["parent"], ["node"])
-    return linked.join(_grafts(nodes, height), "node", "left").selectExpr(
+    return linked.join(grafts, "node", "left").selectExpr(
         "node",
         "parent",
         "symbols AS symbol",

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 from firmatlas.llm.jobs import conversation_trie
 from firmatlas.llm.prefix_trie import PrefixTrie
@@ -42,7 +43,8 @@ def turn_rows(conversations: dict) -> list[tuple]:
     return [(conv_id, place, *turn) for conv_id, turns in conversations.items() for place, turn in enumerate(turns)]
 
 
-def test_branching_conversations_equal_brute_force(spark):
+@pytest.mark.parametrize("block_turns", [512, 4])
+def test_branching_conversations_equal_brute_force(spark, block_turns):
     chance, conversations = random.Random(1), {-5: []}
     turns = [("user", "hi"), ("use", "rhi"), ("assistant", "hi"), ("user", "olá 😀"), ("", "")]
     for conv_id in chance.sample(range(10_000), 300):
@@ -51,7 +53,7 @@ def test_branching_conversations_equal_brute_force(spark):
         conversations[conv_id] = (shared + chance.choices(turns, k=chance.choice([0, 1, 2, 5, 17])))[:32]
     assert max(map(len, conversations.values())) == 32
     listed = spark.createDataFrame([(conv_id,) for conv_id in conversations], "conv_id long")
-    trie = PrefixTrie.of(table(spark, turn_rows(conversations)), listed)
+    trie = PrefixTrie.of(table(spark, turn_rows(conversations)), listed, block_turns=block_turns)
     ending = defaultdict(list)
     for conv_id, node in rows_of(trie.ends):
         ending[node].append(conv_id)
@@ -60,12 +62,14 @@ def test_branching_conversations_equal_brute_force(spark):
     assert all(n_ending == len(ending[node]) for *_, n_ending, node in nodes)
 
 
-def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
+@pytest.mark.parametrize("block_turns", [512, 2])
+def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark, block_turns):
     long = "é" * 1_000_000
     rows = [(1, 5, "b", "x"), (1, 5, "a", long + "z"), (1, 5, "a", long + "y"), (1, None, None, None), (1, 5, "b", "x")]
     in_order = [("", ""), ("a", long + "y"), ("a", long + "z"), ("b", "x"), ("b", "x")]
     rows += [*turn_rows({2: in_order[:4]}), (None, 0, "a", "no id")]
-    trie = PrefixTrie.of(with_clashing_columns(table(spark, rows)).selectExpr("*", "1 AS symbol", "2 AS depth"))
+    turns = with_clashing_columns(table(spark, rows)).selectExpr("*", "1 AS symbol", "2 AS depth")
+    trie = PrefixTrie.of(turns, block_turns=block_turns)
     assert rows_of(trie.nodes, *COUNTS) == [row[:-1] for row in by_brute_force({1: in_order, 2: in_order[:4]})]
 
 
@@ -85,6 +89,15 @@ def test_a_common_opening_crowds_no_task(spark, many_tasks, set_conf, event_log)
     assert events.largest_shuffle_read < 6000 / 4
 
 
+def test_a_very_long_conversation_crowds_no_task(spark, many_tasks, set_conf, event_log):
+    set_conf({"spark.sql.shuffle.partitions": "24"})
+    turns = spark.range(0, 20_000, 1, 4).selectExpr("7 AS conv_id", "id AS turn", "'user' AS role", "'again' AS text")
+    with event_log() as events:
+        nodes = rows_of(PrefixTrie.of(turns).nodes, "depth", "n_children", "n_leaves")
+    assert nodes == [(depth, int(depth < 20_000), 1) for depth in range(20_001)]
+    assert events.largest_shuffle_read < 20_000 / 3
+
+
 def test_the_sample_conversations_can_be_read_back_from_their_trie(spark, sample_tables):
     conversations = defaultdict(list)
     for turn in pq.read_table(f"{sample_tables}/conversations.parquet").sort_by("turn").to_pylist():
