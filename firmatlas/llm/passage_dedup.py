@@ -33,8 +33,9 @@ from firmatlas.scratch import materialize, materialize_and_tidy
 _BLOCK = 256
 _BLOCKS = pa.schema({"source_id": pa.int64(), "block": pa.int64(), "source": pa.binary()})
 _SPANS = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "content": pa.binary()})
-_HASH_BYTES = 8
-_COMPARED_BYTES = 1 << 19
+# Enough to tell apart the hundred shingles of two passages.
+_HASH_BYTES = 4
+_COMPARED_BYTES = 1 << 18
 _BYTES_PER_WORD = 6
 
 
@@ -123,7 +124,7 @@ class _NotedTexts:
         self.doc_ids = docs["doc_id"].to_numpy()
         self.data, self.offsets = flat_bytes(docs["body"])
         self.words = Words(self.data, self.offsets)
-        self.shingles = self.words.shingles(rules.shingle_words)
+        self.shingles = self.words.shingles(rules.shingle_words).astype(np.uint32)
         self.shingle_ends = self.words.firsts[1:] - rules.shingle_words + 1
         self.notes = docs["notes"].flatten()
         self.rows = np.repeat(np.arange(len(docs)), docs["notes"].value_lengths().to_numpy())
@@ -166,7 +167,7 @@ def _verified(docs: pa.RecordBatch, rules: PassageRules) -> Iterator[pa.RecordBa
         data, bounds = flat_bytes(sources[part])
         lengths = np.clip(texts.shingle_ends[texts.rows[part]] - starts[part], 0, np.diff(bounds) // _HASH_BYTES)
         places = ranges(starts[part], lengths)
-        theirs = data.view(np.uint64)[ranges(bounds[:-1] // _HASH_BYTES, lengths)]
+        theirs = data.view(np.uint32)[ranges(bounds[:-1] // _HASH_BYTES, lengths)]
         found = places[similar_passages(texts.shingles[places], theirs, lengths, rules.n_shingles, rules.min_similarity)]
         hidden[found[0]] = False
         cuts.append(swept([texts.rows_of(found[0])], found[1], found[2] + rules.shingle_words))
@@ -192,7 +193,7 @@ def similar_passages(
     length = len(ours)
     if length < width:
         return np.zeros((3, 0), np.int64)
-    pairs = np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths)
+    pairs = np.repeat(np.arange(len(lengths), dtype=np.uint64) << 32, lengths)
     numbers = np.unique(np.concatenate([ours + pairs, theirs + pairs]), return_inverse=True)[1]
     stride = length + width
     # An occurrence is a shingle's number and its place in one integer.

@@ -130,7 +130,7 @@ def test_the_array_sweep_equals_the_one_by_window_functions(spark, depth):
 def test_sliding_similarities_equal_those_of_sets():
     chance = np.random.default_rng(1)
     lengths = chance.integers(0, 30, 200)
-    ours, theirs = chance.integers(0, 8, (2, lengths.sum())).astype(np.uint64) << 32
+    ours, theirs = chance.integers(0, 8, (2, lengths.sum())).astype(np.uint32)
     expected = []
     for end, length in zip(lengths.cumsum(), lengths):
         for first in range(end - length, end - 9):
