@@ -118,7 +118,7 @@ class _Blocks:
         return cls(materialize(pieces), size, height)
 
     def inner_paths(self, roots: DataFrame) -> DataFrame:
-        """For each block in these nodes' stems, a piece of all its turns but the last, with the sums of their totals."""
+        """For each block in these nodes' stems, a piece of all its turns but the last, with their summed totals."""
         edges = _edges(_stem_pieces(roots.where(F.col("depth") % self.size == 0), n_left_out=0), self.height)
         top = F.expr("slice(tops, -1, 1) AS tops")
         totals = edges.groupBy(top, F.col("symbols").alias("symbol")).agg(*_sums())

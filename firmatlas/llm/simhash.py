@@ -117,7 +117,7 @@ def close_links(
 
 
 def _pairs_of_blocks(postings: DataFrame, block_size: int) -> DataFrame:
-    """The fingerprints of every block of a list, and of every two. Spark would take these narrow rows for light work."""
+    """The fingerprints of every block of a list, and of every two. Spark would take such rows for light work."""
     n_blocks = f"ceil(size / {block_size})"
     cells = f"transform(sequence(0, {n_blocks} - 1), other -> shiftleft(least(own, other), 32) + greatest(own, other))"
     return (

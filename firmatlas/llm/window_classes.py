@@ -1,8 +1,8 @@
 """Grouping windows of equal signature into classes, and linking each window to the two that represent its class.
 
 One is the earliest. Among many edited copies that one has edits of its own, and is a poor source for the others. The
-second is therefore the earliest typical window of another document: one with a passage whose other classes are all about
-as large. A window makes at most two links, so the work follows the text, however large a class is.
+second is therefore the earliest typical window of another document: one with a passage whose other classes are all
+about as large. A window makes at most two links, so the work follows the text, however large a class is.
 
 A text has about one window per word, and most are alone in their class. They cross the shuffles as packed records, one
 row for each bucket and batch of documents. In each of the two elections they go to the bucket of their signature and,
