@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.delimited import first_field
 from firmatlas.functions.registry import company_number, is_active
-from firmatlas.layouts import CITIES, COMPANIES, COMPANY_FIELDS, ESTABLISHMENTS, MAIN_CATEGORIES, PARTNER_FIELDS, PARTNERS
+from firmatlas.layouts import (
+    CITIES,
+    COMPANIES,
+    COMPANY_FIELDS,
+    ESTABLISHMENTS,
+    MAIN_CATEGORIES,
+    PARTNER_FIELDS,
+    PARTNERS,
+)
 from firmatlas.operators.columns import union_all
 from firmatlas.operators.dump_parsing import ParsedDump, city_records, establishment_records, named_fields
 from firmatlas.operators.joins import keep_matching

@@ -5,6 +5,6 @@ as often as dumps come in. Its table and its progress are kept under ``<out>/<jo
 without ``out``. ``files_per_batch`` bounds a batch. Arrival order, batch boundaries and restarts never change
 the result, and nothing is dropped for being late.
 
-What a job has seen is keyed state in RocksDB, so the work of a batch follows its own size and not the table's. The state
-keeps the number of shuffle partitions with which the job first ran.
+What a job has seen is keyed state in RocksDB, so the work of a batch follows its own size and not the table's. The
+state keeps the number of shuffle partitions with which the job first ran.
 """
