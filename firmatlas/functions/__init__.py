@@ -1,5 +1,29 @@
 """Column expressions for registry values. All of them run in the JVM; none calls Python per row."""
 
+import functools
+from collections.abc import Callable
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 
 ColumnOrName = Column | str
+
+
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Reuse an expression wherever one application asks for it with the same column names.
+
+    Each part of an expression takes several calls into the JVM, so an address or a folded name takes hundreds. The
+    result holds no data and belongs to no table.
+    """
+
+    @functools.lru_cache(maxsize=256)
+    def remembered(application: SparkContext, *args, **kwargs) -> Column:
+        return build(*args, **kwargs)
+
+    @functools.wraps(build)
+    def expression(*args, **kwargs) -> Column:
+        if all(isinstance(value, str | int) for value in (*args, *kwargs.values())):
+            return remembered(SparkContext._active_spark_context, *args, **kwargs)
+        return build(*args, **kwargs)
+
+    return expression

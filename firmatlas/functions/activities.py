@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmatlas.functions import ColumnOrName
+from firmatlas.functions import ColumnOrName, built_once
 from firmatlas.functions.text import has_form, or_empty
 
 # The activity codes that make up the technology segment.
@@ -51,11 +51,13 @@ def code_array(codes: Codes) -> Column:
     return F.split(F.lit(",".join(parse_codes(codes))), ",")
 
 
+@built_once
 def in_segment(codes: Codes, primary: ColumnOrName = PRIMARY, secondary: ColumnOrName = SECONDARY) -> Column:
     by_primary, by_secondary = _matches(codes, primary, secondary)
     return by_primary | by_secondary
 
 
+@built_once
 def match_tag(codes: Codes, primary: ColumnOrName = PRIMARY, secondary: ColumnOrName = SECONDARY) -> Column:
     """Which activity puts a row in the segment: 'ambos', 'principal' or 'secundario'; null if none does."""
     by_primary, by_secondary = _matches(codes, primary, secondary)

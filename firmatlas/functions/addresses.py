@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmatlas.functions import ColumnOrName
+from firmatlas.functions import ColumnOrName, built_once
 from firmatlas.functions.text import digits, or_null, trimmed, upper
 
 # Street types that people glue to the street's name. They are separated in this order.
@@ -21,6 +21,7 @@ def formatted_postal_code(value: ColumnOrName) -> Column:
     return F.regexp_replace(digits(value), "^(.{5})(.{3})$", "$1-$2")
 
 
+@built_once
 def postal_address(city: ColumnOrName = "municipio", state: ColumnOrName = "uf") -> Column:
     """One line from an establishment's address fields, leaving out the blank ones."""
 
@@ -41,11 +42,13 @@ def postal_address(city: ColumnOrName = "municipio", state: ColumnOrName = "uf")
     return F.btrim(line, F.lit(" -,"))
 
 
+@built_once
 def typed_postal_code(address: ColumnOrName) -> Column:
     """The first labelled postal code of an address, as it was typed; '' if there is none."""
     return F.regexp_extract(upper(address), POSTAL_CODE, 1)
 
 
+@built_once
 def geocoder_street(address: ColumnOrName, keep_whole_words: bool = False) -> Column:
     """An address without its postal code, in capitals, with plain commas and single spaces.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmatlas.functions import ColumnOrName
+from firmatlas.functions import ColumnOrName, built_once
 from firmatlas.functions.text import digits
 
 COUNTRY_CODE = "55"
@@ -31,6 +31,7 @@ def contact_columns(columns: Sequence[str]) -> dict[str, list[str]]:
     return {"emails": columns_named(columns, EMAIL_WORDS), "phones": columns_named(columns, PHONE_WORDS)}
 
 
+@built_once
 def international_phone(area_code: ColumnOrName, number: ColumnOrName) -> Column:
     """'+55', area code and number. A code that the number already starts with is not added again."""
     area, local = digits(area_code), digits(number)
@@ -43,6 +44,7 @@ def international_phone(area_code: ColumnOrName, number: ColumnOrName) -> Column
     return F.concat(lacking, local)
 
 
+@built_once
 def cell_values(*cells: ColumnOrName) -> Column:
     """The distinct values of cells that may each hold several, in order of appearance."""
     quoted = [f"`{cell.replace('`', '``')}`" if isinstance(cell, str) else cell for cell in cells]

@@ -5,13 +5,14 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmatlas.functions import ColumnOrName
+from firmatlas.functions import ColumnOrName, built_once
 from firmatlas.functions.text import has_form, or_empty
 from firmatlas.layouts import ARCHIVE_STEMS, CATEGORIES, LOOKUP_CATEGORIES
 
 _MONTH = r"(?s)\A(?:.*?K|.*?\.D)([0-9]{6})\."
 
 
+@built_once
 def file_month(name: ColumnOrName = "source_file") -> Column:
     """The yyyymm of the first 'K######.' in a name, else of the first '.D######.', else ''."""
     return F.regexp_extract(name, _MONTH, 1)
@@ -23,6 +24,7 @@ def month_in_name(name: str) -> str:
     return found[1] if found else ""
 
 
+@built_once
 def file_category(name: ColumnOrName = "source_file") -> Column:
     text = or_empty(name)
     return F.coalesce(*[F.when(text.contains(category), category) for category in CATEGORIES], F.lit(""))
@@ -59,6 +61,7 @@ def archive_index(name: ColumnOrName) -> Column:
     return F.regexp_extract(name, r"(?i)([0-9]+)\.zip\z", 1)
 
 
+@built_once
 def folder_month(folder: ColumnOrName) -> Column:
     """A download folder such as '2025-09/' as '202509'; null for any other folder."""
     return F.when(has_form(folder, "20[0-9]{2}-[01][0-9]/"), F.translate(folder, "-/", ""))

@@ -5,19 +5,21 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmatlas.functions import ColumnOrName
+from firmatlas.functions import ColumnOrName, built_once
 from firmatlas.functions.text import or_null
 
 EARTH_RADIUS_M = 6_371_000
 TILE_PIXELS = 256
 
 
+@built_once
 def coordinate(value: ColumnOrName) -> Column:
     """A plain decimal of up to three whole digits as a double; null for any other text."""
     number = F.regexp_extract(value, r"(?U)\A\s*([+-]?[0-9]{1,3}(?:\.[0-9]+)?)\s*\z", 1)
     return or_null(number).cast("double")
 
 
+@built_once
 def on_the_map(latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude") -> Column:
     """Tell whether a web map can show the point; false if a coordinate is null."""
     return F.ifnull((F.abs(latitude) <= 85) & (F.abs(longitude) <= 180), F.lit(False))

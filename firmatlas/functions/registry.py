@@ -6,7 +6,7 @@ import operator
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmatlas.functions import ColumnOrName
+from firmatlas.functions import ColumnOrName, built_once
 from firmatlas.functions.text import digits, has_form, label_of, or_empty, trimmed, zero_padded
 
 # The registry's codes for status, company size and partner kind. Dumps sometimes lose the leading zero.
@@ -31,6 +31,7 @@ def company_number(base: ColumnOrName = "cnpj_basico") -> Column:
     return zero_padded(base, 8)
 
 
+@built_once
 def full_cnpj(
     base: ColumnOrName = "cnpj_basico", branch: ColumnOrName = "cnpj_ordem", check: ColumnOrName = "cnpj_dv"
 ) -> Column:
@@ -38,6 +39,7 @@ def full_cnpj(
     return F.concat(company_number(base), zero_padded(branch, 4), zero_padded(check, 2))
 
 
+@built_once
 def formatted_cnpj(cnpj: ColumnOrName) -> Column:
     """The first 14 digits, padded with zeros, as NN.NNN.NNN/NNNN-NN."""
     return F.regexp_replace(F.lpad(digits(cnpj), 14, "0"), "(..)(...)(...)(....)(..)", "$1.$2.$3/$4-$5")
@@ -69,10 +71,12 @@ def is_head_office(flag: str = "identificador_matriz_filial") -> Column:
     return F.col(flag) == "1"
 
 
+@built_once
 def size_class(code: ColumnOrName = "porte_empresa") -> Column:
     return label_of(or_empty(code), SIZE_CLASSES, UNKNOWN)
 
 
+@built_once
 def partner_kind(code: ColumnOrName = "identificador_socio") -> Column:
     return label_of(trimmed(code), PARTNER_KINDS, UNKNOWN)
 

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmatlas.functions import ColumnOrName
+from firmatlas.functions import ColumnOrName, built_once
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
@@ -20,6 +20,7 @@ WHITE_SPACE = (
 HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#39;"}
 
 
+@built_once
 def or_empty(value: ColumnOrName) -> Column:
     return F.ifnull(value, F.lit(""))
 
@@ -29,11 +30,13 @@ def or_null(value: ColumnOrName) -> Column:
     return F.nullif(value, F.lit(""))
 
 
+@built_once
 def trimmed(value: ColumnOrName) -> Column:
     """Strip Unicode white space from both ends; Spark's own ``trim`` strips only spaces."""
     return F.btrim(or_empty(value), F.lit(WHITE_SPACE))
 
 
+@built_once
 def digits(value: ColumnOrName) -> Column:
     return F.regexp_replace(or_empty(value), "[^0-9]+", "")
 
@@ -43,6 +46,7 @@ def has_form(value: ColumnOrName, pattern: str) -> Column:
     return F.regexp_like(or_empty(value), F.lit(rf"\A(?:{pattern})\z"))
 
 
+@built_once
 def zero_padded(value: ColumnOrName, width: int) -> Column:
     """Pad with zeros on the left. Unlike ``lpad`` this never cuts a longer value."""
     text = or_empty(value)
@@ -75,6 +79,7 @@ def html_escaped(value: ColumnOrName) -> Column:
     return text
 
 
+@built_once
 def folded(value: ColumnOrName) -> Column:
     """The form in which names are compared: NFKD, ASCII only, single spaces, trimmed, upper case.
 

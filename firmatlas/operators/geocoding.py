@@ -7,6 +7,7 @@ No task calls a service: a retried task would repeat its calls, and a cluster wo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmatlas.functions import built_once
 from firmatlas.functions.addresses import geocoder_street, typed_postal_code
 from firmatlas.functions.geo import coordinate, in_box
 from firmatlas.functions.text import folded, or_null, trimmed
@@ -34,6 +35,11 @@ def with_street_and_cep(addresses: DataFrame, keep_whole_words: bool = False) ->
 
 def with_candidates(addresses: DataFrame) -> DataFrame:
     """Add ``candidates``: the requests that can be made for an address, from the most to the least exact."""
+    return with_street_and_cep(addresses).withColumn("candidates", _candidates()).drop("street", "cep")
+
+
+@built_once
+def _candidates() -> Column:
     street, cep, blank = F.col("street"), F.col("cep"), F.lit("")
     town = F.concat_ws(", ", "city", "uf", F.lit(COUNTRY))
 
@@ -49,7 +55,7 @@ def with_candidates(addresses: DataFrame) -> DataFrame:
         request(3, has_cep, [cep, town], postalcode=cep),
         request(4, has_street, [street, town], free_text=F.concat_ws(", ", street, town)),
     )
-    return with_street_and_cep(addresses).withColumn("candidates", F.array_compact(candidates)).drop("street", "cep")
+    return F.array_compact(candidates)
 
 
 def geocoder_requests(addresses: DataFrame) -> DataFrame:

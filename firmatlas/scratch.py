@@ -30,7 +30,7 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """Create a new, empty folder that is removed again when the application ends."""
     path = f"{_shared_folder(spark).rstrip('/')}/firmatlas-{uuid.uuid4().hex}"
-    created = spark._jvm.org.apache.hadoop.fs.Path(path)
+    created = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     system = created.getFileSystem(spark._jsc.hadoopConfiguration())
     system.mkdirs(created)
     system.deleteOnExit(created)

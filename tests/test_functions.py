@@ -28,6 +28,13 @@ def check(spark):
     return run
 
 
+def test_an_expression_over_names_is_built_once_and_serves_any_table(spark):
+    assert text.folded("name") is text.folded("name") and text.folded("name") is not text.folded("other")
+    one, other = (spark.range(1).select("id", F.lit(name).alias("name")) for name in ("são ½", "itú™"))
+    both = one.withColumn("a", text.folded("name")).join(other.withColumn("b", text.folded("name")), "id")
+    assert tuple(both.select("a", "b").first()) == ("SAO 12", "ITUTM")
+
+
 def test_folding_agrees_with_unicode_for_every_character(check):
     def by_definition(value):
         plain = unicodedata.normalize("NFKD", value).encode("ascii", "ignore").decode()
