@@ -37,8 +37,10 @@ def join_to_one_balanced(
     and a stream cannot be sketched.
     """
     _require_same_types(rows, details, keys)
-    if rows.isStreaming or reads_little(rows) or _fits_broadcast(details):
+    if rows.isStreaming:
         return join_to_one(rows, details, keys, how)
+    if reads_little(rows) or _fits_broadcast(details):
+        return rows.join(details, list(keys), how)
     if how in ("inner", "left_semi"):
         details, n_keys = materialize_and_measure(details, F.count("*"))
         if _fits_broadcast(details):

@@ -43,6 +43,11 @@ def test_a_balanced_join_equals_a_plain_one_and_shuffles_rows_once(spark, cluste
     assert events.largest_shuffle_read < HOT / 3 and events.rows_shuffled < 3 * HOT + 2000
 
 
+def test_a_small_side_is_joined_on_its_keys_alone(spark):
+    joined = join_to_one_balanced(skewed(spark, 30), skewed(spark, 30).groupBy("key").count(), ["key"], ["row_id"])
+    assert joined.count() == 30 and "hash(" not in joined._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(ValueError, match="same types: key"):
         keep_matching(skewed(spark, 1), spark.range(1).toDF("key"), ["key"])
