@@ -20,11 +20,12 @@ _DETAILS = [
 ]
 
 
-def add_company_data(listed: DataFrame, companies: DataFrame, code_lists: DataFrame) -> DataFrame:
+def add_company_data(listed: DataFrame, companies: DataFrame, code_lists: DataFrame | None) -> DataFrame:
     """One row per valid ``cnpj``, with the first company row read for it; '' throughout if there is none.
 
     Of repeated entries the lowest ``row_id`` stays or, in a table without one, the first by name and number.
-    Companies are narrowed to the list before they are deduplicated, so a short list shuffles few of them.
+    Companies are narrowed to the list before they are deduplicated, so a short list shuffles few of them. Without
+    ``code_lists`` the role's text stays blank.
     """
     require_columns(listed, ["cnpj"])
     order = present(listed, ["row_id"]) or [*present(listed, ["nome"]), "_typed"]
@@ -33,7 +34,7 @@ def add_company_data(listed: DataFrame, companies: DataFrame, code_lists: DataFr
     valid = valid.withColumn("cnpj_basico", F.substring("cnpj", 1, 8))
 
     first_read = keep_first(narrowed(companies, valid, ["cnpj_basico"]), ["cnpj_basico"])
-    roles = code_list(code_lists, ROLES, first_file_only=True, trim=False)
+    roles = None if code_lists is None else code_list(code_lists, ROLES, first_file_only=True, trim=False)
     details = (
         checked_unique(first_read, ["cnpj_basico"], "company row")
         .withColumn("porte_empresa_txt", size_class())

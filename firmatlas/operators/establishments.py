@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.functions.activities import Codes, in_segment, match_tag
@@ -21,6 +21,11 @@ _IDENTITY = ["nome", "cnpj", "endereco", "cnae_fiscal_principal", "cnaes_secunda
 _PLACE = ["municipio", "uf"]
 
 
+def has_valid_cnpj() -> Column:
+    """Tell whether ``with_valid_cnpj`` would keep the row."""
+    return F.length(digits("cnpj")) == 14
+
+
 def with_valid_cnpj(listed: DataFrame) -> DataFrame:
     """Reduce ``cnpj`` to its digits and keep the rows with exactly 14. Check digits aren't verified."""
     require_columns(listed, ["cnpj"])

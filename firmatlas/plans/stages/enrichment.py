@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from firmatlas import files
 from firmatlas.layouts import COUNTRIES, ROLES
 from firmatlas.operators.companies import add_company_data, by_legal_name
-from firmatlas.operators.establishments import with_valid_cnpj
+from firmatlas.operators.establishments import has_valid_cnpj, with_valid_cnpj
 from firmatlas.operators.partners import add_partners, enrichment_records, for_enrichment, of_kind
 from firmatlas.operators.ranking import first_rows
 from firmatlas.plans.stages.selection import segment_by_activity
-from firmatlas.scratch import materialize
+from firmatlas.scratch import materialize, materialize_and_test
 from firmatlas.sinks.tables import write_csv
 from firmatlas.sources.tables import Tables, empty_table
 from firmatlas.sources.user_tables import read_list, read_stage_table
@@ -29,8 +29,11 @@ def enrich_with_companies(
     defaults. ``month`` (yyyymm) takes one dump instead of all that are loaded, of which the oldest would win. The
     job writes the CSV table ``enrich_with_companies``, sorted by legal name and number.
     """
-    segment = read_stage_table(spark, stage) if stage else materialize(segment_by_activity(spark, tables, month=month))
-    return enrich(Tables(spark, tables, month), segment, out and f"{out}/enrich_with_companies")
+    source, target = Tables(spark, tables, month), out and f"{out}/enrich_with_companies"
+    if stage:
+        return enrich(source, read_stage_table(spark, stage), target)
+    segment, has_numbers = materialize_and_test(segment_by_activity(spark, tables, month=month), has_valid_cnpj())
+    return enrich(source, segment, target, has_numbers)
 
 
 def link_partners(
@@ -50,7 +53,7 @@ def link_partners(
     ``max_source_rows`` makes it a trial run. ``month`` (yyyymm) takes one dump instead of all that are loaded, each
     of which would list the partners again. The job writes the CSV table ``link_partners``.
     """
-    listed = read_stage_table(spark, stage) if stage else materialize(enrich_with_companies(spark, tables, month=month))
+    listed = read_stage_table(spark, stage) if stage else enrich_with_companies(spark, tables, month=month)
     target = out and f"{out}/link_partners"
     return link(Tables(spark, tables, month), listed, target, kind=kind, max_source_rows=max_source_rows)
 
@@ -67,17 +70,10 @@ def enrichment_index(spark: SparkSession, tables: str, *, stage: str | None = No
     return enrichment_records(linked)
 
 
-def enrich(source: Tables, listed: DataFrame, target: str | None = None) -> DataFrame:
-    """Add company data to a list. With a target, also write and report the result.
-
-    The job fails without a valid number or a role list, unless the list is empty and there is nothing to write.
-    """
+def enrich(source: Tables, listed: DataFrame, target: str | None = None, has_numbers: bool = False) -> DataFrame:
+    """Add company data to a list that passes ``require_enrichable``. With a target, also write and report it."""
     enriched = add_company_data(listed, source["empresas"], source["code_lists"])
-    has_numbers = not with_valid_cnpj(listed).isEmpty()
-    if has_numbers or target:
-        require_roles(source)
-    if not has_numbers and (target or not listed.isEmpty()):
-        raise ValueError("The input has no cnpj of 14 digits.")
+    require_enrichable(source, listed, has_numbers, allow_empty=not target)
     if not target:
         return enriched
     enriched = materialize(enriched)
@@ -107,6 +103,15 @@ def link(
     return linked
 
 
+def require_enrichable(source: Tables, listed: DataFrame, has_numbers: bool, allow_empty: bool) -> None:
+    """Fail without a valid number or a role list. A list of which it is known that it ``has_numbers`` isn't read."""
+    has_numbers = has_numbers or not with_valid_cnpj(listed).isEmpty()
+    if has_numbers or not allow_empty:
+        require_roles(source)
+    if not has_numbers and not (allow_empty and listed.isEmpty()):
+        raise ValueError("The input has no cnpj of 14 digits.")
+
+
 def require_roles(source: Tables) -> None:
     if not _has_list(source, ROLES):
         raise ValueError(f"The role list is missing: {source.path('code_lists')} has no {ROLES} rows.")

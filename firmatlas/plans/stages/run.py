@@ -15,16 +15,17 @@ from firmatlas.functions.activities import TECHNOLOGY, Codes, parse_codes
 from firmatlas.functions.registry import full_cnpj
 from firmatlas.layouts import CONTACT_COLUMNS
 from firmatlas.operators.columns import union_all
-from firmatlas.operators.establishments import segment_stage, with_valid_cnpj
+from firmatlas.operators.companies import add_company_data
+from firmatlas.operators.establishments import has_valid_cnpj, segment_stage, with_valid_cnpj
 from firmatlas.operators.features import list_features
 from firmatlas.operators.geocache import addressed_rows
-from firmatlas.operators.partners import enrichment_records, for_enrichment, listed_companies
+from firmatlas.operators.partners import enrichment_records, for_enrichment, listed_companies, partners_of
 from firmatlas.plans.dumps.inventory import dump_completeness
 from firmatlas.plans.geocoding.cache import Geocache
-from firmatlas.plans.stages.enrichment import enrich, link, require_roles
+from firmatlas.plans.stages.enrichment import enrich, link, require_enrichable, require_roles
 from firmatlas.plans.stages.inputs import STAGES, StageInputs
 from firmatlas.plans.stages.selection import DEFAULT_CITIES, DEFAULT_UF, active_by_city, city_sites
-from firmatlas.scratch import materialize
+from firmatlas.scratch import materialize, materialize_and_test
 from firmatlas.sinks.map_documents import read_map_features, read_map_meta, write_map_document
 from firmatlas.sinks.tables import write_table
 from firmatlas.sources.tables import Tables
@@ -172,9 +173,7 @@ class Run:
     def features(self) -> DataFrame:
         """Run the stages that are still to do, and return the map's features."""
         if not self.out:
-            segment = materialize(segment_stage(self._sites(), self.codes))
-            enriched = materialize(for_enrichment(enrich(self.source, segment)))
-            return self._build_map(segment, materialize(for_enrichment(link(self.source, enriched))))
+            return self._map_alone()
         require_roles(self.source)
         self._require_same_selection()
         sites = self._stored(STAGES[0], self._sites, REQUIRED_CONTACTS)
@@ -197,6 +196,14 @@ class Run:
         schema = "stage int, name string, action string, n_rows bigint"
         return self.source.spark.createDataFrame(pa.Table.from_pylist(lines), schema)
 
+    def _map_alone(self) -> DataFrame:
+        """The features of a run that keeps no stages. A map shows no role or country, so none is decoded."""
+        segment, has_numbers = materialize_and_test(segment_stage(self._sites(), self.codes), has_valid_cnpj())
+        require_enrichable(self.source, segment, has_numbers, allow_empty=True)
+        enriched = for_enrichment(add_company_data(segment, self.source["empresas"], code_lists=None))
+        linked = partners_of(listed_companies(enriched), self.source["socios"])
+        return self._build_map(segment, materialize(for_enrichment(linked)))
+
     def _path(self, stage: str) -> str:
         return f"{self.out}/{stage}"
 

@@ -36,6 +36,10 @@ class Events(list):
     def bytes_written(self) -> int:
         return sum(self._task_metric("Output Metrics", "Bytes Written"))
 
+    @property
+    def n_actions(self) -> int:
+        return sum(event["Event"].endswith("SQLExecutionStart") for event in self)
+
     def n_stages_with(self, operator: str) -> int:
         stages = [event["Stage Info"] for event in self if event["Event"] == "SparkListenerStageCompleted"]
         return sum(any(operator in part.get("Scope", "") for part in stage["RDD Info"]) for stage in stages)

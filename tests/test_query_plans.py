@@ -119,6 +119,16 @@ def test_any_number_of_crowded_keys_gets_a_grid(spark, many_tasks, monkeypatch):
     assert n_keys == n_complete == 110_000 and n_spread > 0.66 * n_keys
 
 
+@pytest.mark.parametrize(
+    "job, n_stored", [(jobs.enrich_with_companies, 1), (jobs.link_partners, 1), (jobs.registry_to_map, 3)]
+)
+def test_the_segment_is_checked_while_it_is_stored(spark, sample_tables, event_log, job, n_stored):
+    with event_log() as events:
+        job(spark, sample_tables)
+    # The two other actions read the city list and the role list.
+    assert (events.n_stages_with("WriteFiles"), events.n_actions) == (n_stored, n_stored + 2)
+
+
 def test_stage_one_filters_in_the_scan(spark, sample_tables, set_conf):
     set_conf({"spark.sql.maxMetadataStringLength": "2000"})
     plan = plan_of(jobs.active_by_city(spark, sample_tables))

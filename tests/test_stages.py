@@ -102,6 +102,16 @@ def test_missing_sources_are_named(spark, empty_tables, csv_file, tmp_path, out)
         jobs.link_partners(spark, str(tmp_path), out, stage=stage)
 
 
+@pytest.mark.parametrize("job", [jobs.enrich_with_companies, jobs.registry_to_map])
+@pytest.mark.parametrize("company, message", [("123456789", "no cnpj of 14 digits"), ("1", "role list is missing")])
+def test_a_segment_that_cannot_be_enriched_is_named(spark, tmp_path, job, company, message):
+    site = {"source_file": "K202509.ESTABELE0.csv", "cnpj_basico": company, "situacao_cadastral": "02"}
+    site |= {"cnae_fiscal_principal": "6201501", "uf": "SP", "codigo_municipio": "1"}
+    city = {"source_file": "MUNICCSV", "cod_munic_rf": "1", "nome_municipio": "SAO CARLOS", "uf": "SP"}
+    with pytest.raises(ValueError, match=message):
+        job(spark, write_tables(tmp_path, estabelecimentos=[site], municipios=[city]))
+
+
 def test_a_repeated_key_fails_the_many_to_one_check(spark):
     with pytest.raises(PySparkException, match="More than one company row for 0"):
         checked_unique(spark.range(3).selectExpr("id % 2 AS key"), ["key"], "company row").count()
