@@ -46,6 +46,8 @@ class InfillRules:
     def __post_init__(self):
         if self.unit not in _BEGINNERS:
             raise ValueError(f"The unit must be {' or '.join(_BEGINNERS)}, not {self.unit!r}.")
+        if not all(0 <= percent <= 100 for percent in (self.infill_percent, self.suffix_first_percent)):
+            raise ValueError("Percentages must lie between 0 and 100.")
         nested = any(one in other for one, other in itertools.permutations(self.marks, 2))
         tails = tuple(mark[start:] for mark in self.marks for start in range(1, len(mark)))
         if nested or any(mark.startswith(tails) for mark in self.marks):

@@ -1,12 +1,14 @@
 """The operators with their production settings, applied to the tables of a folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.llm.compression_bands import QualityRules, with_quality_verdicts
 from firmatlas.llm.corpus import read_documents
 from firmatlas.llm.digest_index import DigestIndex
-from firmatlas.llm.infilling import restored_text, with_infilling
+from firmatlas.llm.infilling import InfillRules, restored_text, with_infilling
 from firmatlas.llm.line_chunks import remove_repeated_chunks
 from firmatlas.llm.packing import pack_documents
 from firmatlas.llm.passage_dedup import remove_repeated_passages
@@ -16,7 +18,7 @@ from firmatlas.llm.quality_classifier import QualityClassifier
 from firmatlas.llm.sentence_pieces import PieceModel, decode_ids, encode_texts
 from firmatlas.llm.simhash import simhash_groups
 from firmatlas.llm.suffix_dedup import remove_repeated_strings
-from firmatlas.llm.url_filter import ALLOW, BLOCK, SiteRule, with_url_verdicts
+from firmatlas.llm.url_filter import ALLOW, BLOCK, SiteRule, Vocabulary, with_url_verdicts
 from firmatlas.scratch import scratch_folder
 from firmatlas.sources.tables import Tables
 
@@ -24,6 +26,7 @@ __all__ = [
     "conversation_trie",
     "exact_duplicates",
     "infilling_digests",
+    "infilling_examples",
     "near_duplicate_groups",
     "packed_pieces",
     "preference_pairs",
@@ -125,9 +128,37 @@ def without_repeated_chunks(spark: SparkSession, tables: str) -> DataFrame:
     return remove_repeated_chunks(_texts(spark, tables))
 
 
-def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Allow or block every page by its address: by the longest fitting site rule, or else by the words in it."""
-    return with_url_verdicts(Tables(spark, tables)["pages"].select("page_id", "url"), SITE_RULES).drop("url")
+def url_verdicts(
+    spark: SparkSession, tables: str, sites: str | None = None, vocabulary_file: str | None = None
+) -> DataFrame:
+    """Allow or block every page by its address: by the longest fitting site rule, or else by the words in it.
+
+    ``sites`` names a table of the folder with your own rules, of any size: ``verdict``, ``host`` and perhaps ``path``.
+    ``vocabulary_file`` is a JSON object with your own list of ``strict`` terms and the weights of ``soft`` ones.
+    """
+    source = Tables(spark, tables)
+    rules = source[sites] if sites else SITE_RULES
+    vocabulary = Vocabulary.load(spark, vocabulary_file) if vocabulary_file else Vocabulary()
+    return with_url_verdicts(source["pages"].select("page_id", "url"), rules, vocabulary).drop("url")
+
+
+def infilling_examples(
+    spark: SparkSession,
+    tables: str,
+    seed: int = InfillRules.seed,
+    infill_percent: int = InfillRules.infill_percent,
+    suffix_first_percent: int = InfillRules.suffix_first_percent,
+    unit: str = InfillRules.unit,
+    marks: Sequence[str] = InfillRules().marks,
+) -> DataFrame:
+    """Every document as the ``text`` of a fill-in-the-middle example, ready to be tokenized or packed, and its form.
+
+    ``marks`` are your tokenizer's for prefix, suffix and middle. Take another ``seed`` for each epoch.
+    """
+    if len(marks) != 3:
+        raise ValueError("Give three marks: for the prefix, the suffix and the middle.")
+    rules = InfillRules(seed, infill_percent, suffix_first_percent, unit, *marks)
+    return with_infilling(_texts(spark, tables), rules).selectExpr("doc_id", "output AS text", "form")
 
 
 def infilling_digests(spark: SparkSession, tables: str) -> DataFrame:

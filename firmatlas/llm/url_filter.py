@@ -2,24 +2,32 @@
 
 Rules for known sites decide first. All other addresses are judged by their words: one Aho-Corasick automaton finds
 every term of a weighted vocabulary in a single pass, however many terms there are.
+
+A few rules become one expression. A block list of millions is a table, in which each address looks up its own domains.
 """
 
 import bisect
 import itertools
+import json
 import re
 import string
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from typing import NamedTuple
 from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmatlas import files
 from firmatlas.llm.batches import utf8, with_computed
+from firmatlas.operators.columns import require_columns, with_missing_as_empty
+from firmatlas.operators.joins import join_to_one_balanced, narrowed, stored_if_large
+from firmatlas.operators.ranking import keep_first
+from firmatlas.scratch import materialize, materialize_and_measure
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -54,6 +62,7 @@ SOFT_TERMS = {
 _SEPARATORS = re.compile(r"[\W_]+")
 _SCHEME = re.compile(r"\A[A-Za-z][A-Za-z0-9+.-]*://")
 _HOST_AND_PATH = "://([^/?#]*+)([^?#]*+)"
+_UNFIT_RULE = f"Every rule must name a host and say {ALLOW} or {BLOCK}."
 _HITS = pa.schema(
     {
         "n_strict_hits": pa.int64(),
@@ -94,15 +103,30 @@ class Vocabulary:
         if self.min_soft_terms < 1:
             raise ValueError("min_soft_terms must be at least 1.")
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
+        """Read a JSON object with any of the fields. It has only the terms that the file names."""
+        given = {"strict": [], "soft": {}} | json.loads(files.read_text(spark, path))
+        if unknown := sorted(given.keys() - {known.name for known in fields(cls)}):
+            raise ValueError(f"{path} has unknown fields: {', '.join(unknown)}.")
+        if not isinstance(given["strict"], list) or not isinstance(given["soft"], dict):
+            raise ValueError(f"In {path}, strict must be a list of terms, and soft must give each term its weight.")
+        return cls(**given)
+
 
 def with_url_verdicts(
-    pages: DataFrame, rules: Sequence[SiteRule] = (), vocabulary: Vocabulary = Vocabulary(), url: str = "url"
+    pages: DataFrame,
+    rules: Sequence[SiteRule] | DataFrame = (),
+    vocabulary: Vocabulary = Vocabulary(),
+    url: str = "url",
 ) -> DataFrame:
-    """Add each address's ``host``, ``path`` and ``verdict``. Rows are judged one by one, and none is shuffled.
+    """Add each address's ``host``, ``path`` and ``verdict``.
 
     The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A to Z lower-cased, and the path from there
     to a ``?`` or ``#``. The longest of the fitting rules decides and is named as ``rule``; of equally long ones, a
-    block beats an allowance. Rules become one expression, so they are meant to number hundreds, not millions.
+    block beats an allowance. With a list of rules, which suits some hundreds, no row is shuffled. Any number may be
+    given as a table of ``verdict``, ``host`` and perhaps ``path``, in which a null path is empty and rules may repeat.
+    The pages are then shuffled once, unless the addresses that fit a rule are few enough to broadcast.
 
     Without a fitting rule the vocabulary decides. Terms are sought in all of the address after its scheme, with
     percent escapes decoded, and count only if no letter touches them: "casino777" holds one, "Essex" none. A term
@@ -116,26 +140,29 @@ def with_url_verdicts(
     address = F.coalesce(F.col(url).cast("string"), F.lit(""))
     host, path = (F.regexp_extract(address, _HOST_AND_PATH, group) for group in (1, 2))
     located = pages.select(
-        F.struct("*").alias("page"),
-        address.alias("address"),
-        F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"),
-        path.alias("path"),
+        F.struct("*").alias("page"), address.alias("address"), _lower_cased(host).alias("host"), path.alias("path")
     )
-    counted = with_computed(located, utf8("address"), lambda: _TermCounter(vocabulary).count, _HITS)
+    if isinstance(rules, DataFrame):
+        ruled = _with_longest_listed(located, rules)
+    else:
+        ruled = located.withColumn("fitting", _longest_fitting(rules))
+    counted = with_computed(ruled, utf8("address"), lambda: _TermCounter(vocabulary).count, _HITS)
     soft = (F.col("n_soft_terms") >= vocabulary.min_soft_terms) & (F.col("soft_weight") >= vocabulary.min_soft_weight)
     by_terms = F.when((F.col("n_strict_hits") > 0) | soft, BLOCK).otherwise(ALLOW)
-    judged = counted.withColumn("fitting", _longest_fitting(rules)).withColumns(
-        {"rule": F.col("fitting.rule"), "verdict": F.coalesce("fitting.verdict", by_terms)}
-    )
+    judged = counted.withColumns({"rule": F.col("fitting.rule"), "verdict": F.coalesce("fitting.verdict", by_terms)})
     added = ["host", "path", "rule", "verdict", *_HITS.names]
     own = [F.col("page")[name].alias(name) for name in pages.columns if name.lower() not in added]
     return judged.select(*own, *added)
 
 
+def _lower_cased(host: Column) -> Column:
+    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def _longest_fitting(rules: Sequence[SiteRule]) -> Column:
     """The ``rule`` that wins for ``host`` and ``path``, and its ``verdict``; null if none fits."""
     if any(rule.verdict not in (ALLOW, BLOCK) or not rule.host for rule in rules):
-        raise ValueError(f"Every rule must name a host and say {ALLOW} or {BLOCK}.")
+        raise ValueError(_UNFIT_RULE)
 
     def outcome(rule: SiteRule) -> Column:
         host = rule.host.encode().lower().decode()
@@ -147,6 +174,49 @@ def _longest_fitting(rules: Sequence[SiteRule]) -> Column:
     return F.coalesce(*map(outcome, ranked), F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
+def _with_longest_listed(located: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``fitting``, as ``_longest_fitting`` gives it, from a table of rules.
+
+    A site may have a third of the pages and a third of the rules, so the two are never paired. An address learns only
+    how long the listed paths of its domains are, and looks up its own path cut to each of those lengths.
+    """
+    listed, longest_domain = _stored_rules(rules)
+    place = ["host", "path"]
+    # What stands before the first dot of this tail is either nothing or a part of a domain too long to be listed.
+    labels = f"split(right('.' || host, {longest_domain + 1}), '[.]')"
+    domains = "transform(labels, (label, at) -> array_join(slice(labels, at + 2, size(labels)), '.'))"
+    own = located.selectExpr(*place, f"{labels} AS labels").selectExpr(*place, f"explode({domains}) AS domain")
+    asked = stored_if_large(narrowed(own.where("domain != ''"), listed, ["domain"]).distinct())
+
+    lengths = listed.groupBy("domain").agg(F.collect_set(F.length("opening")).alias("lengths"))
+    cut = "transform(filter(lengths, n -> n <= length(path)), n -> left(path, n))"
+    openings = join_to_one_balanced(asked, lengths, ["domain"], place).selectExpr(
+        *place, "domain", f"explode({cut}) AS opening"
+    )
+    fits = join_to_one_balanced(stored_if_large(openings), listed, ["domain", "opening"], place, "inner")
+    best = keep_first(fits, place, [F.expr("-length(domain || opening)"), F.col("verdict") != BLOCK, "domain"])
+    winners = materialize(best.selectExpr(*place, "struct(domain || opening AS rule, verdict) AS fitting"))
+    # Pages of one address are dealt out by their other columns, which as text can be hashed whatever their types.
+    dealt = located.withColumn("lot", F.xxhash64(F.col("page").cast("string")))
+    return join_to_one_balanced(dealt, winners, place, ["lot"])
+
+
+def _stored_rules(rules: DataFrame) -> tuple[DataFrame, int]:
+    """One ``verdict`` per ``domain`` and ``opening`` of a path, and the length of the longest domain."""
+    require_columns(rules, ["verdict", "host"])
+    verdict, host, path = (F.expr(f"ifnull(string({name}), '')") for name in SiteRule._fields)
+    plain = with_missing_as_empty(rules, ["path"]).select(verdict, _lower_cased(host), path)
+    merged = plain.toDF("said", "domain", "opening").groupBy("domain", "opening").agg(
+        F.when(F.bool_or(F.col("said") == BLOCK), BLOCK).otherwise(ALLOW).alias("verdict"),
+        F.bool_and(F.col("said").isin(ALLOW, BLOCK)).alias("clear"),
+    )
+    facts = F.expr("struct(count_if(domain = '' OR NOT clear), ifnull(max(length(domain)), 0))")
+    listed, (n_unfit, longest_domain) = materialize_and_measure(merged, facts)
+    if n_unfit:
+        raise ValueError(_UNFIT_RULE)
+    return listed.drop("clear"), longest_domain
+
+
 class _TermCounter:
     def __init__(self, vocabulary: Vocabulary):
         self.strict = set(map(_plain, vocabulary.strict))

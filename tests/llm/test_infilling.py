@@ -8,10 +8,10 @@ import pyarrow as pa
 import pytest
 
 from firmatlas.llm.infilling import InfillRules, restored_text, with_infilling
-from firmatlas.llm.jobs import infilling_digests
+from firmatlas.llm.jobs import infilling_digests, infilling_examples
 from firmatlas.llm.wavelet_matrix import WaveletMatrix
 from firmatlas.statements import statement
-from tests.llm.support import assert_own_columns_kept, documents, with_clashing_columns
+from tests.llm.support import assert_own_columns_kept, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
 COLUMNS = "doc_id", "n_units", "form", "prefix_chars", "middle_chars", "output"
@@ -63,12 +63,26 @@ def test_odd_ids_clashing_columns_and_empty_input(spark):
     assert with_infilling(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("wrong", [{"unit": "page"}, {"prefix_mark": "<S>"}, {"prefix_mark": ""}, {"middle_mark": "##"}])
+@pytest.mark.parametrize(
+    "wrong",
+    [{"unit": "page"}, {"prefix_mark": "<S>"}, {"prefix_mark": ""}, {"middle_mark": "##"}, {"infill_percent": 101}],
+)
 def test_impossible_rules_are_refused(wrong):
     with pytest.raises(ValueError):
         InfillRules(**wrong)
 
 
+def test_the_job_gives_examples_with_a_tokenizers_own_marks(spark, out):
+    texts = {number: prose(number, 20) for number in range(40)}
+    documents(spark, texts).write.parquet(f"{out}/documents.parquet")
+    rules = InfillRules(2, 50, 50, "token", "<|fim_prefix|>", "<|fim_suffix|>", "<|fim_middle|>")
+    examples = infilling_examples(spark, out, seed=2, infill_percent=50, suffix_first_percent=50, marks=rules.marks)
+    expected = [by_brute_force(doc_id, text, rules) for doc_id, text in texts.items()]
+    assert rows_of(examples) == [(doc_id, output, form) for doc_id, _, form, *_, output in expected]
+    with pytest.raises(ValueError, match="three marks"):
+        infilling_examples(spark, out, marks=["<A>"])
+
+
 def test_the_sample_documents_match_the_sql(spark, sample_tables):
     database = duckdb.connect()
     database.read_parquet(f"{sample_tables}/documents.parquet").create_view("documents")

@@ -1,10 +1,12 @@
 """All addresses here are made up for the tests."""
 
+import json
 import random
 import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from firmatlas.llm.jobs import SITE_RULES, url_verdicts
 from firmatlas.llm.url_filter import ALLOW, BLOCK, SOFT_TERMS, STRICT_TERMS, SiteRule, Vocabulary, with_url_verdicts
@@ -16,6 +18,16 @@ def pages(spark, urls):
     return spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").coalesce(2)
 
 
+def rule_table(spark, rules):
+    return spark.createDataFrame(list(map(tuple, rules)), "verdict string, host string, path string").coalesce(1)
+
+
+@pytest.fixture(params=["list", "table"])
+def given_as(request, spark):
+    """Both ways of handing over rules."""
+    return list if request.param == "list" else lambda rules: rule_table(spark, rules)
+
+
 def judged(spark, urls, *columns, **options) -> list[tuple]:
     return [row[1:] for row in rows_of(with_url_verdicts(pages(spark, urls), **options), "page_id", *columns)]
 
@@ -37,7 +49,7 @@ def by_brute_force(url: str) -> tuple:
     return host, path, None, BLOCK if bad else ALLOW
 
 
-def test_the_longest_fitting_rule_decides(spark):
+def test_the_longest_fitting_rule_decides(spark, given_as):
     expected = {
         "https://A.Example.NET/en/porn?x=/de/#y": ("a.example.net", "/en/porn", "example.net/en/", ALLOW),
         "https://example.net/EN/": ("example.net", "/EN/", "net/", BLOCK),
@@ -47,12 +59,16 @@ def test_the_longest_fitting_rule_decides(spark):
         "http://planet/": ("planet", "/", None, ALLOW),
         "http://example.net:80/": ("example.net:80", "/", None, ALLOW),
         "a#b://É.org/fr/\n://c": ("É.org", "/fr/\n://c", "org/fr/", ALLOW),
+        f"x://{'a.' * 100_000}net/": (f"{'a.' * 100_000}net", "/", "net/", BLOCK),
+        "x://.net/": (".net", "/", "net/", BLOCK),
+        "x://net./": ("net.", "/", None, ALLOW),
         "example.net/": ("", "", None, ALLOW),
         "example.com/porn": ("", "", None, BLOCK),
         "": ("", "", None, ALLOW),
         None: ("", "", None, ALLOW),
     }
-    assert judged(spark, expected, "host", "path", "rule", "verdict", rules=SITE_RULES) == list(expected.values())
+    verdicts = judged(spark, expected, "host", "path", "rule", "verdict", rules=given_as(SITE_RULES))
+    assert verdicts == list(expected.values())
 
 
 def test_one_strict_term_or_several_distinct_soft_ones_block(spark):
@@ -71,33 +87,65 @@ def test_one_strict_term_or_several_distinct_soft_ones_block(spark):
     assert judged(spark, expected, *columns) == list(expected.values())
 
 
-def test_own_vocabularies_and_tied_rules(spark):
+def test_own_vocabularies_and_tied_rules(spark, given_as):
     nested = Vocabulary(strict=[], soft={"Free": 1, "free-money": 1, "money": 1})
     assert judged(spark, ["free+money", "money/free"], "verdict", vocabulary=nested) == [(ALLOW,), (BLOCK,)]
-    tied = [SiteRule(ALLOW, "A.org", "/"), SiteRule(BLOCK, "org", "/a/")]
+    tied = given_as([SiteRule(ALLOW, "A.org", "/"), SiteRule(ALLOW, "org", "/a/"), SiteRule(BLOCK, "org", "/a/")])
     verdicts = judged(spark, ["x://a.org/a/", "x://a.org/porn"], "rule", rules=tied, vocabulary=Vocabulary([], {}))
     assert verdicts == [("org/a/",), ("a.org/",)]
     with pytest.raises(ValueError, match="letter or a digit"):
         Vocabulary(strict=["--"])
     with pytest.raises(ValueError, match="name a host"):
-        with_url_verdicts(pages(spark, []), [SiteRule("maybe", "org")])
+        with_url_verdicts(pages(spark, []), given_as([SiteRule("maybe", "org")]))
 
 
-def test_random_addresses_equal_brute_force(spark):
+def test_random_addresses_equal_brute_force(spark, given_as):
     chance = random.Random(1)
     parts = [*SOFT_TERMS, "porn", "link", "farm", "example", ".net", ".org", "/fr/", "/en/", "A", *"//..--7?#"]
     urls = ["http://" + "".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(3000)]
-    verdicts = judged(spark, urls, "host", "path", "rule", "verdict", rules=SITE_RULES)
+    verdicts = judged(spark, urls, "host", "path", "rule", "verdict", rules=given_as(SITE_RULES))
     assert verdicts == list(map(by_brute_force, urls))
     assert sum(row[2:] == (None, BLOCK) for row in verdicts) > 300
 
 
-def test_repeated_rows_clashing_columns_and_an_empty_table(spark):
+def test_repeated_rows_clashing_columns_and_an_empty_table(spark, given_as):
     rows = with_clashing_columns(pages(spark, ["x://a/"]).selectExpr("*", "1 AS Host", "2 AS page", "3 AS fitting"))
-    result = with_url_verdicts(rows.union(rows))
+    result = with_url_verdicts(rows.union(rows), given_as([]))
     assert rows_of(result, "host", "page", "fitting") == [("a", 2, 3)] * 2
     assert_own_columns_kept(result, [])
-    assert judged(spark, [], "verdict") == []
+    assert judged(spark, [], "verdict", rules=given_as(SITE_RULES)) == []
+
+
+def test_a_site_with_a_third_of_pages_and_rules_crowds_no_task(spark, many_tasks, set_conf, event_log):
+    set_conf({"spark.sql.shuffle.partitions": "24"})
+    hot, numbers = 4000, spark.range(0, 12_000, 1, 4)
+    # A third of the pages are a hosting site's, a third have one and the same address, and the rest a site each.
+    hosted, own = "'x://www.hosting.example/' || id || '/a'", "'x://www.site' || id || '.example/'"
+    url = f"CASE id % 3 WHEN 0 THEN {hosted} WHEN 1 THEN 'x://site2.example/' ELSE {own} END AS url"
+    rules = numbers.where("id % 2 = 0").select(
+        F.lit(BLOCK).alias("verdict"),
+        F.expr("if(id % 3 = 0, 'hosting.example', 'site' || id || '.example') AS host"),
+        F.expr("if(id % 3 = 0, '/' || id || '/', NULL) AS path"),
+    )
+    with event_log() as events:
+        verdicts = rows_of(with_url_verdicts(numbers.selectExpr("id", url, "map(1, 2) AS m"), rules), "id", "verdict")
+    assert verdicts == [(n, BLOCK if n % 2 == 0 or n % 3 == 1 else ALLOW) for n in range(3 * hot)]
+    largest, n_shuffled = events.largest_shuffle_read, events.rows_shuffled
+    assert largest < hot / 2 and n_shuffled < 30 * hot
+
+
+def test_the_job_takes_a_block_list_and_a_vocabulary_file(spark, out, tmp_path):
+    urls = ["x://a.bad.example/", "x://example.net/porn", "x://a.example/lotto", "x://a.example/win-now"]
+    pages(spark, urls).write.parquet(f"{out}/pages.parquet")
+    rule_table(spark, [SiteRule(BLOCK, "bad.example")]).drop("path").write.parquet(f"{out}/blocked.parquet")
+    terms = tmp_path / "terms.json"
+    terms.write_text(json.dumps({"strict": ["lotto"], "soft": {"win": 1, "now": 0.5}, "min_soft_weight": 1.5}))
+    verdicts = rows_of(url_verdicts(spark, out, "blocked", str(terms)), "page_id", "rule", "verdict")
+    assert verdicts == [(0, "bad.example", BLOCK), (1, None, ALLOW), (2, None, BLOCK), (3, None, BLOCK)]
+    for wrong in ({"hard": []}, {"strict": "lotto"}):
+        terms.write_text(json.dumps(wrong))
+        with pytest.raises(ValueError, match="terms.json"):
+            Vocabulary.load(spark, str(terms))
 
 
 def test_the_sample_pages_equal_brute_force(spark, sample_tables):
