@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firmatlas.functions.addresses import STREET_TYPES
 from firmatlas.functions.geo import coordinate, on_the_map
 from firmatlas.functions.text import digits, first_filled, fold_text, folded, label_of, or_null
-from firmatlas.operators.joins import join_to_one
+from firmatlas.operators.joins import join_to_one_balanced, stored_if_large
 from firmatlas.operators.ranking import keep_first
 
 # Usual abbreviations of street types and of the titles in street names.
@@ -63,7 +63,7 @@ def match_spellings(addresses: DataFrame, entries: DataFrame) -> DataFrame:
     )
     asked = _keyed(_with_parts(addresses, folded(F.concat(or_null("city"), "uf"))))
     trusted = (
-        join_to_one(asked, places, ["key"], "inner")
+        join_to_one_balanced(stored_if_large(asked), places, ["key"], ["query"], "inner")
         .where("array_contains(ceps, cep) IS NOT FALSE")
         .where(f"(levenshtein(street, entry.street) <= length(street) / {LETTERS_PER_SLIP}) IS NOT FALSE")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firmatlas.functions.geo import cells_within
 from firmatlas.operators.columns import union_all
 from firmatlas.operators.graphs import connected_components
-from firmatlas.operators.joins import join_to_one
+from firmatlas.operators.joins import join_to_one_balanced, stored_if_large
 from firmatlas.operators.ranking import first_per_key
 from firmatlas.scratch import materialize, materialize_and_test
 
@@ -61,14 +61,14 @@ def dense_areas(points: DataFrame, cells_per_degree: int, min_points: int) -> Da
     neighbours = cells.select("node", F.explode(F.array(*[F.col("node") + step for step in steps])).alias("other"))
     touching = neighbours.join(cells.selectExpr("node AS other"), "other", "left_semi")
     labelled = cells.join(connected_components(touching), "node", "left")
-    labelled = labelled.withColumn("component", F.ifnull("component", "node"))
+    labelled = stored_if_large(labelled.withColumn("component", F.ifnull("component", "node")))
     areas = labelled.groupBy("component").agg(
         F.min("cell_x").alias("area_x"),
         F.min_by("cell_y", "node").alias("area_y"),
         F.count("*").alias("area_cells"),
         F.sum("n_points").alias("area_points"),
     )
-    return join_to_one(labelled, areas, ["component"], "inner").drop("component", "node")
+    return join_to_one_balanced(labelled, areas, ["component"], ["node"]).drop("component", "node")
 
 
 def leader_clusters(points: DataFrame, name: str, radius: float, nominees_per_cell: int = 32) -> DataFrame:
@@ -82,7 +82,7 @@ def leader_clusters(points: DataFrame, name: str, radius: float, nominees_per_ce
     attached = []
     while any_waiting:
         leaders = _elect_leaders(waiting, name, radius, nominees_per_cell)
-        result, any_waiting = materialize_and_test(_attach(waiting, leaders, radius), F.isnull("leader"))
+        result, any_waiting = materialize_and_test(_attach(waiting, name, leaders, radius), F.isnull("leader"))
         attached.append(result.where(F.isnotnull("leader")))
         waiting = result.where(F.isnull("leader")).drop("leader")
     return union_all(attached)
@@ -123,7 +123,7 @@ def _winners(cell: np.ndarray, place: np.ndarray, radius: float) -> np.ndarray:
     return won
 
 
-def _attach(points: DataFrame, leaders: DataFrame, radius: float) -> DataFrame:
+def _attach(points: DataFrame, name: str, leaders: DataFrame, radius: float) -> DataFrame:
     """Add the nearest ``leader`` within the radius. Leaders keep apart, so few are near any one square."""
     side, squares = 2 * radius, ["square_x", "square_y"]
     for axis in "xy":
@@ -137,4 +137,4 @@ def _attach(points: DataFrame, leaders: DataFrame, radius: float) -> DataFrame:
 
     placed = points.withColumns({f"square_{axis}": F.floor(F.col(axis) / side) for axis in "xy"})
     nearest = F.array_min(F.transform("nearby", measured))["leader"]
-    return join_to_one(placed, nearby, squares).select(*points.columns, nearest.alias("leader"))
+    return join_to_one_balanced(placed, nearby, squares, [name]).select(*points.columns, nearest.alias("leader"))

@@ -9,6 +9,7 @@ from firmatlas.operators.sketches import BloomFilter, HotKeys
 from firmatlas.scratch import materialize, materialize_and_measure
 
 PAIRS_PER_CELL = 50_000
+ROWS_PER_CELL = 500
 CELLS_PER_TASK = 100
 SALTS_PER_TASK = 8
 
@@ -136,15 +137,14 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     Spark measures skew by input bytes and would leave such a key to one task. Here the key's pairs are cut into
     a grid: each side's rows are dealt out in portions, and copied once per portion of the other side. Finding
     such keys takes an extra pass over both sides. Their grids are a stored table, however many there are, and the
-    number of tasks follows the number of pairs.
+    number of tasks follows the number of pairs. A key with many rows on one side is cut even if it has few pairs.
     """
-    all_cells = F.expr("sum(_left_portions * _right_portions)")
-    crowded, n_cells = materialize_and_measure(_grids(left, right, keys), all_cells)
-    n_tasks = max(_n_tasks(left.sparkSession), (n_cells or 0) // CELLS_PER_TASK)
+    crowded, n_pairs = materialize_and_measure(_grids(left, right, keys), F.sum("n_pairs"))
+    n_tasks = max(_n_tasks(left.sparkSession), int(n_pairs or 0) // (PAIRS_PER_CELL * CELLS_PER_TASK))
 
     def on_grid(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            join_to_one_salted(rows, crowded, keys, rows.columns)
+            join_to_one_salted(rows, crowded.drop("n_pairs"), keys, rows.columns)
             .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.expr(f"ifnull({own}_portions, 1)")))
             .withColumn(other, F.expr(f"explode(sequence(0, ifnull({other}_portions, 1) - 1))"))
             .drop("_left_portions", "_right_portions")
@@ -190,15 +190,18 @@ def _fits_broadcast(rows: DataFrame) -> bool:
 
 
 def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with many pairs, and into how many portions each side of them is cut."""
+    """The keys with many pairs or rows, their ``n_pairs``, and into how many portions each side of them is cut."""
     sides = left.selectExpr(*keys, "true AS is_left").unionByName(right.selectExpr(*keys, "false AS is_left"))
     sizes = sides.groupBy(*keys).agg(
         F.expr("greatest(count_if(is_left), 1D) AS n_left"), F.expr("greatest(count_if(NOT is_left), 1D) AS n_right")
     )
-    crowded = sizes.withColumn("n_cells", F.expr(f"n_left * n_right / {PAIRS_PER_CELL}")).where("n_cells > 1")
+    for_rows = f"least((n_left + n_right) / {ROWS_PER_CELL}, {SALTS_PER_TASK * _n_tasks(left.sparkSession)})"
+    n_cells = f"greatest(n_left * n_right / {PAIRS_PER_CELL}, {for_rows})"
+    crowded = sizes.withColumn("n_cells", F.expr(n_cells)).where("n_cells > 1")
     # Square cells need the fewest copies.
     return crowded.selectExpr(
         *keys,
+        "n_left * n_right AS n_pairs",
         "ceil(least(n_cells, sqrt(n_cells * n_left / n_right))) AS _left_portions",
         "ceil(least(n_cells, sqrt(n_cells * n_right / n_left))) AS _right_portions",
     )

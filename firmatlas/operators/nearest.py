@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.geo import cells_within, chord_of, earth_position, surface_distance
 from firmatlas.operators.columns import union_all
-from firmatlas.operators.joins import join_to_one
+from firmatlas.operators.joins import join_to_one_balanced, keep_matching, stored_if_large
 from firmatlas.operators.ranking import first_per_key, keep_first
 from firmatlas.scratch import materialize, materialize_and_test
 
@@ -35,10 +35,10 @@ def nearest_of_another_group(
     only_group = F.expr("if(members[0].group = members[1].group, members[0].group, NULL)")
     spots = materialize(placed.groupBy(_AXES).agg(members).withColumn("group", only_group))
 
-    nearest = _nearest_spots(spots.drop("members"), chord_of(within_m), sample_size)
+    nearest = stored_if_large(_nearest_spots(spots.drop("members"), chord_of(within_m), sample_size))
     shared = spots.where(F.isnull("group")).selectExpr(*_AXES, "0D AS distance", "members")
-    apart = join_to_one(nearest, spots.drop("group").toDF(*_OTHER, "members"), _OTHER, "inner").drop(*_OTHER)
-    return join_to_one(placed, shared.unionByName(apart), _AXES).select(
+    apart = join_to_one_balanced(nearest, spots.drop("group").toDF(*_OTHER, "members"), _OTHER, _AXES).drop(*_OTHER)
+    return join_to_one_balanced(placed, shared.unionByName(apart), _AXES, ["name"]).select(
         F.col("name").alias(name),
         F.expr("if(members[0].group = group, members[1], members[0]).name AS neighbour"),
         surface_distance(F.col("distance")).alias("distance_m"),
@@ -65,8 +65,7 @@ def _nearest_spots(spots: DataFrame, reach: float, sample_size: int) -> DataFram
         searches, any_open = materialize_and_test(_promising_parts(step, parts))
         if not any_open:
             break
-        searched = searches.select("cube").distinct()
-        targets = join_to_one(spots.withColumn("cube", _cube(side)), searched, ["cube"], "left_semi")
+        targets = keep_matching(spots.withColumn("cube", _cube(side)), searches, ["cube"], _AXES)
     found = union_all(steps).where(F.col("distance") <= reach)
     return keep_first(found, _AXES, ["distance", *_OTHER]).select(*_AXES, "distance", *_OTHER)
 
@@ -103,7 +102,7 @@ def _best_in_samples(searches: DataFrame, parts: DataFrame) -> DataFrame:
     )
     distance = F.when(F.expr("NOT other_group <=> group"), _length([f"other_{axis} - {axis}" for axis in _AXES]))
     return (
-        join_to_one(searches, offers, ["cube"])
+        join_to_one_balanced(searches, offers, ["cube"], _AXES, "inner")
         .select(*searches.columns, "crowded", F.posexplode_outer("sampled").alias("place", "other"))
         .select("*", "other.*")
         .withColumn("distance", distance)
@@ -122,7 +121,7 @@ def _promising_parts(step: DataFrame, parts: DataFrame) -> DataFrame:
     )
     gap = _length([f"greatest(low.{axis} - {axis}, {axis} - high.{axis}, 0)" for axis in _AXES])
     return (
-        join_to_one(step.withColumn("bound", bound), crowded, ["cube"])
+        join_to_one_balanced(step.withColumn("bound", bound), crowded, ["cube"], _AXES, "inner")
         .select(*_AXES, "group", "bound", F.inline_outer("parts"))
         .where(F.expr("NOT only_group <=> group") & (gap < F.col("bound") - NEGLIGIBLE_M))
         .selectExpr(*_AXES, "group", "part AS cube", "bound")

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from firmatlas import layouts
 from firmatlas.functions.text import trimmed
 from firmatlas.operators.columns import union_all
-from firmatlas.operators.joins import join_to_one
+from firmatlas.operators.joins import join_to_one_balanced
 from firmatlas.operators.snapshots import with_cnpj, with_company
-from firmatlas.scratch import materialize
 from firmatlas.sources.tables import Tables
 
 # Per table, its referring columns and the list that each points to.
@@ -30,7 +29,8 @@ REFERENCES = {
 def duplicate_key_audit(spark: SparkSession, tables: str) -> DataFrame:
     """The keys that repeat within one dump and would break many-to-one joins; one variant means plain copies.
 
-    Contents are compared by 128 bits of hash, so that the wide rows are never shuffled.
+    Contents are compared by 128 bits of hash, so that the wide rows are never shuffled. Only the hashes of repeated
+    keys are.
     """
     source = Tables(spark, tables)
     key = ["table_name", "month", "key_value"]
@@ -51,8 +51,8 @@ def duplicate_key_audit(spark: SparkSession, tables: str) -> DataFrame:
     rows = fingerprints("estabelecimentos", establishments, "cnpj", layouts.ESTABLISHMENT_FIELDS).unionByName(
         fingerprints("empresas", companies, "company", layouts.COMPANY_FIELDS)
     )
-    repeated = materialize(rows.groupBy(key).agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
-    return join_to_one(rows, repeated, key, "inner").groupBy(*key, "n_rows").agg(
+    repeated = rows.groupBy(key).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+    return join_to_one_balanced(rows, repeated, key, ["row_id"], "inner").groupBy(*key, "n_rows").agg(
         F.count_distinct("source_file").alias("n_files"),
         F.count_distinct("high", "low").alias("n_variants"),
         F.min("row_id").alias("kept_row_id"),

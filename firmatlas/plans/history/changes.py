@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firmatlas.functions.registry import full_cnpj
 from firmatlas.functions.text import digits, folded
 from firmatlas.layouts import ESTABLISHMENT_FIELDS, NUMBER_FIELDS
-from firmatlas.operators.joins import join_to_one
+from firmatlas.operators.joins import join_to_one_balanced, stored_if_large
 from firmatlas.operators.partners import NAME
 from firmatlas.operators.ranking import keep_first
 from firmatlas.operators.snapshots import dump_months, rows_of_months, with_cnpj, with_company
@@ -77,7 +77,7 @@ def partner_changes(spark: SparkSession, tables: str) -> DataFrame:
     )
     covered = rows.groupBy("company").agg(F.collect_set("month").alias("covered"))
     return (
-        join_to_one(moves, covered, ["company"], "inner")
+        join_to_one_balanced(stored_if_large(moves), covered, ["company"], ["name", "doc"])
         .where("array_contains(covered, earlier) AND array_contains(covered, month)")
         .selectExpr("company", "month", "name", "doc", "if(array_contains(present, month), 'joined', 'left') AS change")
     )

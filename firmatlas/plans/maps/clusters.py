@@ -8,7 +8,7 @@ from firmatlas.operators.boxes import with_containing_boxes
 from firmatlas.operators.clustering import dense_areas, grid_clusters, leader_clusters
 from firmatlas.operators.geocache import cached_points
 from firmatlas.operators.geocoding import city_bounds
-from firmatlas.operators.joins import join_to_one
+from firmatlas.operators.joins import join_to_one_balanced
 from firmatlas.sinks.tables import write_table
 from firmatlas.sources.tables import Tables
 from firmatlas.sources.user_tables import read_geocache
@@ -29,7 +29,8 @@ def map_marker_clusters(
     points = _points(spark, tables, cache).withColumns(mercator_pixels(F.col("latitude"), F.col("longitude"), zoom))
     members = leader_clusters(points, "query", radius_pixels)
     sizes = members.groupBy("leader").agg(F.count("*").alias("cluster_size"))
-    return join_to_one(members, sizes, ["leader"], "inner").select("query", "latitude", "longitude", *sizes.columns)
+    sized = join_to_one_balanced(members, sizes, ["leader"], ["query"])
+    return sized.select("query", "latitude", "longitude", *sizes.columns)
 
 
 def map_dense_areas(

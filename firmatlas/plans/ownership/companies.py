@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firmatlas.functions.registry import is_active, is_head_office
 from firmatlas.functions.text import trimmed
 from firmatlas.operators.graphs import connected_components, shortest_paths
-from firmatlas.operators.joins import join_to_one, with_group_totals
+from firmatlas.operators.joins import join_to_one_balanced, with_group_totals
 from firmatlas.operators.snapshots import current_establishments, current_partners
 from firmatlas.operators.stakes import with_holder
 from firmatlas.scratch import materialize
@@ -59,5 +59,5 @@ def ownership_chains(spark: SparkSession, tables: str) -> DataFrame:
     chains = shortest_paths(holders.select("company", "owner")).toDF("company", "owner", "depth")
     owned = chains.where("depth = 1").selectExpr("company AS owner", "false AS is_top").distinct()
     backwards = chains.selectExpr("owner AS company", "company AS owner", "true AS is_circular")
-    flagged = join_to_one(chains.join(backwards, ["company", "owner"], "left"), owned, ["owner"])
+    flagged = join_to_one_balanced(chains, owned, ["owner"], ["company"]).join(backwards, ["company", "owner"], "left")
     return flagged.fillna({"is_top": True, "is_circular": False}).select(*chains.columns, "is_top", "is_circular")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firmatlas.functions.registry import as_amount, as_date
 from firmatlas.operators.grouping import total_amount
 from firmatlas.operators.identities import resolve_identities
-from firmatlas.operators.joins import join_to_one
+from firmatlas.operators.joins import join_to_one_balanced, stored_if_large
 from firmatlas.operators.partners import NAMES_SHOWN, partner_name_lists
 from firmatlas.operators.snapshots import active_establishments, current_companies, current_partners
 from firmatlas.operators.stakes import with_holder
@@ -29,7 +29,9 @@ def partner_portfolios(spark: SparkSession, tables: str) -> DataFrame:
     )
     active = active_establishments(source["estabelecimentos"]).groupBy("company").agg(F.count("*").alias("n_sites"))
     capital = current_companies(source["empresas"]).select("company", as_amount("capital_social").alias("capital"))
-    portfolios = join_to_one(stakes, capital.join(active, "company", "full"), ["company"]).groupBy("name", "doc").agg(
+    facts = capital.join(active, "company", "full")
+    described = join_to_one_balanced(stored_if_large(stakes), facts, ["company"], ["name", "doc"])
+    portfolios = described.groupBy("name", "doc").agg(
         F.count("*").alias("n_companies"),
         F.count("n_sites").alias("n_active"),
         total_amount("capital").alias("capital"),
