@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from firmatlas.functions.registry import PARTNER_KIND_CODES, company_number
 from firmatlas.functions.text import digits, folded, has_form, trimmed
 from firmatlas.operators.graphs import connected_components
-from firmatlas.operators.joins import join_to_one, join_to_one_salted, with_group_totals
+from firmatlas.operators.joins import join_to_one, join_to_one_balanced, join_to_one_salted, with_group_totals
 from firmatlas.operators.partners import NAME
 from firmatlas.operators.snapshots import with_month
 from firmatlas.scratch import materialize
@@ -91,7 +91,8 @@ def _merged_spellings(variants: DataFrame) -> DataFrame:
         "explode(array(xxhash64(scope, left(core, 4)), xxhash64(right(core, 4), scope))) AS end",
     )
     shared = ends.groupBy("end").agg(F.expr("min(xxhash64(spelling)) != max(xxhash64(spelling)) AS varies"))
-    rivals = materialize(join_to_one(ends, shared.where("varies"), ["end"], "left_semi").drop("end").distinct())
+    alike = join_to_one_balanced(ends, shared.where("varies"), ["end"], ["spelling"], "left_semi")
+    rivals = materialize(alike.drop("end").distinct())
 
     by_slip = connected_components(_slips(rivals)).toDF("spelling", "person")
     initials = F.regexp_replace("core", r"(?<= )(\S)\S*(?= )", "$1")

@@ -61,6 +61,12 @@ def test_a_cooperative_in_many_portfolios(evenly, tmp_path):
     assert_as_stated(evenly, jobs.partner_portfolios, tables, HOT)
 
 
+def test_a_placeholder_document_that_many_namesakes_carry(evenly, tmp_path):
+    partners = [firm(n) | person(999999) | {"nome_socio_razao_social": f"ANA {n}"} for n in range(HOT)]
+    identities = evenly(jobs.partner_identity_resolution, write_tables(tmp_path, socios=partners))
+    assert len(set(rows_of(identities, "person_id"))) == identities.num_rows == HOT
+
+
 def test_a_holding_that_owns_many_companies(evenly, tmp_path):
     links = [(1, 2), *((n, 1) for n in range(3, HOT + 3))]
     stakes = [firm(owned) | {"identificador_socio": "1", "cnpj_cpf_socio": f"{by:08d}000100"} for owned, by in links]
