@@ -4,15 +4,15 @@ import functools
 import operator
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmatlas.functions.dump_names import file_month
-from firmatlas.functions.registry import company_number, full_cnpj, is_active
+from firmatlas.functions.registry import company_number, full_cnpj
 from firmatlas.functions.text import or_empty
 from firmatlas.layouts import COMPANY_HASH
 from firmatlas.operators.columns import present
-from firmatlas.operators.joins import with_group_totals
+from firmatlas.operators.joins import narrowed, with_group_totals
 from firmatlas.operators.ranking import keep_first
 
 
@@ -65,9 +65,15 @@ def current_establishments(establishments: DataFrame) -> DataFrame:
     return current.withColumn("company", company_number()).fillna("")
 
 
-def active_establishments(establishments: DataFrame) -> DataFrame:
-    """The establishments whose current row is active."""
-    return current_establishments(establishments).where(is_active())
+def few_current_establishments(establishments: DataFrame, where: Column) -> DataFrame:
+    """The ``current_establishments`` that meet a condition which few do.
+
+    The condition cannot simply come first, as a later dump may overrule the row that meets it. A pass over its columns
+    finds the establishments that ever met it instead, and hardly any others are shuffled.
+    """
+    rows = with_cnpj(establishments)
+    ever = rows.withColumn("company", company_number()).fillna("").where(where)
+    return current_establishments(narrowed(rows, ever, ["cnpj"])).where(where)
 
 
 def current_companies(companies: DataFrame) -> DataFrame:
@@ -78,11 +84,15 @@ def current_companies(companies: DataFrame) -> DataFrame:
 def current_partners(partners: DataFrame) -> DataFrame:
     """All of a ``company``'s partner rows in the latest dump that has any, without nulls.
 
-    A window would put all of a cooperative's members into one task; a salted join of the month does not.
+    A window would put all of a cooperative's members into one task; a salted join of the month does not. Buckets
+    of company hold no such cooperative, and there the window needs no shuffle.
     """
     rows = with_company(partners).withColumn("_edition", month_number())
-    dated = with_group_totals(rows, ["company"], ["row_id"], F.max("_edition").alias("_latest"))
-    return dated.where("_edition = _latest").drop("_edition", "_latest").fillna("")
+    if COMPANY_HASH in rows.columns:
+        dated = rows.withColumn("_latest", F.max("_edition").over(Window.partitionBy(COMPANY_HASH, "company")))
+    else:
+        dated = with_group_totals(rows, ["company"], ["row_id"], F.max("_edition").alias("_latest"))
+    return dated.where("_edition = _latest").select(rows.columns).drop("_edition").fillna("")
 
 
 def _current(rows: DataFrame, key: str) -> DataFrame:

@@ -17,10 +17,9 @@ from firmatlas.functions.activities import PRIMARY, TECHNOLOGY, Codes, parse_cod
 from firmatlas.functions.registry import as_amount, as_date, is_active, is_closed, size_class
 from firmatlas.functions.text import digits, folded, trimmed
 from firmatlas.operators.evidence import fit_weights, score_rows
-from firmatlas.operators.snapshots import current_establishments
 from firmatlas.scratch import materialize
 from firmatlas.sinks.tables import replacing, write_table
-from firmatlas.sources.company_store import sites_with_companies
+from firmatlas.sources.company_store import current_sites, sites_with_companies
 from firmatlas.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -33,7 +32,7 @@ def learn_segment_from_name(
 
     A high score with label 0 marks a business that the code list may miss.
     """
-    named = current_establishments(Tables(spark, tables)["estabelecimentos"]).where(trimmed("nome_fantasia") != "")
+    named = current_sites(Tables(spark, tables)).where(trimmed("nome_fantasia") != "")
     words = F.array_distinct(F.regexp_extract_all(folded("nome_fantasia"), F.lit("[A-Z0-9]+"), 0))
     examples = named.withColumns({"label": F.col(PRIMARY).isin(parse_codes(codes)), "tokens": words})
     return _learn_and_score(examples, out and f"{out}/learn_segment_from_name", model, smoothing=5)

@@ -16,6 +16,7 @@ from firmatlas.operators.similarity import similar_names
 from firmatlas.operators.snapshots import current_establishments, dump_months, with_cnpj
 from firmatlas.plans.lists.inputs import user_list
 from firmatlas.scratch import materialize
+from firmatlas.sources.company_store import current_sites
 from firmatlas.sources.tables import Tables
 
 
@@ -81,7 +82,7 @@ def match_list_by_name(
         return materialize(rows.select(key, *texts)).where("city != ''")
 
     unnumbered = named(user_list(source, listed).where(F.length(digits("cnpj")) != 14), "row_id", "nome")
-    sites = named(current_establishments(source["estabelecimentos"]), "cnpj", "nome_fantasia")
+    sites = named(current_sites(source), "cnpj", "nome_fantasia")
     pairs = materialize(similar_names(unnumbered, sites, place, threshold))
     asked = join_many_to_many(unnumbered.withColumnRenamed("name", "left_name"), pairs, [*place, "left_name"])
     matches = join_many_to_many(sites.withColumnRenamed("name", "right_name"), asked, [*place, "right_name"])

@@ -8,8 +8,8 @@ from firmatlas.functions.text import trimmed
 from firmatlas.layouts import ACTIVITIES
 from firmatlas.operators.lookups import code_list, decode
 from firmatlas.operators.ranking import first_per_key
-from firmatlas.operators.snapshots import active_establishments
 from firmatlas.scratch import materialize
+from firmatlas.sources.company_store import active_sites
 from firmatlas.sources.tables import Tables
 
 CODES_PER_BLOCK = 128
@@ -20,7 +20,7 @@ def top_activities(spark: SparkSession, tables: str, *, top: int = 5) -> DataFra
     source = Tables(spark, tables)
     city = "codigo_municipio"
     counts = (
-        active_establishments(source["estabelecimentos"])
+        active_sites(source)
         .where((trimmed(city) != "") & (trimmed(PRIMARY) != ""))
         .groupBy(city, PRIMARY)
         .agg(F.count("*").alias("n_establishments"))
@@ -39,7 +39,7 @@ def activity_pairs(spark: SparkSession, tables: str) -> DataFrame:
     Equal sets of codes are counted before their pairs are spelled out, so a chain's branches cost one set.
     Each set is cut into blocks, and its pairs of blocks are shared out, so a very long one keeps all tasks busy.
     """
-    sites = active_establishments(Tables(spark, tables)["estabelecimentos"])
+    sites = active_sites(Tables(spark, tables))
     counted_sets = sites.groupBy(declared_codes().alias("codes")).agg(F.count("*").alias("n"))
     sets = materialize(counted_sets).where("size(codes) > 0")
     singles = sets.select(F.explode("codes").alias("code"), "n").groupBy("code").agg(F.sum("n"))

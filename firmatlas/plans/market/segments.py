@@ -11,9 +11,11 @@ from firmatlas.functions.text import trimmed
 from firmatlas.layouts import COUNTRIES
 from firmatlas.operators.columns import with_computed_once
 from firmatlas.operators.grouping import total_amount
+from firmatlas.operators.joins import narrowed
 from firmatlas.operators.lookups import code_list, decode
-from firmatlas.operators.snapshots import active_establishments, current_establishments, with_company
-from firmatlas.sources.company_store import sites_with_companies
+from firmatlas.operators.snapshots import with_company
+from firmatlas.scratch import materialize
+from firmatlas.sources.company_store import active_sites, current_sites, segment_sites, sites_with_companies
 from firmatlas.sources.tables import Tables
 
 
@@ -21,7 +23,7 @@ def openings_closings(spark: SparkSession, tables: str, *, codes: Codes = TECHNO
     """Monthly openings, closings and their running balance per state, for the segment and for the rest."""
     days = F.array(as_date("data_inicio_atividade"), F.when(is_closed(), as_date("data_situacao_cadastral")))
     events = (
-        current_establishments(Tables(spark, tables)["estabelecimentos"])
+        current_sites(Tables(spark, tables))
         .withColumn("in_segment", in_segment(codes))
         .select("uf", "in_segment", F.posexplode(days).alias("closed", "day"))
         .where(F.isnotnull("day"))
@@ -48,7 +50,7 @@ def establishment_survival(
     closure = is_closed() & (closed <= end)
     age = F.floor(F.datediff(F.when(closure, closed).otherwise(end), opened) / 365).cast("int")
     ages = (
-        with_computed_once(current_establishments(Tables(spark, tables)["estabelecimentos"]), "days", days)
+        with_computed_once(current_sites(Tables(spark, tables)), "days", days)
         .select("*", "days.*")
         .where((opened <= end) & (~is_closed() | (closed >= opened)))
         .groupBy("uf", in_segment(codes).alias("in_segment"), age.alias("age"))
@@ -74,7 +76,7 @@ def segment_rollup(spark: SparkSession, tables: str, *, codes: Codes = TECHNOLOG
                  'country', '', '') AS (level, uf, codigo_municipio)
     """
     return (
-        sites_with_companies(Tables(spark, tables), details, is_active() & in_segment(codes))
+        sites_with_companies(Tables(spark, tables), details, is_active() & in_segment(codes), few=True)
         .selectExpr(levels, "ifnull(porte, '') AS porte", "company", "capital")
         .groupBy(*group, "company", "capital")
         .count()
@@ -90,7 +92,7 @@ def segment_rollup(spark: SparkSession, tables: str, *, codes: Codes = TECHNOLOG
 def segment_concentration(spark: SparkSession, tables: str, *, codes: Codes = TECHNOLOGY) -> DataFrame:
     """Per city, the segment's share of the active establishments; a ``quotient`` above 1 beats the country's."""
     cities = (
-        active_establishments(Tables(spark, tables)["estabelecimentos"])
+        active_sites(Tables(spark, tables))
         .groupBy("codigo_municipio")
         .agg(F.count("*").alias("n_active"), F.count_if(in_segment(codes)).alias("n_segment"))
     )
@@ -102,20 +104,22 @@ def segment_concentration(spark: SparkSession, tables: str, *, codes: Codes = TE
 def segment_partner_profile(spark: SparkSession, tables: str, *, codes: Codes = TECHNOLOGY) -> DataFrame:
     """Who owns a segment: its companies' current partners by kind, country and age band.
 
-    Partners are counted before they are joined, so a cooperative has hardly more rows there than another company.
+    Partners are narrowed to the segment and counted before they are joined, so a cooperative has hardly more rows
+    there than another company.
     """
     source = Tables(spark, tables)
-    sites = active_establishments(source["estabelecimentos"]).where(in_segment(codes))
+    companies = materialize(segment_sites(source, codes).select("company").distinct())
+    partners = narrowed(with_company(source["socios"]), companies, ["company"])
     profile = ["kind", "country", "age_band"]
     counted = (
-        decode(with_company(source["socios"]), "cod_pais", code_list(source["code_lists"], COUNTRIES), "country")
+        decode(partners, "cod_pais", code_list(source["code_lists"], COUNTRIES), "country")
         .withColumns({"kind": partner_kind(), "age_band": trimmed("faixa_etaria")})
         .groupBy("company", "month", *profile)
         .count()
     )
     current = counted.withColumn("latest", F.max("month").over(Window.partitionBy("company"))).where("month = latest")
     return (
-        current.join(sites.select("company").distinct(), "company", "left_semi")
+        current.join(companies, "company", "left_semi")
         .groupBy(profile)
         .agg(F.sum("count").alias("n_partners"), F.count("*").alias("n_companies"))
     )

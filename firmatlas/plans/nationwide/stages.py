@@ -15,17 +15,12 @@ from firmatlas.operators.joins import join_many_to_many, join_to_one, join_to_on
 from firmatlas.operators.lookups import code_list, decode
 from firmatlas.operators.nearest import nearest_of_another_group
 from firmatlas.operators.partners import NAME, partner_counts
-from firmatlas.operators.snapshots import (
-    active_establishments,
-    current_companies,
-    current_partners,
-    dump_months,
-    with_company,
-)
+from firmatlas.operators.snapshots import current_companies, dump_months, with_company
 from firmatlas.plans.geocoding.cache import Geocache
 from firmatlas.scratch import materialize
 from firmatlas.sinks.map_documents import write_map_document
 from firmatlas.sinks.tables import write_months, write_table
+from firmatlas.sources.company_store import active_sites, current_stakes, segment_sites
 from firmatlas.sources.tables import Tables
 
 # Software development and hosting, as a user might type them. The last two pieces are no codes.
@@ -42,7 +37,7 @@ def active_nationwide(spark: SparkSession, tables: str, out: str | None = None)
     The table ``active_nationwide`` has one folder per month and state; a rerun replaces only its own month.
     """
     source = Tables(spark, tables)
-    sites = _active_sites(source).select(*_SITE_COLUMNS, "month")
+    sites = _newest_sites(source).select(*_SITE_COLUMNS, "month")
     if out:
         sites = write_months(sites, f"{out}/active_nationwide", dump_months(source["estabelecimentos"])[-1:], ["uf"])
     return sites.drop("month")
@@ -50,7 +45,7 @@ def active_nationwide(spark: SparkSession, tables: str, out: str | None = None)
 
 def segment_nationwide(spark: SparkSession, tables: str, *, codes: Codes = SOFTWARE_AS_TYPED) -> DataFrame:
     """Cut a segment by a freely typed list of codes, showing which matched. It fails without a valid code."""
-    segment = cut_segment(active_establishments(Tables(spark, tables)["estabelecimentos"]), codes)
+    segment = cut_segment(segment_sites(Tables(spark, tables), codes), codes)
     matched = F.array_intersect(declared_codes(), code_array(codes))
     return segment.select("cnpj", "uf", "codigo_municipio", "match_por", matched.alias("matched_codes"))
 
@@ -65,7 +60,7 @@ def national_segment_map(
     """
     source = Tables(spark, tables)
     site = ["cnpj", "company", "nome", "endereco", "municipio", "uf", "match_por"]
-    sites = materialize(cut_segment(_active_sites(source), codes).select(site))
+    sites = materialize(cut_segment(_newest_sites(source), codes).select(site))
     own = {name: narrowed(with_company(source[name]), sites, ["company"]) for name in ("empresas", "socios")}
     companies = (
         current_companies(own["empresas"])
@@ -91,9 +86,9 @@ def link_partners_all_branches(spark: SparkSession, tables: str, out: str | None
     The job writes the table ``link_partners_all_branches``.
     """
     source = Tables(spark, tables)
-    branches = active_establishments(source["estabelecimentos"]).select("company", "cnpj")
+    branches = active_sites(source).select("company", "cnpj")
     partners = decode(
-        current_partners(source["socios"]), "cod_qualificacao_socio", code_list(source["code_lists"], ROLES), "role"
+        current_stakes(source), "cod_qualificacao_socio", code_list(source["code_lists"], ROLES), "role"
     ).select(
         "company",
         F.col("row_id").alias("socio_row_id"),
@@ -111,7 +106,7 @@ def geocode_coverage(spark: SparkSession, tables: str, *, cache: str | None = No
     source = Tables(spark, tables)
     entries = numeric_entries(Geocache(source, path=cache).rows)
     outcomes = entries.select(F.col("query").alias("endereco"), on_the_map().alias("located"))
-    addresses = _active_sites(source).groupBy("uf", "codigo_municipio", "endereco").agg(F.count("*").alias("n"))
+    addresses = _newest_sites(source).groupBy("uf", "codigo_municipio", "endereco").agg(F.count("*").alias("n"))
     return join_to_one(addresses, outcomes, ["endereco"]).groupBy("uf", "codigo_municipio").agg(
         F.expr("sum(n) AS n_establishments"),
         F.expr("sum(if(located, n, 0)) AS n_located"),
@@ -127,13 +122,13 @@ def nearest_competitor(
 ) -> DataFrame:
     """For each located establishment of a segment, the nearest one of another company within walking distance."""
     source = Tables(spark, tables)
-    sites = cut_segment(_active_sites(source), codes).select("cnpj", "company", "endereco")
+    sites = cut_segment(_newest_sites(source), codes).select("cnpj", "company", "endereco")
     located = join_to_one_balanced(sites, _points_by_address(source, cache), ["endereco"], ["cnpj"], "inner")
     nearest = nearest_of_another_group(located, "cnpj", "company", within_m)
     return nearest.withColumnRenamed("neighbour", "neighbour_cnpj")
 
 
-def _active_sites(source: Tables) -> DataFrame:
+def _newest_sites(source: Tables) -> DataFrame:
     return active_in_newest_dump(source["estabelecimentos"], source["municipios"])
 
 

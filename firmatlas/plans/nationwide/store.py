@@ -21,9 +21,10 @@ def store_by_company(
 ) -> DataFrame:
     """Store establishments, companies and partners in the same buckets, and sum up every company from them.
 
-    With the folder of the tables as ``out``, ``typed_registry_table``, ``segment_rollup`` and ``learn_closure_risk``
-    find the store there and shuffle none of the three tables, until a load changes one. A store that is up to date is
-    left as it is. ``n_buckets`` limits the tasks of those jobs; by default it is the session's shuffle partitions.
+    With the folder of the tables as ``out``, the market, ownership and learning jobs find the store there. They choose
+    current rows, and join companies to establishments, without a shuffle, until a load changes a table. A store that is
+    up to date is left as it is. ``n_buckets`` limits the tasks of those steps; by default it is the session's shuffle
+    partitions.
 
     The result has a row for each company with an establishment: its current legal name, null without a company row,
     and its numbers of establishments, active ones and current partners.

@@ -7,9 +7,9 @@ from firmatlas.functions.registry import is_active, is_head_office
 from firmatlas.functions.text import trimmed
 from firmatlas.operators.graphs import connected_components, shortest_paths
 from firmatlas.operators.joins import join_to_one_balanced, with_group_totals
-from firmatlas.operators.snapshots import current_establishments, current_partners
 from firmatlas.operators.stakes import with_holder
 from firmatlas.scratch import materialize
+from firmatlas.sources.company_store import current_sites, current_stakes
 from firmatlas.sources.tables import Tables
 
 
@@ -19,7 +19,7 @@ def branch_networks(spark: SparkSession, tables: str) -> DataFrame:
     def n_active_places(column: str):
         return F.count_distinct(F.when(is_active() & (trimmed(column) != ""), F.col(column)))
 
-    networks = current_establishments(Tables(spark, tables)["estabelecimentos"]).groupBy("company").agg(
+    networks = current_sites(Tables(spark, tables)).groupBy("company").agg(
         F.count("*").alias("n_establishments"),
         F.count_if(is_active()).alias("n_active"),
         n_active_places("uf").alias("n_states"),
@@ -35,7 +35,7 @@ def company_groups(spark: SparkSession, tables: str) -> DataFrame:
     Each of a person's companies is tied to the least of them, which connects them all with one tie per stake.
     A group is named by its least company.
     """
-    holders = with_holder(current_partners(Tables(spark, tables)["socios"]))
+    holders = with_holder(current_stakes(Tables(spark, tables)))
     stakes = materialize(holders.select("company", "name", "doc", "owner"))
     personal = stakes.where("name != ''")
     anchored = with_group_totals(personal, ["name", "doc"], ["company"], F.min("company").alias("other"))
@@ -55,7 +55,7 @@ def ownership_chains(spark: SparkSession, tables: str) -> DataFrame:
 
     ``is_top`` marks owners that nobody owns, and ``is_circular`` those that the company owns in turn.
     """
-    holders = with_holder(current_partners(Tables(spark, tables)["socios"]))
+    holders = with_holder(current_stakes(Tables(spark, tables)))
     chains = shortest_paths(holders.select("company", "owner")).toDF("company", "owner", "depth")
     owned = chains.where("depth = 1").selectExpr("company AS owner", "false AS is_top").distinct()
     backwards = chains.selectExpr("owner AS company", "company AS owner", "true AS is_circular")

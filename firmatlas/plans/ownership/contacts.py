@@ -7,7 +7,7 @@ from firmatlas.functions.addresses import postal_address
 from firmatlas.functions.contacts import cell_values
 from firmatlas.functions.text import folded, lower
 from firmatlas.operators.establishments import with_contacts
-from firmatlas.operators.snapshots import active_establishments
+from firmatlas.sources.company_store import active_sites
 from firmatlas.sources.tables import Tables
 
 
@@ -16,7 +16,7 @@ def shared_contacts(spark: SparkSession, tables: str) -> DataFrame:
 
     Users are only counted, first per company, so a contact that millions share needs no large group.
     """
-    sites = with_contacts(active_establishments(Tables(spark, tables)["estabelecimentos"]))
+    sites = with_contacts(active_sites(Tables(spark, tables)))
     by_kind = {
         "email": cell_values(lower("email")),
         "phone": cell_values("telefones_norm"),

@@ -8,8 +8,9 @@ from firmatlas.operators.grouping import total_amount
 from firmatlas.operators.identities import resolve_identities
 from firmatlas.operators.joins import join_to_one_balanced, stored_if_large
 from firmatlas.operators.partners import NAMES_SHOWN, partner_name_lists
-from firmatlas.operators.snapshots import active_establishments, current_companies, current_partners
+from firmatlas.operators.snapshots import current_companies
 from firmatlas.operators.stakes import with_holder
+from firmatlas.sources.company_store import active_sites, current_stakes
 from firmatlas.sources.tables import Tables
 
 
@@ -22,12 +23,12 @@ def partner_portfolios(spark: SparkSession, tables: str) -> DataFrame:
     """The people with current stakes in several companies: how many, how many active, and their capital."""
     source = Tables(spark, tables)
     stakes = (
-        with_holder(current_partners(source["socios"]))
+        with_holder(current_stakes(source))
         .where("name != ''")
         .groupBy("name", "doc", "company")
         .agg(F.min(as_date("data_entrada_sociedade")).alias("entry"))
     )
-    active = active_establishments(source["estabelecimentos"]).groupBy("company").agg(F.count("*").alias("n_sites"))
+    active = active_sites(source).groupBy("company").agg(F.count("*").alias("n_sites"))
     capital = current_companies(source["empresas"]).select("company", as_amount("capital_social").alias("capital"))
     facts = capital.join(active, "company", "full")
     described = join_to_one_balanced(stored_if_large(stakes), facts, ["company"], ["name", "doc"])

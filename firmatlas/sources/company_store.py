@@ -16,12 +16,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas import files
-from firmatlas.functions.registry import company_number
+from firmatlas.functions.activities import Codes, in_segment
+from firmatlas.functions.registry import company_number, is_active
 from firmatlas.layouts import COMPANY_HASH, SCHEMAS
 from firmatlas.operators.columns import present, union_all
-from firmatlas.operators.joins import join_to_one_balanced
+from firmatlas.operators.joins import join_to_one_balanced, narrowed, reads_little
 from firmatlas.operators.sketches import HotKeys
-from firmatlas.operators.snapshots import current_companies, current_establishments
+from firmatlas.operators.snapshots import (
+    current_companies,
+    current_establishments,
+    current_partners,
+    few_current_establishments,
+    with_company,
+)
+from firmatlas.scratch import materialize
 from firmatlas.sinks.buckets import BucketedTable
 from firmatlas.sinks.tables import replacing
 from firmatlas.sources.digests import listings
@@ -85,15 +93,51 @@ def registry_parts(source: Tables) -> list[Registry]:
     return [source]
 
 
-def sites_with_companies(source: Tables, details: Mapping[str, Column], where: Column | str = "true") -> DataFrame:
+def current_sites(source: Tables) -> DataFrame:
+    """The ``current_establishments``. With a store beside the tables, only those of crowded companies are shuffled."""
+    parts = registry_parts(source)
+    return union_all(current_establishments(part["estabelecimentos"]).drop(COMPANY_HASH) for part in parts)
+
+
+def active_sites(source: Tables) -> DataFrame:
+    """The establishments whose current row is active."""
+    return current_sites(source).where(is_active())
+
+
+def segment_sites(source: Tables, codes: Codes) -> DataFrame:
+    """The ``active_sites`` of a segment. Even without a store, the shuffle follows the segment and not the country."""
+    wanted = is_active() & in_segment(codes)
+
+    def chosen(establishments: DataFrame) -> DataFrame:
+        if _worth_narrowing(establishments):
+            return few_current_establishments(establishments, wanted)
+        return current_establishments(establishments).where(wanted).drop(COMPANY_HASH)
+
+    return union_all(chosen(part["estabelecimentos"]) for part in registry_parts(source))
+
+
+def current_stakes(source: Tables) -> DataFrame:
+    """The ``current_partners``, from the store if there is one."""
+    return union_all(current_partners(part["socios"]).drop(COMPANY_HASH) for part in registry_parts(source))
+
+
+def sites_with_companies(
+    source: Tables, details: Mapping[str, Column], where: Column | str = "true", few: bool = False
+) -> DataFrame:
     """The current establishments that meet a condition, with ``details`` of their company's current row.
 
-    The details are named expressions. They are null where there is no such row.
+    The details are named expressions. They are null where there is no such row. If ``few`` meet the condition, both
+    tables are narrowed to them before they are shuffled.
     """
 
     def joined(part: Registry) -> DataFrame:
-        sites = current_establishments(part["estabelecimentos"]).where(where)
-        companies = current_companies(part["empresas"]).withColumns(dict(details))
+        establishments, companies = part["estabelecimentos"], part["empresas"]
+        if few and _worth_narrowing(establishments):
+            sites = materialize(few_current_establishments(establishments, where))
+            companies = narrowed(with_company(companies), sites, ["company"])
+        else:
+            sites = current_establishments(establishments).where(where)
+        companies = current_companies(companies).withColumns(dict(details))
         if COMPANY_HASH in sites.columns:
             return join_by_company(sites, companies.select(COMPANY_HASH, "company", *details)).drop(COMPANY_HASH)
         return join_to_one_balanced(sites, companies.select("company", *details), ["company"], ["cnpj"])
@@ -111,5 +155,10 @@ def join_by_company(rows: DataFrame, details: DataFrame) -> DataFrame:
     return rows.join(renamed, same, "left").drop("_hash", "_company")
 
 
+def _worth_narrowing(rows: DataFrame) -> bool:
+    """Buckets aren't shuffled at all, and a table of broadcast size is sooner shuffled than read twice."""
+    return COMPANY_HASH not in rows.columns and not reads_little(rows)
+
+
 def _buckets(spark: SparkSession, store: str, name: str, n_buckets: int) -> BucketedTable:
     return BucketedTable(spark, f"{store}/{name}", f"{SCHEMAS[name]}, {COMPANY_HASH} bigint", COMPANY_HASH, n_buckets)

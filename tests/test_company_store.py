@@ -3,9 +3,13 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from firmatlas import jobs
+from firmatlas.operators.snapshots import current_establishments, current_partners
+from firmatlas.sources.company_store import current_sites, current_stakes
+from firmatlas.sources.tables import MONTHLY_TABLES, Tables
 from firmatlas.statements import statement
 from tests.support import TABLE_SCHEMAS, assert_same_rows, file_states, run_sql, write_tables
 
@@ -29,6 +33,65 @@ def test_current_rows_are_chosen_and_joined_without_a_shuffle(spark, odd_tables,
     assert file_states(tmp_path / "by_company") == stored and not spark.catalog.listTables()
 
 
+@pytest.fixture(scope="module")
+def stored_sample(spark, sample_tables, tmp_path_factory):
+    """The sample tables with a store beside them. Every fifth row is given to one company, which is kept apart."""
+    folder = tmp_path_factory.mktemp("stored")
+    for table in TABLE_SCHEMAS:
+        rows = pq.read_table(f"{sample_tables}/{table}.parquet")
+        if table in MONTHLY_TABLES:
+            companies = [own if n % 5 else "00000001" for n, own in enumerate(rows["cnpj_basico"].to_pylist())]
+            rows = rows.set_column(rows.column_names.index("cnpj_basico"), "cnpj_basico", [companies])
+        pq.write_table(rows, folder / f"{table}.parquet")
+    jobs.store_by_company(spark, str(folder), str(folder), n_buckets=4)
+    assert (folder / "by_company/crowded").exists()
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name", ["top_activities", "segment_nationwide", "partner_portfolios", "link_partners_all_branches"]
+)
+def test_the_store_changes_no_result(spark, stored_sample, name):
+    assert_same_rows(getattr(jobs, name)(spark, stored_sample), run_sql(statement(name), stored_sample))
+
+
+@pytest.mark.parametrize(
+    "table, stored, plain",
+    [("estabelecimentos", current_sites, current_establishments), ("socios", current_stakes, current_partners)],
+)
+def test_only_crowded_companies_are_shuffled(spark, stored_sample, many_tasks, event_log, table, stored, plain):
+    source = Tables(spark, stored_sample)
+    with event_log() as events:
+        rows = stored(source).toArrow()
+    assert events.rows_shuffled < source[table].count() / 4
+    assert_same_rows(rows, plain(source[table]))
+
+
+@pytest.mark.parametrize("name", ["segment_nationwide", "segment_rollup", "segment_partner_profile"])
+def test_without_a_store_the_shuffles_follow_the_segment(spark, tmp_path, many_tasks, event_log, name):
+    def firm(number: int, month: int = 202508) -> dict:
+        return {"source_file": f"K{month}.X.csv", "cnpj_basico": str(number)}
+
+    def site(number: int, month: int, in_segment: bool, status: str = "02") -> dict:
+        activity = "6201501" if in_segment else "4711302"
+        return firm(number, month) | {"cnae_fiscal_principal": activity, "situacao_cadastral": status}
+
+    # Of the segment's ten, the later dump has one leave and one close, and another enters.
+    later = [site(0, 202509, False), site(1, 202509, True, "08"), site(10, 202509, True)]
+    firms = list(map(firm, range(HOT)))
+    sites = [site(number, 202508, number < 10) for number in range(HOT)]
+    tables = write_tables(tmp_path, estabelecimentos=sites + later, empresas=firms, socios=firms)
+    with event_log() as events:
+        result = getattr(jobs, name)(spark, tables).toArrow()
+    assert result.num_rows > 0 and events.rows_shuffled < HOT / 2
+    assert_same_rows(result, run_sql(statement(name), tables))
+
+
+@pytest.mark.parametrize("name", ["segment_nationwide", "segment_rollup"])
+def test_narrowing_loses_no_odd_row(spark, odd_tables, many_tasks, name):
+    assert_same_rows(getattr(jobs, name)(spark, odd_tables), run_sql(statement(name), odd_tables))
+
+
 @pytest.fixture
 def chain_tables(tmp_path):
     """One chain has a third of the establishments. Two more share a number, though their companies differ."""
