@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.addresses import postal_address
 from firmatlas.functions.contacts import cell_values
+from firmatlas.functions.registry import is_active
 from firmatlas.functions.text import folded, lower
+from firmatlas.layouts import ESTABLISHMENT_FIELDS, NUMBER_FIELDS
 from firmatlas.operators.establishments import with_contacts
 from firmatlas.sources.company_store import active_sites
 from firmatlas.sources.tables import Tables
@@ -16,15 +18,14 @@ def shared_contacts(spark: SparkSession, tables: str) -> DataFrame:
 
     Users are only counted, first per company, so a contact that millions share needs no large group.
     """
-    sites = with_contacts(active_sites(Tables(spark, tables)))
+    sites = with_contacts(active_sites(Tables(spark, tables), _with_active_address))
     by_kind = {
         "email": cell_values(lower("email")),
         "phone": cell_values("telefones_norm"),
         "address": F.array(folded("endereco")),
     }
     return (
-        sites.withColumn("endereco", postal_address())
-        .withColumns(by_kind)
+        sites.withColumns(by_kind)
         .unpivot("company", list(by_kind), "kind", "found")
         .select("company", "kind", F.explode_outer("found").alias("value"))
         .where("value != ''")
@@ -32,3 +33,13 @@ def shared_contacts(spark: SparkSession, tables: str) -> DataFrame:
         .agg(F.count_distinct("company").alias("n_companies"), F.count("*").alias("n_establishments"))
         .where("n_companies > 1")
     )
+
+
+def _with_active_address(records: DataFrame) -> DataFrame:
+    """Add ``endereco``, which takes less room in a shuffle than its eight fields, and empty the inactive records.
+
+    Those must stay to overrule the active records of earlier dumps, but their number and status suffice for that.
+    """
+    details = [name for name in ESTABLISHMENT_FIELDS if name not in (*NUMBER_FIELDS, "situacao_cadastral")]
+    emptied = records.withColumns({name: F.when(is_active(), F.col(name)) for name in details})
+    return emptied.withColumn("endereco", postal_address())

@@ -9,7 +9,7 @@ tables, and take the usual way with its balanced joins.
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +41,8 @@ STORE_FOLDER = "by_company"
 
 # The three tables, or a part of them that has all rows of its companies.
 Registry = Tables | Mapping[str, DataFrame]
+# A step that changes or adds columns row by row, and leaves a record's number, origin and status as they are.
+RowStep = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -93,15 +95,18 @@ def registry_parts(source: Tables) -> list[Registry]:
     return [source]
 
 
-def current_sites(source: Tables) -> DataFrame:
-    """The ``current_establishments``. With a store beside the tables, only those of crowded companies are shuffled."""
+def current_sites(source: Tables, shrink: RowStep = lambda rows: rows) -> DataFrame:
+    """The ``current_establishments``. With a store beside the tables, only those of crowded companies are shuffled.
+
+    ``shrink`` gets the records of all dumps before that shuffle, and can cut them down to what a job needs.
+    """
     parts = registry_parts(source)
-    return union_all(current_establishments(part["estabelecimentos"]).drop(COMPANY_HASH) for part in parts)
+    return union_all(current_establishments(shrink(part["estabelecimentos"])).drop(COMPANY_HASH) for part in parts)
 
 
-def active_sites(source: Tables) -> DataFrame:
-    """The establishments whose current row is active."""
-    return current_sites(source).where(is_active())
+def active_sites(source: Tables, shrink: RowStep = lambda rows: rows) -> DataFrame:
+    """The ``current_sites`` that are active."""
+    return current_sites(source, shrink).where(is_active())
 
 
 def segment_sites(source: Tables, codes: Codes) -> DataFrame:
