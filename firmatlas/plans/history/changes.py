snapshot_changes: compare versions as lines of text

Symptom: snapshot_changes shuffled 163 MB, written and read, for 0.05 GB of establishments.
Evidence: All of it was one shuffle of 608,184 rows, each with an array of 28 short texts. The array's offset and padding for every text were about half of the bytes.
Fix: Join the fields into one line, with semicolons in values escaped so that the comparison stays exact, and take apart only the lines that differ.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 326 -> 347 s, shuffle 1.63 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 436 -> 235 MB; at 6 GB of input CPU 1102 -> 1085 s, shuffle 9.89 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.30 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 839 -> 436 MB; with hot keys, at 1 GB of input CPU 358 -> 414 s, shuffle 1.60 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -19,22 +19,23 @@ TRACKED = ["situacao_cadastral", "cnae_fiscal_principal", "codigo_municipio"]
 def snapshot_changes(spark: SparkSession, tables: str) -> DataFrame:
     """The establishments added, removed or changed between the two newest dumps, with the changed columns.
 
-    One aggregate picks both versions of each establishment, so the two dumps are shuffled only once.
+    One aggregate picks both versions of each establishment, so the two dumps are shuffled only once. A version is one
+    line of text, half the size of an array of its many short fields. Only lines that differ are taken apart again.
     """
     dumps = Tables(spark, tables)["estabelecimentos"]
     months = dump_months(dumps)[-2:]
-    compared = sorted(set(ESTABLISHMENT_FIELDS) - set(NUMBER_FIELDS))
+    compared = [name for name in ESTABLISHMENT_FIELDS if name not in NUMBER_FIELDS]
     rows = rows_of_months(dumps, months if len(months) == 2 else []).fillna("")
-    contents = rows.withColumns({"is_newer": F.col("month").isin(months[1:]), "content": F.array(*compared)})
+    contents = rows.withColumns({"is_newer": F.col("month").isin(months[1:]), "content": _as_line(compared)})
     versions = contents.groupBy(full_cnpj().alias("cnpj")).agg(
         F.expr("min_by(content, row_id) FILTER (WHERE NOT is_newer) AS older"),
         F.expr("min_by(content, row_id) FILTER (WHERE is_newer) AS newer"),
     )
-    differing = F.filter(F.lit(compared), lambda _, place: F.get("older", place) != F.get("newer", place))
+    differing = F.filter(F.lit(compared), lambda _, place: _field_at("older", place) != _field_at("newer", place))
     return versions.where("NOT older <=> newer").select(
         "cnpj",
         F.expr("CASE WHEN older IS NULL THEN 'added' WHEN newer IS NULL THEN 'removed' ELSE 'changed' END AS change"),
-        differing.alias("changed_columns"),
+        F.sort_array(differing).alias("changed_columns"),
     )
 
 
@@ -83,5 +84,16 @@ def partner_changes(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def _as_line(fields: list[str]) -> Column:
+    """Texts without nulls, joined by semicolons. Their own are percent-encoded, so no two records share a line."""
+    escaped = [F.replace(F.replace(name, F.lit("%"), F.lit("%25")), F.lit(";"), F.lit("%3B")) for name in fields]
+    return F.concat_ws(";", *escaped)
+
+
+def _field_at(line: str, place: Column) -> Column:
+    """A field of ``_as_line``, counted from 0 and still encoded."""
+    return F.substring_index(F.call_function("substring_index", line, F.lit(";"), place + 1), ";", -1)
+
+
 def _month_array(months: list[str]) -> Column:
     return F.lit(months).cast("array<string>")

@@ -3,6 +3,7 @@
 import random
 
 from firmatlas import jobs
+from firmatlas.layouts import ESTABLISHMENT_FIELDS
 from firmatlas.statements import statement
 from tests.support import assert_same_rows, rows_of, run_sql, write_tables
 
@@ -40,3 +41,40 @@ def test_inactive_records_still_overrule_the_contacts_of_others(spark, tmp_path)
     result = jobs.shared_contacts(spark, tables).toArrow()
     assert rows_of(result) == [("address", "SE", 2, 2), ("email", "a@x", 3, 3), ("phone", "+553333", 2, 2)]
     assert_same_rows(result, run_sql(statement("shared_contacts"), tables))
+
+
+def test_two_dumps_are_compared_at_about_the_size_of_their_text(spark, tmp_path, event_log):
+    chance, compared = random.Random(1), ESTABLISHMENT_FIELDS[3:]
+    contents = [{name: chance.randbytes(chance.randrange(7)).hex() for name in compared} for _ in range(2 * N_SITES)]
+    rows = [site(str(n // 2), 8 + n % 2, **content) for n, content in enumerate(contents)]
+    tables = write_tables(tmp_path, estabelecimentos=rows)
+    with event_log() as events:
+        result = jobs.snapshot_changes(spark, tables).toArrow()
+    assert events.bytes_shuffled < 1.25 * sum(len(row[name]) + 1 for row in rows for name in compared)
+    assert_same_rows(result, run_sql(statement("snapshot_changes"), tables))
+
+
+def test_separators_nulls_and_repeats_neither_hide_nor_fake_a_change(spark, tmp_path):
+    first, last = ESTABLISHMENT_FIELDS[3], ESTABLISHMENT_FIELDS[-1]
+    versions = {
+        "1": ({"numero": "1;2", "complemento": "3"}, {"numero": "1", "complemento": "2;3"}),
+        "2": ({"email": "a;b"}, {"email": "a%3Bb"}),
+        "3": ({"numero": "1"}, {"complemento": "1"}),
+        "4": ({"bairro": ";é%;", "email": None}, {"bairro": ";é%;", "email": ""}),
+        "5": ({"bairro": ";;", "uf": "SP"}, {"bairro": ";;", "uf": "SP "}),
+        None: ({first: "1"}, {last: "\n"}),
+    }
+    rows = [site(company, month, **fields) for company, both in versions.items() for month, fields in zip((8, 9), both)]
+    blank = [site("6", 8, situacao_cadastral=None), site("7", situacao_cadastral="")]
+    tables = write_tables(tmp_path, estabelecimentos=[*rows, *blank, *blank, site("4", uf="RJ")])
+    result = jobs.snapshot_changes(spark, tables).toArrow()
+    assert rows_of(result) == [
+        ("00000000000100", "changed", [last, first]),
+        ("00000001000100", "changed", ["complemento", "numero"]),
+        ("00000002000100", "changed", ["email"]),
+        ("00000003000100", "changed", ["complemento", "numero"]),
+        ("00000005000100", "changed", ["uf"]),
+        ("00000006000100", "removed", []),
+        ("00000007000100", "added", []),
+    ]
+    assert_same_rows(result, run_sql(statement("snapshot_changes"), tables))
