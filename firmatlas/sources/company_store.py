@@ -138,14 +138,17 @@ def sites_with_companies(
     def joined(part: Registry) -> DataFrame:
         establishments, companies = part["estabelecimentos"], part["empresas"]
         if few and _worth_narrowing(establishments):
-            sites = materialize(few_current_establishments(establishments, where))
+            sites = sketched = materialize(few_current_establishments(establishments, where))
             companies = narrowed(with_company(companies), sites, ["company"])
         else:
             sites = current_establishments(establishments).where(where)
+            # Chains stand out in the records of all dumps as well, and those can be counted without a shuffle.
+            sketched = establishments.select(company_number().alias("company"))
         companies = current_companies(companies).withColumns(dict(details))
         if COMPANY_HASH in sites.columns:
             return join_by_company(sites, companies.select(COMPANY_HASH, "company", *details)).drop(COMPANY_HASH)
-        return join_to_one_balanced(sites, companies.select("company", *details), ["company"], ["cnpj"])
+        companies = companies.select("company", *details)
+        return join_to_one_balanced(sites, companies, ["company"], ["cnpj"], sketched=sketched)
 
     return union_all(map(joined, registry_parts(source)))
 

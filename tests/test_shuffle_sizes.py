@@ -1,6 +1,7 @@
 """Nationwide jobs shuffle little more than they need, and lose no odd row by it. All records are made up."""
 
 import random
+from decimal import Decimal
 
 from firmatlas import jobs
 from firmatlas.layouts import ESTABLISHMENT_FIELDS
@@ -15,6 +16,10 @@ def site(company: str | None, month: int = 9, **fields) -> dict:
     return {"source_file": f"K20250{month}.ESTABELE0.csv"} | number | fields
 
 
+def firm(company: str | None, month: int = 9, **fields) -> dict:
+    return {"source_file": f"K20250{month}.EMPRECSV0.csv", "cnpj_basico": company} | fields
+
+
 def test_contacts_of_inactive_records_are_not_shuffled(spark, tmp_path, event_log):
     chance, width = random.Random(1), 200
     closed = [
@@ -78,3 +83,42 @@ def test_separators_nulls_and_repeats_neither_hide_nor_fake_a_change(spark, tmp_
         ("00000007000100", "added", []),
     ]
     assert_same_rows(result, run_sql(statement("snapshot_changes"), tables))
+
+
+def test_looking_for_chains_shuffles_no_establishments(spark, tmp_path, many_tasks, event_log):
+    sites = [site(str(n)) for n in range(N_SITES)]
+    tables = write_tables(tmp_path, estabelecimentos=sites, empresas=[firm("1", razao_social="ONE")])
+    with event_log() as events:
+        typed = jobs.typed_registry_table(spark, tables)
+    assert events.rows_shuffled < N_SITES / 100
+    assert_same_rows(typed, run_sql(statement("typed_registry_table"), tables))
+
+
+def test_a_chain_that_only_the_newest_dump_has_is_dealt_out(spark, tmp_path, many_tasks, set_conf, event_log):
+    set_conf({"spark.sql.shuffle.partitions": "24"})
+    others = [site(str(n), month) for month in (7, 8, 9) for n in range(2 * N_SITES)]
+    chain = [site("chain", cnpj_ordem=str(n)) for n in range(N_SITES)]
+    tables = write_tables(tmp_path, estabelecimentos=others + chain, empresas=[firm("chain", razao_social="CHAIN")])
+    with event_log() as events:
+        typed = jobs.typed_registry_table(spark, tables).toArrow()
+    assert events.largest_shuffle_read < N_SITES / 2
+    assert_same_rows(typed, run_sql(statement("typed_registry_table"), tables))
+
+
+def test_odd_and_repeated_numbers_keep_their_company(spark, tmp_path, many_tasks):
+    # These two have the same cnpj, so the current one decides the company.
+    twins = [site("12345678", 8, cnpj_ordem="90001"), site("123456789", cnpj_ordem="0001")]
+    repeated = [site("1", 8, nome_fantasia="OLD"), *[site("01", nome_fantasia=" NEW")] * 100, site("1")]
+    sites = [*twins, *repeated, site(None), site("", nome_fantasia="SECOND"), site("é", 7), site("2")]
+    firms = [firm(company, razao_social=f"FIRM {company}") for company in ("12345678", "123456789", "é", "", None)]
+    firms += [firm("1", 8, razao_social="OLD"), firm("001", capital_social="1,50"), firm("1", razao_social="SECOND")]
+    tables = write_tables(tmp_path, estabelecimentos=sites, empresas=firms)
+    typed = jobs.typed_registry_table(spark, tables).toArrow()
+    assert rows_of(typed, "cnpj", "nome_fantasia", "razao_social", "capital") == [
+        ("00000000000100", "", None, None),
+        ("00000001000100", "NEW", "", Decimal("1.50")),
+        ("00000002000100", "", None, None),
+        ("0000000é000100", "", "FIRM é", None),
+        ("123456789000100", "", "FIRM 123456789", None),
+    ]
+    assert_same_rows(typed, run_sql(statement("typed_registry_table"), tables))
