@@ -19,7 +19,7 @@ from firmatlas import files
 from firmatlas.functions.activities import Codes, in_segment
 from firmatlas.functions.registry import company_number, is_active
 from firmatlas.layouts import COMPANY_HASH, SCHEMAS
-from firmatlas.operators.columns import present, union_all
+from firmatlas.operators.columns import fixed_widths_first, present, union_all
 from firmatlas.operators.joins import join_to_one_balanced, narrowed, reads_little
 from firmatlas.operators.sketches import HotKeys
 from firmatlas.operators.snapshots import (
@@ -148,7 +148,7 @@ def sites_with_companies(
         if COMPANY_HASH in sites.columns:
             return join_by_company(sites, companies.select(COMPANY_HASH, "company", *details)).drop(COMPANY_HASH)
         companies = companies.select("company", *details)
-        return join_to_one_balanced(sites, companies, ["company"], ["cnpj"], sketched=sketched)
+        return join_to_one_balanced(fixed_widths_first(sites), companies, ["company"], ["cnpj"], sketched=sketched)
 
     return union_all(map(joined, registry_parts(source)))
 
